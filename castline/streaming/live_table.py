@@ -1,0 +1,47 @@
+"""Result tables whose rows a stream keeps revising."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from castline.operators.ranking import first_per_group
+from castline.sources.database import Change, Snapshot
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A keyed table to which a batch adds only the rows that it changed; readers take each key's newest row.
+
+    Once the table consists of `max_parts` writes they are folded into one, which bounds the rows per key.
+    """
+
+    name: str
+    key: tuple[str, ...]
+    schema: str
+    max_parts: int = 32
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        """The current rows."""
+        if self.name not in tables:
+            return tables.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))")
+        return self._current(tables).drop("_version", "_removed")
+
+    def upsert(self, rows: DataFrame, change: Change, removed: DataFrame | None = None) -> DataFrame:
+        """Insert or replace `rows`, delete the keys `removed`, and return the rows as written."""
+        tables = change.tables
+        if self.name in tables and len(tables.files[self.name].folders) >= self.max_parts:
+            change.replace(self.name, self._current(tables))
+        marked = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            marked = marked.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        written = change.append(self.name, marked.withColumn("_version", F.expr(f"{change.version}L")))
+        return written.filter("NOT _removed").drop("_version", "_removed")
+
+    def _current(self, tables: Snapshot) -> DataFrame:
+        rows = tables[self.name]
+        if len(tables.files[self.name].folders) > 1:
+            rows = first_per_group(rows, self.key, [F.desc("_version")])
+        return rows.filter("NOT _removed")
