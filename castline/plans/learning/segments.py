@@ -48,8 +48,10 @@ def _with_nearest(rows: DataFrame, centres: list[Centre]) -> DataFrame:
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
     """`count` centres that each have users, least active first. There must be that many distinct points."""
+    if count < 2:
+        return [(0.0,) * len(POINT)]
     vectors = points.select(feature_vector(POINT), "users")
-    model = KMeans(k=max(count, 2), weightCol="users", seed=seed, maxIter=100, tol=1e-3).fit(vectors)
+    model = KMeans(k=count, weightCol="users", seed=seed, maxIter=100, tol=1e-3).fit(vectors)
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     # K-means may end with too few clusters in use. The worst-served point then starts one of its own.
     while True:
@@ -75,8 +77,7 @@ def segment_users(
     """
     users = materialize(_activity(read_tables(spark, data_dir)))
     points, distinct = materialize_counted(users.groupBy(COUNTS).agg(F.expr("count(*) AS users")))
-    centres = _centres(points, min(segments, distinct), seed) if distinct else [(0.0,) * len(POINT)]
-    segmented = _with_nearest(users, centres).drop("distance")
+    segmented = _with_nearest(users, _centres(points, min(segments, distinct), seed)).drop("distance")
     means = (F.expr(f"avg({axis}) AS centre_{count}") for axis, count in zip(POINT, COUNTS))
     Database(spark, target).write(user_segments=segmented.groupBy("segment").agg(F.expr("count(*) AS users"), *means))
     return segmented
