@@ -43,8 +43,8 @@ class Draws:
         return f"pmod({self.bits_sql(label)}, {bound:d}L)"
 
     def choice_sql(self, label: str, values: Sequence[str]) -> str:
-        """SQL for one of `values`."""
-        return f"array({', '.join(map(sql_string, values))})[int({self.below_sql(label, len(values))})]"
+        """SQL for one of `values`, which hold no `|`. A single literal plans far faster than a list of them."""
+        return f"split({sql_string('|'.join(values))}, '[|]')[int({self.below_sql(label, len(values))})]"
 
     def bits(self, label: str) -> Column:
         """64 random bits, to sort by."""

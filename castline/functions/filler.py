@@ -11,8 +11,9 @@ from castline.functions.draws import Draws
 NAME_OPENINGS = "al bar cal dar el fin gal har is jor kel lor mar nor or per quin ros sel tam val wen".split()
 NAME_CLOSINGS = "a by den dra ford ia ko ley lin mond na o ric sa son ta ton vin wick win".split()
 
-# Patterns that turn up to three names into a company name.
-COMPANY_FORMS = ("%s Group", "%s Media", "%s Studio", "%s Works", "%s and %s", "%s-%s", "%s, %s and %s")
+# A company is named after one founder and its trade, or after two founders.
+COMPANY_TRADES = (" Group", " Media", " Studio", " Works", " Live", " Network")
+COMPANY_JOINS = (" and ", " & ", "-")
 
 # Domains that are reserved for examples, so that no mail can reach anyone.
 MAIL_DOMAINS = ("example.com", "example.net", "example.org")
@@ -26,9 +27,12 @@ WORDS = """
     signal silver spark spring stone storm summer swift thunder tower valley velvet voyage wander winter
 """.split()
 
+CAPITALISED_WORDS = [word.capitalize() for word in WORDS]
+CAPITALISED_OPENINGS = [opening.capitalize() for opening in NAME_OPENINGS]
 
-def _name_sql(draws: Draws, label: str) -> str:
-    opening = draws.choice_sql(f"{label} opening", NAME_OPENINGS)
+
+def _name_sql(draws: Draws, label: str, openings: list[str] = NAME_OPENINGS) -> str:
+    opening = draws.choice_sql(f"{label} opening", openings)
     closing = draws.choice_sql(f"{label} closing", NAME_CLOSINGS)
     return f"concat({opening}, {closing})"
 
@@ -45,8 +49,11 @@ def full_name(draws: Draws, label: str) -> Column:
 
 def company(draws: Draws, label: str) -> Column:
     """A company-like name."""
-    names = ", ".join(f"initcap({_name_sql(draws, f'{label} {partner}')})" for partner in range(3))
-    return F.expr(f"format_string({draws.choice_sql(f'{label} form', COMPANY_FORMS)}, {names})")
+    founder, partner = (_name_sql(draws, f"{label} {role}", CAPITALISED_OPENINGS) for role in ("founder", "partner"))
+    trade = draws.choice_sql(f"{label} trade", COMPANY_TRADES)
+    join = draws.choice_sql(f"{label} join", COMPANY_JOINS)
+    rest = F.when(draws.coin(f"{label} alone"), F.expr(trade)).otherwise(F.expr(f"concat({join}, {partner})"))
+    return F.concat(F.expr(founder), rest)
 
 
 def token(draws: Draws, label: str) -> Column:
@@ -56,12 +63,12 @@ def token(draws: Draws, label: str) -> Column:
 
 def title(draws: Draws, label: str, length: int) -> Column:
     """`length` capitalised words."""
-    chosen = ", ".join(f"initcap({draws.choice_sql(f'{label} {place}', WORDS)})" for place in range(length))
+    chosen = ", ".join(draws.choice_sql(f"{label} {place}", CAPITALISED_WORDS) for place in range(length))
     return F.expr(f"concat_ws(' ', {chosen})")
 
 
 def sentence(draws: Draws, label: str, fewest: int, most: int) -> Column:
     """From `fewest` to `most` words, with a capital letter and a full stop."""
-    first, *rest = (draws.choice_sql(f"{label} {place}", WORDS) for place in range(most))
+    chosen = (draws.choice_sql(f"{label} {place}", WORDS if place else CAPITALISED_WORDS) for place in range(most))
     length = f"int({fewest:d} + {draws.below_sql(f'{label} length', most - fewest + 1)})"
-    return F.expr(f"concat(concat_ws(' ', slice(array({', '.join([f'initcap({first})', *rest])}), 1, {length})), '.')")
+    return F.expr(f"concat(concat_ws(' ', slice(array({', '.join(chosen)}), 1, {length})), '.')")

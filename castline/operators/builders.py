@@ -21,6 +21,7 @@ from castline.model import Table
 from castline.operators.inserts import conform
 from castline.operators.sampling import KeyPool, exact_sample, fan_out, permuted, unique_pairs, with_random_parent
 from castline.operators.uniqueness import make_unique
+from castline.session import row_range
 
 # The genres of the game catalogue.
 GENRES = ("Action", "Adventure", "Puzzle", "RPG", "Strategy")
@@ -86,7 +87,7 @@ class Builder(ABC):
         return rows.withColumn(table.serial_key, F.expr(f"{position} + {self._first_keys.get(table.name, 1):d}"))
 
     def _new_rows(self, table: Table, count: int, *parents: KeyPool) -> DataFrame:
-        rows = self._keyed(self.spark.range(count), table, "id")
+        rows = self._keyed(row_range(self.spark, count), table, "id")
         for pool in parents:
             if count:
                 rows = with_random_parent(rows, table.serial_key, pool, self._draws(table))
@@ -180,7 +181,7 @@ class SeriesBuilder(Builder):
     def stream_games(self, count: int, streams: KeyPool, games: KeyPool) -> DataFrame:
         """A full grid of `LINKED_STREAMS` random broadcasts by `LINKED_GAMES` random games; `count` is unused."""
         streams, games = self._sample(streams, LINKED_STREAMS), self._sample(games, LINKED_GAMES)
-        cells = self.spark.range(streams.size * games.size)
+        cells = row_range(self.spark, streams.size * games.size)
         links = games.pick(streams.pick(cells, F.expr(f"id DIV {games.size}")), F.expr(f"id % {games.size}"))
         start, end = self._period(model.STREAM_GAMES)
         return _finish(links, model.STREAM_GAMES, started_at=start, ended_at=end)

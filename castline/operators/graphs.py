@@ -1,22 +1,75 @@
 """Graph algorithms as iterated joins. Edges are rows of `source` and `target`.
 
-Every iteration is written to shared storage, so a lost executor costs at most one step. Values reach a node
-through partial aggregation and leave it through joins that adaptive execution can split, so a hub's edges never
-have to meet in one task.
+Every iteration is written to shared storage, so a lost executor costs at most one step. Values reach a node through
+partial aggregation and leave it through joins in which hubs are split, so a hub's edges never meet in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.operators.combining import join_totals, union_all
+from castline.session import shuffle_partitions
 from castline.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# A search drops the edges into reached nodes this often, so that its long, thin tail scans few edges.
-_HOPS_BETWEEN_PRUNING = 4
+# A node is a hub if its edges would fill more than one part in this many of a task, and are more than the least.
+LANES_PER_TASK = 4
+LEAST_HUB_EDGES = 10_000
+
+# A search rewrites the nodes it has reached into one table after this many hops, which keeps its plans short.
+_HOPS_PER_REWRITE = 16
+
+
+@dataclass(frozen=True)
+class _Adjacency:
+    """Edges that stay partitioned by `source`, so that an iteration shuffles node values but no edges.
+
+    The edges of a hub are dealt into several lanes, and what the hub sends is copied to each of them.
+    """
+
+    edges: DataFrame
+    """Also has `degree`, the number of edges of the same source."""
+    hubs: DataFrame | None
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """The edges that leave the nodes in `values`, each with the other columns of its source's row."""
+        values = values.withColumnRenamed("node", "source")
+        if self.hubs is None:
+            return self.edges.join(values, "source")
+        copies = values.join(F.broadcast(self.hubs), "source", "left").withColumn(
+            "lane", F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
+        )
+        return self.edges.join(copies.drop("lanes"), ["source", "lane"])
+
+
+@contextmanager
+def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
+    tasks = shuffle_partitions(edges.sparkSession)
+    edges = materialize(edges)
+    degrees, measured = materialize_measured(
+        edges.groupBy("source").agg(F.expr("count(*) AS degree")),
+        total="coalesce(sum(degree), 0)",
+        largest="coalesce(max(degree), 0)",
+    )
+    lane_size = max(measured["total"] // (LANES_PER_TASK * tasks), LEAST_HUB_EDGES)
+    edges, hubs, key = edges.join(degrees, "source"), None, ["source"]
+    if measured["largest"] > lane_size:
+        # There are at most `LANES_PER_TASK` hubs per task, however large the graph is.
+        lanes = f"ceil(degree / {lane_size})"
+        hubs, key = materialize(degrees.selectExpr("source", f"{lanes} AS lanes").filter("lanes > 1")), ["source", "lane"]
+        edges = edges.withColumn("lane", F.expr(f"pmod(xxhash64(target), {lanes})"))
+    # Only a cache: partitions that are lost are rebuilt from the written tables.
+    edges = edges.repartition(tasks, *key).sortWithinPartitions(key).persist()
+    try:
+        yield _Adjacency(edges, hubs)
+    finally:
+        edges.unpersist()
 
 
 def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
@@ -31,21 +84,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     iterated, so nodes that nothing links to, usually the great majority, drop out together with their edges.
     """
     size = max(nodes.count(), 1)
-    degrees = edges.groupBy("source").agg(F.expr("1D / count(*) AS share"))
-    shares = materialize(join_totals(edges, degrees, "source"))
+    shares = materialize(join_totals(edges, edges.groupBy("source").agg(F.expr("1D / count(*) AS share")), "source"))
     inflow = materialize(shares.groupBy("target").agg(F.expr("sum(share) AS share")).toDF("node", "share"))
-    relays = materialize(shares.join(inflow.selectExpr("node AS source"), "source", "left_semi"))
 
     base, received = 1 / size, inflow.selectExpr("node", "0D AS received")
-    for _ in range(iterations):
-        relayed = relays.join(received.withColumnRenamed("node", "source"), "source").selectExpr(
-            "target AS node", f"share * received * {damping!r}D AS gift"
-        )
-        gifts = inflow.selectExpr("node", f"share * {base!r}D AS gift").union(relayed)
-        received, measured = materialize_measured(
-            gifts.groupBy("node").agg(F.expr("sum(gift) AS received")), total="coalesce(sum(received), 0D)"
-        )
-        base = (1 - damping * measured["total"]) / size
+    with _adjacency(shares.join(inflow.selectExpr("node AS source"), "source", "left_semi")) as relays:
+        for _ in range(iterations):
+            relayed = relays.send(received).selectExpr("target AS node", f"share * received * {damping!r}D AS gift")
+            gifts = inflow.selectExpr("node", f"share * {base!r}D AS gift").union(relayed)
+            received, measured = materialize_measured(
+                gifts.groupBy("node").agg(F.expr("sum(gift) AS received")), total="coalesce(sum(received), 0D)"
+            )
+            base = (1 - damping * measured["total"]) / size
     score = f"{base!r}D + {damping!r}D * coalesce(received, 0D) AS score"
     return nodes.join(received, "node", "left").selectExpr("node", score)
 
@@ -87,20 +137,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `hops` and `via` (the lowest node one hop nearer) for all that `starts` can reach."""
     frontier, found = materialize_counted(starts.distinct().selectExpr("node", "0 AS hops", "bigint(NULL) AS via"))
-    levels, recent = [frontier], frontier
-    for hops in count(1):
-        if not found:
-            return union_all(levels)
-        if hops % _HOPS_BETWEEN_PRUNING == 0:
-            edges = materialize(edges.join(recent.selectExpr("node AS target"), "target", "left_anti"))
-            recent = frontier.limit(0)
-        leaving = edges.join(frontier.selectExpr("node AS source"), "source", "left_semi")
-        arrivals = leaving.groupBy("target").agg(F.expr("min(source) AS via"))
-        frontier, found = materialize_counted(
-            arrivals.selectExpr("target AS node", f"{hops} AS hops", "via").join(recent, "node", "left_anti")
-        )
-        levels.append(frontier)
-        recent = recent.union(frontier)
+    reached = frontier
+    with _adjacency(edges.distinct()) as adjacency:
+        for hops in count(1):
+            if not found:
+                return reached
+            if hops % _HOPS_PER_REWRITE == 0:
+                reached = materialize(reached)
+            arrivals = adjacency.send(frontier.select("node")).groupBy("target").agg(F.expr("min(source) AS via"))
+            frontier, found = materialize_counted(
+                arrivals.selectExpr("target AS node", f"{hops} AS hops", "via").join(reached, "node", "left_anti")
+            )
+            reached = reached.union(frontier)
 
 
 def bipartite_core(pairs: DataFrame, left: str, right: str, least: int) -> DataFrame:
@@ -109,24 +157,22 @@ def bipartite_core(pairs: DataFrame, left: str, right: str, least: int) -> DataF
     Returns `side` (the name of the node's column), `node` and `degree` within the core. Nodes with too few
     partners are peeled off, and each step only subtracts the edges of those that just left.
     """
-    arcs = pairs.selectExpr(
-        f"stack(2, true, {left}, {right}, false, {right}, {left}) AS (is_left, node, partner)"
-    )
+    arcs = pairs.selectExpr(f"stack(2, true, {left}, {right}, false, {right}, {left}) AS (from_left, source, target)")
     key, too_few = ["node", "is_left"], f"degree < {least:d}"
-    degrees, leaving = materialize_counted(arcs.groupBy(key).agg(F.expr("count(*) AS degree")), too_few)
-    while leaving:
-        losses = arcs.join(degrees.filter(too_few), key, "left_semi").selectExpr(
-            "partner AS node", "NOT is_left AS is_left", "-1L AS degree"
-        )
-        # A node that left earlier has only losses, so none of its rows is positive.
-        updated = (
-            degrees.filter(f"NOT {too_few}")
-            .unionByName(losses)
-            .groupBy(key)
-            .agg(F.expr("sum(degree) AS degree"))
-            .filter("degree > 0")
-        )
-        degrees, leaving = materialize_counted(updated, too_few)
+    with _adjacency(arcs) as adjacency:
+        counted = adjacency.edges.groupBy("source", "from_left").count().toDF(*key, "degree")
+        degrees, leaving = materialize_counted(counted, too_few)
+        while leaving:
+            cut = adjacency.send(degrees.filter(too_few).select(key)).filter("is_left = from_left")
+            # A node that left earlier has only losses, and one that loses all partners has nobody left to tell.
+            updated = (
+                degrees.filter(f"NOT {too_few}")
+                .union(cut.selectExpr("target", "NOT is_left", "-1L"))
+                .groupBy(key)
+                .agg(F.expr("sum(degree) AS degree"))
+                .filter("degree > 0")
+            )
+            degrees, leaving = materialize_counted(updated, too_few)
     return degrees.selectExpr(f"if(is_left, '{left}', '{right}') AS side", "node", "degree")
 
 
@@ -137,20 +183,24 @@ def propagate_labels(edges: DataFrame, max_iterations: int, tolerance: float = 0
     of the nodes still moves. A node also votes for its own label with its heaviest weight, which keeps two
     neighbours from swapping for ever. Whole numbers make the sums, and so the result, repeatable.
     """
-    arcs = _both_ways(edges, "weight")
-    loops = arcs.groupBy("source").agg(F.expr("max(weight) AS weight")).selectExpr("source", "source AS target", "weight")
-    arcs = materialize(arcs.unionByName(loops))
-    labels = arcs.filter("source = target").selectExpr("source AS node", "source AS label")
-    for _ in range(max_iterations):
-        votes = (
-            arcs.join(labels.selectExpr("node AS source", "label"), "source")
-            .groupBy("target", "label")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS is_own"))
-        )
-        chosen = votes.groupBy("target").agg(F.expr("min(struct(-weight AS rank, label, is_own)) AS best"))
-        labels, measured = materialize_measured(
-            chosen.selectExpr("target AS node", "best.label", "best.is_own"), moved="count_if(NOT is_own)", nodes="count(*)"
-        )
-        if measured["moved"] <= tolerance * measured["nodes"]:
-            break
+    with _adjacency(_both_ways(edges, "weight")) as adjacency:
+        heaviest = adjacency.edges.groupBy("source").agg(F.expr("max(weight) AS own_weight"))
+        labels = materialize(heaviest.selectExpr("source AS node", "source AS label", "own_weight"))
+        for _ in range(max_iterations):
+            heard = adjacency.send(labels.select("node", "label")).selectExpr("target", "label", "weight", "0L")
+            chosen = (
+                labels.selectExpr("node", "label", "own_weight AS weight", "own_weight")
+                .union(heard)
+                .groupBy("node", "label")
+                .agg(F.expr("sum(weight) AS weight"), F.expr("max(own_weight) AS own_weight"))
+                .groupBy("node")
+                .agg(
+                    F.expr("min(struct(-weight AS rank, label, own_weight = 0 AS moved)) AS best"),
+                    F.expr("max(own_weight) AS own_weight"),
+                )
+                .select("node", "best.label", "own_weight", "best.moved")
+            )
+            labels, measured = materialize_measured(chosen, moved="count_if(moved)", nodes="count(*)")
+            if measured["moved"] <= tolerance * measured["nodes"]:
+                break
     return labels.select("node", "label")

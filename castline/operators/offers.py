@@ -7,13 +7,13 @@ list of columns it `omitted`, and the columns of all tables.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.model import TABLES, Table
-from castline.operators.combining import union_all
+from castline.operators.combining import join_totals, union_all
 from castline.operators.constraints import broken_row_rules_sql
 from castline.operators.inserts import with_defaults, without_excess_spaces
 from castline.sources.scratch import materialize
@@ -37,68 +37,87 @@ def broken_row_rules() -> Column:
     return F.expr(f"CASE table_name {cases} ELSE array('unknown_table') END")
 
 
-def _use_sql(kind: str, owner: str, columns: Sequence[str]) -> str:
-    value = ", ',', ".join(f"CAST({column} AS string)" for column in columns)
-    return f"struct('{kind}' AS kind, '{owner}' AS owner, '{','.join(columns)}' AS columns, concat({value}) AS value)"
+# Every primary key and unique column, as its table and columns. Its place in this list is its `slot`.
+_SLOTS = [
+    (table.name, columns)
+    for table in TABLES.values()
+    for columns in (table.key, *((column,) for column in table.unique_columns))
+]
 
+# A value of any slot. An id is its `number`; anything else is `text`, with a hash as `number` to sort fast.
+_VALUE = ["number", "text", "slot"]
 
-def _claims_sql(table: Table) -> list[str]:
-    unique = (_use_sql("unique", table.name, [column]) for column in table.unique_columns)
-    return [_use_sql("primary_key", table.name, table.key), *unique]
 
+def _use_sql(kind: str, owner: Table, columns: tuple[str, ...]) -> str:
+    if [field.type for field in owner.fields if field.name in columns] == ["bigint"]:
+        number, text = columns[0], "''"
+    else:
+        text = " || ',' || ".join(f"string({column})" for column in columns)
+        number = f"xxhash64({text})"
+    slot = _SLOTS.index((owner.name, columns))
+    rule = f"'{kind}' AS kind, '{kind}:{','.join(columns)}' AS rule"
+    return f"struct({rule}, {number} AS number, {text} AS text, {slot} AS slot)"
 
-def _needs_sql(table: Table) -> list[str]:
-    return [_use_sql("foreign_key", field.parent, [field.name]) for field in table.foreign_keys]
 
+def _claims_sql(table: Table) -> list[str]:
+    unique = (_use_sql("unique", table, (column,)) for column in table.unique_columns)
+    return [_use_sql("primary_key", table, table.key), *unique]
 
-_VALUE = ["value", "owner", "columns"]
+
+def _needs_sql(table: Table) -> list[str]:
+    return [_use_sql("foreign_key", TABLES[link.parent], (link.name,)) for link in table.foreign_keys]
 
 
 @dataclass(frozen=True)
 class KeyUses:
     """The key values of a load in one narrow table, so that one join checks a kind of rule for all tables.
 
-    `uses` has a row for each value that an offered row claims (kind `primary_key` or `unique`) or needs (kind
-    `foreign_key`). A value belongs to the `columns` of the table `owner`. `stored` lists which of these values
-    the database holds. It is looked up once, so the checks grow with the load and not with the database.
+    A row stands for a value that an offered row claims (`kind` is `primary_key` or `unique`) or needs (`kind` is
+    `foreign_key`). The database is consulted once, to mark the claims that it holds and to drop the needs that it
+    meets. All checks then grow with the load and not with the database.
     """
 
     uses: DataFrame
-    stored: DataFrame
 
     @classmethod
     def of(cls, offered: DataFrame, tables: Mapping[str, DataFrame]) -> KeyUses:
         cases = " ".join(
-            f"WHEN '{table.name}' THEN array({', '.join(_claims_sql(table) + _needs_sql(table))})"
-            for table in TABLES.values()
+            f"WHEN '{name}' THEN array({', '.join(_claims_sql(table) + _needs_sql(table))})"
+            for name, table in TABLES.items()
         )
         listed = offered.selectExpr("row_no", "batch_id", "table_name", f"inline(CASE table_name {cases} END)")
-        uses = materialize(listed.filter("value IS NOT NULL"))
-        held = union_all(
-            tables[table.name].selectExpr(f"inline(array({', '.join(_claims_sql(table))}))") for table in TABLES.values()
+        uses = materialize(listed.dropna(subset=_VALUE))
+        stored = union_all(
+            tables[name].selectExpr(f"inline(array({', '.join(_claims_sql(table))}))") for name, table in TABLES.items()
         )
-        return cls(uses, materialize(held.join(uses.select(_VALUE).distinct(), _VALUE).select(_VALUE).distinct()))
+        # Unlike an outer or anti join, an inner join lets Spark broadcast a small load and merely scan the tables.
+        held = stored.join(uses.select(_VALUE).distinct(), _VALUE).selectExpr(*_VALUE, "true AS is_stored").distinct()
+        marked = join_totals(uses, held, _VALUE, "left")
+        return cls(materialize(marked.filter("kind <> 'foreign_key' OR is_stored IS NULL")))
 
     def without(self, rejected: DataFrame) -> KeyUses:
         """Forget the rows whose `row_no` is in `rejected`: they claim nothing and are nobody's parent."""
-        return replace(self, uses=self.uses.join(rejected.select("row_no"), "row_no", "left_anti"))
+        return KeyUses(self.uses.join(rejected.select("row_no"), "row_no", "left_anti"))
 
     def orphans(self, among: str = "true", within: Sequence[str] = ()) -> DataFrame:
-        """The needs, of those matching `among`, whose parent is neither stored nor offered in the same `within`."""
+        """The needs matching `among` whose parent is neither stored nor offered in the same `within`."""
         needs = self.uses.filter(f"kind = 'foreign_key' AND ({among})")
         parents = self.uses.filter("kind = 'primary_key'").select(*_VALUE, *within).distinct()
-        return needs.join(self.stored, _VALUE, "left_anti").join(parents, [*_VALUE, *within], "left_anti")
+        return join_totals(needs, parents, [*_VALUE, *within], "left_anti")
 
     def repeats(self, among: str = "true", within: Sequence[str] = ()) -> DataFrame:
-        """The claims, of those matching `among`, to a value that is stored or claimed earlier in the same `within`."""
+        """The claims matching `among` to a value that is stored, or claimed earlier in the same `within`."""
         claims = self.uses.filter(f"kind <> 'foreign_key' AND ({among})")
-        firsts = claims.groupBy(*_VALUE, *within).agg(F.expr("min(row_no) AS row_no"))
+        firsts = claims.filter("is_stored IS NULL").groupBy(*_VALUE, *within).agg(F.expr("min(row_no) AS row_no"))
         # Joining back by row rather than by value spreads a much-repeated value over all tasks.
-        return claims.join(firsts.join(self.stored, _VALUE, "left_anti"), ["row_no", "columns"], "left_anti")
+        return claims.join(firsts, ["row_no", "slot"], "left_anti")
 
     def later_batches(self, ignored: DataFrame) -> DataFrame:
-        """The `batch_id`s that claim a value that a lower batch claims too, leaving out the `ignored` batches."""
-        remaining = self.uses.join(ignored.select("batch_id").distinct(), "batch_id", "left_anti")
-        claims = remaining.filter("kind <> 'foreign_key'")
-        firsts = claims.groupBy(_VALUE).agg(F.expr("min(batch_id) AS batch_id"))
-        return claims.join(firsts, [*_VALUE, "batch_id"], "left_anti").select("batch_id").distinct()
+        """The `batch_id`s that claim a value that a lower batch claims too.
+
+        The `ignored` batches take no part. They must include every batch that claims a value twice.
+        """
+        claims = self.uses.filter("kind <> 'foreign_key'")
+        claims = join_totals(claims, ignored.select("batch_id").distinct(), "batch_id", "left_anti")
+        firsts = claims.groupBy(_VALUE).agg(F.expr("min_by(row_no, batch_id) AS row_no"))
+        return claims.join(firsts, ["row_no", "slot"], "left_anti").select("batch_id").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.draws import Draws
 from castline.operators.ordering import number_rows, running_total
-from castline.session import shuffle_partitions
+from castline.session import row_range, shuffle_partitions
 from castline.sources.scratch import materialize_measured
 
 # Up to this size a sample is cheapest as a top-k, which passes through one task.
@@ -44,7 +44,7 @@ class KeyPool:
 
     @classmethod
     def consecutive(cls, spark: SparkSession, key: str, size: int, first: int = 1) -> KeyPool:
-        return cls(key, size, spark.range(size).selectExpr("id AS position", f"id + {first:d} AS {key}"), first)
+        return cls(key, size, row_range(spark, size).selectExpr("id AS position", f"id + {first:d} AS {key}"), first)
 
     @property
     def spark(self) -> SparkSession:
@@ -96,7 +96,7 @@ def with_random_parent(rows: DataFrame, key: str, parents: KeyPool, draws: Draws
 def _first_pairs(left: KeyPool, right: KeyPool, count: int, draws: Draws) -> DataFrame:
     """The first `count` of all pairs in a random order. Each step moves one side as a function of the other."""
     cells = (
-        left.spark.range(count)
+        row_range(left.spark, count)
         .selectExpr("id + 1 AS pair_no", f"id % {left.size} AS _left", f"id DIV {left.size} AS _right")
         .withColumn("_left", permuted("_left", left.size, draws.within("left").per("_right")))
         .withColumn("_right", permuted("_right", right.size, draws.within("right").per("_left")))

@@ -90,6 +90,7 @@ def follower_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     follows = materialize(
         subscriptions.filter("subscription_level = 'Follower'").groupBy(pair).agg(F.expr("min(subscription_date) AS followed_at"))
     )
+    # The hint parts the join from the grouping by the same key, which leaves Spark free to split a hot pair.
     waits = (
         subscriptions.filter("subscription_level = 'Subscriber'")
         .join(follows, pair)

@@ -47,7 +47,7 @@ def infer_game_genres(spark: SparkSession, data_dir: str, *, target: str | None
     training = games.filter("split = 'train'").select("game_id", "genre")
     plays = tables["stream_games"].join(tables["streams"], "stream_id")
     # The clue for a channel holds a space, so it cannot be mistaken for a word.
-    clue = F.explode(F.array_append(words(F.lower("stream_title")), F.expr("concat('channel ', channel_id)")))
+    clue = F.explode(F.array_append(words("stream_title"), F.expr("concat('channel ', channel_id)")))
     clues = materialize(
         plays.select("game_id", clue.alias("clue")).groupBy("game_id", "clue").agg(F.expr("count(*) AS occurrences"))
     )

@@ -42,13 +42,9 @@ class BatchLoad:
         """
         keys = KeyUses.of(self._offered, self._database.tables)
         row = ["row_no", "batch_id", "table_name"]
-        between_rows = keys.orphans(within=["batch_id"]).unionByName(keys.repeats(within=["batch_id"]))
-        faults = self._change.replace(
-            "load_faults",
-            self._offered.select(*row, F.explode(broken_row_rules()).alias("rule")).union(
-                between_rows.selectExpr(*row, "concat(kind, ':', columns) AS rule")
-            ),
-        )
+        alone = self._offered.select(*row, F.explode(broken_row_rules()).alias("rule"))
+        together = keys.orphans(within=["batch_id"]).unionByName(keys.repeats(within=["batch_id"]))
+        faults = self._change.replace("load_faults", alone.union(together.select(*row, "rule")))
         tallies = union_all(
             [
                 self._offered.selectExpr("batch_id", "'offered' AS tally"),

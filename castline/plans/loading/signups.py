@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.model import USERS
-from castline.operators.combining import union_all
+from castline.operators.combining import join_totals, union_all
 from castline.operators.constraints import row_rules
 from castline.operators.inserts import with_serial_keys, without_excess_spaces
 from castline.operators.uniqueness import first_come_first_served, make_unique
@@ -28,7 +28,7 @@ def register_signups(spark: SparkSession, data_dir: str, *, target: str | None =
 
     free = requests.filter("NOT invalid")
     for column in USERS.unique_columns:
-        free = free.join(users.select(column).distinct(), column, "left_anti")
+        free = join_totals(free, users.select(column).distinct(), column, "left_anti")
     granted = first_come_first_served(free, "request_id", USERS.unique_columns)
     answered = requests.join(with_serial_keys(granted, "user_id", ["request_id"], users), "request_id", "left")
 

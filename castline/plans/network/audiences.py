@@ -39,7 +39,7 @@ def approx_similar_channels(
 
 def core_audience(spark: SparkSession, data_dir: str, *, least_partners: int = 3) -> DataFrame:
     """The largest group of users and channels in which each has several partners within the group."""
-    pairs = audiences(read_tables(spark, data_dir)["subscriptions"]).toDF("channel", "user")
+    pairs = read_tables(spark, data_dir)["subscriptions"].selectExpr("channel_id AS channel", "user_id AS user").distinct()
     return bipartite_core(pairs, "channel", "user", least_partners).toDF("node_type", "node_id", "core_degree")
 
 
@@ -53,11 +53,10 @@ def channel_communities(
     community is named after its lowest `channel_id`, and a channel without ties is one by itself.
     """
     tables = read_tables(spark, data_dir)
-    known = tables["subscriptions"].join(tables["channels"], "channel_id", "left_semi")
-    ties = overlapping_sets(audiences(known)).selectExpr(
+    ties = overlapping_sets(audiences(tables["subscriptions"])).selectExpr(
         "set_a AS source", "set_b AS target", f"ceil(jaccard * {WEIGHT_STEPS}) AS weight"
     )
-    labels = propagate_labels(materialize(ties), max_iterations, tolerance).toDF("channel_id", "label")
+    labels = propagate_labels(ties, max_iterations, tolerance).toDF("channel_id", "label")
     members = (
         tables["channels"]
         .join(labels, "channel_id", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from castline.operators.graphs import breadth_first, connected_components, page_rank
 from castline.sources.database import Snapshot, read_tables
-from castline.sources.scratch import materialize
 
 
 def _owned_channels(tables: Snapshot) -> DataFrame:
@@ -28,7 +27,7 @@ def _subscriber_links(tables: Snapshot) -> DataFrame:
 def channel_influence_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each channel's owner: a subscriber counts for more the more influence they have."""
     tables = read_tables(spark, data_dir)
-    links = materialize(_subscriber_links(tables).distinct())
+    links = _subscriber_links(tables).distinct()
     scores = page_rank(tables["users"].selectExpr("user_id AS node"), links, iterations, damping)
     return tables["channels"].join(scores.toDF("user_id", "influence"), "user_id").select("channel_id", "user_id", "influence")
 
@@ -48,5 +47,5 @@ def subscriber_reach(spark: SparkSession, data_dir: str, *, channel_name: str =
     """Whom a channel's announcement reaches, in how many hops and through whom, if subscribers pass it on."""
     tables = read_tables(spark, data_dir)
     owners = _owned_channels(tables).filter(F.col("channel_name") == channel_name).selectExpr("user_id AS node")
-    announcements = materialize(_subscriber_links(tables).toDF("target", "source"))
+    announcements = _subscriber_links(tables).toDF("target", "source")
     return breadth_first(owners, announcements).selectExpr("node AS user_id", "hops", "via AS via_user_id")

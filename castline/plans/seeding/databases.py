@@ -22,6 +22,8 @@ from castline.sources.database import Change, Database, Snapshot, read_tables
 
 log = logging.getLogger(__name__)
 
+AUDIT = "seed_audit"
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -102,9 +104,11 @@ def _check_sizes(sizes: Sizes, users: int, channels: int, streams: int, games: i
         raise ValueError(f"{streams} broadcasts and {games} games allow no {sizes.stream_games} links.")
 
 
-def _require_clean(tables: Snapshot, checked: list[Table]) -> None:
-    found = violations(tables, [table.name for table in checked])
-    if broken := found.groupBy("table_name", "rule").agg(F.sum("n_rows")).collect():
+def _require_clean(change: Change, checked: Iterable[Table]) -> None:
+    """Check written tables against all declared rules. The findings are published with them as `seed_audit`."""
+    found = change.append(AUDIT, violations(change.tables, [table.name for table in checked]))
+    if not found.isEmpty():
+        broken = found.groupBy("table_name", "rule").agg(F.sum("n_rows")).collect()
         raise LoadRejected({(table, rule): rows for table, rule, rows in broken})
 
 
@@ -115,6 +119,7 @@ def seed_series(database: Database, sizes: Sizes = FULL_SERIES, seed: int = SEED
     filler = _Filler(change, SeriesBuilder(database.spark, seed, as_of), sizes)
     for generation in generations():
         filler.fill(generation)
+    _require_clean(change, TABLES.values())
     return change.commit()
 
 
@@ -134,7 +139,7 @@ def seed_varied(database: Database, sizes: Sizes = FULL_VARIED, seed: int = SEED
     filler = _Filler(change, builder, sizes, already_filled=(table.table_name for table in stored))
     for generation in generations():
         filler.fill(generation)
-        _require_clean(change.tables, generation)
+        _require_clean(change, generation)
     return change.commit()
 
 
@@ -146,7 +151,7 @@ def _sizes(spark: SparkSession, data_dir: str, names: list[str], given: Mapping[
 
 
 def _summary(tables: Snapshot) -> DataFrame:
-    bad_rows = count_bad_rows(violations(tables))
+    bad_rows = count_bad_rows(tables[AUDIT])
     return key_ranges(tables).join(bad_rows, "table_name", "left").fillna(0, ["violations"])
 
 

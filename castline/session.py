@@ -1,19 +1,24 @@
-"""Session set-up for the command line, and concurrent submission of independent Spark actions."""
+"""Session set-up, sizing of tasks, and concurrent submission of independent Spark actions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# The bounds on how many generated rows one task gets.
+FEWEST_ROWS_PER_TASK = 20_000
+MOST_ROWS_PER_TASK = 4_000_000
+
 # Jobs give the same rows without these settings; they only make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -32,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_range(spark: SparkSession, count: int) -> DataFrame:
+    """`spark.range(count)` in tasks, and so in files, that are neither tiny nor huge."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // FEWEST_ROWS_PER_TASK)
+    return spark.range(count, numPartitions=max(1, busy_cores, ceil(count / MOST_ROWS_PER_TASK)))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on every item side by side, so that a small table does not leave the cluster idle.
 
