@@ -31,13 +31,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the tables, or a published database")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         for option in signature(job, eval_str=True).parameters.values():
             if option.kind is Parameter.KEYWORD_ONLY:
                 flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=_value_parser(option.annotation), default=option.default, help="default: %(default)s")
+                command.add_argument(
+                    flag, type=_value_parser(option.annotation), default=option.default, help="default: %(default)s"
+                )
     return parser
 
 

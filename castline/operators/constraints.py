@@ -73,10 +73,11 @@ def missing_parents(children: DataFrame, column: str, parents: DataFrame, parent
 
 def row_rules(table: Table) -> dict[str, str]:
     """The rules that one row can break by itself, as `kind:column`, each with the SQL test for a breach."""
+    limits, allowed = table.max_lengths, table.allowed_values
     return (
         {f"not_null:{column}": f"{column} IS NULL" for column in table.required_columns}
-        | {f"max_length:{column}": f"{_length_sql(column)} > {limit}" for column, limit in table.max_lengths.items()}
-        | {f"allowed_values:{column}": _disallowed_sql(column, values) for column, values in table.allowed_values.items()}
+        | {f"max_length:{column}": f"{_length_sql(column)} > {limits[column]}" for column in limits}
+        | {f"allowed_values:{column}": _disallowed_sql(column, allowed[column]) for column in allowed}
     )
 
 
@@ -105,7 +106,9 @@ def violations(tables: Mapping[str, DataFrame], names: Iterable[str] = tuple(TAB
     checked = [TABLES[name] for name in names]
     offenders = union_all(frame for table in checked for frame in _offending_rows(tables, table))
     keys = (
-        broken_keys(tables[table.name], table.key).selectExpr(f"'{table.name}' AS table_name", "'primary_key' AS rule", "*")
+        broken_keys(tables[table.name], table.key).selectExpr(
+            f"'{table.name}' AS table_name", "'primary_key' AS rule", "*"
+        )
         for table in checked
     )
     return union_all([offenders.groupBy("table_name", "rule", "row_key").agg(F.expr("count(*) AS n_rows")), *keys])

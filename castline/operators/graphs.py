@@ -62,7 +62,8 @@ def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
     if measured["largest"] > lane_size:
         # There are at most `LANES_PER_TASK` hubs per task, however large the graph is.
         lanes = f"ceil(degree / {lane_size})"
-        hubs, key = materialize(degrees.selectExpr("source", f"{lanes} AS lanes").filter("lanes > 1")), ["source", "lane"]
+        hubs = materialize(degrees.selectExpr("source", f"{lanes} AS lanes").filter("lanes > 1"))
+        key = ["source", "lane"]
         edges = edges.withColumn("lane", F.expr(f"pmod(xxhash64(target), {lanes})"))
     # Only a cache: partitions that are lost are rebuilt from the written tables.
     edges = edges.repartition(tasks, *key).sortWithinPartitions(key).persist()

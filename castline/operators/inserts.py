@@ -41,10 +41,8 @@ def without_excess_spaces(rows: DataFrame, limits: Mapping[str, int]) -> DataFra
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Match rows to a table by column name. Missing columns get their default or null; others are dropped."""
     rows = with_defaults(rows, table.defaults)
-    given = set(rows.columns)
-    typed = rows.selectExpr(
-        *(f"CAST({field.name if field.name in given else 'NULL'} AS {field.type}) AS {field.name}" for field in table.fields)
-    )
+    values = dict.fromkeys(table.columns, "NULL") | {column: column for column in rows.columns}
+    typed = rows.selectExpr(*(f"CAST({values[field.name]} AS {field.type}) AS {field.name}" for field in table.fields))
     return without_excess_spaces(typed, table.max_lengths)
 
 

@@ -111,9 +111,10 @@ def first_come_first_served(
     undecided, remaining = materialize_counted(requests.select(order, *columns))
     granted, stalled = [undecided.limit(0)], False
     while remaining:
-        winners, won = materialize_counted(
-            _winners_of_first_block(undecided, order, columns, block) if stalled else _unopposed(undecided, order, columns)
-        )
+        if stalled:
+            winners, won = materialize_counted(_winners_of_first_block(undecided, order, columns, block))
+        else:
+            winners, won = materialize_counted(_unopposed(undecided, order, columns))
         granted.append(winners)
         if won == remaining:
             break

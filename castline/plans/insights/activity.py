@@ -65,7 +65,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
         .agg(F.expr("count(*) AS active_users"))
         .join(cohorts, "cohort_month")
-        .selectExpr("cohort_month", "months_since", "cohort_size", "active_users", "active_users / cohort_size AS retention")
+        .select("cohort_month", "months_since", "cohort_size", "active_users")
+        .withColumn("retention", F.expr("active_users / cohort_size"))
     )
 
 

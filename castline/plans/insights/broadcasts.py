@@ -33,7 +33,8 @@ def broadcast_chat_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = read_tables(spark, data_dir)
     on_air = foremost_periods(live_periods(tables["streams"]), ["channel_id"], "stream_id", "live_from", "live_until")
-    messages = tables["messages"].join(tables["chats"], "chat_id").select("channel_id", "timestamp", "message_id", "user_id")
+    in_chats = tables["messages"].join(tables["chats"], "chat_id")
+    messages = in_chats.select("channel_id", "timestamp", "message_id", "user_id")
     attributed = (
         as_of_join(messages, on_air, ["channel_id"], ("timestamp", "message_id"), ("since", "step"), "live")
         .select("live.stream_id", "user_id", minute_number("timestamp").alias("minute"))
@@ -49,8 +50,8 @@ def broadcast_chat_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(messages) FILTER (WHERE minute IS NOT NULL) AS peak_minute_messages"),
         )
     )
-    streams = tables["streams"].select("stream_id", "channel_id")
-    return streams.join(engagement, "stream_id", "left").fillna(0, ["message_count", "chatters", "peak_minute_messages"])
+    every_stream = tables["streams"].select("stream_id", "channel_id").join(engagement, "stream_id", "left")
+    return every_stream.fillna(0, ["message_count", "chatters", "peak_minute_messages"])
 
 
 def peak_concurrent_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:

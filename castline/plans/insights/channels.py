@@ -64,9 +64,8 @@ def top_chatters_per_channel(spark: SparkSession, data_dir: str, *, count: int =
         top_per_group(per_author, ["channel_id"], [F.desc("message_count"), "user_id"], count)
         .join(totals, "channel_id")
         .join(tables["users"], "user_id", "left")
-        .selectExpr(
-            "channel_id", "place", "user_id", "username", "message_count", "message_count / channel_messages AS message_share"
-        )
+        .withColumn("message_share", F.expr("message_count / channel_messages"))
+        .select("channel_id", "place", "user_id", "username", "message_count", "message_share")
     )
 
 
@@ -74,12 +73,13 @@ def subscriber_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and cumulative subscribers per channel and month. A user joins with their first subscription."""
     subscriptions = read_tables(spark, data_dir)["subscriptions"]
     # The window runs over months, not subscriptions, so it stays short for any channel.
+    so_far = F.expr("sum(new_subscribers) OVER (PARTITION BY channel_id ORDER BY month_start)")
     return (
         subscriptions.groupBy("channel_id", "user_id")
         .agg(F.expr("min(subscription_date) AS joined_at"))
         .groupBy("channel_id", month_start("joined_at").alias("month_start"))
         .agg(F.expr("count(*) AS new_subscribers"))
-        .withColumn("total_subscribers", F.expr("sum(new_subscribers) OVER (PARTITION BY channel_id ORDER BY month_start)"))
+        .withColumn("total_subscribers", so_far)
         .withColumn("growth_rate", F.expr("try_divide(new_subscribers, total_subscribers - new_subscribers)"))
     )
 
@@ -88,7 +88,9 @@ def follower_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many followers of each channel later became paying subscribers, and the median days until they did."""
     subscriptions, pair = read_tables(spark, data_dir)["subscriptions"], ["channel_id", "user_id"]
     follows = materialize(
-        subscriptions.filter("subscription_level = 'Follower'").groupBy(pair).agg(F.expr("min(subscription_date) AS followed_at"))
+        subscriptions.filter("subscription_level = 'Follower'")
+        .groupBy(pair)
+        .agg(F.expr("min(subscription_date) AS followed_at"))
     )
     # The hint parts the join from the grouping by the same key, which leaves Spark free to split a hot pair.
     waits = (

@@ -6,6 +6,7 @@ WITH standing AS (
     FROM messages AS m
     JOIN chats AS c USING (chat_id)
 )
-SELECT chat_id, coalesce(held, 'None') AS level, is_private, count(*) AS message_count, count(DISTINCT user_id) AS chatters
+SELECT chat_id, coalesce(held, 'None') AS level, is_private,
+       count(*) AS message_count, count(DISTINCT user_id) AS chatters
 FROM standing
 GROUP BY ALL

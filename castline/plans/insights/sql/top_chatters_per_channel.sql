@@ -1,4 +1,6 @@
-WITH authors AS (SELECT channel_id, user_id, count(*) AS message_count FROM messages JOIN chats USING (chat_id) GROUP BY ALL)
+WITH authors AS (
+    SELECT channel_id, user_id, count(*) AS message_count FROM messages JOIN chats USING (chat_id) GROUP BY ALL
+)
 SELECT channel_id,
        (row_number() OVER (PARTITION BY channel_id ORDER BY message_count DESC, user_id))::INT AS place,
        user_id,

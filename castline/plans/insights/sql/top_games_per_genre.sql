@@ -1,5 +1,6 @@
 WITH airtime AS (
-    SELECT date_trunc('month', started_at)::DATE AS month_start, coalesce(genre, 'Unknown') AS genre, game_id, game_name,
+    SELECT date_trunc('month', started_at)::DATE AS month_start,
+           coalesce(genre, 'Unknown') AS genre, game_id, game_name,
            sum((epoch_us(ended_at) - epoch_us(started_at)) // 1000000)::BIGINT AS airtime_seconds,
            count(*) AS stream_count
     FROM stream_games

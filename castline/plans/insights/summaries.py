@@ -50,7 +50,8 @@ def approx_message_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
             F.expr("max(length) AS max_length"),
             F.expr(f"percentile_approx(length, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"),
         )
-        .selectExpr("chat_id", "message_count", "max_length", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .selectExpr("*", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .drop("quantiles")
     )
 
 

@@ -70,6 +70,7 @@ def infer_game_genres(spark: SparkSession, data_dir: str, *, target: str | None
     completed = tables["games"].join(predictions.select("game_id", "predicted_genre"), "game_id", "left")
     change.replace("games", completed.selectExpr("game_id", "game_name", "coalesce(genre, predicted_genre) AS genre"))
     tested = predictions.filter("split = 'test'")
-    report_quality(change, "genre_quality", tested.selectExpr("count(*) AS test_games", "avg(int(genre = predicted_genre)) AS accuracy"))
+    quality = tested.selectExpr("count(*) AS test_games", "avg(int(genre = predicted_genre)) AS accuracy")
+    report_quality(change, "genre_quality", quality)
     change.commit()
     return predictions.drop("genre")

@@ -74,7 +74,8 @@ def predict_subscription_lapse(
     scored = model.transform(examples).withColumn("lapse_probability", vector_to_array("probability")[1])
 
     tested = scored.filter("split = 'test'").selectExpr("label", "lapse_probability AS model", "age_days AS age")
+    quality = area_under_roc(tested, "label", ["model", "age"])
     change = database.change()
-    report_quality(change, "lapse_quality", area_under_roc(tested, "label", ["model", "age"]).withColumn("model_path", F.lit(path)))
+    report_quality(change, "lapse_quality", quality.withColumn("model_path", F.lit(path)))
     change.commit()
     return scored.select("subscription_id", "split", "lapse_probability")

@@ -29,12 +29,10 @@ PAGE = 1_000
 
 def _association_rules(followed: DataFrame) -> DataFrame:
     """Those who follow `known` also follow `channel_id`, of that `audience`, with that `confidence`."""
+    both_ways = "stack(2, set_a, size_a, set_b, size_b, set_b, size_b, set_a, size_a)"
     return (
         overlapping_sets(followed.toDF("set_id", "member"))
-        .selectExpr(
-            "stack(2, set_a, size_a, set_b, size_b, set_b, size_b, set_a, size_a) AS (known, size, channel_id, audience)",
-            "shared",
-        )
+        .selectExpr(f"{both_ways} AS (known, size, channel_id, audience)", "shared")
         .selectExpr("known", "channel_id", "audience", f"shared / (size + {CONFIDENCE_PRIOR}) AS confidence")
         .filter(f"confidence >= {LEAST_CONFIDENCE}")
     )
@@ -98,7 +96,8 @@ def recommend_channels(
 
     change = Database(spark, target).change()
     suggestions = change.replace("channel_suggestions", best.select("user_id", "place", "channel_id", "score"))
-    largest = top_per_group(popular.join(followed, pair, "left_anti"), ["user_id"], [F.desc("audience"), "channel_id"], count)
+    unfollowed = popular.join(followed, pair, "left_anti")
+    largest = top_per_group(unfollowed, ["user_id"], [F.desc("audience"), "channel_id"], count)
     quality = _hit_shares(subscriptions.filter(~is_past), users, followed, model=suggestions, popularity=largest)
     report_quality(change, "suggestion_quality", quality)
     change.commit()

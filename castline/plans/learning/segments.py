@@ -26,14 +26,12 @@ def _activity(tables: Snapshot) -> DataFrame:
         .groupBy("user_id")
         .agg(F.expr("sum(count) AS stream_count"))
     )
-    return (
-        tables["users"]
-        .select("user_id")
-        .join(tables["messages"].groupBy("user_id").agg(F.expr("count(*) AS message_count")), "user_id", "left")
-        .join(tables["subscriptions"].groupBy("user_id").agg(F.expr("count(*) AS subscription_count")), "user_id", "left")
-        .join(broadcasts, "user_id", "left")
-        .fillna(0, COUNTS)
-    )
+    messages = tables["messages"].groupBy("user_id").agg(F.expr("count(*) AS message_count"))
+    subscriptions = tables["subscriptions"].groupBy("user_id").agg(F.expr("count(*) AS subscription_count"))
+    users = tables["users"].select("user_id")
+    for counts in (messages, subscriptions, broadcasts):
+        users = users.join(counts, "user_id", "left")
+    return users.fillna(0, COUNTS)
 
 
 def _with_nearest(rows: DataFrame, centres: list[Centre]) -> DataFrame:
@@ -41,8 +39,11 @@ def _with_nearest(rows: DataFrame, centres: list[Centre]) -> DataFrame:
     distances = ", ".join(
         " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(POINT, centre)) for centre in centres
     )
-    return rows.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *rows.columns, "int(array_position(distances, array_min(distances)) - 1) AS segment", "array_min(distances) AS distance"
+    return (
+        rows.withColumn("distances", F.expr(f"array({distances})"))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", F.expr("int(array_position(distances, distance) - 1)"))
+        .drop("distances")
     )
 
 

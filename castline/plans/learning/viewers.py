@@ -55,7 +55,8 @@ def predict_broadcast_viewers(
         return rows.join(channels, "channel_id", "left").fillna(0, ["history", "label_sum", "subscriptions"])
 
     # A training row is taken out of its own channel's history, or the model would learn to read off the label.
-    examples = with_channel(past).withColumns({"history": F.expr("history - 1"), "label_sum": F.expr("label_sum - label")})
+    without_own = {"history": F.expr("history - 1"), "label_sum": F.expr("label_sum - label")}
+    examples = with_channel(past).withColumns(without_own)
     # One blank example keeps the model defined when there is no history at all.
     prior = spark.range(1, numPartitions=1).select(feature_vector("0" for _ in FEATURES), F.expr("0D AS label"))
     training = examples.select(feature_vector(FEATURES), "label").union(prior)
@@ -63,7 +64,8 @@ def predict_broadcast_viewers(
     database = Database(spark, target)
     model, path = fit_and_save(LinearRegression(regParam=1e-3, solver="normal"), training, database, "viewer_model")
     coming = with_channel(streams.filter(F.col("start_datetime") >= cutoff)).select("*", feature_vector(FEATURES))
-    scored = model.transform(coming).withColumn("prediction", F.expr(f"least(greatest(prediction, 0), {LARGEST_LABEL}D)"))
+    within_range = F.expr(f"least(greatest(prediction, 0), {LARGEST_LABEL}D)")
+    scored = model.transform(coming).withColumn("prediction", within_range)
 
     quality = scored.selectExpr(
         "count(label) AS test_rows",

@@ -25,7 +25,7 @@ class BatchLoad:
         self._database = database
         self._offered = prepare(offered)
         self._load_id = load_id
-        self._change = database.change(load_id)
+        self._change = database.change(load_id, resumable=True)
 
     def run(self) -> Snapshot:
         """Do whatever is left to do."""
@@ -52,15 +52,11 @@ class BatchLoad:
                 keys.later_batches(ignored=faults).selectExpr("batch_id", "'clash' AS tally"),
             ]
         )
+        outcome = "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clash_rows > 0 THEN 'conflict' ELSE 'committed' END"
         batches = (
             tallies.groupBy("batch_id")
             .agg(*(F.expr(f"count_if(tally = '{tally}') AS {tally}_rows") for tally in ("offered", "bad", "clash")))
-            .selectExpr(
-                "batch_id",
-                "offered_rows",
-                "bad_rows",
-                "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clash_rows > 0 THEN 'conflict' ELSE 'committed' END AS outcome",
-            )
+            .selectExpr("batch_id", "offered_rows", "bad_rows", f"{outcome} AS outcome")
             .selectExpr("*", "if(outcome = 'committed', offered_rows, 0) AS written_rows")
         )
         return self._change.replace("load_batches", batches)
@@ -88,8 +84,8 @@ def validated_load(
 
     Without a `load_id`, a load is known by its files, so offering the same files again adds nothing.
     """
-    source = read_tables(spark, data_dir)
-    load = BatchLoad(working_copy(spark, data_dir, target), source["load_rows"], load_id or source.identity("load_rows"))
+    source, database = read_tables(spark, data_dir), working_copy(spark, data_dir, target)
+    load = BatchLoad(database, source["load_rows"], load_id or source.identity("load_rows"))
     return load.run()["load_batches"]
 
 

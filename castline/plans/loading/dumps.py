@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.model import TABLES, Table
+from castline.model import TABLES, Field, Table
 from castline.operators.combining import union_all
 from castline.session import concurrently
 from castline.sources.database import read_tables
@@ -17,7 +17,7 @@ from castline.sources.scratch import new_output_folder
 
 def dump_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each stored table as text to `folder/<table>`, which must not exist yet."""
-    concurrently(spark, lambda table: write_delimited(tables[table.name], table, f"{folder}/{table.name}"), TABLES.values())
+    concurrently(spark, lambda name: write_delimited(tables[name], TABLES[name], f"{folder}/{name}"), TABLES)
 
 
 def restore_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -25,16 +25,21 @@ def restore_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_delimited(spark, table, f"{folder}/{name}") for name, table in TABLES.items()}
 
 
+def _counts_sql(field: Field) -> str:
+    characters = f"coalesce(sum(length({field.name})), 0)" if field.type == "string" else "bigint(NULL)"
+    return f"""struct(
+        '{field.name}' AS column_name,
+        count(*) AS row_count,
+        count(*) - count({field.name}) AS null_count,
+        count(DISTINCT {field.name}) AS distinct_count,
+        {characters} AS total_chars
+    )"""
+
+
 def _profile(table: Table, rows: DataFrame) -> DataFrame:
     """One row of counts per column, from a single scan."""
-    columns = ", ".join(
-        f"struct('{field.name}' AS column_name, count(*) AS row_count, count(*) - count({field.name}) AS null_count, "
-        f"count(DISTINCT {field.name}) AS distinct_count, "
-        + (f"coalesce(sum(length({field.name})), 0)" if field.type == "string" else "bigint(NULL)")
-        + " AS total_chars)"
-        for field in table.fields
-    )
-    return rows.selectExpr(f"array({columns}) AS profile").selectExpr(f"'{table.name}' AS table_name", "inline(profile)")
+    counted = rows.selectExpr(f"array({', '.join(map(_counts_sql, table.fields))}) AS columns")
+    return counted.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
 
 
 def dump_and_restore_tables(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

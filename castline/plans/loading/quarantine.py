@@ -64,4 +64,5 @@ def load_with_quarantine(
         )
         change.commit()
     reasons = database.tables["load_quarantine"].filter(F.col("load_id") == load_id).select("row_no", "reason")
-    return offered.join(reasons, "row_no", "left").selectExpr("row_no", "table_name", "coalesce(reason, 'accepted') AS outcome")
+    judged = offered.join(reasons, "row_no", "left")
+    return judged.selectExpr("row_no", "table_name", "coalesce(reason, 'accepted') AS outcome")

@@ -52,10 +52,10 @@ def _confirm_unique(requests: DataFrame, users: DataFrame) -> None:
 def make_values_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every request a login and an email that nobody else has, altering only those that collide."""
     tables = read_tables(spark, data_dir)
+    users = tables["users"]
     requests = materialize(tables["signups"].select("request_id", "login", "email").distinct())
     for column, ending_from in (("login", None), ("email", "@")):
-        requests = make_unique(
-            requests, column, "request_id", tables["users"], max_length=USERS.max_lengths[column], ending_from=ending_from
-        )
-    _confirm_unique(requests, tables["users"])
+        limit = USERS.max_lengths[column]
+        requests = make_unique(requests, column, "request_id", users, max_length=limit, ending_from=ending_from)
+    _confirm_unique(requests, users)
     return requests

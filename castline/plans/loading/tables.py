@@ -40,7 +40,9 @@ def _reset_report(database: Database, names: list[str]) -> DataFrame:
         "table_name", "row_count AS rows_before", "next_key AS next_key_before"
     )
     recreated = reset(database, names)
-    after = key_ranges(recreated, names).selectExpr("table_name", "row_count AS rows_after", "next_key AS next_key_after")
+    after = key_ranges(recreated, names).selectExpr(
+        "table_name", "row_count AS rows_after", "next_key AS next_key_after"
+    )
     layouts = ", ".join(f"'{name}', '{','.join(recreated[name].columns)}'" for name in names)
     return before.join(after, "table_name").selectExpr(
         "table_name",
@@ -56,11 +58,7 @@ def reset_database(spark: SparkSession, data_dir: str, *, target: str | None = N
     """Copy the eight tables, reset the copy, and report each table's rows and next key before and after."""
     source, database = read_tables(spark, data_dir), Database(spark, target)
     copy = database.change()
-
-    def copy_table(name: str) -> None:
-        copy.replace(name, source[name] if source.exists(name) else conform(spark.range(0), TABLES[name]))
-
-    concurrently(spark, copy_table, TABLES)
+    concurrently(spark, lambda name: copy.replace(name, source.or_empty(name, TABLES[name].schema)), TABLES)
     copy.commit()
     return _reset_report(database, list(TABLES))
 
@@ -89,7 +87,8 @@ def table_append(spark: SparkSession, data_dir: str, *, table: str = "streams",
     """
     declared = TABLES[table]
     database = working_copy(spark, data_dir, target)
-    offered = offered_to(prepare(read_tables(spark, data_dir)["load_rows"]), declared).select("row_no", *declared.columns)
+    prepared = prepare(read_tables(spark, data_dir)["load_rows"])
+    offered = offered_to(prepared, declared).select("row_no", *declared.columns)
     if declared.serial_key:
         offered = with_serial_keys(offered, declared.serial_key, ["row_no"], database.tables[table])
     change = database.change()

@@ -31,7 +31,7 @@ def archive_old_messages(
     is_old = F.col("timestamp") < months_before(as_of, months)
     old = messages.filter(is_old).withColumn("month_start", month_start("timestamp"))
 
-    change = database.change(f"archive {months} months before {as_of}")
+    change = database.change(f"archive {months} months before {as_of}", resumable=True)
     _verify_archived(old, change.append("message_archive", old, partition_by=["month_start"]))
     change.replace("messages", messages.filter(~is_old.eqNullSafe(True)))
     written = change.commit()

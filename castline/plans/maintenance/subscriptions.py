@@ -47,7 +47,12 @@ def subscription_history(spark: SparkSession, data_dir: str, *, target: str | No
     tables = read_tables(spark, data_dir)
     state = ["channel_id", "subscription_status", "subscription_level"]
     stored = tables["subscriptions"].selectExpr(
-        "subscription_id", "false AS is_change", "subscription_date AS valid_from", "0L AS change_id", "false AS is_deleted", *state
+        "subscription_id",
+        "false AS is_change",
+        "subscription_date AS valid_from",
+        "0L AS change_id",
+        "false AS is_deleted",
+        *state,
     )
     changes = tables["subscription_changes"].selectExpr(
         "subscription_id", "true AS is_change", "changed_at AS valid_from", "change_id", "is_deleted", *state

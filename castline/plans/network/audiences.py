@@ -39,7 +39,8 @@ def approx_similar_channels(
 
 def core_audience(spark: SparkSession, data_dir: str, *, least_partners: int = 3) -> DataFrame:
     """The largest group of users and channels in which each has several partners within the group."""
-    pairs = read_tables(spark, data_dir)["subscriptions"].selectExpr("channel_id AS channel", "user_id AS user").distinct()
+    subscriptions = read_tables(spark, data_dir)["subscriptions"]
+    pairs = subscriptions.selectExpr("channel_id AS channel", "user_id AS user").distinct()
     return bipartite_core(pairs, "channel", "user", least_partners).toDF("node_type", "node_id", "core_degree")
 
 
@@ -62,5 +63,7 @@ def channel_communities(
         .join(labels, "channel_id", "left")
         .selectExpr("channel_id", "channel_name", "coalesce(label, channel_id) AS label")
     )
-    communities = members.groupBy("label").agg(F.expr("min(channel_id) AS community_id"), F.expr("count(*) AS community_size"))
+    communities = members.groupBy("label").agg(
+        F.expr("min(channel_id) AS community_id"), F.expr("count(*) AS community_size")
+    )
     return join_totals(members, communities, "label").drop("label")

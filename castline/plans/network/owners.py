@@ -24,12 +24,15 @@ def _subscriber_links(tables: Snapshot) -> DataFrame:
     )
 
 
-def channel_influence_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def channel_influence_rank(
+    spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """The PageRank of each channel's owner: a subscriber counts for more the more influence they have."""
     tables = read_tables(spark, data_dir)
     links = _subscriber_links(tables).distinct()
     scores = page_rank(tables["users"].selectExpr("user_id AS node"), links, iterations, damping)
-    return tables["channels"].join(scores.toDF("user_id", "influence"), "user_id").select("channel_id", "user_id", "influence")
+    ranked = tables["channels"].join(scores.toDF("user_id", "influence"), "user_id")
+    return ranked.select("channel_id", "user_id", "influence")
 
 
 def audience_components(spark: SparkSession, data_dir: str) -> DataFrame:

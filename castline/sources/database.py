@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import quote
@@ -26,6 +26,10 @@ from castline.model import SCHEMAS, TABLES
 from castline.sources.folders import Folder
 from castline.sources.scratch import new_output_folder
 
+# This many appends are rewritten as one part, this many such parts again as one, and so on. A table that a stream
+# appends to for years thus keeps few folders, and each row is rewritten only a few times.
+MERGE_WIDTH = 16
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer published after this change began, so nothing of it was published."""
@@ -38,6 +42,7 @@ class TableFiles:
     schema: str
     folders: list[str]
     partition_by: list[str] = field(default_factory=list)
+    appends: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(self.schema)
@@ -69,9 +74,15 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
+    def or_empty(self, name: str, schema: str) -> DataFrame:
+        """The table, or no rows of `schema` if it does not exist."""
+        if self.exists(name):
+            return self[name]
+        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))")
+
     def exists(self, name: str) -> bool:
         """Whether the table's files are there."""
-        return name in self and all(Folder(self.spark, path).exists() for path in self.files[name].folders)
+        return name in self and Folder(self.spark, self.files[name].folders[0]).exists()
 
     def identity(self, name: str) -> str:
         """A short name for the table's present files. It changes when they are replaced or added to."""
@@ -96,9 +107,12 @@ class Database:
         """Whether the change of that name, or a later one of its sequence, was published."""
         return self._applied.get(name, -1) >= sequence
 
-    def change(self, name: str | None = None, sequence: int = 0) -> Change:
-        """Begin a change. One with a name can be resumed after a stop, and is remembered once published."""
-        return Change(self, name, sequence)
+    def change(self, name: str | None = None, sequence: int = 0, resumable: bool = False) -> Change:
+        """Begin a change. Its name is remembered once it is published.
+
+        A resumable change records each finished write, and a later one of the same name takes these over.
+        """
+        return Change(self, name, sequence, resumable)
 
     def write(self, **tables: DataFrame) -> Snapshot:
         """Create or replace some tables in one step."""
@@ -121,7 +135,7 @@ class Database:
 class Change:
     """Writes that stay invisible until `commit`. Different tables may be written from different threads."""
 
-    def __init__(self, database: Database, name: str | None, sequence: int):
+    def __init__(self, database: Database, name: str | None, sequence: int, resumable: bool):
         self.spark = database.spark
         self.version = database.version + 1
         self._database = database
@@ -130,9 +144,8 @@ class Change:
         self._applied = {name: sequence} if name else {}
         self._writes: Counter[str] = Counter()
         # Progress is kept per version, since rows prepared for an older state of the tables may be stale.
-        self._progress = name and Folder(
-            self.spark, f"{self._root}/_progress/{self.version}/{quote(name, safe='')}-{sequence}"
-        )
+        progress = f"{self._root}/_progress/{self.version}/{quote(str(name), safe='')}"
+        self._progress = Folder(self.spark, progress) if resumable else None
 
     @property
     def tables(self) -> Snapshot:
@@ -152,13 +165,27 @@ class Change:
         self._files[name] = self._write(name, rows, partition_by)
         return self._files[name].read(self.spark)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add `rows` to a table, creating it if needed, and return the added rows as written."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        on_merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add `rows` to a table, creating it if needed, and return the added rows as written.
+
+        When recent parts of the table are merged, their rows pass through `on_merge`.
+        """
         if name not in self._files:
             return self.replace(name, rows, partition_by)
         stored = self._files[name]
         added = self._write(name, rows, stored.partition_by)
-        self._files[name] = replace(stored, folders=stored.folders + added.folders)
+        folders, parts = stored.folders + added.folders, stored.appends + 1
+        while parts % MERGE_WIDTH == 0:
+            recent = replace(stored, folders=folders[-MERGE_WIDTH:]).read(self.spark)
+            folders[-MERGE_WIDTH:] = self._write(name, on_merge(recent), stored.partition_by).folders
+            parts //= MERGE_WIDTH
+        self._files[name] = replace(stored, folders=folders, appends=stored.appends + 1)
         return added.read(self.spark)
 
     def commit(self) -> Snapshot:

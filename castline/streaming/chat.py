@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.functions.times import minute_number
 from castline.operators.temporal import merge_sessions, session_fragments
 from castline.sources.database import Change, Database
-from castline.sources.feeds import Pace, read_feed
+from castline.sources.feeds import Pace, read_feed, with_event_time
 from castline.sources.scratch import held
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
@@ -16,33 +17,41 @@ CHAT_ACTIVITY = LiveTable(
     "chat_activity",
     key=("chat_id", "window_start"),
     schema="chat_id bigint, window_start timestamp_ntz, message_count bigint, chatters bigint, late_count bigint",
+    time="window_start",
 )
 FLOOD_ALERTS = LiveTable(
     "flood_alerts",
     key=("chat_id", "user_id", "window_start"),
     schema="chat_id bigint, user_id bigint, window_start timestamp_ntz, message_count bigint, distinct_texts bigint",
+    time="window_start",
 )
 CHAT_SESSIONS = LiveTable(
     "chat_sessions",
     key=("chat_id", "user_id", "session_start"),
-    schema="chat_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, message_count bigint",
+    schema="chat_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "message_count bigint",
+    time="session_end",
 )
 
 
-def count_distinct(stream: DataFrame, by: list[str], **values: str) -> DataFrame:
+def _count_distinct(windowed: DataFrame, by: tuple[str, ...], max_lateness: str | None, **values: str) -> DataFrame:
     """Exact counts of distinct non-null values per group, which a streaming aggregation cannot do by itself.
 
     Each value becomes a row of its own and passes a deduplication once. The state is thus a small row per distinct
     value, spread over all tasks, rather than one growing set per group.
     """
     one_each = ", ".join(name if name == kept else "NULL" for kept in values for name in values)
-    return (
-        stream.selectExpr(*by, *(f"{value} AS {name}" for name, value in values.items()))
+    singles = (
+        windowed.selectExpr(*by, *(f"{value} AS {name}" for name, value in values.items()))
         .selectExpr(*by, f"stack({len(values)}, {one_each}) AS ({', '.join(values)})")
         .dropna("all", subset=list(values))
+    )
+    return (
+        with_event_time(singles, minute_number("window_start"), max_lateness)
         .dropDuplicates()
-        .groupBy(by)
+        .groupBy("event_time", *by)
         .agg(*(F.count(name).alias(name) for name in values))
+        .drop("event_time")
     )
 
 
@@ -52,14 +61,16 @@ def streaming_chat_activity(
     *,
     window_minutes: int = 5,
     late_minutes: int = 10,
+    max_lateness: str | None = None,
     target: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Messages, distinct authors and late arrivals of each chat per window, kept in `chat_activity`."""
     feed = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=["chat_id", "timestamp"])
-    activity = count_distinct(
+    activity = _count_distinct(
         feed.withColumn("window_start", F.window("timestamp", f"{window_minutes} minutes").start),
-        list(CHAT_ACTIVITY.key),
+        CHAT_ACTIVITY.key,
+        max_lateness,
         message_count="message_id",
         chatters="user_id",
         late_count=f"if(received_at > timestamp + INTERVAL {late_minutes:d} MINUTES, message_id, NULL)",
@@ -70,14 +81,21 @@ def streaming_chat_activity(
 
 
 def streaming_flood_alerts(
-    spark: SparkSession, data_dir: str, *, least_messages: int = 10, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    least_messages: int = 10,
+    max_lateness: str | None = None,
+    target: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """The minutes, starting every half minute, in which one user flooded a chat, kept in `flood_alerts`."""
     feed = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=["chat_id", "user_id", "timestamp"])
     # The state remembers a text by the SHA-256 of all of it.
-    bursts = count_distinct(
+    bursts = _count_distinct(
         feed.withColumn("window_start", F.window("timestamp", "60 seconds", "30 seconds").start),
-        list(FLOOD_ALERTS.key),
+        FLOOD_ALERTS.key,
+        max_lateness,
         message_count="message_id",
         distinct_texts="unhex(sha2(message_text, 256))",
     )
@@ -89,7 +107,13 @@ def streaming_flood_alerts(
 
 
 def streaming_chat_sessions(
-    spark: SparkSession, data_dir: str, *, gap_minutes: int = 30, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_minutes: int = 30,
+    max_lateness: str | None = None,
+    target: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Each user's messages in a chat as sessions, parted by silences over `gap_minutes`, kept in `chat_sessions`.
 
@@ -100,20 +124,22 @@ def streaming_chat_sessions(
 
     def extend_sessions(batch: DataFrame, change: Change) -> None:
         with held(spark, session_fragments(batch, author, "timestamp", gap_minutes)) as fragments:
+            first_day = fragments.selectExpr(f"date(min(session_start) - {gap})").first()[0]
             reach = fragments.groupBy(author).agg(
                 F.expr(f"min(session_start) - {gap} AS reach_from"), F.expr(f"max(session_end) + {gap} AS reach_to")
             )
             nearby = (
-                CHAT_SESSIONS.read(change.tables)
+                CHAT_SESSIONS.read(change.tables, since=first_day)
                 .join(reach, author)
                 .filter("session_end >= reach_from AND session_start <= reach_to")
-                .selectExpr(*author, "session_start", "session_end", "message_count AS events")
+                .drop("reach_from", "reach_to")
             )
-            merged = merge_sessions(fragments.unionByName(nearby), author, gap_minutes)
-            absorbed = nearby.select(*CHAT_SESSIONS.key).join(merged, list(CHAT_SESSIONS.key), "left_anti")
-            CHAT_SESSIONS.upsert(merged.withColumnRenamed("events", "message_count"), change, removed=absorbed)
+            pieces = fragments.unionByName(nearby.withColumnRenamed("message_count", "events"))
+            merged = merge_sessions(pieces, author, gap_minutes).withColumnRenamed("events", "message_count")
+            CHAT_SESSIONS.upsert(merged, change, removed=nearby.join(merged, list(CHAT_SESSIONS.key), "left_anti"))
 
     feed = read_feed(spark, data_dir, "message_feed", pace).select("message_id", *author, "timestamp").dropna()
+    once = with_event_time(feed, minute_number("timestamp"), max_lateness).dropDuplicates(["event_time", "message_id"])
     database = Database(spark, target)
-    run_stream(feed.dropDuplicates(["message_id"]), database, CHAT_SESSIONS.name, extend_sessions, pace)
+    run_stream(once, database, CHAT_SESSIONS.name, extend_sessions, pace)
     return CHAT_SESSIONS.read(database.tables)

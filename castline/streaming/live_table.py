@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,35 +14,39 @@ from castline.sources.database import Change, Snapshot
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A keyed table to which a batch adds only the rows that it changed; readers take each key's newest row.
-
-    Once the table consists of `max_parts` writes they are folded into one, which bounds the rows per key.
-    """
+    """A keyed table to which a batch adds only the rows that it changed; readers take each key's newest row."""
 
     name: str
     key: tuple[str, ...]
     schema: str
-    max_parts: int = 32
+    time: str | None = None
+    """A column that never decreases for a key. Readers who ask for recent rows skip the older files by it."""
 
-    def read(self, tables: Snapshot) -> DataFrame:
-        """The current rows."""
+    def read(self, tables: Snapshot, since: date | None = None) -> DataFrame:
+        """The current rows, or those of them whose `time` lies on or after the day `since`."""
         if self.name not in tables:
-            return tables.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))")
-        return self._current(tables).drop("_version", "_removed")
+            return tables.or_empty(self.name, self.schema)
+        rows = tables[self.name]
+        if since:
+            rows = rows.filter(F.col("_day") >= since)
+        if len(tables.files[self.name].folders) > 1:
+            rows = self._newest(rows)
+        return _visible(rows)
 
     def upsert(self, rows: DataFrame, change: Change, removed: DataFrame | None = None) -> DataFrame:
-        """Insert or replace `rows`, delete the keys `removed`, and return the rows as written."""
-        tables = change.tables
-        if self.name in tables and len(tables.files[self.name].folders) >= self.max_parts:
-            change.replace(self.name, self._current(tables))
+        """Insert or replace `rows`, delete the current rows `removed`, and return `rows` as written."""
         marked = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
-            marked = marked.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        written = change.append(self.name, marked.withColumn("_version", F.expr(f"{change.version}L")))
-        return written.filter("NOT _removed").drop("_version", "_removed")
+            marked = marked.unionByName(removed.withColumn("_removed", F.lit(True)))
+        stamped = marked.selectExpr("*", f"{change.version}L AS _version", f"date({self.time or 'NULL'}) AS _day")
+        return _visible(change.append(self.name, stamped, on_merge=self._merged))
 
-    def _current(self, tables: Snapshot) -> DataFrame:
-        rows = tables[self.name]
-        if len(tables.files[self.name].folders) > 1:
-            rows = first_per_group(rows, self.key, [F.desc("_version")])
-        return rows.filter("NOT _removed")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.key, [F.desc("_version")])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).sortWithinPartitions("_day")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.filter("NOT _removed").drop("_removed", "_version", "_day")

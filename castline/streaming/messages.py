@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.functions.times import minute_number
 from castline.model import MESSAGES
 from castline.sources.database import Change, Snapshot, working_copy
-from castline.sources.feeds import Pace, read_feed
+from castline.sources.feeds import Pace, read_feed, with_event_time
 from castline.sources.scratch import held
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
 
 DELIVERIES = "message_deliveries"
+DELIVERIES_SCHEMA = f"{MESSAGES.schema}, outcome string"
 
 CHANNEL_TOTALS = LiveTable(
     "channel_message_totals",
@@ -58,37 +60,41 @@ def streaming_message_ingest(
         tables = change.tables
         with held(spark, batch.distinct()) as delivered:
             nearby = _in_id_range(delivered)
-            if DELIVERIES in tables:
-                delivered = delivered.join(tables[DELIVERIES].filter(nearby), "message_id", "left_anti")
-            judged = change.append(DELIVERIES, _with_outcome(delivered, tables["messages"].filter(nearby), tables))
+            seen = tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA).filter(nearby)
+            new = delivered.join(seen, "message_id", "left_anti")
+            judged = change.append(DELIVERIES, _with_outcome(new, tables["messages"].filter(nearby), tables))
         change.append("messages", judged.filter("outcome = 'appended'").drop("outcome"))
         rejected = judged.filter("outcome NOT IN ('appended', 'already_stored')")
         change.append("message_quarantine", rejected.withColumnRenamed("outcome", "reason"))
 
     database = working_copy(spark, data_dir, target)
-    run_stream(read_feed(spark, data_dir, "message_feed", pace).select(MESSAGES.columns), database, DELIVERIES, ingest, pace)
-    if DELIVERIES not in database.tables:
-        return database.tables["messages"].limit(0).selectExpr("*", "string(NULL) AS outcome")
-    return database.tables[DELIVERIES]
+    feed = read_feed(spark, data_dir, "message_feed", pace).select(MESSAGES.columns)
+    run_stream(feed, database, DELIVERIES, ingest, pace)
+    return database.tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA)
 
 
-def _chat_totals(messages: DataFrame, chats: DataFrame, are_new: bool) -> DataFrame:
-    return (
-        messages.groupBy("chat_id")
-        .agg(F.expr("count(*) AS message_count"), F.expr("sum(length(message_text)) AS characters"))
-        .join(chats, "chat_id")
-        .selectExpr("channel_id", "message_count", f"{'message_count' if are_new else '0L'} AS new_messages", "characters")
+def _channel_totals(messages: DataFrame, chats: DataFrame, are_new: bool) -> DataFrame:
+    per_chat = messages.groupBy("chat_id").agg(
+        F.expr("count(*) AS message_count"),
+        F.expr(f"count_if({are_new}) AS new_messages"),
+        F.expr("sum(characters) AS characters"),
     )
+    return _summed(per_chat.join(chats, "chat_id"))
 
 
-def _per_channel(totals: DataFrame) -> DataFrame:
+def _summed(totals: DataFrame) -> DataFrame:
     return totals.groupBy("channel_id").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("message_count", "new_messages", "characters"))
     )
 
 
 def streaming_channel_message_counts(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_lateness: str | None = None,
+    target: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Each channel's message count and mean length over stored and delivered messages.
 
@@ -96,24 +102,27 @@ def streaming_channel_message_counts(
     unless it is incomplete or stored already.
     """
     database = working_copy(spark, data_dir, target, ["messages", "chats", "channels"])
-    stored, chats = database.tables["messages"], database.tables["chats"]
+    measured = ["message_id", "chat_id", "timestamp", "length(message_text) AS characters"]
+    stored, chats = database.tables["messages"].selectExpr(measured), database.tables["chats"]
     if CHANNEL_TOTALS.name not in database.tables:
         start = database.change()
-        CHANNEL_TOTALS.upsert(_per_channel(_chat_totals(stored, chats, are_new=False)), start)
+        CHANNEL_TOTALS.upsert(_channel_totals(stored, chats, are_new=False), start)
         start.commit()
 
     def add_to_totals(batch: DataFrame, change: Change) -> None:
         with held(spark, batch) as delivered:
             new = delivered.join(stored.filter(_in_id_range(delivered)), "message_id", "left_anti")
-            added = _per_channel(_chat_totals(new, chats, are_new=True))
+            added = _channel_totals(new, chats, are_new=True)
             so_far = CHANNEL_TOTALS.read(change.tables).join(added, "channel_id", "left_semi")
-            CHANNEL_TOTALS.upsert(_per_channel(so_far.unionByName(added)), change)
+            CHANNEL_TOTALS.upsert(_summed(so_far.unionByName(added)), change)
 
     complete = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=MESSAGES.required_columns)
-    deliveries = complete.select("message_id", "chat_id", "message_text").dropDuplicates(["message_id"])
-    run_stream(deliveries, database, CHANNEL_TOTALS.name, add_to_totals, pace)
+    timed = with_event_time(complete.selectExpr(measured), minute_number("timestamp"), max_lateness)
+    once = timed.dropDuplicates(["event_time", "message_id"]).select("message_id", "chat_id", "characters")
+    run_stream(once, database, CHANNEL_TOTALS.name, add_to_totals, pace)
     return (
         CHANNEL_TOTALS.read(database.tables)
         .join(database.tables["channels"], "channel_id")
-        .selectExpr("channel_id", "channel_name", "message_count", "new_messages", "characters / message_count AS avg_message_length")
+        .withColumn("avg_message_length", F.expr("characters / message_count"))
+        .select("channel_id", "channel_name", "message_count", "new_messages", "avg_message_length")
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
 from castline.plans.maintenance.subscriptions import deciding_changes
 from castline.sources.database import Change, Database, read_tables, working_copy
-from castline.sources.feeds import Pace, read_feed
+from castline.sources.feeds import Pace, read_feed, with_event_time
 from castline.sources.scratch import held
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
@@ -17,21 +17,25 @@ from castline.streaming.runner import run_stream
 PLACEMENTS = LiveTable(
     "subscription_placements",
     key=("subscription_id",),
-    schema="subscription_id bigint, changed_at timestamp_ntz, change_id bigint, channel_id bigint, left_channel_id bigint",
+    schema="subscription_id bigint, changed_at timestamp_ntz, change_id bigint, channel_id bigint, "
+    "left_channel_id bigint",
 )
 SUBSCRIBER_COUNTS = LiveTable(
     "subscriber_counts", key=("channel_id",), schema="channel_id bigint, subscriber_count bigint, net_change bigint"
 )
-FIRST_MESSAGES = LiveTable(
-    "chat_after_subscribing",
-    key=("change_id", "message_id"),
-    schema="change_id bigint, message_id bigint, user_id bigint, channel_id bigint, subscribed_at timestamp_ntz, sent_at timestamp_ntz",
+
+MATCHES = "chat_after_subscribing"
+MATCHES_SCHEMA = (
+    "change_id bigint, message_id bigint, user_id bigint, channel_id bigint, "
+    "subscribed_at timestamp_ntz, sent_at timestamp_ntz"
 )
 
 
 def _moves(latest: DataFrame, placements: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes of a batch that outrank what is known of their subscription, as new placements."""
-    known = placements.selectExpr("subscription_id", "struct(changed_at, change_id) AS known", "channel_id AS placed_in")
+    known = placements.selectExpr(
+        "subscription_id", "struct(changed_at, change_id) AS known", "channel_id AS placed_in"
+    )
     return (
         latest.join(known, "subscription_id", "left")
         .filter("known IS NULL OR struct(changed_at, change_id) > known")
@@ -69,9 +73,13 @@ def streaming_subscriber_counts(
     database = working_copy(spark, data_dir, target, ["subscriptions", "channels"])
     stored = database.tables["subscriptions"]
     if SUBSCRIBER_COUNTS.name not in database.tables:
-        counted = database.tables["channels"].join(stored.groupBy("channel_id").count(), "channel_id", "left")
+        counts = (
+            database.tables["channels"]
+            .join(stored.groupBy("channel_id").count(), "channel_id", "left")
+            .selectExpr("channel_id", "coalesce(count, 0) AS subscriber_count", "0L AS net_change")
+        )
         start = database.change()
-        _publish_counts(counted.selectExpr("channel_id", "coalesce(count, 0) AS subscriber_count", "0L AS net_change"), start, places)
+        _publish_counts(counts, start, places)
         start.commit()
 
     def apply_changes(batch: DataFrame, change: Change) -> None:
@@ -89,44 +97,54 @@ def streaming_subscriber_counts(
         )
         _publish_counts(counts, change, places)
 
-    run_stream(read_feed(spark, data_dir, "subscription_changes", pace), database, SUBSCRIBER_COUNTS.name, apply_changes, pace)
+    changes = read_feed(spark, data_dir, "subscription_changes", pace)
+    run_stream(changes, database, SUBSCRIBER_COUNTS.name, apply_changes, pace)
     leaders = database.tables["top_channels"].select("channel_id", "top_place")
     return SUBSCRIBER_COUNTS.read(database.tables).join(leaders, "channel_id", "left")
 
 
 def streaming_chat_after_subscribing(
-    spark: SparkSession, data_dir: str, *, within_minutes: int = 60, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    within_minutes: int = 60,
+    max_lateness: str | None = None,
+    target: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Each new subscription with the messages that the user wrote in that channel soon after.
 
-    The matches are kept in `chat_after_subscribing`. Either side may arrive first. The time slot is part of the join
-    key, so a row is compared only with those of its own and the next slot, however busy the user is.
+    The matches are appended to `chat_after_subscribing`. Either side may arrive first. A time slot is part of the join
+    key, so a subscription meets only the messages of its own and the next slot, however busy the user is.
     """
 
-    def slot(time: str):
-        return F.floor(minute_number(time) / within_minutes)
+    def slot_start(time: str) -> Column:
+        return F.floor(minute_number(time) / within_minutes) * within_minutes
+
+    def once_per_slot(rows: DataFrame, key: str) -> DataFrame:
+        return with_event_time(rows, F.col("slot"), max_lateness).drop("slot").dropDuplicates(["event_time", key])
 
+    own_slot = slot_start("subscribed_at")
     subscriptions = (
         read_feed(spark, data_dir, "subscription_changes", pace)
         .filter("NOT is_deleted AND changed_at = subscription_date")
         .selectExpr("change_id", "user_id", "channel_id", "changed_at AS subscribed_at")
         .dropna()
-        .dropDuplicates(["change_id"])
-        .withColumn("slot", F.explode(F.array(slot("subscribed_at"), slot("subscribed_at") + 1)))
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot + within_minutes)))
     )
     messages = (
         read_feed(spark, data_dir, "message_feed", pace)
-        .selectExpr("message_id", "user_id", "chat_id", "timestamp AS sent_at")
-        .dropna()
-        .dropDuplicates(["message_id"])
-        .join(read_tables(spark, data_dir)["chats"].select("chat_id", "channel_id"), "chat_id")
-        .withColumn("slot", slot("sent_at"))
+        .dropna(subset=["user_id", "timestamp"])
+        .join(read_tables(spark, data_dir)["chats"], "chat_id")
+        .selectExpr("message_id", "user_id", "channel_id", "timestamp AS sent_at")
+        .withColumn("slot", slot_start("sent_at"))
     )
     matches = (
-        subscriptions.join(messages, ["user_id", "channel_id", "slot"])
+        once_per_slot(subscriptions, "change_id")
+        .join(once_per_slot(messages, "message_id"), ["event_time", "user_id", "channel_id"])
         .filter(f"sent_at BETWEEN subscribed_at AND subscribed_at + INTERVAL {within_minutes:d} MINUTES")
         .select("change_id", "message_id", "user_id", "channel_id", "subscribed_at", "sent_at")
     )
     database = Database(spark, target)
-    run_stream(matches, database, FIRST_MESSAGES.name, FIRST_MESSAGES.upsert, pace)
-    return FIRST_MESSAGES.read(database.tables)
+    run_stream(matches, database, MATCHES, lambda batch, change: change.append(MATCHES, batch), pace)
+    return database.tables.or_empty(MATCHES, MATCHES_SCHEMA)

@@ -15,7 +15,8 @@ OFFSETS = [timedelta(microseconds=-1), timedelta(0), timedelta(0), timedelta(sec
     timedelta(minutes=minutes) for minutes in (-90, -30, 1, 5, 10, 30, 31, 60, 61, 120, 480, 1440, 8640, 10080)
 ]
 
-TEXTS = ["", " ", "NULL", "\\N", "\\", "\\\\n", "\\134", "a\tb", "a\r\nb\n", '"q"', "GG", "gg  gg", "é", "é", "🔥 ё タ"]
+TEXTS = ["", " ", "NULL", "\\N", "\\", "\\\\n", "\\134", "a\tb", "a\r\nb\n", '"q"', "GG", "gg  gg"]
+TEXTS += ["é", "e\N{COMBINING ACUTE ACCENT}", "🔥 ё タ", "\N{BYTE ORDER MARK}a\0b\N{LINE SEPARATOR}c\v"]
 NAMES = ["tavlom42", "Tavlom42", "tavlom42 ", "ann", "", "ёж"]
 STATUSES = ["Active", "Active", "Inactive", "active", None]
 LEVELS = ["Follower", "Follower", "Subscriber", "Subscriber", "None", None]
@@ -56,11 +57,11 @@ def _stored_tables(random):
             (key, name, random.choice([None, *TEXTS]), random.skewed(users[::-1]) if key != 4 else 4)
             for key, name in zip(channels, channel_names, strict=True)
         ],
-        "chats": [
+        "chats": [(4, 4, None, True)]
+        + [
             (key, random.skewed(channels[:18]), random.choice([None, *TEXTS]), random.choice([None, True, False]))
             for key in chats[1:]
-        ]
-        + [(4, 4, None, True)],
+        ],
         "games": [(key, random.choice(NAMES), random.choice([None, "Unknown", "RPG", "rpg"])) for key in games],
         "streams": [
             (
@@ -118,8 +119,7 @@ def _offered_value(random, field, stored_ids):
     return {"string": random.choice(TEXTS), "int": 3, "boolean": True, "timestamp_ntz": random.moment()}[field.type]
 
 
-def _load_rows(random, tables):
-    stored_ids = {table.serial_key: [row[0] for row in tables[name]] for name, table in TABLES.items()}
+def _load_rows(random, stored_ids):
     rows = []
     for row_no in random.ids(500):
         table = random.choice(list(TABLES.values()))
@@ -128,7 +128,39 @@ def _load_rows(random, tables):
         omitted = random.choice([None, [], ["viewers"], [None, "is_private"], ["Viewers", None]])
         row |= {column: None for column in table.defaults if random.random() < 0.5}
         name = random.choices([table.name, table.name.title()], [40, 1])[0]
-        rows.append(row | {"row_no": row_no, "batch_id": random.skewed(range(1, 300)), "table_name": name, "omitted": omitted})
+        batch_id = random.skewed(range(1, 300))
+        rows.append(row | {"row_no": row_no, "batch_id": batch_id, "table_name": name, "omitted": omitted})
+    return rows
+
+
+def _signups(random):
+    def padded(text):
+        return random.choices([text, text + " " * 300, "x" * 250 + text], [20, 2, 1])[0]
+
+    rows = []
+    for key in random.ids(200):
+        texts = ("name", f"{random.skewed(range(-9, 60))}@example.com", f"l{random.randrange(90)}")
+        rows.append((key, *random.holed(*map(padded, texts), "x", random.moment())))
+    return rows
+
+
+def _message_feed(random, ids):
+    rows = []
+    for key in [*range(10_000, 10_600), *ids["message_id"][:20]]:
+        chat, user, sent = random.skewed(ids["chat_id"]), random.skewed(ids["user_id"]), random.moment()
+        rows.append((key, *random.holed(chat, user, random.choice(TEXTS), sent), sent + random.choice(OFFSETS)))
+    for line in range(30):
+        sent = ANCHORS[1] + timedelta(seconds=3 * line)
+        rows.append((20_000 + line, 4, 0, random.choice([None, *TEXTS]), sent, sent))
+    return rows
+
+
+def _subscription_changes(random, ids):
+    rows, subscriptions = [], [*ids["subscription_id"][:80], *range(7000, 7040)]
+    for key in random.ids(300):
+        changed, pair = random.moment(), (random.skewed(ids["user_id"]), random.skewed(ids["channel_id"]))
+        state = (*pair, random.choice([changed, random.moment()]), random.choice(STATUSES), random.choice(LEVELS))
+        rows.append((key, changed, random.random() < 0.25, random.skewed(subscriptions), *random.holed(*state)))
     return rows
 
 
@@ -137,46 +169,10 @@ def awkward_tables(seed):
     random = Generator(seed)
     tables = _stored_tables(random)
     _add_dormant_owner(tables)
-    users, channels, chats, messages, subscriptions = (
-        [row[0] for row in tables[name]] for name in ("users", "channels", "chats", "messages", "subscriptions")
-    )
-
-    def padded(text):
-        return random.choices([text, text + " " * 300, "x" * 250 + text], [20, 2, 1])[0]
-
-    signups = [
-        (
-            key,
-            *random.holed(
-                padded("name"), padded(f"{random.skewed(range(-9, 60))}@example.com"), padded(f"l{random.randrange(90)}"), "x", random.moment()
-            ),
-        )
-        for key in random.ids(200)
-    ]
-    feed = [
-        (
-            key,
-            *random.holed(random.skewed(chats[::-1]), random.skewed(users), random.choice(TEXTS), sent := random.moment()),
-            sent + random.choice(OFFSETS),
-        )
-        for key in [*range(10_000, 10_600), *messages[:20]]
-    ]
-    flood = [(20_000 + n, 4, 0, random.choice([None, *TEXTS]), ANCHORS[1] + timedelta(seconds=3 * n), ANCHORS[1]) for n in range(30)]
-    changes = [
-        (
-            key,
-            changed := random.moment(),
-            random.random() < 0.25,
-            random.skewed([*subscriptions[:80], *range(7000, 7040)]),
-            *random.holed(
-                random.skewed(users), random.skewed(channels), random.choice([changed, random.moment()]), random.choice(STATUSES), random.choice(LEVELS)
-            ),
-        )
-        for key in random.ids(300)
-    ]
+    ids = {table.serial_key: [row[0] for row in tables[name]] for name, table in TABLES.items() if table.serial_key}
     return tables | {
-        "load_rows": _load_rows(random, tables),
-        "signups": random.redelivered(signups),
-        "message_feed": random.redelivered(feed + flood),
-        "subscription_changes": random.redelivered(changes),
+        "load_rows": _load_rows(random, ids),
+        "signups": random.redelivered(_signups(random)),
+        "message_feed": random.redelivered(_message_feed(random, ids)),
+        "subscription_changes": random.redelivered(_subscription_changes(random, ids)),
     }

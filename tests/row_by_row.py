@@ -51,7 +51,10 @@ def needs(table, row):
 
 def stored_claims(data_dir):
     return Counter(
-        claim for name, table in TABLES.items() for row in stored(data_dir, name) for claim in claims(table, row._asdict())
+        claim
+        for name, table in TABLES.items()
+        for row in stored(data_dir, name)
+        for claim in claims(table, row._asdict())
     )
 
 
@@ -115,7 +118,9 @@ def quarantine_load(data_dir):
     offers, written = sorted(stored(data_dir, "load_rows"), key=lambda offer: offer.row_no), defaultdict(list)
     outcomes = [(offer.row_no, offer.table_name, "unknown_table") for offer in offers if offer.table_name not in TABLES]
     for name, table in TABLES.items():
-        outcomes += [(offer.row_no, name, judge(table, prepared(offer))) for offer in offers if offer.table_name == name]
+        outcomes += [
+            (offer.row_no, name, judge(table, prepared(offer))) for offer in offers if offer.table_name == name
+        ]
     return outcomes, written
 
 

@@ -14,4 +14,5 @@ def test_options_are_parsed_by_their_types():
     assert parse("old_messages", "data").months == 6
     assert parse("user_subscriptions", "data", "--username", "42").username == "42"
     assert parse("table_scan", "data", "--columns", '["chat_id"]').columns == ["chat_id"]
-    assert parse("streaming_chat_activity", "data", "--pace", '{"poll_every": "1 minute"}').pace == Pace(poll_every="1 minute")
+    streamed = parse("streaming_chat_activity", "data", "--pace", '{"poll_every": "1 minute"}')
+    assert streamed.pace == Pace(poll_every="1 minute")

@@ -78,7 +78,9 @@ def area_under_roc(scores, labels):
 
 
 def test_lapse_model_beats_ranking_by_age(spark, sample_dir, target):
-    scored = {row.subscription_id: row for row in predict_subscription_lapse(spark, sample_dir, target=target).collect()}
+    scored = {
+        row.subscription_id: row for row in predict_subscription_lapse(spark, sample_dir, target=target).collect()
+    }
     tested = [row for row in stored(sample_dir, "subscriptions") if scored[row.subscription_id].split == "test"]
     lapsed = [row.subscription_status == "Inactive" for row in tested]
     chances = [scored[row.subscription_id].lapse_probability for row in tested]
@@ -167,7 +169,9 @@ def test_genres_are_learned_and_only_missing_ones_filled(spark, sample_dir, targ
     assert fmean(row.predicted_genre == games[row.game_id].genre for row in tested if row.stream_count >= 5) >= 0.85
 
     predicted, tables = {row.game_id: row.predicted_genre for row in rows}, read_tables(spark, target)
-    assert bag(tables["games"]) == bag(game._replace(genre=game.genre or predicted.get(key)) for key, game in games.items())
+    assert bag(tables["games"]) == bag(
+        game._replace(genre=game.genre or predicted.get(key)) for key, game in games.items()
+    )
     accuracy = fmean(row.predicted_genre == games[row.game_id].genre for row in tested)
     assert bag(tables["genre_quality"]) == bag([(len(tested), accuracy)])
 

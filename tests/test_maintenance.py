@@ -4,7 +4,7 @@ import pytest
 
 from castline.model import TABLES
 from castline.plans.maintenance import accounts, messages, subscriptions
-from castline.sources.database import Change, read_tables
+from castline.sources.database import Change, read_tables, working_copy
 from tests.support import at, bag, run_plain_sql, stored
 
 
@@ -25,12 +25,13 @@ def test_subscriptions_are_stored_and_a_rerun_changes_nothing(spark, awkward_dir
 
 
 def test_archiving_survives_a_stop_and_a_rerun(spark, awkward_dir, target, monkeypatch):
-    def crash(*_):
+    def crash(_):
         raise ConnectionError
 
     everything = stored(awkward_dir, "messages")
+    working_copy(spark, awkward_dir, target)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Change, "commit", lambda change, commit=Change.commit: commit(change) if change.version == 1 else crash())
+        patch.setattr(Change, "commit", crash)
         messages.archive_old_messages(spark, awkward_dir, target=target)
     stopped = read_tables(spark, target)
     assert bag(stopped["messages"]) == bag(everything) and "message_archive" not in stopped

@@ -49,7 +49,9 @@ def test_components_are_the_connected_groups_of_users(spark, data_dir):
             smaller, larger = sorted((group[user], group[owner]), key=len)
             larger |= smaller
             group |= dict.fromkeys(smaller, larger)
-    assert bag(audience_components(spark, data_dir)) == bag((user, min(group[user]), len(group[user])) for user in users)
+    assert bag(audience_components(spark, data_dir)) == bag(
+        (user, min(group[user]), len(group[user])) for user in users
+    )
 
 
 def test_a_very_long_chain_is_one_component(spark):
@@ -71,7 +73,9 @@ def test_the_core_is_what_peeling_leaves(spark, data_dir, least):
         if min(degree.values(), default=least) >= least:
             break
         pairs = {pair for pair in pairs if all(degree[node] >= least for node in pair)}
-    assert bag(core_audience(spark, data_dir, least_partners=least)) == bag((*node, count) for node, count in degree.items())
+    assert bag(core_audience(spark, data_dir, least_partners=least)) == bag(
+        (*node, count) for node, count in degree.items()
+    )
 
 
 def test_communities_are_found_despite_a_channel_that_everyone_follows(spark, tmp_path):
@@ -94,7 +98,9 @@ def test_communities_are_found_despite_a_channel_that_everyone_follows(spark, tm
 def sets():
     """Random sets with two members that are nearly everywhere, a group of copies and near copies."""
     random = Random(4)
-    made = [set(random.sample(range(40), random.randint(1, 14))) | set(random.sample([-1, -2, -3], 2)) for _ in range(60)]
+    made = [
+        set(random.sample(range(40), random.randint(1, 14))) | set(random.sample([-1, -2, -3], 2)) for _ in range(60)
+    ]
     made += [made[0]] * 20 + [made[1]] * 2 + [members ^ {random.randrange(40)} for members in made[:25]]
     random.shuffle(made)
     return dict(enumerate(made))
@@ -107,7 +113,10 @@ def memberships(spread, sets, monkeypatch):
 
 
 def all_pairs(sets):
-    return [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    return [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sets, 2)
+    ]
 
 
 @pytest.mark.parametrize("least", [2, 4])

@@ -39,7 +39,9 @@ def test_running_aggregates_stay_within_their_group(rows):
     def expected(team, key, value):
         before = [v for t, k, v in ROWS if t == team and k < key and v is not None]
         after = [v for t, k, v in ROWS if t == team and k > key and v is not None]
-        return team, key, value, sum(before) + (value or 0), sum(after), max(before, default=None), min(after, default=None)
+        return team, key, value, sum(before) + (value or 0), sum(after), max(before, default=None), min(
+            after, default=None
+        )
 
     result = with_running(
         rows,

@@ -96,7 +96,9 @@ def test_published_reports_are_complete_and_replaced_by_a_rerun(spark, awkward_d
     summary = publish_reports(spark, awkward_dir, target=target)
     assert bag(summary) == bag((name, len(rows), len(columns)) for name, (columns, rows) in expected.items())
 
-    rerun = publish_reports(spark, data_dir, target=target, as_of=date(2020, 1, 1), parameters={"top_channels": {"count": 1}})
+    rerun = publish_reports(
+        spark, data_dir, target=target, as_of=date(2020, 1, 1), parameters={"top_channels": {"count": 1}}
+    )
     assert ("old_messages", 0, 5) in bag(rerun)
     assert bag(read_tables(spark, target)["top_channels"]) == bag([("Alpha", 3)])
 

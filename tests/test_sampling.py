@@ -50,7 +50,9 @@ def test_a_shuffle_is_a_permutation_unrelated_to_the_ids(spark, sample_dir):
 
 
 def test_random_parents_exist_and_are_independent(spark, sample_dir):
-    message_ids, chat_ids, user_ids = zip(*sorted(samples.assign_random_parent(spark, sample_dir).collect()), strict=True)
+    message_ids, chat_ids, user_ids = zip(
+        *sorted(samples.assign_random_parent(spark, sample_dir).collect()), strict=True
+    )
     assert list(message_ids) == ids(sample_dir, "messages")
     assert_even_over(chat_ids, ids(sample_dir, "chats"))
     assert_even_over(user_ids, ids(sample_dir, "users"))
@@ -60,7 +62,9 @@ def test_random_parents_exist_and_are_independent(spark, sample_dir):
 def test_unique_pairs_avoid_subscribed_ones(spark, sample_dir):
     subscriptions = stored(sample_dir, "subscriptions")
     pairs = [tuple(row) for row in samples.sample_unique_pairs(spark, sample_dir).collect()]
-    assert len(pairs) == len(set(pairs) - {(row.user_id, row.channel_id) for row in subscriptions}) == len(subscriptions)
+    assert len(pairs) == len(set(pairs) - {(row.user_id, row.channel_id) for row in subscriptions}) == len(
+        subscriptions
+    )
     users = ids(sample_dir, "users")
     assert_even_over([user for user, _ in pairs], users)
     assert_even_over([channel for _, channel in pairs], ids(sample_dir, "channels"))

@@ -13,7 +13,13 @@ from castline.model import SCHEMAS, TABLES
 from castline.operators.builders import GENRES, VariedBuilder
 from castline.operators.sampling import KeyPool
 from castline.plans.seeding import samples, stand_ins
-from castline.plans.seeding.databases import LoadRejected, Sizes, seed_series_database, seed_varied, seed_varied_database
+from castline.plans.seeding.databases import (
+    LoadRejected,
+    Sizes,
+    seed_series_database,
+    seed_varied,
+    seed_varied_database,
+)
 from castline.sources.database import Database, read_tables, working_copy
 from tests.support import assert_even_over, assert_share, at, bag, ids, settings, stored, write_tables
 
@@ -150,7 +156,9 @@ def test_stream_games(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def reversed_dir(small_dir, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("reversed"), **{name: stored(small_dir, name)[::-1] for name in SCHEMAS})
+    return write_tables(
+        tmp_path_factory.mktemp("reversed"), **{name: stored(small_dir, name)[::-1] for name in SCHEMAS}
+    )
 
 
 @pytest.mark.parametrize(
@@ -208,7 +216,8 @@ def test_a_varied_load_builds_on_stored_parents(spark, small_dir, target):
 
 
 @pytest.mark.parametrize(
-    "sizes", [Sizes(49, 1, 1, 1, 1, 1), Sizes(50, 1, 1, 1, 2_501, 1), Sizes(50, 2, 2, 1, 1, 5), Sizes(50, 1, 1, -1, 1, 1)]
+    "sizes",
+    [Sizes(49, 1, 1, 1, 1, 1), Sizes(50, 1, 1, 1, 2_501, 1), Sizes(50, 2, 2, 1, 1, 5), Sizes(50, 1, 1, -1, 1, 1)],
 )
 def test_sizes_that_cannot_be_met_are_rejected_before_any_write(spark, tmp_path, sizes):
     with pytest.raises(ValueError):

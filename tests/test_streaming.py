@@ -1,5 +1,6 @@
 """Streaming jobs end with the same rows however their feeds are cut, ordered or interrupted."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,6 +40,11 @@ class Inbox:
                 self.put(name, part, stored(self.source, name)[part::3])
 
 
+def chat_line(key, time):
+    """A delivered chat line that is made up for the test."""
+    return key, 1, 1, "hi", at(time), at("2024-02-01")
+
+
 @pytest.fixture
 def inbox(awkward_dir, tmp_path):
     return Inbox(awkward_dir, tmp_path / "inbox")
@@ -55,7 +61,7 @@ def test_shuffled_redelivered_batches_and_a_restart(spark, inbox, target, name):
 
 
 @pytest.mark.parametrize("published", [False, True])
-@pytest.mark.parametrize("job", [streaming_message_ingest, streaming_channel_message_counts])
+@pytest.mark.parametrize("job", [streaming_message_ingest, streaming_channel_message_counts, streaming_chat_activity])
 def test_a_crash_next_to_the_commit_neither_loses_nor_doubles_rows(spark, inbox, target, monkeypatch, job, published):
     def crashing(change, commit=Change.commit):
         if published:
@@ -83,17 +89,15 @@ def test_ingest_fills_the_messages_and_the_quarantine(spark, awkward_dir, target
 
 
 def test_a_late_message_joins_two_sessions(spark, inbox, target):
-    def line(key, time):
-        # A chat line that is made up for the test.
-        return key, 1, 1, "hi", at(f"2024-01-01 {time}"), at("2024-02-01")
-
-    inbox.put("message_feed", 0, [line(1, "10:00"), line(2, "11:00"), line(3, "11:30:00.000001")])
+    times = ["2024-01-01 23:45", "2024-01-02 00:15", "2024-01-02 00:45", "2024-01-02 01:15:01"]
+    first, middle, last, apart = (chat_line(key, time) for key, time in enumerate(times))
+    inbox.put("message_feed", 0, [first, last, apart])
     assert streaming_chat_sessions(spark, inbox.folder, target=target).count() == 3
-    inbox.put("message_feed", 1, [line(4, "10:30"), line(1, "10:00")])
+    inbox.put("message_feed", 1, [middle, first])
     sessions = sorted(streaming_chat_sessions(spark, inbox.folder, target=target).collect())
     assert [(f"{row.session_start:%H:%M}", f"{row.session_end:%H:%M}", row.message_count) for row in sessions] == [
-        ("10:00", "11:00", 3),
-        ("11:30", "11:30", 1),
+        ("23:45", "00:45", 3),
+        ("01:15", "01:15", 1),
     ]
 
 
@@ -103,11 +107,30 @@ def test_a_feed_without_files_gives_an_empty_table_and_leaves_the_session_as_it_
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_a_live_table_keeps_its_rows_when_it_is_folded(spark, target):
-    table, database = LiveTable("scores", ("key",), "key bigint, score bigint", max_parts=3), Database(spark, target)
+@pytest.mark.parametrize(("max_lateness", "windows"), [(None, 4), ("1 day", 3)])
+def test_a_row_is_dropped_for_being_late_only_on_request(spark, inbox, target, max_lateness, windows):
+    options = {"target": target, "max_lateness": max_lateness}
+    inbox.put("message_feed", 0, [chat_line(1, "2024-01-20 10:00"), chat_line(2, "2024-01-20 11:00")])
+    streaming_chat_activity(spark, inbox.folder, **options)
+    inbox.put("message_feed", 1, [chat_line(3, "2024-01-01 10:00"), chat_line(4, "2024-01-20 09:00")])
+    assert streaming_chat_activity(spark, inbox.folder, **options).count() == windows
+
+
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, inbox, target):
+    inbox.put("message_feed", 0, [chat_line(1, "2024-01-20 10:00")])
+    streaming_message_ingest(spark, inbox.folder, target=target)
+    inbox.put("message_feed", 1, [chat_line(2, "2024-01-20 10:00")])
+    os.utime(f"{inbox.folder}/message_feed.parquet/1.parquet", (1e9, 1e9))
+    assert streaming_message_ingest(spark, inbox.folder, target=target).count() == 2
+
+
+def test_a_live_table_keeps_its_rows_when_its_parts_are_merged(spark, target, monkeypatch):
+    monkeypatch.setattr("castline.sources.database.MERGE_WIDTH", 2)
+    table, database = LiveTable("scores", ("key",), "key bigint, score bigint"), Database(spark, target)
     for step in range(5):
         change = database.change()
-        table.upsert(frame(spark, table.schema, [(step, step), (-9, step)]), change, frame(spark, "key bigint", [(step - 3,)]))
+        removed = frame(spark, table.schema, [(step - 3, step - 3)])
+        table.upsert(frame(spark, table.schema, [(step, step), (-9, step)]), change, removed)
         change.commit()
     assert bag(table.read(database.tables)) == bag([(-9, 4), (2, 2), (3, 3), (4, 4)])
-    assert len(database.tables.files["scores"].folders) <= 3
+    assert len(database.tables.files["scores"].folders) == 2

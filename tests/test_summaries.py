@@ -13,7 +13,9 @@ from tests.support import at, stored, write_tables
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """One chat with so many authors that the summaries cannot stay exact. Its lines are made up for the test."""
-    messages = [(key, 1, key % 40_000 * 7, "x" * (key * key % 211), at(f"2024-0{key % 3 + 1}-01")) for key in range(60_000)]
+    messages = [
+        (key, 1, key % 40_000 * 7, "x" * (key * key % 211), at(f"2024-0{key % 3 + 1}-01")) for key in range(60_000)
+    ]
     return write_tables(tmp_path_factory.mktemp("crowded"), chats=[(1, 1, None, None)], messages=messages)
 
 

@@ -20,18 +20,22 @@ def test_each_instant_belongs_to_the_latest_started_period_that_covers_it(spread
         covering = [(start, key) for of, key, start, end in periods if of == owner and start <= time < end]
         return max(covering, default=(None, None))[1]
 
-    timeline = foremost_periods(
-        frame(spread, "owner bigint, key bigint, since_time bigint, until_time bigint", periods), ["owner"], "key", "since_time", "until_time"
-    )
+    rows = frame(spread, "owner bigint, key bigint, begins bigint, ends bigint", periods)
+    timeline = foremost_periods(rows, ["owner"], "key", "begins", "ends")
     events = frame(spread, "owner bigint, time bigint, id bigint", instants)
     joined = as_of_join(events, timeline, ["owner"], ("time", "id"), ("since", "step"), "live")
-    assert bag(joined.select("owner", "time", "live.key")) == bag((owner, time, foremost(owner, time)) for owner, time, _ in instants)
+    assert bag(joined.select("owner", "time", "live.key")) == bag(
+        (owner, time, foremost(owner, time)) for owner, time, _ in instants
+    )
 
 
 def test_a_version_applies_from_its_own_instant_and_the_highest_id_wins(spark):
-    versions = frame(
-        spark, "key string, since bigint, id bigint, state string", [("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 2, 9, "y"), (None, 0, 0, "z")]
+    states = [("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 2, 9, "y"), (None, 0, 0, "z")]
+    versions = frame(spark, "key string, since bigint, id bigint, state string", states)
+    events = frame(
+        spark,
+        "key string, time bigint, event bigint",
+        [("a", 1, 1), ("a", 2, 2), ("a", 5, -3), ("b", 9, 4), (None, 9, 5)],
     )
-    events = frame(spark, "key string, time bigint, event bigint", [("a", 1, 1), ("a", 2, 2), ("a", 5, -3), ("b", 9, 4), (None, 9, 5)])
     joined = as_of_join(events, versions, ["key"], ("time", "event"), ("since", "id"), "held")
     assert bag(joined.select("event", "held.id")) == bag([(1, None), (2, 9), (-3, 2), (4, None), (5, None)])
