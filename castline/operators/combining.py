@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,7 +20,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join an aggregate with one row per key to rows of which a hot key may hold a large share.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate is
-    already partitioned by its key and would be joined in place, so it is given a shuffle of its own.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate is already
+    partitioned by its key and would be joined in place. `greatest(key, key)` is the same value, but makes Spark
+    shuffle the totals anew unless it can broadcast them.
     """
-    return rows.join(totals.hint("rebalance"), on, how)
+    key = on if isinstance(on, str) else on[0]
+    return rows.join(totals.withColumn(key, F.expr(f"greatest({key}, {key})")), on, how)

@@ -112,12 +112,12 @@ class KeyUses:
         # Joining back by row rather than by value spreads a much-repeated value over all tasks.
         return claims.join(firsts, ["row_no", "slot"], "left_anti")
 
-    def later_batches(self, ignored: DataFrame) -> DataFrame:
-        """The `batch_id`s that claim a value that a lower batch claims too.
+    def clashes(self, ignored: DataFrame) -> DataFrame:
+        """Rows of `batch_id` and `clashes` that sum, per batch, to its claims that a lower batch makes too.
 
         The `ignored` batches take no part. They must include every batch that claims a value twice.
         """
         claims = self.uses.filter("kind <> 'foreign_key'")
         claims = join_totals(claims, ignored.select("batch_id").distinct(), "batch_id", "left_anti")
-        firsts = claims.groupBy(_VALUE).agg(F.expr("min_by(row_no, batch_id) AS row_no"))
-        return claims.join(firsts, ["row_no", "slot"], "left_anti").select("batch_id").distinct()
+        won = claims.groupBy(_VALUE).agg(F.expr("min(batch_id) AS batch_id"))
+        return claims.selectExpr("batch_id", "1 AS clashes").union(won.selectExpr("batch_id", "-1"))

@@ -32,12 +32,6 @@ def _replacement(key: str, attempt: int, max_length: int, separator: str, ending
     return F.expr(f"right(concat({head}, {tag}, {ending}), {max_length})")
 
 
-def _first_askers(rows: DataFrame, column: str, key: str, reserved: DataFrame) -> DataFrame:
-    """The lowest key for each value of `column` that is not reserved."""
-    firsts = rows.groupBy(column).agg(F.min(key).alias(key))
-    return firsts.join(reserved.toDF(column).distinct(), column, "left_anti").select(key)
-
-
 def make_unique(
     rows: DataFrame,
     column: str,
@@ -55,13 +49,16 @@ def make_unique(
     taken. Nulls stay. The added column `<column>_changed` tells which rows were altered.
     """
     asked = rows.selectExpr(key, f"{column} AS _value").dropna(subset="_value")
-    stored = (rows.limit(0) if existing is None else existing).selectExpr(f"{column} AS _value")
-    pending = asked.join(_first_askers(asked, "_value", key, stored), key, "left_anti")
-    reserved = stored.union(asked.select("_value"))
-    settled = []
+    stored = (rows.limit(0) if existing is None else existing).selectExpr("NULL", column)
+    # Every value in use, with the row that keeps it; a stored value has a null key and is kept by no row.
+    keeper = F.expr(f"if(count({key}) = count(*), min({key}), NULL) AS {key}")
+    in_use = materialize(asked.union(stored).groupBy("_value").agg(keeper))
+
+    pending, reserved, settled = asked.join(in_use.dropna(), key, "left_anti"), in_use.selectExpr("_value AS _new"), []
     for attempt in count():
         proposed = pending.withColumn("_new", _replacement(key, attempt, max_length, separator, ending_from))
-        granted = _first_askers(proposed, "_new", key, reserved).withColumn("_granted", F.lit(True))
+        firsts = proposed.groupBy("_new").agg(F.min(key).alias(key))
+        granted = firsts.join(reserved, "_new", "left_anti").selectExpr(key, "true AS _granted")
         answered, refused = materialize_counted(proposed.join(granted, key, "left"), "_granted IS NULL")
         settled.append(answered.filter("_granted").select(key, "_new"))
         if not refused:

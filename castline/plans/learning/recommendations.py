@@ -66,7 +66,12 @@ def _hit_shares(later: DataFrame, users: DataFrame, followed: DataFrame, **sugge
 
 
 def recommend_channels(
-    spark: SparkSession, data_dir: str, *, learn_before: date = date(2024, 8, 1), count: int = 10, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learn_before: date = date(2024, 8, 1),
+    count: int = 10,
+    target: str | None = None,
 ) -> DataFrame:
     """The best new channels for every user who subscribed before `learn_before`.
 

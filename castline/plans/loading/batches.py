@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.model import TABLES, Table, generations
-from castline.operators.combining import union_all
 from castline.operators.offers import KeyUses, broken_row_rules, offered_to, prepare
 from castline.session import concurrently
 from castline.sources.database import Database, Snapshot, read_tables, working_copy
@@ -45,17 +44,15 @@ class BatchLoad:
         alone = self._offered.select(*row, F.explode(broken_row_rules()).alias("rule"))
         together = keys.orphans(within=["batch_id"]).unionByName(keys.repeats(within=["batch_id"]))
         faults = self._change.replace("load_faults", alone.union(together.select(*row, "rule")))
-        tallies = union_all(
-            [
-                self._offered.selectExpr("batch_id", "'offered' AS tally"),
-                faults.select("batch_id", "row_no").distinct().selectExpr("batch_id", "'bad' AS tally"),
-                keys.later_batches(ignored=faults).selectExpr("batch_id", "'clash' AS tally"),
-            ]
+        tallies = (
+            self._offered.selectExpr("batch_id", "1 AS offered_rows", "0 AS bad_rows", "0 AS clashes")
+            .union(faults.select("batch_id", "row_no").distinct().selectExpr("batch_id", "0", "1", "0"))
+            .union(keys.clashes(ignored=faults).selectExpr("batch_id", "0", "0", "clashes"))
         )
-        outcome = "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clash_rows > 0 THEN 'conflict' ELSE 'committed' END"
+        outcome = "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clashes > 0 THEN 'conflict' ELSE 'committed' END"
         batches = (
             tallies.groupBy("batch_id")
-            .agg(*(F.expr(f"count_if(tally = '{tally}') AS {tally}_rows") for tally in ("offered", "bad", "clash")))
+            .agg(*(F.expr(f"sum({tally}) AS {tally}") for tally in ("offered_rows", "bad_rows", "clashes")))
             .selectExpr("batch_id", "offered_rows", "bad_rows", f"{outcome} AS outcome")
             .selectExpr("*", "if(outcome = 'committed', offered_rows, 0) AS written_rows")
         )

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.functions.text import sql_string
 from castline.model import TABLES, generations
 from castline.operators.offers import KeyUses, broken_row_rules, offered_to, prepare
 from castline.session import concurrently
@@ -27,16 +28,16 @@ def rejected_rows(offered: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
 
     rejected = faulty.limit(0)
     for generation in generations():
-        checks = [
-            ("foreign_key", KeyUses.orphans, [table.name for table in generation if table.foreign_keys]),
-            ("primary_key", KeyUses.repeats, [table.name for table in generation]),
-            ("unique", KeyUses.repeats, [table.name for table in generation if table.unique_columns]),
-        ]
-        for kind, check, names in checks:
-            if names:
-                among = f"kind = '{kind}' AND table_name IN ({', '.join(map(repr, names))})"
-                failed = check(keys.without(rejected), among).selectExpr("row_no", "kind AS outcome")
-                rejected = rejected.union(materialize(failed))
+        own = f"table_name IN ({', '.join(sql_string(table.name) for table in generation)})"
+        checks = {
+            "foreign_key": any(table.foreign_keys for table in generation),
+            "primary_key": True,
+            "unique": any(table.unique_columns for table in generation),
+        }
+        for kind in filter(checks.get, checks):
+            check = KeyUses.orphans if kind == "foreign_key" else KeyUses.repeats
+            failed = check(keys.without(rejected), among=f"kind = '{kind}' AND {own}")
+            rejected = rejected.union(materialize(failed.selectExpr("row_no", "kind AS outcome")))
     return faulty.union(rejected.distinct())
 
 

@@ -10,6 +10,7 @@ from castline.operators.combining import join_totals, union_all
 from castline.operators.constraints import row_rules
 from castline.operators.inserts import with_serial_keys, without_excess_spaces
 from castline.operators.uniqueness import first_come_first_served, make_unique
+from castline.session import concurrently
 from castline.sources.database import read_tables, working_copy
 from castline.sources.scratch import materialize
 
@@ -54,8 +55,12 @@ def make_values_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir)
     users = tables["users"]
     requests = materialize(tables["signups"].select("request_id", "login", "email").distinct())
-    for column, ending_from in (("login", None), ("email", "@")):
-        limit = USERS.max_lengths[column]
-        requests = make_unique(requests, column, "request_id", users, max_length=limit, ending_from=ending_from)
-    _confirm_unique(requests, users)
-    return requests
+
+    def settle(column: str) -> DataFrame:
+        shape = {"max_length": USERS.max_lengths[column], "ending_from": "@" if column == "email" else None}
+        return make_unique(requests.select("request_id", column), column, "request_id", users, **shape)
+
+    logins, emails = concurrently(spark, settle, ["login", "email"])
+    offers = materialize(logins.join(emails, "request_id"))
+    _confirm_unique(offers, users)
+    return offers.select("request_id", "login", "email", "login_changed", "email_changed")

@@ -19,7 +19,12 @@ from castline.sources.database import Snapshot, working_copy
 
 
 def delete_cascade(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = RETENTION_MONTHS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    months: int = RETENTION_MONTHS,
+    target: str | None = None,
 ) -> DataFrame:
     """Ask to delete each account that is older than `months`, and return what became of every request.
 
@@ -72,7 +77,12 @@ def _require_no_new_orphans(before: Snapshot, after: Snapshot) -> None:
 
 
 def purge_dormant_accounts(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = RETENTION_MONTHS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    months: int = RETENTION_MONTHS,
+    target: str | None = None,
 ) -> DataFrame:
     """Remove dormant accounts with all that depends on them, and count each table's rows before and after.
 

@@ -19,7 +19,12 @@ def _verify_archived(expected: DataFrame, archived: DataFrame) -> None:
 
 
 def archive_old_messages(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = RETENTION_MONTHS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    months: int = RETENTION_MONTHS,
+    target: str | None = None,
 ) -> DataFrame:
     """Move old messages of a working copy to `message_archive`, and summarise both stores by month.
 

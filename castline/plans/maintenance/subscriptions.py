@@ -71,7 +71,12 @@ def subscription_history(spark: SparkSession, data_dir: str, *, target: str | No
 
 
 def expire_stale_subscriptions(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = RETENTION_MONTHS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    months: int = RETENTION_MONTHS,
+    target: str | None = None,
 ) -> DataFrame:
     """Set old subscriptions to Inactive in a working copy, and return the table with a `changed` flag."""
     database = working_copy(spark, data_dir, target)

@@ -23,6 +23,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from castline.model import SCHEMAS, TABLES
+from castline.session import concurrently
 from castline.sources.folders import Folder
 from castline.sources.scratch import new_output_folder
 
@@ -117,8 +118,7 @@ class Database:
     def write(self, **tables: DataFrame) -> Snapshot:
         """Create or replace some tables in one step."""
         change = self.change()
-        for name, rows in tables.items():
-            change.replace(name, rows)
+        concurrently(self.spark, lambda name: change.replace(name, tables[name]), tables)
         return change.commit()
 
     def _publish(self, version: int, files: Mapping[str, TableFiles], applied: Mapping[str, int]) -> Snapshot:
