@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def midnight(day: date) -> Column:
@@ -31,11 +32,11 @@ def minute_number(column: str) -> Column:
     return F.expr(f"({day} * 24 + hour({column})) * 60 + minute({column})")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The time from `start` to `end` in seconds, with the fraction."""
-    return (end - start).cast("decimal(18, 6)").cast("double")
+def micros_between(start: Column, end: Column) -> Column:
+    """The time from `start` to `end` in whole microseconds."""
+    return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("bigint")
 
 
 def days_between(start: Column, end: Column) -> Column:
     """The time from `start` to `end` in fractional days of 24 hours."""
-    return seconds_between(start, end) / SECONDS_PER_DAY
+    return micros_between(start, end) / MICROS_PER_DAY

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.times import days_between, month_start
+from castline.functions.times import MICROS_PER_DAY, micros_between, month_start
 from castline.operators.ranking import first_per_group, median_per_group, top_per_group
 from castline.sources.database import Snapshot, read_tables
 from castline.sources.scratch import materialize
@@ -99,12 +99,18 @@ def follower_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter("subscription_date > followed_at")
         .hint("rebalance")
         .groupBy(pair)
-        .agg(F.min(days_between(F.col("followed_at"), F.col("subscription_date"))).alias("days"))
+        .agg(F.min(micros_between(F.col("followed_at"), F.col("subscription_date"))).alias("wait"))
     )
     return (
         follows.groupBy("channel_id")
         .agg(F.expr("count(*) AS followers"))
-        .join(median_per_group(waits, ["channel_id"], "days"), "channel_id", "left")
-        .selectExpr("channel_id", "followers", "coalesce(value_count, 0) AS converted", "median AS median_days")
-        .selectExpr("channel_id", "followers", "converted", "converted / followers AS conversion_rate", "median_days")
+        .join(median_per_group(waits, ["channel_id"], "wait"), "channel_id", "left")
+        .fillna(0, ["value_count"])
+        .selectExpr(
+            "channel_id",
+            "followers",
+            "value_count AS converted",
+            "value_count / followers AS conversion_rate",
+            f"median / {MICROS_PER_DAY} AS median_days",
+        )
     )

@@ -6,13 +6,13 @@ WITH follows AS (
 ),
 waits AS (
     SELECT channel_id,
-           (epoch_us((SELECT min(subscription_date) FROM subscriptions
-                      WHERE channel_id = f.channel_id AND user_id = f.user_id
-                        AND subscription_level = 'Subscriber' AND subscription_date > f.followed_at))
-            - epoch_us(followed_at)) / 86400e6 AS days
+           epoch_us((SELECT min(subscription_date) FROM subscriptions
+                     WHERE channel_id = f.channel_id AND user_id = f.user_id
+                       AND subscription_level = 'Subscriber' AND subscription_date > f.followed_at))
+           - epoch_us(followed_at) AS micros
     FROM follows AS f
 )
-SELECT channel_id, count(*) AS followers, count(days) AS converted,
-       count(days) / count(*) AS conversion_rate, median(days) AS median_days
+SELECT channel_id, count(*) AS followers, count(micros) AS converted,
+       count(micros) / count(*) AS conversion_rate, median(micros) / 86400e6 AS median_days
 FROM waits
 GROUP BY ALL

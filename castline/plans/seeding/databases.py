@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF, SEED
-from castline.model import TABLES, Table, generations
+from castline.model import STREAM_GAMES, TABLES, Table, generations
 from castline.operators.builders import FEWEST_FOLLOWERS, Builder, SeriesBuilder, VariedBuilder
 from castline.operators.constraints import count_bad_rows, violations
 from castline.operators.inserts import key_ranges, row_counts, without_conflicts
-from castline.operators.sampling import KeyPool
 from castline.plans.loading.tables import drop_tables
+from castline.plans.seeding.samples import key_pools
 from castline.session import concurrently
 from castline.sources.database import Change, Database, Snapshot, read_tables
 
@@ -53,43 +53,29 @@ class LoadRejected(ValueError):
         super().__init__("; ".join(reasons))
 
 
-class _Filler:
-    """Builds the tables of one change. Children are linked to all parents present, whether old or new."""
-
-    def __init__(self, change: Change, builder: Builder, sizes: Sizes, already_filled: Iterable[str] = ()):
-        self._change, self._builder, self._sizes = change, builder, sizes
-        self._already_filled = set(already_filled)
-        self._pools: dict[str, KeyPool] = {}
-
-    def fill(self, generation: list[Table]) -> None:
-        parents = {link.parent for table in generation for link in table.foreign_keys}
-        for name in TABLES:
-            if name in parents and name not in self._pools:
-                self._pools[name] = self._pool(name)
-        concurrently(self._change.spark, lambda table: self._change.append(table.name, self._rows(table)), generation)
-
-    def _rows(self, table: Table) -> DataFrame:
-        build = getattr(self._builder, table.name)
-        parents = [self._pools[link.parent] for link in table.foreign_keys]
-        stored = self._change.tables[table.name] if table.name in self._already_filled else None
-        if table.name == "channels":
-            return build(*parents, stored)
-        if table.name == "chats":
-            return build(*parents)
-        rows = build(getattr(self._sizes, table.name), *parents)
-        if table.serial_key:
-            return rows
-        # A serial key is always new, but a link may be there already.
-        return without_conflicts(rows, rows.limit(0) if stored is None else stored, table.key, table.key)
-
-    def _pool(self, name: str) -> KeyPool:
-        table = TABLES[name]
-        if name in self._already_filled:
-            return KeyPool.of(self._change.tables[name], table.serial_key)
-        size = asdict(self._sizes).get(name)
-        if size is None:
-            size = self._pools[table.foreign_keys[0].parent].size
-        return KeyPool.consecutive(self._change.spark, table.serial_key, size)
+def _fill(change: Change, builder: Builder, sizes: Sizes, generation: list[Table]) -> None:
+    """Append built rows to some tables. They are linked to all parents present, whether old or new."""
+    tables = change.tables
+    parents = sorted({link.parent for table in generation for link in table.foreign_keys})
+    keys = dict(zip(parents, key_pools(tables, *parents), strict=True))
+
+    def new_links() -> DataFrame:
+        # A serial key is always new, but a link may be stored already.
+        links = builder.stream_games(sizes.stream_games, keys["streams"], keys["games"])
+        stored = tables.or_empty(STREAM_GAMES.name, STREAM_GAMES.schema)
+        return without_conflicts(links, stored, STREAM_GAMES.key, order=["started_at"])
+
+    recipes = {
+        "users": lambda: builder.users(sizes.users),
+        "channels": lambda: builder.channels(keys["users"], tables.get("channels")),
+        "chats": lambda: builder.chats(keys["channels"]),
+        "games": lambda: builder.games(sizes.games),
+        "streams": lambda: builder.streams(sizes.streams, keys["channels"]),
+        "messages": lambda: builder.messages(sizes.messages, keys["chats"], keys["users"]),
+        "subscriptions": lambda: builder.subscriptions(sizes.subscriptions, keys["users"], keys["channels"]),
+        "stream_games": new_links,
+    }
+    concurrently(change.spark, lambda table: change.append(table.name, recipes[table.name]()), generation)
 
 
 def _check_sizes(sizes: Sizes, users: int, channels: int, streams: int, games: int) -> None:
@@ -116,9 +102,9 @@ def seed_series(database: Database, sizes: Sizes = FULL_SERIES, seed: int = SEED
     """Replace the eight tables with numbered rows. Doing so again leaves the same rows."""
     change = database.change()
     drop_tables(change)
-    filler = _Filler(change, SeriesBuilder(database.spark, seed, as_of), sizes)
+    builder = SeriesBuilder(database.spark, seed, as_of)
     for generation in generations():
-        filler.fill(generation)
+        _fill(change, builder, sizes, generation)
     _require_clean(change, TABLES.values())
     return change.commit()
 
@@ -136,9 +122,8 @@ def seed_varied(database: Database, sizes: Sizes = FULL_VARIED, seed: int = SEED
 
     builder = VariedBuilder(database.spark, seed, as_of, {table.table_name: table.next_key for table in stored})
     change = database.change()
-    filler = _Filler(change, builder, sizes, already_filled=(table.table_name for table in stored))
     for generation in generations():
-        filler.fill(generation)
+        _fill(change, builder, sizes, generation)
         _require_clean(change, generation)
     return change.commit()
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from castline.model import INCOMING_SCHEMAS
 
@@ -15,7 +14,7 @@ class Pace:
     """How a feed is consumed. The rows that a job ends up with never depend on it."""
 
     batch_bytes: int = 8 * 2**30
-    """About the most input that one batch takes, which also bounds what a hot key can send to one task."""
+    """About the most input that one batch takes. A batch always takes at least one file."""
 
     poll_every: str | None = None
     """An interval such as `1 minute` to keep waiting for files. Without it, a job ends once it has caught up."""
@@ -28,13 +27,3 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Data
     reader = spark.readStream.schema(INCOMING_SCHEMAS[name]).option("maxBytesPerTrigger", pace.batch_bytes)
     # By default Spark would skip a file whose time stamp lies a week behind that of the newest one.
     return reader.option("maxFileAge", "36500d").parquet(pattern)
-
-
-def with_event_time(stream: DataFrame, minute: Column, max_lateness: str | None) -> DataFrame:
-    """Add a minute number as the instant `event_time`, which stateful steps include in their keys.
-
-    Without `max_lateness` they remember every key, and rows count however late they come. With one, such as
-    `7 days`, they forget keys and ignore rows that lie that far behind the newest event.
-    """
-    marked = stream.withColumn("event_time", F.timestamp_seconds(minute * 60))
-    return marked.withWatermark("event_time", max_lateness) if max_lateness else marked

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from castline.functions.times import minute_number
 from castline.operators.temporal import merge_sessions, session_fragments
 from castline.sources.database import Change, Database
-from castline.sources.feeds import Pace, read_feed, with_event_time
+from castline.sources.feeds import Pace, read_feed
 from castline.sources.scratch import held
+from castline.streaming.deduplication import first_arrivals
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
 
@@ -47,8 +48,7 @@ def _count_distinct(windowed: DataFrame, by: tuple[str, ...], max_lateness: str
         .dropna("all", subset=list(values))
     )
     return (
-        with_event_time(singles, minute_number("window_start"), max_lateness)
-        .dropDuplicates()
+        first_arrivals(singles, minute_number("window_start"), max_lateness)
         .groupBy("event_time", *by)
         .agg(*(F.count(name).alias(name) for name in values))
         .drop("event_time")
@@ -139,7 +139,7 @@ def streaming_chat_sessions(
             CHAT_SESSIONS.upsert(merged, change, removed=nearby.join(merged, list(CHAT_SESSIONS.key), "left_anti"))
 
     feed = read_feed(spark, data_dir, "message_feed", pace).select("message_id", *author, "timestamp").dropna()
-    once = with_event_time(feed, minute_number("timestamp"), max_lateness).dropDuplicates(["event_time", "message_id"])
+    once = first_arrivals(feed, minute_number("timestamp"), max_lateness)
     database = Database(spark, target)
     run_stream(once, database, CHAT_SESSIONS.name, extend_sessions, pace)
     return CHAT_SESSIONS.read(database.tables)

@@ -1,0 +1,34 @@
+"""Letting each distinct row of a stream through once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle.
+
+    A streaming deduplication has no such partial step, so all copies of a hot row would travel to one task.
+    """
+
+    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_chunk, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, minute: Column, max_lateness: str | None) -> DataFrame:
+    """The distinct rows of a stream, with their `minute` number added as the instant `event_time`.
+
+    Later stateful steps include `event_time` in their keys. Without `max_lateness` all of them remember every key, and
+    rows count however late they come. With one, such as `7 days`, they forget keys and ignore rows that lie that far
+    behind the newest event.
+    """
+    timed = _thin_out_copies(stream).withColumn("event_time", F.timestamp_seconds(minute * 60))
+    return (timed.withWatermark("event_time", max_lateness) if max_lateness else timed).dropDuplicates()

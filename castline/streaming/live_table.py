@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,11 +26,17 @@ class LiveTable:
         """The current rows, or those of them whose `time` lies on or after the day `since`."""
         if self.name not in tables:
             return tables.or_empty(self.name, self.schema)
-        rows = tables[self.name]
-        if since:
-            rows = rows.filter(F.col("_day") >= since)
-        if len(tables.files[self.name].folders) > 1:
-            rows = self._newest(rows)
+        files = tables.files[self.name]
+
+        def recent_rows(folders: list[str]) -> DataFrame:
+            rows = replace(files, folders=folders).read(tables.spark)
+            return rows.filter(F.col("_day") >= since) if since else rows
+
+        rows = recent_rows(files.folders[:1])
+        if files.folders[1:]:
+            # The first part is often by far the largest, and this way it is not sorted.
+            revisions = recent_rows(files.folders[1:])
+            rows = self._newest(revisions).unionByName(rows.join(revisions, list(self.key), "left_anti"))
         return _visible(rows)
 
     def upsert(self, rows: DataFrame, change: Change, removed: DataFrame | None = None) -> DataFrame:

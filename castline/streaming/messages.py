@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
 from castline.model import MESSAGES
+from castline.operators.combining import join_totals, touched_by
 from castline.sources.database import Change, Snapshot, working_copy
-from castline.sources.feeds import Pace, read_feed, with_event_time
+from castline.sources.feeds import Pace, read_feed
 from castline.sources.scratch import held
+from castline.streaming.deduplication import first_arrivals
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
 
@@ -29,7 +31,7 @@ def _in_id_range(batch: DataFrame) -> Column:
     return F.col("message_id").between(lowest, highest)
 
 
-def _with_outcome(delivered: DataFrame, stored_ids: DataFrame, tables: Snapshot) -> DataFrame:
+def _with_outcome(delivered: DataFrame, stored: DataFrame, tables: Snapshot) -> DataFrame:
     incomplete = " OR ".join(f"{column} IS NULL" for column in MESSAGES.required_columns)
     outcome = f"""
         CASE WHEN is_stored THEN 'already_stored'
@@ -39,12 +41,16 @@ def _with_outcome(delivered: DataFrame, stored_ids: DataFrame, tables: Snapshot)
              ELSE 'appended'
         END AS outcome
     """
-    return (
-        delivered.join(stored_ids.selectExpr("message_id", "true AS is_stored"), "message_id", "left")
-        .join(tables["chats"].selectExpr("chat_id", "true AS has_chat"), "chat_id", "left")
-        .join(tables["users"].selectExpr("user_id", "true AS has_user"), "user_id", "left")
-        .selectExpr(*MESSAGES.columns, outcome)
-    )
+    lookups = {
+        "is_stored": (stored, "message_id"),
+        "has_chat": (tables["chats"], "chat_id"),
+        "has_user": (tables["users"], "user_id"),
+    }
+    judged = delivered
+    for flag, (table, key) in lookups.items():
+        found = touched_by(table, delivered, key).selectExpr(key, f"true AS {flag}")
+        judged = join_totals(judged, found, key, "left")
+    return judged.selectExpr(*MESSAGES.columns, outcome)
 
 
 def streaming_message_ingest(
@@ -110,15 +116,14 @@ def streaming_channel_message_counts(
         start.commit()
 
     def add_to_totals(batch: DataFrame, change: Change) -> None:
-        with held(spark, batch) as delivered:
+        with held(spark, batch.select("message_id", "chat_id", "characters")) as delivered:
             new = delivered.join(stored.filter(_in_id_range(delivered)), "message_id", "left_anti")
             added = _channel_totals(new, chats, are_new=True)
             so_far = CHANNEL_TOTALS.read(change.tables).join(added, "channel_id", "left_semi")
             CHANNEL_TOTALS.upsert(_summed(so_far.unionByName(added)), change)
 
     complete = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=MESSAGES.required_columns)
-    timed = with_event_time(complete.selectExpr(measured), minute_number("timestamp"), max_lateness)
-    once = timed.dropDuplicates(["event_time", "message_id"]).select("message_id", "chat_id", "characters")
+    once = first_arrivals(complete.selectExpr(measured), minute_number("timestamp"), max_lateness)
     run_stream(once, database, CHANNEL_TOTALS.name, add_to_totals, pace)
     return (
         CHANNEL_TOTALS.read(database.tables)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
+from castline.operators.combining import touched_by
 from castline.plans.maintenance.subscriptions import deciding_changes
 from castline.sources.database import Change, Database, read_tables, working_copy
-from castline.sources.feeds import Pace, read_feed, with_event_time
+from castline.sources.feeds import Pace, read_feed
 from castline.sources.scratch import held
+from castline.streaming.deduplication import first_arrivals
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
 
@@ -33,6 +35,7 @@ MATCHES_SCHEMA = (
 
 def _moves(latest: DataFrame, placements: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes of a batch that outrank what is known of their subscription, as new placements."""
+    placements, stored = (touched_by(table, latest, "subscription_id") for table in (placements, stored))
     known = placements.selectExpr(
         "subscription_id", "struct(changed_at, change_id) AS known", "channel_id AS placed_in"
     )
@@ -121,8 +124,8 @@ def streaming_chat_after_subscribing(
     def slot_start(time: str) -> Column:
         return F.floor(minute_number(time) / within_minutes) * within_minutes
 
-    def once_per_slot(rows: DataFrame, key: str) -> DataFrame:
-        return with_event_time(rows, F.col("slot"), max_lateness).drop("slot").dropDuplicates(["event_time", key])
+    def once_per_slot(rows: DataFrame) -> DataFrame:
+        return first_arrivals(rows, F.col("slot"), max_lateness).drop("slot")
 
     own_slot = slot_start("subscribed_at")
     subscriptions = (
@@ -140,8 +143,8 @@ def streaming_chat_after_subscribing(
         .withColumn("slot", slot_start("sent_at"))
     )
     matches = (
-        once_per_slot(subscriptions, "change_id")
-        .join(once_per_slot(messages, "message_id"), ["event_time", "user_id", "channel_id"])
+        once_per_slot(subscriptions)
+        .join(once_per_slot(messages), ["event_time", "user_id", "channel_id"])
         .filter(f"sent_at BETWEEN subscribed_at AND subscribed_at + INTERVAL {within_minutes:d} MINUTES")
         .select("change_id", "message_id", "user_id", "channel_id", "subscribed_at", "sent_at")
     )
