@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +22,3 @@ def words(text: Column | str) -> Column:
 def cut_excess_spaces(column: str, limit: int) -> Column:
     """Cut a text to `limit` characters if all that lies beyond is spaces, as SQL's VARCHAR does."""
     return F.expr(f"if(length(rtrim({column})) <= {limit}, left({column}, {limit}), {column})")
-
-
-def key_text(columns: Sequence[str]) -> Column:
-    """A key as text for reports: its parts joined by commas, with `null` for a missing part."""
-    parts = ", ".join(f"coalesce(CAST({column} AS string), 'null')" for column in columns)
-    return F.expr(f"concat_ws(',', {parts})")

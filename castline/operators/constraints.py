@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.functions.text import key_text, sql_string
+from castline.functions.text import sql_string
 from castline.model import TABLES, Table
-from castline.operators.combining import join_totals, union_all
+from castline.operators.combining import union_all
 
 
 def _length_sql(column: str) -> str:
     return f"length(rtrim({column}))"
 
 
+def _key_sql(columns: Sequence[str]) -> str:
+    """A key as text: its parts joined by commas, with `null` for a missing part."""
+    return " || ',' || ".join(f"coalesce(string({column}), 'null')" for column in columns)
+
+
 def _disallowed_sql(column: str, allowed: Sequence[str]) -> str:
     return f"{column} NOT IN ({', '.join(map(sql_string, allowed))})"
 
@@ -57,7 +62,7 @@ def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`row_key` and `n_rows` for every key that repeats or holds a null."""
     broken = " OR ".join(["n_rows > 1", *(f"{column} IS NULL" for column in key)])
     counted = rows.groupBy(*key).agg(F.expr("count(*) AS n_rows"))
-    return counted.filter(broken).select(key_text(key).alias("row_key"), "n_rows")
+    return counted.filter(broken).selectExpr(f"{_key_sql(key)} AS row_key", "n_rows")
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,34 +92,25 @@ def broken_row_rules_sql(table: Table) -> str:
     return f"array_compact(array({names}))"
 
 
-def _offending_rows(tables: Mapping[str, DataFrame], table: Table) -> Iterable[DataFrame]:
-    rows, row_key = tables[table.name], key_text(table.key).alias("row_key")
-
-    def report(offenders: DataFrame, rule: str) -> DataFrame:
-        return offenders.select(F.expr(f"'{table.name}' AS table_name"), F.expr(f"{rule} AS rule"), row_key)
+def _table_violations(tables: Mapping[str, DataFrame], table: Table) -> Iterator[DataFrame]:
+    def report(found: DataFrame, rule: str, key: str, n_rows: str = "n_rows") -> DataFrame:
+        return found.selectExpr(
+            f"'{table.name}' AS table_name", f"{rule} AS rule", f"string({key}) AS row_key", f"{n_rows} AS n_rows"
+        )
 
-    yield report(rows.filter(" OR ".join(row_rules(table).values())), f"explode({broken_row_rules_sql(table)})")
+    rows = tables[table.name]
+    faulty = rows.filter(" OR ".join(row_rules(table).values()))
+    yield report(faulty, f"explode({broken_row_rules_sql(table)})", _key_sql(table.key), n_rows="1L")
+    yield report(broken_keys(rows, table.key), "'primary_key'", "row_key")
     for column in table.unique_columns:
-        yield report(join_totals(rows, repeated_values(rows, [column]), column, "left_semi"), f"'unique:{column}'")
-    for field in table.foreign_keys:
-        orphans = rows.dropna(subset=field.name).join(tables[field.parent], field.name, "left_anti")
-        yield report(orphans, f"'foreign_key:{field.name}'")
+        yield report(repeated_values(rows, [column]), f"'unique:{column}'", column)
+    for link in table.foreign_keys:
+        yield report(missing_parents(rows, link.name, tables[link.parent]), f"'foreign_key:{link.name}'", link.name)
 
 
 def violations(tables: Mapping[str, DataFrame], names: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    """Check every declared rule of the named tables: `table_name`, `rule`, `row_key` and `n_rows`."""
-    checked = [TABLES[name] for name in names]
-    offenders = union_all(frame for table in checked for frame in _offending_rows(tables, table))
-    keys = (
-        broken_keys(tables[table.name], table.key).selectExpr(
-            f"'{table.name}' AS table_name", "'primary_key' AS rule", "*"
-        )
-        for table in checked
-    )
-    return union_all([offenders.groupBy("table_name", "rule", "row_key").agg(F.expr("count(*) AS n_rows")), *keys])
+    """Check every declared rule of the named tables: `table_name`, `rule`, `row_key` and `n_rows`.
 
-
-def count_bad_rows(found: DataFrame) -> DataFrame:
-    """Reduce `violations` to `table_name` and `violations`, counting a row once however many rules it breaks."""
-    per_key = found.groupBy("table_name", "row_key").agg(F.expr("max(n_rows) AS n_rows"))
-    return per_key.groupBy("table_name").agg(F.expr("sum(n_rows) AS violations"))
+    `row_key` is the repeated value for a unique column, the missing id for a foreign key, and otherwise the row's key.
+    """
+    return union_all(found for name in names for found in _table_violations(tables, TABLES[name]))

@@ -63,11 +63,6 @@ def key_ranges(tables: Mapping[str, DataFrame], names: Iterable[str] = tuple(TAB
     return union_all(measure(TABLES[name]) for name in names)
 
 
-def next_keys(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, int]:
-    """The key that each table's next new row gets: its largest key plus 1, or 1 if it is empty."""
-    return dict(key_ranges(tables, names).select("table_name", "next_key").collect())
-
-
 def row_counts(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, int]:
     """The number of rows of each table."""
     return dict(key_ranges(tables, names).select("table_name", "row_count").collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.text import sql_string
@@ -19,17 +19,22 @@ _ATTEMPTS_WITH_SHORT_TAG = 3
 SEQUENTIAL_BLOCK = 100_000
 
 
-def _replacement(key: str, attempt: int, max_length: int, separator: str, ending_from: str | None) -> Column:
-    """`_value` with the row's key put before its ending, shortened to fit."""
-    tag = f"concat({sql_string(separator)}, {key}, {sql_string(f'{separator}{attempt}' if attempt else '')})"
+def _with_proposals(
+    pending: DataFrame, key: str, attempt: int, max_length: int, separator: str, ending_from: str | None
+) -> DataFrame:
+    """Add `_new`: `_value` with the row's key put before its ending, shortened to fit."""
+    tag = f"concat_ws({sql_string(separator)}, '', {key}, {attempt or 'NULL'})"
     ending = "''"
     if ending_from:
         mark = sql_string(ending_from)
-        found = f"concat({mark}, substring_index(_value, {mark}, -1))"
-        least_room = 1 if attempt < _ATTEMPTS_WITH_SHORT_TAG else f"length({tag})"
-        ending = f"if(contains(_value, {mark}) AND length({found}) + {least_room} <= {max_length}, {found}, '')"
-    head = f"left(_value, least(length(_value), {max_length} - length({tag})) - length({ending}))"
-    return F.expr(f"right(concat({head}, {tag}, {ending}), {max_length})")
+        ending = f"if(contains(_value, {mark}), concat({mark}, substring_index(_value, {mark}, -1)), '')"
+    least_room = 1 if attempt < _ATTEMPTS_WITH_SHORT_TAG else "length(_tag)"
+    head = f"left(_value, least(length(_value), {max_length} - length(_tag)) - length(_ending))"
+    return (
+        pending.selectExpr(key, "_value", f"{tag} AS _tag", f"{ending} AS _ending")
+        .withColumn("_ending", F.expr(f"if(length(_ending) + {least_room} <= {max_length}, _ending, '')"))
+        .selectExpr(key, "_value", f"substring(concat({head}, _tag, _ending), {-max_length}) AS _new")
+    )
 
 
 def make_unique(
@@ -56,7 +61,7 @@ def make_unique(
 
     pending, reserved, settled = asked.join(in_use.dropna(), key, "left_anti"), in_use.selectExpr("_value AS _new"), []
     for attempt in count():
-        proposed = pending.withColumn("_new", _replacement(key, attempt, max_length, separator, ending_from))
+        proposed = _with_proposals(pending, key, attempt, max_length, separator, ending_from)
         firsts = proposed.groupBy("_new").agg(F.min(key).alias(key))
         granted = firsts.join(reserved, "_new", "left_anti").selectExpr(key, "true AS _granted")
         answered, refused = materialize_counted(proposed.join(granted, key, "left"), "_granted IS NULL")

@@ -93,5 +93,5 @@ def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row that breaks a declared rule: its table, the rule as `kind:column`, and its key."""
+    """Every breach of a declared rule in the stored tables, with the offending key or value and its rows."""
     return constraints.violations(read_tables(spark, data_dir))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF, SEED
-from castline.model import STREAM_GAMES, TABLES, Table, generations
+from castline.model import CHANNELS, STREAM_GAMES, TABLES, Table, generations
 from castline.operators.builders import FEWEST_FOLLOWERS, Builder, SeriesBuilder, VariedBuilder
-from castline.operators.constraints import count_bad_rows, violations
-from castline.operators.inserts import key_ranges, row_counts, without_conflicts
+from castline.operators.constraints import violations
+from castline.operators.inserts import key_ranges, row_counts
 from castline.plans.loading.tables import drop_tables
 from castline.plans.seeding.samples import key_pools
 from castline.session import concurrently
@@ -60,10 +60,10 @@ def _fill(change: Change, builder: Builder, sizes: Sizes, generation: list[Table
     keys = dict(zip(parents, key_pools(tables, *parents), strict=True))
 
     def new_links() -> DataFrame:
-        # A serial key is always new, but a link may be stored already.
+        # Rows whose primary key is taken are skipped. A serial key is always new, so this can only be a link.
         links = builder.stream_games(sizes.stream_games, keys["streams"], keys["games"])
         stored = tables.or_empty(STREAM_GAMES.name, STREAM_GAMES.schema)
-        return without_conflicts(links, stored, STREAM_GAMES.key, order=["started_at"])
+        return links.join(stored, list(STREAM_GAMES.key), "left_anti")
 
     recipes = {
         "users": lambda: builder.users(sizes.users),
@@ -112,7 +112,7 @@ def seed_series(database: Database, sizes: Sizes = FULL_SERIES, seed: int = SEED
 def seed_varied(database: Database, sizes: Sizes = FULL_VARIED, seed: int = SEED, as_of: date = AS_OF) -> Snapshot:
     """Append lifelike rows to all eight tables, or raise `LoadRejected` and append to none.
 
-    Each generation of tables is checked as soon as it is written, so a doomed load stops early.
+    Stored owners doom the load, so the channels are checked before the large tables are built.
     """
     present = [name for name in TABLES if name in database.tables]
     stored = key_ranges(database.tables, present).filter("row_count > 0").collect() if present else []
@@ -124,7 +124,9 @@ def seed_varied(database: Database, sizes: Sizes = FULL_VARIED, seed: int = SEED
     change = database.change()
     for generation in generations():
         _fill(change, builder, sizes, generation)
-        _require_clean(change, generation)
+        if CHANNELS in generation and rows["channels"]:
+            _require_clean(change, [CHANNELS])
+    _require_clean(change, TABLES.values())
     return change.commit()
 
 
@@ -136,7 +138,7 @@ def _sizes(spark: SparkSession, data_dir: str, names: list[str], given: Mapping[
 
 
 def _summary(tables: Snapshot) -> DataFrame:
-    bad_rows = count_bad_rows(tables[AUDIT])
+    bad_rows = tables[AUDIT].groupBy("table_name").agg(F.expr("sum(n_rows) AS violations"))
     return key_ranges(tables).join(bad_rows, "table_name", "left").fillna(0, ["violations"])
 
 

@@ -79,7 +79,7 @@ class Snapshot(Mapping[str, DataFrame]):
         """The table, or no rows of `schema` if it does not exist."""
         if self.exists(name):
             return self[name]
-        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))")
+        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
 
     def exists(self, name: str) -> bool:
         """Whether the table's files are there."""

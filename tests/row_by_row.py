@@ -63,11 +63,13 @@ def audit(data_dir):
     found = Counter()
     for name, table in TABLES.items():
         for row in (row._asdict() for row in stored(data_dir, name)):
-            rules = own_faults(table, row) + ["primary_key"] * (held[key_of(table, row)] != 1)
-            rules += [f"unique:{value[1][0]}" for value in unique_values(table, row) if held[value] > 1]
-            rules += [f"foreign_key:{value[1][0]}" for value in needs(table, row) if not held[value]]
             row_key = ",".join("null" if part is None else str(part) for part in key_of(table, row)[2])
-            found.update((name, rule, row_key) for rule in rules)
+            found.update((name, rule, row_key) for rule in own_faults(table, row))
+            if held[key_of(table, row)] != 1:
+                found[name, "primary_key", row_key] += 1
+            breaches = [("unique", value) for value in unique_values(table, row) if held[value] > 1]
+            breaches += [("foreign_key", value) for value in needs(table, row) if not held[value]]
+            found.update((name, f"{kind}:{column}", str(value)) for kind, (_, (column,), (value,)) in breaches)
     return [(*finding, rows) for finding, rows in found.items()]
 
 
