@@ -48,7 +48,7 @@ def _proposals(prefixes: DataFrame) -> DataFrame:
 
 
 def overlapping_sets(memberships: DataFrame, least_shared: int = 2) -> DataFrame:
-    """All pairs of sets that share at least `least_shared` members (2 or more), also with their sizes."""
+    """All pairs of sets that share at least `least_shared` members, which must be 2 or more."""
     if least_shared < 2:
         raise ValueError("Pairs that share a single member cannot be found without listing all of them.")
     profiles = (
@@ -76,7 +76,7 @@ def overlapping_sets(memberships: DataFrame, least_shared: int = 2) -> DataFrame
         candidates.join(memberships.withColumn("found", F.lit(1)), ["member", "set_id"], "left")
         .withColumn("shared", F.expr("shared + coalesce(found, 0)"))
         .filter(f"shared >= {least_shared:d}")
-        .selectExpr("set_a", "set_b", "shared", _JACCARD, "size_a", "size_b")
+        .selectExpr("set_a", "set_b", "shared", _JACCARD)
     )
 
 

@@ -8,40 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.times import midnight
-from castline.operators.combining import union_all
-from castline.operators.ordering import number_rows
-from castline.operators.overlap import overlapping_sets
+from castline.operators.ordering import Running, number_rows, with_running
 from castline.operators.ranking import top_per_group
 from castline.plans.learning.training import report_quality
-from castline.plans.network.audiences import audiences
 from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize, materialize_counted
 
 # Imaginary subscribers added to every audience, so that a tiny one gives no confident rule.
 CONFIDENCE_PRIOR = 5
 
-# The share of one channel's audience that must follow another for this to count as a rule.
-LEAST_CONFIDENCE = 0.05
+# The share of a channel's audience that must have taken a step for this to count as a rule.
+LEAST_CONFIDENCE = 0.02
 
 # Places in the popularity ranking are listed in pages of this length, so that no row holds a long list.
 PAGE = 1_000
 
 
-def _association_rules(followed: DataFrame) -> DataFrame:
-    """Those who follow `known` also follow `channel_id`, of that `audience`, with that `confidence`."""
-    both_ways = "stack(2, set_a, size_a, set_b, size_b, set_b, size_b, set_a, size_a)"
+def _rules(followed: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Those who follow `known` took `channel_id`, of that `audience`, just before or after, with that `confidence`.
+
+    A subscription has two neighbours in its user's history, so the steps are linear in the subscriptions and a channel
+    has at most 2 / `LEAST_CONFIDENCE` rules.
+    """
+    previous = Running("max", "struct(since, channel_id)", "before")
     return (
-        overlapping_sets(followed.toDF("set_id", "member"))
-        .selectExpr(f"{both_ways} AS (known, size, channel_id, audience)", "shared")
-        .selectExpr("known", "channel_id", "audience", f"shared / (size + {CONFIDENCE_PRIOR}) AS confidence")
+        with_running(followed, ["user_id"], ["since", "channel_id"], previous=previous)
+        .selectExpr("previous.channel_id AS earlier", "channel_id AS later")
+        .dropna()
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (known, channel_id)")
+        .groupBy("known", "channel_id")
+        .agg(F.expr("count(*) AS steps"))
+        .join(ranking.selectExpr("channel_id AS known", "audience"), "known")
+        .selectExpr("known", "channel_id", f"steps / (audience + {CONFIDENCE_PRIOR}) AS confidence")
         .filter(f"confidence >= {LEAST_CONFIDENCE}")
+        .join(ranking.drop("rank"), "channel_id")
     )
 
 
-def _most_popular(users: DataFrame, followed: DataFrame, count: int) -> DataFrame:
+def _most_popular(users: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the largest channels that `count` of them are new to the user."""
-    sizes = followed.groupBy("channel_id").agg(F.expr("count(*) AS audience"))
-    ranking = number_rows(sizes, [F.desc("audience"), "channel_id"], "rank", start=0)
     return (
         users.selectExpr("user_id", f"channels + {count - 1:d} AS last")
         .selectExpr("*", f"explode(sequence(0, last, {PAGE})) AS first")
@@ -75,24 +80,27 @@ def recommend_channels(
 ) -> DataFrame:
     """The best new channels for every user who subscribed before `learn_before`.
 
-    A channel's score is its share of all users, plus the confidence of each rule that leads to it from a channel
-    of the user's. A channel that no rule leads to can only win by size, so scoring the rules' channels and the
-    largest ones finds the exact best without pairing every user with every channel.
+    The model learns which channels people subscribe to in succession. A channel's score is its share of all users,
+    plus the confidence of each rule that leads to it from a channel of the user's. A channel that no rule leads to can
+    only win by size, so scoring the rules' channels and the largest ones finds the exact best without pairing every
+    user with every channel.
 
     The suggestions are published as `channel_suggestions`. Later subscriptions serve only to measure them against
     suggesting the largest channels, in `suggestion_quality`.
     """
     subscriptions, pair = read_tables(spark, data_dir)["subscriptions"], ["user_id", "channel_id"]
     is_past = F.col("subscription_date") < midnight(learn_before)
-    followed = audiences(subscriptions.filter(is_past)).toDF("channel_id", "user_id")
+    followed = materialize(subscriptions.filter(is_past).groupBy(pair).agg(F.expr("min(subscription_date) AS since")))
     users, user_count = materialize_counted(followed.groupBy("user_id").agg(F.expr("count(*) AS channels")))
+    sizes = followed.groupBy("channel_id").agg(F.expr("count(*) AS audience"))
+    ranking = number_rows(sizes, [F.desc("audience"), "channel_id"], "rank", start=0)
 
-    rules = materialize(_association_rules(followed))
-    related = followed.withColumnRenamed("channel_id", "known").join(rules, "known").drop("known")
-    popular = _most_popular(users, followed, count)
+    rules = materialize(_rules(followed, ranking))
+    related = followed.selectExpr("user_id", "channel_id AS known").join(rules, "known").drop("known")
+    popular = _most_popular(users, ranking, count)
     # Decimals add up to the same sum in any order, so ties are broken alike in every run.
     scored = (
-        union_all([related, popular])
+        related.unionByName(popular)
         .groupBy(pair)
         .agg(F.expr(f"double(sum(CAST(confidence AS decimal(8, 8)))) + max(audience) / {max(user_count, 1)} AS score"))
         .join(followed, pair, "left_anti")

@@ -15,14 +15,14 @@ from castline.sources.scratch import materialize
 WEIGHT_STEPS = 1_000_000_000
 
 
-def audiences(subscriptions: DataFrame) -> DataFrame:
+def _audiences(subscriptions: DataFrame) -> DataFrame:
     """The distinct pairs of a channel, as `set_id`, and a subscriber, as `member`."""
     return materialize(subscriptions.selectExpr("channel_id AS set_id", "user_id AS member").distinct())
 
 
 def audience_overlap(spark: SparkSession, data_dir: str, *, least_shared: int = 2) -> DataFrame:
     """All pairs of channels that share at least some users, with the Jaccard similarity of their audiences."""
-    pairs = overlapping_sets(audiences(read_tables(spark, data_dir)["subscriptions"]), least_shared)
+    pairs = overlapping_sets(_audiences(read_tables(spark, data_dir)["subscriptions"]), least_shared)
     return pairs.selectExpr("set_a AS channel_a", "set_b AS channel_b", "shared AS shared_users", "jaccard")
 
 
@@ -33,7 +33,7 @@ def approx_similar_channels(
 
     The filter that narrows the search is lossless, so unlike with hashing no qualifying pair is missed.
     """
-    pairs = similar_sets(audiences(read_tables(spark, data_dir)["subscriptions"]), least_jaccard, least_audience)
+    pairs = similar_sets(_audiences(read_tables(spark, data_dir)["subscriptions"]), least_jaccard, least_audience)
     return pairs.selectExpr("set_a AS channel_a", "set_b AS channel_b", "jaccard")
 
 
@@ -54,7 +54,7 @@ def channel_communities(
     community is named after its lowest `channel_id`, and a channel without ties is one by itself.
     """
     tables = read_tables(spark, data_dir)
-    ties = overlapping_sets(audiences(tables["subscriptions"])).selectExpr(
+    ties = overlapping_sets(_audiences(tables["subscriptions"])).selectExpr(
         "set_a AS source", "set_b AS target", f"ceil(jaccard * {WEIGHT_STEPS}) AS weight"
     )
     labels = propagate_labels(ties, max_iterations, tolerance).toDF("channel_id", "label")

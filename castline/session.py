@@ -32,8 +32,18 @@ def get_session(app_name: str = "castline", settings: dict[str, str] | None = No
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session wants for a shuffle."""
+    """The number of tasks for a shuffle that adaptive execution cannot resize.
+
+    This is the session's setting. A local session without one gets a task per core instead of Spark's 200.
+    """
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

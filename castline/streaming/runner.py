@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castline.session import shuffle_partitions
 from castline.sources.database import Change, Database
 from castline.sources.feeds import Pace
 
@@ -21,11 +22,12 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open. A query keeps the settings it starts with."""
-    applied = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    applied = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in applied:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
@@ -57,7 +59,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
-    with _state_on_disk(database.spark):
+    with _state_settings(database.spark):
         query = writer.start(checkpointLocation=f"{database.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()

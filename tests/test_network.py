@@ -121,7 +121,7 @@ def all_pairs(sets):
 
 @pytest.mark.parametrize("least", [2, 4])
 def test_overlaps_are_exact(memberships, sets, least):
-    found = overlap.overlapping_sets(memberships, least).drop("size_a", "size_b")
+    found = overlap.overlapping_sets(memberships, least)
     assert bag(found) == bag(pair for pair in all_pairs(sets) if pair[2] >= least)
 
 
