@@ -6,13 +6,14 @@ from datetime import date
 from math import log1p
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castline.functions.times import midnight
 from castline.plans.learning.training import feature_vector, fit_and_save, report_quality
 from castline.sources.database import Database, read_tables
-from castline.sources.scratch import materialize_measured
+from castline.sources.scratch import materialize
+
+PERIOD_DAYS = 30
 
 # How many broadcasts of history count as much as what the subscriber count says about a channel.
 HISTORY_PRIOR = 0.25
@@ -23,54 +24,63 @@ FEATURES = (
     f"label_sum / (history + {HISTORY_PRIOR})",
     f"1 / (history + {HISTORY_PRIOR})",
     f"ln(1 + subscriptions) / (history + {HISTORY_PRIOR})",
+    "history + subscriptions = 0",
     "sin(hour(start_datetime) * pi() / 12)",
     "cos(hour(start_datetime) * pi() / 12)",
     "weekday(date(start_datetime)) >= 5",
 )
 
 
+def _period(time: str, learn_before: date) -> Column:
+    """-1 for the last period before that day, -2 for the one before, and so on. All later times are period 0."""
+    return F.expr(f"least(floor(datediff(date({time}), DATE '{learn_before}') / {PERIOD_DAYS}), 0)")
+
+
+def _known_before_period(streams: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """What was known of each channel when a period began. A broadcast that nobody watched is no history."""
+    events = streams.selectExpr(
+        "channel_id", "period", "int(label > 0) AS history", "label AS label_sum", "0 AS subscriptions"
+    ).union(subscriptions.selectExpr("channel_id", "period", "0", "0D", "1"))
+    figures = ["history", "label_sum", "subscriptions"]
+    earlier = Window.partitionBy("channel_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.groupBy("channel_id", "period")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumns({name: F.sum(name).over(earlier) for name in figures})
+        .fillna(0, figures)
+    )
+
+
 def predict_broadcast_viewers(
     spark: SparkSession, data_dir: str, *, learn_before: date = date(2024, 7, 1), target: str | None = None
 ) -> DataFrame:
     """The expected viewers of each broadcast from `learn_before` on, by its channel's past and its time slot.
 
-    A linear model of ln(1 + viewers) leans on the subscriber count where a channel has little history. It is saved
-    under `viewer_model`, and `viewer_quality` compares its error with that of always predicting the mean.
+    The model is linear in ln(1 + viewers). A training row sees only what was known before its own period, just as a
+    coming broadcast does, so the model also learns how new channels start; recent periods weigh more. It is saved under
+    `viewer_model`, and `viewer_quality` compares its error with that of always predicting the mean.
     """
-    tables, cutoff = read_tables(spark, data_dir), midnight(learn_before)
-    streams = tables["streams"].withColumn("label", F.expr("if(viewers >= 0, log1p(viewers), NULL)"))
-    past = streams.filter(F.col("start_datetime") < cutoff).dropna(subset="label")
-    histories = past.groupBy("channel_id").agg(F.expr("count(*) AS history"), F.expr("sum(label) AS label_sum"))
-    followings = (
-        tables["subscriptions"]
-        .filter(F.col("subscription_date") < cutoff)
-        .groupBy("channel_id")
-        .agg(F.expr("count(*) AS subscriptions"))
+    tables = read_tables(spark, data_dir)
+    streams = tables["streams"].withColumns(
+        {"label": F.expr("if(viewers >= 0, log1p(viewers), NULL)"), "period": _period("start_datetime", learn_before)}
     )
-    channels, overall = materialize_measured(
-        histories.join(followings, "channel_id", "full"), mean="coalesce(sum(label_sum) / sum(history), 0D)"
-    )
-
-    def with_channel(rows: DataFrame) -> DataFrame:
-        return rows.join(channels, "channel_id", "left").fillna(0, ["history", "label_sum", "subscriptions"])
-
-    # A training row is taken out of its own channel's history, or the model would learn to read off the label.
-    without_own = {"history": F.expr("history - 1"), "label_sum": F.expr("label_sum - label")}
-    examples = with_channel(past).withColumns(without_own)
-    # One blank example keeps the model defined when there is no history at all.
-    prior = spark.range(1, numPartitions=1).select(feature_vector("0" for _ in FEATURES), F.expr("0D AS label"))
-    training = examples.select(feature_vector(FEATURES), "label").union(prior)
+    subscriptions = tables["subscriptions"].withColumn("period", _period("subscription_date", learn_before))
+    known = materialize(_known_before_period(streams, subscriptions))
+    examples = streams.join(known, ["channel_id", "period"]).select("*", feature_vector(FEATURES))
 
+    past = examples.filter("period < 0 AND label IS NOT NULL").selectExpr("features", "label", "-1 / period AS weight")
+    # One faint blank example keeps the model defined when there is no history at all.
+    prior = spark.range(1, numPartitions=1).select(feature_vector("0" for _ in FEATURES), F.lit(0.0), F.lit(1e-3))
     database = Database(spark, target)
-    model, path = fit_and_save(LinearRegression(regParam=1e-3, solver="normal"), training, database, "viewer_model")
-    coming = with_channel(streams.filter(F.col("start_datetime") >= cutoff)).select("*", feature_vector(FEATURES))
-    within_range = F.expr(f"least(greatest(prediction, 0), {LARGEST_LABEL}D)")
-    scored = model.transform(coming).withColumn("prediction", within_range)
+    regression = LinearRegression(regParam=1e-3, solver="normal", weightCol="weight")
+    model, path = fit_and_save(regression, past.union(prior), database, "viewer_model")
 
-    quality = scored.selectExpr(
+    within_range = F.expr(f"least(greatest(prediction, 0), {LARGEST_LABEL}D)")
+    scored = model.transform(examples.filter("period = 0")).withColumn("prediction", within_range)
+    quality = scored.withColumn("mean", streams.filter("period < 0").selectExpr("avg(label)").scalar()).selectExpr(
         "count(label) AS test_rows",
         "avg(abs(label - prediction)) AS model_error",
-        f"avg(abs(label - {overall['mean']!r}D)) AS constant_error",
+        "avg(abs(label - mean)) AS constant_error",
     )
     change = database.change()
     report_quality(change, "viewer_quality", quality.withColumn("model_path", F.lit(path)))
