@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most ids that are turned into a filter.
+MOST_PUSHED_IDS = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Halving the list keeps planning fast when there are many."""
@@ -17,6 +20,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
+def lookup(selected: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join the result of a selective filter to a large table on an id.
+
+    The optimizer cannot know that the filter leaves few rows, and would shuffle the whole table. If it does leave few,
+    their ids are pushed into the table's scan, which serves as an index would. Otherwise this is a plain join.
+    """
+    ids = selected.select(key).take(MOST_PUSHED_IDS + 1)
+    if len(ids) <= MOST_PUSHED_IDS:
+        listed = ", ".join(sorted({f"{value:d}" for (value,) in ids if value is not None}))
+        table = table.filter(f"{key} IN ({listed or 'NULL'})")
+    return selected.join(table, key)
+
+
 def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 

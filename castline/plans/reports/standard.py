@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF, RETENTION_MONTHS
 from castline.functions.times import months_before
+from castline.operators.combining import lookup
 from castline.sources.database import read_tables
 
 
@@ -47,21 +48,15 @@ def user_subscriptions(spark: SparkSession, data_dir: str, *, username: str = "t
     """The subscriptions of all accounts that have a username."""
     tables = read_tables(spark, data_dir)
     accounts = tables["users"].filter(F.col("username") == username)
-    return (
-        tables["subscriptions"]
-        .join(accounts, "user_id")
-        .join(tables["channels"].select("channel_id", "channel_name"), "channel_id")
-        .select("username", "channel_name", "subscription_date")
-    )
+    theirs = lookup(accounts, tables["subscriptions"], "user_id").drop("user_id")
+    return lookup(theirs, tables["channels"], "channel_id").select("username", "channel_name", "subscription_date")
 
 
 def chat_history(spark: SparkSession, data_dir: str, *, chat_id: int = 4) -> DataFrame:
     """The messages of one chat with their authors, oldest first."""
     tables = read_tables(spark, data_dir)
     return (
-        tables["messages"]
-        .filter(F.col("chat_id") == chat_id)
-        .join(tables["users"], "user_id")
+        lookup(tables["messages"].filter(F.col("chat_id") == chat_id), tables["users"], "user_id")
         .orderBy("timestamp", "message_id")
         .select("message_text", "timestamp", "username")
     )
@@ -87,7 +82,7 @@ def channel_total_viewers(spark: SparkSession, data_dir: str, *, channel_name: s
     tables = read_tables(spark, data_dir)
     named = tables["channels"].filter(F.col("channel_name") == channel_name)
     sums = tables["streams"].groupBy("channel_id").agg(F.expr("sum(viewers) AS total_viewers"))
-    return _sum_per(sums.join(named, "channel_id"), "channel_name", "total_viewers")
+    return _sum_per(lookup(named, sums, "channel_id"), "channel_name", "total_viewers")
 
 
 def channel_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +105,7 @@ def channel_subscribers(spark: SparkSession, data_dir: str, *, channel_name: str
     if len(matches) > 1:
         raise ValueError(f"More than one channel is named {channel_name!r}.")
     audience = tables["subscriptions"].filter(F.col("channel_id").isin([match.channel_id for match in matches]))
-    return tables["users"].join(audience.select("user_id").distinct(), "user_id", "left_semi").select("username")
+    return lookup(audience.select("user_id").distinct(), tables["users"], "user_id").select("username")
 
 
 def channel_overview(spark: SparkSession, data_dir: str) -> DataFrame:

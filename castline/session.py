@@ -22,6 +22,7 @@ MOST_ROWS_PER_TASK = 4_000_000
 # Jobs give the same rows without these settings; they only make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -98,9 +98,9 @@ class Database:
         self.spark = spark
         self.root = (root or new_output_folder(spark)).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        names = self._manifests.names()
-        manifest = self._manifests.read(names[-1]) if names else {"tables": {}, "applied": {}}
-        self.version = int(names[-1]) if names else 0
+        newest = self._manifests.last_name()
+        manifest = self._manifests.read(newest) if newest else {"tables": {}, "applied": {}}
+        self.version = int(newest or 0)
         self.tables = Snapshot(spark, {name: TableFiles(**files) for name, files in manifest["tables"].items()})
         self._applied: dict[str, int] = manifest["applied"]
 

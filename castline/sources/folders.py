@@ -30,12 +30,10 @@ class Folder:
         changed = self._files.getFileStatus(self._path).getModificationTime()
         return f"{self.uri} {changed} {self._files.getContentSummary(self._path).getLength()}"
 
-    def names(self) -> list[str]:
-        """The names of the records here, in rising order."""
-        if not self.exists():
-            return []
-        file_names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name.removesuffix(".json") for name in file_names if name.endswith(".json"))
+    def last_name(self) -> str | None:
+        """The name of the record that sorts last, if there is any."""
+        matches = self._files.globStatus(self._to_path(self._path, "*.json"))
+        return matches[-1].getPath().getName().removesuffix(".json") if matches else None
 
     def read(self, name: str) -> Any | None:
         """Return a record, or None if there is none of that name."""

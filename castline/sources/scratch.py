@@ -44,7 +44,7 @@ def _scratch_folder(spark: SparkSession, root: str) -> str:
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

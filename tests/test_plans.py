@@ -48,6 +48,7 @@ def test_reports_filter_and_prune_at_the_scan(spark, small_dir):
     plan = executed_plan(standard.active_streams(spark, small_dir))
     assert "EqualTo(status,Active)" in plan and "struct<stream_title:string,status:string,viewers:int>" in plan
     assert "ReadSchema: struct<chat_id:bigint>" in executed_plan(standard.channel_message_counts(spark, small_dir))
+    assert "EqualTo(channel_id," in executed_plan(standard.channel_total_viewers(spark, small_dir))
     assert "TakeOrderedAndProject" in executed_plan(standard.top_channels(spark, small_dir))
 
 

@@ -25,6 +25,14 @@ def test_a_change_is_invisible_until_committed(spark, target):
     assert old["left"].count() == old["right"].count() == 1
 
 
+def test_the_newest_of_many_versions_is_opened(spark, target):
+    database = Database(spark, target)
+    for number in range(12):
+        database.change("feed", number).commit()
+    reopened = Database(spark, target)
+    assert reopened.has_applied("feed", 11) and not reopened.has_applied("feed", 12)
+
+
 def test_the_slower_of_two_writers_publishes_nothing(spark, target):
     slower = Database(spark, target).change()
     slower.replace("numbers", spark.range(5))
