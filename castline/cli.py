@@ -15,7 +15,13 @@ from castline.jobs import JOBS
 from castline.session import get_session
 from castline.sources.feeds import Pace
 
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, Pace: lambda text: Pace(**json.loads(text))}
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: lambda text: date.today() if text == "today" else date.fromisoformat(text),
+    Pace: lambda text: Pace(**json.loads(text)),
+}
 
 
 def _value_parser(annotation: Any) -> Callable[[str], Any]:
@@ -29,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="castline", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in sorted(JOBS.items()):
         description = getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the tables, or a published database")

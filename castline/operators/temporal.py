@@ -1,4 +1,4 @@
-"""Joins and groupings along time. They sort instead of pairing rows, so a busy key costs n log n, not n²."""
+"""Joins and groupings along time. None of them pairs up the rows of a key, so a busy key costs n log n, not n²."""
 
 from __future__ import annotations
 
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from castline.functions.times import minute_number
 from castline.operators.combining import join_totals
 from castline.operators.ordering import Running, number_rows, with_running
-from castline.sources.scratch import materialize_measured
+from castline.operators.ranking import top_per_group
+from castline.sources.scratch import materialize_counted, materialize_measured
+
+# The most versions of one key that are packed into a single row.
+SHORT_HISTORY = 32
 
 
 def as_of_join(
@@ -25,6 +29,9 @@ def as_of_join(
 
     Both orders name a time column and a numeric id. Among versions of one time the highest id wins; the
     events' id lets those of one key and instant be spread over tasks.
+
+    If every key has a short history, one ordinary join brings it to the events. Otherwise events and versions are
+    sorted into a common timeline, along which the latest version is carried forward.
     """
     time, event_id = event_order
     payload = [column for column in versions.columns if column not in (*on, *version_order)]
@@ -35,6 +42,15 @@ def as_of_join(
         "false AS _is_event",
         f"struct({', '.join([*version_order, *payload])}) AS _version",
     )
+    # One version beyond the limit is enough to tell that a history is too long.
+    leading = top_per_group(marks, on, [time, event_id], SHORT_HISTORY + 1)
+    histories, too_long = materialize_counted(
+        leading.groupBy(*on).agg(F.expr("collect_list(_version) AS _history")), f"size(_history) > {SHORT_HISTORY}"
+    )
+    if not too_long:
+        latest = F.expr(f"array_max(filter(_history, version -> version.{version_order[0]} <= {time}))")
+        return events.join(histories, list(on), "left").withColumn(name, latest).select(*events.columns, name)
+
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     filled = with_running(timeline, on, [time, "_is_event", event_id], **{name: Running("max", "_version")})
     return filled.filter("_is_event").drop("_is_event", "_version")

@@ -11,14 +11,15 @@ from castline.model import TABLES, Table, generations
 from castline.operators.combining import union_all
 from castline.operators.offers import KeyUses, broken_row_rules, offered_to, prepare
 from castline.session import concurrently
-from castline.sources.database import Database, Snapshot, read_tables, working_copy
+from castline.sources.database import Database, read_tables, working_copy
 
 
 class BatchLoad:
     """A load of offered batches into a database, in the steps `judge`, `write` and `publish`.
 
     Each finished write is recorded under `load_id`. A new `BatchLoad` of the same id skips those writes, and one
-    whose id was published does nothing. Besides the rows, a load publishes `load_faults` and `load_batches`.
+    whose id was published does nothing. Besides the rows, a load adds its verdicts, under its id, to the tables
+    `load_faults` and `load_batches`.
     """
 
     def __init__(self, database: Database, offered: DataFrame, load_id: str):
@@ -27,12 +28,12 @@ class BatchLoad:
         self._load_id = load_id
         self._change = database.change(load_id, resumable=True)
 
-    def run(self) -> Snapshot:
-        """Do whatever is left to do."""
+    def run(self) -> DataFrame:
+        """Do whatever is left to do, and return each batch's outcome."""
         if not self._database.has_applied(self._load_id):
             self.write(self.judge(), TABLES)
             self.publish()
-        return self._database.tables
+        return self._database.tables["load_batches"].filter(F.col("load_id") == self._load_id).drop("load_id")
 
     def judge(self) -> DataFrame:
         """Record every broken rule, and return each batch's outcome.
@@ -44,7 +45,7 @@ class BatchLoad:
         row = ["row_no", "batch_id", "table_name"]
         alone = self._offered.select(*row, F.explode(broken_row_rules()).alias("rule"))
         together = keys.orphans(within=["batch_id"]).unionByName(keys.repeats(within=["batch_id"]))
-        faults = self._change.replace("load_faults", alone.union(together.select(*row, "rule")))
+        faults = self._record("load_faults", alone.union(together.select(*row, "rule")))
         tallies = (
             self._offered.selectExpr("batch_id", "1 AS offered_rows", "0 AS bad_rows", "0 AS clashes")
             .union(faults.select("batch_id", "row_no").distinct().selectExpr("batch_id", "0", "1", "0"))
@@ -57,7 +58,7 @@ class BatchLoad:
             .selectExpr("batch_id", "offered_rows", "bad_rows", f"{outcome} AS outcome")
             .selectExpr("*", "if(outcome = 'committed', offered_rows, 0) AS written_rows")
         )
-        return self._change.replace("load_batches", batches)
+        return self._record("load_batches", batches)
 
     def write(self, batches: DataFrame, names: Iterable[str]) -> None:
         """Write the committed rows of some tables, parents first. Readers do not see them yet."""
@@ -74,6 +75,9 @@ class BatchLoad:
         """Show all that was written at once."""
         self._change.commit()
 
+    def _record(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._change.append(name, rows.withColumn("load_id", F.lit(self._load_id)))
+
 
 def validated_load(
     spark: SparkSession, data_dir: str, *, target: str | None = None, load_id: str | None = None
@@ -83,8 +87,7 @@ def validated_load(
     Without a `load_id`, a load is known by its files, so offering the same files again adds nothing.
     """
     source, database = read_tables(spark, data_dir), working_copy(spark, data_dir, target)
-    load = BatchLoad(database, source["load_rows"], load_id or source.identity("load_rows"))
-    return load.run()["load_batches"]
+    return BatchLoad(database, source["load_rows"], load_id or source.identity("load_rows")).run()
 
 
 def resume_interrupted_load(

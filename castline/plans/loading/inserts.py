@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.model import STREAM_GAMES, TABLES
+from castline.model import CHATS, STREAM_GAMES, STREAMS, TABLES, Table
 from castline.operators.inserts import is_defaulted, key_ranges, with_defaults, without_conflicts
 from castline.operators.offers import offered_to
 from castline.operators.ordering import ROW_NUMBER, with_running
@@ -16,17 +16,12 @@ from castline.sources.scratch import materialize
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that offered rows get in columns with a default, and whether a default was supplied."""
     offered = read_tables(spark, data_dir)["load_rows"]
-    streams, chats = (
-        with_defaults(
-            offered_to(offered, table).withColumn(
-                "defaulted", F.array_max(F.array(*(is_defaulted(column, "omitted") for column in table.defaults)))
-            ),
-            table.defaults,
-            "omitted",
-        ).select("row_no", "table_name", *table.defaults, "defaulted")
-        for table in (TABLES["streams"], TABLES["chats"])
-    )
-    both = streams.unionByName(chats, allowMissingColumns=True)
+
+    def filled(table: Table, column: str) -> DataFrame:
+        marked = offered_to(offered, table).withColumn("defaulted", is_defaulted(column, "omitted"))
+        return with_defaults(marked, table.defaults, "omitted").select("row_no", "table_name", column, "defaulted")
+
+    both = filled(STREAMS, "viewers").unionByName(filled(CHATS, "is_private"), allowMissingColumns=True)
     return both.select("row_no", "table_name", "viewers", "is_private", "defaulted")
 
 
@@ -49,7 +44,5 @@ def insert_ignore_conflicts(spark: SparkSession, data_dir: str, *, target: str |
     offered = offered_to(read_tables(spark, data_dir)["load_rows"], STREAM_GAMES)
     complete = offered.select(*STREAM_GAMES.columns, "row_no").dropna(subset=STREAM_GAMES.required_columns)
     inserted = materialize(without_conflicts(complete, database.tables["stream_games"], STREAM_GAMES.key, ["row_no"]))
-    change = database.change()
-    change.append("stream_games", inserted.drop("row_no"))
-    change.commit()
+    database.append("stream_games", inserted.drop("row_no"))
     return inserted

@@ -28,16 +28,16 @@ def rejected_rows(offered: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
 
     rejected = faulty.limit(0)
     for generation in generations():
-        own = f"table_name IN ({', '.join(sql_string(table.name) for table in generation)})"
-        checks = {
-            "foreign_key": any(table.foreign_keys for table in generation),
-            "primary_key": True,
-            "unique": any(table.unique_columns for table in generation),
-        }
-        for kind in filter(checks.get, checks):
-            check = KeyUses.orphans if kind == "foreign_key" else KeyUses.repeats
-            failed = check(keys.without(rejected), among=f"kind = '{kind}' AND {own}")
-            rejected = rejected.union(materialize(failed.selectExpr("row_no", "kind AS outcome")))
+        names = ", ".join(sql_string(table.name) for table in generation)
+        checks = [
+            ("foreign_key", KeyUses.orphans, any(table.foreign_keys for table in generation)),
+            ("primary_key", KeyUses.repeats, True),
+            ("unique", KeyUses.repeats, any(table.unique_columns for table in generation)),
+        ]
+        for kind, check, applies in checks:
+            if applies:
+                failed = check(keys.without(rejected), among=f"kind = '{kind}' AND table_name IN ({names})")
+                rejected = rejected.union(materialize(failed.selectExpr("row_no", "kind AS outcome")))
     return faulty.union(rejected.distinct())
 
 

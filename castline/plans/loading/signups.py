@@ -33,9 +33,7 @@ def register_signups(spark: SparkSession, data_dir: str, *, target: str | None =
     granted = first_come_first_served(free, "request_id", USERS.unique_columns)
     answered = requests.join(with_serial_keys(granted, "user_id", ["request_id"], users), "request_id", "left")
 
-    change = database.change()
-    change.append("users", answered.filter("user_id IS NOT NULL").select(USERS.columns))
-    change.commit()
+    database.append("users", answered.filter("user_id IS NOT NULL").select(USERS.columns))
     outcome = "CASE WHEN invalid THEN 'invalid' WHEN user_id IS NULL THEN 'taken' ELSE 'accepted' END AS outcome"
     return answered.selectExpr("request_id", outcome, "user_id")
 

@@ -91,6 +91,4 @@ def table_append(spark: SparkSession, data_dir: str, *, table: str = "streams",
     offered = offered_to(prepared, declared).select("row_no", *declared.columns)
     if declared.serial_key:
         offered = with_serial_keys(offered, declared.serial_key, ["row_no"], database.tables[table])
-    change = database.change()
-    change.append(table, conform(offered, declared))
-    return change.commit()[table]
+    return database.append(table, conform(offered, declared))[table]

@@ -121,6 +121,12 @@ class Database:
         concurrently(self.spark, lambda name: change.replace(name, tables[name]), tables)
         return change.commit()
 
+    def append(self, name: str, rows: DataFrame) -> Snapshot:
+        """Add rows to one table."""
+        change = self.change()
+        change.append(name, rows)
+        return change.commit()
+
     def _publish(self, version: int, files: Mapping[str, TableFiles], applied: Mapping[str, int]) -> Snapshot:
         applied = {**self._applied, **applied}
         manifest = {"tables": {name: asdict(entry) for name, entry in files.items()}, "applied": applied}

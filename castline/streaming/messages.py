@@ -18,6 +18,9 @@ from castline.streaming.runner import run_stream
 DELIVERIES = "message_deliveries"
 DELIVERIES_SCHEMA = f"{MESSAGES.schema}, outcome string"
 
+# The messages that the totals began with. Other jobs may have changed `messages` since.
+COUNTED_AT_START = "messages_counted_at_start"
+
 CHANNEL_TOTALS = LiveTable(
     "channel_message_totals",
     key=("channel_id",),
@@ -109,11 +112,14 @@ def streaming_channel_message_counts(
     """
     database = working_copy(spark, data_dir, target, ["messages", "chats", "channels"])
     measured = ["message_id", "chat_id", "timestamp", "length(message_text) AS characters"]
-    stored, chats = database.tables["messages"].selectExpr(measured), database.tables["chats"]
+    chats = database.tables["chats"]
     if CHANNEL_TOTALS.name not in database.tables:
         start = database.change()
-        CHANNEL_TOTALS.upsert(_channel_totals(stored, chats, are_new=False), start)
+        start.link(COUNTED_AT_START, database.tables.files["messages"])
+        totals = _channel_totals(database.tables["messages"].selectExpr(measured), chats, are_new=False)
+        CHANNEL_TOTALS.upsert(totals, start)
         start.commit()
+    stored = database.tables[COUNTED_AT_START]
 
     def add_to_totals(batch: DataFrame, change: Change) -> None:
         with held(spark, batch.select("message_id", "chat_id", "characters")) as delivered:

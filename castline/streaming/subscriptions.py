@@ -15,6 +15,9 @@ from castline.streaming.deduplication import first_arrivals
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
 
+# The subscriptions that the counts began with. Other jobs may have changed `subscriptions` since.
+COUNTED_AT_START = "subscriptions_counted_at_start"
+
 # Where each changed subscription counts now and where it counted before. A null channel means nowhere.
 PLACEMENTS = LiveTable(
     "subscription_placements",
@@ -58,7 +61,7 @@ def _publish_counts(counts: DataFrame, change: Change, places: int) -> None:
     leaders = SUBSCRIBER_COUNTS.read(change.tables).orderBy(F.desc("subscriber_count"), "channel_id").limit(places)
     ranking = "sort_array(collect_list(struct(-subscriber_count AS rank, channel_id, subscriber_count)))"
     change.replace(
-        "top_channels",
+        "leading_channels",
         leaders.selectExpr(f"posexplode({ranking}) AS (position, leader)").selectExpr(
             "position + 1 AS top_place", "leader.channel_id", "leader.subscriber_count"
         ),
@@ -71,19 +74,20 @@ def streaming_subscriber_counts(
     """Every channel's current subscription count, its change since the start, and its place among the top.
 
     The counts start from the stored subscriptions and are kept in `subscriber_counts`, the leaders in
-    `top_channels`. A change moves one subscription between channels unless a later one is known already.
+    `leading_channels`. A change moves one subscription between channels unless a later one is known already.
     """
     database = working_copy(spark, data_dir, target, ["subscriptions", "channels"])
-    stored = database.tables["subscriptions"]
     if SUBSCRIBER_COUNTS.name not in database.tables:
         counts = (
             database.tables["channels"]
-            .join(stored.groupBy("channel_id").count(), "channel_id", "left")
+            .join(database.tables["subscriptions"].groupBy("channel_id").count(), "channel_id", "left")
             .selectExpr("channel_id", "coalesce(count, 0) AS subscriber_count", "0L AS net_change")
         )
         start = database.change()
+        start.link(COUNTED_AT_START, database.tables.files["subscriptions"])
         _publish_counts(counts, start, places)
         start.commit()
+    stored = database.tables[COUNTED_AT_START]
 
     def apply_changes(batch: DataFrame, change: Change) -> None:
         with held(spark, deciding_changes(batch)) as latest:
@@ -102,7 +106,7 @@ def streaming_subscriber_counts(
 
     changes = read_feed(spark, data_dir, "subscription_changes", pace)
     run_stream(changes, database, SUBSCRIBER_COUNTS.name, apply_changes, pace)
-    leaders = database.tables["top_channels"].select("channel_id", "top_place")
+    leaders = database.tables["leading_channels"].select("channel_id", "top_place")
     return SUBSCRIBER_COUNTS.read(database.tables).join(leaders, "channel_id", "left")
 
 

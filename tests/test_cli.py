@@ -11,6 +11,7 @@ def test_options_are_parsed_by_their_types():
         return build_parser().parse_args(arguments)
 
     assert parse("old_messages", "data", "--as-of", "2025-01-31").as_of == date(2025, 1, 31)
+    assert date.today() <= parse("old_messages", "data", "--as-of", "today").as_of
     assert parse("old_messages", "data").months == 6
     assert parse("user_subscriptions", "data", "--username", "42").username == "42"
     assert parse("table_scan", "data", "--columns", '["chat_id"]').columns == ["chat_id"]

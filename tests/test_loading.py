@@ -55,8 +55,8 @@ def test_a_stopped_load_is_judged_anew_if_the_tables_changed(spark, tmp_path, ta
     stopped.write(stopped.judge(), ["games"])
 
     Database(spark, target).write(games=spark.sql("SELECT 1L AS game_id, 'faster' AS game_name, 'RPG' AS genre"))
-    tables = BatchLoad(Database(spark, target), offered, "nightly").run()
-    assert bag(tables["games"]) == bag([(1, "faster", "RPG")])
+    assert bag(BatchLoad(Database(spark, target), offered, "nightly").run()) == bag([(1, 1, 1, "invalid", 0)])
+    assert bag(read_tables(spark, target)["games"]) == bag([(1, "faster", "RPG")])
 
 
 def test_quarantine_takes_exactly_the_bad_rows(spark, data_dir, target):

@@ -78,6 +78,15 @@ def test_a_crash_next_to_the_commit_neither_loses_nor_doubles_rows(spark, inbox,
     assert_matches_plain_sql(job(spark, inbox.folder, target=target), job, inbox.source)
 
 
+def test_totals_stay_right_beside_an_ingest_into_the_same_database(spark, inbox, target):
+    inbox.deliver(0)
+    streaming_channel_message_counts(spark, inbox.folder, target=target)
+    inbox.deliver(1, 2)
+    streaming_message_ingest(spark, inbox.folder, target=target)
+    totals = streaming_channel_message_counts(spark, inbox.folder, target=target)
+    assert_matches_plain_sql(totals, streaming_channel_message_counts, inbox.source)
+
+
 def test_ingest_fills_the_messages_and_the_quarantine(spark, awkward_dir, target):
     streaming_message_ingest(spark, awkward_dir, target=target)
     _, outcomes = run_plain_sql(streaming_message_ingest, awkward_dir)

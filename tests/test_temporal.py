@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from castline.operators.temporal import as_of_join, foremost_periods
 from tests.support import bag, frame
 
@@ -29,7 +31,9 @@ def test_each_instant_belongs_to_the_latest_started_period_that_covers_it(spread
     )
 
 
-def test_a_version_applies_from_its_own_instant_and_the_highest_id_wins(spark):
+@pytest.mark.parametrize("short_history", [2, 3])
+def test_a_version_applies_from_its_own_instant_and_the_highest_id_wins(spark, monkeypatch, short_history):
+    monkeypatch.setattr("castline.operators.temporal.SHORT_HISTORY", short_history)
     states = [("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 2, 9, "y"), (None, 0, 0, "z")]
     versions = frame(spark, "key string, since bigint, id bigint, state string", states)
     events = frame(
