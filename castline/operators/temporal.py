@@ -1,4 +1,4 @@
-"""Joins and groupings along time. None of them pairs up the rows of a key, so a busy key costs n log n, not n²."""
+"""Joins and groupings along time. None of them compares all rows of a key with each other."""
 
 from __future__ import annotations
 
@@ -56,6 +56,23 @@ def as_of_join(
     return filled.filter("_is_event").drop("_is_event", "_version")
 
 
+def followed_within(
+    earlier: DataFrame, later: DataFrame, on: Sequence[str], times: tuple[str, str], minutes: int
+) -> DataFrame:
+    """Pair rows of equal `on` where the second of `times` lies 0 to `minutes` after the first, both included.
+
+    A time slot joins the key, so a row meets only those of its own and the next slot, however busy its key is.
+    """
+    first, second = times
+    first_slot, second_slot = (F.floor(minute_number(time) / minutes) for time in times)
+    return (
+        earlier.withColumn("_slot", F.explode(F.array(first_slot, first_slot + 1)))
+        .join(later.withColumn("_slot", second_slot), [*on, "_slot"])
+        .filter(f"{second} BETWEEN {first} AND {first} + INTERVAL {minutes:d} MINUTES")
+        .drop("_slot")
+    )
+
+
 def overlapping_periods(periods: DataFrame, by: Sequence[str], key: str, start: str, end: str) -> DataFrame:
     """Keep the periods that share some time with another one of their group. Touching is not sharing."""
     neighbours = with_running(

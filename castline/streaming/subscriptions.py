@@ -1,17 +1,15 @@
-"""Live figures from the feed of subscription changes."""
+"""Live subscription counts under a feed of inserts, updates and deletions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.times import minute_number
 from castline.operators.combining import touched_by
 from castline.plans.maintenance.subscriptions import deciding_changes
-from castline.sources.database import Change, Database, read_tables, working_copy
+from castline.sources.database import Change, working_copy
 from castline.sources.feeds import Pace, read_feed
 from castline.sources.scratch import held
-from castline.streaming.deduplication import first_arrivals
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
 
@@ -29,12 +27,6 @@ SUBSCRIBER_COUNTS = LiveTable(
     "subscriber_counts", key=("channel_id",), schema="channel_id bigint, subscriber_count bigint, net_change bigint"
 )
 
-MATCHES = "chat_after_subscribing"
-MATCHES_SCHEMA = (
-    "change_id bigint, message_id bigint, user_id bigint, channel_id bigint, "
-    "subscribed_at timestamp_ntz, sent_at timestamp_ntz"
-)
-
 
 def _moves(latest: DataFrame, placements: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes of a batch that outrank what is known of their subscription, as new placements."""
@@ -108,50 +100,3 @@ def streaming_subscriber_counts(
     run_stream(changes, database, SUBSCRIBER_COUNTS.name, apply_changes, pace)
     leaders = database.tables["leading_channels"].select("channel_id", "top_place")
     return SUBSCRIBER_COUNTS.read(database.tables).join(leaders, "channel_id", "left")
-
-
-def streaming_chat_after_subscribing(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    within_minutes: int = 60,
-    max_lateness: str | None = None,
-    target: str | None = None,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Each new subscription with the messages that the user wrote in that channel soon after.
-
-    The matches are appended to `chat_after_subscribing`. Either side may arrive first. A time slot is part of the join
-    key, so a subscription meets only the messages of its own and the next slot, however busy the user is.
-    """
-
-    def slot_start(time: str) -> Column:
-        return F.floor(minute_number(time) / within_minutes) * within_minutes
-
-    def once_per_slot(rows: DataFrame) -> DataFrame:
-        return first_arrivals(rows, F.col("slot"), max_lateness).drop("slot")
-
-    own_slot = slot_start("subscribed_at")
-    subscriptions = (
-        read_feed(spark, data_dir, "subscription_changes", pace)
-        .filter("NOT is_deleted AND changed_at = subscription_date")
-        .selectExpr("change_id", "user_id", "channel_id", "changed_at AS subscribed_at")
-        .dropna()
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot + within_minutes)))
-    )
-    messages = (
-        read_feed(spark, data_dir, "message_feed", pace)
-        .dropna(subset=["user_id", "timestamp"])
-        .join(read_tables(spark, data_dir)["chats"], "chat_id")
-        .selectExpr("message_id", "user_id", "channel_id", "timestamp AS sent_at")
-        .withColumn("slot", slot_start("sent_at"))
-    )
-    matches = (
-        once_per_slot(subscriptions)
-        .join(once_per_slot(messages), ["event_time", "user_id", "channel_id"])
-        .filter(f"sent_at BETWEEN subscribed_at AND subscribed_at + INTERVAL {within_minutes:d} MINUTES")
-        .select("change_id", "message_id", "user_id", "channel_id", "subscribed_at", "sent_at")
-    )
-    database = Database(spark, target)
-    run_stream(matches, database, MATCHES, lambda batch, change: change.append(MATCHES, batch), pace)
-    return database.tables.or_empty(MATCHES, MATCHES_SCHEMA)
