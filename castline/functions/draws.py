@@ -34,9 +34,9 @@ class Draws:
         return replace(self, key=key)
 
     def bits_sql(self, label: str) -> str:
-        """SQL for 64 random bits."""
-        inputs = [f"{self.seed:d}L", sql_string(f"{self.scope}/{label}"), *self.key]
-        return f"xxhash64({', '.join(inputs)})"
+        """SQL for 64 random bits. The inner hash is a constant, which Spark computes once."""
+        stream = f"xxhash64({self.seed:d}L, {sql_string(f'{self.scope}/{label}')})"
+        return f"xxhash64({', '.join([stream, *self.key])})"
 
     def below_sql(self, label: str, bound: int) -> str:
         """SQL for a whole number from 0 to `bound - 1`."""

@@ -19,9 +19,10 @@ from castline.functions.draws import Draws
 from castline.functions.times import midnight
 from castline.model import Table
 from castline.operators.inserts import conform
-from castline.operators.sampling import KeyPool, exact_sample, fan_out, permuted, unique_pairs, with_random_parent
+from castline.operators.sampling import KeyPool, exact_sample, fan_out, permute, unique_pairs, with_random_parent
 from castline.operators.uniqueness import make_unique
 from castline.session import row_range
+from castline.sources.scratch import materialize
 
 # The genres of the game catalogue.
 GENRES = ("Action", "Adventure", "Puzzle", "RPG", "Strategy")
@@ -222,12 +223,12 @@ class VariedBuilder(Builder):
 
     def channels(self, users: KeyPool, existing: DataFrame | None = None) -> DataFrame:
         draws = self._draws(model.CHANNELS)
-        owners = users.positions.withColumn("position", permuted("position", users.size, draws.per()))
+        owners = permute(users.positions, "position", users.size, draws.per())
         named = self._keyed(owners, model.CHANNELS, "position").select(
             "channel_id", "user_id", filler.company(draws, "name").alias("channel_name")
         )
         return _finish(
-            make_unique(named, "channel_name", "channel_id", existing, separator=" "),
+            make_unique(materialize(named), "channel_name", "channel_id", existing, separator=" "),
             model.CHANNELS,
             channel_description=filler.sentence(draws, "description", 8, 16),
         )

@@ -58,20 +58,23 @@ class KeyPool:
         return rows.withColumn("_position", position).drop(self.key).join(keys, "_position", "left").drop("_position")
 
 
-def permuted(position: str, size: int, draws: Draws) -> Column:
-    """Map positions 0 to `size - 1` one to one onto themselves, differently for each key of `draws`.
+def permute(rows: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:
+    """Map the positions 0 to `size - 1` in `column` one to one onto themselves, differently for each key of `draws`.
 
     The positions are laid out as a near-square grid. Each step slides every grid row by its own random amount,
     transposes the grid and rotates all positions, which also mixes in the few that lie beyond the grid.
     """
     height = isqrt(max(size, 1))
     width = max(size, 1) // height
-    salt = f"shiftright({draws.bits_sql('permutation')}, 1)"
-    transposed = f"(x + pmod(xxhash64(salt, x DIV {width}), {width}L)) % {width} * {height} + x DIV {width}"
-    step = f"(if(x < {height * width}, {transposed}, x) + pmod(xxhash64(salt), {size}L)) % {size}"
-    return F.expr(
-        f"aggregate(sequence({salt}, {salt} + {_PERMUTATION_STEPS - 1}), bigint({position}), (x, salt) -> {step})"
-    )
+    grid_row = f"{column} DIV {width}"
+    for step in range(_PERMUTATION_STEPS):
+        slide = draws.per(*draws.key, grid_row).below_sql(f"slide {step}", width)
+        transposed = f"({column} + {slide}) % {width} * {height} + {grid_row}"
+        rotation = draws.below_sql(f"rotation {step}", size)
+        moved = f"(if({column} < {height * width}, {transposed}, {column}) + {rotation}) % {size}"
+        rows = rows.withColumn(column, F.expr(moved))
+    # No filter is pushed through `explode`. One that reached the steps would hold exponentially many copies of them.
+    return rows.withColumn(column, F.expr(f"explode(array({column}))"))
 
 
 def shuffled(rows: DataFrame, key: str, draws: Draws, name: str = "position") -> DataFrame:
@@ -95,12 +98,11 @@ def with_random_parent(rows: DataFrame, key: str, parents: KeyPool, draws: Draws
 
 def _first_pairs(left: KeyPool, right: KeyPool, count: int, draws: Draws) -> DataFrame:
     """The first `count` of all pairs in a random order. Each step moves one side as a function of the other."""
-    cells = (
-        row_range(left.spark, count)
-        .selectExpr("id + 1 AS pair_no", f"id % {left.size} AS _left", f"id DIV {left.size} AS _right")
-        .withColumn("_left", permuted("_left", left.size, draws.within("left").per("_right")))
-        .withColumn("_right", permuted("_right", right.size, draws.within("right").per("_left")))
+    cells = row_range(left.spark, count).selectExpr(
+        "id + 1 AS pair_no", f"id % {left.size} AS _left", f"id DIV {left.size} AS _right"
     )
+    cells = permute(cells, "_left", left.size, draws.within("left").per("_right"))
+    cells = permute(cells, "_right", right.size, draws.within("right").per("_left"))
     turned = F.expr(f"(_left + {draws.per('_right').below_sql('turn', left.size)}) % {left.size}")
     return right.pick(left.pick(cells, turned), F.col("_right")).select("pair_no", left.key, right.key)
 
@@ -141,8 +143,10 @@ def fan_out(
         running_total(sized, ["position"], "_size", "_total").filter(f"_total - _size < {budget:d}"),
         pairs="coalesce(max(_total), 0)",
     )
-    seats = served.repartition(shuffle_partitions(parents.spark), parents.key).selectExpr(
-        parents.key, "_total - _size AS _before", "explode(sequence(0, _size - 1)) AS _seat"
+    seats = (
+        served.repartition(shuffle_partitions(parents.spark), parents.key)
+        .selectExpr(parents.key, "_total - _size AS _before", "explode(sequence(0, _size - 1)) AS _seat")
+        .withColumn("pair_no", F.expr("_before + _seat + 1"))
     )
-    seated = members.pick(seats, permuted("_seat", members.size, draws.per(parents.key)))
-    return seated.selectExpr("_before + _seat + 1 AS pair_no", parents.key, members.key), measured["pairs"]
+    seated = members.pick(permute(seats, "_seat", members.size, draws.per(parents.key)), F.col("_seat"))
+    return seated.select("pair_no", parents.key, members.key), measured["pairs"]

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from castline.functions.times import minute_number
 from castline.operators.combining import join_totals
 from castline.operators.ordering import Running, number_rows, with_running
-from castline.operators.ranking import top_per_group
-from castline.sources.scratch import materialize_counted, materialize_measured
+from castline.sources.scratch import materialize, materialize_measured
 
 # The most versions of one key that are packed into a single row.
 SHORT_HISTORY = 32
@@ -42,14 +41,10 @@ def as_of_join(
         "false AS _is_event",
         f"struct({', '.join([*version_order, *payload])}) AS _version",
     )
-    # One version beyond the limit is enough to tell that a history is too long.
-    leading = top_per_group(marks, on, [time, event_id], SHORT_HISTORY + 1)
-    histories, too_long = materialize_counted(
-        leading.groupBy(*on).agg(F.expr("collect_list(_version) AS _history")), f"size(_history) > {SHORT_HISTORY}"
-    )
-    if not too_long:
+    if marks.groupBy(*on).count().filter(f"count > {SHORT_HISTORY}").isEmpty():
+        histories = marks.groupBy(*on).agg(F.expr("collect_list(_version) AS _history"))
         latest = F.expr(f"array_max(filter(_history, version -> version.{version_order[0]} <= {time}))")
-        return events.join(histories, list(on), "left").withColumn(name, latest).select(*events.columns, name)
+        return join_totals(events, histories, list(on), "left").select(*events.columns, latest.alias(name))
 
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     filled = with_running(timeline, on, [time, "_is_event", event_id], **{name: Running("max", "_version")})
@@ -106,12 +101,14 @@ def foremost_periods(periods: DataFrame, by: Sequence[str], key: str, start: str
         ranges.selectExpr("*", levels)
         .selectExpr("*", "shiftright(opens - 1, level) + 1 AS low", "shiftright(closes, level) - 1 AS high")
         .filter("low <= high")
-        .selectExpr("level", "explode(array(low, high)) AS block", "opens", key)
+        # A block whose sibling is covered too is left to the next level.
+        .selectExpr("*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 0, high, NULL))) AS block")
+        .filter("block IS NOT NULL")
         .groupBy("level", "block")
         .agg(F.expr("max(opens) AS opens"), F.expr(f"max_by({key}, opens) AS {key}"))
     )
     around = steps.selectExpr(*by, "since", "step", levels).selectExpr("*", "shiftright(step, level) AS block")
-    return (
+    return materialize(
         join_totals(around, blocks, ["level", "block"], "left")
         .groupBy(*by, "since", "step")
         .agg(F.expr(f"max_by({key}, opens) AS {key}"))

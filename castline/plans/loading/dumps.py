@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castline.model import TABLES, Field, Table
 from castline.operators.combining import union_all
 from castline.session import concurrently
 from castline.sources.database import read_tables
 from castline.sources.delimited import read_delimited, write_delimited
-from castline.sources.scratch import new_output_folder
+from castline.sources.scratch import materialize_measured, new_output_folder
 
 
 def dump_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -24,31 +25,66 @@ def restore_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_delimited(spark, table, f"{folder}/{name}") for name, table in TABLES.items()}
 
 
-def _counts_sql(field: Field) -> str:
-    characters = f"coalesce(sum(length({field.name})), 0)" if field.type == "string" else "bigint(NULL)"
-    return f"""struct(
-        '{field.name}' AS column_name,
-        count(*) AS row_count,
-        count(*) - count({field.name}) AS null_count,
-        count(DISTINCT {field.name}) AS distinct_count,
-        {characters} AS total_chars
-    )"""
+def compare_restored(original: DataFrame, restored: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `restored`, and count the original rows that have no identical row in it.
 
+    Comparing rows shuffles both tables whole, so it is done only if their order-free checksums differ.
+    """
+    # A hash passes over nulls, so it is also told where they are.
+    cells = ", ".join(f"{column} IS NULL, {column}" for column in original.columns)
+    checksum = f"sum(CAST(xxhash64({cells}) AS decimal(28, 0)))"
+    restored, measured = materialize_measured(restored, checksum=checksum)
+    is_same = original.selectExpr(checksum).first()[0] == measured["checksum"]
+    return restored, 0 if is_same else original.exceptAll(restored).count()
 
-def _profile(table: Table, rows: DataFrame) -> DataFrame:
-    """One row of counts per column, from a single scan."""
-    counted = rows.selectExpr(f"array({', '.join(map(_counts_sql, table.fields))}) AS columns")
-    return counted.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+
+def _cell_sql(field: Field) -> str:
+    """A value as a number and a text, of which one is null. Numbers are far cheaper to tell apart."""
+    if field.type == "string":
+        return f"bigint(NULL), {field.name}"
+    if field.type == "timestamp_ntz":
+        return f"bigint(CAST({field.name} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000), string(NULL)"
+    return f"bigint({field.name}), string(NULL)"
+
+
+def _profile(tables: Mapping[str, DataFrame], columns: list[tuple[Table, Field]]) -> DataFrame:
+    """Counts for each column that has rows, identified by its `position` in `columns`."""
+
+    def cells(table: Table) -> DataFrame:
+        values = ", ".join(f"{columns.index((table, field))}, {_cell_sql(field)}" for field in table.fields)
+        return tables[table.name].selectExpr(f"stack({len(table.fields)}, {values}) AS (position, number, text)")
+
+    return (
+        union_all(map(cells, TABLES.values()))
+        .groupBy("number", "text", "position")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE number IS NULL AND text IS NULL) AS null_count"),
+            F.expr("count(number) + count(text) AS distinct_count"),
+            F.expr("sum(count * length(text)) AS total_chars"),
+        )
+    )
 
 
 def dump_and_restore_tables(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Dump all tables as text, read them back, and profile each restored column and count the altered rows."""
     tables, folder = read_tables(spark, data_dir), target or new_output_folder(spark)
     dump_tables(spark, tables, folder)
-    restored = restore_tables(spark, folder)
-    profiles = union_all(_profile(table, restored[name]) for name, table in TABLES.items())
-    changed = union_all(
-        tables[name].exceptAll(restored[name]).selectExpr(f"'{name}' AS table_name", "count(*) AS changed_rows")
-        for name in TABLES
+    parsed = restore_tables(spark, folder)
+    compared = concurrently(spark, lambda name: compare_restored(tables[name], parsed[name]), TABLES)
+    restored, changed = (dict(zip(TABLES, part, strict=True)) for part in zip(*compared, strict=True))
+
+    columns = [(table, field) for table in TABLES.values() for field in table.fields]
+    described = ", ".join(
+        f"({position}, '{table.name}', '{field.name}', {field.type == 'string'}, {changed[table.name]}L)"
+        for position, (table, field) in enumerate(columns)
+    )
+    return (
+        spark.sql(f"VALUES {described} AS columns (position, table_name, column_name, is_text, changed_rows)")
+        .join(_profile(restored, columns), "position", "left")
+        .fillna(0)
+        .withColumn("total_chars", F.expr("if(is_text, total_chars, NULL)"))
+        .select("table_name", "column_name", "row_count", "null_count", "distinct_count", "total_chars", "changed_rows")
     )
-    return profiles.join(changed, "table_name")

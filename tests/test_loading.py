@@ -6,7 +6,7 @@ import pytest
 
 from castline.model import TABLES
 from castline.plans.loading.batches import BatchLoad, resume_interrupted_load, validated_load
-from castline.plans.loading.dumps import dump_and_restore_tables, restore_tables
+from castline.plans.loading.dumps import compare_restored, dump_and_restore_tables, restore_tables
 from castline.plans.loading.inserts import insert_ignore_conflicts
 from castline.plans.loading.quarantine import load_with_quarantine
 from castline.plans.loading.signups import make_values_unique, register_signups
@@ -14,7 +14,7 @@ from castline.plans.loading.tables import reset_database, table_reset
 from castline.plans.quality.rules import audit_stored_tables
 from castline.sources.database import Database, read_tables, working_copy
 from tests import row_by_row
-from tests.support import at, bag, stored, write_tables
+from tests.support import at, bag, frame, stored, write_tables
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -116,6 +116,12 @@ def test_a_dump_keeps_every_value(spark, awkward_dir, target):
         assert bag(restored) == bag(stored(awkward_dir, name))
 
 
+def test_rows_that_a_dump_altered_are_counted(spark):
+    original = frame(spark, "left string, right string", [("a", None), ("b", "b"), ("b", "b")])
+    shifted = frame(spark, "left string, right string", [(None, "a"), ("b", "b"), ("b", "b")])
+    assert [compare_restored(original, restored)[1] for restored in (original, shifted, original.limit(1))] == [0, 1, 2]
+
+
 def test_a_reset_needs_no_tables_and_can_be_repeated(spark, tmp_path, target):
     expected = [
         (name, ",".join(table.columns), 0, 0, *[1 if table.serial_key else None] * 2) for name, table in TABLES.items()

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 
 from castline.functions.draws import Draws
 from castline.operators import sampling
-from castline.operators.sampling import KeyPool, exact_sample, fan_out, permuted, unique_pairs
+from castline.operators.sampling import KeyPool, exact_sample, fan_out, permute, unique_pairs
 from castline.plans.seeding import samples
 from tests.support import assert_even_over, assert_share, bag, frame, ids, stored
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 64, 1_013])
 def test_a_permutation_hits_every_position_once(spark, size):
-    mapped = spark.range(size).select(permuted("id", size, Draws(1)))
+    mapped = permute(spark.range(size), "id", size, Draws(1))
     assert sorted(position for (position,) in mapped.collect()) == list(range(size))
 
 
 @pytest.mark.parametrize("size", [60, 2_000])
 def test_permutations_scatter_like_true_shuffles(spark, size):
     trials = spark.range(400 * size).selectExpr(f"id DIV {size} AS trial", f"id % {size} AS place")
-    moved = trials.withColumn("moved_to", permuted("place", size, Draws(1).per("trial")))
+    moved = permute(trials.selectExpr("*", "place AS moved_to"), "moved_to", size, Draws(1).per("trial"))
     correlations = moved.groupBy("trial").agg(F.corr("place", "moved_to")).collect()
     assert 0.7 < pvariance([value for _, value in correlations], mu=0) * (size - 1) < 1.35
 
