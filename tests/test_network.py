@@ -59,7 +59,8 @@ def test_a_very_long_chain_is_one_component(spark):
     assert bag(components) == bag([*((node, 0, 2_000) for node in range(2_000)), (-1, -2, 2), (-2, -2, 2)])
 
 
-def test_a_search_follows_a_ring_to_its_end_once(spark):
+def test_a_search_follows_a_ring_to_its_end_once(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_HOPS_PER_REWRITE", 4)
     ring = [*pairwise(range(11)), (10, 0), *((node, 1) for node in range(2, 11))]
     reached = breadth_first(frame(spark, "node bigint", [(0,), (0,)]), frame(spark, EDGES, ring))
     assert bag(reached) == bag([(0, 0, None), *((node, node, node - 1) for node in range(1, 11))])
