@@ -34,7 +34,6 @@ class _Adjacency:
     """
 
     edges: DataFrame
-    """Also has `degree`, the number of edges of the same source."""
     hubs: DataFrame | None
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -58,13 +57,13 @@ def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
         largest="coalesce(max(degree), 0)",
     )
     lane_size = max(measured["total"] // (LANES_PER_TASK * tasks), LEAST_HUB_EDGES)
-    edges, hubs, key = edges.join(degrees, "source"), None, ["source"]
+    hubs, key = None, ["source"]
     if measured["largest"] > lane_size:
         # There are at most `LANES_PER_TASK` hubs per task, however large the graph is.
-        lanes = f"ceil(degree / {lane_size})"
-        hubs = materialize(degrees.selectExpr("source", f"{lanes} AS lanes").filter("lanes > 1"))
+        hubs = materialize(degrees.selectExpr("source", f"ceil(degree / {lane_size}) AS lanes").filter("lanes > 1"))
+        lane = F.expr("pmod(xxhash64(target), coalesce(lanes, 1))")
+        edges = edges.join(F.broadcast(hubs), "source", "left").withColumn("lane", lane).drop("lanes")
         key = ["source", "lane"]
-        edges = edges.withColumn("lane", F.expr(f"pmod(xxhash64(target), {lanes})"))
     # Only a cache: partitions that are lost are rebuilt from the written tables.
     edges = edges.repartition(tasks, *key).sortWithinPartitions(key).persist()
     try:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from castline.functions.times import MICROS_PER_DAY, micros_between, month_start
 from castline.operators.ranking import first_per_group, median_per_group, top_per_group
-from castline.sources.database import Snapshot, read_tables
+from castline.sources.database import read_tables
 from castline.sources.scratch import materialize
+from castline.sources.snapshots import Snapshot
 
 
 def _messages_per_author(tables: Snapshot) -> DataFrame:

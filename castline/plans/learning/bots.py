@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
-from castline.sources.database import Snapshot, read_tables
+from castline.sources.database import read_tables
 from castline.sources.scratch import materialize
+from castline.sources.snapshots import Snapshot
 
 # Nobody types this many lines in a minute.
 SUSPICIOUS_PACE = 20
@@ -16,7 +17,7 @@ SUSPICIOUS_PACE = 20
 REPETITION_PRIOR = 20
 
 # Spread is suspicious at this multiple of the channels that 99% of all authors stay within, but not below the least.
-SUSPICIOUS_SPREAD_MULTIPLE = 5
+SUSPICIOUS_SPREAD_MULTIPLE = 3
 LEAST_SUSPICIOUS_SPREAD = 10
 
 

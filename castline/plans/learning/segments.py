@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from castline.defaults import SEED
 from castline.plans.learning.training import feature_vector
-from castline.sources.database import Database, Snapshot, read_tables
+from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize, materialize_counted
+from castline.sources.snapshots import Snapshot
 
 COUNTS = ["message_count", "subscription_count", "stream_count"]
 POINT = [f"log1p({count})" for count in COUNTS]

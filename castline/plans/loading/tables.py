@@ -10,7 +10,8 @@ from castline.model import TABLES, generations
 from castline.operators.inserts import conform, key_ranges, with_serial_keys
 from castline.operators.offers import offered_to, prepare
 from castline.session import concurrently
-from castline.sources.database import Change, Database, Snapshot, read_tables, working_copy
+from castline.sources.database import Change, Database, read_tables, working_copy
+from castline.sources.snapshots import Snapshot
 
 
 def drop_tables(change: Change, names: Iterable[str] = tuple(TABLES)) -> None:

@@ -15,7 +15,8 @@ from castline.operators.constraints import missing_parents
 from castline.operators.deletes import delete_where_allowed, delete_with_dependents
 from castline.operators.inserts import key_ranges
 from castline.session import concurrently
-from castline.sources.database import Snapshot, working_copy
+from castline.sources.database import working_copy
+from castline.sources.snapshots import Snapshot
 
 
 def delete_cascade(

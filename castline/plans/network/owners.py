@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.operators.graphs import breadth_first, connected_components, page_rank
-from castline.sources.database import Snapshot, read_tables
+from castline.sources.database import read_tables
+from castline.sources.snapshots import Snapshot
 
 
 def _owned_channels(tables: Snapshot) -> DataFrame:

@@ -15,7 +15,8 @@ from castline.operators import constraints
 from castline.operators.combining import union_all
 from castline.operators.inserts import without_excess_spaces
 from castline.operators.offers import offered_to
-from castline.sources.database import Snapshot, read_tables
+from castline.sources.database import read_tables
+from castline.sources.snapshots import Snapshot
 
 
 def _pooled(tables: Snapshot, table: Table) -> DataFrame:

@@ -18,7 +18,8 @@ from castline.operators.inserts import key_ranges, row_counts
 from castline.plans.loading.tables import drop_tables
 from castline.plans.seeding.samples import key_pools
 from castline.session import concurrently
-from castline.sources.database import Change, Database, Snapshot, read_tables
+from castline.sources.database import Change, Database, read_tables
+from castline.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 

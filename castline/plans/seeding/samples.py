@@ -11,7 +11,8 @@ from castline.operators.builders import FEWEST_FOLLOWERS, LINKED_GAMES, LINKED_S
 from castline.operators.combining import union_all
 from castline.operators.sampling import KeyPool, exact_sample, fan_out, shuffled, unique_pairs, with_random_parent
 from castline.session import concurrently
-from castline.sources.database import Snapshot, read_tables
+from castline.sources.database import read_tables
+from castline.sources.snapshots import Snapshot
 
 
 def key_pools(tables: Snapshot, *names: str) -> list[KeyPool]:

@@ -12,12 +12,10 @@ rewritten from itself. Nothing is ever deleted here. A database takes one writer
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +24,9 @@ from castline.model import SCHEMAS, TABLES
 from castline.session import concurrently
 from castline.sources.folders import Folder
 from castline.sources.scratch import new_output_folder
+from castline.sources.snapshots import CatalogTables, Snapshot, TableFiles
+
+CATALOG = "catalog:"
 
 # This many appends are rewritten as one part, this many such parts again as one, and so on. A table that a stream
 # appends to for years thus keeps few folders, and each row is rewritten only a few times.
@@ -36,61 +37,6 @@ class ConcurrentChangeError(RuntimeError):
     """Another writer published after this change began, so nothing of it was published."""
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Where the rows of a table lie, and their schema."""
-
-    schema: str
-    folders: list[str]
-    partition_by: list[str] = field(default_factory=list)
-    appends: int = 0
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema)
-        if not self.partition_by:
-            return reader.parquet(*self.folders)
-        # Spark discovers partitions under one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.parquet, self.folders))
-
-
-class Snapshot(Mapping[str, DataFrame]):
-    """Tables by name, as they were at one moment. Schemas are declared, never inferred."""
-
-    def __init__(self, spark: SparkSession, files: Mapping[str, TableFiles]):
-        self.spark = spark
-        self.files = dict(files)
-        self._frames: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self.files[name].read(self.spark)
-        return self._frames[name]
-
-    def __contains__(self, name: object) -> bool:
-        return name in self.files
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self.files)
-
-    def __len__(self) -> int:
-        return len(self.files)
-
-    def or_empty(self, name: str, schema: str) -> DataFrame:
-        """The table, or no rows of `schema` if it does not exist."""
-        if self.exists(name):
-            return self[name]
-        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
-
-    def exists(self, name: str) -> bool:
-        """Whether the table's files are there."""
-        return name in self and Folder(self.spark, self.files[name].folders[0]).exists()
-
-    def identity(self, name: str) -> str:
-        """A short name for the table's present files. It changes when they are replaced or added to."""
-        stamps = " ".join(Folder(self.spark, path).stamp() for path in self.files[name].folders)
-        return f"{name}-{hashlib.sha256(stamps.encode()).hexdigest()[:16]}"
-
-
 class Database:
     """The tables published under `root`, or under a new shared folder if no root is given."""
 
@@ -213,7 +159,12 @@ class Change:
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Snapshot:
-    """Open the tables of a folder. Each is a published table or else lies at `<name>.parquet`."""
+    """Open the tables of a folder. Each is a published table or else lies at `<name>.parquet`.
+
+    In place of a folder, `catalog:<namespace>` names tables in Spark's catalog, and `catalog:` the session's views.
+    """
+    if str(data_dir).startswith(CATALOG):
+        return CatalogTables(spark, data_dir.removeprefix(CATALOG))
     plain = {name: TableFiles(schema, [f"{data_dir}/{name}.parquet"]) for name, schema in SCHEMAS.items()}
     return Snapshot(spark, plain | Database(spark, data_dir).tables.files)
 
@@ -223,15 +174,18 @@ def working_copy(
 ) -> Database:
     """Open the database at `target`, starting those of the named tables that it lacks from `data_dir`.
 
-    The copy shares the input's files, so it costs nothing however large they are. The input never changes.
+    The copy shares the input's files, so it costs nothing however large they are. Only catalog tables, which others
+    may alter, are really copied. The input never changes.
     """
-    database = Database(spark, target)
-    missing = [name for name in names if name not in database.tables]
+    database, source = Database(spark, target), read_tables(spark, data_dir)
+    missing = [name for name in names if name not in database.tables and source.exists(name)]
     if missing:
-        source = read_tables(spark, data_dir)
         change = database.change()
         for name in missing:
-            change.link(name, source.files[name])
+            if name in source.files:
+                change.link(name, source.files[name])
+            else:
+                change.replace(name, source[name])
         change.commit()
     return database
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.operators.ranking import first_per_group
-from castline.sources.database import Change, Snapshot
+from castline.sources.database import Change
+from castline.sources.snapshots import Snapshot
 
 
 @dataclass(frozen=True)

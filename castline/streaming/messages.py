@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from castline.functions.times import minute_number
 from castline.model import MESSAGES
 from castline.operators.combining import join_totals, touched_by
-from castline.sources.database import Change, Snapshot, working_copy
+from castline.sources.database import Change, working_copy
 from castline.sources.feeds import Pace, read_feed
 from castline.sources.scratch import held
+from castline.sources.snapshots import Snapshot
 from castline.streaming.deduplication import first_arrivals
 from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream

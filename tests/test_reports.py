@@ -111,3 +111,4 @@ def test_parameters_of_an_unknown_report_are_refused(spark, data_dir):
 def test_tables_can_be_queried_in_sql(spark, data_dir):
     register_views(spark, data_dir)
     assert spark.sql("SELECT count(*) FROM channels JOIN chats USING (channel_id)").first()[0] == 3
+    assert bag(standard.top_channels(spark, "catalog:", count=1)) == bag([("Alpha", 3)])

@@ -52,6 +52,25 @@ def test_a_working_copy_leaves_its_input_alone(spark, awkward_dir, target):
     assert {path: path.stat().st_mtime_ns for path in Path(awkward_dir).iterdir()} == before
 
 
+def test_a_mistyped_input_does_not_spoil_the_target(spark, awkward_dir, target):
+    with pytest.raises(KeyError, match="no table games"):
+        working_copy(spark, f"{awkward_dir}-typo", target).tables["games"].count()
+    assert not working_copy(spark, awkward_dir, target).tables["games"].isEmpty()
+
+
+def test_catalog_tables_are_cast_to_their_schema_and_copied(spark, target):
+    session = spark.newSession()
+    session.sql("SELECT 'RPG' AS Genre, 7 AS Game_ID, 'Go' AS Game_Name, 0 AS surplus").createTempView("games")
+    source = read_tables(session, "catalog:")
+    assert source["games"].dtypes == [("game_id", "bigint"), ("game_name", "string"), ("genre", "string")]
+
+    identity = source.identity("games")
+    copy = working_copy(session, "catalog:", target).tables
+    session.sql("SELECT 8 AS game_id, 'Chess' AS game_name, 'Strategy' AS genre").createOrReplaceTempView("games")
+    assert list(copy) == ["games"] and bag(copy["games"]) == bag([(7, "Go", "RPG")])
+    assert source.identity("games") != identity
+
+
 def test_copy_format_escapes_are_understood(spark, tmp_path):
     lines = [("1", "2", r"a\tb\nc\\n", "t"), ("2", "2", r"\N", "f"), ("3", "2", r"\\N", r"\N"), ("4", "2", "", "t")]
     (tmp_path / "chats.txt").write_text("".join("\t".join(cells) + "\n" for cells in lines))
