@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The values that the status and level columns may hold, besides null.
 STREAM_STATUSES = ("Active", "Completed")
 SUBSCRIPTION_STATUSES = ("Active", "Inactive")
 SUBSCRIPTION_LEVELS = ("Follower", "Subscriber")

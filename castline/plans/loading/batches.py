@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,24 +42,8 @@ class BatchLoad:
         A batch with a bad row is `invalid`. A valid one is a `conflict` if a lower valid batch claims one of its
         keys or unique values, and `committed` otherwise.
         """
-        keys = KeyUses.of(self._offered, self._database.tables)
-        row = ["row_no", "batch_id", "table_name"]
-        alone = self._offered.select(*row, F.explode(broken_row_rules()).alias("rule"))
-        together = keys.orphans(within=["batch_id"]).unionByName(keys.repeats(within=["batch_id"]))
-        faults = self._record("load_faults", alone.union(together.select(*row, "rule")))
-        tallies = (
-            self._offered.selectExpr("batch_id", "1 AS offered_rows", "0 AS bad_rows", "0 AS clashes")
-            .union(faults.select("batch_id", "row_no").distinct().selectExpr("batch_id", "0", "1", "0"))
-            .union(keys.clashes(ignored=faults).selectExpr("batch_id", "0", "0", "clashes"))
-        )
-        outcome = "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clashes > 0 THEN 'conflict' ELSE 'committed' END"
-        batches = (
-            tallies.groupBy("batch_id")
-            .agg(*(F.expr(f"sum({tally}) AS {tally}") for tally in ("offered_rows", "bad_rows", "clashes")))
-            .selectExpr("batch_id", "offered_rows", "bad_rows", f"{outcome} AS outcome")
-            .selectExpr("*", "if(outcome = 'committed', offered_rows, 0) AS written_rows")
-        )
-        return self._record("load_batches", batches)
+        faults = self._record("load_faults", self._faults)
+        return self._record("load_batches", lambda: self._outcomes(faults))
 
     def write(self, batches: DataFrame, names: Iterable[str]) -> None:
         """Write the committed rows of some tables, parents first. Readers do not see them yet."""
@@ -75,8 +60,30 @@ class BatchLoad:
         """Show all that was written at once."""
         self._change.commit()
 
-    def _record(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._change.append(name, rows.withColumn("load_id", F.lit(self._load_id)))
+    def _record(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        return self._change.append(name, lambda: rows().withColumn("load_id", F.lit(self._load_id)))
+
+    @cached_property
+    def _keys(self) -> KeyUses:
+        return KeyUses.of(self._offered, self._database.tables)
+
+    def _faults(self) -> DataFrame:
+        row = ["row_no", "batch_id", "table_name"]
+        alone = self._offered.select(*row, F.explode(broken_row_rules()).alias("rule"))
+        together = self._keys.orphans(within=["batch_id"]).unionByName(self._keys.repeats(within=["batch_id"]))
+        return alone.union(together.select(*row, "rule"))
+
+    def _outcomes(self, faults: DataFrame) -> DataFrame:
+        outcome = "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clashes > 0 THEN 'conflict' ELSE 'committed' END"
+        return (
+            self._offered.selectExpr("batch_id", "1 AS offered_rows", "0 AS bad_rows", "0 AS clashes")
+            .union(faults.select("batch_id", "row_no").distinct().selectExpr("batch_id", "0", "1", "0"))
+            .union(self._keys.clashes(ignored=faults).selectExpr("batch_id", "0", "0", "clashes"))
+            .groupBy("batch_id")
+            .agg(*(F.expr(f"sum({tally}) AS {tally}") for tally in ("offered_rows", "bad_rows", "clashes")))
+            .selectExpr("batch_id", "offered_rows", "bad_rows", f"{outcome} AS outcome")
+            .selectExpr("*", "if(outcome = 'committed', offered_rows, 0) AS written_rows")
+        )
 
 
 def validated_load(

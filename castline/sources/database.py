@@ -32,6 +32,9 @@ CATALOG = "catalog:"
 # appends to for years thus keeps few folders, and each row is rewritten only a few times.
 MERGE_WIDTH = 16
 
+# Rows to write, or a function that makes them. A resumed change does not call it for a write that is done.
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer published after this change began, so nothing of it was published."""
@@ -112,7 +115,7 @@ class Change:
         """Take a table out of the database, if it is there."""
         self._files.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         self._files[name] = self._write(name, rows, partition_by)
         return self._files[name].read(self.spark)
@@ -120,7 +123,7 @@ class Change:
     def append(
         self,
         name: str,
-        rows: DataFrame,
+        rows: Rows,
         partition_by: Sequence[str] = (),
         on_merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
@@ -144,11 +147,12 @@ class Change:
         """Publish all writes at once."""
         return self._database._publish(self.version, self._files, self._applied)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> TableFiles:
+    def _write(self, name: str, rows: Rows, partition_by: Sequence[str]) -> TableFiles:
         self._writes[name] += 1
         step = f"{name}-{self._writes[name]}"
         if self._progress and (done := self._progress.read(step)):
             return TableFiles(**done)
+        rows = rows if isinstance(rows, DataFrame) else rows()
         path = f"{self._root}/{name}/{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         schema = ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)

@@ -47,6 +47,17 @@ def test_an_interrupted_load_is_invisible_and_then_complete(spark, small_dir, ta
     assert len(list(Path(target, "users").iterdir())) == 1, "the restart wrote the users again"
 
 
+def test_a_restart_takes_over_the_verdicts_on_disk(spark, awkward_dir, target, monkeypatch):
+    outcomes, added = row_by_row.batch_load(awkward_dir)
+    offered = read_tables(spark, awkward_dir)["load_rows"]
+    stopped = BatchLoad(working_copy(spark, awkward_dir, target), offered, "nightly")
+    stopped.write(stopped.judge(), list(TABLES)[:-1])
+
+    monkeypatch.delattr("castline.operators.offers.KeyUses.of")
+    assert bag(BatchLoad(Database(spark, target), offered, "nightly").run()) == bag(outcomes)
+    assert_loaded(spark, target, awkward_dir, added)
+
+
 def test_a_stopped_load_is_judged_anew_if_the_tables_changed(spark, tmp_path, target):
     game = {"row_no": 1, "batch_id": 1, "table_name": "games", "game_id": 1, "game_name": "offered"}
     data_dir = write_tables(tmp_path, load_rows=[game])
