@@ -1 +1,4 @@
-"""DataFrame-in, DataFrame-out building blocks. None of them needs a group to fit into one task."""
+"""DataFrame-in, DataFrame-out building blocks. None of them needs a group to fit into one task.
+
+Columns are named by plain SQL identifiers. Names that begin with an underscore are used for intermediate values.
+"""

@@ -36,11 +36,16 @@ def lookup(selected: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
-    An outer join from the batch would shuffle the whole table. This only scans it, as long as the batch is small.
+    An outer or anti join from the batch would shuffle the whole table. This only scans it while the batch is small.
     """
     return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def not_yet_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key a large table lacks."""
+    return batch.join(touched_by(table, batch, key), key, "left_anti")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join an aggregate with one row per key to rows of which a hot key may hold a large share.
 

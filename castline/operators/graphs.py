@@ -18,7 +18,7 @@ from castline.operators.combining import join_totals
 from castline.session import shuffle_partitions
 from castline.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# A node is a hub if its edges would fill more than one part in this many of a task, and are more than the least.
+# A lane holds a fraction of the edges of one task, but no fewer than the least. A node with more edges is a hub.
 LANES_PER_TASK = 4
 LEAST_HUB_EDGES = 10_000
 

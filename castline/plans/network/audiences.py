@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castline.operators.combining import join_totals
 from castline.operators.graphs import bipartite_core, propagate_labels
 from castline.operators.overlap import overlapping_sets, similar_sets
+from castline.operators.ranking import first_per_group
 from castline.sources.database import read_tables
 from castline.sources.scratch import materialize
 
@@ -44,23 +45,32 @@ def core_audience(spark: SparkSession, data_dir: str, *, least_partners: int = 3
     return bipartite_core(pairs, "channel", "user", least_partners).toDF("node_type", "node_id", "core_degree")
 
 
+def _commonest_label(labelled: DataFrame, key: str) -> DataFrame:
+    return first_per_group(labelled.groupBy(key, "label").count(), [key], [F.desc("count"), "label"]).drop("count")
+
+
 def channel_communities(
     spark: SparkSession, data_dir: str, *, max_iterations: int = 20, tolerance: float = 0.005
 ) -> DataFrame:
     """Every channel with its community of channels that share much of their audience.
 
-    Two channels are tied if they share at least two users, as strongly as their audiences are similar. Labels
-    spread along the ties. Weighing by similarity keeps a channel that everyone follows from absorbing the rest. A
-    community is named after its lowest `channel_id`, and a channel without ties is one by itself.
+    Two channels are tied if they share at least two users, as strongly as their audiences are similar. Labels spread
+    along the ties. Weighing by similarity keeps a channel that everyone follows from absorbing the rest. A channel too
+    small for any tie joins the community in which most of its subscribers are at home, or else stays alone. A
+    community is named after its lowest `channel_id`.
     """
     tables = read_tables(spark, data_dir)
-    ties = overlapping_sets(_audiences(tables["subscriptions"])).selectExpr(
+    audiences = _audiences(tables["subscriptions"])
+    ties = overlapping_sets(audiences).selectExpr(
         "set_a AS source", "set_b AS target", f"ceil(jaccard * {WEIGHT_STEPS}) AS weight"
     )
-    labels = propagate_labels(ties, max_iterations, tolerance).toDF("channel_id", "label")
-    members = (
+    tied = propagate_labels(ties, max_iterations, tolerance).toDF("set_id", "label")
+    homes = _commonest_label(audiences.join(tied, "set_id"), "member")
+    untied = _commonest_label(join_totals(audiences.join(tied, "set_id", "left_anti"), homes, "member"), "set_id")
+
+    members = materialize(
         tables["channels"]
-        .join(labels, "channel_id", "left")
+        .join(tied.union(untied).toDF("channel_id", "label"), "channel_id", "left")
         .selectExpr("channel_id", "channel_name", "coalesce(label, channel_id) AS label")
     )
     communities = members.groupBy("label").agg(

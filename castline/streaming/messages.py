@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
 from castline.model import MESSAGES
-from castline.operators.combining import join_totals, touched_by
+from castline.operators.combining import join_totals, not_yet_in, touched_by
 from castline.sources.database import Change, working_copy
 from castline.sources.feeds import Pace, read_feed
 from castline.sources.scratch import held
@@ -71,7 +71,7 @@ def streaming_message_ingest(
         with held(spark, batch.distinct()) as delivered:
             nearby = _in_id_range(delivered)
             seen = tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA).filter(nearby)
-            new = delivered.join(seen, "message_id", "left_anti")
+            new = not_yet_in(seen, delivered, "message_id")
             judged = change.append(DELIVERIES, _with_outcome(new, tables["messages"].filter(nearby), tables))
         change.append("messages", judged.filter("outcome = 'appended'").drop("outcome"))
         rejected = judged.filter("outcome NOT IN ('appended', 'already_stored')")
@@ -124,7 +124,7 @@ def streaming_channel_message_counts(
 
     def add_to_totals(batch: DataFrame, change: Change) -> None:
         with held(spark, batch.select("message_id", "chat_id", "characters")) as delivered:
-            new = delivered.join(stored.filter(_in_id_range(delivered)), "message_id", "left_anti")
+            new = not_yet_in(stored.filter(_in_id_range(delivered)), delivered, "message_id")
             added = _channel_totals(new, chats, are_new=True)
             so_far = CHANNEL_TOTALS.read(change.tables).join(added, "channel_id", "left_semi")
             CHANNEL_TOTALS.upsert(_summed(so_far.unionByName(added)), change)

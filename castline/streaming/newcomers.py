@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.operators.combining import not_yet_in
 from castline.operators.temporal import followed_within
 from castline.sources.database import Change, Database, read_tables
 from castline.sources.feeds import Pace, read_feed
@@ -45,19 +46,14 @@ def _match_arrivals(arrivals: DataFrame, chats: DataFrame, minutes: int, change:
         change.tables.or_empty(name, SCHEMAS[name]).filter(F.col("day").between(first_day, last_day))
         for name in (SEEN_SUBSCRIPTIONS, SEEN_MESSAGES)
     )
+    subscribed = not_yet_in(known_subscriptions, arrivals.dropna(subset="change_id"), "change_id")
     new_subscriptions = change.append(
-        SEEN_SUBSCRIPTIONS,
-        arrivals.dropna(subset="change_id")
-        .join(known_subscriptions, "change_id", "left_anti")
-        .selectExpr("change_id", "user_id", "channel_id", "time AS subscribed_at", "day"),
+        SEEN_SUBSCRIPTIONS, subscribed.selectExpr("change_id", "user_id", "channel_id", "time AS subscribed_at", "day")
     )
+    sent = not_yet_in(known_messages, arrivals.dropna(subset="message_id"), "message_id")
+    in_channels = sent.drop("channel_id").join(chats, "chat_id")
     new_messages = change.append(
-        SEEN_MESSAGES,
-        arrivals.dropna(subset="message_id")
-        .drop("channel_id")
-        .join(known_messages, "message_id", "left_anti")
-        .join(chats, "chat_id")
-        .selectExpr("message_id", "user_id", "channel_id", "time AS sent_at", "day"),
+        SEEN_MESSAGES, in_channels.selectExpr("message_id", "user_id", "channel_id", "time AS sent_at", "day")
     )
 
     def matches(subscriptions: DataFrame, messages: DataFrame) -> DataFrame:

@@ -80,18 +80,19 @@ def test_the_core_is_what_peeling_leaves(spark, data_dir, least):
 
 
 def test_communities_are_found_despite_a_channel_that_everyone_follows(spark, tmp_path):
-    random, hub, unfollowed = Random(2), 99, 100
+    random, hub, unfollowed, tiny = Random(2), 99, 100, 101
     follows = [(user, 10 * (user % 3) + pick) for user in range(150) for pick in random.sample(range(8), 4)]
     follows += [(user, hub) for user in range(150)] + [(user, random.randrange(8)) for user in range(0, 150, 7)]
+    follows.append((1, tiny))
     planted = {10 * group + member: 10 * group for group in range(3) for member in range(8)}
     data_dir = write_tables(
         tmp_path,
-        channels=[(key, f"channel {key}", None, key) for key in (*planted, hub, unfollowed)],
+        channels=[(key, f"channel {key}", None, key) for key in (*planted, hub, unfollowed, tiny)],
         subscriptions=[(key, *pair, at("2024-01-01"), None, None) for key, pair in enumerate(follows)],
     )
     rows = channel_communities(spark, data_dir).collect()
     found = {row.channel_id: row.community_id for row in rows}
-    assert found == planted | {hub: found[hub], unfollowed: unfollowed}
+    assert found == planted | {hub: found[hub], unfollowed: unfollowed, tiny: 10}
     assert all(row.community_size == list(found.values()).count(row.community_id) for row in rows)
 
 
