@@ -66,6 +66,20 @@ def test_a_search_follows_a_ring_to_its_end_once(spark, monkeypatch):
     assert bag(reached) == bag([(0, 0, None), *((node, node, node - 1) for node in range(1, 11))])
 
 
+def test_a_search_survives_losing_all_that_executors_hold_before_every_step(spark, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def after_a_loss(*arguments, step=graphs.materialize_counted):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached)
+        return step(*arguments)
+
+    monkeypatch.setattr(graphs, "materialize_counted", after_a_loss)
+    reached = breadth_first(frame(spark, "node bigint", [(0,)]), frame(spark, EDGES, pairwise(range(3))))
+    assert bag(reached) == bag([(0, 0, None), (1, 1, 0), (2, 2, 1)])
+
+
 @pytest.mark.parametrize("least", [3, 6])
 def test_the_core_is_what_peeling_leaves(spark, data_dir, least):
     pairs = {(("user", row.user_id), ("channel", row.channel_id)) for row in stored(data_dir, "subscriptions")}

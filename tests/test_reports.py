@@ -53,6 +53,7 @@ def data_dir(tmp_path_factory):
         (standard.active_streams, {}, [("s1", 100), ("s3", None)]),
         (standard.active_streams, {"status": "Completed"}, [("s2", 50)]),
         (standard.user_subscriptions, {"username": "bob"}, [("bob", "Beta", at("2024-08-01"))]),
+        # A name that is made up to look like SQL.
         (standard.user_subscriptions, {"username": "' OR true --"}, []),
         (standard.channel_subscriber_counts, {}, [("Alpha", 3), ("Beta", 2)]),
         (standard.channel_total_viewers, {"channel_name": "Alpha"}, [("Alpha", 150)]),

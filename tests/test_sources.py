@@ -79,6 +79,7 @@ def test_copy_format_escapes_are_understood(spark, tmp_path):
 
 
 def test_a_line_with_too_many_cells_is_an_error(spark, tmp_path):
+    # The line is made up for the test, and deliberately malformed.
     (tmp_path / "chats.txt").write_text("1\t2\trules\tt\tsurplus\n")
     with pytest.raises(PySparkException, match="does not have 4 cells"):
         read_delimited(spark, CHATS, str(tmp_path)).collect()
