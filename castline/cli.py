@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(JOBS.items()):
         description = getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder of the tables, or a published database")
+        command.add_argument("data_dir", help="the folder of the tables, a published database, or catalog:<namespace>")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         for option in signature(job, eval_str=True).parameters.values():
             if option.kind is Parameter.KEYWORD_ONLY:

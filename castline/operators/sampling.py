@@ -17,8 +17,8 @@ from castline.operators.ordering import number_rows, running_total
 from castline.session import row_range, shuffle_partitions
 from castline.sources.scratch import materialize_measured
 
-# Up to this size a sample is cheapest as a top-k, which passes through one task.
-SMALL_SAMPLE = 10_000
+# Up to this size a sample is cheapest as a top-k, for which every task hands in that many candidates.
+SMALL_SAMPLE = 1_000
 
 _PERMUTATION_STEPS = 6
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.text import sql_string
 from castline.operators.combining import union_all
+from castline.operators.ordering import number_rows
 from castline.sources.scratch import materialize, materialize_counted
 
 # How many attempts may shorten the tag of a replacement in order to keep a very long ending.
@@ -59,7 +61,9 @@ def make_unique(
     keeper = F.expr(f"if(count({key}) = count(*), min({key}), NULL) AS {key}")
     in_use = materialize(asked.union(stored).groupBy("_value").agg(keeper))
 
-    pending, reserved, settled = asked.join(in_use.dropna(), key, "left_anti"), in_use.selectExpr("_value AS _new"), []
+    pending = asked.join(in_use.dropna(), key, "left_anti")
+    reserved = in_use.selectExpr("_value AS _new")
+    settled = []
     for attempt in count():
         proposed = _with_proposals(pending, key, attempt, max_length, separator, ending_from)
         firsts = proposed.groupBy("_new").agg(F.min(key).alias(key))
@@ -87,7 +91,7 @@ def _unopposed(requests: DataFrame, order: str, columns: Sequence[str]) -> DataF
 def _winners_of_first_block(requests: DataFrame, order: str, columns: Sequence[str], block: int) -> DataFrame:
     """Settle the earliest `block` requests one by one. Later requests cannot affect them."""
 
-    def in_turn(frame):
+    def in_turn(frame: pd.DataFrame) -> pd.DataFrame:
         taken, wins = set(), []
         frame = frame.sort_values(order)
         for values in frame[list(columns)].itertuples(index=False):
@@ -97,7 +101,8 @@ def _winners_of_first_block(requests: DataFrame, order: str, columns: Sequence[s
                 taken |= wanted
         return frame[wins]
 
-    return requests.orderBy(order).limit(block).groupBy().applyInPandas(in_turn, requests.schema)
+    earliest = number_rows(requests, [order], "_turn").filter(f"_turn <= {block:d}").drop("_turn")
+    return earliest.groupBy().applyInPandas(in_turn, requests.schema)
 
 
 def first_come_first_served(
