@@ -118,6 +118,8 @@ class KeyUses:
         The `ignored` batches take no part. They must include every batch that claims a value twice.
         """
         claims = self.uses.filter("kind <> 'foreign_key'")
-        claims = join_totals(claims, ignored.select("batch_id").distinct(), "batch_id", "left_anti")
-        won = claims.groupBy(_VALUE).agg(F.expr("min(batch_id) AS batch_id"))
-        return claims.selectExpr("batch_id", "1 AS clashes").union(won.selectExpr("batch_id", "-1"))
+        skipped = ignored.select("batch_id").distinct()
+        made = claims.groupBy("batch_id").agg(F.expr("count(*) AS clashes")).join(skipped, "batch_id", "left_anti")
+        competing = join_totals(claims, skipped, "batch_id", "left_anti")
+        won = competing.groupBy(_VALUE).agg(F.expr("min(batch_id) AS batch_id"))
+        return made.union(won.selectExpr("batch_id", "-1L"))
