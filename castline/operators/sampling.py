@@ -64,8 +64,10 @@ def permute(rows: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:
     The positions are laid out as a near-square grid. Each step slides every grid row by its own random amount,
     transposes the grid and rotates all positions, which also mixes in the few that lie beyond the grid.
     """
-    height = isqrt(max(size, 1))
-    width = max(size, 1) // height
+    if size < 2:
+        return rows
+    height = isqrt(size)
+    width = size // height
     grid_row = f"{column} DIV {width}"
     for step in range(_PERMUTATION_STEPS):
         slide = draws.per(*draws.key, grid_row).below_sql(f"slide {step}", width)

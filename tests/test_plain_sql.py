@@ -23,7 +23,14 @@ def test_on_awkward_rows_spread_over_many_tasks(spread, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_old_messages", "broadcast_chat_engagement", "peak_concurrent_broadcasts", "subscriber_reach"]
+    "name",
+    [
+        "archive_old_messages",
+        "broadcast_chat_engagement",
+        "dump_and_restore_tables",
+        "peak_concurrent_broadcasts",
+        "subscriber_reach",
+    ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_plain_sql(JOBS[name](spark, empty_dir), JOBS[name], empty_dir)

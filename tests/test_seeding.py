@@ -154,6 +154,11 @@ def test_stream_games(spark, sample_dir):
         assert_even_over({row.game_id for row in rows}, ids(sample_dir, "games"))
 
 
+@pytest.mark.parametrize("name", ["channels", "messages", "stream_games"])
+def test_empty_tables_give_no_stand_ins(spark, empty_dir, name):
+    assert build(spark, empty_dir, name) == [[], []]
+
+
 @pytest.fixture(scope="module")
 def reversed_dir(small_dir, tmp_path_factory):
     return write_tables(
