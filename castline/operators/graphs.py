@@ -1,7 +1,8 @@
 """Graph algorithms as iterated joins. Edges are rows of `source` and `target`.
 
-Every iteration is written to shared storage, so a lost executor costs at most one step. Values reach a node through
-partial aggregation and leave it through joins in which hubs are split, so a hub's edges never meet in one task.
+Every iteration is written to shared storage, so a lost executor costs at most one step, and is deleted once the next
+is there. Values reach a node through partial aggregation and leave it through joins in which hubs are split, so a
+hub's edges never meet in one task.
 """
 
 from __future__ import annotations
@@ -14,62 +15,45 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.operators.combining import join_totals
+from castline.operators.combining import union_all
+from castline.operators.skew import Lanes, Totals
 from castline.session import shuffle_partitions
-from castline.sources.scratch import materialize, materialize_counted, materialize_measured
-
-# A lane holds a fraction of the edges of one task, but no fewer than the least. A node with more edges is a hub.
-LANES_PER_TASK = 4
-LEAST_HUB_EDGES = 10_000
+from castline.sources.scratch import Workspace, materialize, materialize_counted, materialize_measured, release
 
 # A search rewrites the nodes it has reached into one table after this many hops, which keeps its plans short.
 _HOPS_PER_REWRITE = 16
 
 
 @dataclass(frozen=True)
-class _Adjacency:
-    """Edges that stay partitioned by `source`, so that an iteration shuffles node values but no edges.
-
-    The edges of a hub are dealt into several lanes, and what the hub sends is copied to each of them.
-    """
+class Adjacency:
+    """Edges that stay partitioned by `source`, so that an iteration shuffles node values but no edges."""
 
     edges: DataFrame
-    hubs: DataFrame | None
+    hubs: Lanes
 
     def send(self, values: DataFrame) -> DataFrame:
-        """The edges that leave the nodes in `values`, each with the other columns of its source's row."""
-        values = values.withColumnRenamed("node", "source")
-        if self.hubs is None:
-            return self.edges.join(values, "source")
-        copies = values.join(F.broadcast(self.hubs), "source", "left").withColumn(
-            "lane", F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
-        )
-        return self.edges.join(copies.drop("lanes"), ["source", "lane"])
+        """The edges that leave each `node` in `values`, with the other columns of that node's row."""
+        return self.edges.join(self.hubs.copy(values.withColumnRenamed("node", "source")), self.hubs.columns)
 
 
 @contextmanager
-def _adjacency(edges: DataFrame) -> Iterator[_Adjacency]:
-    tasks = shuffle_partitions(edges.sparkSession)
-    edges = materialize(edges)
-    degrees, measured = materialize_measured(
-        edges.groupBy("source").agg(F.expr("count(*) AS degree")),
-        total="coalesce(sum(degree), 0)",
-        largest="coalesce(max(degree), 0)",
-    )
-    lane_size = max(measured["total"] // (LANES_PER_TASK * tasks), LEAST_HUB_EDGES)
-    hubs, key = None, ["source"]
-    if measured["largest"] > lane_size:
-        # There are at most `LANES_PER_TASK` hubs per task, however large the graph is.
-        hubs = materialize(degrees.selectExpr("source", f"ceil(degree / {lane_size}) AS lanes").filter("lanes > 1"))
-        lane = F.expr("pmod(xxhash64(target), coalesce(lanes, 1))")
-        edges = edges.join(F.broadcast(hubs), "source", "left").withColumn("lane", lane).drop("lanes")
-        key = ["source", "lane"]
-    # Only a cache: partitions that are lost are rebuilt from the written tables.
-    edges = edges.repartition(tasks, *key).sortWithinPartitions(key).persist()
-    try:
-        yield _Adjacency(edges, hubs)
-    finally:
-        edges.unpersist()
+def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
+    """Prepare edges for many iterations."""
+    with Workspace() as work:
+        edges = work.table(edges)
+        hubs = Lanes.of(edges, "source")
+        dealt = hubs.deal(edges).repartition(shuffle_partitions(edges.sparkSession), *hubs.columns)
+        # Only a cache: partitions that are lost are rebuilt from the written table.
+        cached = dealt.sortWithinPartitions(hubs.columns).persist()
+        try:
+            yield Adjacency(cached, hubs)
+        finally:
+            cached.unpersist()
+
+
+def with_shares(edges: DataFrame) -> DataFrame:
+    """Add `share`, one over the number of edges that leave the same source."""
+    return Totals.of(edges, "source", "degree").attach(edges).withColumn("share", F.expr("1D / degree")).drop("degree")
 
 
 def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
@@ -84,71 +68,85 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     iterated, so nodes that nothing links to, usually the great majority, drop out together with their edges.
     """
     size = max(nodes.count(), 1)
-    shares = materialize(join_totals(edges, edges.groupBy("source").agg(F.expr("1D / count(*) AS share")), "source"))
-    inflow = materialize(shares.groupBy("target").agg(F.expr("sum(share) AS share")).toDF("node", "share"))
-
-    base, received = 1 / size, inflow.selectExpr("node", "0D AS received")
-    with _adjacency(shares.join(inflow.selectExpr("node AS source"), "source", "left_semi")) as relays:
-        for _ in range(iterations):
-            relayed = relays.send(received).selectExpr("target AS node", f"share * received * {damping!r}D AS gift")
-            gifts = inflow.selectExpr("node", f"share * {base!r}D AS gift").union(relayed)
-            received, measured = materialize_measured(
-                gifts.groupBy("node").agg(F.expr("sum(gift) AS received")), total="coalesce(sum(received), 0D)"
-            )
-            base = (1 - damping * measured["total"]) / size
+    with Workspace() as work:
+        shares = work.table(with_shares(work.table(edges)))
+        inflow = materialize(shares.groupBy("target").agg(F.expr("sum(share) AS share")).toDF("node", "share"))
+
+        base, received = 1 / size, inflow.selectExpr("node", "0D AS received")
+        with adjacency(shares.join(inflow.selectExpr("node AS source"), "source", "left_semi")) as relays:
+            for _ in range(iterations):
+                earlier = received
+                relayed = relays.send(earlier).selectExpr("target AS node", f"share * received * {damping!r}D AS gift")
+                gifts = inflow.selectExpr("node", f"share * {base!r}D AS gift").union(relayed)
+                received, measured = materialize_measured(
+                    gifts.groupBy("node").agg(F.expr("sum(gift) AS received")), total="coalesce(sum(received), 0D)"
+                )
+                release(earlier)
+                base = (1 - damping * measured["total"]) / size
     score = f"{base!r}D + {damping!r}D * coalesce(received, 0D) AS score"
     return nodes.join(received, "node", "left").selectExpr("node", score)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node`, `component` (its lowest node) and `size` for every node that is linked to another.
+def _undirected(links: DataFrame) -> DataFrame:
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    return links.filter("source <> target").selectExpr(*ends).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """A written table of every linked `node` and a `root` that it shares with just the nodes that it can reach.
 
     Each node merges into the neighbour with the lowest random rank, which shrinks the graph by a constant
     factor. So the number of steps is logarithmic even for a long chain (randomised contraction; Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). Ranks last for two steps, within which a
+    star of any size collapses.
     """
+    with Workspace() as work:
+        links, remaining = work.counted(edges.filter("source <> target").select("source", "target"))
+        merges = []
+        while remaining:
+            source_rank, target_rank = (f"xxhash64({len(merges) // 2}, {end})" for end in ("source", "target"))
+            lowest = Totals.of(_both_ways(links), "source", "degree", target=f"min_by(target, {target_rank})")
+            leader = f"if({target_rank} < {source_rank}, target, source) AS leader"
+            leaders = work.adopt(lowest.table).selectExpr("source AS node", leader)
+            merged = earlier = links
+            for end in ("source", "target"):
+                merged = lowest.lanes.on(end).join(merged, leaders.withColumnRenamed("node", end))
+                merged = merged.drop(end).withColumnRenamed("leader", end)
+            links, remaining = work.counted(_undirected(merged))
+            release(earlier)
+            merges.append((leaders, lowest.lanes.on("leader")))
+
+        roots = links.toDF("node", "root") if not merges else merges.pop()[0].toDF("node", "root")
+        for leaders, hubs in reversed(merges):
+            followed = hubs.join(leaders, roots.withColumnRenamed("node", "leader"), "left")
+            roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
+        return materialize(roots)
 
-    def undirected(links: DataFrame) -> DataFrame:
-        ends = ("least(source, target) AS source", "greatest(source, target) AS target")
-        return links.filter("source <> target").selectExpr(*ends).distinct()
-
-    links, remaining = materialize_counted(undirected(edges))
-    merges = []
-    while remaining:
-        source_rank, target_rank = (f"xxhash64({len(merges)}, {end})" for end in ("source", "target"))
-        lowest = _both_ways(links).groupBy("source").agg(F.expr(f"min_by(target, {target_rank}) AS target"))
-        leaders = materialize(
-            lowest.selectExpr("source AS node", f"if({target_rank} < {source_rank}, target, source) AS leader")
-        )
-        for end in ("source", "target"):
-            links = links.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-        links, remaining = materialize_counted(undirected(links))
-        merges.append(leaders)
-
-    roots = links.toDF("node", "root")
-    for leaders in reversed(merges):
-        followed = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
-        roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
-    roots = materialize(roots)
-    components = roots.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return join_totals(roots, components, "root").drop("root")
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node`, `component` (its lowest node) and `size` for every node that is linked to another."""
+    roots = component_roots(edges)
+    return Totals.of(roots, "root", "size", component="min(node)").attach(roots).select("node", "component", "size")
 
 
 def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `hops` and `via` (the lowest node one hop nearer) for all that `starts` can reach."""
     frontier, found = materialize_counted(starts.distinct().selectExpr("node", "0 AS hops", "bigint(NULL) AS via"))
-    reached = frontier
-    with _adjacency(edges.distinct()) as adjacency:
+    parts = [frontier]
+    with adjacency(edges.distinct()) as graph:
         for hops in count(1):
+            reached = union_all(parts)
             if not found:
                 return reached
-            if hops % _HOPS_PER_REWRITE == 0:
-                reached = materialize(reached)
-            arrivals = adjacency.send(frontier.select("node")).groupBy("target").agg(F.expr("min(source) AS via"))
+            arrivals = graph.send(frontier.select("node")).groupBy("target").agg(F.expr("min(source) AS via"))
             frontier, found = materialize_counted(
                 arrivals.selectExpr("target AS node", f"{hops} AS hops", "via").join(reached, "node", "left_anti")
             )
-            reached = reached.union(frontier)
+            if hops % _HOPS_PER_REWRITE == 0:
+                rewritten = materialize(reached)
+                release(*parts)
+                parts = [rewritten]
+            parts.append(frontier)
 
 
 def bipartite_core(pairs: DataFrame, left: str, right: str, least: int) -> DataFrame:
@@ -159,20 +157,22 @@ def bipartite_core(pairs: DataFrame, left: str, right: str, least: int) -> DataF
     """
     arcs = pairs.selectExpr(f"stack(2, true, {left}, {right}, false, {right}, {left}) AS (from_left, source, target)")
     key, too_few = ["node", "is_left"], f"degree < {least:d}"
-    with _adjacency(arcs) as adjacency:
-        counted = adjacency.edges.groupBy("source", "from_left").count().toDF(*key, "degree")
+    with adjacency(arcs) as graph:
+        counted = graph.edges.groupBy("source", "from_left").count().toDF(*key, "degree")
         degrees, leaving = materialize_counted(counted, too_few)
         while leaving:
-            cut = adjacency.send(degrees.filter(too_few).select(key)).filter("is_left = from_left")
+            earlier = degrees
+            cut = graph.send(earlier.filter(too_few).select(key)).filter("is_left = from_left")
             # A node that left earlier has only losses, and one that loses all partners has nobody left to tell.
             updated = (
-                degrees.filter(f"NOT {too_few}")
+                earlier.filter(f"NOT {too_few}")
                 .union(cut.selectExpr("target", "NOT is_left", "-1L"))
                 .groupBy(key)
                 .agg(F.expr("sum(degree) AS degree"))
                 .filter("degree > 0")
             )
             degrees, leaving = materialize_counted(updated, too_few)
+            release(earlier)
     return degrees.selectExpr(f"if(is_left, '{left}', '{right}') AS side", "node", "degree")
 
 
@@ -183,11 +183,11 @@ def propagate_labels(edges: DataFrame, max_iterations: int, tolerance: float = 0
     of the nodes still moves. A node also votes for its own label with its heaviest weight, which keeps two
     neighbours from swapping for ever. Whole numbers make the sums, and so the result, repeatable.
     """
-    with _adjacency(_both_ways(edges, "weight")) as adjacency:
-        heaviest = adjacency.edges.groupBy("source").agg(F.expr("max(weight) AS own_weight"))
+    with adjacency(_both_ways(edges, "weight")) as graph:
+        heaviest = graph.edges.groupBy("source").agg(F.expr("max(weight) AS own_weight"))
         labels = materialize(heaviest.selectExpr("source AS node", "source AS label", "own_weight"))
         for _ in range(max_iterations):
-            heard = adjacency.send(labels.select("node", "label")).selectExpr("target", "label", "weight", "0L")
+            heard = graph.send(labels.select("node", "label")).selectExpr("target", "label", "weight", "0L")
             chosen = (
                 labels.selectExpr("node", "label", "own_weight AS weight", "own_weight")
                 .union(heard)

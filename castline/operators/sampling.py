@@ -58,22 +58,24 @@ class KeyPool:
         return rows.withColumn("_position", position).drop(self.key).join(keys, "_position", "left").drop("_position")
 
 
-def permute(rows: DataFrame, column: str, size: int, draws: Draws) -> DataFrame:
+def permute(rows: DataFrame, column: str, size: int | str, draws: Draws) -> DataFrame:
     """Map the positions 0 to `size - 1` in `column` one to one onto themselves, differently for each key of `draws`.
 
+    `size` is a number, or SQL for a positive number that depends only on that key.
+
     The positions are laid out as a near-square grid. Each step slides every grid row by its own random amount,
     transposes the grid and rotates all positions, which also mixes in the few that lie beyond the grid.
     """
-    if size < 2:
+    if isinstance(size, int) and size < 2:
         return rows
-    height = isqrt(size)
-    width = size // height
+    height = isqrt(size) if isinstance(size, int) else f"floor(sqrt({size}))"
+    width = f"({size} DIV {height})"
     grid_row = f"{column} DIV {width}"
     for step in range(_PERMUTATION_STEPS):
-        slide = draws.per(*draws.key, grid_row).below_sql(f"slide {step}", width)
+        slide = f"pmod({draws.per(*draws.key, grid_row).bits_sql(f'slide {step}')}, {width})"
         transposed = f"({column} + {slide}) % {width} * {height} + {grid_row}"
-        rotation = draws.below_sql(f"rotation {step}", size)
-        moved = f"(if({column} < {height * width}, {transposed}, {column}) + {rotation}) % {size}"
+        rotation = f"pmod({draws.bits_sql(f'rotation {step}')}, {size})"
+        moved = f"(if({column} < {height} * {width}, {transposed}, {column}) + {rotation}) % {size}"
         rows = rows.withColumn(column, F.expr(moved))
     # No filter is pushed through `explode`. One that reached the steps would hold exponentially many copies of them.
     return rows.withColumn(column, F.expr(f"explode(array({column}))"))

@@ -60,13 +60,13 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder of a random name inside `parent`. It lasts until `remove` or the application's end."""
+    """A new folder of a random name inside `parent`. It lasts until the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
+    def remove(self, name: str) -> None:
+        """Delete what was put into this folder under that name."""
+        self._files.delete(self._to_path(self._path, name), True)

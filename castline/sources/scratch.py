@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate tables in a folder that the whole cluster shares.
 
 A written table survives the loss of any executor, cuts the lineage of iterative jobs and gives the optimizer
 a true size, so that a side of a join is broadcast only when it really is small.
@@ -6,12 +6,13 @@ a true size, so that a side of a join is broadcast only when it really is small.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from typing import Any
+from threading import Lock
+from typing import Any, Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,39 +20,70 @@ from pyspark.sql import functions as F
 from castline.session import is_local
 from castline.sources.folders import TemporaryFolder
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lock = Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder, or else a folder in its warehouse. The session's settings stay as they are."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="castline-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/castline-work"
 
 
-def new_output_folder(spark: SparkSession) -> str:
-    """A fresh path for the output of a job that was given no target."""
-    return f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    application, root = spark.sparkContext.applicationId, shared_root(spark)
+    with _lock:
+        if (application, root) not in _scratch_folders:
+            _scratch_folders[application, root] = TemporaryFolder(spark, root)
+        return _scratch_folders[application, root]
 
 
-@cache
-def _scratch_folder(spark: SparkSession, root: str) -> str:
-    return TemporaryFolder(spark, root).uri
+def new_output_folder(spark: SparkSession) -> str:
+    """A fresh path for the output of a job that was given no target. It lasts until the application ends."""
+    return f"{_scratch_folder(spark).uri}/output-{uuid.uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of a write when it ends, not at some later garbage collection.
+
+    A session that has its own setting for this keeps it.
+    """
+    with _lock:
+        managed = _running_writes[spark] or spark.conf.get(_DROP_SHUFFLES, None) is None
+        if managed:
+            _running_writes[spark] += 1
+            spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            if managed:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_DROP_SHUFFLES)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return a frame that reads the result. It is valid until the application ends."""
+    """Compute `rows` once and return a frame that reads the result, until `release` or the application's end."""
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, _scratch_folder(spark, shared_root(spark)))
+    folder, name = _scratch_folder(spark), uuid.uuid4().hex
+    path = f"{folder.uri}/{name}"
+    with _dropping_shuffles(spark):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = folder, name
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -67,11 +99,41 @@ def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame
     return written, measured["matches"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned and that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if table in _written:
+            folder, name = _written.pop(table)
+            folder.remove(name)
+
+
+class Workspace:
+    """Materializes tables for the length of a `with` block."""
+
+    def __init__(self) -> None:
+        self._tables: list[DataFrame] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        release(*self._tables)
+
+    def adopt(self, table: DataFrame) -> DataFrame:
+        """Take over a table that was materialized elsewhere."""
+        self._tables.append(table)
+        return table
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        return self.adopt(materialize(rows))
+
+    def counted(self, rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+        table, count = materialize_counted(rows, where)
+        return self.adopt(table), count
+
+
 @contextmanager
 def held(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize `rows` for the length of a `with` block, as a job that never ends must."""
-    folder = TemporaryFolder(spark, shared_root(spark))
-    try:
-        yield _write_and_read(spark, rows, folder.uri)
-    finally:
-        folder.remove()
+    with Workspace() as work:
+        yield work.table(rows)

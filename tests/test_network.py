@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from castline.operators import graphs, overlap
+from castline.operators import graphs, overlap, skew
 from castline.operators.graphs import breadth_first, connected_components
 from castline.plans.network.audiences import channel_communities, core_audience
 from castline.plans.network.owners import audience_components, channel_influence_rank
@@ -18,7 +18,7 @@ EDGES = "source bigint, target bigint"
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request, monkeypatch):
     if request.param == "awkward_dir":
-        monkeypatch.setattr(graphs, "LEAST_HUB_EDGES", 1)
+        monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 1)
     return request.getfixturevalue(request.param)
 
 
