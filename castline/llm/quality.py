@@ -24,10 +24,11 @@ BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_
 
 _SYMBOL = "[#*$%&|<>]"
 _SMALL_LETTER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
-_RARER_CLASSES = {"capitals": r"[\p{Lu}\p{Lt}]", "digits": r"\p{N}", "marks": r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]"}
+# Digits count with the marks of sentences. As a kind of their own, a single date would set a short text far off.
+_RARER_CLASSES = {"capitals": r"[\p{Lu}\p{Lt}]", "marks": r"[.,;:?'\"()\p{N}\p{Pd}\p{Pi}\p{Pf}、。，]"}
 
 # The shares of the kinds of characters in prose. They stand in for a language with too few documents to learn from.
-_PROSE = {"letters": 0.79, "spaces": 0.155, "capitals": 0.022, "digits": 0.004, "marks": 0.027, "others": 0.002}
+_PROSE = {"letters": 0.79, "spaces": 0.155, "capitals": 0.022, "marks": 0.031, "others": 0.002}
 
 # Shares are rounded to this many steps, so that an exact median needs a bounded count per step.
 _SHARE_STEPS = 10_000
@@ -41,8 +42,8 @@ class QualityRules:
     repeat_window: int = 8
     most_repeat_percent: int = 30
 
-    most_character_distance: float = 0.2
-    most_word_distance: float = 0.3
+    most_character_distance: float = 0.17
+    most_word_distance: float = 0.25
     """Both hold for long texts. A shorter one is also allowed what chance adds to its distance."""
 
     guard_characters: int = 100

@@ -46,9 +46,9 @@ class Training:
 
     factors: int = 8
     steps: int = 1_500
-    learning_rate: float = 0.05
-    weight_penalty: float = 0.7
-    factor_penalty: float = 2.0
+    learning_rate: float = 0.1
+    weight_penalty: float = 0.5
+    factor_penalty: float = 5.0
     seed: int = SEED
 
 
