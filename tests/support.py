@@ -4,6 +4,7 @@ import os
 from collections import Counter, namedtuple
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -70,8 +71,8 @@ def bag(rows):
 def run_plain_sql(job, data_dir):
     """The column names and rows that a job's plain SQL gives."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(plain_sql(job))
         return result.columns, result.fetchall()
 
