@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,9 +17,15 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day:%Y-%m-%d} 00:00:00'")
 
 
+def day_months_before(day: date, months: int) -> date:
+    """The day that many calendar months earlier, moved back to the month's last day if needed."""
+    year, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def months_before(day: date, months: int) -> Column:
-    """The start of the day that many calendar months earlier, moved back to the month's last day if needed."""
-    return F.expr(f"CAST(add_months(DATE '{day:%Y-%m-%d}', {-months:d}) AS timestamp_ntz)")
+    """The start of `day_months_before`."""
+    return midnight(day_months_before(day, months))
 
 
 def month_start(column: str) -> Column:

@@ -35,11 +35,12 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. A primary key of one column is a serial number."""
+    """A stored table. A primary key of one column is a serial number. One that is `dated_by` is stored by month."""
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -147,6 +148,7 @@ MESSAGES = Table(
         Field("message_text", "string"),
         Field("timestamp", "timestamp_ntz"),
     ),
+    dated_by="timestamp",
 )
 
 SUBSCRIPTIONS = Table(
@@ -160,6 +162,7 @@ SUBSCRIPTIONS = Table(
         Field("subscription_status", "string", required=False, max_length=20, allowed=SUBSCRIPTION_STATUSES),
         Field("subscription_level", "string", required=False, max_length=50, allowed=SUBSCRIPTION_LEVELS),
     ),
+    dated_by="subscription_date",
 )
 
 STREAM_GAMES = Table(
@@ -188,13 +191,14 @@ def generations() -> list[list[Table]]:
     return [[TABLES[name] for name in depth if depth[name] == level] for level in sorted(set(depth.values()))]
 
 
-_STORED_COLUMNS = {field.name: field.type for table in TABLES.values() for field in table.fields}
+# The columns of all stored tables together. Equal names have equal types.
+STORED_COLUMNS = {field.name: field.type for table in TABLES.values() for field in table.fields}
+_ALL_FIELDS = ", ".join(f"{name} {column_type}" for name, column_type in STORED_COLUMNS.items())
 
 # Tables of unchecked rows that wait to be loaded. A row of `load_rows` is offered to the table that its
 # `table_name` names, and only that table's columns count.
 INCOMING_SCHEMAS = {
-    "load_rows": "row_no bigint, batch_id bigint, table_name string, omitted array<string>, "
-    + ", ".join(f"{name} {column_type}" for name, column_type in _STORED_COLUMNS.items()),
+    "load_rows": f"row_no bigint, batch_id bigint, table_name string, omitted array<string>, {_ALL_FIELDS}",
     "signups": "request_id bigint, username string, email string, login string, password string, "
     "registration_date timestamp_ntz",
     "message_feed": f"{MESSAGES.schema}, received_at timestamp_ntz",
@@ -202,4 +206,7 @@ INCOMING_SCHEMAS = {
     + SUBSCRIPTIONS.schema,
 }
 
-SCHEMAS = {name: table.schema for name, table in TABLES.items()} | INCOMING_SCHEMAS
+# An older copy of all stored tables in one, laid out like `load_rows`.
+BACKUP_SCHEMAS = {"backup_rows": f"entry_no bigint, table_name string, {_ALL_FIELDS}"}
+
+SCHEMAS = {name: table.schema for name, table in TABLES.items()} | INCOMING_SCHEMAS | BACKUP_SCHEMAS

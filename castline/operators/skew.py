@@ -68,9 +68,9 @@ class Lanes:
         """Put each row into every lane of its key."""
         return self._with_lane(rows, "explode(sequence(0L, coalesce(_lanes, 1L) - 1))")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of skewed `rows` to a table with few rows per key."""
-        return self.deal(rows).join(self.copy(lookup), self.columns, how).drop("_lane")
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
+        """An inner, left, semi or anti join of skewed `rows` to a table with few rows per key and `also`."""
+        return self.deal(rows).join(self.copy(lookup), [*self.columns, *also], how).drop("_lane")
 
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         if self.hot is None:

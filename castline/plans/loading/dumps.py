@@ -13,6 +13,7 @@ from castline.session import concurrently
 from castline.sources.database import read_tables
 from castline.sources.delimited import read_delimited, write_delimited
 from castline.sources.scratch import materialize_measured, new_output_folder
+from castline.sources.snapshots import checksum_sql
 
 
 def dump_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -30,9 +31,7 @@ def compare_restored(original: DataFrame, restored: DataFrame) -> tuple[DataFram
 
     Comparing rows shuffles both tables whole, so it is done only if their order-free checksums differ.
     """
-    # A hash passes over nulls, so it is also told where they are.
-    cells = ", ".join(f"{column} IS NULL, {column}" for column in original.columns)
-    checksum = f"sum(CAST(xxhash64({cells}) AS decimal(28, 0)))"
+    checksum = checksum_sql(original)
     restored, measured = materialize_measured(restored, checksum=checksum)
     is_same = original.selectExpr(checksum).first()[0] == measured["checksum"]
     return restored, 0 if is_same else original.exceptAll(restored).count()

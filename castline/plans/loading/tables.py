@@ -1,4 +1,4 @@
-"""Scanning, resetting and appending to whole tables."""
+"""Scanning, resetting, appending to and compacting whole tables."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from castline.model import TABLES, generations
+from castline.operators.combining import union_all
 from castline.operators.inserts import conform, key_ranges, with_serial_keys
 from castline.operators.offers import offered_to, prepare
 from castline.session import concurrently
 from castline.sources.database import Change, Database, read_tables, working_copy
+from castline.sources.partitions import MONTHLY
 from castline.sources.snapshots import Snapshot
 
 
@@ -84,7 +86,7 @@ def table_append(spark: SparkSession, data_dir: str, *, table: str = "streams",
     """Append the rows offered to one table under new serial keys, and return the table.
 
     This is the plain bulk insert for trusted rows: it fills defaults and matches columns by name, but checks no
-    rule. Use `validated_load` or `load_with_quarantine` for anything else.
+    rule. `load_with_new_keys` is the checked form.
     """
     declared = TABLES[table]
     database = working_copy(spark, data_dir, target)
@@ -93,3 +95,32 @@ def table_append(spark: SparkSession, data_dir: str, *, table: str = "streams",
     if declared.serial_key:
         offered = with_serial_keys(offered, declared.serial_key, ["row_no"], database.tables[table])
     return database.append(table, conform(offered, declared))[table]
+
+
+def compact_tables(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Merge the folders that appends left in each table or partition, and return the rows and folders of each table.
+
+    Loads and streams add a folder per batch, so a database that they fill should be compacted now and then, between
+    two of their runs. Messages and subscriptions that still lie in the input's files are rewritten by month, after
+    which the jobs on old rows read only the old months.
+    """
+    database = working_copy(spark, data_dir, target)
+    before, change = database.tables, database.change()
+
+    def compact(name: str) -> None:
+        if before.files[name].origin and name in MONTHLY:
+            change.replace(name, before[name])
+        else:
+            change.merge_folders(name)
+
+    concurrently(spark, compact, before)
+    after = change.commit()
+    return union_all(
+        after[name].selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"{len(before.files[name].folders)} AS folders_before",
+            f"{len(after.files[name].folders)} AS folders_after",
+        )
+        for name in after
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF, RETENTION_MONTHS
-from castline.functions.times import month_start, months_before
+from castline.functions.times import day_months_before, midnight, month_start
 from castline.sources.database import working_copy
+from castline.sources.partitions import MONTHLY
 
 
 def _verify_archived(expected: DataFrame, archived: DataFrame) -> None:
-    balance = expected.selectExpr("month_start", "1 AS rows").union(archived.selectExpr("month_start", "-1"))
+    month = month_start("timestamp").alias("month_start")
+    balance = expected.select(month, F.lit(1).alias("rows")).union(archived.select(month, F.lit(-1)))
     if wrong := balance.groupBy("month_start").agg(F.expr("sum(rows) AS missing")).filter("missing <> 0").first():
         raise RuntimeError(f"The archive of {wrong.month_start} is off by {wrong.missing} messages; nothing was moved.")
 
@@ -29,22 +31,24 @@ def archive_old_messages(
     """Move old messages of a working copy to `message_archive`, and summarise both stores by month.
 
     The archive has a folder per month. It is written and counted before the live table is rewritten, and both are
-    published together, so a message is in exactly one store wherever the job stops.
+    published together, so a message is in exactly one store wherever the job stops. Folders of later months stay as
+    they are.
     """
     database = working_copy(spark, data_dir, target)
-    messages = database.tables["messages"]
-    is_old = F.col("timestamp") < months_before(as_of, months)
-    old = messages.filter(is_old).withColumn("month_start", month_start("timestamp"))
+    cutoff = day_months_before(as_of, months)
+    early = MONTHLY["messages"].where(lambda month: month < cutoff.isoformat())
+    messages, is_old = database.tables.part("messages", early), F.col("timestamp") < midnight(cutoff)
+    old = messages.filter(is_old)
 
     change = database.change(f"archive {months} months before {as_of}", resumable=True)
-    _verify_archived(old, change.append("message_archive", old, partition_by=["month_start"]))
-    change.replace("messages", messages.filter(~is_old.eqNullSafe(True)))
+    _verify_archived(old, change.append("message_archive", old, early))
+    change.rewrite("messages", messages.filter(~is_old.eqNullSafe(True)), early)
     written = change.commit()
 
-    live = written["messages"].withColumns({"month_start": month_start("timestamp"), "store": F.lit("live")})
+    live = written["messages"].withColumn("store", F.lit("live"))
     return (
         live.unionByName(written["message_archive"].withColumn("store", F.lit("archive")))
-        .groupBy("store", "month_start")
+        .groupBy("store", month_start("timestamp").alias("month_start"))
         .agg(
             F.expr("count(*) AS message_count"),
             F.expr("min(message_id) AS min_message_id"),

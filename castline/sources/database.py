@@ -5,7 +5,9 @@ A job writes new rows to new folders and then names the folders of every table i
     root/_manifests/000000000007.json    the current state is the manifest with the highest number
     root/_progress/...                   which writes of an unfinished change are done
     root/users/<random name>/*.parquet   written once and never altered
+    root/messages/<random name>/month_start=2024-08-01/*.parquet
 
+A table is just the rows of the folders that the manifest names.
 So readers see all of a change or none of it, a stopped job leaves nothing visible, and a table can be
 rewritten from itself. Nothing is ever deleted here. A database takes one writer at a time.
 """
@@ -13,25 +15,23 @@ rewritten from itself. Nothing is ever deleted here. A database takes one writer
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from castline.model import SCHEMAS, TABLES
+from castline.model import SCHEMAS, STORED_COLUMNS, TABLES
 from castline.session import concurrently
 from castline.sources.folders import Folder
+from castline.sources.partitions import MONTHLY, Partitions
 from castline.sources.scratch import new_output_folder
 from castline.sources.snapshots import CatalogTables, Snapshot, TableFiles
 
 CATALOG = "catalog:"
 
-# This many appends are rewritten as one part, this many such parts again as one, and so on. A table that a stream
-# appends to for years thus keeps few folders, and each row is rewritten only a few times.
-MERGE_WIDTH = 16
-
 # Rows to write, or a function that makes them. A resumed change does not call it for a write that is done.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -92,14 +92,14 @@ class Change:
 
     def __init__(self, database: Database, name: str | None, sequence: int, resumable: bool):
         self.spark = database.spark
-        self.version = database.version + 1
+        self._version = database.version + 1
         self._database = database
         self._root = Folder(self.spark, database.root).uri
         self._files = dict(database.tables.files)
         self._applied = {name: sequence} if name else {}
         self._writes: Counter[str] = Counter()
         # Progress is kept per version, since rows prepared for an older state of the tables may be stale.
-        progress = f"{self._root}/_progress/{self.version}/{quote(str(name), safe='')}"
+        progress = f"{self._root}/_progress/{self._version}/{quote(str(name), safe='')}"
         self._progress = Folder(self.spark, progress) if resumable else None
 
     @property
@@ -108,59 +108,100 @@ class Change:
         return Snapshot(self.spark, self._files)
 
     def link(self, name: str, files: TableFiles) -> None:
-        """Adopt files that lie elsewhere as a table, without copying or ever altering them."""
-        self._files[name] = replace(files, folders=[Folder(self.spark, path).uri for path in files.folders])
+        """Adopt the files that now lie elsewhere as a table, without copying or ever altering them."""
+        self._files[name] = files.pinned(self.spark)
+
+    def create(self, name: str, schema: str) -> None:
+        """Start a table without rows, unless it is there."""
+        self._files.setdefault(name, TableFiles(schema))
 
     def drop(self, name: str) -> None:
         """Take a table out of the database, if it is there."""
         self._files.pop(name, None)
 
-    def replace(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: Rows, partitions: Partitions | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        self._files[name] = self._write(name, rows, partition_by)
+        self._files[name] = self._write(name, rows, partitions)
         return self._files[name].read(self.spark)
 
-    def append(
-        self,
-        name: str,
-        rows: Rows,
-        partition_by: Sequence[str] = (),
-        on_merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """Add `rows` to a table, creating it if needed, and return the added rows as written.
+    def append(self, name: str, rows: Rows, partitions: Partitions | None = None) -> DataFrame:
+        """Add `rows` to a table, creating it if needed, and return the added rows as written."""
+        added = self._write(name, rows, partitions)
+        self._add(name, added)
+        return added.read(self.spark)
 
-        When recent parts of the table are merged, their rows pass through `on_merge`.
-        """
-        if name not in self._files:
-            return self.replace(name, rows, partition_by)
+    def rewrite(self, name: str, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Put `rows` in place of what `tables.part` reads for these partitions, and return them as written."""
         stored = self._files[name]
-        added = self._write(name, rows, stored.partition_by)
-        folders, parts = stored.folders + added.folders, stored.appends + 1
-        while parts % MERGE_WIDTH == 0:
-            recent = replace(stored, folders=folders[-MERGE_WIDTH:]).read(self.spark)
-            folders[-MERGE_WIDTH:] = self._write(name, on_merge(recent), stored.partition_by).folders
-            parts //= MERGE_WIDTH
-        self._files[name] = replace(stored, folders=folders, appends=stored.appends + 1)
-        return added.read(self.spark)
+        self._files[name] = TableFiles(stored.schema, [path for path in stored.folders if not partitions.covers(path)])
+        together = rows.withColumn("_partition", F.expr(partitions.value)).hint("rebalance", "_partition")
+        return self.append(name, together.drop("_partition"), partitions)
+
+    def append_by_table(self, rows: DataFrame, names: Iterable[str]) -> None:
+        """Add each row to the stored table in its `table_name`, for these tables in order, in one pass over `rows`."""
+        steps = {name: self._next_step(name) for name in names}
+        done = {name: self._recorded(step) for name, step in steps.items()}
+        if pending := [name for name in steps if not done[name]]:
+            path = f"{self._root}/loads/{uuid.uuid4().hex}"
+            months = " ".join(f"WHEN '{name}' THEN string({split.value})" for name, split in MONTHLY.items())
+            dated = rows.filter(F.col("table_name").isin(pending)).selectExpr(
+                *STORED_COLUMNS, "table_name", f"CASE table_name {months} ELSE 'all' END AS month_start"
+            )
+            dated.write.parquet(path, partitionBy=["table_name", "month_start"])
+            for name in pending:
+                folders = Folder(self.spark, f"{path}/table_name={name}").partitions()
+                done[name] = self._record(steps[name], TableFiles(TABLES[name].schema, folders))
+        for name, added in done.items():
+            self._add(name, added)
+
+    def merge_folders(self, name: str) -> None:
+        """Rewrite as one all folders of a table that belong to the same partition."""
+        stored, merged, by_partition = self._files[name], f"{self._root}/{name}/{uuid.uuid4().hex}", defaultdict(list)
+        for path in stored.folders:
+            ending = path.rpartition("/")[2]
+            by_partition[ending if "=" in ending else "all"].append(path)
+        for partition, paths in by_partition.items():
+            if len(paths) > 1:
+                TableFiles(stored.schema, paths).read(self.spark).hint("rebalance").write.parquet(
+                    f"{merged}/{partition}"
+                )
+                paths[:] = [f"{merged}/{partition}"]
+        self._files[name] = replace(stored, folders=[path for (path,) in by_partition.values()])
 
     def commit(self) -> Snapshot:
         """Publish all writes at once."""
-        return self._database._publish(self.version, self._files, self._applied)
+        return self._database._publish(self._version, self._files, self._applied)
+
+    def _add(self, name: str, added: TableFiles) -> None:
+        stored = self._files.get(name, TableFiles(added.schema))
+        self._files[name] = replace(stored, folders=stored.folders + added.folders)
 
-    def _write(self, name: str, rows: Rows, partition_by: Sequence[str]) -> TableFiles:
+    def _next_step(self, name: str) -> str:
         self._writes[name] += 1
-        step = f"{name}-{self._writes[name]}"
-        if self._progress and (done := self._progress.read(step)):
-            return TableFiles(**done)
-        rows = rows if isinstance(rows, DataFrame) else rows()
-        path = f"{self._root}/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        schema = ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)
-        files = TableFiles(schema, [path], list(partition_by))
+        return f"{name}-{self._writes[name]}"
+
+    def _recorded(self, step: str) -> TableFiles | None:
+        done = self._progress and self._progress.read(step)
+        return TableFiles(**done) if done else None
+
+    def _record(self, step: str, files: TableFiles) -> TableFiles:
         if self._progress:
             self._progress.create(step, asdict(files))
         return files
 
+    def _write(self, name: str, rows: Rows, partitions: Partitions | None) -> TableFiles:
+        step = self._next_step(name)
+        if done := self._recorded(step):
+            return done
+        rows = rows if isinstance(rows, DataFrame) else rows()
+        path = f"{self._root}/{name}/{uuid.uuid4().hex}"
+        schema = ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)
+        if split := partitions or MONTHLY.get(name):
+            rows.withColumn(split.name, F.expr(split.value)).write.parquet(path, partitionBy=[split.name])
+            return self._record(step, TableFiles(schema, Folder(self.spark, path).partitions()))
+        rows.write.parquet(path)
+        return self._record(step, TableFiles(schema, [path]))
+
 
 def read_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """Open the tables of a folder. Each is a published table or else lies at `<name>.parquet`.
@@ -169,7 +210,7 @@ def read_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """
     if str(data_dir).startswith(CATALOG):
         return CatalogTables(spark, data_dir.removeprefix(CATALOG))
-    plain = {name: TableFiles(schema, [f"{data_dir}/{name}.parquet"]) for name, schema in SCHEMAS.items()}
+    plain = {name: TableFiles(schema, origin=f"{data_dir}/{name}.parquet") for name, schema in SCHEMAS.items()}
     return Snapshot(spark, plain | Database(spark, data_dir).tables.files)
 
 
@@ -178,8 +219,8 @@ def working_copy(
 ) -> Database:
     """Open the database at `target`, starting those of the named tables that it lacks from `data_dir`.
 
-    The copy shares the input's files, so it costs nothing however large they are. Only catalog tables, which others
-    may alter, are really copied. The input never changes.
+    The copy shares the files that the input has now, so it costs nothing however large they are, and files that arrive
+    later do not show in it. Only catalog tables, which others may alter, are really copied. The input never changes.
     """
     database, source = Database(spark, target), read_tables(spark, data_dir)
     missing = [name for name in names if name not in database.tables and source.exists(name)]

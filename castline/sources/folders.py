@@ -25,6 +25,20 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def partitions(self) -> list[str]:
+        """The addresses of the folders named `<column>=<value>` in this one."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._to_path(self._path, "*=*")) or []]
+
+    def move_to(self, path: str) -> None:
+        """Give this folder a path that is not in use."""
+        new = self._to_path(path)
+        self._files.mkdirs(new.getParent())
+        if self._files.exists(new) or not self._files.rename(self._path, new):
+            raise FileExistsError(path)
+
     def stamp(self) -> str:
         """The address, time of last change and total size."""
         changed = self._files.getFileStatus(self._path).getModificationTime()

@@ -130,10 +130,3 @@ class Workspace:
     def counted(self, rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
         table, count = materialize_counted(rows, where)
         return self.adopt(table), count
-
-
-@contextmanager
-def held(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Materialize `rows` for the length of a `with` block, as a job that never ends must."""
-    with Workspace() as work:
-        yield work.table(rows)

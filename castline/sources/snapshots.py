@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from castline.model import SCHEMAS
 from castline.sources.folders import Folder
+from castline.sources.partitions import Partitions
+
+
+def checksum_sql(rows: DataFrame) -> str:
+    """SQL for a sum that changes with any value and with the number of copies of a row, but not with their order."""
+    # A hash passes over nulls, so it is also told where they are.
+    cells = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
+    return f"sum(CAST(xxhash64({cells}) AS decimal(38, 0)))"
 
 
 @dataclass(frozen=True)
@@ -19,16 +29,34 @@ class TableFiles:
     """Where the rows of a table lie, and their schema."""
 
     schema: str
-    folders: list[str]
-    partition_by: list[str] = field(default_factory=list)
-    appends: int = 0
+    folders: list[str] = field(default_factory=list)
+    """What this library wrote, which never changes."""
+
+    origin: str | None = None
+    """A file or folder that others own."""
+
+    origin_files: list[str] | None = None
+    """The files of that folder that count. Without a list, all count that are there when it is read."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema)
-        if not self.partition_by:
-            return reader.parquet(*self.folders)
-        # Spark discovers partitions under one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.parquet, self.folders))
+        whole = self.folders + ([self.origin] if self.origin and self.origin_files is None else [])
+        parts = [spark.read.schema(self.schema).parquet(*whole)] if whole else []
+        if self.origin_files:
+            literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self.origin_files)
+            parts.append(spark.read.schema(self.schema).option("basePath", self.origin).parquet(*literal))
+        if not parts:
+            return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))").limit(0)
+        return reduce(DataFrame.unionByName, parts)
+
+    def pinned(self, spark: SparkSession) -> TableFiles:
+        """The same rows for good: files that are added to the origin from now on do not count."""
+        if not self.origin or self.origin_files is not None:
+            return self
+        origin = Folder(spark, self.origin)
+        if origin.is_file():
+            return replace(self, origin=origin.uri)
+        present = spark.read.schema(self.schema).parquet(origin.uri).inputFiles()
+        return replace(self, origin=origin.uri, origin_files=sorted(map(unquote, present)))
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -57,18 +85,24 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def or_empty(self, name: str, schema: str) -> DataFrame:
         """The table, or no rows of `schema` if it does not exist."""
-        if self.exists(name):
+        return self[name] if self.exists(name) else TableFiles(schema).read(self.spark)
+
+    def part(self, name: str, partitions: Partitions) -> DataFrame:
+        """At least the rows of the wanted partitions. The folders of the others are not even listed."""
+        if name not in self.files:
             return self[name]
-        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
+        files = self.files[name]
+        return replace(files, folders=list(filter(partitions.covers, files.folders))).read(self.spark)
 
     def exists(self, name: str) -> bool:
-        """Whether the table's files are there."""
-        return name in self and Folder(self.spark, self.files[name].folders[0]).exists()
+        """Whether the table was published, or its files are there."""
+        return name in self and (not self.files[name].origin or Folder(self.spark, self.files[name].origin).exists())
 
     def identity(self, name: str) -> str:
         """A short name for the table's present files. It changes when they are replaced or added to."""
-        stamps = " ".join(Folder(self.spark, path).stamp() for path in self.files[name].folders)
-        return f"{name}-{hashlib.sha256(stamps.encode()).hexdigest()[:16]}"
+        files = self.files[name]
+        stamps = [*files.folders, Folder(self.spark, files.origin).stamp() if files.origin else ""]
+        return f"{name}-{hashlib.sha256(' '.join(stamps).encode()).hexdigest()[:16]}"
 
 
 class CatalogTables(Snapshot):
@@ -95,4 +129,5 @@ class CatalogTables(Snapshot):
 
     def identity(self, name: str) -> str:
         """A short name for the table's present rows."""
-        return f"{name}-{self[name].selectExpr('bit_xor(xxhash64(*))').first()[0]}"
+        count, checksum = self[name].selectExpr("count(*)", checksum_sql(self[name])).first()
+        return f"{name}-{count}-{checksum}"

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the message and subscription feeds.
 
-The feeds deliver at least once and arbitrarily late, and every row must count exactly once. So by default no job
-sets a watermark: what it must remember lies in RocksDB state or in tables, on disk either way. Where a limit on
-lateness is acceptable, `max_lateness` bounds that state. Calling a job again with the same `target` continues
-where it stopped.
+The feeds deliver at least once and arbitrarily late, and every row must count exactly once. State without a watermark
+would grow for ever on the executors, so what a job must remember lies in narrow partitioned tables instead. Where a
+limit on lateness is acceptable, `max_lateness` keeps batches from reopening old days. Calling a job again with the same
+`target` continues where it stopped.
 """

@@ -1,58 +1,63 @@
-"""Live figures on chat: activity, floods and sessions. Chats and authors are not checked against any table."""
+"""Live figures on chat: activity, floods and sessions. Chats and authors are not checked against any table.
+
+Each job remembers the messages that it has counted in the narrow table `<its table>_messages`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.times import minute_number
+from castline.operators.skew import join_in_lanes
 from castline.operators.temporal import merge_sessions, session_fragments
 from castline.sources.database import Change, Database
 from castline.sources.feeds import Pace, read_feed
-from castline.sources.scratch import held
-from castline.streaming.deduplication import first_arrivals
-from castline.streaming.live_table import LiveTable
+from castline.sources.partitions import Partitions, by_day
 from castline.streaming.runner import run_stream
+from castline.streaming.upkeep import days_around, in_time, remember_new, upsert
+
+ACTIVITY, ALERTS, SESSIONS = "chat_activity", "flood_alerts", "chat_sessions"
 
-CHAT_ACTIVITY = LiveTable(
-    "chat_activity",
-    key=("chat_id", "window_start"),
-    schema="chat_id bigint, window_start timestamp_ntz, message_count bigint, chatters bigint, late_count bigint",
-    time="window_start",
-)
-FLOOD_ALERTS = LiveTable(
-    "flood_alerts",
-    key=("chat_id", "user_id", "window_start"),
-    schema="chat_id bigint, user_id bigint, window_start timestamp_ntz, message_count bigint, distinct_texts bigint",
-    time="window_start",
-)
-CHAT_SESSIONS = LiveTable(
-    "chat_sessions",
-    key=("chat_id", "user_id", "session_start"),
-    schema="chat_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+SCHEMAS = {
+    ACTIVITY: "chat_id bigint, window_start timestamp_ntz, message_count bigint, chatters bigint, late_count bigint",
+    ALERTS: "chat_id bigint, user_id bigint, window_start timestamp_ntz, message_count bigint, distinct_texts bigint",
+    SESSIONS: "chat_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
     "message_count bigint",
-    time="session_end",
-)
+}
 
+# A session lies in the folder of its first and last day, counted from 1970, so it is found from any day in between.
+_BY_SPAN = Partitions("days", "concat(unix_date(date(session_start)), '_', unix_date(date(session_end)))")
 
-def _count_distinct(windowed: DataFrame, by: tuple[str, ...], max_lateness: str | None, **values: str) -> DataFrame:
-    """Exact counts of distinct non-null values per group, which a streaming aggregation cannot do by itself.
 
-    Each value becomes a row of its own and passes a deduplication once. The state is thus a small row per distinct
-    value, spread over all tasks, rather than one growing set per group.
-    """
-    one_each = ", ".join(name if name == kept else "NULL" for kept in values for name in values)
-    singles = (
-        windowed.selectExpr(*by, *(f"{value} AS {name}" for name, value in values.items()))
-        .selectExpr(*by, f"stack({len(values)}, {one_each}) AS ({', '.join(values)})")
-        .dropna("all", subset=list(values))
-    )
-    return (
-        first_arrivals(singles, minute_number("window_start"), max_lateness)
-        .groupBy("event_time", *by)
-        .agg(*(F.count(name).alias(name) for name in values))
-        .drop("event_time")
+def _follow(
+    feed: DataFrame,
+    name: str,
+    revise: Callable[[DataFrame, Change], None],
+    max_lateness: str | None,
+    target: str | None,
+    pace: Pace,
+) -> DataFrame:
+    """Have `revise` bring the table `name` up to date with the new messages of each batch, and return the table."""
+
+    def take_in(batch: DataFrame, change: Change) -> None:
+        change.create(name, SCHEMAS[name])
+        delivered = in_time(change, name, batch, "timestamp", max_lateness)
+        revise(remember_new(change, f"{name}_messages", delivered, "message_id", "timestamp"), change)
+
+    database = Database(feed.sparkSession, target)
+    run_stream(feed, database, name, take_in, pace)
+    return database.tables.or_empty(name, SCHEMAS[name])
+
+
+def _touched_windows(change: Change, name: str, new: DataFrame, key: list[str], length: str, slide: str) -> GroupedData:
+    """All remembered messages of the windows that have a new one, grouped by `key`."""
+    remembered = change.tables.part(f"{name}_messages", days_around(new, "timestamp", length, length))
+    remembered, new = (
+        rows.withColumn("window_start", F.window("timestamp", length, slide).start) for rows in (remembered, new)
     )
+    return join_in_lanes(remembered, new.select(key).distinct(), key, "left_semi").groupBy(key)
 
 
 def streaming_chat_activity(
@@ -66,18 +71,20 @@ def streaming_chat_activity(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Messages, distinct authors and late arrivals of each chat per window, kept in `chat_activity`."""
+    key, length = ["chat_id", "window_start"], f"{window_minutes:d} minutes"
+
+    def recount(new: DataFrame, change: Change) -> None:
+        activity = _touched_windows(change, ACTIVITY, new, key, length, length).agg(
+            F.expr("count(*) AS message_count"),
+            F.expr("count(DISTINCT user_id) AS chatters"),
+            F.expr("count_if(is_late) AS late_count"),
+        )
+        upsert(change, ACTIVITY, activity, key, by_day("window_start"))
+
+    is_late = f"received_at > timestamp + INTERVAL {late_minutes:d} MINUTES AS is_late"
     feed = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=["chat_id", "timestamp"])
-    activity = _count_distinct(
-        feed.withColumn("window_start", F.window("timestamp", f"{window_minutes} minutes").start),
-        CHAT_ACTIVITY.key,
-        max_lateness,
-        message_count="message_id",
-        chatters="user_id",
-        late_count=f"if(received_at > timestamp + INTERVAL {late_minutes:d} MINUTES, message_id, NULL)",
-    )
-    database = Database(spark, target)
-    run_stream(activity, database, CHAT_ACTIVITY.name, CHAT_ACTIVITY.upsert, pace, "update")
-    return CHAT_ACTIVITY.read(database.tables)
+    messages = feed.selectExpr("message_id", "chat_id", "user_id", "timestamp", is_late)
+    return _follow(messages, ACTIVITY, recount, max_lateness, target, pace)
 
 
 def streaming_flood_alerts(
@@ -90,20 +97,19 @@ def streaming_flood_alerts(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """The minutes, starting every half minute, in which one user flooded a chat, kept in `flood_alerts`."""
+    key = ["chat_id", "user_id", "window_start"]
+
+    def recount(new: DataFrame, change: Change) -> None:
+        bursts = _touched_windows(change, ALERTS, new, key, "60 seconds", "30 seconds").agg(
+            F.expr("count(*) AS message_count"), F.expr("count(DISTINCT text_digest) AS distinct_texts")
+        )
+        # Counts only grow, so an alert is revised but never withdrawn.
+        upsert(change, ALERTS, bursts.filter(f"message_count >= {least_messages:d}"), key, by_day("window_start"))
+
+    digest = "unhex(sha2(message_text, 256)) AS text_digest"
     feed = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=["chat_id", "user_id", "timestamp"])
-    # The state remembers a text by the SHA-256 of all of it.
-    bursts = _count_distinct(
-        feed.withColumn("window_start", F.window("timestamp", "60 seconds", "30 seconds").start),
-        FLOOD_ALERTS.key,
-        max_lateness,
-        message_count="message_id",
-        distinct_texts="unhex(sha2(message_text, 256))",
-    )
-    # Counts only grow, so an alert is revised but never withdrawn.
-    alerts = bursts.filter(f"message_count >= {least_messages:d}")
-    database = Database(spark, target)
-    run_stream(alerts, database, FLOOD_ALERTS.name, FLOOD_ALERTS.upsert, pace, "update")
-    return FLOOD_ALERTS.read(database.tables)
+    messages = feed.selectExpr("message_id", "chat_id", "user_id", "timestamp", digest)
+    return _follow(messages, ALERTS, recount, max_lateness, target, pace)
 
 
 def streaming_chat_sessions(
@@ -120,26 +126,22 @@ def streaming_chat_sessions(
     A late message may extend a session or join two long after they ended. Spark's session windows cannot revise
     their output, so each batch is merged with the stored sessions that lie near it.
     """
-    author, gap = ["chat_id", "user_id"], f"INTERVAL {gap_minutes:d} MINUTES"
-
-    def extend_sessions(batch: DataFrame, change: Change) -> None:
-        with held(spark, session_fragments(batch, author, "timestamp", gap_minutes)) as fragments:
-            first_day = fragments.selectExpr(f"date(min(session_start) - {gap})").first()[0]
-            reach = fragments.groupBy(author).agg(
-                F.expr(f"min(session_start) - {gap} AS reach_from"), F.expr(f"max(session_end) + {gap} AS reach_to")
-            )
-            nearby = (
-                CHAT_SESSIONS.read(change.tables, since=first_day)
-                .join(reach, author)
-                .filter("session_end >= reach_from AND session_start <= reach_to")
-                .drop("reach_from", "reach_to")
-            )
-            pieces = fragments.unionByName(nearby.withColumnRenamed("message_count", "events"))
-            merged = merge_sessions(pieces, author, gap_minutes).withColumnRenamed("events", "message_count")
-            CHAT_SESSIONS.upsert(merged, change, removed=nearby.join(merged, list(CHAT_SESSIONS.key), "left_anti"))
+    author, gap = ["chat_id", "user_id"], f"{gap_minutes:d} minutes"
+
+    def extend_sessions(new: DataFrame, change: Change) -> None:
+        first, last = (f"unix_date(date(timestamp {sign} INTERVAL {gap}))" for sign in "-+")
+        days = [day for (day,) in new.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()]
+
+        def is_near(span: str) -> bool:
+            start, end = map(int, span.split("_"))
+            return any(start <= day <= end for day in days)
+
+        nearby = _BY_SPAN.where(is_near)
+        stored, writers = change.tables.part(SESSIONS, nearby), new.select(author).distinct()
+        theirs = stored.join(writers, author, "left_semi").withColumnRenamed("message_count", "events")
+        pieces = session_fragments(new, author, "timestamp", gap_minutes).unionByName(theirs)
+        merged = merge_sessions(pieces, author, gap_minutes).withColumnRenamed("events", "message_count")
+        change.rewrite(SESSIONS, stored.join(writers, author, "left_anti").unionByName(merged), nearby)
 
     feed = read_feed(spark, data_dir, "message_feed", pace).select("message_id", *author, "timestamp").dropna()
-    once = first_arrivals(feed, minute_number("timestamp"), max_lateness)
-    database = Database(spark, target)
-    run_stream(once, database, CHAT_SESSIONS.name, extend_sessions, pace)
-    return CHAT_SESSIONS.read(database.tables)
+    return _follow(feed, SESSIONS, extend_sessions, max_lateness, target, pace)

@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.times import minute_number
 from castline.model import MESSAGES
-from castline.operators.combining import join_totals, not_yet_in, touched_by
+from castline.operators.combining import not_yet_in, touched_by
+from castline.operators.skew import Lanes
 from castline.sources.database import Change, working_copy
 from castline.sources.feeds import Pace, read_feed
-from castline.sources.scratch import held
+from castline.sources.partitions import by_day, by_id_bucket
+from castline.sources.scratch import Workspace
 from castline.sources.snapshots import Snapshot
-from castline.streaming.deduplication import first_arrivals
-from castline.streaming.live_table import LiveTable
 from castline.streaming.runner import run_stream
+from castline.streaming.upkeep import in_time, remember_new, upsert
 
 DELIVERIES = "message_deliveries"
-DELIVERIES_SCHEMA = f"{MESSAGES.schema}, outcome string"
+DELIVERIES_SCHEMA = f"{MESSAGES.schema}, outcome string, received_at timestamp_ntz"
 
 # The messages that the totals began with. Other jobs may have changed `messages` since.
 COUNTED_AT_START = "messages_counted_at_start"
 
-CHANNEL_TOTALS = LiveTable(
-    "channel_message_totals",
-    key=("channel_id",),
-    schema="channel_id bigint, message_count bigint, new_messages bigint, characters bigint",
-)
+CHANNEL_TOTALS = "channel_message_totals"
 
+# The ids of a batch are described to the scan of the stored messages by at most this many ranges.
+_ID_RANGES = 64
 
-def _in_id_range(batch: DataFrame) -> Column:
-    """A filter on the range of a batch's ids. Ids are serial, so Parquet statistics skip most stored files."""
-    lowest, highest = batch.selectExpr("min(message_id)", "max(message_id)").first()
-    return F.col("message_id").between(lowest, highest)
+
+def _near_in_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored messages within the ranges of ids that a batch touches.
+
+    Ids are serial, so Parquet's statistics skip the other files. A stray old id gets a range of its own.
+    """
+    lowest, highest = batch.selectExpr("coalesce(min(message_id), 0)", "coalesce(max(message_id), 0)").first()
+    ranges = batch.groupBy(F.expr(f"message_id DIV {(highest - lowest) // _ID_RANGES + 1}")).agg(
+        F.expr("concat('message_id BETWEEN ', min(message_id), ' AND ', max(message_id)) AS test")
+    )
+    return stored.filter(" OR ".join(row.test for row in ranges.collect()) or "false")
 
 
 def _with_outcome(delivered: DataFrame, stored: DataFrame, tables: Snapshot) -> DataFrame:
@@ -45,16 +50,12 @@ def _with_outcome(delivered: DataFrame, stored: DataFrame, tables: Snapshot) ->
              ELSE 'appended'
         END AS outcome
     """
-    lookups = {
-        "is_stored": (stored, "message_id"),
-        "has_chat": (tables["chats"], "chat_id"),
-        "has_user": (tables["users"], "user_id"),
-    }
-    judged = delivered
-    for flag, (table, key) in lookups.items():
-        found = touched_by(table, delivered, key).selectExpr(key, f"true AS {flag}")
-        judged = join_totals(judged, found, key, "left")
-    return judged.selectExpr(*MESSAGES.columns, outcome)
+    found = touched_by(stored, delivered, "message_id").selectExpr("message_id", "true AS is_stored")
+    judged = delivered.join(found, "message_id", "left")
+    for flag, table, key in (("has_chat", "chats", "chat_id"), ("has_user", "users", "user_id")):
+        found = touched_by(tables[table], delivered, key).selectExpr(key, f"true AS {flag}")
+        judged = Lanes.of(delivered, key).join(judged, found, "left")
+    return judged.selectExpr(*MESSAGES.columns, outcome, "received_at")
 
 
 def streaming_message_ingest(
@@ -62,25 +63,26 @@ def streaming_message_ingest(
 ) -> DataFrame:
     """Append each good delivered message to a working copy once, and return every message with its outcome.
 
-    Bad messages go to `message_quarantine` with their reason. All outcomes are kept in `message_deliveries`, by which
-    redeliveries are recognised. The three tables advance together.
+    Bad messages go to `message_quarantine` with their reason. All outcomes are kept in `message_deliveries`, by the day
+    of their first receipt, where redeliveries are recognised. The three tables advance together.
     """
 
     def ingest(batch: DataFrame, change: Change) -> None:
+        change.create(DELIVERIES, DELIVERIES_SCHEMA)
         tables = change.tables
-        with held(spark, batch.distinct()) as delivered:
-            nearby = _in_id_range(delivered)
-            seen = tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA).filter(nearby)
-            new = not_yet_in(seen, delivered, "message_id")
-            judged = change.append(DELIVERIES, _with_outcome(new, tables["messages"].filter(nearby), tables))
+        with Workspace() as work:
+            delivered = work.table(batch.distinct())
+            days = by_day("received_at").of(delivered)
+            new = work.table(not_yet_in(tables.part(DELIVERIES, days), delivered, "message_id"))
+            outcomes = _with_outcome(new, _near_in_id(tables["messages"], new), tables)
+            judged = change.append(DELIVERIES, outcomes, days).drop("received_at")
         change.append("messages", judged.filter("outcome = 'appended'").drop("outcome"))
         rejected = judged.filter("outcome NOT IN ('appended', 'already_stored')")
         change.append("message_quarantine", rejected.withColumnRenamed("outcome", "reason"))
 
     database = working_copy(spark, data_dir, target)
-    feed = read_feed(spark, data_dir, "message_feed", pace).select(MESSAGES.columns)
-    run_stream(feed, database, DELIVERIES, ingest, pace)
-    return database.tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA)
+    run_stream(read_feed(spark, data_dir, "message_feed", pace), database, DELIVERIES, ingest, pace)
+    return database.tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA).drop("received_at")
 
 
 def _channel_totals(messages: DataFrame, chats: DataFrame, are_new: bool) -> DataFrame:
@@ -113,27 +115,29 @@ def streaming_channel_message_counts(
     """
     database = working_copy(spark, data_dir, target, ["messages", "chats", "channels"])
     measured = ["message_id", "chat_id", "timestamp", "length(message_text) AS characters"]
-    chats = database.tables["chats"]
-    if CHANNEL_TOTALS.name not in database.tables:
+    chats, buckets = database.tables["chats"], by_id_bucket("channel_id")
+    if CHANNEL_TOTALS not in database.tables:
         start = database.change()
         start.link(COUNTED_AT_START, database.tables.files["messages"])
         totals = _channel_totals(database.tables["messages"].selectExpr(measured), chats, are_new=False)
-        CHANNEL_TOTALS.upsert(totals, start)
+        start.replace(CHANNEL_TOTALS, totals, buckets)
         start.commit()
     stored = database.tables[COUNTED_AT_START]
 
     def add_to_totals(batch: DataFrame, change: Change) -> None:
-        with held(spark, batch.select("message_id", "chat_id", "characters")) as delivered:
-            new = not_yet_in(stored.filter(_in_id_range(delivered)), delivered, "message_id")
-            added = _channel_totals(new, chats, are_new=True)
-            so_far = CHANNEL_TOTALS.read(change.tables).join(added, "channel_id", "left_semi")
-            CHANNEL_TOTALS.upsert(_summed(so_far.unionByName(added)), change)
+        delivered = in_time(change, CHANNEL_TOTALS, batch, "timestamp", max_lateness)
+        new = remember_new(change, f"{CHANNEL_TOTALS}_messages", delivered, "message_id", "timestamp")
+        with Workspace() as work:
+            added = work.table(
+                _channel_totals(not_yet_in(_near_in_id(stored, new), new, "message_id"), chats, are_new=True)
+            )
+            so_far = change.tables.part(CHANNEL_TOTALS, buckets.of(added)).join(added, "channel_id", "left_semi")
+            upsert(change, CHANNEL_TOTALS, _summed(so_far.unionByName(added)), ["channel_id"], buckets)
 
     complete = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=MESSAGES.required_columns)
-    once = first_arrivals(complete.selectExpr(measured), minute_number("timestamp"), max_lateness)
-    run_stream(once, database, CHANNEL_TOTALS.name, add_to_totals, pace)
+    run_stream(complete.selectExpr(measured), database, CHANNEL_TOTALS, add_to_totals, pace)
     return (
-        CHANNEL_TOTALS.read(database.tables)
+        database.tables[CHANNEL_TOTALS]
         .join(database.tables["channels"], "channel_id")
         .withColumn("avg_message_length", F.expr("characters / message_count"))
         .select("channel_id", "channel_name", "message_count", "new_messages", "avg_message_length")

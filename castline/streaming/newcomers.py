@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from castline.operators.combining import not_yet_in
+from castline.operators.combining import touched_by
+from castline.operators.skew import join_in_lanes
 from castline.operators.temporal import followed_within
 from castline.sources.database import Change, Database, read_tables
 from castline.sources.feeds import Pace, read_feed
-from castline.sources.scratch import held
+from castline.sources.scratch import Workspace
 from castline.streaming.runner import run_stream
+from castline.streaming.upkeep import days_around, remember_new
 
 MATCHES = "chat_after_subscribing"
 SEEN_SUBSCRIPTIONS = "seen_subscriptions"
 SEEN_MESSAGES = "seen_messages"
 
-SCHEMAS = {
-    MATCHES: "change_id bigint, message_id bigint, user_id bigint, channel_id bigint, "
-    "subscribed_at timestamp_ntz, sent_at timestamp_ntz",
-    SEEN_SUBSCRIPTIONS: "change_id bigint, user_id bigint, channel_id bigint, subscribed_at timestamp_ntz, day date",
-    SEEN_MESSAGES: "message_id bigint, user_id bigint, channel_id bigint, sent_at timestamp_ntz, day date",
-}
+MATCHES_SCHEMA = (
+    "change_id bigint, message_id bigint, user_id bigint, channel_id bigint, "
+    "subscribed_at timestamp_ntz, sent_at timestamp_ntz"
+)
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -34,35 +33,31 @@ def _both_feeds(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     messages = read_feed(spark, data_dir, "message_feed", pace).selectExpr(
         "message_id", "user_id", "chat_id", "timestamp AS time"
     )
-    both = subscriptions.dropna().unionByName(messages.dropna(), allowMissingColumns=True)
-    return both.withColumn("day", F.expr("date(time)"))
+    return subscriptions.dropna().unionByName(messages.dropna(), allowMissingColumns=True)
 
 
 def _match_arrivals(arrivals: DataFrame, chats: DataFrame, minutes: int, change: Change) -> None:
     """Note the arrivals that are new, and append each match of which they are the later side to arrive."""
-    reach = f"INTERVAL {minutes:d} MINUTES"
-    first_day, last_day = arrivals.selectExpr(f"date(min(time) - {reach})", f"date(max(time) + {reach})").first()
-    known_subscriptions, known_messages = (
-        change.tables.or_empty(name, SCHEMAS[name]).filter(F.col("day").between(first_day, last_day))
-        for name in (SEEN_SUBSCRIPTIONS, SEEN_MESSAGES)
-    )
-    subscribed = not_yet_in(known_subscriptions, arrivals.dropna(subset="change_id"), "change_id")
-    new_subscriptions = change.append(
-        SEEN_SUBSCRIPTIONS, subscribed.selectExpr("change_id", "user_id", "channel_id", "time AS subscribed_at", "day")
-    )
-    sent = not_yet_in(known_messages, arrivals.dropna(subset="message_id"), "message_id")
-    in_channels = sent.drop("channel_id").join(chats, "chat_id")
-    new_messages = change.append(
-        SEEN_MESSAGES, in_channels.selectExpr("message_id", "user_id", "channel_id", "time AS sent_at", "day")
+    earlier, reach = change.tables, f"{minutes:d} minutes"
+    subscribed = arrivals.dropna(subset="change_id").selectExpr(
+        "change_id", "user_id", "channel_id", "time AS subscribed_at"
     )
+    new_subscriptions = remember_new(change, SEEN_SUBSCRIPTIONS, subscribed, "change_id", "subscribed_at")
+    sent = arrivals.dropna(subset="message_id").selectExpr("message_id", "user_id", "chat_id", "time AS sent_at")
+    in_channels = join_in_lanes(sent, touched_by(chats, sent, "chat_id").select("chat_id", "channel_id"), "chat_id")
+    new_messages = remember_new(change, SEEN_MESSAGES, in_channels.drop("chat_id"), "message_id", "sent_at")
 
     def matches(subscriptions: DataFrame, messages: DataFrame) -> DataFrame:
         author, times = ["user_id", "channel_id"], ("subscribed_at", "sent_at")
         pairs = followed_within(subscriptions, messages, author, times, minutes)
         return pairs.select("change_id", "message_id", *author, *times)
 
-    all_messages = known_messages.unionByName(new_messages)
-    change.append(MATCHES, matches(new_subscriptions, all_messages).union(matches(known_subscriptions, new_messages)))
+    later_days = days_around(new_subscriptions, "subscribed_at", "0 minutes", reach)
+    found = matches(new_subscriptions, change.tables.part(SEEN_MESSAGES, later_days))
+    if SEEN_SUBSCRIPTIONS in earlier:
+        earlier_days = days_around(new_messages, "sent_at", reach, "0 minutes")
+        found = found.union(matches(earlier.part(SEEN_SUBSCRIPTIONS, earlier_days), new_messages))
+    change.append(MATCHES, found)
 
 
 def streaming_chat_after_subscribing(
@@ -77,8 +72,8 @@ def streaming_chat_after_subscribing(
     chats, database = read_tables(spark, data_dir)["chats"], Database(spark, target)
 
     def match(batch: DataFrame, change: Change) -> None:
-        with held(spark, batch.distinct()) as arrivals:
-            _match_arrivals(arrivals, chats, within_minutes, change)
+        with Workspace() as work:
+            _match_arrivals(work.table(batch.distinct()), chats, within_minutes, change)
 
     run_stream(_both_feeds(spark, data_dir, pace), database, MATCHES, match, pace)
-    return database.tables.or_empty(MATCHES, SCHEMAS[MATCHES])
+    return database.tables.or_empty(MATCHES, MATCHES_SCHEMA)

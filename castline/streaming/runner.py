@@ -2,46 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from castline.session import shuffle_partitions
 from castline.sources.database import Change, Database
 from castline.sources.feeds import Pace
 
-# State that is never evicted must not live on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open. A query keeps the settings it starts with."""
-    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
-    applied = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
-
 
 def run_stream(
-    rows: DataFrame,
-    database: Database,
-    name: str,
-    apply_batch: Callable[[DataFrame, Change], object],
-    pace: Pace,
-    output_mode: str = "append",
+    rows: DataFrame, database: Database, name: str, apply_batch: Callable[[DataFrame, Change], object], pace: Pace
 ) -> None:
     """Publish each batch of `rows` as one change, together with the batch's number.
 
@@ -49,18 +19,14 @@ def run_stream(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        if database.has_applied(name, number):
-            # The stream's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        change = database.change(name, number)
-        apply_batch(batch, change)
-        change.commit()
+        if not database.has_applied(name, number):
+            change = database.change(name, number)
+            apply_batch(batch, change)
+            change.commit()
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
-    with _state_settings(database.spark):
-        query = writer.start(checkpointLocation=f"{database.root}/_checkpoints/{name}")
+    writer = rows.writeStream.foreachBatch(publish).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{database.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:

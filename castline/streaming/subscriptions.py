@@ -6,54 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.operators.combining import touched_by
+from castline.operators.ranking import top_per_group
 from castline.plans.maintenance.subscriptions import deciding_changes
 from castline.sources.database import Change, working_copy
 from castline.sources.feeds import Pace, read_feed
-from castline.sources.scratch import held
-from castline.streaming.live_table import LiveTable
+from castline.sources.partitions import by_id_bucket
+from castline.sources.scratch import Workspace
 from castline.streaming.runner import run_stream
+from castline.streaming.upkeep import upsert
 
-# The subscriptions that the counts began with. Other jobs may have changed `subscriptions` since.
-COUNTED_AT_START = "subscriptions_counted_at_start"
+# Where each subscription counts, and the change that put it there, if any. A null channel means nowhere.
+PLACEMENTS = "subscription_placements"
+COUNTS = "subscriber_counts"
+# The first places within each bucket of the counts, among which the leaders are found without reading every bucket.
+CONTENDERS = "subscriber_count_contenders"
+LEADERS = "leading_channels"
 
-# Where each changed subscription counts now and where it counted before. A null channel means nowhere.
-PLACEMENTS = LiveTable(
-    "subscription_placements",
-    key=("subscription_id",),
-    schema="subscription_id bigint, changed_at timestamp_ntz, change_id bigint, channel_id bigint, "
-    "left_channel_id bigint",
-)
-SUBSCRIBER_COUNTS = LiveTable(
-    "subscriber_counts", key=("channel_id",), schema="channel_id bigint, subscriber_count bigint, net_change bigint"
-)
+_BY_SUBSCRIPTION, _BY_CHANNEL = by_id_bucket("subscription_id"), by_id_bucket("channel_id")
 
 
-def _moves(latest: DataFrame, placements: DataFrame, stored: DataFrame) -> DataFrame:
-    """The changes of a batch that outrank what is known of their subscription, as new placements."""
-    placements, stored = (touched_by(table, latest, "subscription_id") for table in (placements, stored))
-    known = placements.selectExpr(
-        "subscription_id", "struct(changed_at, change_id) AS known", "channel_id AS placed_in"
+def _moves(latest: DataFrame, placements: DataFrame) -> DataFrame:
+    """The changes that outrank what is known of their subscription, as placements with the channel that they left."""
+    known = touched_by(placements, latest, "subscription_id").selectExpr(
+        "subscription_id", "struct(changed_at, change_id) AS known", "channel_id AS left_channel_id"
     )
     return (
         latest.join(known, "subscription_id", "left")
-        .filter("known IS NULL OR struct(changed_at, change_id) > known")
-        .join(stored.selectExpr("subscription_id", "channel_id AS stored_in"), "subscription_id", "left")
+        .filter("known.change_id IS NULL OR struct(changed_at, change_id) > known")
         .selectExpr(
             "subscription_id",
             "changed_at",
             "change_id",
             "if(is_deleted, NULL, channel_id) AS channel_id",
-            "if(known IS NULL, stored_in, placed_in) AS left_channel_id",
+            "left_channel_id",
         )
     )
 
 
-def _publish_counts(counts: DataFrame, change: Change, places: int) -> None:
-    SUBSCRIBER_COUNTS.upsert(counts, change)
-    leaders = SUBSCRIBER_COUNTS.read(change.tables).orderBy(F.desc("subscriber_count"), "channel_id").limit(places)
+def _publish_leaders(rewritten: DataFrame, change: Change, places: int) -> None:
+    """Rank the channels anew, given all counts of the buckets that were just rewritten."""
+    order = [F.desc("subscriber_count"), "channel_id"]
+    in_buckets = rewritten.selectExpr(f"{_BY_CHANNEL.value} AS bucket", "channel_id", "subscriber_count")
+    contenders = top_per_group(in_buckets, ["bucket"], order, places).drop("place")
+    if CONTENDERS in change.tables:
+        contenders = contenders.union(change.tables[CONTENDERS].join(contenders, "bucket", "left_anti"))
+    leaders = change.replace(CONTENDERS, contenders).orderBy(order).limit(places)
     ranking = "sort_array(collect_list(struct(-subscriber_count AS rank, channel_id, subscriber_count)))"
     change.replace(
-        "leading_channels",
+        LEADERS,
         leaders.selectExpr(f"posexplode({ranking}) AS (position, leader)").selectExpr(
             "position + 1 AS top_place", "leader.channel_id", "leader.subscriber_count"
         ),
@@ -67,36 +67,42 @@ def streaming_subscriber_counts(
 
     The counts start from the stored subscriptions and are kept in `subscriber_counts`, the leaders in
     `leading_channels`. A change moves one subscription between channels unless a later one is known already.
+    `places` must stay the same for a target.
     """
     database = working_copy(spark, data_dir, target, ["subscriptions", "channels"])
-    if SUBSCRIBER_COUNTS.name not in database.tables:
+    if COUNTS not in database.tables:
+        stored, start = database.tables["subscriptions"], database.change()
+        unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id"]
+        start.replace(PLACEMENTS, stored.selectExpr("subscription_id", *unchanged, "channel_id"), _BY_SUBSCRIPTION)
         counts = (
             database.tables["channels"]
-            .join(database.tables["subscriptions"].groupBy("channel_id").count(), "channel_id", "left")
+            .join(stored.groupBy("channel_id").count(), "channel_id", "left")
             .selectExpr("channel_id", "coalesce(count, 0) AS subscriber_count", "0L AS net_change")
         )
-        start = database.change()
-        start.link(COUNTED_AT_START, database.tables.files["subscriptions"])
-        _publish_counts(counts, start, places)
+        _publish_leaders(start.replace(COUNTS, counts, _BY_CHANNEL), start, places)
         start.commit()
-    stored = database.tables[COUNTED_AT_START]
 
     def apply_changes(batch: DataFrame, change: Change) -> None:
-        with held(spark, deciding_changes(batch)) as latest:
-            moves = PLACEMENTS.upsert(_moves(latest, PLACEMENTS.read(change.tables), stored), change)
-        gains = (
-            moves.selectExpr("stack(2, channel_id, 1, left_channel_id, -1) AS (channel_id, gain)")
-            .groupBy("channel_id")
-            .agg(F.expr("sum(gain) AS gain"))
-        )
-        counts = (
-            SUBSCRIBER_COUNTS.read(change.tables)
-            .join(gains.filter("gain <> 0"), "channel_id")
-            .selectExpr("channel_id", "subscriber_count + gain AS subscriber_count", "net_change + gain AS net_change")
-        )
-        _publish_counts(counts, change, places)
+        with Workspace() as work:
+            latest = work.table(deciding_changes(batch))
+            moves = work.table(_moves(latest, change.tables.part(PLACEMENTS, _BY_SUBSCRIPTION.of(latest))))
+            upsert(change, PLACEMENTS, moves.drop("left_channel_id"), ["subscription_id"], _BY_SUBSCRIPTION)
+            gains = (
+                moves.selectExpr("stack(2, channel_id, 1, left_channel_id, -1) AS (channel_id, gain)")
+                .groupBy("channel_id")
+                .agg(F.expr("sum(gain) AS gain"))
+                .filter("gain <> 0")
+            )
+            counts = (
+                change.tables.part(COUNTS, _BY_CHANNEL.of(gains))
+                .join(gains, "channel_id")
+                .selectExpr(
+                    "channel_id", "subscriber_count + gain AS subscriber_count", "net_change + gain AS net_change"
+                )
+            )
+            _publish_leaders(upsert(change, COUNTS, counts, ["channel_id"], _BY_CHANNEL), change, places)
 
-    changes = read_feed(spark, data_dir, "subscription_changes", pace)
-    run_stream(changes, database, SUBSCRIBER_COUNTS.name, apply_changes, pace)
-    leaders = database.tables["leading_channels"].select("channel_id", "top_place")
-    return SUBSCRIBER_COUNTS.read(database.tables).join(leaders, "channel_id", "left")
+    run_stream(read_feed(spark, data_dir, "subscription_changes", pace), database, COUNTS, apply_changes, pace)
+    return database.tables[COUNTS].join(
+        database.tables[LEADERS].select("channel_id", "top_place"), "channel_id", "left"
+    )

@@ -1,0 +1,58 @@
+"""What the streaming jobs do to their tables in each batch.
+
+The tables hold plain, current rows and are partitioned by day or by key. A batch reads and rewrites only the partitions
+that its own rows fall into, so one very late row costs one more day, not all history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from castline.functions.text import sql_string
+from castline.operators.combining import not_yet_in
+from castline.sources.database import Change
+from castline.sources.partitions import Partitions, by_day
+from castline.sources.scratch import Workspace
+
+
+def remember_new(change: Change, name: str, delivered: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to the table `name` the delivered rows that it lacks, and return them.
+
+    A redelivery repeats its row exactly, so it is looked for only on the day of its `time`.
+    """
+    with Workspace() as work:
+        delivered = work.table(delivered.distinct())
+        days = by_day(time).of(delivered)
+        if name in change.tables:
+            delivered = not_yet_in(change.tables.part(name, days), delivered, key).select(delivered.columns)
+        return change.append(name, delivered, days)
+
+
+def days_around(rows: DataFrame, time: str, before: str, after: str) -> Partitions:
+    """The days that lie within two intervals, such as `30 seconds`, of any row's `time`."""
+    first, last = f"date({time} - INTERVAL {before})", f"date({time} + INTERVAL {after})"
+    spans = rows.selectExpr(f"{first} AS first", f"{last} AS last").distinct()
+    return by_day(time).of(spans.selectExpr(f"explode(sequence(first, last)) AS {time}"))
+
+
+def upsert(change: Change, name: str, rows: DataFrame, key: Sequence[str], partitions: Partitions) -> DataFrame:
+    """Put `rows` in place of those with the same key. Returns the rewritten partitions, with all their rows."""
+    with Workspace() as work:
+        rows = work.table(rows)
+        touched = partitions.of(rows)
+        others = change.tables.part(name, touched).join(rows, list(key), "left_anti")
+        return change.rewrite(name, rows.unionByName(others), touched)
+
+
+def in_time(change: Change, name: str, batch: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
+    """All of a batch or, given a limit such as `7 days`, what lies no further behind the newest row of earlier ones."""
+    if not max_lateness:
+        return batch
+    known = change.tables.or_empty(f"{name}_newest", "newest timestamp_ntz")
+    change.replace(f"{name}_newest", known.union(batch.select(time)).selectExpr("max(newest) AS newest"))
+    return batch.filter(
+        F.coalesce(F.col(time) >= known.scalar() - F.expr(f"INTERVAL {sql_string(max_lateness)}"), F.lit(True))
+    )

@@ -22,6 +22,18 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+# DuckDB's types under Spark's names. It widens sums of whole numbers to 128 bits.
+SQL_TYPES = {
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 at = datetime.fromisoformat
 
 
@@ -68,18 +80,24 @@ def bag(rows):
     return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
-def run_plain_sql(job, data_dir):
-    """The column names and rows that a job's plain SQL gives."""
+def _typed_plain_sql(job, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            if files := [path] if path.is_file() else list(path.glob("*.parquet")):
+                connection.read_parquet(list(map(str, files))).create_view(path.stem)
         result = connection.sql(plain_sql(job))
-        return result.columns, result.fetchall()
+        return result.columns, [SQL_TYPES[str(kind)] for kind in result.types], result.fetchall()
+
+
+def run_plain_sql(job, data_dir):
+    """The column names and rows that a job's plain SQL gives."""
+    columns, _, rows = _typed_plain_sql(job, data_dir)
+    return columns, rows
 
 
 def assert_matches_plain_sql(result, job, data_dir):
-    columns, rows = run_plain_sql(job, data_dir)
-    assert result.columns == columns
+    columns, types, rows = _typed_plain_sql(job, data_dir)
+    assert result.dtypes == list(zip(columns, types, strict=True))
     assert bag(result) == bag(rows)
 
 

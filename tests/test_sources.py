@@ -4,14 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from castline.model import CHATS
+from castline.operators.graphs import page_rank
 from castline.sources.database import ConcurrentChangeError, Database, read_tables, working_copy
 from castline.sources.delimited import read_delimited
-from castline.sources.scratch import held, materialize, shared_root
-from tests.support import bag, stored
+from castline.sources.scratch import Workspace, materialize, shared_root
+from tests.support import arrow_table, bag, stored
 
 
 def test_a_change_is_invisible_until_committed(spark, target):
@@ -52,6 +54,15 @@ def test_a_working_copy_leaves_its_input_alone(spark, awkward_dir, target):
     assert {path: path.stat().st_mtime_ns for path in Path(awkward_dir).iterdir()} == before
 
 
+def test_a_file_that_the_input_gets_later_does_not_show_in_a_working_copy(spark, tmp_path, target):
+    folder = tmp_path / "in put" / "games.parquet" / "genre=RPG"
+    folder.mkdir(parents=True)
+    pq.write_table(arrow_table("games", [(1, "first", None)]).drop(["genre"]), folder / "a [1] 5%.parquet")
+    working_copy(spark, str(tmp_path / "in put"), target)
+    pq.write_table(arrow_table("games", [(1, "later", None)]).drop(["genre"]), folder / "b.parquet")
+    assert bag(read_tables(spark, target)["games"]) == bag([(1, "first", "RPG")])
+
+
 def test_a_mistyped_input_does_not_spoil_the_target(spark, awkward_dir, target):
     with pytest.raises(KeyError, match="no table games"):
         working_copy(spark, f"{awkward_dir}-typo", target).tables["games"].count()
@@ -88,7 +99,8 @@ def test_a_line_with_too_many_cells_is_an_error(spark, tmp_path):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     root = urlparse(shared_root(spark)).path
     assert all(urlparse(path).path.startswith(root) for path in materialize(spark.range(3)).inputFiles())
-    with held(spark, spark.range(3)) as rows:
+    with Workspace() as work:
+        rows = work.table(spark.range(3))
         files = [Path(urlparse(path).path) for path in rows.inputFiles()]
         assert rows.count() == 3 and all(path.is_relative_to(root) for path in files)
     assert not any(path.exists() for path in files)
@@ -98,4 +110,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))
+    shared = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert shared_root(shared).startswith("hdfs:///warehouse/")
+
+
+def test_an_iteration_frees_its_steps_and_leaves_the_session_as_it_was(spark):
+    def scratch_tables():
+        return len(list(Path(urlparse(shared_root(spark)).path).glob("*/*")))
+
+    before, settings = scratch_tables(), (spark.conf.getAll, spark.sparkContext.getCheckpointDir())
+    page_rank(spark.range(4).toDF("node"), spark.range(3).selectExpr("id AS source", "id + 1 AS target"), 6, 0.85)
+    assert scratch_tables() - before <= 3
+    assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == settings

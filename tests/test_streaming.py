@@ -9,13 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from castline.jobs import JOBS
 from castline.model import TABLES
+from castline.plans.loading.tables import compact_tables
 from castline.sources.database import Change, Database, read_tables
 from castline.sources.feeds import Pace
 from castline.streaming.chat import streaming_chat_activity, streaming_chat_sessions
-from castline.streaming.live_table import LiveTable
 from castline.streaming.messages import streaming_channel_message_counts, streaming_message_ingest
-from castline.streaming.runner import STATE_SETTINGS
-from tests.support import arrow_table, assert_matches_plain_sql, at, bag, frame, run_plain_sql, stored
+from tests.support import arrow_table, assert_matches_plain_sql, at, bag, run_plain_sql, stored
 
 FEEDS = ("message_feed", "subscription_changes")
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -45,6 +44,11 @@ def chat_line(key, time):
     return key, 1, 1, "hi", at(time), at("2024-02-01")
 
 
+def corrupt(path):
+    """Deliberately ruin a file for the test, so that any read of it fails."""
+    path.write_bytes(bytes(path.stat().st_size))
+
+
 @pytest.fixture
 def inbox(awkward_dir, tmp_path):
     return Inbox(awkward_dir, tmp_path / "inbox")
@@ -108,12 +112,12 @@ def test_a_late_message_joins_two_sessions(spark, inbox, target):
         ("23:45", "00:45", 3),
         ("01:15", "01:15", 1),
     ]
+    assert bag(read_tables(spark, target)["chat_sessions"]) == bag(sessions)
 
 
-def test_a_feed_without_files_gives_an_empty_table_and_leaves_the_session_as_it_was(spark, inbox):
+def test_a_feed_without_files_gives_an_empty_table(spark, inbox):
     result = streaming_chat_activity(spark, inbox.folder)
     assert result.columns == run_plain_sql(streaming_chat_activity, inbox.source)[0] and result.isEmpty()
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 @pytest.mark.parametrize(("max_lateness", "windows"), [(None, 4), ("1 day", 3)])
@@ -133,13 +137,65 @@ def test_a_file_with_an_old_time_stamp_is_still_read(spark, inbox, target):
     assert streaming_message_ingest(spark, inbox.folder, target=target).count() == 2
 
 
-def test_a_live_table_keeps_its_rows_when_its_parts_are_merged(spark, target, monkeypatch):
-    monkeypatch.setattr("castline.sources.database.MERGE_WIDTH", 2)
-    table, database = LiveTable("scores", ("key",), "key bigint, score bigint"), Database(spark, target)
-    for step in range(5):
-        change = database.change()
-        removed = frame(spark, table.schema, [(step - 3, step - 3)])
-        table.upsert(frame(spark, table.schema, [(step, step), (-9, step)]), change, removed)
-        change.commit()
-    assert bag(table.read(database.tables)) == bag([(-9, 4), (2, 2), (3, 3), (4, 4)])
-    assert len(database.tables.files["scores"].folders) == 2
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("streaming_chat_activity", "chat_activity"),
+        ("streaming_chat_sessions", "chat_sessions"),
+        ("streaming_flood_alerts", "flood_alerts"),
+        ("streaming_message_ingest", "message_deliveries"),
+        ("streaming_channel_message_counts", "channel_message_totals"),
+        ("streaming_chat_after_subscribing", "chat_after_subscribing"),
+    ],
+)
+def test_a_very_late_row_reads_no_day_in_between_and_the_table_holds_only_current_rows(
+    spark, inbox, target, name, table
+):
+    def flood(first_key, day):
+        return [
+            (key, 4, 4, "spam", at(f"{day} 12:00:01"), at(f"{day} 12:01")) for key in range(first_key, first_key + 10)
+        ]
+
+    job, days = JOBS[name], ["2023-01-01", "2023-06-15", "2024-01-01"]
+    subscribed = [
+        (key, at(f"{day} 12:00"), False, key, 4, 4, at(f"{day} 12:00"), None, None) for key, day in enumerate(days)
+    ]
+    inbox.put("subscription_changes", 0, subscribed)
+    inbox.put("message_feed", 0, flood(10_000, days[0]) + flood(20_000, days[1]) + flood(30_000, days[2]))
+    job(spark, inbox.folder, target=target)
+
+    between = {
+        path: path.read_bytes()
+        for split in ("day=2023-06-15", "days=19523_*")
+        for path in Path(target).glob(f"*/*/{split}/*.parquet")
+    }
+    for path in between:
+        corrupt(path)
+    inbox.put("message_feed", 1, flood(10_005, days[0]) + flood(30_005, days[2]))
+    result = job(spark, inbox.folder, target=target)
+    for path, content in between.items():
+        path.write_bytes(content)
+    assert between and read_tables(spark, target)[table].count() == result.count() > 0
+    assert_matches_plain_sql(result, job, inbox.folder)
+
+
+def test_a_change_reads_only_the_bucket_of_its_subscription(spark, inbox, target):
+    job = JOBS["streaming_subscriber_counts"]
+    job(spark, inbox.folder, target=target)
+    for path in Path(target).glob("subscription_placements/*/bucket=0/*.parquet"):
+        corrupt(path)
+    inbox.put("subscription_changes", 0, [(1, at("2024-09-01"), False, 5 * 2**20, 4, 4, at("2024-09-01"), None, None)])
+    assert_matches_plain_sql(job(spark, inbox.folder, target=target), job, inbox.folder)
+
+
+def test_a_stream_goes_on_after_its_tables_were_compacted(spark, inbox, target):
+    inbox.deliver(0, 1)
+    streaming_message_ingest(spark, inbox.folder, target=target, pace=FILE_BY_FILE)
+    before = {name: bag(rows) for name, rows in Database(spark, target).tables.items()}
+    summary = {row.table_name: row for row in compact_tables(spark, target, target=target).collect()}
+    assert {name: bag(rows) for name, rows in Database(spark, target).tables.items()} == before
+    assert summary["message_quarantine"][1:] == (before["message_quarantine"].total(), 2, 1)
+    inbox.deliver(2)
+    assert_matches_plain_sql(
+        streaming_message_ingest(spark, inbox.folder, target=target), streaming_message_ingest, inbox.source
+    )
