@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF, RETENTION_MONTHS
-from castline.functions.times import months_before
-from castline.operators.combining import lookup
+from castline.functions.times import day_months_before, midnight
+from castline.model import MESSAGES, SUBSCRIPTIONS, Table
 from castline.sources.database import read_tables
+from castline.sources.partitions import MONTHLY
+from castline.sources.snapshots import Snapshot
 
 
 def _count_per(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -27,6 +29,13 @@ def _sum_per(rows: DataFrame, key: str, *names: str) -> DataFrame:
     return rows.groupBy(key).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
 
 
+def older_rows(tables: Snapshot, table: Table, as_of: date, months: int) -> DataFrame:
+    """The rows of a dated table from before that many calendar months. Folders of later months are not read."""
+    cutoff = day_months_before(as_of, months)
+    early = MONTHLY[table.name].where(lambda month: month < cutoff.isoformat())
+    return tables.part(table.name, early).filter(F.col(table.dated_by) < midnight(cutoff))
+
+
 def user_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's name and registration date."""
     return read_tables(spark, data_dir)["users"].select("username", "registration_date")
@@ -48,15 +57,17 @@ def user_subscriptions(spark: SparkSession, data_dir: str, *, username: str = "t
     """The subscriptions of all accounts that have a username."""
     tables = read_tables(spark, data_dir)
     accounts = tables["users"].filter(F.col("username") == username)
-    theirs = lookup(accounts, tables["subscriptions"], "user_id").drop("user_id")
-    return lookup(theirs, tables["channels"], "channel_id").select("username", "channel_name", "subscription_date")
+    theirs = accounts.join(tables["subscriptions"], "user_id").drop("user_id")
+    return theirs.join(tables["channels"], "channel_id").select("username", "channel_name", "subscription_date")
 
 
 def chat_history(spark: SparkSession, data_dir: str, *, chat_id: int = 4) -> DataFrame:
     """The messages of one chat with their authors, oldest first."""
     tables = read_tables(spark, data_dir)
     return (
-        lookup(tables["messages"].filter(F.col("chat_id") == chat_id), tables["users"], "user_id")
+        tables["messages"]
+        .filter(F.col("chat_id") == chat_id)
+        .join(tables["users"], "user_id")
         .orderBy("timestamp", "message_id")
         .select("message_text", "timestamp", "username")
     )
@@ -81,8 +92,8 @@ def channel_total_viewers(spark: SparkSession, data_dir: str, *, channel_name: s
     """Viewers summed over all broadcasts of a channel name. There is no row without a broadcast."""
     tables = read_tables(spark, data_dir)
     named = tables["channels"].filter(F.col("channel_name") == channel_name)
-    sums = tables["streams"].groupBy("channel_id").agg(F.expr("sum(viewers) AS total_viewers"))
-    return _sum_per(lookup(named, sums, "channel_id"), "channel_name", "total_viewers")
+    broadcasts = tables["streams"].selectExpr("channel_id", "viewers AS total_viewers").join(named, "channel_id")
+    return _sum_per(broadcasts, "channel_name", "total_viewers")
 
 
 def channel_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +110,14 @@ def chat_avg_message_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_subscribers(spark: SparkSession, data_dir: str, *, channel_name: str = "Ulmet and Brisk") -> DataFrame:
-    """The username of each account that subscribes to a channel. A name that several channels have is an error."""
+    """The username of each account that subscribes to a channel.
+
+    If several channels have the name, the query fails with SCALAR_SUBQUERY_TOO_MANY_ROWS.
+    """
     tables = read_tables(spark, data_dir)
-    matches = tables["channels"].filter(F.col("channel_name") == channel_name).select("channel_id").take(2)
-    if len(matches) > 1:
-        raise ValueError(f"More than one channel is named {channel_name!r}.")
-    audience = tables["subscriptions"].filter(F.col("channel_id").isin([match.channel_id for match in matches]))
-    return lookup(audience.select("user_id").distinct(), tables["users"], "user_id").select("username")
+    channel = tables["channels"].filter(F.col("channel_name") == channel_name).select("channel_id").limit(2).scalar()
+    audience = tables["subscriptions"].filter(F.col("channel_id") == channel)
+    return tables["users"].join(audience.select("user_id").distinct(), "user_id", "left_semi").select("username")
 
 
 def channel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +145,14 @@ def stale_subscriptions(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = RETENTION_MONTHS
 ) -> DataFrame:
     """The subscriptions, of any status, that are older than a number of calendar months."""
-    subscriptions = read_tables(spark, data_dir)["subscriptions"]
-    return subscriptions.filter(F.col("subscription_date") < months_before(as_of, months))
+    return older_rows(read_tables(spark, data_dir), SUBSCRIPTIONS, as_of, months)
 
 
 def old_messages(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = RETENTION_MONTHS
 ) -> DataFrame:
     """The messages that are older than a number of calendar months."""
-    return read_tables(spark, data_dir)["messages"].filter(F.col("timestamp") < months_before(as_of, months))
+    return older_rows(read_tables(spark, data_dir), MESSAGES, as_of, months)
 
 
 def top_channels(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from castline.plans.loading.tables import compact_tables
 from castline.plans.reports import standard
 from castline.plans.reports.publishing import publish_reports
-from castline.sources.database import read_tables, register_views
+from castline.sources.database import register_views
 from tests.support import at, bag, run_plain_sql, write_tables
 
 # The accounts and chat lines are made up for the test.
@@ -88,8 +91,8 @@ def test_ordered_rows(spread, data_dir, report, arguments, expected):
 
 
 def test_an_ambiguous_channel_name_is_an_error(spark, awkward_dir):
-    with pytest.raises(ValueError, match="More than one channel"):
-        standard.channel_subscribers(spark, awkward_dir, channel_name="Korvane Live")
+    with pytest.raises(Py4JJavaError, match="SCALAR_SUBQUERY_TOO_MANY_ROWS"):
+        standard.channel_subscribers(spark, awkward_dir, channel_name="Korvane Live").collect()
 
 
 def test_published_reports_are_complete_and_replaced_by_a_rerun(spark, awkward_dir, data_dir, target):
@@ -101,7 +104,33 @@ def test_published_reports_are_complete_and_replaced_by_a_rerun(spark, awkward_d
         spark, data_dir, target=target, as_of=date(2020, 1, 1), parameters={"top_channels": {"count": 1}}
     )
     assert ("old_messages", 0, 5) in bag(rerun)
-    assert bag(read_tables(spark, target)["top_channels"]) == bag([("Alpha", 3)])
+    assert bag(spark.read.parquet(f"{target}/top_channels")) == bag([("Alpha", 3)])
+    for name, row_count, column_count in rerun.collect():
+        assert pq.read_table(f"{target}/{name}").shape == (row_count, column_count) and row_count <= 6
+        assert spark.read.parquet(f"{target}/{name}").count() == row_count
+
+    with pytest.raises(Py4JJavaError):
+        ambiguous = {"channel_subscribers": {"channel_name": "Korvane Live"}}
+        publish_reports(spark, awkward_dir, target=target, parameters=ambiguous)
+    assert bag(spark.read.parquet(f"{target}/top_channels")) == bag([("Alpha", 3)])
+
+
+def test_a_long_chat_is_returned_whole(spread, tmp_path):
+    users = [(key, f"user {key}", f"{key}@example.com", f"l{key}", "x", at("2024-01-01")) for key in range(1_200)]
+    lines = [(key, 4, key % 1_200, "hi", at("2024-01-02")) for key in range(2_400)]
+    history = standard.chat_history(spread, write_tables(tmp_path, users=users, messages=lines[::-1]))
+    assert [row.username for row in history.collect()] == [user[1] for user in users] * 2
+
+
+def test_old_rows_are_read_from_the_folders_of_old_months_alone(spark, data_dir, target):
+    compact_tables(spark, data_dir, target=target)
+    for report in (standard.old_messages, standard.stale_subscriptions):
+        old = report(spark, target)
+        assert bag(old) == bag(report(spark, data_dir))
+        assert {path.split("/")[-2] for path in old.inputFiles()} == {
+            "month_start=2024-01-01",
+            "month_start=2024-02-01",
+        }
 
 
 def test_parameters_of_an_unknown_report_are_refused(spark, data_dir):
