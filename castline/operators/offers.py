@@ -7,15 +7,16 @@ list of columns it `omitted`, and the columns of all tables.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.model import TABLES, Table
-from castline.operators.combining import join_totals, union_all
+from castline.operators.combining import union_all
 from castline.operators.constraints import broken_row_rules_sql
 from castline.operators.inserts import with_defaults, without_excess_spaces
+from castline.operators.skew import Lanes
 from castline.sources.scratch import materialize
 
 
@@ -48,62 +49,81 @@ _SLOTS = [
 _VALUE = ["number", "text", "slot"]
 
 
-def _use_sql(kind: str, owner: Table, columns: tuple[str, ...]) -> str:
-    if [field.type for field in owner.fields if field.name in columns] == ["bigint"]:
-        number, text = columns[0], "''"
+def new_row_column(key: str) -> str:
+    """In a load with new keys: the column of the `row_no` that `key` means, which is null for a stored row."""
+    return f"{key}_row"
+
+
+def _use_sql(kind: str, owner: Table, columns: tuple[str, ...], new_keys: bool) -> str:
+    def id_and_mark(column: str) -> tuple[str, str]:
+        row = new_row_column(column)
+        return (f"coalesce({row}, {column})", f"if({row} IS NULL, '', 'new')") if new_keys else (column, "''")
+
+    types = [field.type for field in owner.fields if field.name in columns]
+    if types == ["bigint"]:
+        number, text = id_and_mark(columns[0])
     else:
-        text = " || ',' || ".join(f"string({column})" for column in columns)
+        text = columns[0] if types == ["string"] else " || ',' || ".join(" || ".join(id_and_mark(c)) for c in columns)
         number = f"xxhash64({text})"
     slot = _SLOTS.index((owner.name, columns))
     rule = f"'{kind}' AS kind, '{kind}:{','.join(columns)}' AS rule"
     return f"struct({rule}, {number} AS number, {text} AS text, {slot} AS slot)"
 
 
-def _claims_sql(table: Table) -> list[str]:
-    unique = (_use_sql("unique", table, (column,)) for column in table.unique_columns)
-    return [_use_sql("primary_key", table, table.key), *unique]
+def _claims_sql(table: Table, new_keys: bool = False) -> list[str]:
+    unique = (_use_sql("unique", table, (column,), new_keys) for column in table.unique_columns)
+    return [_use_sql("primary_key", table, table.key, new_keys), *unique]
 
 
-def _needs_sql(table: Table) -> list[str]:
-    return [_use_sql("foreign_key", TABLES[link.parent], (link.name,)) for link in table.foreign_keys]
+def _needs_sql(table: Table, new_keys: bool) -> list[str]:
+    return [_use_sql("foreign_key", TABLES[link.parent], (link.name,), new_keys) for link in table.foreign_keys]
 
 
 @dataclass(frozen=True)
 class KeyUses:
-    """The key values of a load in one narrow table, so that one join checks a kind of rule for all tables.
+    """All that the rules need to know of a load, from one pass over it, so that one join checks a rule for all tables.
 
-    A row stands for a value that an offered row claims (`kind` is `primary_key` or `unique`) or needs (`kind` is
-    `foreign_key`). The database is consulted once, to mark the claims that it holds and to drop the needs that it
+    A row of `uses` stands for a value that an offered row claims (`kind` is `primary_key` or `unique`) or needs (`kind`
+    is `foreign_key`). The database is consulted once, to mark the claims that it holds and to drop the needs that it
     meets. All checks then grow with the load and not with the database.
     """
 
+    rows: DataFrame
+    """`row_no`, `batch_id`, `table_name` and the rules that each row has `broken` by itself."""
+
     uses: DataFrame
+    by_value: Lanes
 
     @classmethod
-    def of(cls, offered: DataFrame, tables: Mapping[str, DataFrame]) -> KeyUses:
+    def of(cls, offered: DataFrame, tables: Mapping[str, DataFrame], new_keys: bool = False) -> KeyUses:
+        """With `new_keys`, the offered rows have a `new_row_column` for every serial key."""
         cases = " ".join(
-            f"WHEN '{name}' THEN array({', '.join(_claims_sql(table) + _needs_sql(table))})"
+            f"WHEN '{name}' THEN array({', '.join(_claims_sql(table, new_keys) + _needs_sql(table, new_keys))})"
             for name, table in TABLES.items()
         )
-        listed = offered.selectExpr("row_no", "batch_id", "table_name", f"inline(CASE table_name {cases} END)")
-        uses = materialize(listed.dropna(subset=_VALUE))
+        row = ["row_no", "batch_id", "table_name"]
+        rows = materialize(
+            offered.select(*row, broken_row_rules().alias("broken"), F.expr(f"CASE table_name {cases} END AS uses"))
+        )
+        uses = rows.selectExpr(*row, "inline(uses)").dropna(subset=_VALUE)
+        by_value = Lanes.of(uses, _VALUE)
         stored = union_all(
             tables[name].selectExpr(f"inline(array({', '.join(_claims_sql(table))}))") for name, table in TABLES.items()
         )
         # Unlike an outer or anti join, an inner join lets Spark broadcast a small load and merely scan the tables.
         held = stored.join(uses.select(_VALUE).distinct(), _VALUE).selectExpr(*_VALUE, "true AS is_stored").distinct()
-        marked = join_totals(uses, held, _VALUE, "left")
-        return cls(materialize(marked.filter("kind <> 'foreign_key' OR is_stored IS NULL")))
+        marked = by_value.join(uses, held, "left").filter("kind <> 'foreign_key' OR is_stored IS NULL")
+        return cls(rows.drop("uses"), materialize(marked), by_value)
 
     def without(self, rejected: DataFrame) -> KeyUses:
         """Forget the rows whose `row_no` is in `rejected`: they claim nothing and are nobody's parent."""
-        return KeyUses(self.uses.join(rejected.select("row_no"), "row_no", "left_anti"))
+        return replace(self, uses=self.uses.join(rejected.select("row_no"), "row_no", "left_anti"))
 
     def orphans(self, among: str = "true", within: Sequence[str] = ()) -> DataFrame:
         """The needs matching `among` whose parent is neither stored nor offered in the same `within`."""
         needs = self.uses.filter(f"kind = 'foreign_key' AND ({among})")
         parents = self.uses.filter("kind = 'primary_key'").select(*_VALUE, *within).distinct()
-        return join_totals(needs, parents, [*_VALUE, *within], "left_anti")
+        return self.by_value.join(needs, parents, "left_anti", also=within)
 
     def repeats(self, among: str = "true", within: Sequence[str] = ()) -> DataFrame:
         """The claims matching `among` to a value that is stored, or claimed earlier in the same `within`."""
@@ -112,7 +132,7 @@ class KeyUses:
         # Joining back by row rather than by value spreads a much-repeated value over all tasks.
         return claims.join(firsts, ["row_no", "slot"], "left_anti")
 
-    def clashes(self, ignored: DataFrame) -> DataFrame:
+    def clashes(self, ignored: DataFrame, by_batch: Lanes) -> DataFrame:
         """Rows of `batch_id` and `clashes` that sum, per batch, to its claims that a lower batch makes too.
 
         The `ignored` batches take no part. They must include every batch that claims a value twice.
@@ -120,6 +140,6 @@ class KeyUses:
         claims = self.uses.filter("kind <> 'foreign_key'")
         skipped = ignored.select("batch_id").distinct()
         made = claims.groupBy("batch_id").agg(F.expr("count(*) AS clashes")).join(skipped, "batch_id", "left_anti")
-        competing = join_totals(claims, skipped, "batch_id", "left_anti")
+        competing = by_batch.join(claims, skipped, "left_anti")
         won = competing.groupBy(_VALUE).agg(F.expr("min(batch_id) AS batch_id"))
         return made.union(won.selectExpr("batch_id", "-1L"))

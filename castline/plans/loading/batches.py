@@ -8,10 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.model import TABLES, Table, generations
+from castline.model import TABLES
 from castline.operators.combining import union_all
-from castline.operators.offers import KeyUses, broken_row_rules, offered_to, prepare
-from castline.session import concurrently
+from castline.operators.offers import KeyUses, prepare
+from castline.operators.skew import Lanes
 from castline.sources.database import Database, read_tables, working_copy
 
 
@@ -34,7 +34,7 @@ class BatchLoad:
         if not self._database.has_applied(self._load_id):
             self.write(self.judge(), TABLES)
             self.publish()
-        return self._database.tables["load_batches"].filter(F.col("load_id") == self._load_id).drop("load_id")
+        return self._published("load_batches")
 
     def judge(self) -> DataFrame:
         """Record every broken rule, and return each batch's outcome.
@@ -46,20 +46,18 @@ class BatchLoad:
         return self._record("load_batches", lambda: self._outcomes(faults))
 
     def write(self, batches: DataFrame, names: Iterable[str]) -> None:
-        """Write the committed rows of some tables, parents first. Readers do not see them yet."""
-        names, committed = set(names), batches.filter("outcome = 'committed'")
-
-        def append(table: Table) -> None:
-            rows = offered_to(self._offered, table).join(committed, "batch_id", "left_semi")
-            self._change.append(table.name, rows.select(table.columns))
-
-        for generation in generations():
-            concurrently(self._database.spark, append, [table for table in generation if table.name in names])
+        """Write the committed rows of some tables in one pass, and add them parents first, still unseen."""
+        names, committed = set(names), batches.filter("outcome = 'committed'").select("batch_id")
+        rows = self._by_batch.join(self._offered, committed, "left_semi")
+        self._change.append_by_table(rows, [name for name in TABLES if name in names])
 
     def publish(self) -> None:
         """Show all that was written at once."""
         self._change.commit()
 
+    def _published(self, name: str) -> DataFrame:
+        return self._database.tables[name].filter(F.col("load_id") == self._load_id).drop("load_id")
+
     def _record(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         return self._change.append(name, lambda: rows().withColumn("load_id", F.lit(self._load_id)))
 
@@ -67,18 +65,22 @@ class BatchLoad:
     def _keys(self) -> KeyUses:
         return KeyUses.of(self._offered, self._database.tables)
 
+    @cached_property
+    def _by_batch(self) -> Lanes:
+        return Lanes.of(self._offered, "batch_id")
+
     def _faults(self) -> DataFrame:
         row = ["row_no", "batch_id", "table_name"]
-        alone = self._offered.select(*row, F.explode(broken_row_rules()).alias("rule"))
+        alone = self._keys.rows.selectExpr(*row, "explode(broken) AS rule")
         together = self._keys.orphans(within=["batch_id"]).unionByName(self._keys.repeats(within=["batch_id"]))
         return alone.union(together.select(*row, "rule"))
 
     def _outcomes(self, faults: DataFrame) -> DataFrame:
         outcome = "CASE WHEN bad_rows > 0 THEN 'invalid' WHEN clashes > 0 THEN 'conflict' ELSE 'committed' END"
         return (
-            self._offered.selectExpr("batch_id", "1 AS offered_rows", "0 AS bad_rows", "0 AS clashes")
+            self._keys.rows.selectExpr("batch_id", "1 AS offered_rows", "0 AS bad_rows", "0 AS clashes")
             .union(faults.select("batch_id", "row_no").distinct().selectExpr("batch_id", "0", "1", "0"))
-            .union(self._keys.clashes(ignored=faults).selectExpr("batch_id", "0", "0", "clashes"))
+            .union(self._keys.clashes(faults, self._by_batch).selectExpr("batch_id", "0", "0", "clashes"))
             .groupBy("batch_id")
             .agg(*(F.expr(f"sum({tally}) AS {tally}") for tally in ("offered_rows", "bad_rows", "clashes")))
             .selectExpr("batch_id", "offered_rows", "bad_rows", f"{outcome} AS outcome")

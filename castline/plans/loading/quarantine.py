@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.text import sql_string
 from castline.model import TABLES, generations
-from castline.operators.offers import KeyUses, broken_row_rules, offered_to, prepare
-from castline.session import concurrently
+from castline.operators.offers import KeyUses, prepare
 from castline.sources.database import read_tables, working_copy
 from castline.sources.scratch import materialize
 
@@ -21,10 +21,9 @@ def rejected_rows(offered: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
     Parents are judged before their children, and each check sees only the rows that passed all earlier ones. So
     a rejected row holds no key against later rows, and takes its children with it.
     """
-    first_rule = F.substring_index(F.get(broken_row_rules(), 0), ":", 1)
-    judged = offered.withColumn("outcome", first_rule)
-    faulty = materialize(judged.filter("outcome IS NOT NULL").select("row_no", "outcome"))
-    keys = KeyUses.of(offered.join(faulty, "row_no", "left_anti"), stored)
+    keys = KeyUses.of(offered, stored)
+    faulty = keys.rows.filter("size(broken) > 0").selectExpr("row_no", "substring_index(broken[0], ':', 1) AS outcome")
+    keys = replace(keys, uses=materialize(keys.without(faulty).uses))
 
     rejected = faulty.limit(0)
     for generation in generations():
@@ -57,12 +56,7 @@ def load_with_quarantine(
             "row_no", F.col("outcome").alias("reason"), F.lit(load_id).alias("load_id")
         )
         set_aside = change.append("load_quarantine", offered.join(reasons, "row_no"))
-        accepted = prepared.join(set_aside, "row_no", "left_anti")
-        concurrently(
-            spark,
-            lambda table: change.append(table.name, offered_to(accepted, table).select(table.columns)),
-            TABLES.values(),
-        )
+        change.append_by_table(prepared.join(set_aside, "row_no", "left_anti"), TABLES)
         change.commit()
     reasons = database.tables["load_quarantine"].filter(F.col("load_id") == load_id).select("row_no", "reason")
     judged = offered.join(reasons, "row_no", "left")

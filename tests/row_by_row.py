@@ -1,6 +1,7 @@
 """The load rules applied one row at a time in plain Python, to check the set-based jobs against."""
 
 from collections import Counter, defaultdict
+from itertools import count
 
 from castline.model import TABLES, USERS
 from tests.support import stored
@@ -99,6 +100,50 @@ def batch_load(data_dir):
     return outcomes, written
 
 
+def new_key_load(data_dir):
+    """The outcome and final keys of each row, and the committed rows by table."""
+    held, offers = stored_claims(data_dir).keys(), sorted(stored(data_dir, "load_rows"), key=lambda offer: offer.row_no)
+    rows, labels, batches = {offer.row_no: prepared(offer) for offer in offers}, {}, defaultdict(list)
+    for offer in offers:
+        batches[offer.batch_id].append((table := TABLES.get(offer.table_name), row := rows[offer.row_no]))
+        if table and table.serial_key:
+            labels.setdefault((offer.batch_id, table.name, row[table.serial_key]), ("new", offer.row_no))
+            row[table.serial_key] = "new", offer.row_no
+
+    outcomes, of_valid_batches = {}, set()
+    for batch_id, batch in sorted(batches.items()):
+        claimed, is_bad = Counter(), any(table is None for table, _ in batch)
+        for table, row in (entry for entry in batch if entry[0]):
+            given = [link for link in table.foreign_keys if row[link.name] is not None]
+            row |= {link.name: labels.get((batch_id, link.parent, row[link.name]), row[link.name]) for link in given}
+            is_bad |= bool(own_faults(table, row))
+            is_bad |= any(isinstance(need[2][0], int) and need not in held for need in needs(table, row))
+            claimed.update(claims(table, row))
+        is_bad |= any(uses > 1 or claim in held for claim, uses in claimed.items())
+        outcomes[batch_id] = "invalid" if is_bad else "conflict" if claimed.keys() & of_valid_batches else "committed"
+        of_valid_batches |= set() if is_bad else claimed.keys()
+
+    committed = [offer for offer in offers if outcomes[offer.batch_id] == "committed"]
+    keys = {name: count(max((row[0] for row in stored(data_dir, name)), default=0) + 1) for name in TABLES}
+    new_ids = {("new", offer.row_no): next(keys[offer.table_name]) for offer in committed}
+    final, written = {}, defaultdict(list)
+    for offer in committed:
+        table, row = TABLES[offer.table_name], {
+            name: new_ids.get(value, value) for name, value in rows[offer.row_no].items()
+        }
+        final[offer.row_no] = (
+            row.get(table.serial_key),
+            *(row[link.name] for link in table.foreign_keys),
+            None,
+            None,
+        )[:3]
+        written[table.name].append(tuple(row.values()))
+    answers = [
+        (row.row_no, row.table_name, outcomes[row.batch_id], *final.get(row.row_no, [None] * 3)) for row in offers
+    ]
+    return answers, written
+
+
 def quarantine_load(data_dir):
     """The outcome of each row, and the accepted rows by table."""
     parents, taken = set(stored_claims(data_dir)), set(stored_claims(data_dir))

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from castline.model import TABLES
+from castline.model import SCHEMAS, TABLES
 from castline.plans.loading.batches import BatchLoad, resume_interrupted_load, validated_load
 from castline.plans.loading.dumps import compare_restored, dump_and_restore_tables, restore_tables
 from castline.plans.loading.inserts import insert_ignore_conflicts
+from castline.plans.loading.new_keys import load_with_new_keys
 from castline.plans.loading.quarantine import load_with_quarantine
 from castline.plans.loading.signups import make_values_unique, register_signups
 from castline.plans.loading.tables import reset_database, table_reset
@@ -44,7 +45,7 @@ def test_an_interrupted_load_is_invisible_and_then_complete(spark, small_dir, ta
     expected = [(name, rows, rows, rows + len(added[name]), rows + len(added[name])) for name, rows in before.items()]
     assert bag(resume_interrupted_load(spark, small_dir, target=target)) == bag(expected)
     assert_loaded(spark, target, small_dir, added)
-    assert len(list(Path(target, "users").iterdir())) == 1, "the restart wrote the users again"
+    assert len(list(Path(target).glob("loads/*/table_name=users"))) == 1, "the restart wrote the users again"
 
 
 def test_a_restart_takes_over_the_verdicts_on_disk(spark, awkward_dir, target, monkeypatch):
@@ -70,6 +71,24 @@ def test_a_stopped_load_is_judged_anew_if_the_tables_changed(spark, tmp_path, ta
     assert bag(read_tables(spark, target)["games"]) == bag([(1, "faster", "RPG")])
 
 
+def test_a_corrected_load_from_the_catalog_is_not_taken_for_the_faulty_one(spark, target):
+    session, offer = spark.newSession(), {"row_no": 1, "batch_id": 1, "table_name": "games", "game_id": 1}
+    for name in TABLES:
+        frame(session, SCHEMAS[name], []).createTempView(name)
+    for column, outcome in (("genre", "invalid"), ("game_name", "committed")):
+        frame(session, SCHEMAS["load_rows"], [offer | {column: "Go"}]).createOrReplaceTempView("load_rows")
+        assert validated_load(session, "catalog:", target=target).first().outcome == outcome
+    assert bag(read_tables(spark, target)["games"]) == bag([(1, "Go", None)])
+
+
+def test_a_load_with_new_keys_rewrites_the_references_and_runs_once(spark, data_dir, target):
+    answers, added = row_by_row.new_key_load(data_dir)
+    assert {"invalid", "committed"} <= {answer[2] for answer in answers}
+    for _ in range(2):
+        assert bag(load_with_new_keys(spark, data_dir, target=target)) == bag(answers)
+    assert_loaded(spark, target, data_dir, added)
+
+
 def test_quarantine_takes_exactly_the_bad_rows(spark, data_dir, target):
     outcomes, added = row_by_row.quarantine_load(data_dir)
     for _ in range(2):
