@@ -16,7 +16,7 @@ def _length_sql(column: str) -> str:
     return f"length(rtrim({column}))"
 
 
-def _key_sql(columns: Sequence[str]) -> str:
+def key_sql(columns: Sequence[str]) -> str:
     """A key as text: its parts joined by commas, with `null` for a missing part."""
     return " || ',' || ".join(f"coalesce(string({column}), 'null')" for column in columns)
 
@@ -25,23 +25,32 @@ def _disallowed_sql(column: str, allowed: Sequence[str]) -> str:
     return f"{column} NOT IN ({', '.join(map(sql_string, allowed))})"
 
 
-def _per_failed_column(rows: DataFrame, keep: Sequence[str], checks: Mapping[str, Sequence[str]]) -> DataFrame:
+def _per_failed_column(
+    rows: DataFrame, keep: Sequence[str], checks: Mapping[str, Sequence[str]], where: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per row and failed column. `checks` maps a column to its SQL test, then details to report."""
+    fails = {column: f"({(where or {}).get(column, 'true')}) AND {check[0]}" for column, check in checks.items()}
     findings = ", ".join(
-        f"if({failed}, struct({', '.join([f'{sql_string(column)} AS column_name', *details])}), NULL)"
-        for column, (failed, *details) in checks.items()
+        f"if({fails[column]}, struct({', '.join([f'{sql_string(column)} AS column_name', *details])}), NULL)"
+        for column, (_, *details) in checks.items()
     )
-    failing = rows.filter(" OR ".join(failed for failed, *_ in checks.values()))
-    return failing.selectExpr(*keep, f"inline(array_compact(array({findings})))")
+    return rows.filter(" OR ".join(fails.values())).selectExpr(*keep, f"inline(array_compact(array({findings})))")
 
 
-def null_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The columns `keep` and `column_name` for every null in `columns`. An empty text is a value."""
-    return _per_failed_column(rows, keep, {column: [f"{column} IS NULL"] for column in columns})
+def null_values(
+    rows: DataFrame, columns: Iterable[str], keep: Sequence[str], where: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The columns `keep` and `column_name` for every null in `columns`. An empty text is a value.
+
+    `where` may give, per column, SQL for the rows to which the rule applies.
+    """
+    return _per_failed_column(rows, keep, {column: [f"{column} IS NULL"] for column in columns}, where)
 
 
-def overlong_values(rows: DataFrame, limits: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
-    """`keep`, `column_name`, `char_count` and `max_length` for every text over its limit.
+def overlong_values(
+    rows: DataFrame, limits: Mapping[str, int], keep: Sequence[str], where: Mapping[str, str] | None = None
+) -> DataFrame:
+    """`keep`, `column_name`, `char_count` and `max_length` for every text over its limit, `where` that applies.
 
     Trailing spaces do not count, since a load cuts them off.
     """
@@ -49,7 +58,7 @@ def overlong_values(rows: DataFrame, limits: Mapping[str, int], keep: Sequence[s
         column: [f"{_length_sql(column)} > {limit}", f"{_length_sql(column)} AS char_count", f"{limit} AS max_length"]
         for column, limit in limits.items()
     }
-    return _per_failed_column(rows, keep, checks)
+    return _per_failed_column(rows, keep, checks, where)
 
 
 def disallowed_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -58,11 +67,11 @@ def disallowed_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) ->
     return _per_failed_column(rows, [], checks).groupBy("column_name", "bad_value").agg(F.expr("count(*) AS n_rows"))
 
 
-def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`row_key` and `n_rows` for every key that repeats or holds a null."""
+def broken_keys(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """`within`, `row_key` and `n_rows` for every key that repeats in its group or holds a null."""
     broken = " OR ".join(["n_rows > 1", *(f"{column} IS NULL" for column in key)])
-    counted = rows.groupBy(*key).agg(F.expr("count(*) AS n_rows"))
-    return counted.filter(broken).selectExpr(f"{_key_sql(key)} AS row_key", "n_rows")
+    counted = rows.groupBy(*within, *key).agg(F.expr("count(*) AS n_rows"))
+    return counted.filter(broken).selectExpr(*within, f"{key_sql(key)} AS row_key", "n_rows")
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,18 +101,22 @@ def broken_row_rules_sql(table: Table) -> str:
     return f"array_compact(array({names}))"
 
 
-def _table_violations(tables: Mapping[str, DataFrame], table: Table) -> Iterator[DataFrame]:
+def _table_violations(tables: Mapping[str, DataFrame], table: Table, added: DataFrame | None) -> Iterator[DataFrame]:
     def report(found: DataFrame, rule: str, key: str, n_rows: str = "n_rows") -> DataFrame:
         return found.selectExpr(
             f"'{table.name}' AS table_name", f"{rule} AS rule", f"string({key}) AS row_key", f"{n_rows} AS n_rows"
         )
 
-    rows = tables[table.name]
+    def sharing(columns: Sequence[str]) -> DataFrame:
+        whole = tables[table.name]
+        return whole if added is None else whole.join(added, list(columns), "left_semi")
+
+    rows = tables[table.name] if added is None else added
     faulty = rows.filter(" OR ".join(row_rules(table).values()))
-    yield report(faulty, f"explode({broken_row_rules_sql(table)})", _key_sql(table.key), n_rows="1L")
-    yield report(broken_keys(rows, table.key), "'primary_key'", "row_key")
+    yield report(faulty, f"explode({broken_row_rules_sql(table)})", key_sql(table.key), n_rows="1L")
+    yield report(broken_keys(sharing(table.key), table.key), "'primary_key'", "row_key")
     for column in table.unique_columns:
-        yield report(repeated_values(rows, [column]), f"'unique:{column}'", column)
+        yield report(repeated_values(sharing([column]), [column]), f"'unique:{column}'", column)
     for link in table.foreign_keys:
         yield report(missing_parents(rows, link.name, tables[link.parent]), f"'foreign_key:{link.name}'", link.name)
 
@@ -113,4 +126,9 @@ def violations(tables: Mapping[str, DataFrame], names: Iterable[str] = tuple(TAB
 
     `row_key` is the repeated value for a unique column, the missing id for a foreign key, and otherwise the row's key.
     """
-    return union_all(found for name in names for found in _table_violations(tables, TABLES[name]))
+    return union_all(found for name in names for found in _table_violations(tables, TABLES[name], None))
+
+
+def added_violations(tables: Mapping[str, DataFrame], added: Mapping[str, DataFrame]) -> DataFrame:
+    """The `violations` in which rows take part that were just `added` to the tables."""
+    return union_all(found for name, rows in added.items() for found in _table_violations(tables, TABLES[name], rows))

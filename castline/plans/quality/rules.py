@@ -6,9 +6,11 @@ batches. The reports thus show what the tables would hold if everything were loa
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castline.model import TABLES, Table
 from castline.operators import constraints
@@ -29,29 +31,54 @@ def _for_all_tables(check: Callable[[Table], Iterable[DataFrame]]) -> DataFrame:
     )
 
 
+def _stacked(tables: Snapshot, entries: Callable[[Table], list[str]]) -> DataFrame:
+    """The structs that `entries` lists, in SQL, for every stored and offered row. Each table is read once."""
+    arrays = {name: f"array({', '.join(entries(table))})" for name, table in TABLES.items()}
+    offered = f"CASE table_name {' '.join(f'WHEN {name!r} THEN {array}' for name, array in arrays.items())} END"
+    return union_all(
+        tables[name].selectExpr(f"inline({array})") for name, array in (arrays | {"load_rows": offered}).items()
+    )
+
+
+def _where_declared(columns: Callable[[Table], Iterable[str]]) -> dict[str, str]:
+    """For each column that some table lists, SQL for the offered rows of the tables that do."""
+    owners = defaultdict(list)
+    for table in TABLES.values():
+        for column in columns(table):
+            owners[column].append(f"'{table.name}'")
+    return {column: f"table_name IN ({', '.join(names)})" for column, names in owners.items()}
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required column that an offered row leaves null."""
-    offered = read_tables(spark, data_dir)["load_rows"]
-    return union_all(
-        constraints.null_values(offered_to(offered, table), table.required_columns, ["row_no", "table_name"])
-        for table in TABLES.values()
+    required = _where_declared(lambda table: table.required_columns)
+    return constraints.null_values(
+        read_tables(spark, data_dir)["load_rows"], required, ["row_no", "table_name"], required
     )
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offered text that is longer than its column allows, with its length and the limit."""
-    offered = read_tables(spark, data_dir)["load_rows"]
-    return union_all(
-        constraints.overlong_values(offered_to(offered, table), table.max_lengths, ["row_no", "table_name"])
-        for table in TABLES.values()
-        if table.max_lengths
-    )
+    offered, limited = read_tables(spark, data_dir)["load_rows"], _where_declared(lambda table: table.max_lengths)
+    limits = {column: limit for table in TABLES.values() for column, limit in table.max_lengths.items()}
+    return constraints.overlong_values(offered, limits, ["row_no", "table_name"], limited)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys that repeat or hold a null among stored and offered rows."""
-    tables = read_tables(spark, data_dir)
-    return _for_all_tables(lambda table: [constraints.broken_keys(_pooled(tables, table), table.key)])
+    names = list(TABLES)
+
+    def key(table: Table) -> list[str]:
+        first, second = (*table.key, "0L")[:2]
+        return [f"struct({names.index(table.name)} AS owner, {first} AS first, {second} AS second)"]
+
+    broken = constraints.broken_keys(_stacked(read_tables(spark, data_dir), key), ["first", "second"], within=["owner"])
+    widths = ", ".join(str(len(table.key)) for table in TABLES.values())
+    return broken.select(
+        F.lit(names)[F.col("owner")].alias("table_name"),
+        F.expr(f"substring_index(row_key, ',', array({widths})[owner]) AS row_key"),
+        "n_rows",
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +97,28 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that stored or offered rows refer to, although no such parent is stored or offered."""
-    tables = read_tables(spark, data_dir)
-    pooled = {name: _pooled(tables, table) for name, table in TABLES.items()}
-
-    def orphans(table: Table) -> Iterable[DataFrame]:
-        for link in table.foreign_keys:
-            yield constraints.missing_parents(pooled[table.name], link.name, pooled[link.parent]).selectExpr(
-                f"'{link.name}' AS column_name", f"{link.name} AS missing_id", "n_rows"
-            )
-
-    return _for_all_tables(orphans)
+    names, links = list(TABLES), [(table, link) for table in TABLES.values() for link in table.foreign_keys]
+
+    def keys_and_references(table: Table) -> list[str]:
+        uses = [(link.parent, link.name, links.index((table, link))) for link in table.foreign_keys]
+        if any(link.parent == table.name for _, link in links):
+            uses.append((table.name, table.serial_key, -1))
+        return [
+            f"struct({names.index(parent)} AS parent, {column} AS id, {number} AS link)"
+            for parent, column, number in uses
+        ]
+
+    # One aggregation sees both whether an id is some row's key and how often each link refers to it.
+    missing = (
+        _stacked(read_tables(spark, data_dir), keys_and_references)
+        .dropna(subset="id")
+        .groupBy("parent", "id")
+        .agg(F.expr("min(link) AS lowest"), *(F.expr(f"count_if(link = {n}) AS uses_{n}") for n in range(len(links))))
+        .filter("lowest >= 0")
+    )
+    by_link = ", ".join(f"'{table.name}', '{link.name}', id, uses_{n}" for n, (table, link) in enumerate(links))
+    columns = "table_name, column_name, missing_id, n_rows"
+    return missing.selectExpr(f"stack({len(links)}, {by_link}) AS ({columns})").filter("n_rows > 0")
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:

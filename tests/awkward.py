@@ -164,8 +164,19 @@ def _subscription_changes(random, ids):
     return rows
 
 
+def _backup_rows(random, tables):
+    """Stored rows that are lost, repeated, holed or put under another key, with junk in other tables' columns."""
+    rows = []
+    for name, table in TABLES.items():
+        for row in tables[name] + random.sample(tables[name], 8):
+            values = random.holed(random.choices([row[0], row[0] + 1], [9, 1])[0], *row[1:])
+            junk = {"genre": random.choice(TEXTS), "table_name": random.choices([name, name.title()], [20, 1])[0]}
+            rows.append(junk | dict(zip(table.columns, values, strict=True)) | {"entry_no": len(rows)})
+    return rows
+
+
 def awkward_tables(seed):
-    """All twelve tables as lists of rows."""
+    """All thirteen tables as lists of rows."""
     random = Generator(seed)
     tables = _stored_tables(random)
     _add_dormant_owner(tables)
@@ -175,4 +186,5 @@ def awkward_tables(seed):
         "signups": random.redelivered(_signups(random)),
         "message_feed": random.redelivered(_message_feed(random, ids)),
         "subscription_changes": random.redelivered(_subscription_changes(random, ids)),
+        "backup_rows": _backup_rows(random, tables),
     }
