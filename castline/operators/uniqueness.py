@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.text import sql_string
-from castline.operators.combining import union_all
-from castline.operators.ordering import number_rows
-from castline.sources.scratch import materialize, materialize_counted
+from castline.operators.combining import not_yet_in, touched_by, union_all
+from castline.operators.graphs import component_roots
+from castline.operators.skew import Lanes, Totals
+from castline.sources.scratch import Workspace, materialize, materialize_counted, release
 
 # How many attempts may shorten the tag of a replacement in order to keep a very long ending.
 _ATTEMPTS_WITH_SHORT_TAG = 3
 
-# The most requests that are settled one by one in a single task.
-SEQUENTIAL_BLOCK = 100_000
-
 
 def _with_proposals(
     pending: DataFrame, key: str, attempt: int, max_length: int, separator: str, ending_from: str | None
@@ -56,18 +54,19 @@ def make_unique(
     taken. Nulls stay. The added column `<column>_changed` tells which rows were altered.
     """
     asked = rows.selectExpr(key, f"{column} AS _value").dropna(subset="_value")
-    stored = (rows.limit(0) if existing is None else existing).selectExpr("NULL", column)
-    # Every value in use, with the row that keeps it; a stored value has a null key and is kept by no row.
+    stored = (rows.limit(0) if existing is None else existing).selectExpr(f"{column} AS _value")
+    # Every requested value, with the row that keeps it; a stored value has a null key and is kept by no row.
     keeper = F.expr(f"if(count({key}) = count(*), min({key}), NULL) AS {key}")
-    in_use = materialize(asked.union(stored).groupBy("_value").agg(keeper))
+    held = touched_by(stored, asked, "_value").selectExpr("NULL", "_value")
+    requested = materialize(asked.union(held).groupBy("_value").agg(keeper))
 
-    pending = asked.join(in_use.dropna(), key, "left_anti")
-    reserved = in_use.selectExpr("_value AS _new")
+    pending = asked.join(requested.dropna(), key, "left_anti")
+    reserved = requested.select("_value").union(stored).toDF("_new")
     settled = []
     for attempt in count():
         proposed = _with_proposals(pending, key, attempt, max_length, separator, ending_from)
         firsts = proposed.groupBy("_new").agg(F.min(key).alias(key))
-        granted = firsts.join(reserved, "_new", "left_anti").selectExpr(key, "true AS _granted")
+        granted = not_yet_in(reserved, firsts, "_new").selectExpr(key, "true AS _granted")
         answered, refused = materialize_counted(proposed.join(granted, key, "left"), "_granted IS NULL")
         settled.append(answered.filter("_granted").select(key, "_new"))
         if not refused:
@@ -88,45 +87,63 @@ def _unopposed(requests: DataFrame, order: str, columns: Sequence[str]) -> DataF
     return winners
 
 
-def _winners_of_first_block(requests: DataFrame, order: str, columns: Sequence[str], block: int) -> DataFrame:
-    """Settle the earliest `block` requests one by one. Later requests cannot affect them."""
-
-    def in_turn(frame: pd.DataFrame) -> pd.DataFrame:
-        taken, wins = set(), []
-        frame = frame.sort_values(order)
-        for values in frame[list(columns)].itertuples(index=False):
-            wanted = set(enumerate(values))
-            wins.append(taken.isdisjoint(wanted))
-            if wins[-1]:
-                taken |= wanted
-        return frame[wins]
-
-    earliest = number_rows(requests, [order], "_turn").filter(f"_turn <= {block:d}").drop("_turn")
-    return earliest.groupBy().applyInPandas(in_turn, requests.schema)
-
+def _winners_by_group(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Split the requests into groups that share no value, and serve each group in turn, all groups side by side.
 
-def first_come_first_served(
-    requests: DataFrame, order: str, columns: Sequence[str], block: int = SEQUENTIAL_BLOCK
-) -> DataFrame:
+    A task streams through its groups and remembers a value only until its last request, so a long chain takes no
+    memory.
+    """
+    uses = [(f"{column}_first", f"{column}_last") for column in columns]
+
+    def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
+        for batch in batches:
+            wins = []
+            for request in batch.to_pylist():
+                wanted = {(last, request[last]) for _, last in uses}
+                wins.append(taken.isdisjoint(wanted))
+                if wins[-1]:
+                    taken |= wanted
+                taken -= {(last, request[order]) for _, last in uses}
+            yield batch.select([order]).filter(pa.array(wins, pa.bool_()))
+
+    with Workspace() as work:
+        described = requests
+        for column, (first, last) in zip(columns, uses, strict=True):
+            rivals = Totals.of(requests, column, "_rivals", **{first: f"min({order})", last: f"max({order})"})
+            work.adopt(rivals.table)
+            described = rivals.attach(described).drop(column, "_rivals")
+        described = work.table(described)
+        links = described.selectExpr(
+            f"{order} AS source", f"explode(array({', '.join(first for first, _ in uses)})) AS target"
+        )
+        groups = work.adopt(component_roots(links)).toDF(order, "_group")
+        grouped = described.join(groups, order, "left").withColumn("_group", F.coalesce("_group", order))
+        in_order = grouped.repartition("_group").sortWithinPartitions("_group", order)
+        return materialize(in_order.mapInArrow(in_turn, requests.select(order).schema))
+
+
+def first_come_first_served(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
     """Return `order` of the requests that win when each takes all of its non-null `columns` or nothing.
 
-    A refused request reserves nothing, so a later one may get its other value. Each pass grants, in parallel,
-    the requests that no earlier open request opposes and closes their rivals. A long chain of rivals would take
-    a pass per link, so when a pass closes less than half of the open requests, the next one settles the
-    earliest `block` of them in sequence. Both steps give exactly the result of serving all requests in turn.
+    A refused request reserves nothing, so a later one may get its other value. Each pass grants the requests that no
+    earlier open request opposes and closes their rivals, which settles even a value that a third of them ask for. Once
+    passes no longer halve the open requests, these form chains that would take a pass per link, and are served group by
+    group. Both steps give exactly the result of serving all requests in turn.
     """
     undecided, remaining = materialize_counted(requests.select(order, *columns))
-    granted, stalled = [undecided.limit(0)], False
-    while remaining:
-        if stalled:
-            winners, won = materialize_counted(_winners_of_first_block(undecided, order, columns, block))
-        else:
-            winners, won = materialize_counted(_unopposed(undecided, order, columns))
-        granted.append(winners)
+    granted, halved = [requests.select(order).limit(0)], True
+    while remaining and halved:
+        winners, won = materialize_counted(_unopposed(undecided, order, columns))
+        granted.append(winners.select(order))
         if won == remaining:
-            break
+            return union_all(granted)
+        left_open = earlier = undecided
         for column in columns:
-            undecided = undecided.join(winners.select(column), column, "left_anti")
-        undecided, left = materialize_counted(undecided)
-        stalled, remaining = not stalled and 2 * left > remaining, left
-    return union_all(granted).select(order)
+            left_open = Lanes.of(earlier, column).join(left_open, winners.select(column), "left_anti")
+        undecided, left = materialize_counted(left_open)
+        release(earlier)
+        halved, remaining = 2 * left <= remaining, left
+    if remaining:
+        granted.append(_winners_by_group(undecided, order, columns))
+    return union_all(granted)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.model import USERS
-from castline.operators.combining import join_totals, union_all
+from castline.operators.combining import touched_by
 from castline.operators.constraints import row_rules
 from castline.operators.inserts import with_serial_keys, without_excess_spaces
+from castline.operators.skew import Lanes
 from castline.operators.uniqueness import first_come_first_served, make_unique
 from castline.session import concurrently
 from castline.sources.database import read_tables, working_copy
@@ -29,7 +30,7 @@ def register_signups(spark: SparkSession, data_dir: str, *, target: str | None =
 
     free = requests.filter("NOT invalid")
     for column in USERS.unique_columns:
-        free = join_totals(free, users.select(column).distinct(), column, "left_anti")
+        free = Lanes.of(requests, column).join(free, touched_by(users, requests, column).select(column), "left_anti")
     granted = first_come_first_served(free, "request_id", USERS.unique_columns)
     answered = requests.join(with_serial_keys(granted, "user_id", ["request_id"], users), "request_id", "left")
 
@@ -39,10 +40,11 @@ def register_signups(spark: SparkSession, data_dir: str, *, target: str | None =
 
 
 def _confirm_unique(requests: DataFrame, users: DataFrame) -> None:
-    values = union_all(
+    offered, stored = (
         rows.selectExpr("stack(2, 'login', login, 'email', email) AS (column_name, value)", f"{is_new} AS is_new")
         for rows, is_new in ((requests, True), (users, False))
     )
+    values = offered.unionByName(touched_by(stored, offered, "value"))
     holders = values.dropna().groupBy("column_name", "value").agg(F.expr("count(*) > 1 AND bool_or(is_new) AS clash"))
     if clash := holders.filter("clash").first():
         raise RuntimeError(f"A requested {clash.column_name} is still not unique.")

@@ -1,14 +1,29 @@
 """Values that several rows ask for. All logins and emails here are made up for the tests."""
 
+from random import Random
+
 from castline.operators.uniqueness import first_come_first_served, make_unique
 from tests.support import frame
 
 
 def test_a_long_chain_of_rivals_alternates(spark):
-    chain = [(turn, f"email {turn // 2}", f"login {(turn + 1) // 2}") for turn in range(900)]
+    chain = [(turn, f"email {turn // 2}", f"login {(turn + 1) // 2}") for turn in range(30_000)]
     requests = frame(spark, "turn bigint, email string, login string", chain)
-    winners = first_come_first_served(requests, "turn", ["email", "login"], block=501)
-    assert sorted(row.turn for row in winners.collect()) == list(range(0, 900, 2))
+    winners = first_come_first_served(requests, "turn", ["email", "login"])
+    assert sorted(row.turn for row in winners.collect()) == list(range(0, 30_000, 2))
+
+
+def test_tangled_groups_are_served_as_if_in_turn(spread):
+    random, taken, expected = Random(1), set(), []
+    wishes = [(turn, *(f"{turn % 7} {turn // 14 + random.randrange(3)}" for _ in "el")) for turn in range(3_000)]
+    for turn, *values in wishes:
+        if taken.isdisjoint(enumerate(values)):
+            taken.update(enumerate(values))
+            expected.append(turn)
+    winners = first_come_first_served(
+        frame(spread, "turn bigint, email string, login string", wishes), "turn", ["email", "login"]
+    )
+    assert sorted(row.turn for row in winners.collect()) == expected
 
 
 def test_a_replacement_that_is_taken_is_made_again(spark):
