@@ -8,47 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
-from castline.operators.combining import join_totals
 from castline.operators.ordering import Running, number_rows, with_running
+from castline.operators.skew import Lanes, Totals, join_in_lanes
 from castline.sources.scratch import materialize, materialize_measured
 
-# The most versions of one key that are packed into a single row.
-SHORT_HISTORY = 32
-
 
 def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    on: Sequence[str],
-    event_order: tuple[str, str],
-    version_order: tuple[str, str],
-    name: str,
+    events: DataFrame, versions: DataFrame, on: Sequence[str], time: str, version_order: tuple[str, str], name: str
 ) -> DataFrame:
-    """Give each event, as the struct `name`, its key's latest version at or before the event, or null.
+    """Give each event, as the struct `name`, its key's latest version at or before the event's `time`, or null.
 
-    Both orders name a time column and a numeric id. Among versions of one time the highest id wins; the
-    events' id lets those of one key and instant be spread over tasks.
+    `version_order` names the versions' time and an id. Among versions of one time the highest id wins.
 
-    If every key has a short history, one ordinary join brings it to the events. Otherwise events and versions are
-    sorted into a common timeline, along which the latest version is carried forward.
+    Each version is valid until the next. A key's history is cut into as many equal buckets of time as it has versions,
+    so a bucket holds about two of these intervals however long the history is. Events are joined on key and bucket, in
+    lanes where these are hot, and are never sorted by time.
     """
-    time, event_id = event_order
-    payload = [column for column in versions.columns if column not in (*on, *version_order)]
-    marks = versions.dropna(subset=[*on, version_order[0]]).selectExpr(
-        *on,
-        f"{version_order[0]} AS {time}",
-        f"{version_order[1]} AS {event_id}",
-        "false AS _is_event",
-        f"struct({', '.join([*version_order, *payload])}) AS _version",
+    since = version_order[0]
+    fields = [*version_order, *(column for column in versions.columns if column not in (*on, *version_order))]
+    ordered = with_running(
+        versions.dropna(subset=[*on, since]), on, version_order, _until=Running("min", since, "after")
+    )
+    intervals = ordered.filter(f"_until IS DISTINCT FROM {since}").selectExpr(
+        *on, f"{since} AS _since", "_until", f"struct({', '.join(fields)}) AS {name}"
     )
-    if marks.groupBy(*on).count().filter(f"count > {SHORT_HISTORY}").isEmpty():
-        histories = marks.groupBy(*on).agg(F.expr("collect_list(_version) AS _history"))
-        latest = F.expr(f"array_max(filter(_history, version -> version.{version_order[0]} <= {time}))")
-        return join_totals(events, histories, list(on), "left").select(*events.columns, latest.alias(name))
+    grids = Totals.of(intervals, on, "_buckets", _first="min(_since)", _last="max(_since)")
+
+    def bucket(instant: str) -> str:
+        passed, whole = (
+            f"double(CAST({end} - _first AS decimal(25, 6)))" for end in (f"least({instant}, _last)", "_last")
+        )
+        return f"floor(coalesce(try_divide({passed}, {whole}), 0) * _buckets)"
 
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    filled = with_running(timeline, on, [time, "_is_event", event_id], **{name: Running("max", "_version")})
-    return filled.filter("_is_event").drop("_is_event", "_version")
+    spanned = f"explode(sequence({bucket('_since')}, {bucket('_until')})) AS _bucket"
+    bucketed = grids.attach(intervals).selectExpr(*on, spanned, "_since", "_until", name)
+    placed = join_in_lanes(events, grids.table, on, "left").selectExpr(*events.columns, f"{bucket(time)} AS _bucket")
+    lanes = Lanes.of(placed, [*on, "_bucket"])
+    same_bucket = " AND ".join(f"event.{column} = version.{column}" for column in lanes.columns)
+    is_valid = F.expr(f"{same_bucket} AND {time} >= _since AND (_until IS NULL OR {time} < _until)")
+    joined = lanes.deal(placed).alias("event").join(lanes.copy(bucketed).alias("version"), is_valid, "left")
+    return joined.select(*(f"event.{column}" for column in events.columns), name)
 
 
 def followed_within(
@@ -109,7 +108,7 @@ def foremost_periods(periods: DataFrame, by: Sequence[str], key: str, start: str
     )
     around = steps.selectExpr(*by, "since", "step", levels).selectExpr("*", "shiftright(step, level) AS block")
     return materialize(
-        join_totals(around, blocks, ["level", "block"], "left")
+        join_in_lanes(around, blocks, ["level", "block"], "left")
         .groupBy(*by, "since", "step")
         .agg(F.expr(f"max_by({key}, opens) AS {key}"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.times import month_start
 from castline.operators.combining import union_all
+from castline.operators.skew import join_in_lanes
 from castline.operators.temporal import as_of_join
 from castline.sources.database import read_tables
 
@@ -78,12 +79,12 @@ def messages_by_subscription_level(spark: SparkSession, data_dir: str) -> DataFr
     """
     tables = read_tables(spark, data_dir)
     pair = ["channel_id", "user_id"]
-    messages = tables["messages"].join(tables["chats"], "chat_id")
+    messages = tables["messages"].select("chat_id", "user_id", "timestamp", "message_id")
     with_standing = as_of_join(
-        messages.select(*pair, "timestamp", "message_id", "chat_id", "is_private"),
+        join_in_lanes(messages, tables["chats"], "chat_id"),
         tables["subscriptions"].drop("subscription_status"),
         pair,
-        ("timestamp", "message_id"),
+        "timestamp",
         ("subscription_date", "subscription_id"),
         "standing",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castline.functions.times import minute_number, month_start
 from castline.operators.ordering import running_total
 from castline.operators.ranking import top_per_group
+from castline.operators.skew import join_in_lanes
 from castline.operators.temporal import as_of_join, foremost_periods
 from castline.sources.database import read_tables
 
@@ -33,10 +34,10 @@ def broadcast_chat_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = read_tables(spark, data_dir)
     on_air = foremost_periods(live_periods(tables["streams"]), ["channel_id"], "stream_id", "live_from", "live_until")
-    in_chats = tables["messages"].join(tables["chats"], "chat_id")
-    messages = in_chats.select("channel_id", "timestamp", "message_id", "user_id")
+    messages = tables["messages"].select("chat_id", "user_id", "timestamp", "message_id")
+    in_channels = join_in_lanes(messages, tables["chats"], "chat_id")
     attributed = (
-        as_of_join(messages, on_air, ["channel_id"], ("timestamp", "message_id"), ("since", "step"), "live")
+        as_of_join(in_channels, on_air, ["channel_id"], "timestamp", ("since", "step"), "live")
         .select("live.stream_id", "user_id", minute_number("timestamp").alias("minute"))
         .dropna(subset="stream_id")
     )

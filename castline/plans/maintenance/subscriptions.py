@@ -42,7 +42,8 @@ def merge_subscription_changes(spark: SparkSession, data_dir: str, *, target: st
 def subscription_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write and return every version of each subscription with the period in which it was valid.
 
-    The stored row comes first, then the changes in order. A deletion ends a version without starting one.
+    The stored row comes first, then the changes in order. A deletion ends a version without starting one. Only
+    subscriptions with a change are sorted; the others pass through as their first version.
     """
     tables = read_tables(spark, data_dir)
     state = ["channel_id", "subscription_status", "subscription_level"]
@@ -57,14 +58,17 @@ def subscription_history(spark: SparkSession, data_dir: str, *, target: str | No
     changes = tables["subscription_changes"].selectExpr(
         "subscription_id", "true AS is_change", "changed_at AS valid_from", "change_id", "is_deleted", *state
     )
-    entries = with_running(
-        stored.union(changes.distinct()),
+    changed = materialize(changes.select("subscription_id").distinct())
+    unchanged = stored.join(changed, "subscription_id", "left_anti").selectExpr("*", "1 AS version", "NULL AS valid_to")
+    sequenced = with_running(
+        stored.join(changed, "subscription_id", "left_semi").union(changes.distinct()),
         ["subscription_id"],
         ["is_change", "valid_from", "change_id"],
         version=Running("sum", "if(is_deleted, 0, 1)"),
         valid_to=Running("min", "valid_from", "after"),
     )
-    history = entries.filter("NOT is_deleted").selectExpr(
+    entries = sequenced.filter("NOT is_deleted").unionByName(unchanged)
+    history = entries.selectExpr(
         "subscription_id", "int(version) AS version", *state, "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )
     return Database(spark, target).write(subscription_history=history)["subscription_history"]

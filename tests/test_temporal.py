@@ -2,8 +2,6 @@
 
 from random import Random
 
-import pytest
-
 from castline.operators.temporal import as_of_join, foremost_periods
 from tests.support import bag, frame
 
@@ -25,15 +23,13 @@ def test_each_instant_belongs_to_the_latest_started_period_that_covers_it(spread
     rows = frame(spread, "owner bigint, key bigint, begins bigint, ends bigint", periods)
     timeline = foremost_periods(rows, ["owner"], "key", "begins", "ends")
     events = frame(spread, "owner bigint, time bigint, id bigint", instants)
-    joined = as_of_join(events, timeline, ["owner"], ("time", "id"), ("since", "step"), "live")
+    joined = as_of_join(events, timeline, ["owner"], "time", ("since", "step"), "live")
     assert bag(joined.select("owner", "time", "live.key")) == bag(
         (owner, time, foremost(owner, time)) for owner, time, _ in instants
     )
 
 
-@pytest.mark.parametrize("short_history", [2, 3])
-def test_a_version_applies_from_its_own_instant_and_the_highest_id_wins(spark, monkeypatch, short_history):
-    monkeypatch.setattr("castline.operators.temporal.SHORT_HISTORY", short_history)
+def test_a_version_applies_from_its_own_instant_and_the_highest_id_wins(spark):
     states = [("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 2, 9, "y"), (None, 0, 0, "z")]
     versions = frame(spark, "key string, since bigint, id bigint, state string", states)
     events = frame(
@@ -41,5 +37,13 @@ def test_a_version_applies_from_its_own_instant_and_the_highest_id_wins(spark, m
         "key string, time bigint, event bigint",
         [("a", 1, 1), ("a", 2, 2), ("a", 5, -3), ("b", 9, 4), (None, 9, 5)],
     )
-    joined = as_of_join(events, versions, ["key"], ("time", "event"), ("since", "id"), "held")
+    joined = as_of_join(events, versions, ["key"], "time", ("since", "id"), "held")
     assert bag(joined.select("event", "held.id")) == bag([(1, None), (2, 9), (-3, 2), (4, None), (5, None)])
+
+
+def test_a_very_long_history_is_not_compared_with_every_event(spark):
+    # Comparing them would take forty billion steps.
+    versions = spark.range(200_000).selectExpr("1L AS key", "3 * id AS since", "id")
+    events = spark.range(200_000).selectExpr("1L AS key", "4 * id - 8 AS time")
+    joined = as_of_join(events, versions, ["key"], "time", ("since", "id"), "held")
+    assert joined.filter("held.id <=> if(time < 0, NULL, least(time DIV 3, 199999))").count() == 200_000
