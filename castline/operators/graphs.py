@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.operators.combining import union_all
+from castline.operators.ranking import top_per_group
 from castline.operators.skew import Lanes, Totals
 from castline.session import shuffle_partitions
 from castline.sources.scratch import Workspace, materialize, materialize_counted, materialize_measured, release
@@ -23,6 +24,13 @@ from castline.sources.scratch import Workspace, materialize, materialize_counted
 # A search rewrites the nodes it has reached into one table after this many hops, which keeps its plans short.
 _HOPS_PER_REWRITE = 16
 
+# A member passes on this many of its labels. Votes are whole numbers on this scale, which makes their sums repeatable.
+_LABELS_PER_MEMBER = 3
+_FULL_VOTE = 10**8
+
+# The tenths of the sets that may move in one step. If all moved at once, two could swap their labels for ever.
+_MOVING_TENTHS = 7
+
 
 @dataclass(frozen=True)
 class Adjacency:
@@ -56,8 +64,8 @@ def with_shares(edges: DataFrame) -> DataFrame:
     return Totals.of(edges, "source", "degree").attach(edges).withColumn("share", F.expr("1D / degree")).drop("degree")
 
 
-def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
-    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *keep)
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -176,31 +184,47 @@ def bipartite_core(pairs: DataFrame, left: str, right: str, least: int) -> DataF
     return degrees.selectExpr(f"if(is_left, '{left}', '{right}') AS side", "node", "degree")
 
 
-def propagate_labels(edges: DataFrame, max_iterations: int, tolerance: float = 0.0) -> DataFrame:
-    """`node` and `label` of communities in an undirected graph whose edges have a whole-number `weight`.
+def propagate_labels(memberships: DataFrame, max_iterations: int) -> tuple[DataFrame, bool]:
+    """`node` and `label` of communities of sets, and whether they are stable. `set_id` and `member` must be distinct.
 
-    Every node adopts the label with the most weight among its neighbours, until at most the share `tolerance`
-    of the nodes still moves. A node also votes for its own label with its heaviest weight, which keeps two
-    neighbours from swapping for ever. Whole numbers make the sums, and so the result, repeatable.
+    Labels spread over the memberships themselves, so a step is linear in them however many sets a member is in. Each
+    member averages the votes of its sets, of which a large one has less, and tells them its strongest labels. A set
+    adopts the label that it hears most of, leaving out the echo of its own vote. A set that shares no member is absent.
     """
-    with adjacency(_both_ways(edges, "weight")) as graph:
-        heaviest = graph.edges.groupBy("source").agg(F.expr("max(weight) AS own_weight"))
-        labels = materialize(heaviest.selectExpr("source AS node", "source AS label", "own_weight"))
-        for _ in range(max_iterations):
-            heard = graph.send(labels.select("node", "label")).selectExpr("target", "label", "weight", "0L")
-            chosen = (
-                labels.selectExpr("node", "label", "own_weight AS weight", "own_weight")
-                .union(heard)
-                .groupBy("node", "label")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("max(own_weight) AS own_weight"))
-                .groupBy("node")
-                .agg(
-                    F.expr("min(struct(-weight AS rank, label, own_weight = 0 AS moved)) AS best"),
-                    F.expr("max(own_weight) AS own_weight"),
-                )
-                .select("node", "best.label", "own_weight", "best.moved")
+    with Workspace() as work:
+        sizes, spreads = Totals.of(memberships, "set_id", "size"), Totals.of(
+            memberships, "member", "spread", "spread > 1"
+        )
+        work.adopt(sizes.table)
+        work.adopt(spreads.table)
+        edges = work.table(
+            spreads.attach(sizes.attach(memberships)).selectExpr(
+                "set_id AS source", "member AS target", f"ceil({_FULL_VOTE} / sqrt(size) / (spread - 1)) AS vote"
             )
-            labels, measured = materialize_measured(chosen, moved="count_if(moved)", nodes="count(*)")
-            if measured["moved"] <= tolerance * measured["nodes"]:
-                break
-    return labels.select("node", "label")
+        )
+        labels, restless = materialize_counted(edges.selectExpr("source AS node", "source AS label").distinct())
+        with adjacency(edges) as to_members, adjacency(edges.toDF("target", "source", "vote")) as to_sets:
+            for step in range(max_iterations):
+                if not restless:
+                    break
+                earlier = labels
+                votes = to_members.send(earlier.select("node", "label")).groupBy(F.expr("target AS node"), "label")
+                told = top_per_group(
+                    votes.agg(F.expr("sum(vote) AS weight")), ["node"], [F.desc("weight"), "label"], _LABELS_PER_MEMBER
+                )
+                heard = to_sets.send(told).selectExpr("target AS node", "label", "weight", "vote", "false AS is_own")
+                may_move = f"pmod(xxhash64({step}, node), 10) < {_MOVING_TENTHS}"
+                chosen = (
+                    heard.union(earlier.selectExpr("node", "label", "0L", "0L", "true"))
+                    .groupBy("node", "label")
+                    .agg(F.expr("if(max(is_own), sum(vote), 0) - sum(weight) AS rank"), F.expr("max(is_own) AS is_own"))
+                    .groupBy("node")
+                    .agg(
+                        F.expr("min(struct(rank, NOT is_own, label)).label AS best"),
+                        F.expr("max_by(label, is_own) AS own"),
+                    )
+                    .selectExpr("node", f"if({may_move}, best, own) AS label", "best <> own AS is_restless")
+                )
+                labels, restless = materialize_counted(chosen, "is_restless")
+                release(earlier)
+    return labels.select("node", "label"), not restless

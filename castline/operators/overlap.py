@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.operators.combining import join_totals
 from castline.operators.ordering import ROW_NUMBER, with_running
+from castline.operators.skew import Lanes, Totals, join_in_lanes, tiles
 from castline.session import shuffle_partitions
 from castline.sources.scratch import materialize
 
@@ -26,40 +26,39 @@ _JACCARD = "shared / (size_a + size_b - shared) AS jaccard"
 
 def _with_spread(memberships: DataFrame) -> DataFrame:
     """Add `spread`, the number of sets that hold the row's member."""
-    return join_totals(memberships, memberships.groupBy("member").agg(F.expr("count(*) AS spread")), "member")
+    return Totals.of(memberships, "member", "spread").attach(memberships)
 
 
-def _proposals(prefixes: DataFrame) -> DataFrame:
-    """A row for each member that two prefixes share. Their other columns get the endings `_a` and `_b`."""
+def _proposals(prefixes: DataFrame, in_order: str = "set_a < set_b", indexed: str = "true") -> DataFrame:
+    """A row for each member that an `indexed` row of set a shares with any row of a set b that follows it `in_order`.
+
+    The other columns of the two rows get the endings `_a` and `_b`.
+    """
     details = [column for column in prefixes.columns if column not in ("set_id", "member")]
-    shared = materialize(_with_spread(prefixes).filter("spread > 1"))
-    tiles = f"ceil(spread / {TILE_SIZE})"
+    lists = Totals.of(prefixes, "member", "spread", "spread > 1 AND listed > 0", listed=f"count_if({indexed})")
+    shared, tile = materialize(lists.attach(prefixes)), ["member", "left_block", "right_block"]
 
-    def side(ending: str, tile: str) -> DataFrame:
-        named = (f"{column} AS {column}_{ending}" for column in details)
-        return shared.selectExpr("member", f"set_id AS set_{ending}", *named, f"{tile} AS tile")
+    def side(rows: DataFrame, ending: str) -> DataFrame:
+        named = rows.selectExpr(
+            *tile, f"set_id AS set_{ending}", *(f"{column} AS {column}_{ending}" for column in details)
+        )
+        # The join returns far more than it reads, so its tasks are fixed rather than sized by their input.
+        return named.repartition(shuffle_partitions(prefixes.sparkSession), *tile)
 
-    # The join returns far more than it reads, so its tasks are fixed rather than sized by their input.
-    own_tile = side("a", f"pmod(xxhash64(set_id), {tiles})").repartition(
-        shuffle_partitions(prefixes.sparkSession), "member", "tile"
-    )
-    every_tile = side("b", f"explode(sequence(0, {tiles} - 1))")
-    return every_tile.join(own_tile.hint("merge"), ["member", "tile"]).filter("set_a < set_b")
+    first, second = tiles(shared.filter(indexed), shared, ("set_id", "set_id"), ("listed", "spread"), TILE_SIZE)
+    return side(second, "b").join(side(first, "a").hint("merge"), tile).filter(in_order)
 
 
 def overlapping_sets(memberships: DataFrame, least_shared: int = 2) -> DataFrame:
     """All pairs of sets that share at least `least_shared` members, which must be 2 or more."""
     if least_shared < 2:
         raise ValueError("Pairs that share a single member cannot be found without listing all of them.")
-    profiles = (
-        _with_spread(memberships)
-        .groupBy("set_id")
-        .agg(F.expr("count(*) AS size"), F.expr("max(struct(spread, member)) AS aside"))
-        .filter(f"size >= {least_shared:d}")
+    profiles = Totals.of(
+        _with_spread(memberships), "set_id", "size", f"size >= {least_shared:d}", aside="max(struct(spread, member))"
     )
-    prefixes = materialize(join_totals(memberships, profiles, "set_id").filter("member <> aside.member"))
+    prefixes = materialize(profiles.attach(memberships).filter("member <> aside.member"))
     # Of the two members put aside, only the less widespread one can be in both sets.
-    candidates = (
+    candidates = materialize(
         _proposals(prefixes)
         .selectExpr(
             "set_a",
@@ -73,7 +72,7 @@ def overlapping_sets(memberships: DataFrame, least_shared: int = 2) -> DataFrame
         .agg(F.expr("count(*) AS shared"))
     )
     return (
-        candidates.join(memberships.withColumn("found", F.lit(1)), ["member", "set_id"], "left")
+        join_in_lanes(candidates, memberships.withColumn("found", F.lit(1)), ["member", "set_id"], "left")
         .withColumn("shared", F.expr("shared + coalesce(found, 0)"))
         .filter(f"shared >= {least_shared:d}")
         .selectExpr("set_a", "set_b", "shared", _JACCARD)
@@ -81,22 +80,29 @@ def overlapping_sets(memberships: DataFrame, least_shared: int = 2) -> DataFrame
 
 
 def _similar_distinct_sets(memberships: DataFrame, threshold: str) -> DataFrame:
-    """`similar_sets` for memberships that carry their set's `size`."""
+    """`similar_sets` for memberships that carry their set's `size`. Here set a is the smaller one.
+
+    It must share a larger part of itself than set b, so it is listed under a shorter prefix. The ranks of the last
+    member that both prefixes hold bound what the sets can still share (Xiao and others, "Efficient similarity joins for
+    near duplicate detection", 2008).
+    """
     ranked = with_running(_with_spread(memberships), ["set_id"], ["spread", "member"], rank=ROW_NUMBER)
-    prefixes = ranked.filter(f"rank <= size - ceil({threshold} * size) + 1").select("set_id", "member", "size")
-    larger, smaller = "greatest(size_a, size_b)", "least(size_a, size_b)"
+    prefixes = ranked.selectExpr("set_id", "member", "size", "size - rank AS later").filter(
+        f"later + 1 >= {threshold} * size"
+    )
+    is_indexed = f"(1 + {threshold}) * (later + 1) >= 2 * {threshold} * size"
     reaches_threshold = f"shared >= {threshold} * (size_a + size_b - shared)"
-    # Shared members outside the prefixes all lie in what one of the two sets put aside.
-    candidates = (
-        _proposals(materialize(prefixes))
-        .filter(f"{smaller} >= {threshold} * {larger}")
+    candidates = materialize(
+        _proposals(materialize(prefixes), "size_a < size_b OR size_a = size_b AND set_a < set_b", is_indexed)
+        .filter(f"size_a >= {threshold} * size_b")
         .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.expr(f"count(*) + ceil({threshold} * {larger}) - 1 AS shared"))
+        .agg(F.expr("count(*) + min(least(later_a, later_b)) AS shared"))
         .filter(reaches_threshold)
     )
+    looked_for = join_in_lanes(candidates, memberships.selectExpr("set_id AS set_a", "member"), "set_a")
     return (
-        candidates.join(memberships.selectExpr("set_id AS set_a", "member"), "set_a")
-        .join(memberships.selectExpr("set_id AS set_b", "member"), ["member", "set_b"], "left_semi")
+        Lanes.of(candidates, "set_b")
+        .join(looked_for, memberships.selectExpr("set_id AS set_b", "member"), "left_semi", also=["member"])
         .groupBy("set_a", "set_b", "size_a", "size_b")
         .agg(F.expr("count(*) AS shared"))
         .filter(reaches_threshold)
@@ -112,7 +118,7 @@ def similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1)
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and be at most 1.")
     fingerprint = ["size", "high_bits", "low_bits"]
-    sets = (
+    sets = materialize(
         memberships.groupBy("set_id")
         .agg(
             F.expr("count(*) AS size"),
@@ -121,8 +127,8 @@ def similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1)
         )
         .filter(f"size >= {least_size:d}")
     )
-    originals = sets.groupBy(fingerprint).agg(F.expr("min(set_id) AS original"))
-    copies = materialize(join_totals(sets, originals, fingerprint).select("set_id", "size", "original"))
+    originals = Totals.of(sets, fingerprint, "copies", original="min(set_id)")
+    copies = materialize(originals.attach(sets).select("set_id", "size", "original"))
 
     searched = materialize(memberships.join(copies.filter("set_id = original").drop("original"), "set_id"))
     similar = _similar_distinct_sets(searched, f"{threshold!r}BD")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.operators.combining import join_totals
 from castline.operators.graphs import bipartite_core, propagate_labels
 from castline.operators.overlap import overlapping_sets, similar_sets
-from castline.operators.ranking import first_per_group
+from castline.operators.skew import Totals
 from castline.sources.database import read_tables
 from castline.sources.scratch import materialize
 
-# Similarities become whole-number weights with this many steps.
-WEIGHT_STEPS = 1_000_000_000
+log = logging.getLogger(__name__)
 
 
 def _audiences(subscriptions: DataFrame) -> DataFrame:
@@ -45,35 +45,24 @@ def core_audience(spark: SparkSession, data_dir: str, *, least_partners: int = 3
     return bipartite_core(pairs, "channel", "user", least_partners).toDF("node_type", "node_id", "core_degree")
 
 
-def _commonest_label(labelled: DataFrame, key: str) -> DataFrame:
-    return first_per_group(labelled.groupBy(key, "label").count(), [key], [F.desc("count"), "label"]).drop("count")
-
-
-def channel_communities(
-    spark: SparkSession, data_dir: str, *, max_iterations: int = 20, tolerance: float = 0.005
-) -> DataFrame:
+def channel_communities(spark: SparkSession, data_dir: str, *, max_iterations: int = 60) -> DataFrame:
     """Every channel with its community of channels that share much of their audience.
 
-    Two channels are tied if they share at least two users, as strongly as their audiences are similar. Labels spread
-    along the ties. Weighing by similarity keeps a channel that everyone follows from absorbing the rest. A channel too
-    small for any tie joins the community in which most of its subscribers are at home, or else stays alone. A
-    community is named after its lowest `channel_id`.
+    Labels spread from channels to their subscribers and back until no channel wants to move, without ever pairing
+    channels. A large channel's vote weighs less, which keeps one that everyone follows from absorbing the rest. A
+    channel that shares no subscriber stays alone. A community is named after its lowest `channel_id`. `converged` is
+    false if some channel still wanted to move after `max_iterations` steps.
     """
     tables = read_tables(spark, data_dir)
-    audiences = _audiences(tables["subscriptions"])
-    ties = overlapping_sets(audiences).selectExpr(
-        "set_a AS source", "set_b AS target", f"ceil(jaccard * {WEIGHT_STEPS}) AS weight"
-    )
-    tied = propagate_labels(ties, max_iterations, tolerance).toDF("set_id", "label")
-    homes = _commonest_label(audiences.join(tied, "set_id"), "member")
-    untied = _commonest_label(join_totals(audiences.join(tied, "set_id", "left_anti"), homes, "member"), "set_id")
-
+    labels, converged = propagate_labels(_audiences(tables["subscriptions"]), max_iterations)
+    if not converged:
+        log.warning("The communities were not stable after %d steps.", max_iterations)
     members = materialize(
         tables["channels"]
-        .join(tied.union(untied).toDF("channel_id", "label"), "channel_id", "left")
+        .join(labels.toDF("channel_id", "label"), "channel_id", "left")
         .selectExpr("channel_id", "channel_name", "coalesce(label, channel_id) AS label")
     )
-    communities = members.groupBy("label").agg(
-        F.expr("min(channel_id) AS community_id"), F.expr("count(*) AS community_size")
+    named = Totals.of(members, "label", "community_size", community_id="min(channel_id)").attach(members)
+    return named.select(
+        "channel_id", "channel_name", "community_id", "community_size", F.lit(converged).alias("converged")
     )
-    return join_totals(members, communities, "label").drop("label")

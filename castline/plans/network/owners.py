@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.operators.graphs import breadth_first, connected_components, page_rank
+from castline.operators.skew import Lanes, join_in_lanes
 from castline.sources.database import read_tables
 from castline.sources.snapshots import Snapshot
 
@@ -16,13 +17,11 @@ def _owned_channels(tables: Snapshot) -> DataFrame:
 
 def _subscriber_links(tables: Snapshot) -> DataFrame:
     """Edges from subscriber to owner between different, known users. An edge may repeat."""
-    return (
-        tables["subscriptions"]
-        .join(tables["users"], "user_id", "left_semi")
-        .join(_owned_channels(tables).selectExpr("channel_id", "user_id AS target"), "channel_id")
-        .selectExpr("user_id AS source", "target")
-        .filter("source <> target")
-    )
+    subscriptions = tables["subscriptions"].select("subscription_id", "user_id", "channel_id")
+    of_known_users = join_in_lanes(subscriptions, tables["users"], "user_id", "left_semi")
+    owners = _owned_channels(tables).selectExpr("channel_id", "user_id AS target")
+    links = Lanes.of(subscriptions, "channel_id").join(of_known_users, owners)
+    return links.selectExpr("user_id AS source", "target").filter("source <> target")
 
 
 def channel_influence_rank(

@@ -8,7 +8,7 @@ import pytest
 
 from castline.operators import graphs, overlap, skew
 from castline.operators.graphs import breadth_first, connected_components
-from castline.plans.network.audiences import channel_communities, core_audience
+from castline.plans.network.audiences import approx_similar_channels, channel_communities, core_audience
 from castline.plans.network.owners import audience_components, channel_influence_rank
 from tests.support import at, bag, frame, ids, stored, write_tables
 
@@ -108,6 +108,19 @@ def test_communities_are_found_despite_a_channel_that_everyone_follows(spark, tm
     found = {row.channel_id: row.community_id for row in rows}
     assert found == planted | {hub: found[hub], unfollowed: unfollowed, tiny: 10}
     assert all(row.community_size == list(found.values()).count(row.community_id) for row in rows)
+    assert all(row.converged for row in rows)
+    assert not any(row.converged for row in channel_communities(spark, data_dir, max_iterations=1).collect())
+
+
+def test_bots_that_follow_every_channel_cause_no_pairs_of_channels(spark):
+    # Pairing the channels of one bot would take five billion rows.
+    session = spark.newSession()
+    channels = session.range(100_000).selectExpr("id AS channel_id", "'' AS channel_name", "id AS user_id")
+    channels.createTempView("channels")
+    followers = "explode(array(-1, -2, -3, 2 * greatest(channel_id, 1), 2 * greatest(channel_id, 1) + 1)) AS user_id"
+    channels.selectExpr("channel_id", followers).createTempView("subscriptions")
+    assert bag(approx_similar_channels(session, "catalog:")) == bag([(0, 1, 1.0)])
+    assert channel_communities(session, "catalog:").filter("converged").count() == 100_000
 
 
 @pytest.fixture(scope="module")
