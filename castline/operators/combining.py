@@ -5,10 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# The most ids that are turned into a filter.
-MOST_PUSHED_IDS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,19 +16,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def lookup(selected: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join the result of a selective filter to a large table on an id.
-
-    The optimizer cannot know that the filter leaves few rows, and would shuffle the whole table. If it does leave few,
-    their ids are pushed into the table's scan, which serves as an index would. Otherwise this is a plain join.
-    """
-    ids = selected.select(key).take(MOST_PUSHED_IDS + 1)
-    if len(ids) <= MOST_PUSHED_IDS:
-        listed = ", ".join(sorted({f"{value:d}" for (value,) in ids if value is not None}))
-        table = table.filter(f"{key} IN ({listed or 'NULL'})")
-    return selected.join(table, key)
-
-
 def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
@@ -44,14 +27,3 @@ def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def not_yet_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key a large table lacks."""
     return batch.join(touched_by(table, batch, key), key, "left_anti")
-
-
-def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join an aggregate with one row per key to rows of which a hot key may hold a large share.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate is already
-    partitioned by its key and would be joined in place. `greatest(key, key)` is the same value, but makes Spark
-    shuffle the totals anew unless it can broadcast them.
-    """
-    key = on if isinstance(on, str) else on[0]
-    return rows.join(totals.withColumn(key, F.expr(f"greatest({key}, {key})")), on, how)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from castline.model import TABLES, Field, Table
 from castline.operators.combining import union_all
+from castline.operators.skew import Lanes
 from castline.sources.scratch import materialize
 
 
@@ -29,11 +30,14 @@ class Deletion:
 
 def _blocking_rows(rows: DataFrame, links: list[Field], reached: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows that refer to what a request would delete, each once per request."""
-    counted = rows.groupBy(*(link.name for link in links)).agg(F.expr("count(*) AS blocking_rows"))
+    if len(links) == 1:
+        counted = rows.groupBy(links[0].name).agg(F.expr("count(*) AS blocking_rows"))
+        return counted.join(reached[links[0].parent], links[0].name).select("request", "blocking_rows")
+    # Grouping by several links would hardly shrink the rows, so they are joined as they are.
     for link in links:
-        counted = counted.join(reached[link.parent].withColumnRenamed("request", f"by_{link.name}"), link.name, "left")
+        rows = rows.join(reached[link.parent].withColumnRenamed("request", f"by_{link.name}"), link.name, "left")
     requests = ", ".join(f"by_{link.name}" for link in links)
-    return counted.selectExpr(f"explode(array_distinct(array({requests}))) AS request", "blocking_rows").dropna()
+    return rows.selectExpr(f"explode(array_distinct(array({requests}))) AS request", "1L AS blocking_rows").dropna()
 
 
 def delete_where_allowed(tables: Mapping[str, DataFrame], table: Table, keys: DataFrame) -> Deletion:
@@ -78,6 +82,6 @@ def delete_with_dependents(tables: Mapping[str, DataFrame], table: Table, keys:
         if child is table:
             rows = rows.join(removed[table.name], list(table.key), "left_anti")
         for link in links:
-            rows = rows.join(removed[link.parent], link.name, "left_anti")
+            rows = Lanes.of(tables[child.name], link.name).join(rows, removed[link.parent], "left_anti")
         survivors[child.name] = rows.select(child.columns)
     return survivors

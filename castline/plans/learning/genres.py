@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.text import words
-from castline.operators.combining import join_totals
 from castline.operators.ranking import first_per_group
+from castline.operators.skew import Totals, join_in_lanes
 from castline.plans.learning.training import report_quality
 from castline.sources.database import working_copy
 from castline.sources.scratch import materialize, materialize_measured
@@ -26,9 +26,9 @@ def _clue_weights(clues: DataFrame, training: DataFrame) -> DataFrame:
         clues.join(training, "game_id").groupBy("clue", "genre").agg(F.expr("sum(occurrences) AS together")),
         total="coalesce(sum(together), 0)",
     )
-    per_clue = seen.groupBy("clue").agg(F.expr("sum(together) AS of_clue"))
-    per_genre = seen.groupBy("genre").agg(F.expr("sum(together) AS of_genre"))
-    return join_totals(join_totals(seen, per_genre, "genre"), per_clue, "clue").selectExpr(
+    per_clue = Totals.of(seen, "clue", "genres", of_clue="sum(together)")
+    per_genre = Totals.of(seen, "genre", "clues", of_genre="sum(together)")
+    return per_clue.attach(per_genre.attach(seen)).selectExpr(
         "clue", "genre", f"log1p((together / of_genre) / (of_clue / {measured['total']})) AS weight"
     )
 
@@ -53,7 +53,7 @@ def infer_game_genres(spark: SparkSession, data_dir: str, *, target: str | None
     )
 
     scores = (
-        clues.join(materialize(_clue_weights(clues, training)), "clue")
+        join_in_lanes(clues, materialize(_clue_weights(clues, training)), "clue")
         .groupBy("game_id", F.expr("genre AS guess"))
         .agg(F.expr("sum(occurrences * weight) AS score"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from castline.defaults import AS_OF
 from castline.functions.times import days_between, midnight
 from castline.operators.ordering import Running, with_running
+from castline.operators.skew import join_in_lanes
 from castline.plans.learning.training import feature_vector, fit_and_save, report_quality
 from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize
@@ -51,9 +52,7 @@ def predict_subscription_lapse(
     tables = read_tables(spark, data_dir)
     subscribed = F.col("subscription_date")
     examples = materialize(
-        tables["subscriptions"]
-        .join(tables["users"], "user_id", "left")
-        .select(
+        join_in_lanes(tables["subscriptions"].drop("channel_id"), tables["users"], "user_id", "left").select(
             "subscription_id",
             "subscription_level",
             days_between(subscribed, midnight(as_of)).alias("age_days"),

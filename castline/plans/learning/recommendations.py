@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.times import midnight
-from castline.operators.ordering import Running, number_rows, with_running
+from castline.operators.ordering import ROW_NUMBER, Running, with_running
 from castline.operators.ranking import top_per_group
+from castline.operators.skew import Lanes, Totals
 from castline.plans.learning.training import report_quality
 from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize, materialize_counted
@@ -17,43 +18,71 @@ from castline.sources.scratch import materialize, materialize_counted
 # Imaginary subscribers added to every audience, so that a tiny one gives no confident rule.
 CONFIDENCE_PRIOR = 5
 
-# The share of a channel's audience that must have taken a step for this to count as a rule.
-LEAST_CONFIDENCE = 0.02
-
-# Places in the popularity ranking are listed in pages of this length, so that no row holds a long list.
+# Places in a list are counted off in pages of this length, so that no row holds a long array.
 PAGE = 1_000
 
+# The key of the list that every user reads: all channels by size. Any other list belongs to a known channel.
+_POPULAR = "named_struct('known', bigint(NULL))"
+
 
-def _rules(followed: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Those who follow `known` took `channel_id`, of that `audience`, just before or after, with that `confidence`.
+def _ranked_lists(followed: DataFrame, user_count: int) -> DataFrame:
+    """`list`, `rank`, `channel_id` and `score`: all channels that people took just before or after the list's own.
 
-    A subscription has two neighbours in its user's history, so the steps are linear in the subscriptions and a channel
-    has at most 2 / `LEAST_CONFIDENCE` rules.
+    A subscription has two neighbours in its user's history, so all lists together are linear in the subscriptions.
     """
+    sizes, share = Totals.of(followed, "channel_id", "audience"), f"audience / {max(user_count, 1)}"
     previous = Running("max", "struct(since, channel_id)", "before")
-    return (
+    steps = (
         with_running(followed, ["user_id"], ["since", "channel_id"], previous=previous)
         .selectExpr("previous.channel_id AS earlier", "channel_id AS later")
         .dropna()
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (known, channel_id)")
-        .groupBy("known", "channel_id")
-        .agg(F.expr("count(*) AS steps"))
-        .join(ranking.selectExpr("channel_id AS known", "audience"), "known")
-        .selectExpr("known", "channel_id", f"steps / (audience + {CONFIDENCE_PRIOR}) AS confidence")
-        .filter(f"confidence >= {LEAST_CONFIDENCE}")
-        .join(ranking.drop("rank"), "channel_id")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (channel_id, next)")
+        .groupBy("channel_id", "next")
+        .count()
     )
+    rules = sizes.attach(steps).selectExpr(
+        "struct(channel_id AS known) AS list",
+        "next AS channel_id",
+        f"count / (audience + {CONFIDENCE_PRIOR}) AS confidence",
+    )
+    scored = sizes.attach(rules).selectExpr("list", "channel_id", f"confidence + {share} AS score")
+    listed = scored.union(sizes.table.selectExpr(_POPULAR, "channel_id", share)).withColumn("loss", -F.col("score"))
+    return materialize(with_running(listed, ["list"], ["loss", "channel_id"], rank=ROW_NUMBER).drop("loss"))
 
 
-def _most_popular(users: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the largest channels that `count` of them are new to the user."""
-    return (
-        users.selectExpr("user_id", f"channels + {count - 1:d} AS last")
-        .selectExpr("*", f"explode(sequence(0, last, {PAGE})) AS first")
-        .selectExpr("user_id", f"explode(sequence(first, least(first + {PAGE - 1}, last))) AS rank")
-        .join(ranking, "rank")
-        .selectExpr("user_id", "channel_id", "audience", "0D AS confidence")
+def _best_unfollowed(
+    reads: DataFrame, lists: DataFrame, users: DataFrame, followed: DataFrame, count: int
+) -> DataFrame:
+    """Each user's `count` best new channels over all places of the lists that the user `reads`.
+
+    The head of each list is attached as one array. A list is read on only where its next channel could still beat the
+    user's last place, and then only as far as the user's own channels can have pushed a winner down.
+    """
+    pair, head, lanes = ["user_id", "channel_id"], 2 * count, Lanes.of(reads, "list")
+
+    def best(candidates: DataFrame) -> DataFrame:
+        scored = candidates.groupBy(pair).agg(F.expr("max(score) AS score")).join(followed, pair, "left_anti")
+        return top_per_group(scored, ["user_id"], [F.desc("score"), "channel_id"], count)
+
+    heads = materialize(
+        lists.groupBy("list").agg(
+            F.expr(f"collect_list(struct(channel_id, score)) FILTER (WHERE rank <= {head:d}) AS head"),
+            F.expr(f"min(struct(-score AS loss, channel_id)) FILTER (WHERE rank > {head:d}) AS next"),
+            F.expr("count(*) AS length"),
+        )
+    )
+    early = materialize(best(lanes.join(reads, heads).selectExpr("user_id", "inline(head)")))
+    bars = early.filter(f"place = {count:d}").selectExpr("user_id", "struct(-score AS loss, channel_id) AS bar")
+    further = (
+        lanes.join(reads, heads.dropna(subset="next").drop("head"))
+        .join(materialize(users.join(bars, "user_id", "left")), "user_id")
+        .selectExpr("*", f"least(length, channels + {count:d}) AS last")
+        .filter(f"last > {head:d} AND (bar IS NULL OR next < bar)")
+        .selectExpr("*", f"explode(sequence({head + 1:d}, last, {PAGE})) AS first")
+        .selectExpr("user_id", "list", f"explode(sequence(first, least(first + {PAGE - 1}, last))) AS rank")
     )
+    late = lanes.join(further, lists, also=["rank"])
+    return best(early.select(*pair, "score").union(late.select(*pair, "score")))
 
 
 def _hit_shares(later: DataFrame, users: DataFrame, followed: DataFrame, **suggestions: DataFrame) -> DataFrame:
@@ -80,10 +109,9 @@ def recommend_channels(
 ) -> DataFrame:
     """The best new channels for every user who subscribed before `learn_before`.
 
-    The model learns which channels people subscribe to in succession. A channel's score is its share of all users,
-    plus the confidence of each rule that leads to it from a channel of the user's. A channel that no rule leads to can
-    only win by size, so scoring the rules' channels and the largest ones finds the exact best without pairing every
-    user with every channel.
+    The model learns which channels people subscribe to in succession, and keeps every such rule. A channel's score is
+    its share of all users, plus the confidence of the strongest rule that leads to it from a channel of the user's. The
+    exact best are found without pairing every user with every channel, or with every rule of a large channel.
 
     The suggestions are published as `channel_suggestions`. Later subscriptions serve only to measure them against
     suggesting the largest channels, in `suggestion_quality`.
@@ -92,25 +120,15 @@ def recommend_channels(
     is_past = F.col("subscription_date") < midnight(learn_before)
     followed = materialize(subscriptions.filter(is_past).groupBy(pair).agg(F.expr("min(subscription_date) AS since")))
     users, user_count = materialize_counted(followed.groupBy("user_id").agg(F.expr("count(*) AS channels")))
-    sizes = followed.groupBy("channel_id").agg(F.expr("count(*) AS audience"))
-    ranking = number_rows(sizes, [F.desc("audience"), "channel_id"], "rank", start=0)
-
-    rules = materialize(_rules(followed, ranking))
-    related = followed.selectExpr("user_id", "channel_id AS known").join(rules, "known").drop("known")
-    popular = _most_popular(users, ranking, count)
-    # Decimals add up to the same sum in any order, so ties are broken alike in every run.
-    scored = (
-        related.unionByName(popular)
-        .groupBy(pair)
-        .agg(F.expr(f"double(sum(CAST(confidence AS decimal(8, 8)))) + max(audience) / {max(user_count, 1)} AS score"))
-        .join(followed, pair, "left_anti")
-    )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "channel_id"], count)
+    lists = _ranked_lists(followed, user_count)
+
+    by_size = users.selectExpr("user_id", f"{_POPULAR} AS list")
+    reads = by_size.union(followed.selectExpr("user_id", "struct(channel_id AS known)"))
+    best = _best_unfollowed(reads, lists, users, followed, count)
 
     change = Database(spark, target).change()
     suggestions = change.replace("channel_suggestions", best.select("user_id", "place", "channel_id", "score"))
-    unfollowed = popular.join(followed, pair, "left_anti")
-    largest = top_per_group(unfollowed, ["user_id"], [F.desc("audience"), "channel_id"], count)
+    largest = _best_unfollowed(by_size, lists.filter("list.known IS NULL"), users, followed, count)
     quality = _hit_shares(subscriptions.filter(~is_past), users, followed, model=suggestions, popularity=largest)
     report_quality(change, "suggestion_quality", quality)
     change.commit()

@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from castline.operators.skew import join_in_lanes
 from castline.plans.learning.training import feature_vector, fit_and_save, report_quality
 from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize
@@ -66,7 +67,8 @@ def predict_broadcast_viewers(
     )
     subscriptions = tables["subscriptions"].withColumn("period", _period("subscription_date", learn_before))
     known = materialize(_known_before_period(streams, subscriptions))
-    examples = streams.join(known, ["channel_id", "period"]).select("*", feature_vector(FEATURES))
+    timed = streams.select("stream_id", "channel_id", "period", "start_datetime", "viewers", "label")
+    examples = join_in_lanes(timed, known, ["channel_id", "period"]).select("*", feature_vector(FEATURES))
 
     past = examples.filter("period < 0 AND label IS NOT NULL").selectExpr("features", "label", "-1 / period AS weight")
     # One faint blank example keeps the model defined when there is no history at all.

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from math import log1p
 from statistics import fmean
 
@@ -63,6 +64,28 @@ def test_suggestions_beat_the_most_popular_channels(spark, sample_dir, target):
     assert bag(read_tables(spark, target)["suggestion_quality"]) == bag([(len(chosen), model, popularity)])
 
 
+def test_suggestions_are_the_best_of_all_rules_and_channels(spark, small_dir):
+    histories, steps = defaultdict(dict), Counter()
+    for row in sorted(stored(small_dir, "subscriptions"), key=lambda row: (row.subscription_date, row.channel_id)):
+        if row.subscription_date < AUGUST:
+            histories[row.user_id].setdefault(row.channel_id)
+    sizes = Counter(channel for history in histories.values() for channel in history)
+    for history in histories.values():
+        steps.update([*pairwise(history), *pairwise(reversed(history))])
+
+    def score(history, channel):
+        return max(steps[known, channel] / (sizes[known] + 5) for known in history) + sizes[channel] / len(histories)
+
+    expected = [
+        (user, place, channel, -loss)
+        for user, history in histories.items()
+        for place, (loss, channel) in enumerate(
+            sorted((-score(history, key), key) for key in sizes.keys() - history)[:2], 1
+        )
+    ]
+    assert bag(recommend_channels(spark, small_dir, count=2)) == bag(expected)
+
+
 def test_later_subscriptions_do_not_influence_suggestions(spark, awkward_dir, tmp_path):
     def moved(row):
         return row._replace(channel_id=0) if row.subscription_date >= AUGUST else row

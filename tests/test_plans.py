@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF
 from castline.operators.builders import SeriesBuilder, VariedBuilder
-from castline.operators.combining import join_totals
-from castline.operators.graphs import _adjacency
+from castline.operators.graphs import adjacency
 from castline.operators.ranking import top_per_group
 from castline.operators.sampling import KeyPool
+from castline.operators.skew import join_in_lanes
+from castline.plans.quality import rules
 from castline.plans.reports import standard
-from tests.support import executed_plan, settings
-
-SMALL_SKEW = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support import bag, executed_plan
 
 
 def hot_rows(spark):
@@ -23,10 +19,16 @@ def hot_rows(spark):
     return spark.range(60_000, numPartitions=4).selectExpr("if(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS value")
 
 
-def test_a_hot_key_is_split_when_totals_are_joined_back(spread):
-    rows = hot_rows(spread)
-    with settings(spread, SMALL_SKEW):
-        assert "skew=true" in executed_plan(join_totals(rows, rows.groupBy("key").count(), "key"))
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_lanes_has_the_rows_of_a_plain_one_and_no_large_task(spread, how):
+    rows = hot_rows(spread).union(spread.range(20_000).selectExpr("NULL", "id"))
+    lookup = spread.range(0, 60_000, 20).selectExpr("id AS key", "-id AS detail")
+    joined = join_in_lanes(rows, lookup, "key", how)
+    assert bag(joined) == bag(rows.join(lookup, "key", how)) and max(task_sizes(joined)) < 20_000
 
 
 def test_a_top_per_group_is_cut_before_the_shuffle(spark):
@@ -36,10 +38,10 @@ def test_a_top_per_group_is_cut_before_the_shuffle(spark):
 
 def test_edges_stay_in_place_and_a_hub_is_spread(spread):
     values = spread.range(60_000).toDF("node")
-    with _adjacency(hot_rows(spread).toDF("source", "target")) as adjacency:
-        sent = adjacency.send(values)
+    with adjacency(hot_rows(spread).toDF("source", "target")) as graph:
+        sent = graph.send(values)
         above_the_edges = executed_plan(sent).partition("InMemoryTableScan")[0]
-        sizes = [size for _, size in sent.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = task_sizes(sent)
     assert "Join" in above_the_edges and "Exchange" not in above_the_edges and "Sort [" not in above_the_edges
     assert sum(sizes) == 60_000 and max(sizes) < 30_000
 
@@ -48,10 +50,32 @@ def test_reports_filter_and_prune_at_the_scan(spark, small_dir):
     plan = executed_plan(standard.active_streams(spark, small_dir))
     assert "EqualTo(status,Active)" in plan and "struct<stream_title:string,status:string,viewers:int>" in plan
     assert "ReadSchema: struct<chat_id:bigint>" in executed_plan(standard.channel_message_counts(spark, small_dir))
-    assert "EqualTo(channel_id," in executed_plan(standard.channel_total_viewers(spark, small_dir))
+    assert "EqualTo(channel_name," in executed_plan(standard.channel_total_viewers(spark, small_dir))
     assert "TakeOrderedAndProject" in executed_plan(standard.top_channels(spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    ("check", "scans"),
+    [
+        (rules.check_not_null, 1),
+        (rules.check_max_length, 1),
+        (rules.check_primary_key, 9),
+        (rules.check_foreign_key, 9),
+    ],
+)
+def test_a_check_reads_each_table_once_and_shuffles_at_most_once(spread, small_dir, check, scans):
+    plan = executed_plan(check(spread, small_dir))
+    assert plan.count("FileScan") == scans and plan.count("Exchange") <= 1
+
+
+def test_reports_run_no_job_until_their_rows_are_asked_for(spark, small_dir):
+    tracker = spark.sparkContext.statusTracker()
+    newest = max(tracker.getJobIdsForGroup(), default=None)
+    for report in standard.STANDARD_REPORTS:
+        report(spark, small_dir)
+    assert max(tracker.getJobIdsForGroup(), default=None) == newest
+
+
 @pytest.mark.parametrize("report", standard.STANDARD_REPORTS)
 def test_reports_force_no_broadcast_and_multiply_no_rows(spread, small_dir, report):
     plan = executed_plan(report(spread, small_dir))
