@@ -7,7 +7,7 @@ of `spark.range` by column expressions. With parents whose keys have no gaps, li
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,13 +27,11 @@ from castline.sources.scratch import materialize
 # The genres of the game catalogue.
 GENRES = ("Action", "Adventure", "Puzzle", "RPG", "Strategy")
 
-# How many followers a channel gets when lifelike subscriptions are handed out.
-FEWEST_FOLLOWERS = 50
-MOST_FOLLOWERS = 10_000
+# The customary least and most followers that a channel gets when lifelike subscriptions are handed out.
+FOLLOWERS = (50, 10_000)
 
-# How many broadcasts and games the numbered links combine.
-LINKED_STREAMS = 1_000
-LINKED_GAMES = 100
+# The customary numbers of broadcasts and of games in a grid of links.
+GRID = (1_000, 100)
 
 MINUTES_PER_YEAR = 525_600
 
@@ -73,13 +71,27 @@ class Builder(ABC):
     def messages(self, count: int, chats: KeyPool, users: KeyPool) -> DataFrame:
         """Chat lines, each with its own random chat and author."""
 
-    @abstractmethod
-    def subscriptions(self, count: int, users: KeyPool, channels: KeyPool) -> DataFrame:
-        """At least `count` subscriptions of random status and level."""
+    def link_grid(self, streams: KeyPool, games: KeyPool, grid: Sequence[int] = GRID) -> DataFrame:
+        """Every link between so many random broadcasts and so many random games, or all where there are fewer."""
+        streams, games = (self._sample(pool, size) for pool, size in zip((streams, games), grid, strict=True))
+        cells = row_range(self.spark, streams.size * games.size)
+        return self._links(
+            games.pick(streams.pick(cells, F.expr(f"id DIV {games.size}")), F.expr(f"id % {games.size}"))
+        )
 
     @abstractmethod
-    def stream_games(self, count: int, streams: KeyPool, games: KeyPool) -> DataFrame:
-        """Distinct links between broadcasts and games."""
+    def _period(self, table: Table) -> tuple[Column, Column]:
+        """A start and an end."""
+
+    def _links(self, pairs: DataFrame) -> DataFrame:
+        start, end = self._period(model.STREAM_GAMES)
+        return _finish(pairs, model.STREAM_GAMES, started_at=start, ended_at=end)
+
+    def _sample(self, pool: KeyPool, size: int) -> KeyPool:
+        if pool.size <= size:
+            return pool
+        draws = self._draws(model.STREAM_GAMES).within(pool.key)
+        return KeyPool.of(exact_sample(pool.positions, pool.key, size, draws), pool.key)
 
     def _draws(self, table: Table) -> Draws:
         return Draws(self._seed, f"{self.profile}/{table.name}", table.key)
@@ -88,6 +100,8 @@ class Builder(ABC):
         return rows.withColumn(table.serial_key, F.expr(f"{position} + {self._first_keys.get(table.name, 1):d}"))
 
     def _new_rows(self, table: Table, count: int, *parents: KeyPool) -> DataFrame:
+        if count < 0:
+            raise ValueError("A size cannot be negative.")
         rows = self._keyed(row_range(self.spark, count), table, "id")
         for pool in parents:
             if count:
@@ -179,20 +193,6 @@ class SeriesBuilder(Builder):
         pairs = self._new_rows(model.SUBSCRIPTIONS, count, users, channels)
         return self._subscriptions(pairs, self._days_ago(model.SUBSCRIPTIONS, "subscribed", 365))
 
-    def stream_games(self, count: int, streams: KeyPool, games: KeyPool) -> DataFrame:
-        """A full grid of `LINKED_STREAMS` random broadcasts by `LINKED_GAMES` random games; `count` is unused."""
-        streams, games = self._sample(streams, LINKED_STREAMS), self._sample(games, LINKED_GAMES)
-        cells = row_range(self.spark, streams.size * games.size)
-        links = games.pick(streams.pick(cells, F.expr(f"id DIV {games.size}")), F.expr(f"id % {games.size}"))
-        start, end = self._period(model.STREAM_GAMES)
-        return _finish(links, model.STREAM_GAMES, started_at=start, ended_at=end)
-
-    def _sample(self, pool: KeyPool, size: int) -> KeyPool:
-        if pool.size <= size:
-            return pool
-        draws = self._draws(model.STREAM_GAMES).within(pool.key)
-        return KeyPool.of(exact_sample(pool.positions, pool.key, size, draws), pool.key)
-
     def _days_ago(self, table: Table, label: str, most: int) -> Column:
         return midnight(self.as_of) - self._draws(table).duration(label, 0, most, "DAY")
 
@@ -267,24 +267,32 @@ class VariedBuilder(Builder):
             timestamp=draws.moment_this_year("sent", self.as_of),
         )
 
-    def subscriptions(self, count: int, users: KeyPool, channels: KeyPool) -> DataFrame:
-        """Distinct pairs that crowd onto the first channels, each of which is served in full.
+    def subscriptions(
+        self,
+        count: int,
+        users: KeyPool,
+        channels: KeyPool,
+        followers: Sequence[int] = FOLLOWERS,
+        existing: DataFrame | None = None,
+    ) -> DataFrame:
+        """Distinct pairs, none of them in `existing`, that crowd onto the first channels, each served in full.
 
         So the last channel may take the total past `count`. If the channels run out, unused pairs fill up.
         """
-        draws = self._draws(model.SUBSCRIPTIONS)
-        pairs, served = fan_out(channels, users, FEWEST_FOLLOWERS, MOST_FOLLOWERS, count, draws.within("followers"))
+        draws, pair = self._draws(model.SUBSCRIPTIONS), ["user_id", "channel_id"]
+        pairs, served = fan_out(channels, users, *followers, count, draws.within("followers"), existing)
         if served < count:
-            rest = unique_pairs(users, channels, count - served, draws.within("rest"), taken=pairs)
+            taken = pairs if existing is None else pairs.select(pair).union(existing.select(pair))
+            rest = unique_pairs(users, channels, count - served, draws.within("rest"), taken)
             pairs = pairs.unionByName(rest.withColumn("pair_no", F.col("pair_no") + served))
         keyed = self._keyed(pairs, model.SUBSCRIPTIONS, "pair_no - 1")
         return self._subscriptions(keyed, draws.moment_this_year("subscribed", self.as_of))
 
-    def stream_games(self, count: int, streams: KeyPool, games: KeyPool) -> DataFrame:
-        """Exactly `count` random pairs."""
-        links = unique_pairs(streams, games, count, self._draws(model.STREAM_GAMES))
-        start, end = self._period(model.STREAM_GAMES)
-        return _finish(links, model.STREAM_GAMES, started_at=start, ended_at=end)
+    def stream_games(
+        self, count: int, streams: KeyPool, games: KeyPool, existing: DataFrame | None = None
+    ) -> DataFrame:
+        """Exactly `count` distinct random links, none of them in `existing`."""
+        return self._links(unique_pairs(streams, games, count, self._draws(model.STREAM_GAMES), existing))
 
     def _period(self, table: Table) -> tuple[Column, Column]:
         """A start, and an end one to eight whole hours later."""

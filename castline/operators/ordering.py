@@ -48,8 +48,8 @@ class Running:
 ROW_NUMBER = Running("sum", "1")
 
 
-def _cut(rows: DataFrame, order: Sequence[Column | str], mark: str = "_slice") -> tuple[DataFrame, list]:
-    """Sort `rows` into slices, adding `_slice` and `_index`; also return `mark` of each row after a cut."""
+def _cut(rows: DataFrame, order: Sequence[Column | str], mark: str = "_slice") -> tuple[DataFrame, list, int]:
+    """Sort `rows` into slices, adding `_slice` and `_index`. Also returns `mark` after each cut, and the count."""
     sliced = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -57,8 +57,9 @@ def _cut(rows: DataFrame, order: Sequence[Column | str], mark: str = "_slice") -
             "*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() & {_INDEX_MASK} AS _index"
         )
     )
-    sliced, found = materialize_measured(sliced, cuts=f"collect_list(if(_slice > 0 AND _index = 0, {mark}, NULL))")
-    return sliced, found["cuts"]
+    cuts = f"collect_list(if(_slice > 0 AND _index = 0, {mark}, NULL))"
+    sliced, found = materialize_measured(sliced, cuts=cuts, total="count(*)")
+    return sliced, found["cuts"], found["total"]
 
 
 def _sum_of_earlier_slices(sliced: DataFrame, later_slices: list[int], value: str) -> Column:
@@ -69,16 +70,23 @@ def _sum_of_earlier_slices(sliced: DataFrame, later_slices: list[int], value: st
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")
 
 
+def number_and_count(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> tuple[
+    DataFrame, int
+]:
+    """`number_rows`, and how many there are."""
+    sliced, later_slices, count = _cut(rows, order)
+    number = _sum_of_earlier_slices(sliced, later_slices, "1") + F.expr(f"_index + {start:d}")
+    return sliced.withColumn(name, number).drop("_slice", "_index"), count
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps, from `start`. The numbers are repeatable if `order` has no ties."""
-    sliced, later_slices = _cut(rows, order)
-    number = _sum_of_earlier_slices(sliced, later_slices, "1") + F.expr(f"_index + {start:d}")
-    return sliced.withColumn(name, number).drop("_slice", "_index")
+    return number_and_count(rows, order, name, start)[0]
 
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
     """Add the sum of a whole-number column over all rows up to and including each one."""
-    sliced, later_slices = _cut(rows, order)
+    sliced, later_slices, _ = _cut(rows, order)
     within = F.expr(f"sum(coalesce({value}, 0)) OVER (PARTITION BY _slice ORDER BY _index)")
     total = _sum_of_earlier_slices(sliced, later_slices, value) + within
     return sliced.withColumn(name, total).drop("_slice", "_index")
@@ -98,7 +106,7 @@ def _carries(sliced: DataFrame, by: Sequence[str], columns: Mapping[str, Running
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within the groups `by`, along the columns `order`. A group may have any size."""
     group_hash, part = f"xxhash64({', '.join(by)})", ["_slice", *by]
-    sliced, cut_groups = _cut(rows, [*by, *order], mark=group_hash)
+    sliced, cut_groups, _ = _cut(rows, [*by, *order], mark=group_hash)
     local = sliced.withColumns(
         {
             name: F.expr(running.over(running.value, part, order, running.frame == "through"))

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.draws import Draws
-from castline.operators.ordering import number_rows, running_total
+from castline.operators.ordering import ROW_NUMBER, number_and_count, number_rows, running_total, with_running
 from castline.session import row_range, shuffle_partitions
-from castline.sources.scratch import materialize_measured
+from castline.sources.scratch import materialize, materialize_measured
 
 # Up to this size a sample is cheapest as a top-k, for which every task hands in that many candidates.
 SMALL_SAMPLE = 1_000
 
 _PERMUTATION_STEPS = 6
+_SEATS_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
@@ -118,39 +119,59 @@ def unique_pairs(left: KeyPool, right: KeyPool, count: int, draws: Draws, taken:
         if taken is None:
             return _first_pairs(left, right, count, draws)
         # A small surplus nearly always makes up for the taken pairs; one spare for each of them must.
-        certain = min(possible, count + taken.count())
-        for drawn in sorted({min(certain, count + count // 8 + 100), certain}):
-            free = _first_pairs(left, right, drawn, draws).join(taken.select(keys).distinct(), keys, "left_anti")
-            numbered = number_rows(free, ["pair_no"], "pair_no")
-            if numbered.count() >= count:
+        for spare in (lambda: count // 8 + 100, taken.count):
+            drawn = _first_pairs(left, right, min(possible, count + spare()), draws)
+            numbered, free = number_and_count(
+                drawn.join(taken.select(keys).distinct(), keys, "left_anti"), ["pair_no"], "pair_no"
+            )
+            if free >= count:
                 return numbered.filter(f"pair_no <= {count:d}").select("pair_no", *keys)
     raise ValueError(f"Fewer than {count} pairs of {left.key} and {right.key} are free.")
 
 
 def fan_out(
-    parents: KeyPool, members: KeyPool, fewest: int, most: int, budget: int, draws: Draws
+    parents: KeyPool,
+    members: KeyPool,
+    fewest: int,
+    most: int,
+    budget: int,
+    draws: Draws,
+    taken: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Give the parents, in key order, `fewest` to `most` distinct random members each.
 
     It stops after the parent that brings the total to `budget`, or when the parents run out. Returns the pairs,
-    numbered from 1 by `pair_no`, and their count.
+    numbered from 1 by `pair_no`, and their count. Pairs in `taken` are not drawn, and a parent with too few other
+    members gets all of them.
     """
     if not 1 <= fewest <= most:
         raise ValueError(f"{fewest} to {most} is not a range of positive sizes.")
     if members.size < fewest:
         raise ValueError(f"Each {parents.key} needs {fewest} of {members.key}, but there are only {members.size}.")
-    # Every parent takes at least `fewest`, so those beyond this position are never reached.
-    sized = parents.positions.filter(f"position <= {budget // fewest}").withColumn(
-        "_size", draws.per(parents.key).integer("size", fewest, min(most, members.size))
-    )
+    size, keys = draws.per(parents.key).integer("size", fewest, min(most, members.size)), [parents.key, members.key]
+    if taken is None:
+        # Every parent takes at least `fewest`, so those beyond this position are never reached.
+        sized = parents.positions.filter(f"position <= {budget // fewest}").withColumns(
+            {"_size": size, "_taken": F.lit(0)}
+        )
+    else:
+        taken = materialize(taken.select(keys).distinct().join(members.positions, members.key, "left_semi"))
+        counts = taken.groupBy(parents.key).agg(F.expr("count(*) AS _taken"))
+        sized = parents.positions.join(counts, parents.key, "left").fillna(0, "_taken")
+        sized = sized.withColumn("_size", F.least(size, members.size - F.col("_taken"))).filter("_size > 0")
     served, measured = materialize_measured(
         running_total(sized, ["position"], "_size", "_total").filter(f"_total - _size < {budget:d}"),
         pairs="coalesce(max(_total), 0)",
     )
+    # A parent draws one spare seat for each taken pair.
     seats = (
-        served.repartition(shuffle_partitions(parents.spark), parents.key)
-        .selectExpr(parents.key, "_total - _size AS _before", "explode(sequence(0, _size - 1)) AS _seat")
-        .withColumn("pair_no", F.expr("_before + _seat + 1"))
+        served.selectExpr("*", f"explode(sequence(0, _size + _taken - 1, {_SEATS_PER_RUN})) AS _run")
+        .repartition(shuffle_partitions(parents.spark), parents.key, "_run")
+        .selectExpr("*", f"explode(sequence(_run, least(_run + {_SEATS_PER_RUN}, _size + _taken) - 1)) AS _seat")
+        .selectExpr(parents.key, "_total", "_size", "_seat", "_seat + 1 AS _turn")
     )
     seated = members.pick(permute(seats, "_seat", members.size, draws.per(parents.key)), F.col("_seat"))
-    return seated.select("pair_no", parents.key, members.key), measured["pairs"]
+    if taken is not None:
+        free = materialize(seated.join(taken, keys, "left_anti").withColumnRenamed("_turn", "_drawn"))
+        seated = with_running(free, [parents.key], ["_drawn"], _turn=ROW_NUMBER).filter("_turn <= _size")
+    return seated.selectExpr("_total - _size + _turn AS pair_no", *keys), measured["pairs"]

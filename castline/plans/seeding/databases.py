@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF, SEED
 from castline.model import CHANNELS, STREAM_GAMES, TABLES, Table, generations
-from castline.operators.builders import FEWEST_FOLLOWERS, Builder, SeriesBuilder, VariedBuilder
+from castline.operators.builders import FOLLOWERS, GRID, Builder, SeriesBuilder, VariedBuilder
 from castline.operators.constraints import violations
 from castline.operators.inserts import key_ranges, row_counts
+from castline.operators.sampling import KeyPool
 from castline.plans.loading.tables import drop_tables
 from castline.plans.seeding.samples import key_pools
 from castline.session import concurrently
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 
 AUDIT = "seed_audit"
 
+# How a profile builds `subscriptions` and `stream_games` from the keys of their two parents.
+PairRecipes = Mapping[str, Callable[[KeyPool, KeyPool], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -54,7 +59,7 @@ class LoadRejected(ValueError):
         super().__init__("; ".join(reasons))
 
 
-def _fill(change: Change, builder: Builder, sizes: Sizes, generation: list[Table]) -> None:
+def _fill(change: Change, builder: Builder, sizes: Sizes, generation: list[Table], pairs: PairRecipes) -> None:
     """Append built rows to some tables. They are linked to all parents present, whether old or new."""
     tables = change.tables
     parents = sorted({link.parent for table in generation for link in table.foreign_keys})
@@ -62,7 +67,7 @@ def _fill(change: Change, builder: Builder, sizes: Sizes, generation: list[Table
 
     def new_links() -> DataFrame:
         # Rows whose primary key is taken are skipped. A serial key is always new, so this can only be a link.
-        links = builder.stream_games(sizes.stream_games, keys["streams"], keys["games"])
+        links = pairs["stream_games"](keys["streams"], keys["games"])
         stored = tables.or_empty(STREAM_GAMES.name, STREAM_GAMES.schema)
         return links.join(stored, list(STREAM_GAMES.key), "left_anti")
 
@@ -73,18 +78,18 @@ def _fill(change: Change, builder: Builder, sizes: Sizes, generation: list[Table
         "games": lambda: builder.games(sizes.games),
         "streams": lambda: builder.streams(sizes.streams, keys["channels"]),
         "messages": lambda: builder.messages(sizes.messages, keys["chats"], keys["users"]),
-        "subscriptions": lambda: builder.subscriptions(sizes.subscriptions, keys["users"], keys["channels"]),
+        "subscriptions": lambda: pairs["subscriptions"](keys["users"], keys["channels"]),
         "stream_games": new_links,
     }
     concurrently(change.spark, lambda table: change.append(table.name, recipes[table.name]()), generation)
 
 
-def _check_sizes(sizes: Sizes, users: int, channels: int, streams: int, games: int) -> None:
+def _check_sizes(sizes: Sizes, fewest: int, users: int, channels: int, streams: int, games: int) -> None:
     """Raise unless a lifelike load of `sizes` is possible with that many parents."""
     if min(asdict(sizes).values()) < 0:
         raise ValueError("A size cannot be negative.")
-    if users < FEWEST_FOLLOWERS:
-        raise ValueError(f"A channel gets at least {FEWEST_FOLLOWERS} followers, but there are {users} users.")
+    if users < fewest:
+        raise ValueError(f"A channel gets at least {fewest} followers, but there are {users} users.")
     if sizes.subscriptions > users * channels:
         raise ValueError(f"{users} users and {channels} channels allow no {sizes.subscriptions} subscriptions.")
     if sizes.stream_games > streams * games:
@@ -93,24 +98,42 @@ def _check_sizes(sizes: Sizes, users: int, channels: int, streams: int, games: i
 
 def _require_clean(change: Change, checked: Iterable[Table]) -> None:
     """Check written tables against all declared rules. The findings are published with them as `seed_audit`."""
-    found = change.append(AUDIT, violations(change.tables, [table.name for table in checked]))
+    reject_any(change.append(AUDIT, violations(change.tables, [table.name for table in checked])))
+
+
+def reject_any(found: DataFrame) -> None:
+    """Raise `LoadRejected` if an audit found anything."""
     if not found.isEmpty():
         broken = found.groupBy("table_name", "rule").agg(F.sum("n_rows")).collect()
         raise LoadRejected({(table, rule): rows for table, rule, rows in broken})
 
 
-def seed_series(database: Database, sizes: Sizes = FULL_SERIES, seed: int = SEED, as_of: date = AS_OF) -> Snapshot:
+def seed_series(
+    database: Database, sizes: Sizes = FULL_SERIES, seed: int = SEED, as_of: date = AS_OF, grid: Sequence[int] = GRID
+) -> Snapshot:
     """Replace the eight tables with numbered rows. Doing so again leaves the same rows."""
+    if sizes.stream_games:
+        raise ValueError("Numbered links have no size of their own. Give the sides of their grid instead.")
     change = database.change()
     drop_tables(change)
     builder = SeriesBuilder(database.spark, seed, as_of)
+    pairs = {
+        "subscriptions": partial(builder.subscriptions, sizes.subscriptions),
+        "stream_games": partial(builder.link_grid, grid=grid),
+    }
     for generation in generations():
-        _fill(change, builder, sizes, generation)
+        _fill(change, builder, sizes, generation, pairs)
     _require_clean(change, TABLES.values())
     return change.commit()
 
 
-def seed_varied(database: Database, sizes: Sizes = FULL_VARIED, seed: int = SEED, as_of: date = AS_OF) -> Snapshot:
+def seed_varied(
+    database: Database,
+    sizes: Sizes = FULL_VARIED,
+    seed: int = SEED,
+    as_of: date = AS_OF,
+    followers: Sequence[int] = FOLLOWERS,
+) -> Snapshot:
     """Append lifelike rows to all eight tables, or raise `LoadRejected` and append to none.
 
     Stored owners doom the load, so the channels are checked before the large tables are built.
@@ -119,12 +142,17 @@ def seed_varied(database: Database, sizes: Sizes = FULL_VARIED, seed: int = SEED
     stored = key_ranges(database.tables, present).filter("row_count > 0").collect() if present else []
     rows = dict.fromkeys(TABLES, 0) | {table.table_name: table.row_count for table in stored}
     users = rows["users"] + sizes.users
-    _check_sizes(sizes, users, rows["channels"] + users, rows["streams"] + sizes.streams, rows["games"] + sizes.games)
+    streams, games = rows["streams"] + sizes.streams, rows["games"] + sizes.games
+    _check_sizes(sizes, followers[0], users, rows["channels"] + users, streams, games)
 
     builder = VariedBuilder(database.spark, seed, as_of, {table.table_name: table.next_key for table in stored})
+    pairs = {
+        "subscriptions": partial(builder.subscriptions, sizes.subscriptions, followers=followers),
+        "stream_games": partial(builder.stream_games, sizes.stream_games),
+    }
     change = database.change()
     for generation in generations():
-        _fill(change, builder, sizes, generation)
+        _fill(change, builder, sizes, generation, pairs)
         if CHANNELS in generation and rows["channels"]:
             _require_clean(change, [CHANNELS])
     _require_clean(change, TABLES.values())
@@ -148,13 +176,17 @@ def seed_series_database(
     data_dir: str,
     *,
     sizes: dict[str, int] | None = None,
+    grid: Sequence[int] = GRID,
     seed: int = SEED,
     as_of: date = AS_OF,
     target: str | None = None,
 ) -> DataFrame:
-    """Seed a database with numbered rows, as large as the stored one unless `sizes` differ, and audit it."""
+    """Seed a database with numbered rows, as large as the stored one unless `sizes` differ, and audit it.
+
+    The links of broadcasts and games form a `grid` of so many by so many.
+    """
     wanted = _sizes(spark, data_dir, ["users", "games", "streams", "messages", "subscriptions"], sizes)
-    written = seed_series(Database(spark, target), wanted, seed, as_of)
+    written = seed_series(Database(spark, target), wanted, seed, as_of, grid)
     return _summary(written).select("table_name", "row_count", "min_id", "max_id", "violations")
 
 
@@ -163,6 +195,7 @@ def seed_varied_database(
     data_dir: str,
     *,
     sizes: dict[str, int] | None = None,
+    followers: Sequence[int] = FOLLOWERS,
     seed: int = SEED,
     as_of: date = AS_OF,
     target: str | None = None,
@@ -173,9 +206,9 @@ def seed_varied_database(
     """
     wanted = _sizes(spark, data_dir, list(asdict(FULL_VARIED)), sizes)
     database = Database(spark, target)
-    written = seed_varied(database, wanted, seed, as_of)
+    written = seed_varied(database, wanted, seed, as_of, followers)
     try:
-        seed_varied(database, wanted, seed + 1, as_of)
+        seed_varied(database, wanted, seed + 1, as_of, followers)
     except LoadRejected as refusal:
         log.warning("The second load was refused: %s", refusal)
 

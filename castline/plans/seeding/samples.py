@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from castline.defaults import SEED
 from castline.functions.draws import Draws
 from castline.model import TABLES
-from castline.operators.builders import FEWEST_FOLLOWERS, LINKED_GAMES, LINKED_STREAMS, MOST_FOLLOWERS
+from castline.operators.builders import FOLLOWERS, GRID
 from castline.operators.combining import union_all
 from castline.operators.sampling import KeyPool, exact_sample, fan_out, shuffled, unique_pairs, with_random_parent
 from castline.session import concurrently
@@ -21,7 +21,7 @@ def key_pools(tables: Snapshot, *names: str) -> list[KeyPool]:
 
 
 def sample_exact(
-    spark: SparkSession, data_dir: str, *, streams: int = LINKED_STREAMS, games: int = LINKED_GAMES, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, streams: int = GRID[0], games: int = GRID[1], seed: int = SEED
 ) -> DataFrame:
     """The ids of exactly so many random broadcasts and games, or of all if a table has fewer."""
     tables = read_tables(spark, data_dir)
@@ -64,8 +64,8 @@ def fan_out_with_budget(
     data_dir: str,
     *,
     budget: int | None = None,
-    fewest: int = FEWEST_FOLLOWERS,
-    most: int = MOST_FOLLOWERS,
+    fewest: int = FOLLOWERS[0],
+    most: int = FOLLOWERS[1],
     seed: int = SEED,
 ) -> DataFrame:
     """Random distinct followers for one channel after the other, until their total reaches a budget.

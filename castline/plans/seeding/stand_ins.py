@@ -1,27 +1,44 @@
-"""One stand-in table at a time, in both profiles, as large as the stored table and linked to stored parents."""
+"""One stand-in table at a time, in both profiles and linked to stored parents.
+
+Each profile gets `count` rows, by default as many as the stored table has.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from castline.defaults import AS_OF, SEED
-from castline.operators.builders import Builder, SeriesBuilder, VariedBuilder
+from castline.operators.builders import FOLLOWERS, GRID, Builder, SeriesBuilder, VariedBuilder
 from castline.operators.combining import union_all
 from castline.plans.seeding.samples import key_pools
 from castline.sources.database import read_tables
+from castline.sources.snapshots import Snapshot
+
+Recipe = Callable[[Builder], DataFrame]
+
+
+def _both_profiles(
+    spark: SparkSession, seed: int, as_of: date, build: Recipe, varied: Recipe | None = None
+) -> DataFrame:
+    recipes = {SeriesBuilder: build, VariedBuilder: varied or build}
+    return union_all(
+        recipe(builder(spark, seed, as_of)).selectExpr(f"'{builder.profile}' AS profile", "*")
+        for builder, recipe in recipes.items()
+    )
 
 
-def _both_profiles(spark: SparkSession, seed: int, as_of: date, build: Callable[[Builder], DataFrame]) -> DataFrame:
-    builders = (SeriesBuilder(spark, seed, as_of), VariedBuilder(spark, seed, as_of))
-    return union_all(build(builder).selectExpr(f"'{builder.profile}' AS profile", "*") for builder in builders)
+def _size(tables: Snapshot, name: str, count: int | None) -> int:
+    return tables[name].count() if count is None else count
 
 
-def build_users(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
+def build_users(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = SEED, as_of: date = AS_OF
+) -> DataFrame:
     """Stand-in accounts with unique emails and logins."""
-    count = read_tables(spark, data_dir)["users"].count()
+    count = _size(read_tables(spark, data_dir), "users", count)
     return _both_profiles(spark, seed, as_of, lambda builder: builder.users(count))
 
 
@@ -38,35 +55,75 @@ def build_chats(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of:
     return _both_profiles(spark, seed, as_of, lambda builder: builder.chats(channels))
 
 
-def build_games(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
+def build_games(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = SEED, as_of: date = AS_OF
+) -> DataFrame:
     """A stand-in catalogue of games in five genres."""
-    count = read_tables(spark, data_dir)["games"].count()
+    count = _size(read_tables(spark, data_dir), "games", count)
     return _both_profiles(spark, seed, as_of, lambda builder: builder.games(count))
 
 
-def build_streams(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
+def build_streams(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = SEED, as_of: date = AS_OF
+) -> DataFrame:
     """Stand-in broadcasts on random stored channels."""
     tables = read_tables(spark, data_dir)
-    count, parents = tables["streams"].count(), key_pools(tables, "channels")
+    count, parents = _size(tables, "streams", count), key_pools(tables, "channels")
     return _both_profiles(spark, seed, as_of, lambda builder: builder.streams(count, *parents))
 
 
-def build_messages(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
+def build_messages(
+    spark: SparkSession, data_dir: str, *, count: int | None = None, seed: int = SEED, as_of: date = AS_OF
+) -> DataFrame:
     """Stand-in messages by random stored users in random stored chats."""
     tables = read_tables(spark, data_dir)
-    count, parents = tables["messages"].count(), key_pools(tables, "chats", "users")
+    count, parents = _size(tables, "messages", count), key_pools(tables, "chats", "users")
     return _both_profiles(spark, seed, as_of, lambda builder: builder.messages(count, *parents))
 
 
-def build_subscriptions(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
-    """Stand-in subscriptions of stored users: spread evenly in one profile, crowded on few channels in the other."""
-    tables = read_tables(spark, data_dir)
-    count, parents = tables["subscriptions"].count(), key_pools(tables, "users", "channels")
-    return _both_profiles(spark, seed, as_of, lambda builder: builder.subscriptions(count, *parents))
-
+def build_subscriptions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int | None = None,
+    followers: Sequence[int] = FOLLOWERS,
+    seed: int = SEED,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Stand-in subscriptions of stored users: spread evenly in one profile, crowded on few channels in the other.
 
-def build_stream_games(spark: SparkSession, data_dir: str, *, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
-    """Stand-in links between stored broadcasts and games."""
+    `followers` are the least and the most that a crowded channel gets.
+    """
+    tables = read_tables(spark, data_dir)
+    count, parents = _size(tables, "subscriptions", count), key_pools(tables, "users", "channels")
+    return _both_profiles(
+        spark,
+        seed,
+        as_of,
+        lambda series: series.subscriptions(count, *parents),
+        lambda varied: varied.subscriptions(count, *parents, followers),
+    )
+
+
+def build_stream_games(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int | None = None,
+    grid: Sequence[int] = GRID,
+    seed: int = SEED,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Stand-in links between stored broadcasts and games.
+
+    The numbered profile links a `grid` of so many broadcasts by so many games; the lifelike one draws `count` pairs.
+    """
     tables = read_tables(spark, data_dir)
-    count, parents = tables["stream_games"].count(), key_pools(tables, "streams", "games")
-    return _both_profiles(spark, seed, as_of, lambda builder: builder.stream_games(count, *parents))
+    count, parents = _size(tables, "stream_games", count), key_pools(tables, "streams", "games")
+    return _both_profiles(
+        spark,
+        seed,
+        as_of,
+        lambda series: series.link_grid(*parents, grid),
+        lambda varied: varied.stream_games(count, *parents),
+    )

@@ -154,6 +154,22 @@ def test_stream_games(spark, sample_dir):
         assert_even_over({row.game_id for row in rows}, ids(sample_dir, "games"))
 
 
+@pytest.mark.parametrize("name", ["users", "games", "streams", "messages"])
+def test_a_count_replaces_the_stored_size(spark, small_dir, name):
+    built = getattr(stand_ins, f"build_{name}")(spark, small_dir, count=7)
+    assert bag(built.groupBy("profile").count()) == bag([("series", 7), ("varied", 7)])
+
+
+def test_the_follower_range_and_the_grid_can_be_chosen(spark, small_dir):
+    crowded = stand_ins.build_subscriptions(spark, small_dir, count=60, followers=(3, 4)).filter("profile = 'varied'")
+    assert {followers for _, followers in crowded.groupBy("channel_id").count().collect()} == {3, 4}
+    links = stand_ins.build_stream_games(spark, small_dir, count=5, grid=(4, 3)).collect()
+    grid = [row for row in links if row.profile == "series"]
+    assert (len(links), len({row.stream_id for row in grid}), len({row.game_id for row in grid})) == (17, 4, 3)
+    with pytest.raises(ValueError, match="grid"):
+        seed_series_database(spark, small_dir, sizes={"stream_games": 5})
+
+
 @pytest.mark.parametrize("name", ["channels", "messages", "stream_games"])
 def test_empty_tables_give_no_stand_ins(spark, empty_dir, name):
     assert build(spark, empty_dir, name) == [[], []]
