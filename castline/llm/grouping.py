@@ -53,12 +53,18 @@ def _pairs_across_groups(members: DataFrame, lanes: Lanes, plausible: Column, wo
     )
 
 
-def linked_groups(postings: DataFrame, plausible: Column, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    postings: DataFrame,
+    plausible: Column,
+    confirm: Callable[[DataFrame], DataFrame],
+    narrow: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
     """A written table of `node` (an item) and `root` (its group) for every item that has a confirmed link.
 
     `postings` is a written table with a row per `bucket` and `item`. The item with the highest `weight` leads.
     `plausible` is a cheap test of two postings, named `one` and `other`, that a link passes in at least one bucket.
     `confirm` takes a written table of `source` and `target` items and keeps those that are linked.
+    `narrow` takes the postings with their `root` after the first step, and may drop those that can join no other group.
     """
     with Workspace() as work:
         buckets = Totals.of(postings, "bucket", "members", "members > 1", leader="max(struct(weight, item)).item")
@@ -67,7 +73,7 @@ def linked_groups(postings: DataFrame, plausible: Column, confirm: Callable[[Dat
         groups = component_roots(confirm(work.table(followers.selectExpr("leader AS source", "item AS target").distinct())))
 
         members = postings.join(groups.toDF("item", "root"), "item", "left").withColumn("root", F.coalesce("root", "item"))
-        pairs = _pairs_across_groups(members, buckets.lanes, plausible, work)
+        pairs = _pairs_across_groups(narrow(members), buckets.lanes, plausible, work)
         if pairs is None:
             return groups
         links, count = work.counted(confirm(work.table(pairs)))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ def _inverted_lists(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     retained = sketches.selectExpr("item", "explode(shingles) AS bucket")
     lists = Totals.of(retained, "bucket", "length", having="length > 1")
     shared = (
-        lists.attach(retained)
+        lists.lanes.join(retained, lists.table)
         .groupBy("item")
         .agg(F.expr("sort_array(collect_list(struct(length, bucket))).bucket AS shared"), F.expr("sum(length) AS weight"))
         .join(sketches.select("item", "size"), "item")
@@ -138,6 +139,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
     return with_shingles(likely, "shingles").filter(is_link).select("source", "target")
 
 
+def _could_cross(members: DataFrame, sets: DataFrame, resemblance: Resemblance, work: Workspace) -> DataFrame:
+    """The postings of the sets that could still be linked to another group, with the largest size that they `reach`.
+
+    What two groups' sets share occurs in more than one group, and counting such shingles bounds any overlap exactly.
+    That rules out the edited copies and the quotations that sketches cannot tell from links, before any is paired.
+    """
+    held = sets.join(members.select("item", "root").distinct(), "item").selectExpr("item", "size", "root", "explode(shingles) AS shingle")
+    crossing = Totals.of(held, "shingle", "holders", having="low < high", low="min(root)", high="max(root)")
+    work.adopt(crossing.table)
+    percent = resemblance.least_percent
+    bounds = (
+        crossing.attach(held.drop("root"), "left_semi")
+        .groupBy("item", "size")
+        .count()
+        .filter(f"100 * count >= {percent:d} * size")
+        .selectExpr("item", f"count * {100 + percent:d} DIV {percent:d} - size AS reach")
+    )
+    members = work.table(members.join(bounds, "item"))
+    lists = Totals.of(members, "bucket", "length", smallest="min(size)")
+    work.adopt(lists.table)
+    return lists.attach(members).filter("reach >= smallest").drop("length", "smallest")
+
+
 def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """A written table of `doc_id`, `n_shingles` and `root`, which names the row's group and is null for an empty set."""
     with Workspace() as work:
@@ -154,10 +178,12 @@ def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
         # A pair is judged in the list of its rarest common value, where `remaining` bounds the overlap.
         plausible = F.expr(
-            "(one.previous = other.previous) IS NOT TRUE AND "
+            "one.reach >= other.size AND other.reach >= one.size AND (one.previous = other.previous) IS NOT TRUE AND "
             + resemblance.could_link("one.size", "other.size", "least(one.remaining, other.remaining)")
         )
-        groups = work.adopt(linked_groups(postings, plausible, lambda pairs: _confirmed(pairs, sets, resemblance)))
+        confirm = partial(_confirmed, sets=sets, resemblance=resemblance)
+        narrow = partial(_could_cross, sets=sets, resemblance=resemblance, work=work)
+        groups = work.adopt(linked_groups(postings, plausible, confirm, narrow))
         grouped = Lanes.of(rows, "item").join(rows, groups.toDF("item", "root"), "left")
         return materialize(grouped.selectExpr("doc_id", "size AS n_shingles", "if(size > 0, coalesce(root, item), NULL) AS root"))
 
