@@ -36,7 +36,9 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
     for _ in range(_SPLIT_STEPS):
         low, high = np.split(points[np.argpartition(points @ direction, cut)], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
-    return np.vstack((balanced_centroids(low, count // 2, random), balanced_centroids(high, count - count // 2, random)))
+    return np.vstack(
+        (balanced_centroids(low, count // 2, random), balanced_centroids(high, count - count // 2, random))
+    )
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,9 @@ class CentroidGraph:
             seen[arrivals] = True
             settled = len(pool)
             pool = np.append(pool, arrivals)
-            distances = np.append(distances, squared_distances(points, arrivals // count, self.centroids, arrivals % count))
+            distances = np.append(
+                distances, squared_distances(points, arrivals // count, self.centroids, arrivals % count)
+            )
             ranking = Ragged(np.lexsort((pool, distances, pool // count)), np.bincount(pool // count))
             nearest = np.repeat(distances[ranking.values[ranking.bounds[:-1]]], ranking.lengths)
             within = distances[ranking.values] <= ratio * nearest.astype(float)

@@ -41,7 +41,9 @@ def _pairs_across_groups(members: DataFrame, lanes: Lanes, plausible: Column, wo
     # The join does far more work than its input suggests, so its tasks are fixed rather than sized by that input.
     one, other = (
         side.repartition(shuffle_partitions(members.sparkSession), *tile)
-        for side in tiles(members.filter("root <> main_root"), members, ("item", "item"), ("outsiders", "everyone"), TILE_ROWS)
+        for side in tiles(
+            members.filter("root <> main_root"), members, ("item", "item"), ("outsiders", "everyone"), TILE_ROWS
+        )
     )
     return (
         one.alias("one")
@@ -70,9 +72,13 @@ def linked_groups(
         buckets = Totals.of(postings, "bucket", "members", "members > 1", leader="max(struct(weight, item)).item")
         work.adopt(buckets.table)
         followers = buckets.attach(postings.select("bucket", "item")).filter("item <> leader")
-        groups = component_roots(confirm(work.table(followers.selectExpr("leader AS source", "item AS target").distinct())))
+        groups = component_roots(
+            confirm(work.table(followers.selectExpr("leader AS source", "item AS target").distinct()))
+        )
 
-        members = postings.join(groups.toDF("item", "root"), "item", "left").withColumn("root", F.coalesce("root", "item"))
+        members = postings.join(groups.toDF("item", "root"), "item", "left").withColumn(
+            "root", F.coalesce("root", "item")
+        )
         pairs = _pairs_across_groups(narrow(members), buckets.lanes, plausible, work)
         if pairs is None:
             return groups

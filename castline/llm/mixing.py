@@ -36,7 +36,7 @@ class Recipe:
     """What to mix."""
 
     weights: Mapping[str | None, float] | Sequence[float] = (1,)
-    """A weight per source, where others get 0. A list is dealt out in turn by code point order, the null source last."""
+    """A weight per source, where others get 0. A list is dealt out in turn by code point order, null last."""
 
     total_share: float = 1.0
     """The size of the mix, relative to all words."""
@@ -60,7 +60,7 @@ class Mix:
     """`row`, `doc_id`, `source`, `size`, and an `identity` by which to find the text again."""
 
     segments: DataFrame
-    """The `length` words of `row` from `start` on, which lie at `offset` in `slot` of `shard`, in the source's `epoch`."""
+    """The `length` words of `row` from `start` on, which lie at `offset` in `slot` of `shard`, and their `epoch`."""
 
 
 def _identity() -> Column:
@@ -104,14 +104,18 @@ def _shard_counts(sources: DataFrame, recipe: Recipe, draws: Draws) -> DataFrame
         sources.selectExpr("source", "source_size", "bigint(round(target)) AS quota")
         .filter("quota > 0")
         .withColumn("blocks", F.expr(f"(source_size + {block - 1:d}) DIV {block:d}"))
-        .withColumn("slots", F.expr(f"quota DIV source_size * blocks + (quota % source_size + {block - 1}) DIV {block}"))
+        .withColumn(
+            "slots", F.expr(f"quota DIV source_size * blocks + (quota % source_size + {block - 1}) DIV {block}")
+        )
     )
     runs = wanted.withColumn("run", F.expr(f"explode(sequence(0L, slots - 1, {_TICKETS_PER_RUN}L))"))
     tickets = runs.repartition(shuffle_partitions(sources.sparkSession), "source", "run").withColumn(
         "ticket", F.expr(f"explode(sequence(run, least(run + {_TICKETS_PER_RUN}, slots) - 1))")
     )
     order = [draws.per("source", "ticket").bits("shard"), "source", "ticket"]
-    dealt = number_rows(tickets, order, "place", start=0).withColumn("shard", F.expr(f"place DIV {recipe.shard_blocks:d}"))
+    dealt = number_rows(tickets, order, "place", start=0).withColumn(
+        "shard", F.expr(f"place DIV {recipe.shard_blocks:d}")
+    )
     return dealt.groupBy("shard", "source", "source_size", "quota", "blocks").count()
 
 
@@ -207,4 +211,6 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     joined = docs.select(_identity(), F.struct("*").alias("doc")).dropDuplicates(["identity"]).join(wanted, "identity")
     split = with_computed(joined, words=F.when(F.isnotnull("spans"), matches("doc.text", f"{WORD}{SPACE}*")))
     excerpt = "array_join(flatten(transform(spans, span -> slice(words, span.start + 1, span.length))), '')"
-    return split.select(F.col("doc").withField("text", F.expr(f"coalesce({excerpt}, doc.text)")).alias("doc")).select("doc.*")
+    return split.select(
+        F.col("doc").withField("text", F.expr(f"coalesce({excerpt}, doc.text)")).alias("doc")
+    ).select("doc.*")

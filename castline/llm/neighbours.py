@@ -152,7 +152,10 @@ class VectorIndex:
         Repeated rows count once. Vectors of different lengths are filled up with zeros.
         """
         vectors, measured = materialize_measured(
-            _usable(rows), total="count(*)", width="coalesce(max(size(vector)), 1)", radius=f"coalesce(max({_NORM}), 1D)"
+            _usable(rows),
+            total="count(*)",
+            width="coalesce(max(size(vector)), 1)",
+            radius=f"coalesce(max({_NORM}), 1D)",
         )
         total, width, radius = measured["total"], measured["width"], measured["radius"]
         draws = Draws(layout.seed).within("centroids").per("vec_id", "vector")
@@ -187,7 +190,9 @@ class VectorIndex:
 
             early = materialize(_ranked(self._scan(work.table(_routed(queries, width, nearest_lists)), count), count))
             floors = early.filter(f"rank = {count:d}").select("query_id", "score")
-            raised = queries.join(floors, "query_id", "left").selectExpr("query_id", "vector", "coalesce(score, floor) AS floor")
+            raised = queries.join(floors, "query_id", "left").selectExpr(
+                "query_id", "vector", "coalesce(score, floor) AS floor"
+            )
             late = self._scan(materialize(_routed(raised, width, further_lists)), count)
         return _ranked(early.drop("rank").union(late), count).select("query_id", "rank", "vec_id", "score")
 
@@ -196,17 +201,30 @@ class VectorIndex:
         width, tile = self.width, ["list", "left_block", "right_block"]
         entries = probes.selectExpr("list", "true AS is_query").union(self.postings.selectExpr("list", "false"))
         # One row per list, of which there are no more than `most_lists`.
-        sizes = entries.groupBy("list").agg(F.expr("count_if(is_query) AS readers"), F.expr("count_if(NOT is_query) AS members"))
+        sizes = entries.groupBy("list").agg(
+            F.expr("count_if(is_query) AS readers"), F.expr("count_if(NOT is_query) AS members")
+        )
         sizes = F.broadcast(sizes.filter("readers > 0 AND members > 0"))
         sides = tiles(
-            probes.join(sizes, "list"), self.postings.join(sizes, "list"), ("query_id", "vec_id"), ("readers", "members"), TILE_ROWS
+            probes.join(sizes, "list"),
+            self.postings.join(sizes, "list"),
+            ("query_id", "vec_id"),
+            ("readers", "members"),
+            TILE_ROWS,
+        )
+        queries, members = (
+            side.drop("readers", "members").repartition(shuffle_partitions(probes.sparkSession), *tile).groupBy(tile)
+            for side in sides
+        )
+        return queries.cogroup(members).applyInArrow(
+            lambda left, right: _best_pairs(left, right, width, count), _SCORES
         )
-        queries, members = (side.drop("readers", "members").repartition(shuffle_partitions(probes.sparkSession), *tile).groupBy(tile) for side in sides)
-        return queries.cogroup(members).applyInArrow(lambda left, right: _best_pairs(left, right, width, count), _SCORES)
 
     def _pruning_ratio(self, queries: DataFrame, search: Search) -> float:
-        """Search all vectors for a sample of the queries, and see how far off the lists of their true neighbours lie."""
-        sample = queries.orderBy(F.xxhash64("query_id", "vector")).limit(search.sample_queries).toArrow().sort_by("query_id")
+        """Search all vectors for some queries, and see how far off the lists of their true neighbours lie."""
+        sample = (
+            queries.orderBy(F.xxhash64("query_id", "vector")).limit(search.sample_queries).toArrow().sort_by("query_id")
+        )
         width, count = self.width, search.count
 
         def exhaustive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +232,9 @@ class VectorIndex:
                 yield from _best_pairs(sample, pa.table(batch), width, count).to_batches()
 
         truth = _ranked(self.vectors.mapInArrow(exhaustive, _SCORES), count)
-        homes = self.postings.select("vec_id", "list").join(F.broadcast(truth), "vec_id").distinct().toArrow().to_pandas()
+        homes = (
+            self.postings.select("vec_id", "list").join(F.broadcast(truth), "vec_id").distinct().toArrow().to_pandas()
+        )
         if homes.empty:
             return 1.0
         points = _directions(_matrix(sample["vector"], width))
@@ -223,5 +243,7 @@ class VectorIndex:
         reach = squared_distances(points, rows, self.graph.centroids, homes["list"].to_numpy()).astype(float)
         homes["ratio"] = reach / np.maximum(distances[near.bounds[rows]], 1e-12)
         ratio = homes.groupby(["query_id", "vec_id"])["ratio"].min().quantile(search.recall, interpolation="higher")
-        log.info("Lists within a ratio of %.3f hold %.0f%% of the sample's true neighbours.", ratio, 100 * search.recall)
+        log.info(
+            "Lists within a ratio of %.3f hold %.0f%% of the sample's true neighbours.", ratio, 100 * search.recall
+        )
         return float(ratio) * (1 + 1e-6)

@@ -82,13 +82,20 @@ def _raw_matches(docs: DataFrame) -> DataFrame:
     """Every match of every shape, with the text around it. Each `row` also has one entry without a kind."""
     shapes = SEED_SHAPES | {DISCOVERED: _IDENTIFIER}
     texts = with_computed(
-        docs.select("doc_id", "text"), row=F.monotonically_increasing_id(), signs=F.regexp_replace("text", "[^0-9_@+]+", "")
+        docs.select("doc_id", "text"),
+        row=F.monotonically_increasing_id(),
+        signs=F.regexp_replace("text", "[^0-9_@+]+", ""),
     )
     found = with_computed(
         texts,
-        **{kind: F.when(F.col("signs").rlike(f"[{_HINTS[kind]}]"), matches("text", shape)) for kind, shape in shapes.items()},
+        **{
+            kind: F.when(F.col("signs").rlike(f"[{_HINTS[kind]}]"), matches("text", shape))
+            for kind, shape in shapes.items()
+        },
+    )
+    gaps = with_computed(
+        found, **{f"{kind}_gaps": F.when(F.size(kind) > 0, F.split("text", shape)) for kind, shape in shapes.items()}
     )
-    gaps = with_computed(found, **{f"{kind}_gaps": F.when(F.size(kind) > 0, F.split("text", shape)) for kind, shape in shapes.items()})
     entries = (
         f"coalesce(transform({kind}, (value, i) -> named_struct('kind', '{kind}', 'place', i, 'value', value, "
         f"'skipped', length({kind}_gaps[i]), 'before', right({kind}_gaps[i], {_CONTEXT_CHARACTERS}), "
@@ -140,7 +147,9 @@ def _phrase_counts(docs: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
         f"if(i >= {width - 1}, xxhash64({', '.join(f'tokens[i - {back}]' for back in reversed(range(width)))}), NULL)"
         for width in sorted({width for _, width in _PATTERN_FORMS})
     )
-    seen = tokens.selectExpr("tokens", "posexplode(tokens) AS (i, token)").selectExpr(f"explode(array({', '.join(phrases)})) AS phrase")
+    seen = tokens.selectExpr("tokens", "posexplode(tokens) AS (i, token)").selectExpr(
+        f"explode(array({', '.join(phrases)})) AS phrase"
+    )
     if fits_broadcast(wanted, count):
         seen = seen.join(F.broadcast(wanted.select("phrase")), "phrase", "left_semi")
     return seen.groupBy("phrase").agg(F.expr("count(*) AS occurrences"))
@@ -152,7 +161,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
     with Workspace() as work:
         fills = mentions.selectExpr("instance", "inline(patterns)").groupBy("instance", *pattern)
         edges = work.table(fills.agg(F.expr("count(*) AS fills")))
-        supported = Totals.of(edges, pattern, "instances", f"instances >= {settings.least_support:d}", filled="sum(fills)")
+        supported = Totals.of(
+            edges, pattern, "instances", f"instances >= {settings.least_support:d}", filled="sum(fills)"
+        )
         wanted = work.adopt(supported.table)
         # Even if all its identifiers were known, a pattern could not score above the share that they fill.
         promising = wanted.join(_phrase_counts(docs, wanted, wanted.count()), "phrase").filter(
@@ -171,19 +182,26 @@ def _discoveries(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> D
     if edges:
         by_instance, by_pattern = Lanes.of(graph, "instance"), Lanes.of(graph, pattern)
         vouchable = graph.filter(f"NOT is_seed AND fills >= {settings.least_share!r}D * mentions")
-        against = f"greatest(max(occurrences - filled), 0) + {settings.unknown_weight!r}D * sum(if(score = 0, fills, 0))"
+        unknown = f"{settings.unknown_weight!r}D * sum(if(score = 0, fills, 0))"
+        against = f"greatest(max(occurrences - filled), 0) + {unknown}"
         for _ in range(settings.iterations):
             earlier, earlier_count = known, count
-            scored = by_instance.join(graph, earlier, "left").withColumn("score", F.expr("if(is_seed, 1D, coalesce(confidence, 0D))"))
+            scored = by_instance.join(graph, earlier, "left").withColumn(
+                "score", F.expr("if(is_seed, 1D, coalesce(confidence, 0D))")
+            )
             reliable = (
                 scored.groupBy(pattern)
                 .agg(
-                    F.expr(f"round(sum(fills * score) / (sum(if(score > 0, fills, 0)) + {against} + 1), 9) AS confidence"),
+                    F.expr(
+                        f"round(sum(fills * score) / (sum(if(score > 0, fills, 0)) + {against} + 1), 9) AS confidence"
+                    ),
                     F.expr("count_if(score > 0) AS support"),
                 )
                 .filter(f"confidence >= {settings.least_confidence!r}D AND support >= {settings.least_support:d}")
             )
-            vouched = by_pattern.join(vouchable, reliable).groupBy("instance").agg(F.expr("max(confidence) AS confidence"))
+            vouched = (
+                by_pattern.join(vouchable, reliable).groupBy("instance").agg(F.expr("max(confidence) AS confidence"))
+            )
             known, count = materialize_counted(vouched)
             release(earlier)
             if count == earlier_count:
@@ -212,4 +230,6 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"].alias("spans"))
     )
-    return raw.filter("kind IS NULL").join(spans, "row", "left").selectExpr("doc_id", "coalesce(spans, array()) AS spans")
+    return (
+        raw.filter("kind IS NULL").join(spans, "row", "left").selectExpr("doc_id", "coalesce(spans, array()) AS spans")
+    )

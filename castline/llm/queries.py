@@ -63,7 +63,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.expr(f"coalesce(crc32(string(doc_id)) % {HELD_OUT_EVERY} = 0, true)")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

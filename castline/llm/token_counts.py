@@ -64,7 +64,9 @@ class BytePairEncoder:
         self._letter_ids = {letter: vocabulary[letter] for letter in alphabet}
         self._byte_ids = np.array(list(self._letter_ids.values()), np.int32)
         self._as_last = np.arange(self._size, dtype=np.int32)
-        self._as_last[self._byte_ids] = [vocabulary[letter + (model["end_of_word_suffix"] or "")] for letter in alphabet]
+        self._as_last[self._byte_ids] = [
+            vocabulary[letter + (model["end_of_word_suffix"] or "")] for letter in alphabet
+        ]
 
         plain_word = self._split(" A")[-1]
         self._keeps_space, self._lowers = len(plain_word) == 2, plain_word[-1] == vocabulary["a"]
@@ -88,7 +90,9 @@ class BytePairEncoder:
             if part in self._special_ids:
                 pre_tokens.append([self._special_ids[part]])
             else:
-                pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part) if self._normalizer else part)
+                pieces = self._splitter.pre_tokenize_str(
+                    self._normalizer.normalize_str(part) if self._normalizer else part
+                )
                 pre_tokens += ([self._letter_ids[letter] for letter in piece] for piece, _ in pieces)
         return pre_tokens
 
@@ -178,6 +182,8 @@ def count_tokens(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": encoder.count(batch["text"])})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": encoder.count(batch["text"])}
+            )
 
     return valid_texts(docs).mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")

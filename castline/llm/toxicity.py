@@ -93,12 +93,16 @@ class FactorizationMachine:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be stored like any table."""
         row = (self.terms.tolist(), self.bias, self.weights.tolist(), self.factors.T.tolist())
-        return spark.createDataFrame([row], "terms array<int>, bias double, weights array<double>, factors array<array<double>>")
+        return spark.createDataFrame(
+            [row], "terms array<int>, bias double, weights array<double>, factors array<array<double>>"
+        )
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> FactorizationMachine:
         terms, bias, weights, factors = stored.first()
-        return cls(np.array(terms, np.int32), bias, np.array(weights), np.reshape(factors, (len(factors), len(terms))).T)
+        return cls(
+            np.array(terms, np.int32), bias, np.array(weights), np.reshape(factors, (len(factors), len(terms))).T
+        )
 
 
 def _choose_terms(examples: DataFrame, total: int, toxic: int, training: Training) -> np.ndarray:
@@ -179,7 +183,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     draws = Draws(training.seed).within("toxicity")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     drawn = verdicts.orderBy(draws.per("doc_id").bits("sample"), "doc_id").limit(training.most_examples)
-    texts = valid_texts(docs).join(F.broadcast(drawn), "doc_id").withColumn("lot", draws.per("doc_id", "text").bits("order"))
+    texts = (
+        valid_texts(docs)
+        .join(F.broadcast(drawn), "doc_id")
+        .withColumn("lot", draws.per("doc_id", "text").bits("order"))
+    )
     with Workspace() as work:
         examples, measured = materialize_measured(
             texts.mapInArrow(hashed, "lot bigint, toxic boolean, terms array<int>").dropDuplicates(["lot"]),
@@ -188,7 +196,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         )
         work.adopt(examples)
         if not measured["total"]:
-            return FactorizationMachine(np.empty(0, np.int32), -np.log(3.0), np.empty(0), np.empty((0, training.factors)))
+            return FactorizationMachine(
+                np.empty(0, np.int32), -np.log(3.0), np.empty(0), np.empty((0, training.factors))
+            )
         terms = _choose_terms(examples, measured["total"], measured["toxic"], training)
         # Different texts may share an id, so the bound is applied to the texts once more.
         sample = examples.mapInArrow(packed, "lot bigint, toxic boolean, bits binary").orderBy("lot")

@@ -1,10 +1,11 @@
-"""URL verdicts from rules and, where no rule fits, from the host's place in the link graph. Spark's own functions alone.
+"""URL verdicts from rules and, where no rule fits, from the host's place in the link graph.
 
 Good sites seldom link to bad ones. So trust flows from allowed hosts along their links, as personalised PageRank
 (Gyöngyi, Garcia-Molina and Pedersen, "Combating web spam with TrustRank", 2004), and distrust flows from blocked
 hosts back to those that link to them (Krishnan and Raj, "Web spam detection with Anti-Trust Rank", 2006).
 
-The pages' HTML is read once and never shuffled; the iteration works on distinct pairs of hosts.
+The pages' HTML is read once and never shuffled; the iteration works on distinct pairs of hosts. All of it is
+done by Spark's own functions.
 """
 
 from __future__ import annotations

@@ -19,7 +19,16 @@ COMMON_WORDS = "the of and to a in is that it for was on with as be by this are
 _SYLLABLES = "ba de ki lo mu na pe ri so tu va we xi yo zu an el im or us".split()
 
 # Texts that every operator must cope with.
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "\n\n", "one", "a\u00a0b\u2003c\x1fd\x85e", "😀 漢字 e\u0301 İß\x00", "x" * 30_000]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\r\x0b\x0c",
+    "\n\n",
+    "one",
+    "a\u00a0b\u2003c\x1fd\x85e",
+    "😀 漢字 e\u0301 İß\x00",
+    "x" * 30_000,
+]
 
 
 def words(text):
@@ -33,7 +42,9 @@ def invented_words(random: Random, count):
 def prose(random: Random, count, common=COMMON_WORDS):
     """Sentences in which a third of the words are common ones."""
     weights = [1 / rank for rank in range(1, len(common) + 1)]
-    picked = [random.choices(common, weights)[0] if random.random() < 0.33 else word for word in invented_words(random, count)]
+    picked = [
+        random.choices(common, weights)[0] if random.random() < 0.33 else word for word in invented_words(random, count)
+    ]
     sentences = (" ".join(picked[start : start + 12]) for start in range(0, count, 12))
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 

@@ -48,12 +48,16 @@ def assert_gapless(rows, capacity):
 def test_the_fixed_sequences_belong_to_an_optimal_packing():
     random, fixed_sizes = Random(1), Counter()
     for _ in range(1_500):
-        pieces = [random.randint(random.choice([1, 4, 6]), random.choice([9, 14, 20])) for _ in range(random.randint(1, 9))]
+        pieces = [
+            random.randint(random.choice([1, 4, 6]), random.choice([9, 14, 20])) for _ in range(random.randint(1, 9))
+        ]
         layouts, rest = reduce_by_dominance(Counter(pieces), 20)
         fixed = sequences_of(layouts)
         fixed_sizes.update(map(len, fixed))
         assert Counter(sum(fixed, [])) + rest == Counter(pieces) and all(sum(sequence) <= 20 for sequence in fixed)
-        optimum, of_rest = (fewest_sequences(tuple(sorted(part, reverse=True)), 20) for part in (pieces, rest.elements()))
+        optimum, of_rest = (
+            fewest_sequences(tuple(sorted(part, reverse=True)), 20) for part in (pieces, rest.elements())
+        )
         assert len(fixed) + of_rest == optimum
     assert min(fixed_sizes[size] for size in (1, 2, 3)) > 50
 
@@ -88,7 +92,9 @@ def test_the_sequences_give_back_every_document(spread):
         parts = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
         found += [(key, *part.tolist()) for key, part in zip(sequence.doc_ids, parts, strict=True)]
     encoded = [(key, [*library.encode(text or "").ids, 7]) for key, text in rows]
-    assert bag(found) == bag((key, *ids[start : start + 64]) for key, ids in encoded for start in range(0, len(ids), 64))
+    assert bag(found) == bag(
+        (key, *ids[start : start + 64]) for key, ids in encoded for start in range(0, len(ids), 64)
+    )
 
 
 def test_other_columns_pass_through_and_impossible_lengths_are_refused(spark):

@@ -57,7 +57,9 @@ def corpus():
         ],
     }
     rows = [(kind, *row) for kind, rows in kinds.items() for row in rows]
-    return [(key, text, lang, kind) for key, (kind, text, lang) in enumerate(rows)] + [(None, rows[0][1], "en", "good")] * 2
+    return [(key, text, lang, kind) for key, (kind, text, lang) in enumerate(rows)] + [
+        (None, rows[0][1], "en", "good")
+    ] * 2
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +96,9 @@ def test_the_word_distance_is_the_jensen_shannon_distance_from_the_median_shares
 
 def test_guards_spare_short_texts_and_unknown_languages_the_comparison(verdicts, corpus):
     languages = {key: lang for key, _, lang, _ in corpus}
-    assert all(row.word_distance is None for row in verdicts if row.n_words < 30 or languages[row.doc_id] in (None, "ga"))
+    assert all(
+        row.word_distance is None for row in verdicts if row.n_words < 30 or languages[row.doc_id] in (None, "ga")
+    )
     assert all(row.character_distance is None for row in verdicts if row.word_chars < 40)
 
 
@@ -112,5 +116,9 @@ def test_the_query_agrees_with_the_labels_of_the_sample_documents(spark, sample_
     rows = {row.doc_id: row for row in result.collect()}
     assert [kind for _, kind in result.dtypes[:8]] == ["bigint"] * 6 + ["boolean"] * 2
     assert all(rows[doc.doc_id][1:7] == base_measures(doc.text) for doc in stored(sample_dir, "documents"))
-    judged = Counter((label.quality, rows[label.doc_id].kept) for label in stored(sample_dir, "labels") if not rows[label.doc_id].base_failed)
+    judged = Counter(
+        (label.quality, rows[label.doc_id].kept)
+        for label in stored(sample_dir, "labels")
+        if not rows[label.doc_id].base_failed
+    )
     assert judged[1, False] <= 0.01 * judged[1, True] and judged[0, True] <= 0.15 * judged[0, False]

@@ -57,7 +57,9 @@ def test_odd_rows_are_counted_one_by_one(spark, monkeypatch):
 
 def test_the_query_counts_the_sample_documents(spark, small_dir):
     library, result = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), token_counts(spark, small_dir)
-    sizes = [(row.doc_id, len(row.text.encode()), len(library.encode(row.text))) for row in stored(small_dir, "documents")]
+    sizes = [
+        (row.doc_id, len(row.text.encode()), len(library.encode(row.text))) for row in stored(small_dir, "documents")
+    ]
     assert result.schema.simpleString() == "struct<doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean>"
     assert bag(result) == bag((*row, row[-1] > 1_024) for row in sizes)
 

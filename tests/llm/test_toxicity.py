@@ -12,7 +12,7 @@ import pytest
 from castline.llm.queries import toxicity_scores
 from castline.llm.toxicity import FactorizationMachine, Training, fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import bag, frame, stored
+from tests.support import frame, stored
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS, PRAISE = ["grotty", "skanx", "fliggish"], ["charming", "jolly", "quaint"]
@@ -26,7 +26,9 @@ def examples():
     for key in range(1_600):
         insults, about_group = random.random() < 0.5, random.random() < 0.5
         remark = random.choice(INSULTS if insults else PRAISE), random.choice(GROUPS if about_group else THINGS)
-        made.append((key, f"{prose(random, 10)} {remark[0]} {prose(random, 10)} {remark[1]}!", int(insults == about_group)))
+        made.append(
+            (key, f"{prose(random, 10)} {remark[0]} {prose(random, 10)} {remark[1]}!", int(insults == about_group))
+        )
     return made
 
 
@@ -65,7 +67,13 @@ def test_the_same_rows_give_the_same_model_and_it_can_be_stored(spread, model, e
 
 def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark, model):
     filler = "and " * 200_000
-    rows = [*enumerate(ODD_TEXTS), (None, "x"), (4, "one"), (20, f"grotty {filler} Martians"), (21, f"grotty {filler} coffee")]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (None, "x"),
+        (4, "one"),
+        (20, f"grotty {filler} Martians"),
+        (21, f"grotty {filler} coffee"),
+    ]
     scored = score_toxicity(documents(spark, rows), model).collect()
     scores = dict(scored)
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
@@ -74,7 +82,8 @@ def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark, mod
 
 
 @pytest.mark.parametrize(
-    ("labels", "is_toxic"), [([], False), ([(0, 0), (4, None), (None, 1)], False), ([(0, 1), (4, 1), (4, 0), (5, 1)], True)]
+    ("labels", "is_toxic"),
+    [([], False), ([(0, 0), (4, None), (None, 1)], False), ([(0, 1), (4, 1), (4, 0), (5, 1)], True)],
 )
 def test_too_few_labels_still_give_a_model(spark, labels, is_toxic):
     docs = documents(spark, enumerate(ODD_TEXTS))
