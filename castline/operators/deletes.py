@@ -75,13 +75,13 @@ def delete_with_dependents(tables: Mapping[str, DataFrame], table: Table, keys:
     survivors = {}
     for child in TABLES.values():
         rows = tables[child.name]
-        links = [link for link in child.foreign_keys if link.parent in removed]
+        links = {link.parent: Lanes.of(rows, link.name) for link in child.foreign_keys if link.parent in removed}
         if links and child.name in parents:
-            dependent = (rows.join(removed[link.parent], link.name, "left_semi") for link in links)
+            dependent = (lanes.join(rows, removed[parent], "left_semi") for parent, lanes in links.items())
             removed[child.name] = materialize(union_all(dependent).select(*child.key))
         if child is table:
             rows = rows.join(removed[table.name], list(table.key), "left_anti")
-        for link in links:
-            rows = Lanes.of(tables[child.name], link.name).join(rows, removed[link.parent], "left_anti")
+        for parent, lanes in links.items():
+            rows = lanes.join(rows, removed[parent], "left_anti")
         survivors[child.name] = rows.select(child.columns)
     return survivors
