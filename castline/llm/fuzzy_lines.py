@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,16 @@ from castline.llm.grouping import linked_groups
 from castline.operators.skew import Lanes, Totals, broadcast_if_small, join_in_lanes
 from castline.sources.scratch import Workspace, materialize, materialize_measured, release
 
-BLOCK_BITS = 16
-
-# One 64-bit sum counts the votes of four bits at once. The words of a line vote in runs short enough not to overflow.
-_COUNTER_MASK = 0x0001_0001_0001_0001
+# A 64-bit sum counts the votes for several bits at once: for four within a run of words that is too short to overflow
+# 16 bits, and for two when the runs of a line are added up.
+_FOUR_COUNTERS = 0x0001_0001_0001_0001
+_TWO_COUNTERS = 0x0000_0001_0000_0001
 _HEAVIEST_WORD = 15
 _WORDS_PER_RUN = 2_048
 
+# Words, and then whatever is no letter or digit. The listed characters are a fast way through the bulk of a text.
+_WORDS_AND_GAP = rf"([{ascii_lowercase} ]*+[\p{{L}}\p{{M}}\p{{N}}]*+)[^\p{{L}}\p{{M}}\p{{N}}]*+"
+
 
 @dataclass(frozen=True)
 class LineLikeness:
@@ -63,13 +67,14 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     lines = with_computed(docs.select("doc_id", "text"), document=_document()).select(
         "document", F.posexplode(F.split("text", "\n")).alias("number", "raw")
     )
-    spaced = F.regexp_replace(F.lower("raw"), r"[^a-z\p{L}\p{M}\p{N}]{2,}+|[^a-z \p{L}\p{M}\p{N}]", " ")
-    normalised = with_computed(lines, line=F.trim(spaced)).filter("line <> ''")
+    spaced = with_computed(lines, spaced=F.trim(F.regexp_replace(F.lower("raw"), _WORDS_AND_GAP, "$1 ")))
+    single_spaced = "if(contains(spaced, '  '), regexp_replace(spaced, ' +', ' '), spaced)"
+    normalised = with_computed(spaced.filter("spaced <> ''"), line=single_spaced)
     return normalised.select("document", "number", "line", F.xxhash64("line").alias("item"))
 
 
 def simhashes(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """For each distinct `item` and normalised `line`: its `weight` (how often it occurs), `size` in words and blocks."""
+    """For each distinct `item` and normalised `line`: its `weight` in occurrences, `size` in words and blocks."""
     distinct = lines.groupBy("item").agg(F.expr("count(*) AS weight"), F.expr("split(first(line), ' ') AS words"))
     key = ["item", "weight", "size"]
     voters = distinct.selectExpr(
@@ -84,14 +89,27 @@ def simhashes(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     # The rows are still partitioned by `item`, so neither of these aggregations shuffles.
     runs = voters.groupBy(*key, "run").agg(
         F.expr("sum(vote) AS votes"),
-        *(F.expr(f"sum((shiftright(hash_{i // 16}, {i % 16}) & {_COUNTER_MASK}) * vote) AS ayes_{i}") for i in counters),
+        *(
+            F.expr(f"sum((shiftright(hash_{i // 16}, {i % 16}) & {_FOUR_COUNTERS}) * vote) AS ayes_{i}")
+            for i in counters
+        ),
     )
-    bits = [f"2 * sum(shiftright(ayes_{i}, {shift}) & 65535) > sum(votes)" for i in counters for shift in (0, 16, 32, 48)]
-    blocks = (
-        " + ".join(f"if({bit}, {1 << place}, 0)" for place, bit in enumerate(bits[start : start + BLOCK_BITS]))
-        for start in range(0, len(bits), BLOCK_BITS)
+    halves = (f"shiftright(ayes_{i}, {shift}) & {0xFFFF * _TWO_COUNTERS}" for i in counters for shift in (0, 16))
+    tallies = runs.groupBy(key).agg(
+        F.expr(f"({2**30 - 1} - sum(votes) DIV 2) * {_TWO_COUNTERS} AS lift"),
+        *(F.expr(f"sum({half}) AS tally_{number}") for number, half in enumerate(halves)),
     )
-    return runs.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for sql, name in zip(blocks, likeness.block_columns, strict=True)))
+
+    def block(number: int) -> Column:
+        # The lift carries a counter into its bit 30 just if it holds more than half of the votes.
+        wins = (
+            f"shiftright((tally_{8 * number + bit} + lift) & {_TWO_COUNTERS << 30}, {30 - bit})" for bit in range(8)
+        )
+        return F.expr(" | ".join(wins))
+
+    apart = with_computed(tallies, **{name: block(number) for number, name in enumerate(likeness.block_columns)})
+    joined = (f"int(({name} | shiftright({name}, 24)) & 65535) AS {name}" for name in likeness.block_columns)
+    return apart.selectExpr(*key, *joined)
 
 
 def _shared_buckets(hashed: DataFrame, likeness: LineLikeness) -> DataFrame:
@@ -107,7 +125,8 @@ def _shared_buckets(hashed: DataFrame, likeness: LineLikeness) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: LineLikeness) -> DataFrame:
     one, other = (
-        candidates.selectExpr(f"item AS {end}", f"struct(*) AS {name}") for end, name in (("source", "one"), ("target", "other"))
+        candidates.selectExpr(f"item AS {end}", f"struct(*) AS {name}")
+        for end, name in (("source", "one"), ("target", "other"))
     )
     joined = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one)
     most_edits = f"int(greatest(one.size, other.size) * {100 - likeness.least_percent:d} DIV 100)"
@@ -121,12 +140,18 @@ def _line_groups(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
         hashed = work.table(simhashes(occurrences, likeness))
         postings = work.adopt(_shared_buckets(hashed, likeness))
         listed, count = work.counted(postings.drop("bucket").distinct())
-        texts = occurrences.select("item", "line").join(broadcast_if_small(listed.select("item"), count), "item", "left_semi")
+        texts = occurrences.select("item", "line").join(
+            broadcast_if_small(listed.select("item"), count), "item", "left_semi"
+        )
         # Spelling each word as one of a million characters makes `levenshtein` count edits of words.
         symbols = "transform(split(line, ' '), word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0'))"
-        spelt = texts.dropDuplicates(["item"]).selectExpr("item", f"decode(unhex(array_join({symbols}, '')), 'UTF-32') AS spelling")
+        spelt = texts.dropDuplicates(["item"]).selectExpr(
+            "item", f"decode(unhex(array_join({symbols}, '')), 'UTF-32') AS spelling"
+        )
         candidates = work.table(spelt.join(listed, "item"))
-        groups = work.adopt(linked_groups(postings, likeness.plausible(), lambda pairs: _confirmed(pairs, candidates, likeness)))
+        groups = work.adopt(
+            linked_groups(postings, likeness.plausible(), lambda pairs: _confirmed(pairs, candidates, likeness))
+        )
         repeated = hashed.filter("weight > 1").select("item").join(groups.toDF("item", "root"), "item", "full")
         return materialize(repeated.selectExpr("item", "coalesce(root, item) AS root"))
 
