@@ -84,6 +84,7 @@ class Totals:
     """A written table of aggregates per key, with the lanes in which to join it back to the rows."""
 
     table: DataFrame
+    count: int
     lanes: Lanes
 
     @classmethod
@@ -91,11 +92,16 @@ class Totals:
         """Count the rows of each key as `size`, beside `more` SQL aggregates, and keep the keys that meet `having`."""
         aggregates = (F.expr(f"{sql} AS {name}") for name, sql in {size: "count(*)", **more}.items())
         totals = rows.groupBy(_listed(key)).agg(*aggregates).filter(having)
-        table, measured = materialize_measured(totals, hot=f"count_if({size} > {LEAST_LANE_ROWS})")
-        return cls(table, Lanes.of_sizes(table, key, size) if measured["hot"] else Lanes(_listed(key)))
+        table, measured = materialize_measured(totals, keys="count(*)", hot=f"count_if({size} > {LEAST_LANE_ROWS})")
+        return cls(
+            table, measured["keys"], Lanes.of_sizes(table, key, size) if measured["hot"] else Lanes(_listed(key))
+        )
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each row the totals of its key."""
+        """Give each row the totals of its key. Totals of whole numbers have a known size, and may be broadcast."""
+        kinds = [kind for _, kind in self.table.dtypes]
+        if set(kinds) <= {"bigint", "int"} and fits_broadcast(self.table, self.count, 8 * len(kinds)):
+            return rows.join(F.broadcast(self.table), self.lanes.key, how)
         return self.lanes.join(rows, self.table, how)
 
 
