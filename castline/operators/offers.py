@@ -135,11 +135,9 @@ class KeyUses:
     def clashes(self, ignored: DataFrame, by_batch: Lanes) -> DataFrame:
         """Rows of `batch_id` and `clashes` that sum, per batch, to its claims that a lower batch makes too.
 
-        The `ignored` batches take no part. They must include every batch that claims a value twice.
+        The `ignored` batches lose every claim. They must include every batch that claims a value twice.
         """
         claims = self.uses.filter("kind <> 'foreign_key'")
-        skipped = ignored.select("batch_id").distinct()
-        made = claims.groupBy("batch_id").agg(F.expr("count(*) AS clashes")).join(skipped, "batch_id", "left_anti")
-        competing = by_batch.join(claims, skipped, "left_anti")
+        competing = by_batch.join(claims, ignored.select("batch_id").distinct(), "left_anti")
         won = competing.groupBy(_VALUE).agg(F.expr("min(batch_id) AS batch_id"))
-        return made.union(won.selectExpr("batch_id", "-1L"))
+        return claims.selectExpr("batch_id", "1 AS clashes").union(won.selectExpr("batch_id", "-1"))

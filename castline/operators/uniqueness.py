@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -55,18 +56,22 @@ def make_unique(
     """
     asked = rows.selectExpr(key, f"{column} AS _value").dropna(subset="_value")
     stored = (rows.limit(0) if existing is None else existing).selectExpr(f"{column} AS _value")
-    # Every requested value, with the row that keeps it; a stored value has a null key and is kept by no row.
+    propose = partial(_with_proposals, key=key, max_length=max_length, separator=separator, ending_from=ending_from)
+    # One look at the stored values covers the requested ones and their first replacements, which nearly always suffice.
+    foreseen = propose(asked, attempt=0).selectExpr("explode(array(_value, _new)) AS _value")
+    held = touched_by(stored, foreseen, "_value").selectExpr("NULL", "_value")
+    # Each value with the row that keeps it; a stored value has a null key and is kept by no row.
     keeper = F.expr(f"if(count({key}) = count(*), min({key}), NULL) AS {key}")
-    held = touched_by(stored, asked, "_value").selectExpr("NULL", "_value")
-    requested = materialize(asked.union(held).groupBy("_value").agg(keeper))
+    in_use = materialize(asked.union(held).groupBy("_value").agg(keeper))
 
-    pending = asked.join(requested.dropna(), key, "left_anti")
-    reserved = requested.select("_value").union(stored).toDF("_new")
+    pending = asked.join(in_use.dropna(), key, "left_anti")
+    reserved = in_use.selectExpr("_value AS _new")
     settled = []
     for attempt in count():
-        proposed = _with_proposals(pending, key, attempt, max_length, separator, ending_from)
+        proposed = propose(pending, attempt=attempt)
         firsts = proposed.groupBy("_new").agg(F.min(key).alias(key))
-        granted = not_yet_in(reserved, firsts, "_new").selectExpr(key, "true AS _granted")
+        taken = reserved.union(touched_by(stored.toDF("_new"), proposed, "_new")) if attempt else reserved
+        granted = firsts.join(taken, "_new", "left_anti").selectExpr(key, "true AS _granted")
         answered, refused = materialize_counted(proposed.join(granted, key, "left"), "_granted IS NULL")
         settled.append(answered.filter("_granted").select(key, "_new"))
         if not refused:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from castline.model import TABLES
 from castline.operators.combining import union_all
 from castline.operators.offers import KeyUses, prepare
 from castline.operators.skew import Lanes
+from castline.session import concurrently
 from castline.sources.database import Database, read_tables, working_copy
 
 
@@ -42,7 +44,8 @@ class BatchLoad:
         A batch with a bad row is `invalid`. A valid one is a `conflict` if a lower valid batch claims one of its
         keys or unique values, and `committed` otherwise.
         """
-        faults = self._record("load_faults", self._faults)
+        steps = (lambda: self._record("load_faults", self._faults), lambda: self._by_batch)
+        faults, _ = concurrently(self._database.spark, call, steps)
         return self._record("load_batches", lambda: self._outcomes(faults))
 
     def write(self, batches: DataFrame, names: Iterable[str]) -> None:

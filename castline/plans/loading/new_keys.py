@@ -86,11 +86,8 @@ class NewKeyLoad(BatchLoad):
                 "row_no", "batch_id", "table_name", f"explode({_per_table(listed)}) AS (key, label)"
             )
         )
-        is_own, label = f"key <=> {_per_table({name: repr(key) for key, name in _OWNERS.items()})}", [
-            "batch_id",
-            "key",
-            "label",
-        ]
+        is_own = f"key <=> {_per_table({name: repr(key) for key, name in _OWNERS.items()})}"
+        label = ["batch_id", "key", "label"]
         firsts = uses.filter(is_own).groupBy(label).agg(F.expr("min(row_no) AS meant_row"))
         references = join_in_lanes(uses.filter(f"NOT {is_own}"), firsts, label).select("row_no", "key", "meant_row")
         return materialize(references.union(uses.filter(is_own).select("row_no", "key", "row_no")))
