@@ -178,6 +178,8 @@ class VectorIndex:
         with Workspace() as work:
             queries = work.table(_usable(queries).selectExpr("vec_id AS query_id", "vector", "double('-inf') AS floor"))
             ratio = self._pruning_ratio(queries, search)
+            # Equal vectors tie, so however many there are, only the smallest ids can be in any answer.
+            postings = materialize(top_per_group(self.postings, ["list", "vector"], ["vec_id"], count + 1))
 
             def nearest_lists(block: np.ndarray) -> Ragged:
                 lists, _ = graph.search(_directions(block), 0, first_lists)
@@ -188,18 +190,19 @@ class VectorIndex:
                 size = len(graph.centroids)
                 return lists.where(~np.isin(lists.rows * size + lists.values, read.rows * size + read.values))
 
-            early = materialize(_ranked(self._scan(work.table(_routed(queries, width, nearest_lists)), count), count))
+            first_probes = work.table(_routed(queries, width, nearest_lists))
+            early = materialize(_ranked(self._scan(first_probes, postings, count), count))
             floors = early.filter(f"rank = {count:d}").select("query_id", "score")
             raised = queries.join(floors, "query_id", "left").selectExpr(
                 "query_id", "vector", "coalesce(score, floor) AS floor"
             )
-            late = self._scan(materialize(_routed(raised, width, further_lists)), count)
+            late = self._scan(materialize(_routed(raised, width, further_lists)), postings, count)
         return _ranked(early.drop("rank").union(late), count).select("query_id", "rank", "vec_id", "score")
 
-    def _scan(self, probes: DataFrame, count: int) -> DataFrame:
+    def _scan(self, probes: DataFrame, postings: DataFrame, count: int) -> DataFrame:
         """Score each list against the queries that read it, in tiles of bounded size however full or popular it is."""
         width, tile = self.width, ["list", "left_block", "right_block"]
-        entries = probes.selectExpr("list", "true AS is_query").union(self.postings.selectExpr("list", "false"))
+        entries = probes.selectExpr("list", "true AS is_query").union(postings.selectExpr("list", "false"))
         # One row per list, of which there are no more than `most_lists`.
         sizes = entries.groupBy("list").agg(
             F.expr("count_if(is_query) AS readers"), F.expr("count_if(NOT is_query) AS members")
@@ -207,7 +210,7 @@ class VectorIndex:
         sizes = F.broadcast(sizes.filter("readers > 0 AND members > 0"))
         sides = tiles(
             probes.join(sizes, "list"),
-            self.postings.join(sizes, "list"),
+            postings.join(sizes, "list"),
             ("query_id", "vec_id"),
             ("readers", "members"),
             TILE_ROWS,
