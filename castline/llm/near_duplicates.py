@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -33,6 +33,8 @@ from castline.sources.scratch import Workspace, materialize, materialize_counted
 
 DEVIATIONS = 6
 
+_PARITIES = [f"parity_{word}" for word in range(16)]
+
 # An odd number near 2^64 divided by the golden ratio, which spreads the bits of what it multiplies.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,7 +106,9 @@ def _inverted_lists(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     shared = (
         lists.lanes.join(retained, lists.table)
         .groupBy("item")
-        .agg(F.expr("sort_array(collect_list(struct(length, bucket))).bucket AS shared"), F.expr("sum(length) AS weight"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(length, bucket))).bucket AS shared"), F.expr("sum(length) AS weight")
+        )
         .join(sketches.select("item", "size"), "item")
     )
     # The union with a linked set lies between these two sizes, and the bound is lowest at one of them.
@@ -112,7 +116,12 @@ def _inverted_lists(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     listed = f"slice(shared, 1, int(greatest(0, size(shared) - least({', '.join(bounds)}) + 1)))"
     postings = materialize(
         shared.selectExpr("*", f"posexplode({listed}) AS (place, bucket)").selectExpr(
-            "bucket", "item", "weight", "size", "size(shared) - place AS remaining", "get(shared, place - 1) AS previous"
+            "bucket",
+            "item",
+            "weight",
+            "size",
+            "size(shared) - place AS remaining",
+            "get(shared, place - 1) AS previous",
         )
     )
     release(lists.table)
@@ -125,7 +134,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
 
     def with_shingles(rows: DataFrame, shingles: str) -> DataFrame:
         source, target = (
-            sets.selectExpr(f"item AS {end}", f"size AS {end}_size", f"{shingles} AS {end}_set") for end in ("source", "target")
+            sets.selectExpr(f"item AS {end}", f"size AS {end}_size", f"{shingles} AS {end}_set")
+            for end in ("source", "target")
         )
         joined = lanes.join(rows.select("source", "target").join(target, "target"), source)
         return with_computed(joined, common="array_intersect(source_set, target_set)")
@@ -134,7 +144,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
         with_shingles(pairs, f"slice(shingles, 1, {k:d})"),
         last=f"array_max(slice(sort_array(array_union(source_set, target_set)), 1, {k:d}))",
     )
-    likely = sketched.filter(resemblance.could_link("source_size", "target_size", "size(filter(common, x -> x <= last))"))
+    likely = sketched.filter(
+        resemblance.could_link("source_size", "target_size", "size(filter(common, x -> x <= last))")
+    )
     is_link = f"100L * size(common) >= {resemblance.least_percent:d} * (source_size + target_size - size(common))"
     return with_shingles(likely, "shingles").filter(is_link).select("source", "target")
 
@@ -144,17 +156,27 @@ def _could_cross(members: DataFrame, sets: DataFrame, resemblance: Resemblance,
 
     What two groups' sets share occurs in more than one group, and counting such shingles bounds any overlap exactly.
     That rules out the edited copies and the quotations that sketches cannot tell from links, before any is paired.
+
+    Each of these shingles also flips one bit of the set's parities. Two sets differ in at least as many of them as
+    their parities do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
-    held = sets.join(members.select("item", "root").distinct(), "item").selectExpr("item", "size", "root", "explode(shingles) AS shingle")
+    held = sets.join(members.select("item", "root").distinct(), "item").selectExpr(
+        "item", "size", "root", "explode(shingles) AS shingle"
+    )
     crossing = Totals.of(held, "shingle", "holders", having="low < high", low="min(root)", high="max(root)")
     work.adopt(crossing.table)
     percent = resemblance.least_percent
+    flips = (
+        f"bit_xor(if(pmod(shiftright(shingle, 6), {len(_PARITIES)}) = {word}, shiftleft(1L, int(shingle & 63)), 0)) "
+        f"AS {name}"
+        for word, name in enumerate(_PARITIES)
+    )
     bounds = (
         crossing.attach(held.drop("root"), "left_semi")
         .groupBy("item", "size")
-        .count()
-        .filter(f"100 * count >= {percent:d} * size")
-        .selectExpr("item", f"count * {100 + percent:d} DIV {percent:d} - size AS reach")
+        .agg(F.expr("count(*) AS crossing"), *map(F.expr, flips))
+        .filter(f"100 * crossing >= {percent:d} * size")
+        .selectExpr("item", "crossing", *_PARITIES, f"crossing * {100 + percent:d} DIV {percent:d} - size AS reach")
     )
     members = work.table(members.join(bounds, "item"))
     lists = Totals.of(members, "bucket", "length", smallest="min(size)")
@@ -162,8 +184,20 @@ def _could_cross(members: DataFrame, sets: DataFrame, resemblance: Resemblance,
     return lists.attach(members).filter("reach >= smallest").drop("length", "smallest")
 
 
+def _plausible(resemblance: Resemblance) -> Column:
+    """Whether two postings may be a link. It counts in the list of its rarest value, where `remaining` is a bound."""
+    percent = resemblance.least_percent
+    differing = " + ".join(f"bit_count(one.{parity} ^ other.{parity})" for parity in _PARITIES)
+    twice_shared = f"(one.crossing + other.crossing - ({differing}))"
+    return F.expr(
+        "one.reach >= other.size AND other.reach >= one.size AND (one.previous = other.previous) IS NOT TRUE "
+        f"AND {100 + percent:d} * {twice_shared} >= {2 * percent:d} * (one.size + other.size) "
+        f"AND {resemblance.could_link('one.size', 'other.size', 'least(one.remaining, other.remaining)')}"
+    )
+
+
 def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """A written table of `doc_id`, `n_shingles` and `root`, which names the row's group and is null for an empty set."""
+    """A written table of `doc_id`, `n_shingles` and `root`, the row's group, which is null for an empty set."""
     with Workspace() as work:
         described = work.table(_smallest_shingles(docs, resemblance.shingle_words, resemblance.sketch_size))
         rows = work.table(described.drop("shingles"))
@@ -171,21 +205,22 @@ def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         release(described)
         postings = work.adopt(_inverted_lists(sketches, resemblance))
 
-        listed, count = work.counted(sketches.join(postings, "item", "left_semi").select(F.xxhash64("doc_id").alias("id")))
+        listed, count = work.counted(
+            sketches.join(postings, "item", "left_semi").select(F.xxhash64("doc_id").alias("id"))
+        )
         release(sketches)
-        texts = docs.join(broadcast_if_small(listed, count), F.xxhash64(F.col("doc_id").cast("bigint")) == listed["id"], "left_semi")
+        texts = docs.join(
+            broadcast_if_small(listed, count), F.xxhash64(F.col("doc_id").cast("bigint")) == listed["id"], "left_semi"
+        )
         sets = work.table(_smallest_shingles(texts, resemblance.shingle_words, None).dropDuplicates(["item"]))
 
-        # A pair is judged in the list of its rarest common value, where `remaining` bounds the overlap.
-        plausible = F.expr(
-            "one.reach >= other.size AND other.reach >= one.size AND (one.previous = other.previous) IS NOT TRUE AND "
-            + resemblance.could_link("one.size", "other.size", "least(one.remaining, other.remaining)")
-        )
         confirm = partial(_confirmed, sets=sets, resemblance=resemblance)
         narrow = partial(_could_cross, sets=sets, resemblance=resemblance, work=work)
-        groups = work.adopt(linked_groups(postings, plausible, confirm, narrow))
+        groups = work.adopt(linked_groups(postings, _plausible(resemblance), confirm, narrow))
         grouped = Lanes.of(rows, "item").join(rows, groups.toDF("item", "root"), "left")
-        return materialize(grouped.selectExpr("doc_id", "size AS n_shingles", "if(size > 0, coalesce(root, item), NULL) AS root"))
+        return materialize(
+            grouped.selectExpr("doc_id", "size AS n_shingles", "if(size > 0, coalesce(root, item), NULL) AS root")
+        )
 
 
 def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
