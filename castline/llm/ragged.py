@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # A task works on about this much text at a time, or on one document if that is longer.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
