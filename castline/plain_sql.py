@@ -12,6 +12,5 @@ from importlib import resources
 
 def plain_sql(job: Callable) -> str | None:
     """The statement for a job, or None for one whose rows are random, learned or estimated."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
