@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import log
+from string import ascii_lowercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.llm.expressions import SPACE, WORD, matches, with_computed
@@ -54,35 +55,43 @@ class QualityRules:
     least_reference_documents: int = 10
 
 
-def _terms(text: str) -> F.Column:
-    return matches(F.lower(text), r"[\p{L}\p{M}]+")
-
-
 def _common_words(docs: DataFrame, count: int) -> DataFrame:
-    """`lang` and `vocabulary`: the words that occur in most of its documents."""
-    holders = docs.dropna(subset="lang").select("lang", F.explode(F.array_distinct(_terms("text"))).alias("word"))
+    """`lang`, its `vocabulary` of the words in most documents, joined by commas, and the bytes of the `longest`."""
+    terms = F.array_distinct(matches(F.lower("text"), r"[\p{L}\p{M}]+"))
+    holders = docs.dropna(subset="lang").select("lang", F.explode(terms).alias("word"))
     commonest = top_per_group(holders.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count)
-    return commonest.groupBy("lang").agg(F.expr("sort_array(collect_list(word)) AS vocabulary"))
+    return commonest.groupBy("lang").agg(
+        F.expr("array_join(sort_array(collect_list(word)), ',') AS vocabulary"),
+        F.expr("max(octet_length(word)) AS longest"),
+    )
 
 
 def _with_base_measures(docs: DataFrame, window: int) -> DataFrame:
+    # Spark interprets a step that holds a lambda instead of compiling it, so lambdas get steps of their own.
     split = with_computed(
-        docs, words=matches("text", WORD), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+        with_computed(docs, words=matches("text", WORD)),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        windows="transform(words, word -> xxhash64(word))",
     )
-    hashed = with_computed(split, hashes="transform(words, word -> xxhash64(word))")
-    windows = with_computed(
-        hashed,
+    # The hashes of two windows give that of one up to twice as wide.
+    width = 1
+    while step := min(width, window - width):
+        front, back = (f"slice(windows, {start}, greatest(size(windows) - {step}, 0))" for start in (1, 1 + step))
+        halves = with_computed(split, front=front, back=back).drop("windows")
+        split = with_computed(halves, windows="zip_with(front, back, (one, next) -> xxhash64(one, next))")
+        split, width = split.drop("front", "back"), width + step
+    counted = with_computed(
+        split,
         n_words="bigint(size(words))",
-        word_chars="bigint(length(array_join(words, '')))",
+        word_chars="bigint(length(concat_ws('', words)))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        windows=f"transform(slice(hashes, {window:d}, size(hashes)), (last, i) -> "
-        f"xxhash64(slice(hashes, i + 1, {window:d})))",
+        has_repeats="size(array_distinct(windows)) < size(windows)",
     )
     # Sorting puts equal windows side by side. Most texts have none and are spared it.
     ordered = with_computed(
-        windows,
-        ordered="if(size(array_distinct(windows)) = size(windows), array(), "
-        "sort_array(transform(windows, (code, start) -> named_struct('code', code, 'start', start))))",
+        counted,
+        ordered="sort_array(transform(if(has_repeats, windows, array()), "
+        "(code, start) -> named_struct('code', code, 'start', start)))",
     )
     repeated = with_computed(
         ordered,
@@ -98,18 +107,23 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     split = with_computed(
         _with_base_measures(docs, rules.repeat_window),
         size=F.length("text"),
-        rarer=F.regexp_replace("text", f"[a-z{SPACE}{_SMALL_LETTER}]+", ""),
-        terms=_terms("text"),
+        # The first pattern is several times faster, and leaves the second little to do.
+        rarer=F.regexp_replace(F.regexp_replace("text", f"[{ascii_lowercase} ]+", ""), f"{SPACE}|{_SMALL_LETTER}", ""),
     )
-    counted = with_computed(
+    coded = with_computed(
         split,
+        coded="transform(words, word -> if(octet_length(word) <= longest, find_in_set(lower(word), vocabulary), 0))",
+    )
+    counted = with_computed(
+        coded,
         **{name: F.regexp_count("rarer", F.lit(pattern)) for name, pattern in _RARER_CLASSES.items()},
         n_symbols=F.regexp_count("rarer", F.lit(_SYMBOL)).cast("bigint"),
         letters="word_chars - length(rarer)",
         spaces="size - word_chars",
-        codes="array_remove(transform(terms, term -> array_position(vocabulary, term)), 0L)",
+        codes="array_remove(coded, 0)",
     ).withColumn("others", F.expr(f"length(rarer) - {' - '.join(_RARER_CLASSES)}"))
-    each_word = "transform(vocabulary, (word, i) -> size(codes) - size(array_remove(codes, i + 1L)))"
+    each_word = (f"size(codes) - size(array_remove(codes, {code + 1}))" for code in range(rules.common_words))
+    common = f"array({', '.join(each_word)}, n_words - size(codes))"
     return counted.selectExpr(
         "doc_id",
         "lang",
@@ -118,7 +132,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         f"n_words < {rules.least_words:d} OR 100 * n_repeat_words > {rules.most_repeat_percent:d} * n_words "
         "AS base_failed",
         f"if(size >= {rules.guard_characters:d}, array({', '.join(_PROSE)}), NULL) AS characters",
-        f"if(size(terms) >= {rules.guard_words:d}, array_append({each_word}, size(terms) - size(codes)), NULL) AS common",
+        f"if(n_words >= {rules.guard_words:d} AND vocabulary IS NOT NULL, {common}, NULL) AS common",
     )
 
 
@@ -129,13 +143,17 @@ def _sum(values: str) -> str:
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """`lang`, `usual_characters` and `usual_common`: the median shares among the documents that pass the base rules."""
     sound = with_computed(
-        profiles.filter("lang IS NOT NULL AND NOT base_failed"), all_characters=_sum("characters"), all_common=_sum("common")
+        profiles.filter("lang IS NOT NULL AND NOT base_failed"),
+        all_characters=_sum("characters"),
+        all_common=_sum("common"),
     )
 
-    def medians(histogram: str, bins: int) -> F.Column:
+    def medians(histogram: str, bins: int) -> Column:
         shares = (f"round({_SHARE_STEPS} * try_divide(get({histogram}, {i}), all_{histogram}))" for i in range(bins))
         usual = f"array_compact(array({', '.join(f'median({share})' for share in shares)}))"
-        return F.expr(f"if(count({histogram}) >= {rules.least_reference_documents:d}, {usual}, NULL) AS usual_{histogram}")
+        return F.expr(
+            f"if(count({histogram}) >= {rules.least_reference_documents:d}, {usual}, NULL) AS usual_{histogram}"
+        )
 
     return sound.groupBy("lang").agg(medians("characters", len(_PROSE)), medians("common", rules.common_words + 1))
 
@@ -146,7 +164,7 @@ def _compared(profiles: DataFrame, counts: str, usual: str, limit: float, name:
     own, other = "try_divide(own, own_total)", "try_divide(other, usual_total)"
     halves = (f"if({share} = 0, 0, {share} / 2 * log2(2 * {share} / ({own} + {other})))" for share in (own, other))
     divergence = _sum(f"zip_with({counts}, {usual}, (own, other) -> {' + '.join(halves)})")
-    # A sample of n from the reference itself diverges by about (bins - 1) / (8 n ln 2) bits. Three times that is allowed.
+    # A sample of n from the reference diverges by about (bins - 1) / (8 n ln 2) bits. Three times that is allowed.
     chance = f"try_divide({3 / (8 * log(2))!r}D * (size({counts}) - 1), own_total)"
     return (
         with_computed(totals, divergence=f"abs({divergence})")
@@ -156,7 +174,7 @@ def _compared(profiles: DataFrame, counts: str, usual: str, limit: float, name:
     )
 
 
-def _digest() -> F.Column:
+def _digest() -> Column:
     """Identifies a row by all that its verdict depends on. The id keeps copies of one text from sharing a join key."""
     return F.xxhash64("doc_id", "lang", F.isnull("lang"), "text")
 
@@ -170,7 +188,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     references, languages = materialize_counted(_references(profiles, rules))
     judged = profiles.join(broadcast_if_small(references, languages, 32 * rules.common_words), "lang", "left")
     prose = f"array({', '.join(f'{share}D' for share in _PROSE.values())})"
-    judged = _compared(judged, "characters", f"coalesce(usual_characters, {prose})", rules.most_character_distance, "character")
+    judged = _compared(
+        judged, "characters", f"coalesce(usual_characters, {prose})", rules.most_character_distance, "character"
+    )
     judged = _compared(judged, "common", "usual_common", rules.most_word_distance, "word")
     return judged.withColumn("kept", F.expr("NOT (base_failed OR character_odd OR word_odd)"))
 

@@ -79,7 +79,7 @@ def test_prose_stays_and_junk_goes_even_where_it_is_a_third_of_the_language(verd
 
 def test_the_word_distance_is_the_jensen_shannon_distance_from_the_median_shares(verdicts, corpus):
     def shares(text):
-        counts = Counter(word if word in OTHER_COMMON_WORDS else None for word in re.findall(r"\w+", text.lower()))
+        counts = Counter(word if word in OTHER_COMMON_WORDS else None for word in words(text.lower()))
         return [counts[word] / counts.total() for word in (*OTHER_COMMON_WORDS, None)]
 
     def entropy(histogram):
