@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.text import sql_string
-from castline.operators.combining import not_yet_in, touched_by, union_all
+from castline.operators.combining import touched_by, union_all
 from castline.operators.graphs import component_roots
 from castline.operators.skew import Lanes, Totals
 from castline.sources.scratch import Workspace, materialize, materialize_counted, release
