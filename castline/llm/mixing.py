@@ -208,7 +208,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         F.expr("sum(length) AS taken"),
     )
     wanted = by_epoch.join(mix.documents, "row").selectExpr("identity", "if(taken < size, spans, NULL) AS spans")
-    joined = docs.select(_identity(), F.struct("*").alias("doc")).dropDuplicates(["identity"]).join(wanted, "identity")
+    # A written struct has nullable fields. With any other type, the join would cast its key and shuffle the texts anew.
+    identity = _identity().cast(wanted.schema["identity"].dataType).alias("identity")
+    joined = docs.select(identity, F.struct("*").alias("doc")).dropDuplicates(["identity"]).join(wanted, "identity")
     split = with_computed(joined, words=F.when(F.isnotnull("spans"), matches("doc.text", f"{WORD}{SPACE}*")))
     excerpt = "array_join(flatten(transform(spans, span -> slice(words, span.start + 1, span.length))), '')"
     return split.select(

@@ -119,3 +119,10 @@ def test_the_query_mixes_the_sample_documents(spark, small_dir):
         "struct<doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string>"
     )
     assert_meets_targets(result.collect(), [(row.text, row.source) for row in stored(small_dir, "documents")])
+
+
+def test_the_texts_are_shuffled_once(spread):
+    docs = documents(spread, [(key, f"text number {key}") for key in range(20)])
+    plan = mixed_documents(docs, mix_sources(docs, RECIPE))._jdf.queryExecution().executedPlan().toString()
+    by_identity = [line for line in plan.splitlines() if "Exchange" in line and "identity" in line]
+    assert len(by_identity) == 2, "one for the texts and one for what is wanted of them"
