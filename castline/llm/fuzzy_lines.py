@@ -1,18 +1,18 @@
 """Removal of lines that repeat across a corpus, exactly or nearly, in Spark's own functions alone.
 
 1. A line is normalised to its lower-cased words, without punctuation. Equal lines are handled once, by a 64-bit hash.
-2. Each distinct line gets a SimHash: every bit is a vote of its distinct words, weighted by their length.
-3. The SimHash is cut into blocks of 16 bits. Two that differ in at most `blocks - 2` bits agree in two whole blocks,
-   by the pigeonhole principle, and many that differ in more do as well. Each pair of blocks is thus a 32-bit bucket
-   (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
-4. Lines that share a bucket and are close in Hamming distance are linked if few word edits turn one into the other.
+2. Each distinct line is cut into segments of a few words. If k edits turn it into a line that is no longer, that line
+   holds one of any k + 1 segments unchanged, by the pigeonhole principle (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+   So each of the k + 1 rarest segments is a bucket, for all lines that hold its words in a row.
+3. A common passage would put many unlike lines into one bucket. These meet under their k + 1 rarest words instead, of
+   which two like lines always share one.
+4. Lines that share a bucket are linked if few word edits turn one into the other. No step loses such a pair.
 5. Of each connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 
 from castline.llm.expressions import WORD, with_computed
 from castline.llm.grouping import linked_groups
+from castline.operators.combining import union_all
 from castline.operators.skew import Lanes, Totals, broadcast_if_small, join_in_lanes
 from castline.sources.scratch import Workspace, materialize, materialize_measured, release
 
-# A 64-bit sum counts the votes for several bits at once: for four within a run of words that is too short to overflow
-# 16 bits, and for two when the runs of a line are added up.
-_FOUR_COUNTERS = 0x0001_0001_0001_0001
-_TWO_COUNTERS = 0x0000_0001_0000_0001
-_HEAVIEST_WORD = 15
-_WORDS_PER_RUN = 2_048
+_SEGMENT_WORDS = 4
+
+# There is a run of words for every word of the corpus. They are counted in parts, one on disk at a time.
+_PARTS = 3
+
+# The lines of a segment that occurs more often than this meet under their rarest words.
+_CROWD = 512
+
+# Every word of a line sets one bit in one of these 64-bit columns.
+_MASKS = [f"mask_{number}" for number in range(4)]
 
 # Words, and then whatever is no letter or digit. The listed characters are a fast way through the bulk of a text.
 _WORDS_AND_GAP = rf"([{ascii_lowercase} ]*+[\p{{L}}\p{{M}}\p{{N}}]*+)[^\p{{L}}\p{{M}}\p{{N}}]*+"
@@ -41,20 +46,26 @@ class LineLikeness:
     least_percent: int = 80
     """The edit similarity: the share of the longer line's words that needs no insertion, deletion or replacement."""
 
-    blocks: int = 5
-    most_differing_bits: int = 14
+    def most_edits(self, size: str) -> str:
+        """SQL for the edits that are allowed where the longer line has `size` words."""
+        return f"({size} * {100 - self.least_percent:d} DIV 100)"
 
-    @property
-    def block_columns(self) -> list[str]:
-        return [f"block_{block}" for block in range(self.blocks)]
+    def segment_words(self, size: str) -> str:
+        """SQL for a width that gives a line of `size` words more segments than edits, or 0 if it is allowed none."""
+        edits = self.most_edits(size)
+        return f"int(if({edits} = 0, 0, least({size} DIV ({edits} + 1), {_SEGMENT_WORDS})))"
 
     def plausible(self) -> Column:
-        """Whether the lines `one` and `other` are close enough in length and SimHash to be compared."""
-        distance = " + ".join(f"bit_count(one.{block} ^ other.{block})" for block in self.block_columns)
-        return F.expr(
-            f"100 * least(one.size, other.size) >= {self.least_percent:d} * greatest(one.size, other.size) "
-            f"AND {distance} <= {self.most_differing_bits:d}"
+        """Whether the lines `one` and `other` may have enough words in common. All like lines pass.
+
+        A bit that only one of them has stands for at least one word that the other lacks.
+        """
+        longer = "greatest(one.size, other.size)"
+        shared = (
+            " - ".join([f"{own}.size", *(f"bit_count({own}.{mask} & ~{rival}.{mask})" for mask in _MASKS)])
+            for own, rival in (("one", "other"), ("other", "one"))
         )
+        return F.expr(f"least({', '.join(shared)}) >= {longer} - {self.most_edits(longer)}")
 
 
 def _document() -> Column:
@@ -73,95 +84,130 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return normalised.select("document", "number", "line", F.xxhash64("line").alias("item"))
 
 
-def simhashes(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """For each distinct `item` and normalised `line`: its `weight` in occurrences, `size` in words and blocks."""
-    distinct = lines.groupBy("item").agg(F.expr("count(*) AS weight"), F.expr("split(first(line), ' ') AS words"))
+def _distinct_lines(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each `item` and `line`, its `weight` in occurrences, `size` in words and the `widths` of segments to seek."""
+    distinct = occurrences.groupBy("item").agg(F.expr("count(*) AS weight"), F.expr("first(line) AS line"))
+    sized = with_computed(distinct, size="bigint(size(split(line, ' ')))")
+    like_sizes = f"sequence(size, 100 * size DIV {likeness.least_percent:d})"
+    widths = f"transform({like_sizes}, longer -> {likeness.segment_words('longer')})"
+    return sized.withColumn("widths", F.expr(f"array_remove(array_distinct({widths}), 0)"))
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """The `item`, `weight`, `size` and masks of each line."""
     key = ["item", "weight", "size"]
-    voters = distinct.selectExpr(
-        "item", "weight", "bigint(size(words)) AS size", "posexplode(array_distinct(words)) AS (place, word)"
-    ).selectExpr(
-        *key,
-        f"place DIV {_WORDS_PER_RUN} AS run",
-        f"bigint(least(octet_length(word), {_HEAVIEST_WORD})) AS vote",
-        *(f"xxhash64({number}, word) AS hash_{number}" for number in range((likeness.blocks + 3) // 4)),
-    )
-    counters = range(4 * likeness.blocks)
-    # The rows are still partitioned by `item`, so neither of these aggregations shuffles.
-    runs = voters.groupBy(*key, "run").agg(
-        F.expr("sum(vote) AS votes"),
-        *(
-            F.expr(f"sum((shiftright(hash_{i // 16}, {i % 16}) & {_FOUR_COUNTERS}) * vote) AS ayes_{i}")
-            for i in counters
-        ),
-    )
-    halves = (f"shiftright(ayes_{i}, {shift}) & {0xFFFF * _TWO_COUNTERS}" for i in counters for shift in (0, 16))
-    tallies = runs.groupBy(key).agg(
-        F.expr(f"({2**30 - 1} - sum(votes) DIV 2) * {_TWO_COUNTERS} AS lift"),
-        *(F.expr(f"sum({half}) AS tally_{number}") for number, half in enumerate(halves)),
+    words = lines.selectExpr(*key, "explode(split(line, ' ')) AS word")
+    bits = with_computed(words, bit=f"int(pmod(xxhash64(word), {64 * len(_MASKS)}))")
+    masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
+    return bits.groupBy(key).agg(*map(F.expr, masks))
+
+
+def _runs(lines: DataFrame, likeness: LineLikeness, part: int) -> DataFrame:
+    """`item`, `size`, `start`, the hash `bucket` and `is_segment` for one part of the segment-wide runs of words."""
+    split = with_computed(lines, words="split(line, ' ')", own_width=likeness.segment_words("size"))
+    starts = split.withColumn("width", F.explode("widths")).selectExpr("*", "posexplode(words) AS (start, word)")
+    return starts.filter(f"start + width <= size AND pmod(hash(word), {_PARTS}) = {part}").selectExpr(
+        "item",
+        "size",
+        "start",
+        "xxhash64(slice(words, start + 1, width)) AS bucket",
+        "width = own_width AND start % width = 0 AS is_segment",
     )
 
-    def block(number: int) -> Column:
-        # The lift carries a counter into its bit 30 just if it holds more than half of the votes.
-        wins = (
-            f"shiftright((tally_{8 * number + bit} + lift) & {_TWO_COUNTERS << 30}, {30 - bit})" for bit in range(8)
-        )
-        return F.expr(" | ".join(wins))
 
-    apart = with_computed(tallies, **{name: block(number) for number, name in enumerate(likeness.block_columns)})
-    joined = (f"int(({name} | shiftright({name}, 24)) & 65535) AS {name}" for name in likeness.block_columns)
-    return apart.selectExpr(*key, *joined)
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """A written table of the runs that are a segment somewhere and have several `members`, or occurrences."""
+    shared = Totals.of(runs, "bucket", "members", "members > 1 AND segments > 0", segments="count_if(is_segment)")
+    found = materialize(shared.attach(runs).drop("segments"))
+    release(shared.table)
+    return found
 
 
-def _shared_buckets(hashed: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """A written table of each line under every pair of blocks that another line has too."""
-    pairs = enumerate(combinations(likeness.block_columns, 2))
-    buckets = (f"{number << 32}L + shiftleft(bigint({first}), 16) + {second}" for number, (first, second) in pairs)
-    entries = hashed.selectExpr("item", f"explode(array({', '.join(buckets)})) AS bucket")
-    shared = Totals.of(entries, "bucket", "members", having="members > 1")
-    postings = materialize(shared.attach(entries).drop("members").join(hashed, "item"))
-    release(shared.table)
-    return postings
+def _lines_of(items: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
+    listed, count = work.counted(items.select("item").distinct())
+    return lines.join(broadcast_if_small(listed, count), "item", "left_semi")
+
 
+def _rarest_words(lines: DataFrame, likeness: LineLikeness, work: Workspace) -> DataFrame:
+    """`bucket` and `item` for one word more than a line can lose. Like lines both list their rarest shared word."""
+    words = lines.selectExpr("item", "size", "explode(array_distinct(split(line, ' '))) AS word")
+    words = words.selectExpr("item", "size", "xxhash64(word) AS bucket")
+    holders = Totals.of(words, "bucket", "members")
+    work.adopt(holders.table)
+    rank = F.expr("row_number() OVER (PARTITION BY item ORDER BY members, bucket)")
+    ranked = holders.attach(words).withColumn("rank", rank)
+    return ranked.filter(f"members > 1 AND rank <= {likeness.most_edits('size')} + 1").select("bucket", "item")
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, likeness: LineLikeness) -> DataFrame:
+
+def _postings(lines: DataFrame, sketches: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """A written table of sketches by `bucket`, in which every two like lines share a bucket."""
+    with Workspace() as work:
+        runs = union_all([work.adopt(_shared_runs(_runs(lines, likeness, part))) for part in range(_PARTS)])
+        # A line needs one segment more than it is allowed edits, and can spare its commonest ones beyond that.
+        spare = f"size DIV {likeness.segment_words('size')} - {likeness.most_edits('size')} - 1"
+        rank = F.expr("row_number() OVER (PARTITION BY item ORDER BY members DESC, bucket)")
+        segments = work.table(runs.filter("is_segment").withColumn("rank", rank).filter(f"rank > {spare}"))
+        one, other = (side.filter(f"members <= {_CROWD}") for side in (segments, runs))
+        # It takes an edit for each word by which the lines differ in length before the segment, and after it.
+        shifts = "abs(one.start - other.start) + abs(one.size - one.start - other.size + other.start)"
+        by_segment = (
+            one.alias("one")
+            .join(other.alias("other"), "bucket")
+            .filter("one.item <> other.item AND one.size >= other.size")
+            .filter(f"{shifts} <= {likeness.most_edits('one.size')}")
+            .selectExpr("bucket", "explode(array(one.item, other.item)) AS item")
+        )
+        crowds = segments.filter(f"members > {_CROWD}").select("bucket").distinct()
+        crowded = join_in_lanes(runs.filter(f"members > {_CROWD}"), crowds, "bucket", "left_semi")
+        by_word = _rarest_words(_lines_of(crowded, lines, work), likeness, work)
+        return materialize(by_segment.union(by_word).distinct().join(sketches, "item"))
+
+
+def _with_ends(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs with the rows of their `source` and `target` as `one` and `other`."""
     one, other = (
-        candidates.selectExpr(f"item AS {end}", f"struct(*) AS {name}")
+        items.selectExpr(f"item AS {end}", f"struct(*) AS {name}")
         for end, name in (("source", "one"), ("target", "other"))
     )
-    joined = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one)
-    most_edits = f"int(greatest(one.size, other.size) * {100 - likeness.least_percent:d} DIV 100)"
-    is_close = F.expr(f"levenshtein(one.spelling, other.spelling, {most_edits}) >= 0")
-    return joined.filter(F.when(likeness.plausible(), is_close)).select("source", "target")
+    return Lanes.of(pairs, "source").join(pairs.join(other, "target"), one)
+
+
+def _confirmed(
+    pairs: DataFrame, lines: DataFrame, sketches: DataFrame, likeness: LineLikeness, work: Workspace
+) -> DataFrame:
+    pairs = work.table(_with_ends(pairs, sketches).filter(likeness.plausible()).select("source", "target"))
+    # Spelling each word as one of a million characters makes `levenshtein` count edits of words.
+    symbols = "transform(split(line, ' '), word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0'))"
+    spelt = _lines_of(pairs.selectExpr("explode(array(source, target)) AS item"), lines, work).selectExpr(
+        "item", "size", f"decode(unhex(array_join({symbols}, '')), 'UTF-32') AS spelling"
+    )
+    most_edits = likeness.most_edits("greatest(one.size, other.size)")
+    is_close = f"levenshtein(one.spelling, other.spelling, int({most_edits})) >= 0"
+    return _with_ends(pairs, work.table(spelt)).filter(is_close).select("source", "target")
 
 
 def _line_groups(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
     """A written table of `item` and `root` for the lines that occur more than once or are linked to another."""
     with Workspace() as work:
-        hashed = work.table(simhashes(occurrences, likeness))
-        postings = work.adopt(_shared_buckets(hashed, likeness))
-        listed, count = work.counted(postings.drop("bucket").distinct())
-        texts = occurrences.select("item", "line").join(
-            broadcast_if_small(listed.select("item"), count), "item", "left_semi"
-        )
-        # Spelling each word as one of a million characters makes `levenshtein` count edits of words.
-        symbols = "transform(split(line, ' '), word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0'))"
-        spelt = texts.dropDuplicates(["item"]).selectExpr(
-            "item", f"decode(unhex(array_join({symbols}, '')), 'UTF-32') AS spelling"
-        )
-        candidates = work.table(spelt.join(listed, "item"))
+        lines = work.table(_distinct_lines(occurrences, likeness))
+        sketches = work.table(_sketches(lines))
+        postings = work.adopt(_postings(lines, sketches, likeness))
         groups = work.adopt(
-            linked_groups(postings, likeness.plausible(), lambda pairs: _confirmed(pairs, candidates, likeness))
+            linked_groups(
+                postings, likeness.plausible(), lambda pairs: _confirmed(pairs, lines, sketches, likeness, work)
+            )
         )
-        repeated = hashed.filter("weight > 1").select("item").join(groups.toDF("item", "root"), "item", "full")
+        repeated = sketches.filter("weight > 1").select("item").join(groups.toDF("item", "root"), "item", "full")
         return materialize(repeated.selectExpr("item", "coalesce(root, item) AS root"))
 
 
 def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each input row as `doc`, with its new `text` and the numbers of its `removed_lines`."""
     with Workspace() as work:
-        occurrences = work.table(_occurrences(docs))
-        groups = work.adopt(_line_groups(occurrences, likeness))
-        repeated = work.table(join_in_lanes(occurrences.drop("line"), groups, "item").drop("item"))
+        # The lines are normalised twice, which spares the disk a second copy of the texts.
+        groups = work.adopt(_line_groups(_occurrences(docs), likeness))
+        occurrences = work.table(_occurrences(docs).drop("line"))
+        repeated = work.table(join_in_lanes(occurrences, groups, "item").drop("item"))
         firsts = Totals.of(repeated, "root", "members", first="min(struct(document, number))")
         work.adopt(firsts.table)
         later = firsts.attach(repeated).filter("struct(document, number) <> first")
