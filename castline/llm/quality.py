@@ -55,9 +55,14 @@ class QualityRules:
     least_reference_documents: int = 10
 
 
+def _terms(text: str) -> Column:
+    """The lower-cased runs of letters, so that a word counts also where it touches punctuation."""
+    return matches(F.lower(text), r"[\p{L}\p{M}]+")
+
+
 def _common_words(docs: DataFrame, count: int) -> DataFrame:
     """`lang`, its `vocabulary` of the words in most documents, joined by commas, and the bytes of the `longest`."""
-    terms = F.array_distinct(matches(F.lower("text"), r"[\p{L}\p{M}]+"))
+    terms = F.array_distinct(_terms("text"))
     holders = docs.dropna(subset="lang").select("lang", F.explode(terms).alias("word"))
     commonest = top_per_group(holders.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count)
     return commonest.groupBy("lang").agg(
@@ -109,10 +114,11 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         size=F.length("text"),
         # The first pattern is several times faster, and leaves the second little to do.
         rarer=F.regexp_replace(F.regexp_replace("text", f"[{ascii_lowercase} ]+", ""), f"{SPACE}|{_SMALL_LETTER}", ""),
+        terms=_terms("text"),
     )
     coded = with_computed(
         split,
-        coded="transform(words, word -> if(octet_length(word) <= longest, find_in_set(lower(word), vocabulary), 0))",
+        coded="transform(terms, term -> if(octet_length(term) <= longest, find_in_set(term, vocabulary), 0))",
     )
     counted = with_computed(
         coded,
@@ -123,7 +129,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         codes="array_remove(coded, 0)",
     ).withColumn("others", F.expr(f"length(rarer) - {' - '.join(_RARER_CLASSES)}"))
     each_word = (f"size(codes) - size(array_remove(codes, {code + 1}))" for code in range(rules.common_words))
-    common = f"array({', '.join(each_word)}, n_words - size(codes))"
+    common = f"array({', '.join(each_word)}, size(coded) - size(codes))"
     return counted.selectExpr(
         "doc_id",
         "lang",
@@ -132,7 +138,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         f"n_words < {rules.least_words:d} OR 100 * n_repeat_words > {rules.most_repeat_percent:d} * n_words "
         "AS base_failed",
         f"if(size >= {rules.guard_characters:d}, array({', '.join(_PROSE)}), NULL) AS characters",
-        f"if(n_words >= {rules.guard_words:d} AND vocabulary IS NOT NULL, {common}, NULL) AS common",
+        f"if(size(coded) >= {rules.guard_words:d} AND vocabulary IS NOT NULL, {common}, NULL) AS common",
     )
 
 

@@ -79,7 +79,7 @@ def test_prose_stays_and_junk_goes_even_where_it_is_a_third_of_the_language(verd
 
 def test_the_word_distance_is_the_jensen_shannon_distance_from_the_median_shares(verdicts, corpus):
     def shares(text):
-        counts = Counter(word if word in OTHER_COMMON_WORDS else None for word in words(text.lower()))
+        counts = Counter(word if word in OTHER_COMMON_WORDS else None for word in re.findall(r"\w+", text.lower()))
         return [counts[word] / counts.total() for word in (*OTHER_COMMON_WORDS, None)]
 
     def entropy(histogram):
@@ -94,6 +94,15 @@ def test_the_word_distance_is_the_jensen_shannon_distance_from_the_median_shares
         assert row.word_distance == pytest.approx(expected, abs=1e-3)
 
 
+def test_common_words_count_also_where_they_touch_punctuation(spark):
+    random = Random(2)
+    texts = [prose(random, 200).replace(".", "") for _ in range(12)]
+    variants = [texts[0].replace(" ", gap) for gap in (", ", ". ", "'")]
+    judged = judge_quality(documents(spark, enumerate(texts + variants)))
+    distances = dict(judged.select("doc_id", "word_distance").collect())
+    assert [distances[key] for key in (12, 13, 14)] == pytest.approx([distances[0]] * 3)
+
+
 def test_guards_spare_short_texts_and_unknown_languages_the_comparison(verdicts, corpus):
     languages = {key: lang for key, _, lang, _ in corpus}
     assert all(
