@@ -112,6 +112,17 @@ def test_communities_are_found_despite_a_channel_that_everyone_follows(spark, tm
     assert not any(row.converged for row in channel_communities(spark, data_dir, max_iterations=1).collect())
 
 
+@pytest.mark.parametrize("rivals", [4, 10])
+def test_a_label_wins_that_is_weak_with_each_member_but_strongest_in_sum(spark, monkeypatch, rivals):
+    monkeypatch.setattr(graphs, "_MOVING_TENTHS", 10)
+    monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 2)
+    pairs = [(100 * member + rival, member) for member in (1, 2, 3) for rival in range(rivals)]
+    pairs += [(shared, member) for shared in (1, 2) for member in (1, 2, 3)]
+    labels, converged = graphs.propagate_labels(frame(spark, "set_id bigint, member bigint", pairs), 1)
+    lowest_other = {key: 100 * member + (key % 100 == 0) for key, member in pairs}
+    assert dict(labels.collect()) == lowest_other | {1: 2, 2: 1} and not converged
+
+
 def test_bots_that_follow_every_channel_cause_no_pairs_of_channels(spark):
     # Pairing the channels of one bot would take five billion rows.
     session = spark.newSession()
