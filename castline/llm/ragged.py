@@ -90,12 +90,16 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(texts: pa.Array, size: int) -> list[slice]:
+    """Consecutive ranges of non-null texts, each of about `size` bytes or of one text."""
+    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
+    return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their non-null column `text`, which bounds a task's memory."""
-    for batch in batches:
-        slice_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
-        starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
-        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], size or SLICE_BYTES))
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
