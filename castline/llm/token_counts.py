@@ -35,13 +35,20 @@ _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PROBE = "It's a  Test, naïve É.g. 12345 \n\n x\t!? 漢字  "
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+
+
 class BytePairEncoder:
     """The ids that the `tokenizers` library gives for a byte-level BPE file, with nothing added and nothing cut.
 
-    The file is read where the encoder is made; executors get its tables with their tasks.
+    The file is read where the encoder is made; executors get its tables with their tasks. Without `special_tokens`,
+    a string such as `<|endoftext|>` is ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -51,7 +58,7 @@ class BytePairEncoder:
             raise ValueError(f"{path} is no byte-level BPE tokenizer.")
         vocabulary = model["vocab"]
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"] if special_tokens}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -59,8 +66,7 @@ class BytePairEncoder:
         self._pairs = pd.Index([vocabulary[left] * self._size + vocabulary[right] for left, right in model["merges"]])
         self._merged = np.array([vocabulary[left + right] for left, right in model["merges"]], np.int32)
 
-        hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        alphabet = [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        alphabet = byte_letters()
         self._letter_ids = {letter: vocabulary[letter] for letter in alphabet}
         self._byte_ids = np.array(list(self._letter_ids.values()), np.int32)
         self._as_last = np.arange(self._size, dtype=np.int32)
