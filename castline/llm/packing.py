@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from castline.llm.expressions import valid_texts
 from castline.llm.ragged import Ragged, text_slices
 from castline.llm.token_counts import BytePairEncoder
-from castline.operators.ordering import number_rows
-from castline.sources.scratch import Workspace
+from castline.operators.ordering import Running, number_rows, with_running
+from castline.sources.scratch import Workspace, materialize
 
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
@@ -215,6 +215,24 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_documents(docs: DataFrame, encoder: BytePairEncoder, capacity: int, end_id: int) -> DataFrame:
+    """The `token_pieces` of all rows with their places by `pack_pieces`, which needs nothing else to be trained on.
+
+    `repeat` numbers the rows that share a `doc_id`, or have none, from 0 and longest first. So `doc_id`, `repeat` and
+    `piece` tell all pieces apart. The places are planned without the token ids, which are shuffled only once.
+    """
+    # The pieces of a text follow each other, so the number of its first piece stands for the row.
+    pieces = token_pieces(docs, encoder, capacity, end_id)
+    pieces = materialize(pieces.selectExpr("*", "monotonically_increasing_id() - piece AS row", "xxhash64(ids) AS tie"))
+    rows = pieces.groupBy("row", "doc_id").agg(F.expr("-sum(length) AS rank"), F.expr("bit_xor(tie) AS tie"))
+    numbered = with_running(rows, ["doc_id"], ["rank", "tie", "row"], repeat=Running("sum", "1", "before"))
+    names = materialize(numbered.selectExpr("row", "struct(doc_id, repeat) AS name"))
+    places = pack_pieces(pieces.join(names, "row").select("name", "piece", "length"), capacity)
+    return pieces.join(places.join(names, "name").drop("length"), ["row", "piece"]).select(
+        "doc_id", "name.repeat", "piece", "start", "length", "ids", "sequence_id", "offset"
+    )
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Turn packed `token_pieces` into what a trainer reads: `sequence_id`, `ids`, `doc_ids` and their `offsets`."""
     parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
