@@ -11,14 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.llm.alignment import count_pairs, score_alignments
+from castline.llm.exact_duplicates import exact_duplicate_groups, without_spaces
 from castline.llm.fuzzy_lines import dedup_lines
 from castline.llm.mixing import Recipe, mix_sources, words_taken
 from castline.llm.near_duplicates import near_duplicate_groups
 from castline.llm.neighbours import VectorIndex
-from castline.llm.packing import pack_pieces, token_pieces
+from castline.llm.packing import pack_documents, pack_pieces, token_pieces
 from castline.llm.personal_data import DISCOVERED, SEED_SHAPES, find_personal_data
 from castline.llm.quality import judge_quality
 from castline.llm.token_counts import BytePairEncoder, count_tokens
+from castline.llm.token_links import TokenizerPair
 from castline.llm.toxicity import fit_toxicity, score_toxicity
 from castline.llm.url_filter import Rule, judge_urls
 
@@ -31,6 +34,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2_048
 END_ID = 0
 
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 # One document in this many is never learned from, and one vector in this many is a query.
 HELD_OUT_EVERY = 5
 QUERY_EVERY = 20
@@ -49,8 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_path(file_name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+
+
 def _encoder(file_name: str) -> BytePairEncoder:
-    return BytePairEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file_name))
+    return BytePairEncoder(_tokenizer_path(file_name))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +113,18 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The place of every piece of `docs` in the training sequences, with a checksum in place of its ids."""
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in as few training sequences as can be found, and its checksum."""
+    docs = read_table(spark, data_dir, "documents")
     pieces = token_pieces(docs, _encoder(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in as few training sequences as can be found."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The columns of `sequence_packing` for any `docs`, and then each piece's `repeat` and token `ids`."""
+    return pack_documents(docs, _encoder(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "repeat", "ids"
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +136,18 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the longest rule that fits its url or else by the links of its host."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, the one that stays, and their digest."""
+    docs = read_table(spark, data_dir, "documents")
+    stamped = docs.select("doc_id", "text", F.sha2(without_spaces(F.col("text")), 256).alias("text_sha256"))
+    return exact_duplicate_groups(stamped).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual those links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizers = TokenizerPair(*map(_tokenizer_path, ALIGNED_TOKENIZERS))
+    aligned = score_alignments(docs, tokenizers, count_pairs(docs, tokenizers))
+    return aligned.selectExpr("* EXCEPT (groups)", "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")
