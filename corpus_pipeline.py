@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns of `documents`; the
-last returns the place of every piece in the sequences. Nulls, repeated rows and empty tables get the results that the
-operators' docstrings state.
+Each stage takes the documents that the one before it kept. All but the last return the columns that they were given,
+whatever their names; the last returns the token ids of every piece with its place in the sequences. In every stage a
+text of any length counts in full, and no rows give no rows.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
 """
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from castline.llm.fuzzy_lines import without_repeated_lines
 from castline.llm.mixing import mix_sources, mixed_documents
 from castline.llm.near_duplicates import drop_near_duplicates
+from castline.llm.packing import assemble_sequences
 from castline.llm.quality import keep_good_documents
-from castline.llm.queries import RECIPE, packed_pieces, read_table
+from castline.llm.queries import RECIPE, read_table, training_pieces
 from castline.session import get_session
 from castline.sources.scratch import materialize, release
 
@@ -28,28 +29,47 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them all without a text."""
+    """Drop the documents that the quality rules reject.
+
+    A null or empty text goes, as too short. A null id or source plays no part, and a null language is judged only by
+    its characters. Each row is judged alone, so repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each group of like lines. A document goes if that leaves it no word."""
+    """Keep one line of each group of like lines. A document goes if it loses lines and is left without a word.
+
+    The line stays in the document with the smallest id, where rows without one come last. Repeated rows count as one
+    document and all get its text. A null or empty text passes as it is.
+    """
     return _recounted(without_repeated_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A null or empty text is like no other and stays. Rows that share an id, or have none, stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents, so that each source has its target number of words."""
+    """Repeat, cut or leave out documents, so that each source has its target number of words.
+
+    Null is a source like any other. A null or empty text is never taken. Repeated rows and rows without an id are
+    documents of their own. The order comes from a hash of each row, so reruns agree.
+    """
     return _recounted(mixed_documents(docs, mix_sources(docs, RECIPE)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences, once for each time that the mix holds it."""
-    return packed_pieces(docs)
+    """Encode every document and place its pieces in sequences, once for each time that the mix holds it.
+
+    `repeat` tells apart the rows that share an id or have none. A null or empty text is one piece with just the end id,
+    and a long one is cut into several. Pieces of equal length are placed by a hash, so reruns agree.
+    """
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -70,9 +90,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write(pieces: DataFrame, output: str) -> None:
+    """Store what `run` returned as `pieces`, which trace every token to its document, and as whole `sequences`."""
+    pieces.write.parquet(f"{output}/pieces")
+    assemble_sequences(pieces).write.parquet(f"{output}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the Parquet tables `pieces` and `sequences`")
     options = parser.parse_args()
-    run(get_session("castline corpus pipeline"), options.data_dir).write.parquet(options.output)
+    write(run(get_session("castline corpus pipeline"), options.data_dir), options.output)
