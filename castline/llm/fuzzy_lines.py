@@ -1,59 +1,84 @@
 """Removal of lines that repeat across a corpus, exactly or nearly, in Spark's own functions alone.
 
 1. A line is normalised to its lower-cased words, without punctuation. Equal lines are handled once, by a 64-bit hash.
-2. Each distinct line is cut into segments of a few words. If k edits turn it into a line that is no longer, that line
-   holds one of any k + 1 segments unchanged, by the pigeonhole principle (Li, Deng, Wang and Feng, "Pass-Join", 2011).
-   So each of the k + 1 rarest segments is a bucket, for all lines that hold its words in a row.
-3. A common passage would put many unlike lines into one bucket. These meet under their k + 1 rarest words instead, of
-   which two like lines always share one.
-4. Lines that share a bucket are linked if few word edits turn one into the other. No step loses such a pair.
+2. Each distinct line gets SimHash fingerprints with more blocks than its allowed edits can change, so two like lines
+   agree in a whole block. Lines are joined on the blocks that have a quorum; see `simhash`.
+3. Lines that are short, or mostly repeat themselves, have too few features to fill such blocks. They are also joined on
+   their runs of a few words, one of which every like line holds unchanged.
+4. Lines that share a key are linked if few word edits turn one into the other. That is the only rule for a link.
 5. Of each connected group only the first occurrence stays.
+
+A link is missed only if none of the blocks that two lines agree in has a quorum. That happens to a few in a
+hundred pairs that have all their allowed edits, and hardly ever to those that have half of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_lowercase
+from functools import partial
+from string import ascii_lowercase, digits
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castline.llm import simhash
 from castline.llm.expressions import WORD, with_computed
 from castline.llm.grouping import linked_groups
-from castline.operators.combining import union_all
-from castline.operators.skew import Lanes, Totals, broadcast_if_small, join_in_lanes
-from castline.sources.scratch import Workspace, materialize, materialize_measured, release
+from castline.operators.skew import LANES_PER_TASK, Lanes, Totals, broadcast_if_small
+from castline.session import shuffle_partitions
+from castline.sources.scratch import Workspace, materialize
 
-_SEGMENT_WORDS = 4
+_WORDS = "split(line, ' ')"
 
-# There is a run of words for every word of the corpus. They are counted in parts, one on disk at a time.
-_PARTS = 3
+_LONGEST_RUN = 4
 
-# The lines of a segment that occurs more often than this meet under their rarest words.
-_CROWD = 512
+# A key is hot if it is seen this often in the keys of one line in so many. That decides only which task handles it.
+_HOT_SIGHTINGS, _SCOUT_EVERY = 4, 128
 
 # Every word of a line sets one bit in one of these 64-bit columns.
 _MASKS = [f"mask_{number}" for number in range(4)]
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters counts as a word.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+
 # Words, and then whatever is no letter or digit. The listed characters are a fast way through the bulk of a text.
-_WORDS_AND_GAP = rf"([{ascii_lowercase} ]*+[\p{{L}}\p{{M}}\p{{N}}]*+)[^\p{{L}}\p{{M}}\p{{N}}]*+"
+_PLAIN = f"[ {ascii_lowercase}{digits}ßàáâãäåæçèéêëìíîïñòóôõöøùúûü]"
+_SPACED = f"[{_LETTERS}&&[^{_UNSPACED}]]"
+_WORDS_AND_GAP = f"({_PLAIN}+{_SPACED}*|{_SPACED}+|[{_LETTERS}]?)[^{_LETTERS}]*"
 
 
 @dataclass(frozen=True)
 class LineLikeness:
-    """When two lines count as the same."""
+    """When two lines count as the same, and how thoroughly they are sought."""
 
     least_percent: int = 80
     """The edit similarity: the share of the longer line's words that needs no insertion, deletion or replacement."""
 
+    least_votes: int = 96
+    """How many votes a line casts in all its SimHash tables. More votes find more of the pairs near the threshold."""
+
+    exact_words: int = 19
+    """No link between lines of up to this many words is missed. Each of their words costs a key."""
+
+    def __post_init__(self) -> None:
+        if not 50 <= self.least_percent <= 100:
+            raise ValueError("least_percent must be from 50 to 100.")
+
     def most_edits(self, size: str) -> str:
         """SQL for the edits that are allowed where the longer line has `size` words."""
-        return f"({size} * {100 - self.least_percent:d} DIV 100)"
+        return f"({size} * {100 - self.least_percent:d}L DIV 100)"
+
+    def longest_like(self, size: str) -> str:
+        """SQL for the most words in a line that is like one of `size` words."""
+        return f"({size} * 100L DIV {self.least_percent:d})"
 
-    def segment_words(self, size: str) -> str:
-        """SQL for a width that gives a line of `size` words more segments than edits, or 0 if it is allowed none."""
-        edits = self.most_edits(size)
-        return f"int(if({edits} = 0, 0, least({size} DIV ({edits} + 1), {_SEGMENT_WORDS})))"
+    @property
+    def run_words(self) -> int:
+        """A line that is closed to a ring keeps a run of this many words, wherever its allowed edits fall."""
+        return min(self.least_percent // max(100 - self.least_percent, 1), _LONGEST_RUN)
 
     def plausible(self) -> Column:
         """Whether the lines `one` and `other` may have enough words in common. All like lines pass.
@@ -73,158 +98,140 @@ def _document() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """`document`, `number`, the normalised `line` and its hash `item`, for every line that has a word."""
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each normalised `line` that has a word, its hash `item`, its number of `copies` and where it stands `first`."""
     lines = with_computed(docs.select("doc_id", "text"), document=_document()).select(
         "document", F.posexplode(F.split("text", "\n")).alias("number", "raw")
     )
-    spaced = with_computed(lines, spaced=F.trim(F.regexp_replace(F.lower("raw"), _WORDS_AND_GAP, "$1 ")))
+    unpunctuated = F.expr("replace(replace(lower(raw), '. ', ' '), ', ', ' ')")
+    spaced = with_computed(lines, spaced=F.trim(F.regexp_replace(unpunctuated, _WORDS_AND_GAP, "$1 ")))
     single_spaced = "if(contains(spaced, '  '), regexp_replace(spaced, ' +', ' '), spaced)"
-    normalised = with_computed(spaced.filter("spaced <> ''"), line=single_spaced)
-    return normalised.select("document", "number", "line", F.xxhash64("line").alias("item"))
-
+    return (
+        with_computed(spaced.filter("spaced <> ''"), line=single_spaced)
+        .groupBy(F.xxhash64("line").alias("item"))
+        .agg(*map(F.expr, ("first(line) AS line", "count(*) AS copies", "min(struct(document, number)) AS first")))
+    )
 
-def _distinct_lines(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each `item` and `line`, its `weight` in occurrences, `size` in words and the `widths` of segments to seek."""
-    distinct = occurrences.groupBy("item").agg(F.expr("count(*) AS weight"), F.expr("first(line) AS line"))
-    sized = with_computed(distinct, size="bigint(size(split(line, ' ')))")
-    like_sizes = f"sequence(size, 100 * size DIV {likeness.least_percent:d})"
-    widths = f"transform({like_sizes}, longer -> {likeness.segment_words('longer')})"
-    return sized.withColumn("widths", F.expr(f"array_remove(array_distinct({widths}), 0)"))
 
+def line_keys(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """`item` and `bucket` for the keys of each normalised `line`.
 
-def _sketches(lines: DataFrame) -> DataFrame:
-    """The `item`, `weight`, `size` and masks of each line."""
-    key = ["item", "weight", "size"]
-    words = lines.selectExpr(*key, "explode(split(line, ' ')) AS word")
-    bits = with_computed(words, bit=f"int(pmod(xxhash64(word), {64 * len(_MASKS)}))")
-    masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
-    return bits.groupBy(key).agg(*map(F.expr, masks))
-
-
-def _runs(lines: DataFrame, likeness: LineLikeness, part: int) -> DataFrame:
-    """`item`, `size`, `start`, the hash `bucket` and `is_segment` for one part of the segment-wide runs of words."""
-    split = with_computed(lines, words="split(line, ' ')", own_width=likeness.segment_words("size"))
-    starts = split.withColumn("width", F.explode("widths")).selectExpr("*", "posexplode(words) AS (start, word)")
-    return starts.filter(f"start + width <= size AND pmod(hash(word), {_PARTS}) = {part}").selectExpr(
-        "item",
-        "size",
-        "start",
-        "xxhash64(slice(words, start + 1, width)) AS bucket",
-        "width = own_width AND start % width = 0 AS is_segment",
+    A line has fingerprints for its own radius and for that of the longest line that it may be like.
+    """
+    size, longest, width = "size(codes)", likeness.longest_like("size(codes)"), likeness.run_words
+    fewest_bits, most_bits = (simhash.block_bits(likeness.most_edits(words)) for words in (size, longest))
+    run = ", ".join(f"codes[(start + {step}) % {size}]" for step in range(width))
+    needs_runs = f"{size} >= {width} AND 2 * size(ballots) - {size} <= {likeness.exact_words:d}"
+    coded = lines.selectExpr("item", f"{simhash.word_codes(_WORDS)} AS codes")
+    return simhash.block_keys(
+        coded.selectExpr("*", f"{simhash.ballots('codes')} AS ballots").selectExpr(
+            "item",
+            "ballots",
+            f"sequence({fewest_bits}, {most_bits}) AS layouts",
+            f"if({longest} > {likeness.exact_words:d}, greatest({likeness.least_votes:d}, size(ballots)), 0) AS votes",
+            f"array_distinct(if({needs_runs}, transform(codes, (_, start) -> xxhash64({run})), array())) AS other_keys",
+        )
     )
 
 
-def _shared_runs(runs: DataFrame) -> DataFrame:
-    """A written table of the runs that are a segment somewhere and have several `members`, or occurrences."""
-    shared = Totals.of(runs, "bucket", "members", "members > 1 AND segments > 0", segments="count_if(is_segment)")
-    found = materialize(shared.attach(runs).drop("segments"))
-    release(shared.table)
-    return found
+def _buckets(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each `item` that shares a key with another, and its `buckets`. The keys are shuffled once and never stored.
 
+    Like lines share many keys, so a bucket is named after its members, which makes such buckets one. The members of a
+    hot key are not brought together, and keep its name.
+    """
+    spark = lines.sparkSession
+    sighted = line_keys(lines.filter(f"item % {_SCOUT_EVERY} = 0"), likeness).groupBy("bucket").count()
+    hottest = sighted.filter(f"count >= {_HOT_SIGHTINGS}").orderBy(F.desc("count"))
+    hot = pa.array([row.bucket for row in hottest.take(LANES_PER_TASK * shuffle_partitions(spark))], pa.int64())
+    return (
+        line_keys(lines, likeness)
+        .join(F.broadcast(spark.createDataFrame(pa.table({"hot": hot}))), F.expr("bucket = hot"), "left")
+        .selectExpr("item", "hot", "if(hot IS NULL, bucket, item) AS meeting")
+        .selectExpr("item", "coalesce(hot, bit_xor(item) OVER (PARTITION BY meeting)) AS bucket")
+        .filter("bucket <> item")
+        .groupBy("item")
+        .agg(F.expr("collect_set(bucket) AS buckets"))
+    )
 
-def _lines_of(items: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
-    listed, count = work.counted(items.select("item").distinct())
-    return lines.join(broadcast_if_small(listed, count), "item", "left_semi")
 
+def _listed(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """The lines of `items` with their `size` in words and their masks."""
+    wanted = lines.join(items, "item", "left_semi")
+    words = wanted.selectExpr("item", f"explode({_WORDS}) AS word")
+    bits = with_computed(words, bit=f"int(pmod(xxhash64(word), {64 * len(_MASKS)}))")
+    masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
+    return wanted.join(bits.groupBy("item").agg(F.expr("count(*) AS size"), *map(F.expr, masks)), "item")
 
-def _rarest_words(lines: DataFrame, likeness: LineLikeness, work: Workspace) -> DataFrame:
-    """`bucket` and `item` for one word more than a line can lose. Like lines both list their rarest shared word."""
-    words = lines.selectExpr("item", "size", "explode(array_distinct(split(line, ' '))) AS word")
-    words = words.selectExpr("item", "size", "xxhash64(word) AS bucket")
-    holders = Totals.of(words, "bucket", "members")
-    work.adopt(holders.table)
-    rank = F.expr("row_number() OVER (PARTITION BY item ORDER BY members, bucket)")
-    ranked = holders.attach(words).withColumn("rank", rank)
-    return ranked.filter(f"members > 1 AND rank <= {likeness.most_edits('size')} + 1").select("bucket", "item")
 
+def _common_words(sign: str, most: str) -> str:
+    """SQL for how many words, up to `most`, the lines `one` and `other` share at their start (+) or end (-)."""
+    ends = (f"substring_index({side}.line, ' ', int({sign}(found + step)))" for side in ("one", "other"))
+    steps = f"transform(sequence(length(bin({most})) - 1, 0), bit -> shiftleft(1L, bit))"
+    halving = f"(found, step) -> if(found + step <= {most} AND {' = '.join(ends)}, found + step, found)"
+    return f"aggregate({steps}, 0L, {halving})"
 
-def _postings(lines: DataFrame, sketches: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """A written table of sketches by `bucket`, in which every two like lines share a bucket."""
-    with Workspace() as work:
-        runs = union_all([work.adopt(_shared_runs(_runs(lines, likeness, part))) for part in range(_PARTS)])
-        # A line needs one segment more than it is allowed edits, and can spare its commonest ones beyond that.
-        spare = f"size DIV {likeness.segment_words('size')} - {likeness.most_edits('size')} - 1"
-        rank = F.expr("row_number() OVER (PARTITION BY item ORDER BY members DESC, bucket)")
-        segments = work.table(runs.filter("is_segment").withColumn("rank", rank).filter(f"rank > {spare}"))
-        one, other = (side.filter(f"members <= {_CROWD}") for side in (segments, runs))
-        # It takes an edit for each word by which the lines differ in length before the segment, and after it.
-        shifts = "abs(one.start - other.start) + abs(one.size - one.start - other.size + other.start)"
-        by_segment = (
-            one.alias("one")
-            .join(other.alias("other"), "bucket")
-            .filter("one.item <> other.item AND one.size >= other.size")
-            .filter(f"{shifts} <= {likeness.most_edits('one.size')}")
-            .selectExpr("bucket", "explode(array(one.item, other.item)) AS item")
-        )
-        crowds = segments.filter(f"members > {_CROWD}").select("bucket").distinct()
-        crowded = join_in_lanes(runs.filter(f"members > {_CROWD}"), crowds, "bucket", "left_semi")
-        by_word = _rarest_words(_lines_of(crowded, lines, work), likeness, work)
-        return materialize(by_segment.union(by_word).distinct().join(sketches, "item"))
+
+def _spelling(side: str) -> str:
+    """SQL for the words between `head` and `tail`, each as one of a million characters, for `levenshtein` to edit."""
+    words = f"slice(split({side}.line, ' '), int(head + 1), int({side}.size - head - tail))"
+    symbols = f"transform({words}, word -> concat('000', hex(65536 + pmod(xxhash64(word), 983040))))"
+    return f"decode(unhex(array_join({symbols}, '')), 'UTF-32')"
 
 
-def _with_ends(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs with the rows of their `source` and `target` as `one` and `other`."""
+def _confirmed(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The pairs of `source` and `target` that are few enough edits apart."""
     one, other = (
-        items.selectExpr(f"item AS {end}", f"struct(*) AS {name}")
-        for end, name in (("source", "one"), ("target", "other"))
+        lines.selectExpr(f"item AS {end}", f"struct(line, size, {', '.join(_MASKS)}) AS {side}")
+        for end, side in (("source", "one"), ("target", "other"))
     )
-    return Lanes.of(pairs, "source").join(pairs.join(other, "target"), one)
+    ends = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one).filter(likeness.plausible())
+    # The distance takes quadratic time, and equal words at either end add nothing to it.
+    trimmed = with_computed(ends, head=_common_words("+", "least(one.size, other.size)"))
+    trimmed = with_computed(trimmed, tail=_common_words("-", "least(one.size, other.size) - head"))
+    most_edits = likeness.most_edits("greatest(one.size, other.size)")
+    is_close = f"levenshtein({_spelling('one')}, {_spelling('other')}, int({most_edits})) >= 0"
+    return trimmed.filter(is_close).select("source", "target")
 
 
-def _confirmed(
-    pairs: DataFrame, lines: DataFrame, sketches: DataFrame, likeness: LineLikeness, work: Workspace
-) -> DataFrame:
-    pairs = work.table(_with_ends(pairs, sketches).filter(likeness.plausible()).select("source", "target"))
-    # Spelling each word as one of a million characters makes `levenshtein` count edits of words.
-    symbols = "transform(split(line, ' '), word -> lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0'))"
-    spelt = _lines_of(pairs.selectExpr("explode(array(source, target)) AS item"), lines, work).selectExpr(
-        "item", "size", f"decode(unhex(array_join({symbols}, '')), 'UTF-32') AS spelling"
+def _later_variants(lines: DataFrame, likeness: LineLikeness, work: Workspace) -> DataFrame:
+    """Where each distinct line stands `first`, for those whose group has an earlier line."""
+    buckets, count = work.counted(_buckets(lines, likeness))
+    listed = work.table(_listed(lines, broadcast_if_small(buckets.select("item"), count)))
+    # Of lines that share a passage, the commonest and then the shortest is likeliest to be like the others.
+    postings = listed.join(buckets, "item").selectExpr(
+        "explode(buckets) AS bucket", "item", "copies + 1 / size AS weight", "size", *_MASKS
     )
-    most_edits = likeness.most_edits("greatest(one.size, other.size)")
-    is_close = f"levenshtein(one.spelling, other.spelling, int({most_edits})) >= 0"
-    return _with_ends(pairs, work.table(spelt)).filter(is_close).select("source", "target")
+    confirm = partial(_confirmed, lines=listed, likeness=likeness)
+    groups = work.adopt(linked_groups(work.table(postings), likeness.plausible(), confirm))
+    linked = work.table(listed.join(groups.toDF("item", "root"), "item").select("root", "first"))
+    earliest = Totals.of(linked, "root", "members", earliest="min(first)")
+    work.adopt(earliest.table)
+    return earliest.attach(linked).filter("first <> earliest")
 
 
-def _line_groups(occurrences: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """A written table of `item` and `root` for the lines that occur more than once or are linked to another."""
+def _staying_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """A written table of the numbers of the lines with words that are `staying`, by a hash of their `document`."""
     with Workspace() as work:
-        lines = work.table(_distinct_lines(occurrences, likeness))
-        sketches = work.table(_sketches(lines))
-        postings = work.adopt(_postings(lines, sketches, likeness))
-        groups = work.adopt(
-            linked_groups(
-                postings, likeness.plausible(), lambda pairs: _confirmed(pairs, lines, sketches, likeness, work)
-            )
-        )
-        repeated = sketches.filter("weight > 1").select("item").join(groups.toDF("item", "root"), "item", "full")
-        return materialize(repeated.selectExpr("item", "coalesce(root, item) AS root"))
+        lines = work.table(_distinct_lines(docs))
+        place = ["xxhash64(first.document) AS document", "first.number"]
+        later = _later_variants(lines, likeness, work).selectExpr(*place, "first.number AS later")
+        staying = F.expr("array_except(collect_list(number), collect_list(later)) AS staying")
+        return materialize(later.union(lines.selectExpr(*place, "NULL")).groupBy("document").agg(staying))
 
 
 def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each input row as `doc`, with its new `text` and the numbers of its `removed_lines`."""
-    with Workspace() as work:
-        # The lines are normalised twice, which spares the disk a second copy of the texts.
-        groups = work.adopt(_line_groups(_occurrences(docs), likeness))
-        occurrences = work.table(_occurrences(docs).drop("line"))
-        repeated = work.table(join_in_lanes(occurrences, groups, "item").drop("item"))
-        firsts = Totals.of(repeated, "root", "members", first="min(struct(document, number))")
-        work.adopt(firsts.table)
-        later = firsts.attach(repeated).filter("struct(document, number) <> first")
-        removals, measured = materialize_measured(
-            later.groupBy("document").agg(F.expr("sort_array(collect_set(number)) AS removed_lines")),
-            documents="count(*)",
-            mean_lines="coalesce(ceil(avg(size(removed_lines))), 0)",
-        )
-    removals = broadcast_if_small(removals, measured["documents"], row_bytes=120 + 4 * measured["mean_lines"])
-    joined = docs.select(_document().alias("document"), F.struct("*").alias("doc")).join(removals, "document", "left")
-    split = with_computed(joined, lines=F.when(F.isnotnull("removed_lines"), F.split("doc.text", "\n")))
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
-    return split.select(
-        "doc",
-        F.coalesce(F.array_join(F.expr(staying), "\n"), "doc.text").alias("text"),
-        F.expr("coalesce(removed_lines, array()) AS removed_lines"),
-    )
+    """The other columns of each input row as `doc`, its new `text` and the numbers of its `removed_lines`."""
+    doc = F.struct("*").withField("text", F.lit("")).alias("doc")
+    keyed = docs.select(F.xxhash64(_document()).alias("document"), doc, "text")
+    joined = keyed.join(_staying_lines(docs, likeness), "document", "left")
+    split = with_computed(joined, lines=F.split(F.coalesce("text", F.lit("")), "\n"))
+    numbers = "sequence(0, size(lines) - 1)"
+    others = F.expr(f"array_except({numbers}, coalesce(staying, array()))")
+    judged = with_computed(split, removed_lines=F.filter(others, lambda at: F.col("lines")[at].rlike(f"[{_LETTERS}]")))
+    rest = F.expr(f"transform(array_except({numbers}, removed_lines), number -> lines[number])")
+    text = F.when(F.size("removed_lines") > 0, F.array_join(rest, "\n")).otherwise(F.col("text"))
+    return judged.select("doc", text.alias("text"), "removed_lines")
 
 
 def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -232,8 +239,9 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
     Of each group of like lines, the first in the document with the smallest `doc_id` stays. Rows without an id come
     last, and texts that share an id are ordered by a hash. A row that repeats with the same id and text is one document
-    and gets its result each time. Lines without a letter or digit always stay. A null text stays null, and a text that
-    loses every line becomes empty. Lines of any length count in full, and no rows give no rows.
+    and gets its result each time. Lines without a letter or digit always stay. In scripts without spaces, such as Han,
+    each character is a word. A null text stays null, and a text that loses every line becomes empty. Lines of any
+    length count in full, and no rows give no rows.
     """
     return _cleaned(docs, likeness).select("doc.doc_id", "text", "removed_lines")
 
