@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from castline.model import TABLES, Field, Table
 from castline.operators.combining import union_all
 from castline.operators.skew import Lanes
+from castline.session import concurrently
 from castline.sources.scratch import materialize
 
 
@@ -33,9 +34,10 @@ def _blocking_rows(rows: DataFrame, links: list[Field], reached: Mapping[str, Da
     if len(links) == 1:
         counted = rows.groupBy(links[0].name).agg(F.expr("count(*) AS blocking_rows"))
         return counted.join(reached[links[0].parent], links[0].name).select("request", "blocking_rows")
-    # Grouping by several links would hardly shrink the rows, so they are joined as they are.
-    for link in links:
-        rows = rows.join(reached[link.parent].withColumnRenamed("request", f"by_{link.name}"), link.name, "left")
+    # Grouping by several links would hardly shrink the rows, so they are joined as they are, hot parents in lanes.
+    hot_parents = concurrently(rows.sparkSession, lambda link: Lanes.of(rows, link.name), links)
+    for link, lanes in zip(links, hot_parents, strict=True):
+        rows = lanes.join(rows, reached[link.parent].withColumnRenamed("request", f"by_{link.name}"), "left")
     requests = ", ".join(f"by_{link.name}" for link in links)
     return rows.selectExpr(f"explode(array_distinct(array({requests}))) AS request", "1L AS blocking_rows").dropna()
 
@@ -55,7 +57,8 @@ def delete_where_allowed(tables: Mapping[str, DataFrame], table: Table, keys: Da
             owned = (tables[child.name].join(reached[link.parent], link.name) for link in cascading)
             reached[child.name] = materialize(union_all(rows.select("request", *child.key) for rows in owned))
         if restricting := [link for link in links if not link.cascade]:
-            counted = _blocking_rows(tables[child.name], restricting, reached)
+            referring = tables[child.name].select(sorted({*child.key, *(link.name for link in restricting)}))
+            counted = _blocking_rows(referring, restricting, reached)
             blocking.append(counted.withColumn("table_name", F.lit(child.name)))
 
     blockers = materialize(

@@ -1,6 +1,7 @@
 """Helpers to write small tables, read rows back and compare results."""
 
 import os
+import uuid
 from collections import Counter, namedtuple
 from contextlib import contextmanager
 from datetime import datetime
@@ -133,3 +134,35 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def without_adaptive_execution(spark):
+    """A session in which nothing but a job's own plan spreads a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@contextmanager
+def recorded_jobs(spark):
+    """A list that holds, after the block, the ids of the Spark jobs that it ran."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def largest_shuffle_read(spark, jobs):
+    """The most rows that any task of these jobs read from a shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    top = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    top[0] = 1.0
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    summaries = (context.statusStore().taskSummary(stage, 0, top) for stage in stages)
+    return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
