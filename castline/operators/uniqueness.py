@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from castline.functions.text import sql_string
 from castline.operators.combining import touched_by, union_all
 from castline.operators.graphs import component_roots
+from castline.operators.ordering import ROW_NUMBER, with_running
+from castline.operators.ranking import top_per_group
 from castline.operators.skew import Lanes, Totals
+from castline.session import concurrently
 from castline.sources.scratch import Workspace, materialize, materialize_counted, release
 
 # How many attempts may shorten the tag of a replacement in order to keep a very long ending.
 _ATTEMPTS_WITH_SHORT_TAG = 3
 
+# The most requests of one tangle that a task serves in one pass.
+_TANGLE_ROWS = 500_000
+
 
 def _with_proposals(
     pending: DataFrame, key: str, attempt: int, max_length: int, separator: str, ending_from: str | None
@@ -57,98 +63,104 @@ def make_unique(
     asked = rows.selectExpr(key, f"{column} AS _value").dropna(subset="_value")
     stored = (rows.limit(0) if existing is None else existing).selectExpr(f"{column} AS _value")
     propose = partial(_with_proposals, key=key, max_length=max_length, separator=separator, ending_from=ending_from)
-    # One look at the stored values covers the requested ones and their first replacements, which nearly always suffice.
-    foreseen = propose(asked, attempt=0).selectExpr("explode(array(_value, _new)) AS _value")
-    held = touched_by(stored, foreseen, "_value").selectExpr("NULL", "_value")
-    # Each value with the row that keeps it; a stored value has a null key and is kept by no row.
-    keeper = F.expr(f"if(count({key}) = count(*), min({key}), NULL) AS {key}")
-    in_use = materialize(asked.union(held).groupBy("_value").agg(keeper))
-
-    pending = asked.join(in_use.dropna(), key, "left_anti")
-    reserved = in_use.selectExpr("_value AS _new")
-    settled = []
+    settled, pending, taken = [], asked, stored
     for attempt in count():
         proposed = propose(pending, attempt=attempt)
-        firsts = proposed.groupBy("_new").agg(F.min(key).alias(key))
-        taken = reserved.union(touched_by(stored.toDF("_new"), proposed, "_new")) if attempt else reserved
-        granted = firsts.join(taken, "_new", "left_anti").selectExpr(key, "true AS _granted")
-        answered, refused = materialize_counted(proposed.join(granted, key, "left"), "_granted IS NULL")
-        settled.append(answered.filter("_granted").select(key, "_new"))
+        # At first a row claims both its value and a replacement, so one look at the stored values mostly suffices.
+        wanted = "1, 1, _new" if attempt else "2, 0, _value, 1, _new"
+        claims = proposed.selectExpr(key, f"stack({wanted}) AS (_choice, _value)")
+        held = touched_by(taken, claims, "_value").selectExpr("NULL", "-1", "_value")
+        won = claims.union(held).groupBy("_value").agg(F.expr(f"min(struct(_choice, {key})) AS _claim"))
+        choices = won.select("_claim.*").filter("_choice >= 0").groupBy(key).agg(F.expr("min(_choice) AS _choice"))
+        answered, refused = materialize_counted(proposed.join(choices, key, "left"), "_choice IS NULL")
+        settled.append(answered.filter("_choice = 1").select(key, "_new"))
         if not refused:
             break
-        pending = answered.filter("_granted IS NULL").select(key, "_value")
-        reserved = reserved.union(settled[-1].select("_new"))
+        pending = answered.filter("_choice IS NULL").select(key, "_value")
+        taken = taken.union(answered.select("_value")).union(settled[-1].select("_new"))
     return rows.join(union_all(settled), key, "left").selectExpr(
         *(f"coalesce(_new, {name}) AS {name}" if name == column else name for name in rows.columns),
         f"_new IS NOT NULL AS {column}_changed",
     )
 
 
-def _unopposed(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
-    """The requests that come first for every one of their values."""
-    winners = requests
-    for column in columns:
-        winners = winners.join(requests.groupBy(column).agg(F.min(order).alias(order)), order, "left_semi")
-    return winners
+def _chain_winners(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """The winners among the requests that are linked to an unopposed one by a chain of single rivals.
 
+    A request with no earlier rival wins, and one with a single earlier rival wins just if that one loses. So along a
+    chain every other request wins. Each step doubles how far a request looks `ahead`, and notes if that is `odd`.
+    """
+    queues = (
+        top_per_group(requests.select(order, column), [column], [order], 2).selectExpr(
+            order, f"lag({order}) OVER (PARTITION BY {column} ORDER BY {order}) AS rival"
+        )
+        for column in columns
+    )
+    has_one_rival = F.expr(f"count(*) = {len(columns)} AND min(rival) <=> max(rival) AS is_link")
+    linked = union_all(queues).groupBy(order).agg(F.expr("min(rival) AS ahead"), has_one_rival).filter("is_link")
+    is_open = "ahead IS NOT NULL"
+    links, still_open = materialize_counted(linked.selectExpr(order, "ahead", f"{is_open} AS odd"), is_open)
+    while still_open:
+        earlier = links
+        # A chain that leads to a request with several rivals finds no link there, and drops out.
+        jumps = earlier.join(earlier.toDF("ahead", "further", "further_odd"), "ahead")
+        doubled = earlier.filter("ahead IS NULL").union(jumps.selectExpr(order, "further", "odd <> further_odd"))
+        links, still_open = materialize_counted(doubled, is_open)
+        release(earlier)
+    return links.filter("NOT odd").select(order)
 
-def _winners_by_group(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
-    """Split the requests into groups that share no value, and serve each group in turn, all groups side by side.
 
-    A task streams through its groups and remembers a value only until its last request, so a long chain takes no
-    memory.
-    """
-    uses = [(f"{column}_first", f"{column}_last") for column in columns]
+def _tangle_winners(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """The winners among the earliest `_TANGLE_ROWS` of each group of requests that values connect, served in turn."""
 
     def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
+        current, taken = None, set()
         for batch in batches:
             wins = []
-            for request in batch.to_pylist():
-                wanted = {(last, request[last]) for _, last in uses}
-                wins.append(taken.isdisjoint(wanted))
+            for group, *values in zip(*(batch[name].to_pylist() for name in ("_group", *columns)), strict=True):
+                if group != current:
+                    current, taken = group, set()
+                wins.append(taken.isdisjoint(enumerate(values)))
                 if wins[-1]:
-                    taken |= wanted
-                taken -= {(last, request[order]) for _, last in uses}
+                    taken.update(enumerate(values))
             yield batch.select([order]).filter(pa.array(wins, pa.bool_()))
 
     with Workspace() as work:
-        described = requests
-        for column, (first, last) in zip(columns, uses, strict=True):
-            rivals = Totals.of(requests, column, "_rivals", **{first: f"min({order})", last: f"max({order})"})
+        # Each value is replaced by the first request that asks for it.
+        numbered = requests
+        for column in columns:
+            rivals = Totals.of(requests, column, "_rivals", _first=f"min({order})")
             work.adopt(rivals.table)
-            described = rivals.attach(described).drop(column, "_rivals")
-        described = work.table(described)
-        links = described.selectExpr(
-            f"{order} AS source", f"explode(array({', '.join(first for first, _ in uses)})) AS target"
-        )
+            numbered = rivals.attach(numbered).drop(column, "_rivals").withColumnRenamed("_first", column)
+        numbered = work.table(numbered)
+        links = numbered.selectExpr(f"{order} AS source", f"explode(array({', '.join(columns)})) AS target")
         groups = work.adopt(component_roots(links)).toDF(order, "_group")
-        grouped = described.join(groups, order, "left").withColumn("_group", F.coalesce("_group", order))
-        in_order = grouped.repartition("_group").sortWithinPartitions("_group", order)
+        grouped = numbered.join(groups, order, "left").withColumn("_group", F.coalesce("_group", order))
+        earliest = with_running(grouped, ["_group"], [order], _place=ROW_NUMBER).filter(f"_place <= {_TANGLE_ROWS}")
+        in_order = earliest.repartition("_group").sortWithinPartitions("_group", order)
         return materialize(in_order.mapInArrow(in_turn, requests.select(order).schema))
 
 
 def first_come_first_served(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
     """Return `order` of the requests that win when each takes all of its non-null `columns` or nothing.
 
-    A refused request reserves nothing, so a later one may get its other value. Each pass grants the requests that no
-    earlier open request opposes and closes their rivals, which settles even a value that a third of them ask for. Once
-    passes no longer halve the open requests, these form chains that would take a pass per link, and are served group by
-    group. Both steps give exactly the result of serving all requests in turn.
+    A refused request reserves nothing, so a later one may get its other value. Each pass grants the winners of whole
+    chains, by joins alone, and closes their rivals. That settles a value, or a chain, with a third of all requests.
+
+    Where most requests wait on several rivals at once, no shortcut is known, and a pass fails to halve them. The next
+    one then serves a bounded number of each such tangle in turn. The result is that of serving all requests in turn.
     """
-    undecided, remaining = materialize_counted(requests.select(order, *columns))
-    granted, halved = [requests.select(order).limit(0)], True
-    while remaining and halved:
-        winners, won = materialize_counted(_unopposed(undecided, order, columns))
-        granted.append(winners.select(order))
-        if won == remaining:
-            return union_all(granted)
+    # A request that repeats an earlier one loses, whatever became of that.
+    undecided, remaining = materialize_counted(requests.groupBy(*columns).agg(F.min(order).alias(order)))
+    granted, settle = [requests.select(order).limit(0)], _chain_winners
+    while remaining:
+        granted.append(settle(undecided, order, columns))
         left_open = earlier = undecided
-        for column in columns:
-            left_open = Lanes.of(earlier, column).join(left_open, winners.select(column), "left_anti")
+        winners = earlier.join(granted[-1], order, "left_semi")
+        for lanes in concurrently(requests.sparkSession, partial(Lanes.of, earlier), columns):
+            left_open = lanes.join(left_open, winners.select(lanes.key), "left_anti")
         undecided, left = materialize_counted(left_open)
         release(earlier)
-        halved, remaining = 2 * left <= remaining, left
-    if remaining:
-        granted.append(_winners_by_group(undecided, order, columns))
+        is_tangled = settle is _chain_winners and 2 * left > remaining
+        settle, remaining = _tangle_winners if is_tangled else _chain_winners, left
     return union_all(granted)

@@ -2,8 +2,22 @@
 
 from random import Random
 
+import pytest
+
+from castline.operators import uniqueness
 from castline.operators.uniqueness import first_come_first_served, make_unique
-from tests.support import frame
+from tests.support import frame, largest_shuffle_read, recorded_jobs, without_adaptive_execution
+
+
+def assert_served_as_if_in_turn(spark, wishes):
+    taken, expected = set(), []
+    for turn, *values in sorted(wishes):
+        if taken.isdisjoint(enumerate(values)):
+            taken.update(enumerate(values))
+            expected.append(turn)
+    requests = frame(spark, "turn bigint, email string, login string", wishes)
+    winners = first_come_first_served(requests, "turn", ["email", "login"])
+    assert sorted(row.turn for row in winners.collect()) == expected
 
 
 def test_a_long_chain_of_rivals_alternates(spark):
@@ -13,17 +27,20 @@ def test_a_long_chain_of_rivals_alternates(spark):
     assert sorted(row.turn for row in winners.collect()) == list(range(0, 30_000, 2))
 
 
-def test_tangled_groups_are_served_as_if_in_turn(spread):
-    random, taken, expected = Random(1), set(), []
+def test_no_task_reads_a_chain_that_holds_a_third_of_the_requests(spark):
+    wishes = [(3 * link, f"email {link // 2}", f"login {(link + 1) // 2}") for link in range(6_000)]
+    wishes += [(turn, f"own {turn}", f"own {turn}" if turn % 3 == 1 else "hot") for turn in range(18_000) if turn % 3]
+    with recorded_jobs(spark) as jobs:
+        assert_served_as_if_in_turn(without_adaptive_execution(spark), wishes)
+    assert largest_shuffle_read(spark, jobs) < 6_000 / 2
+
+
+@pytest.mark.parametrize("tangle_rows", [1_000, 150])
+def test_tangled_groups_are_served_as_if_in_turn(spread, monkeypatch, tangle_rows):
+    monkeypatch.setattr(uniqueness, "_TANGLE_ROWS", tangle_rows)
+    random = Random(1)
     wishes = [(turn, *(f"{turn % 7} {turn // 14 + random.randrange(3)}" for _ in "el")) for turn in range(3_000)]
-    for turn, *values in wishes:
-        if taken.isdisjoint(enumerate(values)):
-            taken.update(enumerate(values))
-            expected.append(turn)
-    winners = first_come_first_served(
-        frame(spread, "turn bigint, email string, login string", wishes), "turn", ["email", "login"]
-    )
-    assert sorted(row.turn for row in winners.collect()) == expected
+    assert_served_as_if_in_turn(spread, wishes)
 
 
 def test_a_replacement_that_is_taken_is_made_again(spark):
