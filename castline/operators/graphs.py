@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.operators.combining import union_all
-from castline.operators.ranking import top_per_group
 from castline.operators.skew import Lanes, Totals
 from castline.session import shuffle_partitions
 from castline.sources.scratch import Workspace, materialize, materialize_counted, materialize_measured, release
@@ -24,15 +23,6 @@ from castline.sources.scratch import Workspace, materialize, materialize_counted
 # A search rewrites the nodes it has reached into one table after this many hops, which keeps its plans short.
 _HOPS_PER_REWRITE = 16
 
-# A set first reads this many labels of each member, and this many times more whenever an unread one could still win.
-_LABELS_PER_READ = 8
-
-# Votes are whole numbers on this scale, which makes their sums repeatable.
-_FULL_VOTE = 10**8
-
-# The tenths of the sets that may move in one step. If all moved at once, two could swap their labels for ever.
-_MOVING_TENTHS = 7
-
 
 @dataclass(frozen=True)
 class Adjacency:
@@ -184,96 +174,3 @@ def bipartite_core(pairs: DataFrame, left: str, right: str, least: int) -> DataF
             degrees, leaving = materialize_counted(updated, too_few)
             release(earlier)
     return degrees.selectExpr(f"if(is_left, '{left}', '{right}') AS side", "node", "degree")
-
-
-def _read_labels(asking: DataFrame, weights: DataFrame, to_sets: Adjacency, large: Lanes, depth: int) -> DataFrame:
-    """A written table of the sets `asking`, each with the `best` label among the first `depth` of any of its members.
-
-    That label is judged on all votes. `is_open` tells whether one that no member has named yet could beat it.
-    """
-    with Workspace() as work:
-        ranked = top_per_group(weights, ["node"], [F.desc("weight"), "label"], depth + 1)
-        told = work.table(to_sets.send(ranked).selectExpr("source", "target AS node", "label", "weight", "place"))
-        # A member's first unread label bounds the weight of all its others.
-        unread = told.filter(f"place > {depth}").selectExpr("source", "node", "label AS next", "weight AS rest")
-        heard = work.table(
-            told.filter(f"place <= {depth}")
-            .selectExpr("node", "label", "-weight AS rank", "true AS is_other")
-            .union(asking.selectExpr("node", "label", "echo", "false"))
-            .groupBy("node", "label")
-            .agg(F.expr("sum(rank) AS rank"), F.expr("min(is_other) AS is_other"))
-        )
-        bounds = work.table(
-            heard.unionByName(unread, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.expr("min(rank) AS lead"), F.expr("sum(rest) AS slack"), F.expr("max(next) AS first_tie"))
-        )
-        contenders = large.join(heard, bounds).filter("rank - coalesce(slack, 0) <= lead").select(heard.columns)
-        missing = to_sets.hubs.join(
-            large.join(unread, contenders), weights.withColumnRenamed("node", "source"), also=["label"]
-        ).filter("weight < rest OR weight = rest AND label >= next")
-        winners = (
-            contenders.union(missing.selectExpr("node", "label", "-weight", "is_other"))
-            .groupBy("node", "label", "is_other")
-            .agg(F.expr("sum(rank) AS rank"))
-            .groupBy("node")
-            .agg(F.expr("min(struct(rank, is_other, label)) AS winner"))
-        )
-        unheard = "named_struct('rank', -slack, 'is_other', true, 'label', first_tie)"
-        return materialize(
-            asking.join(winners, "node")
-            .join(bounds, "node")
-            .selectExpr(*asking.columns, "winner.label AS best", f"slack IS NOT NULL AND {unheard} < winner AS is_open")
-        )
-
-
-def _best_labels(labels: DataFrame, to_members: Adjacency, to_sets: Adjacency, work: Workspace) -> DataFrame:
-    """Each set's `node`, `label` and `echo`, with the label that is `best` by all the votes of all its members."""
-    votes = to_members.send(labels.select("node", "label")).groupBy(F.expr("target AS node"), "label")
-    weights = work.table(votes.agg(F.expr("sum(vote) AS weight")))
-    asking, to_asking, settled = labels.select("node", "label", "echo"), to_sets, []
-    for read in count(1):
-        answers = work.adopt(
-            _read_labels(asking, weights, to_asking, to_members.hubs.on("node"), _LABELS_PER_READ**read)
-        )
-        settled.append(answers.filter("NOT is_open"))
-        asking = answers.filter("is_open").select(asking.columns)
-        if asking.isEmpty():
-            return union_all(settled)
-        edges = to_sets.edges.join(asking.selectExpr("node AS target"), "target", "left_semi")
-        to_asking = Adjacency(edges, to_sets.hubs)
-
-
-def propagate_labels(memberships: DataFrame, max_iterations: int) -> tuple[DataFrame, bool]:
-    """`node` and `label` of communities of sets, and whether they are stable. `set_id` and `member` must be distinct.
-
-    Labels spread over the memberships themselves. Each member averages the votes of its sets, of which a large one has
-    less. A set adopts the label with the most weight among its members, leaving out the echo of its own vote. It reads
-    their strongest labels first, and weaker ones only while those could win. A set that shares no member is absent.
-    """
-    with Workspace() as work:
-        sizes, spreads = Totals.of(memberships, "set_id", "size"), Totals.of(
-            memberships, "member", "spread", "spread > 1"
-        )
-        work.adopt(sizes.table)
-        work.adopt(spreads.table)
-        edges = work.table(
-            spreads.attach(sizes.attach(memberships)).selectExpr(
-                "set_id AS source", "member AS target", f"ceil({_FULL_VOTE} / sqrt(size) / (spread - 1)) AS vote"
-            )
-        )
-        echoes = edges.groupBy("source").agg(F.expr("sum(vote) AS echo"))
-        labels, restless = materialize_counted(echoes.selectExpr("source AS node", "source AS label", "echo"))
-        with adjacency(edges) as to_members, adjacency(edges.toDF("target", "source", "vote")) as to_sets:
-            for step in range(max_iterations):
-                if not restless:
-                    break
-                earlier = labels
-                may_move = f"pmod(xxhash64({step}, node), 10) < {_MOVING_TENTHS}"
-                with Workspace() as reading:
-                    chosen = _best_labels(earlier, to_members, to_sets, reading).selectExpr(
-                        "node", f"if({may_move}, best, label) AS label", "echo", "best <> label AS is_restless"
-                    )
-                    labels, restless = materialize_counted(chosen, "is_restless")
-                release(earlier)
-    return labels.select("node", "label"), not restless

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.operators.graphs import bipartite_core, propagate_labels
+from castline.operators.communities import propagate_labels
+from castline.operators.graphs import bipartite_core
 from castline.operators.overlap import overlapping_sets, similar_sets
 from castline.operators.skew import Totals
 from castline.sources.database import read_tables

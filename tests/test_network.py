@@ -2,15 +2,16 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from math import ceil, sqrt
 from random import Random
 
 import pytest
 
-from castline.operators import graphs, overlap, skew
+from castline.operators import communities, graphs, overlap, skew
 from castline.operators.graphs import breadth_first, connected_components
 from castline.plans.network.audiences import approx_similar_channels, channel_communities, core_audience
 from castline.plans.network.owners import audience_components, channel_influence_rank
-from tests.support import at, bag, frame, ids, stored, write_tables
+from tests.support import at, bag, frame, ids, recorded_jobs, stored, write_tables
 
 EDGES = "source bigint, target bigint"
 
@@ -114,15 +115,43 @@ def test_communities_are_found_despite_a_channel_that_everyone_follows(spark, tm
 
 @pytest.mark.parametrize("rivals", [4, 10])
 def test_a_label_wins_that_is_weak_with_each_member_but_strongest_in_sum(spark, monkeypatch, rivals):
-    monkeypatch.setattr(graphs, "_MOVING_TENTHS", 10)
+    monkeypatch.setattr(communities, "_MOVING_TENTHS", 10)
+    monkeypatch.setattr(communities, "_FIRST_LABELS", 8)
     monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 2)
     pairs = [(100 * member + rival, member) for member in (1, 2, 3) for rival in range(rivals)]
     pairs += [(shared, member) for shared in (1, 2) for member in (1, 2, 3)]
-    labels, converged = graphs.propagate_labels(frame(spark, "set_id bigint, member bigint", pairs), 1)
+    labels, converged = communities.propagate_labels(frame(spark, "set_id bigint, member bigint", pairs), 1)
     lowest_other = {key: 100 * member + (key % 100 == 0) for key, member in pairs}
     assert dict(labels.collect()) == lowest_other | {1: 2, 2: 1} and not converged
 
 
+@pytest.mark.parametrize("first_labels", [2, 32])
+def test_resting_sets_and_unread_labels_change_no_label(spark, monkeypatch, first_labels):
+    monkeypatch.setattr(communities, "_FIRST_LABELS", first_labels)
+    monkeypatch.setattr(communities, "_RESTING_SETS", 1)
+    monkeypatch.setattr(communities, "_RESTING_PER_MOVED", 0)
+    random, steps = Random(3), 4
+    follows = {member: {(member + random.randrange(6)) % 90 for _ in range(3)} for member in range(150)}
+    pairs = [(key, member) for member, keys in follows.items() for key in keys]
+    sizes, labels = Counter(key for key, _ in pairs), {key: key for key, member in pairs if len(follows[member]) > 1}
+    turns = spark.range(90).selectExpr(*(f"pmod(xxhash64({step}, id), 10) < 7" for step in range(steps))).collect()
+    for step in range(steps):
+        votes = {key: Counter() for key in labels}
+        for key, member in pairs:
+            for other in follows[member] - {key}:
+                votes[key][labels[other]] += ceil(10**8 / sqrt(sizes[other]) / (len(follows[member]) - 1))
+        for key in (key for key in labels if turns[key][step]):
+            labels[key] = min((-weight, label != labels[key], label) for label, weight in votes[key].items())[2]
+    found, _ = communities.propagate_labels(frame(spark, "set_id bigint, member bigint", pairs), steps)
+    assert dict(found.collect()) == labels
+
+
+def test_the_communities_of_the_sample_settle_in_few_jobs(spark, sample_dir):
+    with recorded_jobs(spark) as jobs:
+        assert all(row.converged for row in channel_communities(spark, sample_dir).collect())
+    assert len(jobs) < 190
+
+
 def test_bots_that_follow_every_channel_cause_no_pairs_of_channels(spark):
     # Pairing the channels of one bot would take five billion rows.
     session = spark.newSession()
