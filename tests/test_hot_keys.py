@@ -5,6 +5,7 @@ import pytest
 from castline.jobs import JOBS
 from castline.model import TABLES
 from castline.operators.inserts import conform
+from tests.support import largest_shuffle_read, recorded_jobs, without_adaptive_execution
 
 ROWS, PARENTS = 30_000, 600
 
@@ -32,20 +33,11 @@ def hot_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def largest_shuffle_read(spark, group):
-    """The most rows that any task of a group of jobs read from a shuffle."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    top = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
-    top[0] = 1.0
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    summaries = (context.statusStore().taskSummary(stage, 0, top) for stage in stages)
-    return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
-
-
 @pytest.mark.parametrize(
     "name",
     [
+        "delete_cascade",
+        "merge_duplicate_accounts",
         "messages_by_subscription_level",
         "predict_broadcast_viewers",
         "predict_subscription_lapse",
@@ -54,13 +46,14 @@ def largest_shuffle_read(spark, group):
     ],
 )
 def test_no_task_reads_even_half_of_the_hot_key(spark, hot_dir, name):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 32)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    spark.sparkContext.setJobGroup(name, name)
-    try:
+    session = without_adaptive_execution(spark)
+    with recorded_jobs(spark) as jobs:
         JOBS[name](session, hot_dir).write.format("noop").mode("append").save()
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert largest_shuffle_read(spark, name) < ROWS / 6
+    assert largest_shuffle_read(spark, jobs) < ROWS / 6
+
+
+def test_a_huge_account_is_exported_by_many_tasks(spark, hot_dir):
+    with recorded_jobs(spark) as jobs:
+        JOBS["export_account_data"](without_adaptive_execution(spark), hot_dir, document_bytes=20_000)
+    # The hot account has a third of three tables.
+    assert largest_shuffle_read(spark, jobs) < ROWS / 3
