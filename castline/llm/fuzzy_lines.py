@@ -36,8 +36,11 @@ _LONGEST_RUN = 4
 # A key is hot if it is seen this often in the keys of one line in so many. That decides only which task handles it.
 _HOT_SIGHTINGS, _SCOUT_EVERY = 4, 128
 
-# Every word of a line sets one bit in one of these 64-bit columns.
-_MASKS = [f"mask_{number}" for number in range(4)]
+# Every word of a line sets one bit in one of these 64-bit columns, and another one each time that it is used again.
+_MASKS = [f"mask_{number}" for number in range(16)]
+
+# Two lines are compared in a bucket only if they have not met in one of this many before it.
+_RECALLED_BUCKETS = 16
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
 
@@ -47,7 +50,7 @@ _UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30F
 # Words, and then whatever is no letter or digit. The listed characters are a fast way through the bulk of a text.
 _PLAIN = f"[ {ascii_lowercase}{digits}ßàáâãäåæçèéêëìíîïñòóôõöøùúûü]"
 _SPACED = f"[{_LETTERS}&&[^{_UNSPACED}]]"
-_WORDS_AND_GAP = f"({_PLAIN}+{_SPACED}*|{_SPACED}+|[{_LETTERS}]?)[^{_LETTERS}]*"
+_WORDS_AND_GAP = f"({_PLAIN}+(?:(?=[.,])|{_SPACED}*)|{_SPACED}+|[{_LETTERS}]?)(?:[.,] ?|[^{_LETTERS}]*)"
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     lines = with_computed(docs.select("doc_id", "text"), document=_document()).select(
         "document", F.posexplode(F.split("text", "\n")).alias("number", "raw")
     )
-    unpunctuated = F.expr("replace(replace(lower(raw), '. ', ' '), ', ', ' ')")
-    spaced = with_computed(lines, spaced=F.trim(F.regexp_replace(unpunctuated, _WORDS_AND_GAP, "$1 ")))
+    spaced = with_computed(lines, spaced=F.trim(F.regexp_replace(F.lower("raw"), _WORDS_AND_GAP, "$1 ")))
     single_spaced = "if(contains(spaced, '  '), regexp_replace(spaced, ' +', ' '), spaced)"
     return (
         with_computed(spaced.filter("spaced <> ''"), line=single_spaced)
@@ -156,10 +158,11 @@ def _buckets(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
 
 
 def _listed(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """The lines of `items` with their `size` in words and their masks."""
-    wanted = lines.join(items, "item", "left_semi")
-    words = wanted.selectExpr("item", f"explode({_WORDS}) AS word")
-    bits = with_computed(words, bit=f"int(pmod(xxhash64(word), {64 * len(_MASKS)}))")
+    """The lines of `items` with their `size` in words and their masks. Their words are not shuffled."""
+    wanted = lines.join(items, "item", "left_semi").repartition(shuffle_partitions(lines.sparkSession), "item")
+    words = wanted.selectExpr("item", f"explode({_WORDS}) AS word").groupBy("item", F.expr("xxhash64(word) AS word"))
+    uses = words.count().selectExpr("item", "word", "explode(sequence(1, count)) AS use")
+    bits = with_computed(uses, bit=f"int(pmod(xxhash64(word, use), {64 * len(_MASKS)}))")
     masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
     return wanted.join(bits.groupBy("item").agg(F.expr("count(*) AS size"), *map(F.expr, masks)), "item")
 
@@ -194,16 +197,23 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> Da
     return trimmed.filter(is_close).select("source", "target")
 
 
+def _described(postings: DataFrame, lines: DataFrame) -> DataFrame:
+    """The postings with their line's size and masks, and some of its `earlier` buckets."""
+    recalled = f"PARTITION BY item ORDER BY bucket ROWS BETWEEN {_RECALLED_BUCKETS} PRECEDING AND 1 PRECEDING"
+    sketches = lines.select("item", "size", *_MASKS)
+    return postings.selectExpr("*", f"collect_list(bucket) OVER ({recalled}) AS earlier").join(sketches, "item")
+
+
 def _later_variants(lines: DataFrame, likeness: LineLikeness, work: Workspace) -> DataFrame:
     """Where each distinct line stands `first`, for those whose group has an earlier line."""
     buckets, count = work.counted(_buckets(lines, likeness))
     listed = work.table(_listed(lines, broadcast_if_small(buckets.select("item"), count)))
     # Of lines that share a passage, the commonest and then the shortest is likeliest to be like the others.
-    postings = listed.join(buckets, "item").selectExpr(
-        "explode(buckets) AS bucket", "item", "copies + 1 / size AS weight", "size", *_MASKS
-    )
-    confirm = partial(_confirmed, lines=listed, likeness=likeness)
-    groups = work.adopt(linked_groups(work.table(postings), likeness.plausible(), confirm))
+    weights = listed.selectExpr("item", "copies + 1 / size AS weight")
+    postings = weights.join(buckets, "item").selectExpr("explode(buckets) AS bucket", *weights.columns)
+    is_new_pair = likeness.plausible() & F.expr("NOT arrays_overlap(one.earlier, other.earlier)")
+    confirm, describe = partial(_confirmed, lines=listed, likeness=likeness), partial(_described, lines=listed)
+    groups = work.adopt(linked_groups(work.table(postings), is_new_pair, confirm, describe=describe))
     linked = work.table(listed.join(groups.toDF("item", "root"), "item").select("root", "first"))
     earliest = Totals.of(linked, "root", "members", earliest="min(first)")
     work.adopt(earliest.table)

@@ -21,7 +21,9 @@ from castline.sources.scratch import Workspace
 TILE_ROWS = 512
 
 
-def _pairs_across_groups(members: DataFrame, lanes: Lanes, plausible: Column, work: Workspace) -> DataFrame | None:
+def _pairs_across_groups(
+    members: DataFrame, lanes: Lanes, plausible: Column, describe: Callable[[DataFrame], DataFrame], work: Workspace
+) -> DataFrame | None:
     """Pair the members outside each bucket's main group with all members of other groups. None if there are none."""
     mixed, count = work.counted(
         members.groupBy("bucket", "root")
@@ -36,7 +38,7 @@ def _pairs_across_groups(members: DataFrame, lanes: Lanes, plausible: Column, wo
     )
     if not count:
         return None
-    members = work.table(lanes.join(members, mixed))
+    members = work.table(describe(lanes.join(members, mixed)))
     tile = ["bucket", "left_block", "right_block"]
     # The join does far more work than its input suggests, so its tasks are fixed rather than sized by that input.
     one, other = (
@@ -60,6 +62,7 @@ def linked_groups(
     plausible: Column,
     confirm: Callable[[DataFrame], DataFrame],
     narrow: Callable[[DataFrame], DataFrame] = lambda members: members,
+    describe: Callable[[DataFrame], DataFrame] = lambda members: members,
 ) -> DataFrame:
     """A written table of `node` (an item) and `root` (its group) for every item that has a confirmed link.
 
@@ -67,6 +70,7 @@ def linked_groups(
     `plausible` is a cheap test of two postings, named `one` and `other`, that a link passes in at least one bucket.
     `confirm` takes a written table of `source` and `target` items and keeps those that are linked.
     `narrow` takes the postings with their `root` after the first step, and may drop those that can join no other group.
+    `describe` may add what `plausible` needs to just those postings whose bucket still holds several groups.
     """
     with Workspace() as work:
         buckets = Totals.of(postings, "bucket", "members", "members > 1", leader="max(struct(weight, item)).item")
@@ -79,7 +83,7 @@ def linked_groups(
         members = postings.join(groups.toDF("item", "root"), "item", "left").withColumn(
             "root", F.coalesce("root", "item")
         )
-        pairs = _pairs_across_groups(narrow(members), buckets.lanes, plausible, work)
+        pairs = _pairs_across_groups(narrow(members), buckets.lanes, plausible, describe, work)
         if pairs is None:
             return groups
         links, count = work.counted(confirm(work.table(pairs)))
