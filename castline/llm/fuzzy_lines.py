@@ -188,11 +188,14 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> Da
         lines.selectExpr(f"item AS {end}", f"struct(line, size, {', '.join(_MASKS)}) AS {side}")
         for end, side in (("source", "one"), ("target", "other"))
     )
-    ends = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one).filter(likeness.plausible())
+    most_edits = likeness.most_edits("greatest(one.size, other.size)")
+    # Long lines set most bits of their masks, so their words are compared instead.
+    lacking = "size(array_except(split(one.line, ' '), split(other.line, ' ')))"
+    is_plausible = likeness.plausible() & F.expr(f"one.size < {32 * len(_MASKS)} OR {lacking} <= {most_edits}")
+    ends = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one).filter(is_plausible)
     # The distance takes quadratic time, and equal words at either end add nothing to it.
     trimmed = with_computed(ends, head=_common_words("+", "least(one.size, other.size)"))
     trimmed = with_computed(trimmed, tail=_common_words("-", "least(one.size, other.size) - head"))
-    most_edits = likeness.most_edits("greatest(one.size, other.size)")
     is_close = f"levenshtein({_spelling('one')}, {_spelling('other')}, int({most_edits})) >= 0"
     return trimmed.filter(is_close).select("source", "target")
 

@@ -1,8 +1,9 @@
 """The stages of the corpus pipeline, one after the other."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,19 +11,41 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from castline.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_path, words
+from tests.support import bag
 
 FOOTER = "Subscribe to the letter and share it with a friend."
 
 
+def encoded(rows):
+    """The id and the token ids of each document, by the tokenizer's own library."""
+    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    return bag((row.doc_id, *library.encode(row.text or "", add_special_tokens=False).ids, 0) for row in rows)
+
+
+def read_back(pieces):
+    """The id and the token ids of each document, from its pieces alone."""
+    tokens = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.piece):
+        assert piece.start == len(tokens[piece.doc_id, piece.repeat])
+        tokens[piece.doc_id, piece.repeat] += np.frombuffer(piece.ids, "<u4").tolist()
+    return bag((key, *ids) for (key, _), ids in tokens.items())
+
+
 @pytest.fixture(scope="module")
-def results(spark):
-    """The rows after each stage, for clean documents with one planted case per stage and odd rows."""
+def planted(spark):
+    """Clean documents with one planted case per stage, and odd rows."""
     random = Random(1)
     bodies = [prose(random, 240) for _ in range(40)]
     rows = [(key, f"{body}\n{FOOTER}", "en", ["a", "b", None][key % 3]) for key, body in enumerate(bodies)]
     rows += [(100, prose(random, 200).upper()), (101, rows[1][1]), (102, bodies[2].replace(". ", ".\n"))]
     rows += [(None, prose(random, 90), None, "a"), rows[3], *enumerate(ODD_TEXTS, 200)]
-    docs, kept = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")), {}
+    return documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, planted):
+    """The rows after each stage."""
+    docs, kept = planted, {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -50,7 +73,32 @@ def test_the_mix_has_the_weights_and_all_its_tokens_are_packed(results):
     assert set(tokens.values()) == {0}
 
 
+def test_the_output_alone_holds_the_token_ids_of_the_mixed_texts(spark, planted, results, tmp_path):
+    planted.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.write(corpus_pipeline.run(spark, str(tmp_path)), str(tmp_path / "output"))
+    pieces, sequences = (spark.read.parquet(f"{tmp_path}/output/{name}").collect() for name in ("pieces", "sequences"))
+    assert read_back(pieces) == encoded(results["source_mixing"]) and any(piece.repeat for piece in pieces)
+    assert bag(pieces) == bag(results["sequence_packing"])
+    ids = {sequence.sequence_id: sequence.ids for sequence in sequences}
+    assert all(ids[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_copes_with_odd_rows_of_its_own(spark, name, stage):
+    random = Random(2)
+    clean = [*[(1, prose(random, 90), "en", "a")] * 2, (2, prose(random, 6_000), "en", "a")]
+    clean.append((None, prose(random, 90), None, "a"))
+    wordless = [(3, None, None, None), (4, "", "en", "a"), (5, " \n", "en", "a")]
+    docs = documents(spark, clean + wordless).withColumn("n_chars", F.length("text").cast("bigint"))
+    result = stage(spark, docs, "").collect()
+    if name == "sequence_packing":
+        assert read_back(result) == encoded(docs.collect())
+    else:
+        keeps_wordless = name in ("line_dedup", "near_dedup")
+        assert bag(result) == bag(row for row in docs.collect() if keeps_wordless or words(row.text))
+
+
 def test_an_empty_table_runs_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.isEmpty() and packed.columns[-2:] == ["sequence_id", "offset"]
+    assert packed.isEmpty() and packed.columns[-4:] == ["sequence_id", "offset", "repeat", "ids"]
