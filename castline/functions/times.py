@@ -33,10 +33,14 @@ def month_start(column: str) -> Column:
     return F.expr(f"trunc(CAST({column} AS date), 'month')")
 
 
+def hour_number_sql(time: str) -> str:
+    """SQL for the clock hour of a timestamp, counted from 1970."""
+    return f"(24L * unix_date(CAST({time} AS date)) + hour({time}))"
+
+
 def minute_number(column: str) -> Column:
     """The clock minute of a timestamp, counted from 1970."""
-    day = f"CAST(unix_date(CAST({column} AS date)) AS bigint)"
-    return F.expr(f"({day} * 24 + hour({column})) * 60 + minute({column})")
+    return F.expr(f"{hour_number_sql(column)} * 60 + minute({column})")
 
 
 def micros_between(start: Column, end: Column) -> Column:

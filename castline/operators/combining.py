@@ -16,7 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def touched_by(table: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
     An outer or anti join from the batch would shuffle the whole table. This only scans it while the batch is small.
@@ -24,6 +24,6 @@ def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
-def not_yet_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def not_yet_in(table: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """The rows of a batch whose key a large table lacks."""
     return batch.join(touched_by(table, batch, key), key, "left_anti")

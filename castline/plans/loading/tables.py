@@ -98,22 +98,16 @@ def table_append(spark: SparkSession, data_dir: str, *, table: str = "streams",
 
 
 def compact_tables(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Merge the folders that appends left in each table or partition, and return the rows and folders of each table.
+    """Rewrite in evenly sized files each table that several writes have filled, and count its rows and folders.
 
-    Loads and streams add a folder per batch, so a database that they fill should be compacted now and then, between
-    two of their runs. Messages and subscriptions that still lie in the input's files are rewritten by month, after
-    which the jobs on old rows read only the old months.
+    Loads and the message ingest add a folder per batch, so a database that they fill should be compacted now and then,
+    between two of their runs. Messages and subscriptions that still lie in the input's files are rewritten by month,
+    after which the jobs on old rows read only the old months.
     """
     database = working_copy(spark, data_dir, target)
     before, change = database.tables, database.change()
-
-    def compact(name: str) -> None:
-        if before.files[name].origin and name in MONTHLY:
-            change.replace(name, before[name])
-        else:
-            change.merge_folders(name)
-
-    concurrently(spark, compact, before)
+    scattered = [name for name, files in before.files.items() if files.folders[1:] or files.origin and name in MONTHLY]
+    concurrently(spark, lambda name: change.replace(name, before[name].hint("rebalance")), scattered)
     after = change.commit()
     return union_all(
         after[name].selectExpr(

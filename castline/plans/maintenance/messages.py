@@ -31,18 +31,16 @@ def archive_old_messages(
     """Move old messages of a working copy to `message_archive`, and summarise both stores by month.
 
     The archive has a folder per month. It is written and counted before the live table is rewritten, and both are
-    published together, so a message is in exactly one store wherever the job stops. Folders of later months stay as
-    they are.
+    published together, so a message is in exactly one store wherever the job stops.
     """
     database = working_copy(spark, data_dir, target)
     cutoff = day_months_before(as_of, months)
-    early = MONTHLY["messages"].where(lambda month: month < cutoff.isoformat())
-    messages, is_old = database.tables.part("messages", early), F.col("timestamp") < midnight(cutoff)
-    old = messages.filter(is_old)
+    is_old = F.col("timestamp") < midnight(cutoff)
+    old = database.tables.months_before("messages", cutoff).filter(is_old)
 
     change = database.change(f"archive {months} months before {as_of}", resumable=True)
-    _verify_archived(old, change.append("message_archive", old, early))
-    change.rewrite("messages", messages.filter(~is_old.eqNullSafe(True)), early)
+    _verify_archived(old, change.append("message_archive", old, MONTHLY["messages"]))
+    change.replace("messages", database.tables["messages"].filter(~is_old.eqNullSafe(True)))
     written = change.commit()
 
     live = written["messages"].withColumn("store", F.lit("live"))

@@ -17,7 +17,6 @@ from castline.defaults import AS_OF, RETENTION_MONTHS
 from castline.functions.times import day_months_before, midnight
 from castline.model import MESSAGES, SUBSCRIPTIONS, Table
 from castline.sources.database import read_tables
-from castline.sources.partitions import MONTHLY
 from castline.sources.snapshots import Snapshot
 
 
@@ -32,8 +31,7 @@ def _sum_per(rows: DataFrame, key: str, *names: str) -> DataFrame:
 def older_rows(tables: Snapshot, table: Table, as_of: date, months: int) -> DataFrame:
     """The rows of a dated table from before that many calendar months. Folders of later months are not read."""
     cutoff = day_months_before(as_of, months)
-    early = MONTHLY[table.name].where(lambda month: month < cutoff.isoformat())
-    return tables.part(table.name, early).filter(F.col(table.dated_by) < midnight(cutoff))
+    return tables.months_before(table.name, cutoff).filter(F.col(table.dated_by) < midnight(cutoff))
 
 
 def user_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 A job writes new rows to new folders and then names the folders of every table in one small manifest:
 
-    root/_manifests/000000000007.json    the current state is the manifest with the highest number
-    root/_progress/...                   which writes of an unfinished change are done
-    root/users/<random name>/*.parquet   written once and never altered
-    root/messages/<random name>/month_start=2024-08-01/*.parquet
+    root/_manifests/000000000007.json        the current state is the manifest with the highest number
+    root/_progress/...                       which writes of an unfinished change are done
+    root/users/write_id=<random>/*.parquet   written once and never altered
+    root/messages/write_id=<random>/month_start=2024-08-01/*.parquet
 
 A table is just the rows of the folders that the manifest names.
 So readers see all of a change or none of it, a stopped job leaves nothing visible, and a table can be
@@ -15,7 +15,7 @@ rewritten from itself. Nothing is ever deleted here. A database takes one writer
 from __future__ import annotations
 
 import uuid
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, replace
 from urllib.parse import quote
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from castline.model import SCHEMAS, STORED_COLUMNS, TABLES
 from castline.session import concurrently
 from castline.sources.folders import Folder
-from castline.sources.partitions import MONTHLY, Partitions
+from castline.sources.partitions import MONTH, MONTHLY, Partitions
 from castline.sources.scratch import new_output_folder
-from castline.sources.snapshots import CatalogTables, Snapshot, TableFiles
+from castline.sources.snapshots import WRITE, CatalogTables, Snapshot, TableFiles, schema_of
 
 CATALOG = "catalog:"
 
@@ -111,10 +111,6 @@ class Change:
         """Adopt the files that now lie elsewhere as a table, without copying or ever altering them."""
         self._files[name] = files.pinned(self.spark)
 
-    def create(self, name: str, schema: str) -> None:
-        """Start a table without rows, unless it is there."""
-        self._files.setdefault(name, TableFiles(schema))
-
     def drop(self, name: str) -> None:
         """Take a table out of the database, if it is there."""
         self._files.pop(name, None)
@@ -130,44 +126,24 @@ class Change:
         self._add(name, added)
         return added.read(self.spark)
 
-    def rewrite(self, name: str, rows: DataFrame, partitions: Partitions) -> DataFrame:
-        """Put `rows` in place of what `tables.part` reads for these partitions, and return them as written."""
-        stored = self._files[name]
-        self._files[name] = TableFiles(stored.schema, [path for path in stored.folders if not partitions.covers(path)])
-        together = rows.withColumn("_partition", F.expr(partitions.value)).hint("rebalance", "_partition")
-        return self.append(name, together.drop("_partition"), partitions)
-
     def append_by_table(self, rows: DataFrame, names: Iterable[str]) -> None:
         """Add each row to the stored table in its `table_name`, for these tables in order, in one pass over `rows`."""
         steps = {name: self._next_step(name) for name in names}
         done = {name: self._recorded(step) for name, step in steps.items()}
         if pending := [name for name in steps if not done[name]]:
-            path = f"{self._root}/loads/{uuid.uuid4().hex}"
+            path = f"{self._root}/loads/{WRITE}={uuid.uuid4().hex}"
             months = " ".join(f"WHEN '{name}' THEN string({split.value})" for name, split in MONTHLY.items())
             dated = rows.filter(F.col("table_name").isin(pending)).selectExpr(
-                *STORED_COLUMNS, "table_name", f"CASE table_name {months} ELSE 'all' END AS month_start"
+                *STORED_COLUMNS, "table_name", f"CASE table_name {months} ELSE 'all' END AS {MONTH}"
             )
-            dated.write.parquet(path, partitionBy=["table_name", "month_start"])
+            dated.hint("rebalance", "table_name", MONTH).write.parquet(path, partitionBy=["table_name", MONTH])
+            written = Folder(self.spark, path).partitions()
             for name in pending:
-                folders = Folder(self.spark, f"{path}/table_name={name}").partitions()
+                folders = [folder for folder in written if folder.endswith(f"/table_name={name}")]
                 done[name] = self._record(steps[name], TableFiles(TABLES[name].schema, folders))
         for name, added in done.items():
             self._add(name, added)
 
-    def merge_folders(self, name: str) -> None:
-        """Rewrite as one all folders of a table that belong to the same partition."""
-        stored, merged, by_partition = self._files[name], f"{self._root}/{name}/{uuid.uuid4().hex}", defaultdict(list)
-        for path in stored.folders:
-            ending = path.rpartition("/")[2]
-            by_partition[ending if "=" in ending else "all"].append(path)
-        for partition, paths in by_partition.items():
-            if len(paths) > 1:
-                TableFiles(stored.schema, paths).read(self.spark).hint("rebalance").write.parquet(
-                    f"{merged}/{partition}"
-                )
-                paths[:] = [f"{merged}/{partition}"]
-        self._files[name] = replace(stored, folders=[path for (path,) in by_partition.values()])
-
     def commit(self) -> Snapshot:
         """Publish all writes at once."""
         return self._database._publish(self._version, self._files, self._applied)
@@ -194,13 +170,12 @@ class Change:
         if done := self._recorded(step):
             return done
         rows = rows if isinstance(rows, DataFrame) else rows()
-        path = f"{self._root}/{name}/{uuid.uuid4().hex}"
-        schema = ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)
+        path = f"{self._root}/{name}/{WRITE}={uuid.uuid4().hex}"
         if split := partitions or MONTHLY.get(name):
-            rows.withColumn(split.name, F.expr(split.value)).write.parquet(path, partitionBy=[split.name])
-            return self._record(step, TableFiles(schema, Folder(self.spark, path).partitions()))
-        rows.write.parquet(path)
-        return self._record(step, TableFiles(schema, [path]))
+            split.assign(rows).write.parquet(path, partitionBy=split.name)
+        else:
+            rows.write.parquet(path)
+        return self._record(step, TableFiles(schema_of(rows), [path]))
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Snapshot:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castline.functions.text import sql_string
 from castline.model import INCOMING_SCHEMAS
 
 
@@ -27,3 +28,9 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Data
     reader = spark.readStream.schema(INCOMING_SCHEMAS[name]).option("maxBytesPerTrigger", pace.batch_bytes)
     # By default Spark would skip a file whose time stamp lies a week behind that of the newest one.
     return reader.option("maxFileAge", "36500d").parquet(pattern)
+
+
+def read_messages(spark: SparkSession, data_dir: str, max_lateness: str | None, pace: Pace) -> DataFrame:
+    """Stream `message_feed`. Given a limit such as `7 days`, leave out what was received longer after it was sent."""
+    feed = read_feed(spark, data_dir, "message_feed", pace)
+    return feed.filter(f"received_at <= timestamp + INTERVAL {sql_string(max_lateness)}") if max_lateness else feed

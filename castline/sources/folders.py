@@ -73,14 +73,24 @@ class Folder:
             raise FileExistsError(final.toString())
 
 
-class TemporaryFolder(Folder):
-    """A new folder of a random name inside `parent`. It lasts until the application ends."""
+class NewFolder(Folder):
+    """A folder of a random name that is made inside `parent`. Only from such a folder is anything ever deleted."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def remove(self, name: str) -> None:
         """Delete what was put into this folder under that name."""
         self._files.delete(self._to_path(self._path, name), True)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._files.deleteOnExit(self._path)

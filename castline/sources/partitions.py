@@ -1,47 +1,46 @@
-"""How tables are split into folders, so that a job can read or rewrite only some of them."""
+"""The columns by which tables are partitioned."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from castline.model import TABLES
 
+MONTH = "month_start"
+
 
 @dataclass(frozen=True)
 class Partitions:
-    """The folders `<name>=<value>`, where `value` is SQL over a row, or those of them whose value is `wanted`."""
+    """The partition column `name`, whose `value` is SQL over a row."""
 
     name: str
     value: str
-    wanted: Callable[[str], bool] = lambda value: True
 
-    def where(self, wanted: Callable[[str], bool]) -> Partitions:
-        return replace(self, wanted=wanted)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column, and gather each partition in as few tasks, and so files, as its size allows."""
+        return rows.withColumn(self.name, F.expr(self.value)).hint("rebalance", self.name)
 
-    def of(self, rows: DataFrame) -> Partitions:
-        """The partitions in which these rows belong. One value per partition is collected."""
-        values = {value for (value,) in rows.selectExpr(f"string({self.value})").distinct().collect()}
-        return self.where(values.__contains__)
+    def of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which these rows belong."""
+        return [value for (value,) in rows.selectExpr(f"string({self.value})").distinct().collect()]
 
-    def covers(self, folder: str) -> bool:
-        """Whether a folder may hold wanted rows, as any does that was not written by this split."""
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return name != self.name or self.wanted(unquote(value))
+    def holding(self, rows: DataFrame) -> Column:
+        """A filter by which Spark reads only the partitions in which these rows belong."""
+        return F.col(self.name).isin(self.of(rows))
 
 
 def by_month(time: str) -> Partitions:
-    return Partitions("month_start", f"trunc(date({time}), 'month')")
+    return Partitions(MONTH, f"trunc(date({time}), 'month')")
 
 
-def by_day(time: str) -> Partitions:
-    return Partitions("day", f"date({time})")
+def by_hour(time: str) -> Partitions:
+    return Partitions("hour", f"concat(date({time}), 'T', lpad(hour({time}), 2, '0'))")
 
 
-def by_id_bucket(key: str, buckets: int = 256, run: int = 2**20) -> Partitions:
+def by_id_bucket(key: str, buckets: int, run: int = 256) -> Partitions:
     """Runs of consecutive ids are dealt to the buckets in turn, so changes to recent ids touch few of them."""
     return Partitions("bucket", f"pmod({key} DIV {run:d}, {buckets:d})")
 

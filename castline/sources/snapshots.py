@@ -4,17 +4,31 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castline.model import SCHEMAS
 from castline.sources.folders import Folder
-from castline.sources.partitions import Partitions
+from castline.sources.partitions import MONTH
+
+# Every write goes to a new partition of this column, so that Spark reads any number of them as one table.
+WRITE = "write_id"
+
+
+def schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
 
 
 def checksum_sql(rows: DataFrame) -> str:
@@ -38,15 +52,22 @@ class TableFiles:
     origin_files: list[str] | None = None
     """The files of that folder that count. Without a list, all count that are there when it is read."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        whole = self.folders + ([self.origin] if self.origin and self.origin_files is None else [])
-        parts = [spark.read.schema(self.schema).parquet(*whole)] if whole else []
-        if self.origin_files:
+    def read(self, spark: SparkSession, months: Column | None = None) -> DataFrame:
+        """All rows, except in the partitions that a filter on their month rules out."""
+        by_parent, parts = defaultdict(list), []
+        for path in self.folders:
+            by_parent[path.rpartition(f"/{WRITE}=")[0]].append(path)
+        for parent, paths in by_parent.items():
+            rows = spark.read.schema(f"{self.schema}, {WRITE} string").option("basePath", parent).parquet(*paths)
+            if months is not None and MONTH in rows.columns:
+                rows = rows.filter(months)
+            parts.append(rows.select(StructType.fromDDL(self.schema).names))
+        if self.origin and self.origin_files is None:
+            parts.append(spark.read.schema(self.schema).parquet(self.origin))
+        elif self.origin_files:
             literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self.origin_files)
             parts.append(spark.read.schema(self.schema).option("basePath", self.origin).parquet(*literal))
-        if not parts:
-            return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))").limit(0)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, self.schema)
 
     def pinned(self, spark: SparkSession) -> TableFiles:
         """The same rows for good: files that are added to the origin from now on do not count."""
@@ -85,14 +106,11 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def or_empty(self, name: str, schema: str) -> DataFrame:
         """The table, or no rows of `schema` if it does not exist."""
-        return self[name] if self.exists(name) else TableFiles(schema).read(self.spark)
+        return self[name] if self.exists(name) else no_rows(self.spark, schema)
 
-    def part(self, name: str, partitions: Partitions) -> DataFrame:
-        """At least the rows of the wanted partitions. The folders of the others are not even listed."""
-        if name not in self.files:
-            return self[name]
-        files = self.files[name]
-        return replace(files, folders=list(filter(partitions.covers, files.folders))).read(self.spark)
+    def months_before(self, name: str, day: date) -> DataFrame:
+        """At least the rows of a dated table from before `day`. Spark skips the partitions of later months."""
+        return self.files[name].read(self.spark, F.col(MONTH) < day) if name in self.files else self[name]
 
     def exists(self, name: str) -> bool:
         """Whether the table was published, or its files are there."""

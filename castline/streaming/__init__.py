@@ -2,6 +2,6 @@
 
 The feeds deliver at least once and arbitrarily late, and every row must count exactly once. State without a watermark
 would grow for ever on the executors, so what a job must remember lies in narrow partitioned tables instead. Where a
-limit on lateness is acceptable, `max_lateness` keeps batches from reopening old days. Calling a job again with the same
-`target` continues where it stopped.
+limit on lateness is acceptable, `max_lateness` keeps batches from reopening old hours. Calling a job again with the
+same `target` continues where it stopped.
 """

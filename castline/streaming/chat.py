@@ -7,57 +7,64 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.operators.skew import join_in_lanes
+from castline.functions.times import hour_number_sql
 from castline.operators.temporal import merge_sessions, session_fragments
-from castline.sources.database import Change, Database
-from castline.sources.feeds import Pace, read_feed
-from castline.sources.partitions import Partitions, by_day
+from castline.sources.feeds import Pace, read_messages
+from castline.sources.partitions import Partitions, by_hour
+from castline.sources.snapshots import schema_of
 from castline.streaming.runner import run_stream
-from castline.streaming.upkeep import days_around, in_time, remember_new, upsert
+from castline.streaming.tables import PlainTable, Revision, Target, hours_around
 
-ACTIVITY, ALERTS, SESSIONS = "chat_activity", "flood_alerts", "chat_sessions"
+ACTIVITY = PlainTable(
+    "chat_activity",
+    "chat_id bigint, window_start timestamp_ntz, message_count bigint, chatters bigint, late_count bigint",
+    by_hour("window_start"),
+)
+ALERTS = PlainTable(
+    "flood_alerts",
+    "chat_id bigint, user_id bigint, window_start timestamp_ntz, message_count bigint, distinct_texts bigint",
+    by_hour("window_start"),
+)
 
-SCHEMAS = {
-    ACTIVITY: "chat_id bigint, window_start timestamp_ntz, message_count bigint, chatters bigint, late_count bigint",
-    ALERTS: "chat_id bigint, user_id bigint, window_start timestamp_ntz, message_count bigint, distinct_texts bigint",
-    SESSIONS: "chat_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "message_count bigint",
-}
+# A session's partition names the hours from its first day to its end, counted from 1970, so it is found from any.
+SESSIONS = PlainTable(
+    "chat_sessions",
+    "chat_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, message_count bigint",
+    Partitions("hours", f"concat(24L * unix_date(date(session_start)), '_', {hour_number_sql('session_end')})"),
+)
 
-# A session lies in the folder of its first and last day, counted from 1970, so it is found from any day in between.
-_BY_SPAN = Partitions("days", "concat(unix_date(date(session_start)), '_', unix_date(date(session_end)))")
 
+def _memory(table: PlainTable, feed: DataFrame) -> PlainTable:
+    return PlainTable(f"{table.name}_messages", f"{schema_of(feed)}, batch bigint", by_hour("timestamp"))
 
-def _follow(
+
+def _keep_windows(
     feed: DataFrame,
-    name: str,
-    revise: Callable[[DataFrame, Change], None],
-    max_lateness: str | None,
-    target: str | None,
+    table: PlainTable,
+    window: tuple[str, str],
+    summarise: Callable[[DataFrame], DataFrame],
+    target: Target,
     pace: Pace,
 ) -> DataFrame:
-    """Have `revise` bring the table `name` up to date with the new messages of each batch, and return the table."""
-
-    def take_in(batch: DataFrame, change: Change) -> None:
-        change.create(name, SCHEMAS[name])
-        delivered = in_time(change, name, batch, "timestamp", max_lateness)
-        revise(remember_new(change, f"{name}_messages", delivered, "message_id", "timestamp"), change)
+    """Keep and return what `summarise` makes of the messages by `window_start`. A `window` has a length and a slide.
 
-    database = Database(feed.sparkSession, target)
-    run_stream(feed, database, name, take_in, pace)
-    return database.tables.or_empty(name, SCHEMAS[name])
+    Each hour in which a window with a new message starts is worked out afresh from the remembered messages.
+    """
+    memory, start = _memory(table, feed), F.window("timestamp", *window).start
 
+    def recount(batch: DataFrame, number: int) -> None:
+        new = target.remember(memory, batch, "message_id", number).withColumn("window_start", start)
+        starts = hours_around(new, "window_start", "0 hours", "0 hours")
+        hours = table.partitions.of(starts)
+        reached = hours_around(starts.toDF("timestamp"), "timestamp", "0 hours", f"1 hour + INTERVAL {window[0]}")
+        windows = target.read(memory, memory.partitions.holding(reached)).withColumn("window_start", start)
+        target.overwrite(table, summarise(windows.filter(F.expr(table.partitions.value).isin(hours))), hours)
 
-def _touched_windows(change: Change, name: str, new: DataFrame, key: list[str], length: str, slide: str) -> GroupedData:
-    """All remembered messages of the windows that have a new one, grouped by `key`."""
-    remembered = change.tables.part(f"{name}_messages", days_around(new, "timestamp", length, length))
-    remembered, new = (
-        rows.withColumn("window_start", F.window("timestamp", length, slide).start) for rows in (remembered, new)
-    )
-    return join_in_lanes(remembered, new.select(key).distinct(), key, "left_semi").groupBy(key)
+    run_stream(feed, target, table.name, recount, pace)
+    return target.read(table)
 
 
 def streaming_chat_activity(
@@ -70,21 +77,20 @@ def streaming_chat_activity(
     target: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Messages, distinct authors and late arrivals of each chat per window, kept in `chat_activity`."""
-    key, length = ["chat_id", "window_start"], f"{window_minutes:d} minutes"
+    """Messages, distinct authors and late arrivals of each chat per window, kept in `<target>/chat_activity`."""
 
-    def recount(new: DataFrame, change: Change) -> None:
-        activity = _touched_windows(change, ACTIVITY, new, key, length, length).agg(
+    def activity(messages: DataFrame) -> DataFrame:
+        return messages.groupBy("chat_id", "window_start").agg(
             F.expr("count(*) AS message_count"),
             F.expr("count(DISTINCT user_id) AS chatters"),
             F.expr("count_if(is_late) AS late_count"),
         )
-        upsert(change, ACTIVITY, activity, key, by_day("window_start"))
 
     is_late = f"received_at > timestamp + INTERVAL {late_minutes:d} MINUTES AS is_late"
-    feed = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=["chat_id", "timestamp"])
-    messages = feed.selectExpr("message_id", "chat_id", "user_id", "timestamp", is_late)
-    return _follow(messages, ACTIVITY, recount, max_lateness, target, pace)
+    feed = read_messages(spark, data_dir, max_lateness, pace).dropna(subset=["chat_id", "timestamp"])
+    feed = feed.selectExpr("message_id", "chat_id", "user_id", "timestamp", is_late)
+    length = f"{window_minutes:d} minutes"
+    return _keep_windows(feed, ACTIVITY, (length, length), activity, Target(spark, target), pace)
 
 
 def streaming_flood_alerts(
@@ -96,20 +102,31 @@ def streaming_flood_alerts(
     target: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """The minutes, starting every half minute, in which one user flooded a chat, kept in `flood_alerts`."""
-    key = ["chat_id", "user_id", "window_start"]
+    """The minutes, starting every half minute, in which one user flooded a chat, kept in `<target>/flood_alerts`."""
 
-    def recount(new: DataFrame, change: Change) -> None:
-        bursts = _touched_windows(change, ALERTS, new, key, "60 seconds", "30 seconds").agg(
+    def alerts(messages: DataFrame) -> DataFrame:
+        bursts = messages.groupBy("chat_id", "user_id", "window_start").agg(
             F.expr("count(*) AS message_count"), F.expr("count(DISTINCT text_digest) AS distinct_texts")
         )
         # Counts only grow, so an alert is revised but never withdrawn.
-        upsert(change, ALERTS, bursts.filter(f"message_count >= {least_messages:d}"), key, by_day("window_start"))
+        return bursts.filter(f"message_count >= {least_messages:d}")
 
     digest = "unhex(sha2(message_text, 256)) AS text_digest"
-    feed = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=["chat_id", "user_id", "timestamp"])
-    messages = feed.selectExpr("message_id", "chat_id", "user_id", "timestamp", digest)
-    return _follow(messages, ALERTS, recount, max_lateness, target, pace)
+    feed = read_messages(spark, data_dir, max_lateness, pace).dropna(subset=["chat_id", "user_id", "timestamp"])
+    feed = feed.selectExpr("message_id", "chat_id", "user_id", "timestamp", digest)
+    return _keep_windows(feed, ALERTS, ("60 seconds", "30 seconds"), alerts, Target(spark, target), pace)
+
+
+def _extended_sessions(new: DataFrame, target: Target, gap_minutes: int) -> Revision:
+    """The partitions that lie near any new message, with these messages merged into their sessions."""
+    author, gap = ["chat_id", "user_id"], f"{gap_minutes:d} minutes"
+    near = hours_around(new, "timestamp", gap, gap).selectExpr(hour_number_sql("timestamp"))
+    hours = F.lit([hour for (hour,) in near.collect()]).cast("array<bigint>")
+    first, last = (F.substring_index("hours", "_", side).cast("bigint") for side in (1, -1))
+    stored = target.read(SESSIONS, F.exists(hours, lambda hour: hour.between(first, last)))
+    pieces = session_fragments(new, author, "timestamp", gap_minutes).union(stored)
+    merged = merge_sessions(pieces, author, gap_minutes).withColumnRenamed("events", "message_count")
+    return Revision(merged, vacated=SESSIONS.partitions.of(stored))
 
 
 def streaming_chat_sessions(
@@ -121,27 +138,17 @@ def streaming_chat_sessions(
     target: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Each user's messages in a chat as sessions, parted by silences over `gap_minutes`, kept in `chat_sessions`.
+    """Each user's messages in a chat as sessions, parted by silences, kept in `<target>/chat_sessions`.
 
     A late message may extend a session or join two long after they ended. Spark's session windows cannot revise
-    their output, so each batch is merged with the stored sessions that lie near it.
+    their output, so each batch is merged with the stored sessions that lie within `gap_minutes` of it.
     """
-    author, gap = ["chat_id", "user_id"], f"{gap_minutes:d} minutes"
-
-    def extend_sessions(new: DataFrame, change: Change) -> None:
-        first, last = (f"unix_date(date(timestamp {sign} INTERVAL {gap}))" for sign in "-+")
-        days = [day for (day,) in new.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()]
-
-        def is_near(span: str) -> bool:
-            start, end = map(int, span.split("_"))
-            return any(start <= day <= end for day in days)
+    feed = read_messages(spark, data_dir, max_lateness, pace).select("message_id", "chat_id", "user_id", "timestamp")
+    output, memory = Target(spark, target), _memory(SESSIONS, feed)
 
-        nearby = _BY_SPAN.where(is_near)
-        stored, writers = change.tables.part(SESSIONS, nearby), new.select(author).distinct()
-        theirs = stored.join(writers, author, "left_semi").withColumnRenamed("message_count", "events")
-        pieces = session_fragments(new, author, "timestamp", gap_minutes).unionByName(theirs)
-        merged = merge_sessions(pieces, author, gap_minutes).withColumnRenamed("events", "message_count")
-        change.rewrite(SESSIONS, stored.join(writers, author, "left_anti").unionByName(merged), nearby)
+    def extend(batch: DataFrame, number: int) -> None:
+        new = output.remember(memory, batch, "message_id", number)
+        output.revise(f"batch-{number}", [SESSIONS], lambda: [_extended_sessions(new, output, gap_minutes)])
 
-    feed = read_feed(spark, data_dir, "message_feed", pace).select("message_id", *author, "timestamp").dropna()
-    return _follow(feed, SESSIONS, extend_sessions, max_lateness, target, pace)
+    run_stream(feed.dropna(), output, SESSIONS.name, extend, pace)
+    return output.read(SESSIONS)

@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from castline.model import MESSAGES
 from castline.operators.combining import not_yet_in, touched_by
 from castline.operators.skew import Lanes
-from castline.sources.database import Change, working_copy
-from castline.sources.feeds import Pace, read_feed
-from castline.sources.partitions import by_day, by_id_bucket
+from castline.sources.database import working_copy
+from castline.sources.feeds import Pace, read_feed, read_messages
+from castline.sources.partitions import by_hour, by_id_bucket
 from castline.sources.scratch import Workspace
 from castline.sources.snapshots import Snapshot
 from castline.streaming.runner import run_stream
-from castline.streaming.upkeep import in_time, remember_new, upsert
+from castline.streaming.tables import PlainTable, Revision, Target
 
-DELIVERIES = "message_deliveries"
-DELIVERIES_SCHEMA = f"{MESSAGES.schema}, outcome string, received_at timestamp_ntz"
+DELIVERIES = PlainTable(
+    "message_deliveries",
+    f"{MESSAGES.schema}, outcome string, received_at timestamp_ntz, batch bigint",
+    by_hour("received_at"),
+)
 
 # The messages that the totals began with. Other jobs may have changed `messages` since.
 COUNTED_AT_START = "messages_counted_at_start"
 
-CHANNEL_TOTALS = "channel_message_totals"
+COUNTED_SINCE = PlainTable(
+    "channel_message_totals_messages",
+    "message_id bigint, chat_id bigint, timestamp timestamp_ntz, characters int, batch bigint",
+    by_hour("timestamp"),
+)
 
 # The ids of a batch are described to the scan of the stored messages by at most this many ranges.
 _ID_RANGES = 64
@@ -63,26 +70,27 @@ def streaming_message_ingest(
 ) -> DataFrame:
     """Append each good delivered message to a working copy once, and return every message with its outcome.
 
-    Bad messages go to `message_quarantine` with their reason. All outcomes are kept in `message_deliveries`, by the day
-    of their first receipt, where redeliveries are recognised. The three tables advance together.
+    Bad messages go to `message_quarantine` with their reason, and are published together with the good ones. All
+    outcomes are first noted in `<target>/message_deliveries`, by hour of receipt, where redeliveries are recognised.
     """
+    database = working_copy(spark, data_dir, target)
+    output = Target(spark, database.root)
 
-    def ingest(batch: DataFrame, change: Change) -> None:
-        change.create(DELIVERIES, DELIVERIES_SCHEMA)
-        tables = change.tables
+    def ingest(batch: DataFrame, number: int) -> None:
+        if database.has_applied(DELIVERIES.name, number):
+            return
         with Workspace() as work:
-            delivered = work.table(batch.distinct())
-            days = by_day("received_at").of(delivered)
-            new = work.table(not_yet_in(tables.part(DELIVERIES, days), delivered, "message_id"))
-            outcomes = _with_outcome(new, _near_in_id(tables["messages"], new), tables)
-            judged = change.append(DELIVERIES, outcomes, days).drop("received_at")
+            delivered = work.table(batch)
+            outcomes = _with_outcome(delivered, _near_in_id(database.tables["messages"], delivered), database.tables)
+            judged = output.remember(DELIVERIES, outcomes, "message_id", number).drop("received_at")
+        change = database.change(DELIVERIES.name, number)
         change.append("messages", judged.filter("outcome = 'appended'").drop("outcome"))
         rejected = judged.filter("outcome NOT IN ('appended', 'already_stored')")
         change.append("message_quarantine", rejected.withColumnRenamed("outcome", "reason"))
+        change.commit()
 
-    database = working_copy(spark, data_dir, target)
-    run_stream(read_feed(spark, data_dir, "message_feed", pace), database, DELIVERIES, ingest, pace)
-    return database.tables.or_empty(DELIVERIES, DELIVERIES_SCHEMA).drop("received_at")
+    run_stream(read_feed(spark, data_dir, "message_feed", pace), output, DELIVERIES.name, ingest, pace)
+    return output.read(DELIVERIES).drop("received_at", "batch")
 
 
 def _channel_totals(messages: DataFrame, chats: DataFrame, are_new: bool) -> DataFrame:
@@ -104,40 +112,47 @@ def streaming_channel_message_counts(
     spark: SparkSession,
     data_dir: str,
     *,
+    buckets: int = 64,
     max_lateness: str | None = None,
     target: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Each channel's message count and mean length over stored and delivered messages.
 
-    The totals start from the stored messages and are kept in `channel_message_totals`. A delivery counts once,
-    unless it is incomplete or stored already.
+    The totals start from the stored messages and are kept in `<target>/channel_message_totals`. A delivery counts once,
+    unless it is incomplete or stored already. A batch rewrites only those of the `buckets` of channels that it touches.
+    Their number is fixed for a target.
     """
     database = working_copy(spark, data_dir, target, ["messages", "chats", "channels"])
-    measured = ["message_id", "chat_id", "timestamp", "length(message_text) AS characters"]
-    chats, buckets = database.tables["chats"], by_id_bucket("channel_id")
-    if CHANNEL_TOTALS not in database.tables:
+    if COUNTED_AT_START not in database.tables:
         start = database.change()
         start.link(COUNTED_AT_START, database.tables.files["messages"])
-        totals = _channel_totals(database.tables["messages"].selectExpr(measured), chats, are_new=False)
-        start.replace(CHANNEL_TOTALS, totals, buckets)
         start.commit()
-    stored = database.tables[COUNTED_AT_START]
+    stored, chats, output = database.tables[COUNTED_AT_START], database.tables["chats"], Target(spark, database.root)
+    measured = ["message_id", "chat_id", "timestamp", "length(message_text) AS characters"]
+    totals = PlainTable(
+        "channel_message_totals",
+        "channel_id bigint, message_count bigint, new_messages bigint, characters bigint",
+        by_id_bucket("channel_id", buckets),
+    )
+    output.keep_settings(totals, buckets=buckets)
+    at_start = _channel_totals(stored.selectExpr(measured), chats, are_new=False)
+    output.revise("start", [totals], lambda: [Revision(at_start)])
+
+    def increased(new: DataFrame, work: Workspace) -> list[Revision]:
+        unknown = not_yet_in(_near_in_id(stored, new), new, "message_id")
+        added = work.table(_channel_totals(unknown, chats, are_new=True))
+        return [Revision(_summed(output.read(totals, totals.partitions.holding(added)).unionByName(added)))]
 
-    def add_to_totals(batch: DataFrame, change: Change) -> None:
-        delivered = in_time(change, CHANNEL_TOTALS, batch, "timestamp", max_lateness)
-        new = remember_new(change, f"{CHANNEL_TOTALS}_messages", delivered, "message_id", "timestamp")
+    def add_to_totals(batch: DataFrame, number: int) -> None:
+        new = output.remember(COUNTED_SINCE, batch, "message_id", number)
         with Workspace() as work:
-            added = work.table(
-                _channel_totals(not_yet_in(_near_in_id(stored, new), new, "message_id"), chats, are_new=True)
-            )
-            so_far = change.tables.part(CHANNEL_TOTALS, buckets.of(added)).join(added, "channel_id", "left_semi")
-            upsert(change, CHANNEL_TOTALS, _summed(so_far.unionByName(added)), ["channel_id"], buckets)
-
-    complete = read_feed(spark, data_dir, "message_feed", pace).dropna(subset=MESSAGES.required_columns)
-    run_stream(complete.selectExpr(measured), database, CHANNEL_TOTALS, add_to_totals, pace)
+            output.revise(f"batch-{number}", [totals], lambda: increased(new, work))
+
+    complete = read_messages(spark, data_dir, max_lateness, pace).dropna(subset=MESSAGES.required_columns)
+    run_stream(complete.selectExpr(measured), output, totals.name, add_to_totals, pace)
     return (
-        database.tables[CHANNEL_TOTALS]
+        output.read(totals)
         .join(database.tables["channels"], "channel_id")
         .withColumn("avg_message_length", F.expr("characters / message_count"))
         .select("channel_id", "channel_name", "message_count", "new_messages", "avg_message_length")

@@ -7,19 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from castline.operators.combining import touched_by
 from castline.operators.skew import join_in_lanes
 from castline.operators.temporal import followed_within
-from castline.sources.database import Change, Database, read_tables
+from castline.sources.database import read_tables
 from castline.sources.feeds import Pace, read_feed
+from castline.sources.partitions import by_hour
 from castline.sources.scratch import Workspace
 from castline.streaming.runner import run_stream
-from castline.streaming.upkeep import days_around, remember_new
+from castline.streaming.tables import PlainTable, Target, hours_around
 
-MATCHES = "chat_after_subscribing"
-SEEN_SUBSCRIPTIONS = "seen_subscriptions"
-SEEN_MESSAGES = "seen_messages"
-
-MATCHES_SCHEMA = (
+SEEN_SUBSCRIPTIONS = PlainTable(
+    "seen_subscriptions",
+    "change_id bigint, user_id bigint, channel_id bigint, subscribed_at timestamp_ntz, batch bigint",
+    by_hour("subscribed_at"),
+)
+SEEN_MESSAGES = PlainTable(
+    "seen_messages",
+    "message_id bigint, user_id bigint, channel_id bigint, sent_at timestamp_ntz, batch bigint",
+    by_hour("sent_at"),
+)
+MATCHES = PlainTable(
+    "chat_after_subscribing",
     "change_id bigint, message_id bigint, user_id bigint, channel_id bigint, "
-    "subscribed_at timestamp_ntz, sent_at timestamp_ntz"
+    "subscribed_at timestamp_ntz, sent_at timestamp_ntz, batch bigint",
+    by_hour("subscribed_at"),
 )
 
 
@@ -36,28 +45,28 @@ def _both_feeds(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return subscriptions.dropna().unionByName(messages.dropna(), allowMissingColumns=True)
 
 
-def _match_arrivals(arrivals: DataFrame, chats: DataFrame, minutes: int, change: Change) -> None:
+def _match_arrivals(arrivals: DataFrame, number: int, chats: DataFrame, minutes: int, target: Target) -> None:
     """Note the arrivals that are new, and append each match of which they are the later side to arrive."""
-    earlier, reach = change.tables, f"{minutes:d} minutes"
     subscribed = arrivals.dropna(subset="change_id").selectExpr(
         "change_id", "user_id", "channel_id", "time AS subscribed_at"
     )
-    new_subscriptions = remember_new(change, SEEN_SUBSCRIPTIONS, subscribed, "change_id", "subscribed_at")
+    new_subscriptions = target.remember(SEEN_SUBSCRIPTIONS, subscribed, "change_id", number)
     sent = arrivals.dropna(subset="message_id").selectExpr("message_id", "user_id", "chat_id", "time AS sent_at")
     in_channels = join_in_lanes(sent, touched_by(chats, sent, "chat_id").select("chat_id", "channel_id"), "chat_id")
-    new_messages = remember_new(change, SEEN_MESSAGES, in_channels.drop("chat_id"), "message_id", "sent_at")
+    new_messages = target.remember(SEEN_MESSAGES, in_channels.drop("chat_id"), "message_id", number)
 
     def matches(subscriptions: DataFrame, messages: DataFrame) -> DataFrame:
         author, times = ["user_id", "channel_id"], ("subscribed_at", "sent_at")
         pairs = followed_within(subscriptions, messages, author, times, minutes)
         return pairs.select("change_id", "message_id", *author, *times)
 
-    later_days = days_around(new_subscriptions, "subscribed_at", "0 minutes", reach)
-    found = matches(new_subscriptions, change.tables.part(SEEN_MESSAGES, later_days))
-    if SEEN_SUBSCRIPTIONS in earlier:
-        earlier_days = days_around(new_messages, "sent_at", reach, "0 minutes")
-        found = found.union(matches(earlier.part(SEEN_SUBSCRIPTIONS, earlier_days), new_messages))
-    change.append(MATCHES, found)
+    reach = f"{minutes:d} minutes"
+    later = hours_around(new_subscriptions, "subscribed_at", "0 minutes", reach).toDF("sent_at")
+    earlier = hours_around(new_messages, "sent_at", reach, "0 minutes").toDF("subscribed_at")
+    found = matches(new_subscriptions, target.read(SEEN_MESSAGES, SEEN_MESSAGES.partitions.holding(later)))
+    waiting = target.read(SEEN_SUBSCRIPTIONS, SEEN_SUBSCRIPTIONS.partitions.holding(earlier))
+    found = found.union(matches(waiting.filter(f"batch < {number:d}"), new_messages))
+    target.remember(MATCHES, found, ["change_id", "message_id"], number)
 
 
 def streaming_chat_after_subscribing(
@@ -65,15 +74,15 @@ def streaming_chat_after_subscribing(
 ) -> DataFrame:
     """Each new subscription with the messages that the user wrote in that channel soon after.
 
-    The matches are appended to `chat_after_subscribing`. Either side may arrive first, however late, so a join of the
-    two streams would hold both feeds in executor state for ever. They are kept in narrow tables instead, of which a
-    batch reads only the days that it touches.
+    The matches are appended to `<target>/chat_after_subscribing`. Either side may arrive first, however late, so a join
+    of the two streams would hold both feeds in executor state for ever. They are kept in narrow tables instead, of
+    which a batch reads only the hours that it touches.
     """
-    chats, database = read_tables(spark, data_dir)["chats"], Database(spark, target)
+    chats, output = read_tables(spark, data_dir)["chats"], Target(spark, target)
 
-    def match(batch: DataFrame, change: Change) -> None:
+    def match(batch: DataFrame, number: int) -> None:
         with Workspace() as work:
-            _match_arrivals(work.table(batch.distinct()), chats, within_minutes, change)
+            _match_arrivals(work.table(batch), number, chats, within_minutes, output)
 
-    run_stream(_both_feeds(spark, data_dir, pace), database, MATCHES, match, pace)
-    return database.tables.or_empty(MATCHES, MATCHES_SCHEMA)
+    run_stream(_both_feeds(spark, data_dir, pace), output, MATCHES.name, match, pace)
+    return output.read(MATCHES).drop("batch")

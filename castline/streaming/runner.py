@@ -1,4 +1,4 @@
-"""Running a stream into a database, exactly once."""
+"""Running a stream batch by batch."""
 
 from __future__ import annotations
 
@@ -6,27 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from castline.sources.database import Change, Database
 from castline.sources.feeds import Pace
+from castline.streaming.tables import Target
 
 
 def run_stream(
-    rows: DataFrame, database: Database, name: str, apply_batch: Callable[[DataFrame, Change], object], pace: Pace
+    rows: DataFrame, target: Target, name: str, apply_batch: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Publish each batch of `rows` as one change, together with the batch's number.
+    """Hand each batch of `rows` and its number to `apply_batch`, from where the stream of this name stopped.
 
-    Spark repeats a batch if it stopped before noting it as done. The number tells whether its rows are in already.
+    Spark repeats a batch, with the same rows and number, if it stopped before noting it as done.
     """
-
-    def publish(batch: DataFrame, number: int) -> None:
-        if not database.has_applied(name, number):
-            change = database.change(name, number)
-            apply_batch(batch, change)
-            change.commit()
-
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(publish).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{database.root}/_checkpoints/{name}")
+    writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{target.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:

@@ -6,23 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.operators.combining import touched_by
-from castline.operators.ranking import top_per_group
 from castline.plans.maintenance.subscriptions import deciding_changes
-from castline.sources.database import Change, working_copy
+from castline.sources.database import read_tables
 from castline.sources.feeds import Pace, read_feed
-from castline.sources.partitions import by_id_bucket
+from castline.sources.partitions import Partitions, by_id_bucket
 from castline.sources.scratch import Workspace
+from castline.sources.snapshots import Snapshot
 from castline.streaming.runner import run_stream
-from castline.streaming.upkeep import upsert
-
-# Where each subscription counts, and the change that put it there, if any. A null channel means nowhere.
-PLACEMENTS = "subscription_placements"
-COUNTS = "subscriber_counts"
-# The first places within each bucket of the counts, among which the leaders are found without reading every bucket.
-CONTENDERS = "subscriber_count_contenders"
-LEADERS = "leading_channels"
-
-_BY_SUBSCRIPTION, _BY_CHANNEL = by_id_bucket("subscription_id"), by_id_bucket("channel_id")
+from castline.streaming.tables import PlainTable, Revision, Target
 
 
 def _moves(latest: DataFrame, placements: DataFrame) -> DataFrame:
@@ -43,66 +34,96 @@ def _moves(latest: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
-def _publish_leaders(rewritten: DataFrame, change: Change, places: int) -> None:
-    """Rank the channels anew, given all counts of the buckets that were just rewritten."""
-    order = [F.desc("subscriber_count"), "channel_id"]
-    in_buckets = rewritten.selectExpr(f"{_BY_CHANNEL.value} AS bucket", "channel_id", "subscriber_count")
-    contenders = top_per_group(in_buckets, ["bucket"], order, places).drop("place")
-    if CONTENDERS in change.tables:
-        contenders = contenders.union(change.tables[CONTENDERS].join(contenders, "bucket", "left_anti"))
-    leaders = change.replace(CONTENDERS, contenders).orderBy(order).limit(places)
-    ranking = "sort_array(collect_list(struct(-subscriber_count AS rank, channel_id, subscriber_count)))"
-    change.replace(
-        LEADERS,
-        leaders.selectExpr(f"posexplode({ranking}) AS (position, leader)").selectExpr(
-            "position + 1 AS top_place", "leader.channel_id", "leader.subscriber_count"
-        ),
-    )
+class _Standings:
+    """The three tables of the job, and their revisions at the start and for a batch."""
+
+    def __init__(self, target: Target, places: int, buckets: int):
+        self._target, self._places = target, places
+        # Where each subscription counts, and the change that put it there, if any. A null channel means nowhere.
+        self.placements = PlainTable(
+            "subscription_placements",
+            "subscription_id bigint, changed_at timestamp_ntz, change_id bigint, channel_id bigint",
+            by_id_bucket("subscription_id", buckets),
+        )
+        self.counts = PlainTable(
+            "subscriber_counts",
+            "channel_id bigint, subscriber_count bigint, net_change bigint",
+            by_id_bucket("channel_id", buckets),
+        )
+        self.leaders = PlainTable(
+            "leading_channels",
+            "top_place int, channel_id bigint, subscriber_count bigint",
+            Partitions("top", f"{places:d}"),
+        )
+        self.tables = [self.counts, self.leaders, self.placements]
+
+    def at_start(self, stored: Snapshot, work: Workspace) -> list[Revision]:
+        counts = work.table(
+            stored["channels"]
+            .join(stored["subscriptions"].groupBy("channel_id").count(), "channel_id", "left")
+            .selectExpr("channel_id", "coalesce(count, 0) AS subscriber_count", "0L AS net_change")
+        )
+        unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id"]
+        placements = stored["subscriptions"].selectExpr("subscription_id", *unchanged, "channel_id")
+        return [Revision(counts), self._ranked(counts), Revision(placements)]
+
+    def after(self, changes: DataFrame, work: Workspace) -> list[Revision]:
+        latest = work.table(deciding_changes(changes))
+        placed = self._target.read(self.placements, self.placements.partitions.holding(latest))
+        moves = work.table(_moves(latest, placed))
+        gains = work.table(
+            moves.selectExpr("stack(2, channel_id, 1, left_channel_id, -1) AS (channel_id, gain)")
+            .groupBy("channel_id")
+            .agg(F.expr("sum(gain) AS gain"))
+            .filter("channel_id IS NOT NULL AND gain <> 0")
+        )
+        touched = self.counts.partitions.holding(gains)
+        counts = work.table(
+            self._target.read(self.counts, touched)
+            .join(gains, "channel_id", "left")
+            .fillna(0, "gain")
+            .selectExpr("channel_id", "subscriber_count + gain AS subscriber_count", "net_change + gain AS net_change")
+        )
+        placements = placed.join(moves, "subscription_id", "left_anti").union(moves.drop("left_channel_id"))
+        leaders = self._ranked(counts.union(self._target.read(self.counts, ~touched)))
+        return [Revision(counts), leaders, Revision(placements)]
+
+    def _ranked(self, counts: DataFrame) -> Revision:
+        leaders = counts.orderBy(F.desc("subscriber_count"), "channel_id").limit(self._places)
+        ranking = "sort_array(collect_list(struct(-subscriber_count AS rank, channel_id, subscriber_count)))"
+        return Revision(
+            leaders.selectExpr(f"posexplode({ranking}) AS (position, leader)").selectExpr(
+                "position + 1 AS top_place", "leader.channel_id", "leader.subscriber_count"
+            )
+        )
 
 
 def streaming_subscriber_counts(
-    spark: SparkSession, data_dir: str, *, places: int = 10, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    places: int = 10,
+    buckets: int = 64,
+    target: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Every channel's current subscription count, its change since the start, and its place among the top.
 
-    The counts start from the stored subscriptions and are kept in `subscriber_counts`, the leaders in
-    `leading_channels`. A change moves one subscription between channels unless a later one is known already.
-    `places` must stay the same for a target.
+    The counts start from the stored subscriptions and are kept in `<target>/subscriber_counts`, the leaders in
+    `<target>/leading_channels`. A change moves one subscription between channels unless a later one is known already.
+    A batch rewrites only those of the `buckets` of ids that it touches. `places` and `buckets` are fixed for a target.
     """
-    database = working_copy(spark, data_dir, target, ["subscriptions", "channels"])
-    if COUNTS not in database.tables:
-        stored, start = database.tables["subscriptions"], database.change()
-        unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id"]
-        start.replace(PLACEMENTS, stored.selectExpr("subscription_id", *unchanged, "channel_id"), _BY_SUBSCRIPTION)
-        counts = (
-            database.tables["channels"]
-            .join(stored.groupBy("channel_id").count(), "channel_id", "left")
-            .selectExpr("channel_id", "coalesce(count, 0) AS subscriber_count", "0L AS net_change")
-        )
-        _publish_leaders(start.replace(COUNTS, counts, _BY_CHANNEL), start, places)
-        start.commit()
+    output = Target(spark, target)
+    standings = _Standings(output, places, buckets)
+    output.keep_settings(standings.counts, places=places, buckets=buckets)
+    with Workspace() as work:
+        output.revise("start", standings.tables, lambda: standings.at_start(read_tables(spark, data_dir), work))
 
-    def apply_changes(batch: DataFrame, change: Change) -> None:
+    def apply_changes(batch: DataFrame, number: int) -> None:
         with Workspace() as work:
-            latest = work.table(deciding_changes(batch))
-            moves = work.table(_moves(latest, change.tables.part(PLACEMENTS, _BY_SUBSCRIPTION.of(latest))))
-            upsert(change, PLACEMENTS, moves.drop("left_channel_id"), ["subscription_id"], _BY_SUBSCRIPTION)
-            gains = (
-                moves.selectExpr("stack(2, channel_id, 1, left_channel_id, -1) AS (channel_id, gain)")
-                .groupBy("channel_id")
-                .agg(F.expr("sum(gain) AS gain"))
-                .filter("gain <> 0")
-            )
-            counts = (
-                change.tables.part(COUNTS, _BY_CHANNEL.of(gains))
-                .join(gains, "channel_id")
-                .selectExpr(
-                    "channel_id", "subscriber_count + gain AS subscriber_count", "net_change + gain AS net_change"
-                )
-            )
-            _publish_leaders(upsert(change, COUNTS, counts, ["channel_id"], _BY_CHANNEL), change, places)
+            output.revise(f"batch-{number}", standings.tables, lambda: standings.after(batch, work))
 
-    run_stream(read_feed(spark, data_dir, "subscription_changes", pace), database, COUNTS, apply_changes, pace)
-    return database.tables[COUNTS].join(
-        database.tables[LEADERS].select("channel_id", "top_place"), "channel_id", "left"
-    )
+    feed = read_feed(spark, data_dir, "subscription_changes", pace)
+    run_stream(feed, output, standings.counts.name, apply_changes, pace)
+    top_places = output.read(standings.leaders).select("channel_id", "top_place")
+    return output.read(standings.counts).join(top_places, "channel_id", "left")

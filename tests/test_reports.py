@@ -1,6 +1,7 @@
 """The standard reports on a few rows whose answers were worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from castline.plans.loading.tables import compact_tables
 from castline.plans.reports import standard
 from castline.plans.reports.publishing import publish_reports
 from castline.sources.database import register_views
-from tests.support import at, bag, run_plain_sql, write_tables
+from tests.support import at, bag, executed_plan, run_plain_sql, write_tables
 
 # The accounts and chat lines are made up for the test.
 TABLES = {
@@ -124,13 +125,14 @@ def test_a_long_chat_is_returned_whole(spread, tmp_path):
 
 def test_old_rows_are_read_from_the_folders_of_old_months_alone(spark, data_dir, target):
     compact_tables(spark, data_dir, target=target)
+    later = [path for path in Path(target).glob("*/*/*/*.parquet") if path.parent.name > "month_start=2024-02-01"]
+    for path in later:
+        # The file is ruined on purpose for the test, so that any read of it fails.
+        path.write_bytes(bytes(path.stat().st_size))
     for report in (standard.old_messages, standard.stale_subscriptions):
         old = report(spark, target)
-        assert bag(old) == bag(report(spark, data_dir))
-        assert {path.split("/")[-2] for path in old.inputFiles()} == {
-            "month_start=2024-01-01",
-            "month_start=2024-02-01",
-        }
+        assert later and bag(old) == bag(report(spark, data_dir))
+        assert "PartitionFilters: [isnotnull(month_start" in executed_plan(old)
 
 
 def test_parameters_of_an_unknown_report_are_refused(spark, data_dir):

@@ -12,12 +12,24 @@ from castline.model import TABLES
 from castline.plans.loading.tables import compact_tables
 from castline.sources.database import Change, Database, read_tables
 from castline.sources.feeds import Pace
+from castline.sources.folders import NewFolder
 from castline.streaming.chat import streaming_chat_activity, streaming_chat_sessions
 from castline.streaming.messages import streaming_channel_message_counts, streaming_message_ingest
+from castline.streaming.subscriptions import streaming_subscriber_counts
+from castline.streaming.tables import Target
 from tests.support import arrow_table, assert_matches_plain_sql, at, bag, run_plain_sql, stored
 
 FEEDS = ("message_feed", "subscription_changes")
 FILE_BY_FILE = Pace(batch_bytes=1)
+KEPT_TABLES = {
+    "streaming_chat_activity": "chat_activity",
+    "streaming_chat_sessions": "chat_sessions",
+    "streaming_flood_alerts": "flood_alerts",
+    "streaming_message_ingest": "message_deliveries",
+    "streaming_channel_message_counts": "channel_message_totals",
+    "streaming_chat_after_subscribing": "chat_after_subscribing",
+    "streaming_subscriber_counts": "subscriber_counts",
+}
 
 
 class Inbox:
@@ -49,6 +61,15 @@ def corrupt(path):
     path.write_bytes(bytes(path.stat().st_size))
 
 
+def assert_any_reader_sees(result, target, name):
+    """The job's folder, read without the library, holds just the rows of its result."""
+    plain = result.sparkSession.read.parquet(f"{target}/{KEPT_TABLES[name]}")
+    if "channel_name" in result.columns:
+        plain = plain.join(read_tables(result.sparkSession, target)["channels"], "channel_id")
+    shared = [column for column in result.columns if column in plain.columns]
+    assert len(shared) >= 3 and bag(plain.select(shared)) == bag(result.select(shared))
+
+
 @pytest.fixture
 def inbox(awkward_dir, tmp_path):
     return Inbox(awkward_dir, tmp_path / "inbox")
@@ -60,28 +81,58 @@ def test_shuffled_redelivered_batches_and_a_restart(spark, inbox, target, name):
     inbox.deliver(2)
     job(spark, inbox.folder, target=target)
     inbox.deliver(0, 1)
-    assert_matches_plain_sql(job(spark, inbox.folder, target=target, pace=FILE_BY_FILE), job, inbox.source)
+    result = job(spark, inbox.folder, target=target, pace=FILE_BY_FILE)
+    assert_matches_plain_sql(result, job, inbox.source)
+    assert_any_reader_sees(result, target, name)
     assert len(list(Path(target).glob("_checkpoints/*/commits/[0-9]*"))) == 3
 
 
-@pytest.mark.parametrize("published", [False, True])
-@pytest.mark.parametrize("job", [streaming_message_ingest, streaming_channel_message_counts, streaming_chat_activity])
-def test_a_crash_next_to_the_commit_neither_loses_nor_doubles_rows(spark, inbox, target, monkeypatch, job, published):
-    def crashing(change, commit=Change.commit):
-        if published:
-            commit(change)
+@pytest.mark.parametrize(
+    ("job", "owner", "step", "is_done"),
+    [
+        (streaming_message_ingest, Change, "commit", False),
+        (streaming_message_ingest, Change, "commit", True),
+        (streaming_chat_activity, Target, "overwrite", False),
+        (streaming_chat_activity, Target, "overwrite", True),
+        (streaming_channel_message_counts, Target, "overwrite", False),
+        (streaming_channel_message_counts, NewFolder, "discard", True),
+        (streaming_chat_sessions, Target, "overwrite", True),
+        (streaming_subscriber_counts, Target, "overwrite", True),
+    ],
+)
+def test_a_crash_neither_loses_nor_doubles_rows(spark, inbox, target, monkeypatch, job, owner, step, is_done):
+    def crashing(*arguments, do=getattr(owner, step)):
+        if is_done:
+            do(*arguments)
         raise ConnectionError
 
     inbox.deliver(0)
     job(spark, inbox.folder, target=target)
     inbox.deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Change, "commit", crashing)
+        patch.setattr(owner, step, crashing)
         job(spark, inbox.folder, target=target)
     inbox.deliver(2)
     assert_matches_plain_sql(job(spark, inbox.folder, target=target), job, inbox.source)
 
 
+def test_a_run_frees_what_it_wrote_itself_and_deletes_nothing_of_an_earlier_one(spark, inbox, target):
+    inbox.put("message_feed", 0, [chat_line(0, "2024-01-20 10:00")])
+    streaming_chat_activity(spark, inbox.folder, target=target)
+    (first,) = Path(target).glob("chat_activity/*/*.parquet")
+    for key in (1, 2):
+        inbox.put("message_feed", key, [chat_line(key, "2024-01-20 10:01")])
+    (window,) = streaming_chat_activity(spark, inbox.folder, target=target, pace=FILE_BY_FILE).collect()
+    assert window.message_count == 3
+    assert [path.name for path in Path(target, "_replaced").rglob("*.parquet")] == [first.name]
+
+
+def test_a_target_keeps_its_number_of_buckets(spark, inbox, target):
+    streaming_channel_message_counts(spark, inbox.folder, target=target, buckets=4)
+    with pytest.raises(ValueError, match="'buckets': 4"):
+        streaming_channel_message_counts(spark, inbox.folder, target=target)
+
+
 def test_totals_stay_right_beside_an_ingest_into_the_same_database(spark, inbox, target):
     inbox.deliver(0)
     streaming_channel_message_counts(spark, inbox.folder, target=target)
@@ -112,7 +163,7 @@ def test_a_late_message_joins_two_sessions(spark, inbox, target):
         ("23:45", "00:45", 3),
         ("01:15", "01:15", 1),
     ]
-    assert bag(read_tables(spark, target)["chat_sessions"]) == bag(sessions)
+    assert bag(spark.read.parquet(f"{target}/chat_sessions").drop("hours")) == bag(sessions)
 
 
 def test_a_feed_without_files_gives_an_empty_table(spark, inbox):
@@ -120,7 +171,7 @@ def test_a_feed_without_files_gives_an_empty_table(spark, inbox):
     assert result.columns == run_plain_sql(streaming_chat_activity, inbox.source)[0] and result.isEmpty()
 
 
-@pytest.mark.parametrize(("max_lateness", "windows"), [(None, 4), ("1 day", 3)])
+@pytest.mark.parametrize(("max_lateness", "windows"), [(None, 4), ("15 days", 3)])
 def test_a_row_is_dropped_for_being_late_only_on_request(spark, inbox, target, max_lateness, windows):
     options = {"target": target, "max_lateness": max_lateness}
     inbox.put("message_feed", 0, [chat_line(1, "2024-01-20 10:00"), chat_line(2, "2024-01-20 11:00")])
@@ -137,20 +188,8 @@ def test_a_file_with_an_old_time_stamp_is_still_read(spark, inbox, target):
     assert streaming_message_ingest(spark, inbox.folder, target=target).count() == 2
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("streaming_chat_activity", "chat_activity"),
-        ("streaming_chat_sessions", "chat_sessions"),
-        ("streaming_flood_alerts", "flood_alerts"),
-        ("streaming_message_ingest", "message_deliveries"),
-        ("streaming_channel_message_counts", "channel_message_totals"),
-        ("streaming_chat_after_subscribing", "chat_after_subscribing"),
-    ],
-)
-def test_a_very_late_row_reads_no_day_in_between_and_the_table_holds_only_current_rows(
-    spark, inbox, target, name, table
-):
+@pytest.mark.parametrize("name", [name for name in KEPT_TABLES if name != "streaming_subscriber_counts"])
+def test_a_very_late_row_reads_no_day_in_between_and_the_table_holds_only_current_rows(spark, inbox, target, name):
     def flood(first_key, day):
         return [
             (key, 4, 4, "spam", at(f"{day} 12:00:01"), at(f"{day} 12:01")) for key in range(first_key, first_key + 10)
@@ -166,8 +205,8 @@ def test_a_very_late_row_reads_no_day_in_between_and_the_table_holds_only_curren
 
     between = {
         path: path.read_bytes()
-        for split in ("day=2023-06-15", "days=19523_*")
-        for path in Path(target).glob(f"*/*/{split}/*.parquet")
+        for split in ("hour=2023-06-15T*", f"hours={19_523 * 24}_*")
+        for path in Path(target).glob(f"*/{split}/*.parquet")
     }
     for path in between:
         corrupt(path)
@@ -175,16 +214,17 @@ def test_a_very_late_row_reads_no_day_in_between_and_the_table_holds_only_curren
     result = job(spark, inbox.folder, target=target)
     for path, content in between.items():
         path.write_bytes(content)
-    assert between and read_tables(spark, target)[table].count() == result.count() > 0
+    assert between and not result.isEmpty()
+    assert_any_reader_sees(result, target, name)
     assert_matches_plain_sql(result, job, inbox.folder)
 
 
 def test_a_change_reads_only_the_bucket_of_its_subscription(spark, inbox, target):
     job = JOBS["streaming_subscriber_counts"]
     job(spark, inbox.folder, target=target)
-    for path in Path(target).glob("subscription_placements/*/bucket=0/*.parquet"):
-        corrupt(path)
-    inbox.put("subscription_changes", 0, [(1, at("2024-09-01"), False, 5 * 2**20, 4, 4, at("2024-09-01"), None, None)])
+    (path,) = Path(target).glob("subscription_placements/bucket=0/*.parquet")
+    corrupt(path)
+    inbox.put("subscription_changes", 0, [(1, at("2024-09-01"), False, 5 * 256, 4, 4, at("2024-09-01"), None, None)])
     assert_matches_plain_sql(job(spark, inbox.folder, target=target), job, inbox.folder)
 
 
