@@ -104,10 +104,10 @@ def _diagnosed(turns: DataFrame) -> DataFrame:
     rows = turns.selectExpr(
         "struct(conv_id) AS conversation", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    placed = with_running(rows, ["conversation"], ["turn", "role", "text"], place=Running("sum", "1", "before"))
-    placed = placed.withColumns(
+    marked = rows.withColumns(
         {"digest": F.unhex(F.sha2("text", 256)), "ending": F.right(F.rtrim("text", F.lit(whitespace)), F.lit(1))}
     )
+    placed = with_running(marked, ["conversation"], ["turn", "role", "text"], place=Running("sum", "1", "before"))
     fault = """
         CASE WHEN ending = '' THEN 'blank'
              WHEN place > first_place THEN 'duplicate'
