@@ -7,6 +7,7 @@ embedding) and `pages` (page_id, url, html). Tokenizer files are read from the f
 from __future__ import annotations
 
 import os
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def _tokenizer_path(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
 
 
+@cache
 def _encoder(file_name: str) -> BytePairEncoder:
+    """Reading a tokenizer's file takes far more memory than its tables do, so it is done once."""
     return BytePairEncoder(_tokenizer_path(file_name))
 
 
