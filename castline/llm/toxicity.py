@@ -1,11 +1,12 @@
-"""Toxicity scores from a factorization machine over hashed terms (Rendle, "Factorization machines", 2010).
+"""Toxicity scores from a factorization machine over hashed terms.
 
 Besides a weight, every term has a short vector, and two terms in one text add the product of their vectors to its
 score. So the model can learn that an insult together with the name of a group is toxic although neither is alone,
 which no sum of weights can express.
 
-Spark hashes the labelled texts and counts their terms to choose the ones worth a parameter. The model is fitted to a
-bounded sample, of one bit per chosen term, and then scores every text where it is read.
+Every term hashes to a slot in a table of fixed size, so none is left out. Spark turns a bounded sample of the labelled
+texts into sparse rows of slots, the model is fitted to these (see `factorization`), and it then scores every text where
+that is read.
 """
 
 from __future__ import annotations
@@ -23,162 +24,87 @@ from pyspark.sql import functions as F
 from castline.defaults import SEED
 from castline.functions.draws import Draws
 from castline.llm.expressions import valid_texts
+from castline.llm.factorization import Descent, chance, descend, logits
 from castline.llm.ragged import Ragged, hash_strings, split_words, text_slices
-from castline.sources.scratch import Workspace, materialize_measured
+from castline.sources.scratch import Workspace
 
 # The beginnings of a word that count as terms of their own, so that its other forms share what is learned of it.
 STEM_LENGTHS = (4, 6)
 
-_BATCH_ROWS = 256
-
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. The fit holds `most_examples` times the number of chosen terms in bits."""
+    """The size of the model, and the bounds on the labelled texts that it is fitted to."""
 
+    slots: int = 2**20
     most_examples: int = 50_000
-    telling_terms: int = 1_536
-    """At most this many terms are chosen because they go with one label, by a G-test of at least `least_evidence`."""
-
-    least_evidence: float = 11.0
-    context_terms: int = 512
-    """The terms that are commonest in toxic texts are chosen too, since they may tell only in pairs."""
-
-    factors: int = 8
-    steps: int = 1_500
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.5
-    factor_penalty: float = 5.0
+
+    example_bytes: int = 2**27
+    """The room for the examples, at four bytes for each distinct term of each. Of long texts, fewer are drawn."""
+
+    descent: Descent = Descent()
     seed: int = SEED
 
 
-def hashed_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The lower-cased words of each text as row numbers into a table of hashes: of the word and of its stems."""
+def hashed_terms(texts: pa.Array, slots: int) -> tuple[Ragged, np.ndarray]:
+    """The lower-cased words of each text as row numbers into a table of slots: of the word and of its stems."""
     words, distinct = split_words(pc.replace_substring_regex(texts, r"[^\pL\pM\pN ]+", " "))
     distinct = pc.utf8_lower(distinct)
     stems = [~hash_strings(pc.utf8_slice_codeunits(distinct, 0, length)) for length in STEM_LENGTHS]
-    return words, (np.column_stack([hash_strings(distinct), *stems]) >> np.uint64(32)).astype(np.int32)
-
-
-def _chosen_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """For each text, the places in `terms` of those that it holds."""
-    words, hashes = hashed_terms(texts)
-    places = Ragged(pd.Index(terms).get_indexer(hashes.ravel()).astype(np.int32), np.full(len(hashes), hashes.shape[1]))
-    return words.expanded(places.where(places.values >= 0)).sorted_sets()
-
-
-def _chance(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+    return words, (np.column_stack([hash_strings(distinct), *stems]) % np.uint64(slots)).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A `bias`, and a weight and a row of `factors` for each hash in `terms`."""
+    """A `bias` and a table of `slots`, given by the `used` ones and their `parameters`. All others are zero."""
 
-    terms: np.ndarray
+    slots: int
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    used: np.ndarray
+    parameters: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each non-null text is toxic. All pairs of its terms are summed in linear time."""
-        held = _chosen_terms(texts, self.terms)
-        rows = held.rows
-        alone, *summed = (
-            np.bincount(rows, values[held.values], len(held))
-            for values in (self.weights - (self.factors**2).sum(axis=1) / 2, *self.factors.T)
-        )
-        return _chance(self.bias + alone + sum(part**2 for part in summed) / 2)
+        """The chance that each non-null text is toxic."""
+        words, slots = hashed_terms(texts, self.slots)
+        places = pd.Index(self.used).get_indexer(slots.ravel()).astype(np.int32)
+        of_word = Ragged(places, np.full(len(slots), slots.shape[1])).where(places >= 0)
+        return chance(logits(words.expanded(of_word).sorted_sets(), self.bias, self.parameters)[0])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be stored like any table."""
-        row = (self.terms.tolist(), self.bias, self.weights.tolist(), self.factors.T.tolist())
-        return spark.createDataFrame(
-            [row], "terms array<int>, bias double, weights array<double>, factors array<array<double>>"
-        )
+        row = (self.slots, self.bias, self.used.tolist(), self.parameters.T.tolist())
+        return spark.createDataFrame([row], "slots int, bias double, used array<int>, parameters array<array<double>>")
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> FactorizationMachine:
-        terms, bias, weights, factors = stored.first()
-        return cls(
-            np.array(terms, np.int32), bias, np.array(weights), np.reshape(factors, (len(factors), len(terms))).T
-        )
-
-
-def _choose_terms(examples: DataFrame, total: int, toxic: int, training: Training) -> np.ndarray:
-    counts = (
-        examples.selectExpr("toxic", "explode(terms) AS term")
-        .groupBy("term")
-        .agg(F.expr("count_if(toxic) AS bad"), F.expr("count_if(NOT toxic) AS good"))
-        .filter("bad + good > 1")
-    )
-
-    def information(*parts: str) -> str:
-        return "(" + " + ".join(f"({part}) * ln(greatest({part}, 1))" for part in parts) + ")"
-
-    cells = information("bad", "good", f"{toxic} - bad", f"{total - toxic} - good", f"{total}")
-    margins = information("bad + good", f"{total} - bad - good", f"{toxic}", f"{total - toxic}")
-    with Workspace() as work:
-        counts = work.table(counts.withColumn("evidence", F.expr(f"2 * ({cells} - {margins})")))
-        telling = counts.filter(F.col("evidence") >= training.least_evidence).orderBy(F.desc("evidence"), "term")
-        context = counts.orderBy(F.desc("bad"), "term")
-        chosen = telling.take(training.telling_terms) + context.take(training.context_terms)
-    return np.unique(np.array([row.term for row in chosen], np.int32))
-
+        slots, bias, used, parameters = stored.first()
+        return cls(slots, bias, np.array(used, np.int64), np.array(parameters, float).T)
 
-def _descend(bits: np.ndarray, labels: np.ndarray, terms: np.ndarray, training: Training) -> FactorizationMachine:
-    """Minimise the logistic loss with Adam.
 
-    Weights pay for their size and factors for their square, so a term or a pair counts only where the labels demand
-    it. The price grows like the noise in a term's gradient, with the root of the number of texts that hold it.
-    """
-    random, count = np.random.default_rng(training.seed), len(labels)
-    holders = sum(np.unpackbits(part, axis=1, count=len(terms)).sum(axis=0) for part in np.array_split(bits, 64))
-    price = (np.sqrt(holders * labels.var() + 1) / count)[:, None]
-    # A row per term: its weight and then its factors. The last row holds the bias.
-    model = np.zeros((len(terms) + 1, 1 + training.factors), np.float32)
-    weights, factors, bias = model[:-1, :1], model[:-1, 1:], model[-1, :1]
-    factors[:], bias[:] = random.normal(0, 0.01, factors.shape), np.log((labels.sum() + 1) / (count - labels.sum() + 1))
-    slope, mean_slope, mean_square = np.zeros((3, *model.shape), np.float32)
-    for step in range(1, training.steps + 1):
-        batch = random.choice(count, min(count, _BATCH_ROWS), replace=False)
-        held = np.unpackbits(bits[batch], axis=1, count=len(terms)).astype(np.float32)
-        summed = held @ np.hstack((weights - (factors**2).sum(axis=1, keepdims=True) / 2, factors))
-        errors = (_chance(bias + summed[:, 0] + (summed[:, 1:] ** 2).sum(axis=1) / 2) - labels[batch]) / len(batch)
-        summed[:, 0] = 1
-        slope[:-1], slope[-1, 0] = held.T @ (summed * errors[:, None]), errors.sum()
-        slope[:-1, 1:] += (training.factor_penalty * price - slope[:-1, :1]) * factors
-        slope[:-1, :1] += training.weight_penalty * price * np.tanh(weights / 0.05) / (1 + np.abs(weights))
-        mean_slope += 0.1 * (slope - mean_slope)
-        mean_square += 0.01 * (slope**2 - mean_square)
-        move = mean_slope / (1 - 0.9**step) / (np.sqrt(mean_square / (1 - 0.99**step)) + 1e-8)
-        move[:, 1:] *= 0.2
-        model -= training.learning_rate * (1 - step / training.steps) * move
-    return FactorizationMachine(terms, float(bias[0]), weights[:, 0].astype(float), factors.astype(float))
+def _sparse_rows(examples: DataFrame, training: Training) -> tuple[Ragged, np.ndarray]:
+    """The `terms` and the labels of the examples with the lowest `lot`, as many as both bounds allow."""
+    sizes = examples.select("lot", "size").orderBy("lot").limit(training.most_examples).toArrow().sort_by("lot")
+    fitting = sizes["lot"].to_numpy()[4 * np.cumsum(sizes["size"].to_numpy()) <= training.example_bytes]
+    if not len(fitting):
+        return Ragged.of_lists([]), np.empty(0)
+    sample = examples.filter(F.col("lot") <= int(fitting[-1])).orderBy("lot").toArrow()
+    return Ragged(pc.list_flatten(sample["terms"]).to_numpy(), sample["size"].to_numpy()), sample["toxic"].to_numpy()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Fit the model to the `text` of the `docs` whose `doc_id` has a row of `doc_id` and `toxic` (0 or 1) in `labels`.
 
-    At most `most_examples` of them are drawn, by a hash of their id. Null ids and labels teach nothing, and where an id
+    Up to the bounds of `training`, whole texts are drawn by a hash. Null ids and labels teach nothing, and where an id
     has both labels it is toxic. Repeated rows count once. Without examples the model scores every text 0.25, and with
     only one label it gives that label to all. The same rows give the same model.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, hashes = hashed_terms(batch["text"])
-            held = Ragged(hashes[words.values].ravel(), words.lengths * hashes.shape[1]).sorted_sets()
-            yield batch.select(["lot", "toxic"]).append_column("terms", held.to_arrow())
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pd.Index(terms).get_indexer(batch["terms"].flatten().to_numpy())
-            chosen = Ragged(places, batch["terms"].value_lengths().to_numpy()).where(places >= 0)
-            held = np.zeros((len(batch), len(terms) + 1), bool)
-            held[chosen.rows, chosen.values] = True
-            bits = pa.array(map(bytes, np.packbits(held, axis=1)), pa.binary())
-            yield batch.select(["lot", "toxic"]).append_column("bits", bits)
+            words, slots = hashed_terms(batch["text"], training.slots)
+            held = Ragged(slots[words.values].ravel(), words.lengths * slots.shape[1]).sorted_sets()
+            labelled = {name: batch[name] for name in ("lot", "toxic")}
+            yield pa.record_batch(labelled | {"size": held.lengths, "terms": held.to_arrow()})
 
     draws = Draws(training.seed).within("toxicity")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
@@ -188,23 +114,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         .join(F.broadcast(drawn), "doc_id")
         .withColumn("lot", draws.per("doc_id", "text").bits("order"))
     )
+    examples = texts.mapInArrow(hashed, "lot bigint, toxic boolean, size bigint, terms array<int>")
     with Workspace() as work:
-        examples, measured = materialize_measured(
-            texts.mapInArrow(hashed, "lot bigint, toxic boolean, terms array<int>").dropDuplicates(["lot"]),
-            total="count(*)",
-            toxic="count_if(toxic)",
-        )
-        work.adopt(examples)
-        if not measured["total"]:
-            return FactorizationMachine(
-                np.empty(0, np.int32), -np.log(3.0), np.empty(0), np.empty((0, training.factors))
-            )
-        terms = _choose_terms(examples, measured["total"], measured["toxic"], training)
-        # Different texts may share an id, so the bound is applied to the texts once more.
-        sample = examples.mapInArrow(packed, "lot bigint, toxic boolean, bits binary").orderBy("lot")
-        sample = sample.limit(training.most_examples).toArrow()
-    bits = Ragged.of_bytes(sample["bits"].combine_chunks()).values.reshape(len(sample), -1)
-    return _descend(bits, sample["toxic"].to_numpy().astype(np.float32), terms, training)
+        rows, is_toxic = _sparse_rows(work.table(examples.dropDuplicates(["lot"])), training)
+    if not len(rows):
+        return FactorizationMachine(training.slots, -float(np.log(3)), np.empty(0, np.int64), np.empty((0, 1)))
+    fitted = descend(rows, is_toxic, training.descent, np.random.default_rng(training.seed))
+    return FactorizationMachine(training.slots, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

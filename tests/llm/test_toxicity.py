@@ -9,7 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from castline.llm import toxicity
+from castline.llm.factorization import Descent, Slopes
 from castline.llm.queries import toxicity_scores
+from castline.llm.ragged import Ragged
 from castline.llm.toxicity import FactorizationMachine, Training, fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, stored
@@ -32,13 +35,18 @@ def examples():
     return made
 
 
-def fitted(spark, examples, training=Training()):
-    labels = frame(spark, LABELS, [(key, label) for key, _, label in examples if key < 1_200])
+def fitted(spark, examples, training=Training(), learned=1_200):
+    labels = frame(spark, LABELS, [(key, label) for key, _, label in examples if key < learned])
     return fit_toxicity(documents(spark, [row[:2] for row in examples]), labels, training)
 
 
+def plain_logit(bias, held):
+    """The bias, the weights of the terms that a text holds, and the products of all pairs of their factors."""
+    return bias + held[:, 0].sum() + sum(one[1:] @ other[1:] for one, other in combinations(held, 2))
+
+
 def accuracy(model, examples):
-    _, texts, labels = zip(*examples[1_200:], strict=True)
+    _, texts, labels = zip(*examples[-400:], strict=True)
     return np.mean((model.scores(pa.array(texts)) >= 0.5) == labels)
 
 
@@ -49,20 +57,60 @@ def model(spark, examples):
 
 def test_pairs_are_learned_that_weights_alone_miss(spark, model, examples):
     assert accuracy(model, examples) > 0.97
-    assert accuracy(fitted(spark, examples, Training(factors=0)), examples) < 0.8
+    assert accuracy(fitted(spark, examples, Training(descent=Descent(factors=0))), examples) < 0.8
 
 
 def test_a_score_is_the_sum_over_all_terms_and_pairs(model, examples):
     texts = pa.array([examples[0][1] * 2])
-    held = np.flatnonzero(np.isin(model.terms, hashed_terms(texts)[1]))
-    pairs = sum(model.factors[one] @ model.factors[other] for one, other in combinations(held, 2))
-    assert model.scores(texts)[0] == pytest.approx(1 / (1 + np.exp(-model.bias - model.weights[held].sum() - pairs)))
+    held = model.parameters[np.isin(model.used, hashed_terms(texts, model.slots)[1])]
+    assert model.scores(texts)[0] == pytest.approx(1 / (1 + np.exp(-plain_logit(model.bias, held))))
+
+
+def test_the_gradient_matches_finite_differences():
+    random, rows, labels = np.random.default_rng(1), [[0, 1, 2], [], [3], [1, 2, 3, 4]], np.array([1, 0, 1, 0])
+
+    def loss(numbers):
+        logits = np.array([plain_logit(numbers[0], numbers[1:].reshape(6, 4)[row]) for row in rows])
+        return (np.logaddexp(0, logits) - labels * logits).sum()
+
+    point = random.normal(0, 0.5, 25)
+    slopes = Slopes.at(Ragged.of_lists(rows), labels, point[0], point[1:].reshape(6, 4))
+    differences = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(25)]
+    assert [slopes.errors.sum(), *slopes.parameters.ravel()] == pytest.approx(differences, abs=1e-6)
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    random = Random(2)
+    insults = ["".join(random.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(3_000)]
+    made = [(key, f"{prose(random, 12)} {random.choice(insults) * (key % 2)}", key % 2) for key in range(52_000)]
+    flagged = fitted(spark, made, learned=50_000).scores(pa.array(text for _, text, _ in made[50_000:])) >= 0.5
+    assert flagged[1::2].mean() >= 0.95 and flagged[::2].mean() <= 0.01
+
+
+def test_a_rare_pair_is_learned_among_texts_that_are_toxic_for_another_reason(spark):
+    random, made = Random(3), []
+    for key in range(4_000):
+        insults, about_group, swears = (random.random() < share for share in (0.5, 0.5, 0.2))
+        if key % 25 == 0 or key >= 3_600:
+            remark = (INSULTS if insults else PRAISE)[0], (GROUPS if about_group else THINGS)[0]
+            made.append((key, f"{remark[0]} {prose(random, 20)} {remark[1]}", int(insults == about_group)))
+        else:
+            made.append((key, f"{prose(random, 20)} {INSULTS[1] * swears}", int(swears)))
+    assert accuracy(fitted(spark, made, learned=3_600), made) > 0.97
+
+
+def test_the_sample_keeps_to_both_its_bounds(spark, examples, monkeypatch):
+    samples = []
+    monkeypatch.setattr(toxicity, "descend", lambda rows, *_: samples.append(rows) or (0.0, None, None))
+    fitted(spark, examples, Training(most_examples=100))
+    fitted(spark, examples, Training(example_bytes=40_000))
+    assert len(samples[0]) == 100 and 39_000 < samples[1].values.nbytes <= 40_000
 
 
 def test_the_same_rows_give_the_same_model_and_it_can_be_stored(spread, model, examples, target):
     fitted(spread, examples[::-1] + examples[:50]).to_frame(spread).write.parquet(target)
     again = FactorizationMachine.from_frame(spread.read.parquet(target))
-    assert np.array_equal(again.terms, model.terms) and np.allclose(again.factors, model.factors)
+    assert np.array_equal(again.used, model.used) and np.allclose(again.parameters, model.parameters)
 
 
 def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark, model):
