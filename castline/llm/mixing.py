@@ -166,7 +166,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     parts = laid_out.filter("size > 0").withColumn(
         "block", F.expr(f"explode(sequence(first DIV {block:d}, (first + size - 1) DIV {block:d}))")
     )
-    slots = _slots(_shard_counts(sources, recipe, draws), recipe, draws)
+    # Spark would size the slots by the few counts that they are made from, and so broadcast a row per block of the mix.
+    slots = _slots(_shard_counts(sources, recipe, draws), recipe, draws).hint("merge")
     segments = (
         parts.join(slots, F.expr("source <=> slot_source AND block = slot_block"))
         .withColumn("begin", F.expr(f"greatest(first, block * {block:d})"))

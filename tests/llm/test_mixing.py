@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 
+from castline.functions.draws import Draws
 from castline.llm.mixing import Recipe, mix_sources, mixed_documents, words_taken
 from castline.llm.queries import source_mixing
 from tests.llm.corpus import ODD_TEXTS, documents, words
-from tests.support import assert_share, bag, stored
+from tests.support import assert_share, bag, executed_plan, stored
 
 RECIPE = Recipe(weights=(1, 2, 3), block_words=16, shard_blocks=100)
 
@@ -79,6 +80,21 @@ def test_slots_are_full_blocks_and_no_word_is_used_twice_in_an_epoch(segments):
     assert len(used) == len(set(used))
 
 
+def test_each_slot_holds_one_block_of_its_source_and_every_epoch_permutes_them_anew(spark):
+    texts = {key: [f"{key}:{place}" for place in range(5 + key)] for key in range(40)}
+    docs = documents(spark, [(key, " ".join(text)) for key, text in texts.items()])
+    plan = mix_sources(docs, replace(RECIPE, total_share=2.5, shard_blocks=7))
+    lot = Draws(RECIPE.seed).within("mix").per("identity").bits("order")
+    stream = [word for row in plan.documents.orderBy(lot).collect() for word in texts[row.doc_id]]
+    blocks, slots = [stream[start : start + 16] for start in range(0, len(stream), 16)], defaultdict(list)
+    for part in sorted(plan.segments.collect()):
+        slots[part.shard, part.slot] += texts[part.doc_id][part.start :][: part.length]
+    first, second, (*third, last) = (list(slots.values())[epoch * len(blocks) :][: len(blocks)] for epoch in range(3))
+    assert sorted(first) == sorted(second) == sorted(blocks) and blocks != first != second
+    assert bag(third) <= bag(blocks) and last in [block[: len(last)] for block in blocks if block not in third]
+    assert 16 * len(third) + len(last) == len(stream) / 2
+
+
 def test_each_shard_draws_the_sources_in_proportion(segments):
     slots = {segment[:2]: segment.source for segment in segments}
     counts = Counter((shard, source) for (shard, _), source in slots.items())
@@ -126,3 +142,10 @@ def test_the_texts_are_shuffled_once(spread):
     plan = mixed_documents(docs, mix_sources(docs, RECIPE))._jdf.queryExecution().executedPlan().toString()
     by_identity = [line for line in plan.splitlines() if "Exchange" in line and "identity" in line]
     assert len(by_identity) == 2, "one for the texts and one for what is wanted of them"
+
+
+def test_the_slots_are_not_broadcast_however_few_counts_they_come_from(spark):
+    docs = documents(spark, [(key, "word " * 5_000) for key in range(4)])
+    plan = executed_plan(mix_sources(docs, Recipe(block_words=2)).segments)
+    (join,) = (line for line in plan.splitlines() if "Join" in line and "slot_block" in line)
+    assert "SortMergeJoin" in join
