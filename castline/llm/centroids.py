@@ -96,9 +96,11 @@ class CentroidGraph:
             arrivals = np.flatnonzero(reached & ~seen)
         return found
 
-    def homes(self, points: np.ndarray, ratio: float, most: int) -> Ragged:
+    def homes(self, points: np.ndarray, ratio: float, most: int) -> tuple[Ragged, np.ndarray]:
         """The lists that hold each point: the nearest, and up to `most` in all of those that are nearly as near.
 
+        Also returns their margins: the squared distance over that of the nearest.
+
         A centroid is passed over if it lies behind one already chosen, as seen from the point. A query that reads its
         list would mostly read the other too, so the copies go in different directions.
         """
@@ -112,4 +114,5 @@ class CentroidGraph:
             apart = squared_distances(self.centroids, near.values[candidates], self.centroids, near.values[chosen])
             is_home[chosen] = True
             is_open[candidates] = ~is_next & (apart > distances[candidates] - distances[chosen])
-        return near.where(is_home)
+        floored = np.maximum(distances, 1e-12)
+        return near.where(is_home), (floored / floored[near.bounds[rows]])[is_home]

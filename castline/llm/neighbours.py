@@ -4,7 +4,8 @@ The design follows Chen and others, "SPANN: highly-efficient billion-scale appro
 Centroids of equally large clusters are held in memory and searched through a graph. Their lists are a table, in which
 a vector near a boundary is copied to several lists. A query reads only the lists whose centroids are within a ratio
 of the nearest one's distance. That ratio is measured: it is the smallest at which sample queries reach the wanted
-recall against brute force.
+recall against brute force. The size of the lists and the number of copies are chosen by measured cost as well; see
+`index_shape`. Neighbouring lists lie together on a shelf, and a query travels once to each shelf that it reads from.
 
 One more component puts all vectors on a sphere, where the largest inner product is the smallest distance (Bachrach
 and others, 2014). It only steers the search; scores come from the original vectors.
@@ -15,16 +16,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.defaults import SEED
 from castline.functions.draws import Draws
-from castline.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from castline.llm.centroids import CentroidGraph, squared_distances
+from castline.llm.index_shape import Layout, Search, directions
 from castline.llm.ragged import Ragged
 from castline.operators.ranking import top_per_group
 from castline.operators.skew import tiles
@@ -39,33 +39,6 @@ _NORM = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))"
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The shape of an index. Its centroids are fitted to a sample of about `sample_numbers` components in all."""
-
-    list_size: int = 256
-    most_lists: int = 32_768
-    """With more rows than these lists take at `list_size`, or than the sample can fit, the lists grow longer."""
-
-    most_copies: int = 4
-    boundary_ratio: float = 1.3
-    """A vector is copied to centroids whose squared distance is within this ratio of the nearest one's."""
-
-    sample_numbers: int = 2**23
-    seed: int = SEED
-
-
-@dataclass(frozen=True)
-class Search:
-    """What a search returns, and how hard it tries."""
-
-    count: int = 20
-    recall: float = 0.96
-    sample_queries: int = 256
-    first_lists: int = 4
-    """The nearest lists, which a query always reads. What it finds there sets the score that the others must reach."""
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = rows.filter(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
@@ -88,24 +61,36 @@ def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     return np.column_stack((scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0)))).astype(np.float32)
 
 
-def _directions(queries: np.ndarray) -> np.ndarray:
-    norms = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
-    return np.column_stack((queries / norms, np.zeros(len(queries)))).astype(np.float32)
+def _products(queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    return queries @ members.T
+
+
+def _rough_scores(queries: pa.Table, members: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The product of each query with the members of its `lists`, or with all if it names none, and else -inf."""
+    if "lists" not in queries.column_names:
+        return _products(left, right)
+    named = queries["lists"].combine_chunks()
+    readers, lists = named.value_parent_indices().to_numpy(), named.flatten().to_numpy()
+    homes, scores = members["list"].to_numpy(), np.full((len(left), len(right)), -np.inf)
+    for number in np.intersect1d(lists, homes):
+        rows, columns = readers[lists == number], np.flatnonzero(homes == number)
+        scores[np.ix_(rows, columns)] = _products(left[rows], right[columns])
+    return scores
 
 
 def _best_pairs(queries: pa.Table, members: pa.Table, width: int, count: int) -> pa.Table:
     """For each query, its `count` best members that reach its `floor`."""
     query_ids, member_ids = queries["query_id"].to_numpy(), members["vec_id"].to_numpy()
     left, right = _matrix(queries["vector"], width), _matrix(members["vector"], width)
-    is_other = query_ids[:, None] != member_ids
-    rough, bar = np.where(is_other, left @ right.T, -np.inf), queries["floor"].to_numpy()
+    rough, bar = _rough_scores(queries, members, left, right), queries["floor"].to_numpy()
+    rough[query_ids[:, None] == member_ids] = -np.inf
     # An id with several vectors takes only one place in the end, so its other vectors must not crowd anything out.
     count += len(member_ids) - len(np.unique(member_ids))
     if len(right) > count:
         bar = np.maximum(bar, np.partition(rough, -count, axis=1)[:, -count])
     # A matrix product rounds differently from place to place, so it only preselects. Scores are summed in one order.
     slack = 1e-12 * np.abs(left).sum(axis=1) * np.abs(right).max(initial=0)
-    rows, columns = np.nonzero(is_other & (rough >= (bar - slack)[:, None]))
+    rows, columns = np.nonzero((rough > -np.inf) & (rough >= (bar - slack)[:, None]))
     scores = np.zeros(len(rows))
     for ours, theirs in zip(left.T.copy(), right.T.copy(), strict=True):
         scores += ours[rows] * theirs[columns]
@@ -119,20 +104,24 @@ def _ranked(scores: DataFrame, count: int) -> DataFrame:
     return top_per_group(distinct, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
 
 
-def _routed(rows: DataFrame, width: int, route: Callable[[np.ndarray], Ragged]) -> DataFrame:
-    """A copy of each row for every `list` that `route` names for its vector."""
+def _routed(rows: DataFrame, width: int, shelf_lists: int, route: Callable[[np.ndarray], Ragged]) -> DataFrame:
+    """A copy of each row for every `shelf`, with the `lists` there that `route` names for its vector."""
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), TILE_ROWS):
                 part = batch[start : start + TILE_ROWS]
-                lists = route(_matrix(part["vector"], width))
-                owners, step = lists.rows, 16 * TILE_ROWS
-                for first in range(0, len(owners), step):
-                    numbers = pa.array(lists.values[first : first + step], pa.int32())
-                    yield part.take(owners[first : first + step]).append_column("list", numbers)
+                lists = route(_matrix(part["vector"], width)).sorted_sets()
+                shelves = lists.values // shelf_lists
+                firsts = np.flatnonzero((np.diff(shelves, prepend=-1) != 0) | (lists.places == 0))
+                by_shelf = Ragged(lists.values, np.diff(firsts, append=len(shelves))).to_arrow()
+                owners, step = lists.rows[firsts], 16 * TILE_ROWS
+                for some in (slice(first, first + step) for first in range(0, len(owners), step)):
+                    placed = part.take(owners[some]).append_column("shelf", pa.array(shelves[firsts[some]]))
+                    yield placed.append_column("lists", by_shelf[some])
 
-    return rows.mapInArrow(copies, ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, ("list", "int")]))
+    columns = [*rows.dtypes, ("shelf", "bigint"), ("lists", "array<bigint>")]
+    return rows.mapInArrow(copies, ", ".join(f"{name} {kind}" for name, kind in columns))
 
 
 @dataclass(frozen=True)
@@ -143,10 +132,11 @@ class VectorIndex:
     postings: DataFrame
     graph: CentroidGraph
     width: int
+    shelf_lists: int
 
     @classmethod
-    def build(cls, rows: DataFrame, layout: Layout = Layout()) -> VectorIndex:
-        """Index every row of `vec_id` and `embedding`.
+    def build(cls, rows: DataFrame, layout: Layout = Layout(), search: Search = Search()) -> VectorIndex:
+        """Index every row of `vec_id` and `embedding`, in the shape that makes such a `search` cheapest.
 
         Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite component.
         Repeated rows count once. Vectors of different lengths are filled up with zeros.
@@ -162,11 +152,14 @@ class VectorIndex:
         drawn = vectors.filter(f"{draws.below_sql('sample', max(total, 1))} < {layout.sample_numbers // width:d}")
         sample = drawn.withColumn("lot", draws.bits("order")).toArrow().sort_by("lot")
         points = _lifted(_matrix(sample["vector"], width) if len(sample) else np.zeros((1, width)), radius)
-        lists = max(1, min(ceil(total / layout.list_size), layout.most_lists, len(points) // 4))
-        graph = CentroidGraph.over(balanced_centroids(points, lists, np.random.default_rng(layout.seed)))
-        ratio, copies = layout.boundary_ratio, layout.most_copies
-        postings = _routed(vectors, width, lambda block: graph.homes(_lifted(block, radius), ratio, copies))
-        return cls(vectors, materialize(postings), graph, width)
+        graph, ratio = layout.fit(points, total, search)
+        shelf_lists = max(1, TILE_ROWS // 2 * len(graph.centroids) // max(total, 1))
+
+        def homes(block: np.ndarray) -> Ragged:
+            return graph.homes(_lifted(block, radius), ratio, layout.most_homes)[0]
+
+        postings = _routed(vectors, width, shelf_lists, homes).selectExpr("* EXCEPT (lists)", "explode(lists) AS list")
+        return cls(vectors, materialize(postings), graph, width, shelf_lists)
 
     def search(self, queries: DataFrame, search: Search = Search()) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the nearest vectors found for each row of `vec_id`, `embedding`.
@@ -176,41 +169,42 @@ class VectorIndex:
         """
         graph, width, count, first_lists = self.graph, self.width, search.count, search.first_lists
         with Workspace() as work:
-            queries = work.table(_usable(queries).selectExpr("vec_id AS query_id", "vector", "double('-inf') AS floor"))
-            ratio = self._pruning_ratio(queries, search)
+            queries = _usable(queries).selectExpr("vec_id AS query_id", "vector", "double('-inf') AS floor")
+            queries, total = work.counted(queries)
+            ratio = self._pruning_ratio(queries, int(np.clip(total // 10, *search.sample_queries)), search)
             # Equal vectors tie, so however many there are, only the smallest ids can be in any answer.
             postings = materialize(top_per_group(self.postings, ["list", "vector"], ["vec_id"], count + 1))
 
             def nearest_lists(block: np.ndarray) -> Ragged:
-                lists, _ = graph.search(_directions(block), 0, first_lists)
+                lists, _ = graph.search(directions(block), 0, first_lists)
                 return lists.where(lists.places < first_lists)
 
             def further_lists(block: np.ndarray) -> Ragged:
-                (lists, _), read = graph.search(_directions(block), ratio, 0), nearest_lists(block)
+                (lists, _), read = graph.search(directions(block), ratio, 0), nearest_lists(block)
                 size = len(graph.centroids)
                 return lists.where(~np.isin(lists.rows * size + lists.values, read.rows * size + read.values))
 
-            first_probes = work.table(_routed(queries, width, nearest_lists))
+            first_probes = work.table(_routed(queries, width, self.shelf_lists, nearest_lists))
             early = materialize(_ranked(self._scan(first_probes, postings, count), count))
             floors = early.filter(f"rank = {count:d}").select("query_id", "score")
             raised = queries.join(floors, "query_id", "left").selectExpr(
                 "query_id", "vector", "coalesce(score, floor) AS floor"
             )
-            late = self._scan(materialize(_routed(raised, width, further_lists)), postings, count)
+            late = self._scan(materialize(_routed(raised, width, self.shelf_lists, further_lists)), postings, count)
         return _ranked(early.drop("rank").union(late), count).select("query_id", "rank", "vec_id", "score")
 
     def _scan(self, probes: DataFrame, postings: DataFrame, count: int) -> DataFrame:
         """Score each list against the queries that read it, in tiles of bounded size however full or popular it is."""
-        width, tile = self.width, ["list", "left_block", "right_block"]
-        entries = probes.selectExpr("list", "true AS is_query").union(postings.selectExpr("list", "false"))
-        # One row per list, of which there are no more than `most_lists`.
-        sizes = entries.groupBy("list").agg(
+        width, tile = self.width, ["shelf", "left_block", "right_block"]
+        entries = probes.selectExpr("shelf", "true AS is_query").union(postings.selectExpr("shelf", "false"))
+        # One row per shelf, of which there are no more than `most_lists`.
+        sizes = entries.groupBy("shelf").agg(
             F.expr("count_if(is_query) AS readers"), F.expr("count_if(NOT is_query) AS members")
         )
         sizes = F.broadcast(sizes.filter("readers > 0 AND members > 0"))
         sides = tiles(
-            probes.join(sizes, "list"),
-            postings.join(sizes, "list"),
+            probes.join(sizes, "shelf"),
+            postings.join(sizes, "shelf"),
             ("query_id", "vec_id"),
             ("readers", "members"),
             TILE_ROWS,
@@ -223,11 +217,9 @@ class VectorIndex:
             lambda left, right: _best_pairs(left, right, width, count), _SCORES
         )
 
-    def _pruning_ratio(self, queries: DataFrame, search: Search) -> float:
+    def _pruning_ratio(self, queries: DataFrame, sample_size: int, search: Search) -> float:
         """Search all vectors for some queries, and see how far off the lists of their true neighbours lie."""
-        sample = (
-            queries.orderBy(F.xxhash64("query_id", "vector")).limit(search.sample_queries).toArrow().sort_by("query_id")
-        )
+        sample = queries.orderBy(F.xxhash64("query_id", "vector")).limit(sample_size).toArrow().sort_by("query_id")
         width, count = self.width, search.count
 
         def exhaustive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +232,7 @@ class VectorIndex:
         )
         if homes.empty:
             return 1.0
-        points = _directions(_matrix(sample["vector"], width))
+        points = directions(_matrix(sample["vector"], width))
         rows = np.searchsorted(sample["query_id"].to_numpy(), homes["query_id"])
         near, distances = self.graph.search(points, 0, 1)
         reach = squared_distances(points, rows, self.graph.centroids, homes["list"].to_numpy()).astype(float)

@@ -8,7 +8,8 @@ import pytest
 
 from castline.llm import neighbours
 from castline.llm.centroids import CentroidGraph, balanced_centroids
-from castline.llm.neighbours import Layout, VectorIndex
+from castline.llm.index_shape import Layout, Search, directions
+from castline.llm.neighbours import VectorIndex
 from castline.llm.queries import nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, stored
@@ -54,7 +55,28 @@ def test_nine_in_ten_true_neighbours_are_found(spread, monkeypatch, kind):
         vectors = random.normal(size=vectors.shape) * random.lognormal(size=(3_000, 1))
     if kind == "a third are copies":
         vectors[::3] = vectors[0]
-    assert recall(search(embeddings(spread, enumerate(vectors.tolist())), Layout(list_size=32)), vectors) >= 0.9
+    assert recall(search(embeddings(spread, enumerate(vectors.tolist())), Layout(list_sizes=[32])), vectors) >= 0.9
+
+
+@pytest.fixture
+def scored_pairs(spark, monkeypatch):
+    """Counts the products that all tasks compute, those that measure the recall included."""
+    pairs = spark.sparkContext.accumulator(0)
+
+    def counting(queries, members):
+        pairs.add(len(queries) * len(members))
+        return queries @ members.T
+
+    monkeypatch.setattr(neighbours, "_products", counting)
+    return pairs
+
+
+@pytest.mark.parametrize(("kind", "share"), [("clusters", 0.2), ("no clusters", 0.7)])
+def test_far_fewer_pairs_are_scored_than_by_brute_force(spark, scored_pairs, kind, share):
+    random = np.random.default_rng(4)
+    vectors = directions(clustered(random, 8_000) if kind == "clusters" else random.normal(size=(8_000, 32)))
+    assert recall(search(embeddings(spark, enumerate(vectors.tolist()))), vectors) >= 0.9
+    assert 0 < scored_pairs.value < share * 400 * 8_000
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +97,19 @@ def test_the_graph_finds_the_centroids_within_the_ratio(graph, points):
 
 
 def test_lists_are_balanced_and_only_boundary_vectors_are_copied(graph, points):
-    homes = graph.homes(points, 1.3, 4)
-    assert set(homes.lengths) == {1, 2, 3, 4}
+    homes, margins = graph.homes(points, 1.3, 4)
+    assert set(homes.lengths) == {1, 2, 3, 4} and (margins.min(), margins.max()) == pytest.approx((1, 1.3), abs=0.01)
     assert max(Counter(homes.values).values()) < 5 * len(homes.values) / 500
 
 
+def test_the_index_takes_the_shape_that_costs_least(points):
+    sample, layout = directions(points[:2_000]), Layout()
+    cheapest = min(layout.shapes(sample, Search()))
+    graph, ratio = layout.fit(sample, 2_000, Search())
+    assert cheapest.cost < 200 and len(graph.centroids) == pytest.approx(2_000 / cheapest.list_size, abs=1)
+    assert 2_000 < len(graph.homes(sample, ratio, layout.most_homes)[0].values) <= 2_000 * (1 + cheapest.copies)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [
