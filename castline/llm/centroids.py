@@ -81,11 +81,13 @@ class CentroidGraph:
             distances = np.append(
                 distances, squared_distances(points, arrivals // count, self.centroids, arrivals % count)
             )
-            ranking = Ragged(np.lexsort((pool, distances, pool // count)), np.bincount(pool // count))
+            # The bits of a float that is not negative rise with it, so one key orders by point, distance and centroid.
+            owners, nodes = np.divmod(pool, count)
+            ranking = Ragged(np.argsort((owners << 31 | distances.view(np.int32)) * count + nodes), np.bincount(owners))
             nearest = np.repeat(distances[ranking.values[ranking.bounds[:-1]]], ranking.lengths)
             within = distances[ranking.values] <= ratio * nearest.astype(float)
             answer = ranking.where(within | (ranking.places < least))
-            found = Ragged(pool[answer.values] % count, answer.lengths), distances[answer.values]
+            found = Ragged(nodes[answer.values], answer.lengths), distances[answer.values]
 
             beam = ranking.values[within | (ranking.places < max(least, _BEAM))]
             fresh = pool[beam[beam >= settled]]

@@ -26,6 +26,7 @@ from castline.functions.draws import Draws
 from castline.llm.centroids import CentroidGraph, squared_distances
 from castline.llm.index_shape import Layout, Search, directions
 from castline.llm.ragged import Ragged
+from castline.operators.combining import union_all
 from castline.operators.ranking import top_per_group
 from castline.operators.skew import tiles
 from castline.session import shuffle_partitions
@@ -33,6 +34,8 @@ from castline.sources.scratch import Workspace, materialize, materialize_measure
 
 TILE_ROWS = 1_024
 
+_RING_GROWTH = 16
+
 _SCORES = "query_id bigint, vec_id bigint, score double"
 _NORM = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))"
 
@@ -167,31 +170,35 @@ class VectorIndex:
         A query never finds its own id. Equal scores go to the smaller `vec_id`. Queries take part on the same terms as
         indexed rows, and an id with several vectors counts once, with its best score. An empty side gives no rows.
         """
-        graph, width, count, first_lists = self.graph, self.width, search.count, search.first_lists
         with Workspace() as work:
             queries = _usable(queries).selectExpr("vec_id AS query_id", "vector", "double('-inf') AS floor")
             queries, total = work.counted(queries)
             ratio = self._pruning_ratio(queries, int(np.clip(total // 10, *search.sample_queries)), search)
             # Equal vectors tie, so however many there are, only the smallest ids can be in any answer.
-            postings = materialize(top_per_group(self.postings, ["list", "vector"], ["vec_id"], count + 1))
-
-            def nearest_lists(block: np.ndarray) -> Ragged:
-                lists, _ = graph.search(directions(block), 0, first_lists)
-                return lists.where(lists.places < first_lists)
-
-            def further_lists(block: np.ndarray) -> Ragged:
-                (lists, _), read = graph.search(directions(block), ratio, 0), nearest_lists(block)
-                size = len(graph.centroids)
-                return lists.where(~np.isin(lists.rows * size + lists.values, read.rows * size + read.values))
-
-            first_probes = work.table(_routed(queries, width, self.shelf_lists, nearest_lists))
-            early = materialize(_ranked(self._scan(first_probes, postings, count), count))
-            floors = early.filter(f"rank = {count:d}").select("query_id", "score")
-            raised = queries.join(floors, "query_id", "left").selectExpr(
-                "query_id", "vector", "coalesce(score, floor) AS floor"
-            )
-            late = self._scan(materialize(_routed(raised, width, self.shelf_lists, further_lists)), postings, count)
-        return _ranked(early.drop("rank").union(late), count).select("query_id", "rank", "vec_id", "score")
+            postings = work.table(top_per_group(self.postings, ["list", "vector"], ["vec_id"], search.count + 1))
+
+            # The lists are read in ever wider rings, and a ring returns only what beats the answer so far.
+            asking, found, ring = queries, [], range(search.first_lists)
+            while True:
+                scores = self._scan(work.table(self._probes(asking, ratio, ring, search)), postings, search.count)
+                best = materialize(_ranked(union_all([scores, *found]), search.count))
+                if ring.stop >= len(self.graph.centroids):
+                    return best.select("query_id", "rank", "vec_id", "score")
+                floors = work.adopt(best).filter(f"rank = {search.count:d}")
+                asking = queries.join(floors, "query_id", "left").selectExpr(
+                    "query_id", "vector", "coalesce(score, floor) AS floor"
+                )
+                found, ring = [best.drop("rank")], range(ring.stop, ring.stop * _RING_GROWTH)
+
+    def _probes(self, queries: DataFrame, ratio: float, ring: range, search: Search) -> DataFrame:
+        """The queries, routed to those of their lists whose place by distance is in `ring`."""
+        graph = self.graph
+
+        def in_ring(block: np.ndarray) -> Ragged:
+            lists, _ = graph.search(directions(block), ratio, search.first_lists)
+            return lists.where((ring.start <= lists.places) & (lists.places < ring.stop))
+
+        return _routed(queries, self.width, self.shelf_lists, in_ring)
 
     def _scan(self, probes: DataFrame, postings: DataFrame, count: int) -> DataFrame:
         """Score each list against the queries that read it, in tiles of bounded size however full or popular it is."""
