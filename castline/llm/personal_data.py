@@ -10,14 +10,17 @@ The texts are read twice and never shuffled: once for the mentions, once to coun
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castline.functions.text import sql_string
 from castline.llm.expressions import matches, with_computed
 from castline.operators.skew import Lanes, Totals, fits_broadcast, join_in_lanes
-from castline.sources.scratch import Workspace, materialize, materialize_counted, release
+from castline.sources.scratch import Workspace, materialize, materialize_counted, materialize_measured, release
 
 # The shapes of the seeds. Possessive repeats and look-behinds do not change what they match, but keep the search linear
 # and off the stack in a text of any length. A card's shape already asks for its twelve digits.
@@ -43,7 +46,12 @@ _HINTS = {"email": "@", "ip": "0123456789", "card": "0123456789", "phone": "+",
 # A pattern is the one to three tokens before a mention, or the two after it. A token is a word or a single mark.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 _PATTERN_FORMS = (("before", 1), ("before", 2), ("before", 3), ("after", 2))
-_CONTEXT_CHARACTERS = 120
+_CONTEXT = sql_string(rf"^(?:\s*+(?:{_TOKEN})){{0,{max(width for _, width in _PATTERN_FORMS)}}}")
+
+# Confidences are whole numbers on this scale, which makes their sums repeatable.
+_CERTAIN = 1_000
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -60,8 +68,8 @@ class Bootstrap:
     least_share: float = 0.2
     """An instance must fill the pattern in this share of its mentions, which a year or a price does not."""
 
-    iterations: int = 5
-    """How many steps from the seeds a discovery may lie. Each step risks drifting to other kinds of things."""
+    iterations: int | None = None
+    """How many steps from the seeds a discovery may lie. Without a limit, the steps go on until nothing changes."""
 
 
 def _is_valid() -> Column:
@@ -98,8 +106,9 @@ def _raw_matches(docs: DataFrame) -> DataFrame:
     )
     entries = (
         f"coalesce(transform({kind}, (value, i) -> named_struct('kind', '{kind}', 'place', i, 'value', value, "
-        f"'skipped', length({kind}_gaps[i]), 'before', right({kind}_gaps[i], {_CONTEXT_CHARACTERS}), "
-        f"'after', left({kind}_gaps[i + 1], {_CONTEXT_CHARACTERS}))), array())"
+        f"'skipped', length({kind}_gaps[i]), "
+        f"'before', reverse(regexp_extract(reverse({kind}_gaps[i]), {_CONTEXT}, 0)), "
+        f"'after', regexp_extract({kind}_gaps[i + 1], {_CONTEXT}, 0))), array())"
         for kind in shapes
     )
     return gaps.selectExpr("row", "doc_id", f"inline(concat(array(NULL), {', '.join(entries)}))")
@@ -140,8 +149,8 @@ def _mentions(raw: DataFrame) -> DataFrame:
     )
 
 
-def _phrase_counts(docs: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
-    """`phrase` and its `occurrences` in all texts, for at least the `count` wanted phrases."""
+def _phrase_counts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """`phrase` and its `occurrences` in all texts, for at least the `size` wanted phrases."""
     tokens = with_computed(docs.select("text"), tokens=matches(F.lower("text"), _TOKEN))
     phrases = (
         f"if(i >= {width - 1}, xxhash64({', '.join(f'tokens[i - {back}]' for back in reversed(range(width)))}), NULL)"
@@ -150,7 +159,7 @@ def _phrase_counts(docs: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
     seen = tokens.selectExpr("tokens", "posexplode(tokens) AS (i, token)").selectExpr(
         f"explode(array({', '.join(phrases)})) AS phrase"
     )
-    if fits_broadcast(wanted, count):
+    if fits_broadcast(wanted, size):
         seen = seen.join(F.broadcast(wanted.select("phrase")), "phrase", "left_semi")
     return seen.groupBy("phrase").agg(F.expr("count(*) AS occurrences"))
 
@@ -174,40 +183,43 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
         return materialize_counted(join_in_lanes(kept, instances, "instance"))
 
 
+def _reliable_patterns(scored: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The patterns with enough `confidence` and support, given the `score` of the instance on each edge."""
+    known, unknown = "sum(if(score > 0, fills, 0))", f"{settings.unknown_weight!r}D * sum(if(score = 0, fills, 0))"
+    confidence = f"floor(sum(fills * score) / ({known} + {unknown} + greatest(max(occurrences - filled), 0) + 1))"
+    return (
+        scored.groupBy("side", "phrase")
+        .agg(F.expr(f"{confidence} AS confidence"), F.expr("count_if(score > 0) AS support"))
+        .filter(f"confidence >= {settings.least_confidence * _CERTAIN!r}D AND support >= {settings.least_support:d}")
+    )
+
+
 def _discoveries(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """`instance` and `confidence` of the identifiers that reliable patterns vouch for."""
+    """`instance` and `confidence` of the identifiers that reliable patterns vouch for.
+
+    An instance keeps the highest confidence that it was ever given. These are bounded whole numbers, so the steps end.
+    """
     graph, edges = _pattern_graph(docs, mentions, settings)
-    pattern = ["side", "phrase"]
-    known, count = mentions.limit(0).selectExpr("instance", "1D AS confidence"), 0
+    known, total = mentions.limit(0).selectExpr("instance", "0L AS confidence"), 0
     if edges:
-        by_instance, by_pattern = Lanes.of(graph, "instance"), Lanes.of(graph, pattern)
+        by_instance, by_pattern = Lanes.of(graph, "instance"), Lanes.of(graph, ["side", "phrase"])
         vouchable = graph.filter(f"NOT is_seed AND fills >= {settings.least_share!r}D * mentions")
-        unknown = f"{settings.unknown_weight!r}D * sum(if(score = 0, fills, 0))"
-        against = f"greatest(max(occurrences - filled), 0) + {unknown}"
-        for _ in range(settings.iterations):
-            earlier, earlier_count = known, count
-            scored = by_instance.join(graph, earlier, "left").withColumn(
-                "score", F.expr("if(is_seed, 1D, coalesce(confidence, 0D))")
-            )
-            reliable = (
-                scored.groupBy(pattern)
-                .agg(
-                    F.expr(
-                        f"round(sum(fills * score) / (sum(if(score > 0, fills, 0)) + {against} + 1), 9) AS confidence"
-                    ),
-                    F.expr("count_if(score > 0) AS support"),
-                )
-                .filter(f"confidence >= {settings.least_confidence!r}D AND support >= {settings.least_support:d}")
-            )
-            vouched = (
-                by_pattern.join(vouchable, reliable).groupBy("instance").agg(F.expr("max(confidence) AS confidence"))
+        score = F.expr(f"if(is_seed, {_CERTAIN}, coalesce(confidence, 0))")
+        for _ in islice(count(), settings.iterations):
+            earlier = known
+            reliable = _reliable_patterns(by_instance.join(graph, earlier, "left").withColumn("score", score), settings)
+            vouched = by_pattern.join(vouchable, reliable).select(earlier.columns).union(earlier).groupBy("instance")
+            known, measured = materialize_measured(
+                vouched.agg(F.expr("max(confidence) AS confidence")), total="coalesce(sum(confidence), 0)"
             )
-            known, count = materialize_counted(vouched)
             release(earlier)
-            if count == earlier_count:
+            if measured["total"] == total:
                 break
+            total = measured["total"]
+        else:
+            log.warning("The bootstrap was stopped after %d steps, before it had settled.", settings.iterations)
     release(graph)
-    return known
+    return known.withColumn("confidence", F.col("confidence") / _CERTAIN)
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:

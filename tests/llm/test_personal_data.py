@@ -1,6 +1,7 @@
 """Seeds against plain regular expressions, and discovery by context. All addresses, numbers and handles are made up."""
 
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
@@ -105,9 +106,46 @@ def test_patterns_find_unseen_identifiers_and_these_find_further_patterns(spread
     )
 
 
-def test_one_iteration_goes_one_step_from_the_seeds(spark, notes):
+def test_one_iteration_goes_one_step_from_the_seeds_and_says_so(spark, notes, caplog):
     rows, first_step = notes
     assert discovered(find_personal_data(documents(spark, rows), Bootstrap(iterations=1))) == first_step
+    assert "before it had settled" in caplog.text
+
+
+def plain_bootstrap(notes):
+    """The confidence of each discovered handle, for notes of `(words before, mention, words after)`."""
+    fills, occurrences, mentions = defaultdict(Counter), Counter(), Counter(value for _, value, _ in notes)
+    for before, value, after in notes:
+        tokens = [*before, *re.findall(r"[a-z0-9]+|\S", value), *after]
+        occurrences.update(tuple(tokens[end - n : end]) for n in (1, 2, 3) for end in range(n, len(tokens) + 1))
+        for pattern in [*(("before", *before[-size:]) for size in (1, 2, 3)), ("after", *after[:2])]:
+            fills[pattern][value] += 1
+    scores, earlier = Counter({value: 1_000 for value in mentions if "@" in value}), None
+    while scores != earlier:
+        earlier = scores.copy()
+        for (_, *phrase), filling in fills.items():
+            known = [value for value in filling if earlier[value]]
+            unknown_fills = filling.total() - sum(filling[value] for value in known)
+            weight = occurrences[tuple(phrase)] - 0.75 * unknown_fills + 1
+            confidence = sum(filling[value] * earlier[value] for value in known) // weight
+            if confidence >= 500 and len(known) >= 3:
+                scores |= {value: confidence for value in filling if filling[value] >= 0.2 * mentions[value]}
+    return {value: score / 1_000 for value, score in scores.items() if "@" not in value}
+
+
+def test_the_scores_are_those_of_a_plain_bootstrap_however_far_it_goes(spark):
+    # Each cue shares most of its handles with the one before, so the last lies seven steps from the seeds.
+    random, notes = Random(3), []
+    values = [*(f"user{n}@example.org" for n in range(6)), *(f"handle_{n}" for n in range(6, 50))]
+    for step in range(7):
+        cue = f"{'abcdefg'[step]}{'long' * 40}"
+        for value in values[6 * step : 6 * step + 6] * 4 + values[6 * step + 6 : 6 * step + 12]:
+            notes.append(([*invented_words(random, 3), cue], value, invented_words(random, 3)))
+    notes.append((["a", "b", f"z{'long' * 40}"], "handle_99", ["c", "d"]))
+    texts = [f"{' '.join(before)}{' ' * 200}{value} {' '.join(after)}" for before, value, after in notes]
+    spans = (span for row in find_personal_data(documents(spark, enumerate(texts))).collect() for span in row.spans)
+    found = {span.value: span.confidence for span in spans if span.kind == "identifier"}
+    assert found == plain_bootstrap(notes) and set(found) == set(values[6:48])
 
 
 def test_no_rows_give_no_rows(spark):
