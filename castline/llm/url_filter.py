@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.llm.expressions import ascii_lower, matches, with_computed
+from castline.operators.combining import union_all
 from castline.operators.graphs import adjacency, with_shares
 from castline.operators.skew import join_in_lanes
-from castline.sources.scratch import Workspace, materialize, materialize_measured, release
+from castline.sources.scratch import Workspace, materialize, materialize_measured
 
 # Group 1 is the address of an absolute link, from its `//` on. Comments, scripts and `nofollow` links endorse nothing.
 _LINK = (
@@ -100,32 +101,28 @@ def propagate_trust(seeds: DataFrame, links: DataFrame, settings: Propagation =
 
     A node hands `damping` of its trust, in equal parts, to the nodes that it links to, and of its distrust to those
     that link to it. Up to a common factor, each sum is the PageRank personalised to its seeds. Only what is still
-    moving is sent on, so the parts of the graph that no seed reaches cost nothing.
+    moving is sent on and written, so the parts of the graph that no seed reaches cost nothing.
     """
     if not 0 <= settings.damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
     kinds = ("trust", "distrust")
-    moving = {kind: f"coalesce(sum(new_{kind}), 0D)" for kind in kinds}
+    totals = {kind: f"coalesce(sum({kind}), 0D)" for kind in kinds}
     forward = with_shares(links).selectExpr("source", "target", "share AS trust_share", "0D AS distrust_share")
     backward = with_shares(links.selectExpr("target AS source", "source AS target"))
-    with adjacency(forward.union(backward.selectExpr("source", "target", "0D", "share"))) as graph:
-        starting = seeds.selectExpr("node", *kinds, *(f"{kind} AS new_{kind}" for kind in kinds))
-        scores, first = materialize_measured(starting.filter("trust + distrust > 0"), **moving)
-        left = first
+    gifts = [f"{settings.damping!r}D * {kind}_share * {kind} AS {kind}" for kind in kinds]
+
+    def per_node(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+
+    with adjacency(forward.union(backward.selectExpr("source", "target", "0D", "share"))) as graph, Workspace() as work:
+        moving, first = materialize_measured(seeds.select("node", *kinds).filter("trust + distrust > 0"), **totals)
+        waves, left = [work.adopt(moving)], first
         while any(left[kind] > settings.tolerance * first[kind] for kind in kinds):
-            earlier = scores
-            gifts = [f"{settings.damping!r}D * {kind}_share * new_{kind}" for kind in kinds]
-            senders = earlier.filter("new_trust + new_distrust > 0").drop(*kinds)
-            both = earlier.withColumns({f"new_{kind}": F.lit(0.0) for kind in kinds}).union(
-                graph.send(senders).selectExpr("target", *gifts, *gifts)
-            )
-            summed = both.groupBy("node").agg(*(F.sum(column).alias(column) for column in both.columns[1:]))
-            scores, left = materialize_measured(summed, **moving)
-            release(earlier)
-    # Rounding hides the order in which the parts were added, so that reruns give the same verdicts.
-    rounded = materialize(scores.select("node", *(F.round(kind, 9).alias(kind) for kind in kinds)))
-    release(scores)
-    return rounded
+            received = graph.send(waves[-1]).selectExpr("target AS node", *gifts).filter("trust + distrust > 0")
+            moving, left = materialize_measured(per_node(received), **totals)
+            waves.append(work.adopt(moving))
+        # Rounding hides the order in which the parts were added, so that reruns give the same verdicts.
+        return materialize(per_node(union_all(waves)).select("node", *(F.round(kind, 9).alias(kind) for kind in kinds)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: Propagation = Propagation()) -> DataFrame:
@@ -135,7 +132,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: Propagation =
     decides, and among equally long ones a blocking one. Without a rule, the threshold does.
 
     A url that is null or lacks `://` has an empty host and path and is allowed, as is a host that no distrust reaches.
-    Null HTML has no links. Several links between two hosts count once. No rows give no rows.
+    Null HTML has no links, and HTML of any length is searched in full. Several links between two hosts count once. No
+    rows give no rows.
     """
     with Workspace() as work:
         sightings = work.table(_sightings(pages, rules))
