@@ -88,8 +88,9 @@ def test_each_slot_holds_one_block_of_its_source_and_every_epoch_permutes_them_a
     stream = [word for row in plan.documents.orderBy(lot).collect() for word in texts[row.doc_id]]
     blocks, slots = [stream[start : start + 16] for start in range(0, len(stream), 16)], defaultdict(list)
     for part in sorted(plan.segments.collect()):
-        slots[part.shard, part.slot] += texts[part.doc_id][part.start :][: part.length]
-    first, second, (*third, last) = (list(slots.values())[epoch * len(blocks) :][: len(blocks)] for epoch in range(3))
+        slots[part.epoch, part.shard, part.slot] += texts[part.doc_id][part.start :][: part.length]
+    first, second, third = ([held for slot, held in slots.items() if slot[0] == epoch] for epoch in range(3))
+    last, *third = sorted(third, key=len)
     assert sorted(first) == sorted(second) == sorted(blocks) and blocks != first != second
     assert bag(third) <= bag(blocks) and last in [block[: len(last)] for block in blocks if block not in third]
     assert 16 * len(third) + len(last) == len(stream) / 2

@@ -8,7 +8,7 @@ from statistics import median
 
 import pytest
 
-from castline.llm.quality import judge_quality, keep_good_documents
+from castline.llm.quality import QualityRules, judge_quality, keep_good_documents
 from castline.llm.queries import quality_rules
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, words
 from tests.support import bag, stored
@@ -77,21 +77,32 @@ def test_prose_stays_and_junk_goes_even_where_it_is_a_third_of_the_language(verd
     assert [key for key, *_, kind in corpus if kind != "odd" and verdict[key] != (False, kind == "good")] == []
 
 
-def test_the_word_distance_is_the_jensen_shannon_distance_from_the_median_shares(verdicts, corpus):
-    def shares(text):
-        counts = Counter(word if word in OTHER_COMMON_WORDS else None for word in re.findall(r"\w+", text.lower()))
-        return [counts[word] / counts.total() for word in (*OTHER_COMMON_WORDS, None)]
+def word_shares(text):
+    counts = Counter(word if word in OTHER_COMMON_WORDS else None for word in re.findall(r"\w+", text.lower()))
+    return [counts[word] / counts.total() for word in (*OTHER_COMMON_WORDS, None)]
 
+
+def character_shares(text):
+    kinds = [str.islower, str.isspace, str.isupper, lambda sign: sign in ".,;:?'\"()-0123456789", bool]
+    counts = Counter(next(kind for kind in kinds if kind(sign)) for sign in text)
+    return [counts[kind] / len(text) for kind in kinds]
+
+
+@pytest.mark.parametrize(
+    ("distance", "shares", "language"),
+    [("word_distance", word_shares, "de"), ("character_distance", character_shares, "en")],
+)
+def test_a_distance_is_the_jensen_shannon_distance_from_the_median_shares(verdicts, corpus, distance, shares, language):
     def entropy(histogram):
         return -sum(share * log2(share) for share in histogram if share)
 
-    own = {key: shares(text) for key, text, lang, _ in corpus if lang == "de"}
-    medians = [median(column) for column in zip(*own.values(), strict=True)]
+    own = {key: shares(text) for key, text, lang, _ in corpus if lang == language and not base_measures(text)[-1]}
+    medians = [median(column) for column in zip(*(own[key] for key, *_ in corpus if key in own), strict=True)]
     usual = [share / sum(medians) for share in medians]
     for row in (row for row in verdicts if row.doc_id in own):
         mean = [(one + other) / 2 for one, other in zip(own[row.doc_id], usual, strict=True)]
         expected = sqrt(entropy(mean) - (entropy(own[row.doc_id]) + entropy(usual)) / 2)
-        assert row.word_distance == pytest.approx(expected, abs=1e-3)
+        assert row[distance] == pytest.approx(expected, abs=1e-3)
 
 
 def test_common_words_count_also_where_they_touch_punctuation(spark):
@@ -103,6 +114,16 @@ def test_common_words_count_also_where_they_touch_punctuation(spark):
     assert [distances[key] for key in (12, 13, 14)] == pytest.approx([distances[0]] * 3)
 
 
+def test_of_equally_common_words_the_first_in_the_alphabet_is_compared(spark):
+    texts = ["aa " * first + "bb " * second + "cc " * 20 for first, second in [(10, 10)] * 10 + [(19, 1)]]
+    judged = judge_quality(
+        documents(spark, enumerate([*texts, "aa " * 10 + "bb " * 29 + "cc"])),
+        QualityRules(common_words=1, most_repeat_percent=100),
+    )
+    distances = dict(judged.select("doc_id", "word_distance").collect())
+    assert distances[10] > 0.1 and distances[11] == pytest.approx(0, abs=1e-6)
+
+
 def test_guards_spare_short_texts_and_unknown_languages_the_comparison(verdicts, corpus):
     languages = {key: lang for key, _, lang, _ in corpus}
     assert all(
