@@ -80,9 +80,10 @@ def _first_answers(asking: DataFrame, weights: DataFrame, edges: Adjacency) -> D
         .agg(F.expr("sum(rank) AS rank"), F.expr("max(echo) AS echo"))
         .selectExpr("*", "echo IS NULL AS is_other", "label IS NULL AS is_bound")
     )
+    # A set needs only four rows: that bound, its own label and the two best others.
     standings = "sort_array(collect_list(struct(rank, is_other, label)) FILTER (WHERE NOT is_bound)) AS standings"
     return (
-        top_per_group(heard, ["node", "is_other", "is_bound"], ["rank", "label"], 2)
+        top_per_group(heard, ["node"], [F.desc("is_bound"), "is_other", "rank", "label"], 4)
         .groupBy("node")
         .agg(
             F.expr("max(label) FILTER (WHERE NOT is_other) AS label"),
