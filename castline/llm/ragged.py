@@ -73,8 +73,11 @@ class Ragged:
 
     def expanded(self, table: Ragged) -> Ragged:
         """Replace every value by the sequence of that number in `table`."""
-        parts = table.take(self.values)
-        return Ragged(parts.values, Ragged(parts.lengths, self.lengths).sums())
+        return table.take(self.values).joined(self.lengths)
+
+    def joined(self, counts: np.ndarray) -> Ragged:
+        """Concatenate consecutive sequences, so many at a time."""
+        return Ragged(self.values, Ragged(self.lengths, counts).sums())
 
     def where(self, keep: np.ndarray) -> Ragged:
         return Ragged(self.values[keep], Ragged(keep, self.lengths).sums())

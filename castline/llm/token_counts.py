@@ -74,6 +74,13 @@ class BytePairEncoder:
             vocabulary[letter + (model["end_of_word_suffix"] or "")] for letter in alphabet
         ]
 
+        # Two adjacent bytes can end in one token only if some merge has them on either side of its seam.
+        byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
+        self._bytes, self._can_join = np.zeros(self._size, np.uint8), np.zeros((256, 256), bool)
+        self._bytes[self._byte_ids] = range(256)
+        for left, right in model["merges"]:
+            self._can_join[byte_of[left[-1]], byte_of[right[0]]] = True
+
         plain_word = self._split(" A")[-1]
         self._keeps_space, self._lowers = len(plain_word) == 2, plain_word[-1] == vocabulary["a"]
         if self.encode(pa.array([_PROBE])).values.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
@@ -114,19 +121,29 @@ class BytePairEncoder:
                 Ragged.of_lists([pre_token for chunk in others for pre_token in chunk]),
             ]
         )
-        tokens = self._merge(pre_tokens)
+        runs, per_pre_token = self._runs(pre_tokens)
         per_chunk = np.concatenate((np.ones(len(words), np.int64), np.fromiter(map(len, others), np.int64)))
         plain_first = np.argsort(~is_plain, kind="stable")
-        return Ragged(tokens.values, Ragged(tokens.lengths, per_chunk).sums()).take(np.argsort(plain_first))
-
-    def _merge(self, pre_tokens: Ragged) -> Ragged:
-        """Merge all pre-tokens in step. Each leaves the arrays once none of its pairs has a rank."""
-        if not len(pre_tokens):
-            return pre_tokens
-        symbols, lengths, rows = pre_tokens.values.copy(), pre_tokens.lengths, np.arange(len(pre_tokens))
+        return self._merge(runs).joined(per_pre_token).joined(per_chunk).take(np.argsort(plain_first))
+
+    def _runs(self, pre_tokens: Ragged) -> tuple[Ragged, np.ndarray]:
+        """Cut pre-tokens between bytes that no merge joins. Returns the runs, and how many each pre-token has.
+
+        The runs merge independently, so a long unbroken string takes a few steps instead of one for each rank in it.
+        """
+        symbols, ends = pre_tokens.values.copy(), pre_tokens.bounds[1:] - 1
+        raw = self._bytes[symbols]
+        is_end = ~self._can_join[raw, np.roll(raw, -1)]
+        is_end[ends], symbols[ends] = True, self._as_last[symbols[ends]]
+        return Ragged(symbols, np.diff(np.flatnonzero(is_end), prepend=-1)), Ragged(is_end, pre_tokens.lengths).sums()
+
+    def _merge(self, runs: Ragged) -> Ragged:
+        """Merge all runs in step. Each leaves the arrays once none of its pairs has a rank."""
+        if not len(runs):
+            return runs
+        symbols, lengths, rows = runs.values.copy(), runs.lengths, np.arange(len(runs))
         is_last = np.zeros(len(symbols), bool)
         is_last[np.cumsum(lengths) - 1] = True
-        symbols[is_last] = self._as_last[symbols[is_last]]
         # A symbol carries the rank of the pair that it begins, which is looked up anew only beside a merge.
         ranks, stale = np.full(len(symbols), _NO_PAIR, np.int32), ~is_last
         finished_rows, finished = [], []

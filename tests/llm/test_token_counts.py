@@ -1,6 +1,8 @@
 """Merging in step gives the ids of the tokenizers library."""
 
 from random import Random
+from string import ascii_letters, ascii_lowercase, digits
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer, models
 
 from castline.llm import ragged
 from castline.llm.queries import token_counts
-from castline.llm.token_counts import BytePairEncoder, count_tokens
+from castline.llm.token_counts import BytePairEncoder, _without_overlaps, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_path
 from tests.support import bag, stored
 
@@ -44,6 +46,20 @@ def test_overlapping_pairs_and_very_long_pre_tokens(encoders):
     assert_same_ids(encoders, [*("a" * size for size in range(12)), "=" * 1_001, "ab" * 999, " " * 700, letters])
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase, ascii_letters, "漢字文化中国語日本"])
+def test_a_long_unbroken_string_merges_in_few_steps(encoders, alphabet):
+    text = "".join(Random(1).choices(alphabet, k=100_000))
+    assert_same_ids(encoders, [text])
+    with patch("castline.llm.token_counts._without_overlaps", wraps=_without_overlaps) as step:
+        encoders[0].count(pa.array([text]))
+    assert step.call_count < 500
+
+
+@pytest.mark.parametrize("alphabet", ["ACGT", digits])
+def test_a_long_string_of_a_small_alphabet_gets_the_library_ids(encoders, alphabet):
+    assert_same_ids(encoders, ["".join(Random(1).choices(alphabet, k=20_000))])
+
+
 def test_odd_rows_are_counted_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(ragged, "SLICE_BYTES", 10)
     path = tokenizer_path("byte_bpe_50k.json")
