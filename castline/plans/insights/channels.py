@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from castline.functions.times import MICROS_PER_DAY, micros_between, month_start
 from castline.operators.ranking import first_per_group, median_per_group, top_per_group
+from castline.operators.skew import Lanes, join_in_lanes
 from castline.sources.database import read_tables
 from castline.sources.scratch import materialize
 from castline.sources.snapshots import Snapshot
 
 
 def _messages_per_author(tables: Snapshot) -> DataFrame:
-    """`channel_id`, `user_id` and `message_count`. Messages are counted before they meet their chat."""
+    """`channel_id`, `user_id` and `message_count`.
+
+    Messages are counted before they meet their chat, and the authors of a crowded chat meet it in lanes.
+    """
+    messages = tables["messages"]
+    per_chat = messages.groupBy("chat_id", "user_id").agg(F.expr("count(*) AS message_count"))
     return (
-        tables["messages"]
-        .groupBy("chat_id", "user_id")
-        .agg(F.expr("count(*) AS message_count"))
-        .join(tables["chats"], "chat_id")
+        Lanes.of(messages, "chat_id")
+        .join(per_chat, tables["chats"])
         .groupBy("channel_id", "user_id")
         .agg(F.expr("sum(message_count) AS message_count"))
     )
@@ -93,12 +97,11 @@ def follower_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(pair)
         .agg(F.expr("min(subscription_date) AS followed_at"))
     )
-    # The hint parts the join from the grouping by the same key, which leaves Spark free to split a hot pair.
+    # The id spreads a pair's rows over its lanes even where they share a date.
+    paid = subscriptions.filter("subscription_level = 'Subscriber'")
     waits = (
-        subscriptions.filter("subscription_level = 'Subscriber'")
-        .join(follows, pair)
+        join_in_lanes(paid.select(*pair, "subscription_id", "subscription_date"), follows, pair)
         .filter("subscription_date > followed_at")
-        .hint("rebalance")
         .groupBy(pair)
         .agg(F.min(micros_between(F.col("followed_at"), F.col("subscription_date"))).alias("wait"))
     )

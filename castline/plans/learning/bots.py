@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.times import minute_number
+from castline.operators.skew import Lanes
 from castline.sources.database import read_tables
 from castline.sources.scratch import materialize
 from castline.sources.snapshots import Snapshot
@@ -22,7 +23,10 @@ LEAST_SUSPICIOUS_SPREAD = 10
 
 
 def _behaviour(tables: Snapshot) -> DataFrame:
-    """Measures per author. Each is reduced in two steps, so that a prolific account is spread over all tasks."""
+    """Measures per author.
+
+    Each is reduced in two steps, which spreads a prolific account over all tasks. A crowded chat is joined in lanes.
+    """
     messages = tables["messages"]
     pace = (
         messages.groupBy("user_id", minute_number("timestamp"))
@@ -34,9 +38,8 @@ def _behaviour(tables: Snapshot) -> DataFrame:
         F.expr("count(*) - count(DISTINCT xxhash64(message_text)) AS repeated_messages")
     )
     spread = (
-        messages.select("user_id", "chat_id")
-        .distinct()
-        .join(tables["chats"], "chat_id", "left")
+        Lanes.of(messages, "chat_id")
+        .join(messages.select("user_id", "chat_id").distinct(), tables["chats"], "left")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS chats"), F.expr("count(DISTINCT channel_id) AS channels"))
     )

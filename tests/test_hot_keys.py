@@ -5,34 +5,53 @@ import pytest
 from castline.jobs import JOBS
 from castline.model import TABLES
 from castline.operators.inserts import conform
-from tests.support import largest_shuffle_read, recorded_jobs, without_adaptive_execution
+from tests.support import assert_matches_plain_sql, largest_shuffle_read, recorded_jobs, without_adaptive_execution
 
 ROWS, PARENTS = 30_000, 600
 
 
-@pytest.fixture(scope="module")
-def hot_dir(spark, tmp_path_factory):
-    def reference(salt):
-        return f"if(pmod(xxhash64(id, {salt}), 3) = 0, 0, pmod(xxhash64({salt}, id), {PARENTS}))"
+def reference(salt):
+    return f"if(pmod(xxhash64(id, {salt}), 3) = 0, 0, pmod(xxhash64({salt}, id), {PARENTS}))"
+
 
+def write_hot_tables(spark, folder, user_id, channel_id, users=PARENTS):
+    """A data folder whose rows refer to users and channels as the two SQL expressions say."""
     moment = "TIMESTAMP_NTZ '2024-06-01' + id * INTERVAL 10 SECONDS"
-    user, channel = f"{reference(1)} AS user_id", f"{reference(2)} AS channel_id"
+    user, channel = f"{user_id} AS user_id", f"{channel_id} AS channel_id"
+    level = "if(id % 10 = 0, 'Follower', 'Subscriber') AS subscription_level"
     tables = {
-        "users": (PARENTS, "id AS user_id", "TIMESTAMP_NTZ '2023-01-01' AS registration_date"),
+        "users": (users, "id AS user_id", "TIMESTAMP_NTZ '2023-01-01' AS registration_date"),
         "channels": (PARENTS, "id AS channel_id", "id AS user_id", "'Ulmet and Brisk' AS channel_name"),
         "chats": (PARENTS, "id AS chat_id", "id AS channel_id"),
         "games": (0, "id"),
         "stream_games": (0, "id"),
         "streams": (ROWS, "id AS stream_id", channel, f"{moment} AS start_datetime", "id % 90 AS viewers"),
-        "messages": (ROWS, "id AS message_id", user, f"{reference(2)} AS chat_id", f"{moment} AS timestamp"),
-        "subscriptions": (ROWS, "id AS subscription_id", user, channel, f"{moment} AS subscription_date"),
+        "messages": (ROWS, "id AS message_id", user, f"{channel_id} AS chat_id", f"{moment} AS timestamp"),
+        "subscriptions": (ROWS, "id AS subscription_id", user, channel, f"{moment} AS subscription_date", level),
     }
-    folder = tmp_path_factory.mktemp("hot")
     for name, (count, *columns) in tables.items():
         conform(spark.range(count).selectExpr(*columns), TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def hot_dir(spark, tmp_path_factory):
+    """One user has a third of the rows, and one channel another third."""
+    return write_hot_tables(spark, tmp_path_factory.mktemp("hot"), reference(1), reference(2))
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory):
+    """Every row has its own user, so counting per user does not shrink the hot channel."""
+    return write_hot_tables(spark, tmp_path_factory.mktemp("crowded"), "id", reference(2), users=ROWS)
+
+
+def most_rows_in_a_task(spark, name, data_dir):
+    with recorded_jobs(spark) as jobs:
+        JOBS[name](without_adaptive_execution(spark), data_dir).write.format("noop").mode("append").save()
+    return largest_shuffle_read(spark, jobs)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -46,10 +65,23 @@ def hot_dir(spark, tmp_path_factory):
     ],
 )
 def test_no_task_reads_even_half_of_the_hot_key(spark, hot_dir, name):
-    session = without_adaptive_execution(spark)
-    with recorded_jobs(spark) as jobs:
-        JOBS[name](session, hot_dir).write.format("noop").mode("append").save()
-    assert largest_shuffle_read(spark, jobs) < ROWS / 6
+    assert most_rows_in_a_task(spark, name, hot_dir) < ROWS / 6
+
+
+@pytest.mark.parametrize("name", ["channel_scorecard", "detect_chat_bots", "top_chatters_per_channel"])
+def test_no_task_reads_even_half_of_the_authors_of_a_crowded_chat(spark, crowded_dir, name):
+    assert most_rows_in_a_task(spark, name, crowded_dir) < ROWS / 6
+
+
+@pytest.mark.parametrize("name", ["channel_scorecard", "top_chatters_per_channel"])
+def test_a_crowded_chat_is_counted_in_full(spark, crowded_dir, name):
+    assert_matches_plain_sql(JOBS[name](spark, crowded_dir), JOBS[name], crowded_dir)
+
+
+def test_a_subscription_renewed_without_end_is_spread_and_converts_once(spark, tmp_path):
+    name, data_dir = "follower_conversion", write_hot_tables(spark, tmp_path, reference(1), reference(1))
+    assert most_rows_in_a_task(spark, name, data_dir) < ROWS / 6
+    assert_matches_plain_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
 
 def test_a_huge_account_is_exported_by_many_tasks(spark, hot_dir):
