@@ -91,7 +91,7 @@ class Builder(ABC):
         if pool.size <= size:
             return pool
         draws = self._draws(model.STREAM_GAMES).within(pool.key)
-        return KeyPool.of(exact_sample(pool.positions, pool.key, size, draws), pool.key)
+        return KeyPool.of(materialize(exact_sample(pool.positions.select(pool.key), pool.key, size, draws)), pool.key)
 
     def _draws(self, table: Table) -> Draws:
         return Draws(self._seed, f"{self.profile}/{table.name}", table.key)
