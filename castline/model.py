@@ -209,4 +209,11 @@ INCOMING_SCHEMAS = {
 # An older copy of all stored tables in one, laid out like `load_rows`.
 BACKUP_SCHEMAS = {"backup_rows": f"entry_no bigint, table_name string, {_ALL_FIELDS}"}
 
-SCHEMAS = {name: table.schema for name, table in TABLES.items()} | INCOMING_SCHEMAS | BACKUP_SCHEMAS
+# Chat lines that were withheld because their author is under watch, and what moderators made of those authors.
+MODERATION_SCHEMAS = {
+    "held_messages": MESSAGES.schema,
+    "account_reviews": "user_id bigint, reviewed_at timestamp_ntz, verdict string",
+}
+
+SCHEMAS = {name: table.schema for name, table in TABLES.items()}
+SCHEMAS |= INCOMING_SCHEMAS | BACKUP_SCHEMAS | MODERATION_SCHEMAS

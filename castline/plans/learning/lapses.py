@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF
 from castline.functions.times import days_between, midnight
-from castline.operators.ordering import Running, with_running
 from castline.operators.skew import join_in_lanes
-from castline.plans.learning.training import feature_vector, fit_and_save, report_quality
+from castline.plans.learning.training import area_under_roc, feature_vector, fit_and_save, report_quality
 from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize
 
@@ -29,19 +28,6 @@ FEATURES = (
 )
 
 
-def area_under_roc(rows: DataFrame, label: str, scores: list[str]) -> DataFrame:
-    """One row with `<score>_auc`: the chance that a row with label 1 outscores one with label 0."""
-    tallies = (
-        rows.unpivot(label, scores, "method", "score")
-        .groupBy("method", "score")
-        .agg(F.expr(f"count_if({label} = 1) AS positives"), F.expr(f"count_if({label} = 0) AS negatives"))
-    )
-    ranked = with_running(tallies, ["method"], ["score"], beaten=Running("sum", "negatives", "before"))
-    area = "try_divide(sum(positives * (beaten + negatives / 2)), double(sum(positives)) * sum(negatives)) AS area"
-    areas = ranked.groupBy("method").agg(F.expr(area))
-    return areas.selectExpr(*(f"max(if(method = '{score}', area, NULL)) AS {score}_auc" for score in scores))
-
-
 def predict_subscription_lapse(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, target: str | None = None
 ) -> DataFrame:
