@@ -6,6 +6,8 @@
 3. A conversation of several runs is solved like a conversation of their matrices, which tells every run in which state
    it begins and ends. So no task gathers the turns of a long conversation.
 4. The chosen scripts are joined back to the turns.
+
+The texts are sorted and written once. They move again only if the edits are asked for, never for the report.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from castline.llm.grammar import Path, Transfer, cell, transfers
 from castline.llm.ragged import slices
-from castline.operators.ordering import Running, with_running
+from castline.operators.ordering import number_rows
 from castline.operators.skew import Totals
 from castline.session import shuffle_partitions
 from castline.sources.scratch import Workspace, materialize
@@ -98,27 +100,36 @@ class Repair:
         return self.edits.filter("edit <> 'D'").select("conv_id", "position", "role", "text")
 
 
-def _diagnosed(turns: DataFrame) -> DataFrame:
-    """A written table of the turns with their `place` in their `conversation`, their role's `initial` and `fault`."""
+def _numbered(turns: DataFrame) -> DataFrame:
+    """A written table of the turns with a `number` that counts through one `conversation` after the other."""
     # As a struct, a null id is a key like any other.
     rows = turns.selectExpr(
         "struct(conv_id) AS conversation", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    marked = rows.withColumns(
+    return number_rows(rows, rows.columns, "number")
+
+
+def _diagnosed(numbered: DataFrame) -> DataFrame:
+    """A written table of the turns with their `place` in their `conversation`, their role's `initial` and `fault`."""
+    marked = numbered.withColumns(
         {"digest": F.unhex(F.sha2("text", 256)), "ending": F.right(F.rtrim("text", F.lit(whitespace)), F.lit(1))}
-    )
-    placed = with_running(marked, ["conversation"], ["turn", "role", "text"], place=Running("sum", "1", "before"))
+    ).drop("text")
     fault = """
         CASE WHEN ending = '' THEN 'blank'
-             WHEN place > first_place THEN 'duplicate'
+             WHEN number > first_use THEN 'duplicate'
              WHEN ending NOT IN ('.', '!', '?') THEN 'truncated'
         END AS fault
     """
     initial = "if(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o') AS initial"
     with Workspace() as work:
-        repeats = Totals.of(placed, ["conversation", "role", "digest"], "uses", "uses > 1", first_place="min(place)")
+        repeats = Totals.of(marked, ["conversation", "role", "digest"], "uses", "uses > 1", first_use="min(number)")
         work.adopt(repeats.table)
-        return materialize(repeats.attach(placed, "left").selectExpr(*rows.columns, "place", initial, fault))
+        judged = repeats.attach(marked, "left").selectExpr("conversation", "number", "turn", initial, fault)
+        starts = Totals.of(numbered, "conversation", "size", start="min(number)")
+        work.adopt(starts.table)
+        placed = materialize(starts.attach(judged).selectExpr(*judged.columns, "number - start AS place"))
+    # These columns compress so well that Spark, going by the size of the files, would broadcast millions of turns.
+    return placed.hint("merge")
 
 
 def _findings(diagnosed: DataFrame) -> DataFrame:
@@ -138,17 +149,19 @@ def _findings(diagnosed: DataFrame) -> DataFrame:
 
 
 def _solved(patterns: DataFrame, of_symbol: Callable[[str], Transfer]) -> DataFrame:
-    """Each distinct `pattern` of symbols with the `outline` of its matrix and the `scripts` of its cells."""
+    """Each distinct `pattern` of symbols with the `outline` of its matrix and its cells' `scripts` and `costs`."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["pattern"], _GRAMMAR_BYTES)):
             matrices = list(transfers([pattern.split() for pattern in part["pattern"].to_pylist()], of_symbol))
             scripts = pa.array([matrix.scripts() for matrix in matrices], pa.map_(pa.string(), pa.string()))
+            costs = pa.array([matrix.costs() for matrix in matrices], pa.map_(pa.string(), pa.int64()))
             outlines = pa.array([matrix.outline() for matrix in matrices])
-            yield part.append_column("outline", outlines).append_column("scripts", scripts)
+            yield pa.record_batch({"pattern": part["pattern"], "outline": outlines, "scripts": scripts, "costs": costs})
 
     spread = patterns.repartition(shuffle_partitions(patterns.sparkSession), "pattern")
-    return spread.mapInArrow(solve, "pattern string, outline string, scripts map<string, string>")
+    cells = "scripts map<string, string>, costs map<string, bigint>"
+    return spread.mapInArrow(solve, f"pattern string, outline string, {cells}")
 
 
 def _steps(runs: DataFrame) -> DataFrame:
@@ -158,7 +171,7 @@ def _steps(runs: DataFrame) -> DataFrame:
 
 
 def _best_scripts(symbols: DataFrame, of_symbol: Callable[[str], Transfer]) -> DataFrame:
-    """A written table of the `script` of each `run` on the best path through each `conversation`.
+    """A written table of the `script` and `cost` of each `run` on the best path through each `conversation`.
 
     `symbols` has a `symbol` for each `place`, and tells which `is_last`.
     """
@@ -176,8 +189,8 @@ def _best_scripts(symbols: DataFrame, of_symbol: Callable[[str], Transfer]) -> D
             )
             cells = _steps(work.adopt(_best_scripts(outlines, Transfer.of_outline))).withColumnRenamed("place", "run")
             chosen = chosen.filter(f"NOT ({is_part})").unionByName(runs.join(cells, ["conversation", "run"]))
-        scripted = patterns.lanes.join(chosen, solutions)
-        return materialize(scripted.selectExpr("conversation", "run", "scripts[step] AS script"))
+        solved = patterns.lanes.join(chosen, solutions)
+        return materialize(solved.selectExpr("conversation", "run", "scripts[step] AS script", "costs[step] AS cost"))
 
 
 def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
@@ -191,7 +204,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
     A null text is blank, and a null or unknown role is changed or deleted. The rows without a `conv_id` are one
     conversation. Texts and conversations of any length count in full, and no rows give no rows.
     """
-    diagnosed = _diagnosed(turns)
+    numbered = _numbered(turns)
+    diagnosed = _diagnosed(numbered)
     findings = materialize(_findings(diagnosed))
     symbol = f"CASE WHEN fault IS NULL THEN initial WHEN fault = 'truncated' THEN upper(initial) ELSE '{_UNUSABLE}' END"
     symbols = diagnosed.selectExpr("conversation", "place", f"{symbol} AS symbol", "false AS is_last")
@@ -202,24 +216,19 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> Repair:
     edits = (
         _steps(runs)
         .join(diagnosed, ["conversation", "place"], "left")
-        .selectExpr("*", "posexplode(regexp_extract_all(step, '..', 0)) AS (number, code)")
+        .join(numbered.drop("turn"), ["conversation", "number"], "left")
+        .selectExpr("*", "posexplode(regexp_extract_all(step, '..', 0)) AS (nth, code)")
         .selectExpr(
             "conversation",
-            "3 * place + number AS position",
+            "3 * place + nth AS position",
             "left(code, 1) AS edit",
             *(f"if(left(code, 1) = 'I', NULL, {name}) AS {name}" for name in ("turn", "fault")),
             "CASE right(code, 1) WHEN 'u' THEN 'user' WHEN 'a' THEN 'assistant' ELSE role END AS role",
             "if(left(code, 1) = 'I', '', text) AS text",
         )
     )
-    price = f"""
-        map('K', 0, 'R', {costs.rerole:d}, 'D', {costs.delete:d}, 'I', {costs.insert:d})[edit]
-        + if(edit <> 'D' AND fault = 'truncated', {costs.truncated:d}, 0)
-    """
-    bills = edits.groupBy("conversation").agg(F.expr(f"sum({price}) AS cost"))
     initials = "struct(run, regexp_replace(script, '[^A-Z]+', '') AS initials)"
-    audits = runs.groupBy("conversation").agg(
-        F.expr(f"array_join(sort_array(collect_list({initials})).initials, '') AS audit")
-    )
-    report = findings.drop("size").join(bills, "conversation").join(audits, "conversation")
+    audit = f"array_join(sort_array(collect_list({initials})).initials, '') AS audit"
+    outcomes = runs.groupBy("conversation").agg(F.expr("sum(cost) AS cost"), F.expr(audit))
+    report = findings.drop("size").join(outcomes, "conversation")
     return Repair(*(rows.selectExpr("conversation.conv_id", "* EXCEPT (conversation)") for rows in (report, edits)))

@@ -56,6 +56,10 @@ class Transfer:
         """The text of each path's script, under the name that `cell` gives it."""
         return {cell(start, path.end): _text(path.script) for start, paths in enumerate(self.paths) for path in paths}
 
+    def costs(self) -> Mapping[str, int]:
+        """The cost of each path, under the name that `cell` gives it."""
+        return {cell(start, path.end): path.cost for start, paths in enumerate(self.paths) for path in paths}
+
     def outline(self) -> str:
         """The matrix without its scripts, as a text of bounded size that is all that a product needs."""
         return json.dumps([[path[:2] for path in paths] for paths in self.paths], separators=(",", ":"))

@@ -14,7 +14,7 @@ from castline.llm.conversations import Costs, repair_conversations
 from castline.llm.grammar import Transfer, cell, re_pair, transfers
 from tests.llm import plain_repair
 from tests.llm.corpus import with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, executed_plan, frame, largest_shuffle_read, recorded_jobs, without_adaptive_execution
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -117,6 +117,27 @@ def test_a_conversation_with_a_third_of_the_rows_is_solved_in_runs(spread, monke
     assert_matches_plain_repair(repaired(spread, rows, costs), rows, costs)
 
 
+def test_no_task_reads_even_half_of_a_huge_conversation(spark):
+    turns = without_adaptive_execution(spark).range(90_000).selectExpr(
+        "if(id < 30000, 0, id DIV 6) AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "if(id < 30000, 'Again!', concat('Line ', id, '.')) AS text",
+    )
+    with recorded_jobs(spark) as jobs:
+        repair = repair_conversations(turns)
+        (flawed,) = repair.report.filter("cost > 0").collect()
+        repair.turns.write.format("noop").mode("append").save()
+    assert (flawed.duplicate, flawed.cost, flawed.audit) == (29_998, 2 * 29_998, "KK" + "D" * 29_998)
+    assert largest_shuffle_read(spark, jobs) < 30_000 / 2
+
+
+def test_the_report_reads_no_text_and_the_diagnosis_is_not_broadcast(spark):
+    repair = repaired(spark, list(chat(Random(3), 1, 20)))
+    assert "text#" not in executed_plan(repair.report)
+    assert "SortMergeJoin" in executed_plan(repair.edits)
+
+
 def test_no_rows_give_no_rows(spark):
     repair = repaired(spark, [])
     assert repair.report.isEmpty() and repair.turns.isEmpty()
