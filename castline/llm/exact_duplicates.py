@@ -1,8 +1,9 @@
 """Exact duplicates by progressive refinement: by length, then by a hash of the beginning, then by a hash of it all.
 
 A first scan reduces each text to its length and the hash of its beginning. A row that is alone with either is unique,
-and its text is not needed again. Only the rest are hashed in full, by SHA-256. No text is shuffled to find the groups,
-and every grouping aggregates before it shuffles and is joined back in lanes, so a group may have any size.
+and its text is not needed again. The rest are picked out by a `Sieve` and hashed in full, by SHA-256. A unique row that
+slips through the sieve is hashed in vain and forms a group of one. No text is shuffled to find the groups, and every
+grouping aggregates before it shuffles and is joined back in lanes, so a group may have any size.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.llm.expressions import with_computed
+from castline.llm.sieve import Sieve
 from castline.operators.ranking import first_per_group
-from castline.operators.skew import Totals, broadcast_if_small, fits_broadcast, join_in_lanes
-from castline.sources.scratch import Workspace, materialize, materialize_counted
+from castline.operators.skew import Totals
+from castline.sources.scratch import Workspace, materialize
 
 _RESULTS = ("keep_id", "group_size", "kept")
 
@@ -63,15 +65,15 @@ def _measured(rows: DataFrame, sameness: Sameness) -> DataFrame:
     )
 
 
-def _suspects(measured: DataFrame) -> tuple[DataFrame, int]:
-    """A written table, and its size, of the `name` of each row that shares its length, and then also its prefix."""
+def _suspects(measured: DataFrame) -> Sieve:
+    """A sieve for the `name` of each row that shares its length, and then also its prefix."""
     with Workspace() as work:
         surviving = measured.select("name", "length", "prefix")
         for key in (["length"], ["length", "prefix"]):
             shared = Totals.of(surviving, key, "members", "members > 1")
             work.adopt(shared.table)
             surviving = shared.lanes.join(surviving, shared.table, "left_semi")
-        return materialize_counted(surviving.select("name").distinct())
+        return Sieve.of(surviving, "name")
 
 
 def exact_duplicate_groups(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFrame:
@@ -84,33 +86,23 @@ def exact_duplicate_groups(docs: DataFrame, sameness: Sameness = Sameness()) ->
     """
     rows = _rows(docs.drop(*_RESULTS), F.struct("*").dropFields("text"))
     measured = materialize(_measured(rows, sameness))
-    suspects, count = _suspects(measured)
-
-    def hashed(texts: DataFrame) -> DataFrame:
-        digest = F.unhex(F.sha2(sameness.content(), 256))
-        tie = F.expr("struct(xxhash64(text) AS spacing, monotonically_increasing_id() AS copy)")
-        return materialize(texts.withColumns({"digest": digest, "tie": tie}).drop("text"))
-
-    if fits_broadcast(suspects, count):
-        compared = hashed(rows.join(F.broadcast(suspects), "name", "left_semi"))
-    else:
-        # Picking so many suspects out would shuffle every text, which costs far more than hashing the others as well.
-        compared = materialize(join_in_lanes(hashed(rows), suspects, "name", "left_semi"))
+    sieve = _suspects(measured)
+    (suspects, _), (_, unique) = sieve.split(rows), sieve.split(measured)
+    digest = F.unhex(F.sha2(sameness.content(), 256))
+    tie = F.expr("struct(xxhash64(text) AS spacing, monotonically_increasing_id() AS copy)")
+    compared = materialize(suspects.withColumns({"digest": digest, "tie": tie}).drop("text"))
     groups = Totals.of(compared, "digest", "group_size", keeper=f"min({_PREFERENCE})")
     grouped = groups.attach(compared).selectExpr(
         "doc.*", "keeper.doc_id AS keep_id", "group_size", f"{_PREFERENCE} = keeper AS kept"
     )
-    unique = join_in_lanes(measured, suspects, "name", "left_anti")
     return grouped.union(unique.selectExpr("doc.*", "doc_id", "1L", "true"))
 
 
 def drop_exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFrame:
-    """The rows that `exact_duplicate_groups` keeps, with all their columns."""
+    """The rows that `exact_duplicate_groups` keeps, with all their columns. Only suspected copies are shuffled."""
     rows = _rows(docs, F.struct("*"))
     with Workspace() as work:
-        suspects = broadcast_if_small(*_suspects(work.table(_measured(rows.drop("doc"), sameness))))
-    compared = rows.join(suspects, "name", "left_semi").withColumns(
-        {"digest": F.sha2(sameness.content(), 256), "tie": F.xxhash64("text")}
-    )
+        suspects, unique = _suspects(work.table(_measured(rows.drop("doc"), sameness))).split(rows)
+    compared = suspects.withColumns({"digest": F.sha2(sameness.content(), 256), "tie": F.xxhash64("text")})
     keepers = first_per_group(compared.drop("text"), ["digest"], [F.expr(_PREFERENCE)])
-    return rows.join(suspects, "name", "left_anti").select("doc.*").union(keepers.select("doc.*"))
+    return unique.select("doc.*").union(keepers.select("doc.*"))

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from castline.llm import exact_duplicates
+from castline.llm import exact_duplicates, sieve
 from castline.llm.exact_duplicates import Sameness, drop_exact_duplicates, exact_duplicate_groups
 from castline.llm.queries import exact_dedup
 from castline.operators import skew
@@ -65,6 +65,15 @@ def test_only_rows_that_share_length_and_beginning_are_hashed_in_full(spark, mon
     assert sorted(row.doc_id for row in hashed.collect()) == [0, 1, 4]
 
 
+def test_an_overfull_sieve_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MOST_BYTES", 1)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "string(id % 22000) AS text")
+    assert bag(exact_duplicate_groups(docs)) == bag(
+        (key, key % 22_000, 1 + (key % 22_000 < 8_000), key < 22_000) for key in range(30_000)
+    )
+    assert sorted(row.doc_id for row in drop_exact_duplicates(docs).collect()) == list(range(22_000))
+
+
 def test_another_normal_form(spark):
     docs = documents(spark, enumerate(["Tea", "TEA", "t e a", None, ""]))
     assert sorted(row.doc_id for row in drop_exact_duplicates(docs, Sameness(F.lower)).collect()) == [0, 2, 3]
