@@ -114,6 +114,18 @@ def join_in_lanes(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str],
     return Lanes.of(rows, key).join(rows, lookup, how)
 
 
+def join_uncounted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in lanes that runs no job to find the hot keys, at the price of one more shuffle of the keys.
+
+    Every key is dealt into lanes by a hash of `spread_by`. Its row of `lookup` is copied only to the lanes in use, so
+    never more often than the key has rows.
+    """
+    lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
+    copies = dealt.select(key, "_lane").distinct().join(lookup, key)
+    return dealt.join(copies, [key, "_lane"]).drop("_lane")
+
+
 def tiles(
     left: DataFrame, right: DataFrame, spread_by: tuple[str, str], sizes: tuple[str, str], block_rows: int
 ) -> tuple[DataFrame, DataFrame]:

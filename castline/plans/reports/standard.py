@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from castline.defaults import AS_OF, RETENTION_MONTHS
 from castline.functions.times import day_months_before, midnight
 from castline.model import MESSAGES, SUBSCRIPTIONS, Table
+from castline.operators.skew import join_uncounted
 from castline.sources.database import read_tables
 from castline.sources.snapshots import Snapshot
 
@@ -62,10 +63,9 @@ def user_subscriptions(spark: SparkSession, data_dir: str, *, username: str = "t
 def chat_history(spark: SparkSession, data_dir: str, *, chat_id: int = 4) -> DataFrame:
     """The messages of one chat with their authors, oldest first."""
     tables = read_tables(spark, data_dir)
+    lines = tables["messages"].filter(F.col("chat_id") == chat_id)
     return (
-        tables["messages"]
-        .filter(F.col("chat_id") == chat_id)
-        .join(tables["users"], "user_id")
+        join_uncounted(lines, tables["users"], "user_id", spread_by="message_id")
         .orderBy("timestamp", "message_id")
         .select("message_text", "timestamp", "username")
     )
@@ -90,8 +90,8 @@ def channel_total_viewers(spark: SparkSession, data_dir: str, *, channel_name: s
     """Viewers summed over all broadcasts of a channel name. There is no row without a broadcast."""
     tables = read_tables(spark, data_dir)
     named = tables["channels"].filter(F.col("channel_name") == channel_name)
-    broadcasts = tables["streams"].selectExpr("channel_id", "viewers AS total_viewers").join(named, "channel_id")
-    return _sum_per(broadcasts, "channel_name", "total_viewers")
+    totals = _sum_per(tables["streams"].withColumnRenamed("viewers", "total_viewers"), "channel_id", "total_viewers")
+    return _sum_per(totals.join(named, "channel_id"), "channel_name", "total_viewers")
 
 
 def channel_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ def most_rows_in_a_task(spark, name, data_dir):
 @pytest.mark.parametrize(
     "name",
     [
+        "channel_total_viewers",
         "delete_cascade",
         "merge_duplicate_accounts",
         "messages_by_subscription_level",
@@ -78,6 +79,12 @@ def test_a_crowded_chat_is_counted_in_full(spark, crowded_dir, name):
     assert_matches_plain_sql(JOBS[name](spark, crowded_dir), JOBS[name], crowded_dir)
 
 
+def test_the_history_of_a_chat_that_one_author_floods_is_spread_and_whole(spark, tmp_path):
+    name, data_dir = "chat_history", write_hot_tables(spark, tmp_path, reference(1), "4")
+    assert most_rows_in_a_task(spark, name, data_dir) < ROWS / 6
+    assert_matches_plain_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+
 def test_a_subscription_renewed_without_end_is_spread_and_converts_once(spark, tmp_path):
     name, data_dir = "follower_conversion", write_hot_tables(spark, tmp_path, reference(1), reference(1))
     assert most_rows_in_a_task(spark, name, data_dir) < ROWS / 6
