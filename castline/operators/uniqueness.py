@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -22,66 +23,83 @@ from castline.sources.scratch import Workspace, materialize, materialize_counted
 # How many attempts may shorten the tag of a replacement in order to keep a very long ending.
 _ATTEMPTS_WITH_SHORT_TAG = 3
 
+# A value, and the number of the column in which it stands.
+_CELL = ["_column", "_value"]
+
 # The most requests of one tangle that a task serves in one pass.
 _TANGLE_ROWS = 500_000
 
 
-def _with_proposals(
-    pending: DataFrame, key: str, attempt: int, max_length: int, separator: str, ending_from: str | None
-) -> DataFrame:
-    """Add `_new`: `_value` with the row's key put before its ending, shortened to fit."""
-    tag = f"concat_ws({sql_string(separator)}, '', {key}, {attempt or 'NULL'})"
-    ending = "''"
-    if ending_from:
-        mark = sql_string(ending_from)
-        ending = f"if(contains(_value, {mark}), concat({mark}, substring_index(_value, {mark}, -1)), '')"
+@dataclass(frozen=True)
+class Tagging:
+    """The form of a replacement: the value, `separator` and the row's key, shortened to `max_length`."""
+
+    max_length: int = 255
+    separator: str = "_"
+
+    ending_from: str | None = None
+    """The part from the last such mark stays at the end, as the domain of an email must."""
+
+
+def _with_proposals(pending: DataFrame, key: str, attempt: int, forms: Sequence[Tagging]) -> DataFrame:
+    """Add `_new`: `_value` with the row's key put before its ending, shortened to fit the form of its `_column`."""
+
+    def by_column(literals: Iterable[str]) -> str:
+        return f"array({', '.join(literals)})[_column]"
+
+    limit = by_column(f"{form.max_length:d}" for form in forms)
+    mark = by_column(sql_string(form.ending_from) if form.ending_from else "string(NULL)" for form in forms)
+    tag = f"concat_ws({by_column(sql_string(form.separator) for form in forms)}, '', {key}, {attempt or 'NULL'})"
+    ending = f"if(contains(_value, {mark}), concat({mark}, substring_index(_value, {mark}, -1)), '')"
     least_room = 1 if attempt < _ATTEMPTS_WITH_SHORT_TAG else "length(_tag)"
-    head = f"left(_value, least(length(_value), {max_length} - length(_tag)) - length(_ending))"
+    head = f"left(_value, least(length(_value), {limit} - length(_tag)) - length(_ending))"
     return (
-        pending.selectExpr(key, "_value", f"{tag} AS _tag", f"{ending} AS _ending")
-        .withColumn("_ending", F.expr(f"if(length(_ending) + {least_room} <= {max_length}, _ending, '')"))
-        .selectExpr(key, "_value", f"substring(concat({head}, _tag, _ending), {-max_length}) AS _new")
+        pending.selectExpr("*", f"{tag} AS _tag", f"{ending} AS _ending")
+        .withColumn("_ending", F.expr(f"if(length(_ending) + {least_room} <= {limit}, _ending, '')"))
+        .selectExpr(key, *_CELL, f"substring(concat({head}, _tag, _ending), -{limit}) AS _new")
     )
 
 
-def make_unique(
-    rows: DataFrame,
-    column: str,
-    key: str,
-    existing: DataFrame | None = None,
-    *,
-    max_length: int = 255,
-    separator: str = "_",
-    ending_from: str | None = None,
+def make_columns_unique(
+    rows: DataFrame, columns: Mapping[str, Tagging], key: str, existing: DataFrame | None = None
 ) -> DataFrame:
-    """Make `column` unique, also against the same column of `existing`, without losing a row.
+    """Make each of `columns` unique, also against the same column of `existing`, without losing a row.
 
-    The lowest `key` keeps a free value. Every other row gets its key added to the value, before the part from
-    the last `ending_from` if that is given. A replacement is checked like any value and made again if it is
-    taken. Nulls stay. The added column `<column>_changed` tells which rows were altered.
+    The lowest `key` keeps a free value, and every other row gets its key added to the value. A replacement is checked
+    like any value and made again if it is taken. Nulls stay. The added columns `<column>_changed` tell which values
+    were altered. All columns are settled together, so each attempt scans `existing` once.
     """
-    asked = rows.selectExpr(key, f"{column} AS _value").dropna(subset="_value")
-    stored = (rows.limit(0) if existing is None else existing).selectExpr(f"{column} AS _value")
-    propose = partial(_with_proposals, key=key, max_length=max_length, separator=separator, ending_from=ending_from)
-    settled, pending, taken = [], asked, stored
+    stacked = f"posexplode(array({', '.join(columns)})) AS ({', '.join(_CELL)})"
+    pending = rows.selectExpr(key, stacked).dropna(subset="_value")
+    taken, settled = (rows.limit(0) if existing is None else existing).selectExpr(stacked), []
     for attempt in count():
-        proposed = propose(pending, attempt=attempt)
+        proposed = _with_proposals(pending, key, attempt, list(columns.values()))
         # At first a row claims both its value and a replacement, so one look at the stored values mostly suffices.
         wanted = "1, 1, _new" if attempt else "2, 0, _value, 1, _new"
-        claims = proposed.selectExpr(key, f"stack({wanted}) AS (_choice, _value)")
-        held = touched_by(taken, claims, "_value").selectExpr("NULL", "-1", "_value")
-        won = claims.union(held).groupBy("_value").agg(F.expr(f"min(struct(_choice, {key})) AS _claim"))
-        choices = won.select("_claim.*").filter("_choice >= 0").groupBy(key).agg(F.expr("min(_choice) AS _choice"))
-        answered, refused = materialize_counted(proposed.join(choices, key, "left"), "_choice IS NULL")
-        settled.append(answered.filter("_choice = 1").select(key, "_new"))
+        claims = proposed.selectExpr(key, "_column", f"stack({wanted}) AS (_choice, _value)")
+        held = touched_by(taken, claims, _CELL).selectExpr("NULL", "_column", "-1", "_value")
+        won = claims.union(held).groupBy(_CELL).agg(F.expr(f"min(struct(_choice, {key})) AS _claim"))
+        granted = won.select("_column", "_claim.*").filter("_choice >= 0")
+        choices = granted.groupBy(key, "_column").agg(F.expr("min(_choice) AS _choice"))
+        answered, refused = materialize_counted(proposed.join(choices, [key, "_column"], "left"), "_choice IS NULL")
+        settled.append(answered.filter("_choice = 1").select(key, "_column", "_new"))
         if not refused:
             break
-        pending = answered.filter("_choice IS NULL").select(key, "_value")
-        taken = taken.union(answered.select("_value")).union(settled[-1].select("_new"))
-    return rows.join(union_all(settled), key, "left").selectExpr(
-        *(f"coalesce(_new, {name}) AS {name}" if name == column else name for name in rows.columns),
-        f"_new IS NOT NULL AS {column}_changed",
-    )
+        pending = answered.filter("_choice IS NULL").select(key, *_CELL)
+        taken = taken.union(answered.select(_CELL)).union(settled[-1].drop(key))
+    for number, column in enumerate(columns):
+        rows = rows.join(union_all(settled).filter(f"_column = {number}"), key, "left").selectExpr(
+            *(f"coalesce(_new, {name}) AS {name}" if name == column else name for name in rows.columns),
+            f"_new IS NOT NULL AS {column}_changed",
+        )
+    return rows
+
+
+def make_unique(
+    rows: DataFrame, column: str, key: str, existing: DataFrame | None = None, **form: int | str | None
+) -> DataFrame:
+    """`make_columns_unique` for a single column, whose `form` is given by the fields of `Tagging`."""
+    return make_columns_unique(rows, {column: Tagging(**form)}, key, existing)
 
 
 def _chain_winners(requests: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:

@@ -10,11 +10,15 @@ from castline.operators.combining import touched_by
 from castline.operators.constraints import row_rules
 from castline.operators.inserts import with_serial_keys, without_excess_spaces
 from castline.operators.skew import Lanes
-from castline.operators.uniqueness import first_come_first_served, make_unique
-from castline.session import concurrently
+from castline.operators.uniqueness import Tagging, first_come_first_served, make_columns_unique
 from castline.sources.database import read_tables, working_copy
 from castline.sources.scratch import materialize
 
+ACCOUNT_TAGGING = {
+    "login": Tagging(USERS.max_lengths["login"]),
+    "email": Tagging(USERS.max_lengths["email"], ending_from="@"),
+}
+
 
 def register_signups(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Create the accounts that can be created, in order of request, and return each request's outcome and key.
@@ -55,12 +59,6 @@ def make_values_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir)
     users = tables["users"]
     requests = materialize(tables["signups"].select("request_id", "login", "email").distinct())
-
-    def settle(column: str) -> DataFrame:
-        shape = {"max_length": USERS.max_lengths[column], "ending_from": "@" if column == "email" else None}
-        return make_unique(requests.select("request_id", column), column, "request_id", users, **shape)
-
-    logins, emails = concurrently(spark, settle, ["login", "email"])
-    offers = materialize(logins.join(emails, "request_id"))
+    offers = materialize(make_columns_unique(requests, ACCOUNT_TAGGING, "request_id", users))
     _confirm_unique(offers, users)
     return offers.select("request_id", "login", "email", "login_changed", "email_changed")

@@ -15,7 +15,8 @@ from castline.operators.combining import union_all
 from castline.operators.constraints import added_violations
 from castline.operators.inserts import conform, key_ranges
 from castline.operators.sampling import KeyPool
-from castline.operators.uniqueness import make_unique
+from castline.operators.uniqueness import make_columns_unique
+from castline.plans.loading.signups import ACCOUNT_TAGGING
 from castline.plans.seeding.databases import reject_any
 from castline.plans.seeding.samples import key_pools
 from castline.session import concurrently
@@ -53,8 +54,7 @@ class _Growth:
             return stored.limit(0), 0
         match table.name:
             case "users":
-                with_logins = make_unique(build(count), "login", "user_id", stored)
-                return make_unique(with_logins, "email", "user_id", stored, ending_from="@"), count
+                return make_columns_unique(build(count), ACCOUNT_TAGGING, "user_id", stored), count
             case "subscriptions":
                 fewest, most = self.followers
                 return build(count, *parents, (min(fewest, max(parents[0].size, 1)), most), stored), count

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from castline.operators import uniqueness
-from castline.operators.uniqueness import first_come_first_served, make_unique
+from castline.operators.uniqueness import Tagging, first_come_first_served, make_columns_unique, make_unique
 from tests.support import frame, largest_shuffle_read, recorded_jobs, without_adaptive_execution
 
 
@@ -53,3 +53,16 @@ def test_a_replacement_that_is_taken_is_made_again(spark):
     assert given[8] == "b" * 253 + "_8"
     assert len({given[key] for key in (5, 6, 16)}) == 3
     assert all(given[key].endswith(long_ending) and len(given[key]) == 255 for key in (6, 16))
+
+
+def test_columns_that_are_settled_together_keep_their_own_values_and_forms(spark):
+    asked = [(1, "a@x", "a@x"), (2, "a@x", "a@x"), (3, "b@x", "b@x"), (4, None, "c@x")]
+    rows = frame(spark, "key bigint, login string, email string", asked)
+    existing = frame(spark, "login string, email string", [("c@x", "b@x"), ("a_2@x", "b_3@x")])
+    forms = {"login": Tagging(max_length=4, separator="-"), "email": Tagging(ending_from="@")}
+    assert sorted(map(tuple, make_columns_unique(rows, forms, "key", existing).collect())) == [
+        (1, "a@x", "a@x", False, False),
+        (2, "a@-2", "a_2@x", True, True),
+        (3, "b@x", "b_3_1@x", False, True),
+        (4, None, "c@x", False, False),
+    ]
