@@ -24,6 +24,9 @@ LEAST_LANE_ROWS = 1_000
 BROADCAST_BYTES = 48 * 2**20
 _ROW_OVERHEAD = 40
 
+# How many rows one task groups where nearly each has a key of its own.
+KEYS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Lanes:
@@ -72,6 +75,10 @@ class Lanes:
         """An inner, left, semi or anti join of skewed `rows` to a table with few rows per key and `also`."""
         return self.deal(rows).join(self.copy(lookup), [*self.columns, *also], how).drop("_lane")
 
+    def merge(self, rows: DataFrame, lookup: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """An inner `join` of which neither side is ever broadcast."""
+        return self.deal(rows).join(never_broadcast(self.copy(lookup)), [*self.columns, *also]).drop("_lane")
+
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         if self.hot is None:
             return rows
@@ -152,3 +159,11 @@ def fits_broadcast(rows: DataFrame, count: int, row_bytes: int = 8) -> bool:
 def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int = 8) -> DataFrame:
     """Mark a counted table for broadcast if it fits, which spares a far wider table its shuffle."""
     return F.broadcast(rows) if fits_broadcast(rows, count, row_bytes) else rows
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` shuffle and merge both of its sides.
+
+    Spark judges a table by its compressed files, and a few megabytes of sorted ids can fill the driver as a hash table.
+    """
+    return rows.hint("merge")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from castline.functions.times import midnight
 from castline.operators.ordering import ROW_NUMBER, Running, with_running
 from castline.operators.ranking import top_per_group
-from castline.operators.skew import Lanes, Totals
+from castline.operators.skew import KEYS_PER_TASK, Lanes, Totals, never_broadcast
 from castline.plans.learning.training import report_quality
+from castline.session import shuffle_partitions
 from castline.sources.database import Database, read_tables
 from castline.sources.scratch import materialize, materialize_counted
 
@@ -59,10 +61,18 @@ def _best_unfollowed(
     user's last place, and then only as far as the user's own channels can have pushed a winner down.
     """
     pair, head, lanes = ["user_id", "channel_id"], 2 * count, Lanes.of(reads, "list")
+    tasks = max(shuffle_partitions(reads.sparkSession), ceil(reads.count() * head / KEYS_PER_TASK))
 
     def best(candidates: DataFrame) -> DataFrame:
-        scored = candidates.groupBy(pair).agg(F.expr("max(score) AS score")).join(followed, pair, "left_anti")
-        return top_per_group(scored, ["user_id"], [F.desc("score"), "channel_id"], count)
+        new = (
+            candidates.unionByName(followed.select(pair).dropna(), allowMissingColumns=True)
+            .repartition(tasks, *pair)
+            .groupBy(pair)
+            .agg(F.expr("max(score) AS score"), F.expr("max(score IS NULL) AS is_followed"))
+            .filter("NOT is_followed")
+            .drop("is_followed")
+        )
+        return top_per_group(new, ["user_id"], [F.desc("score"), "channel_id"], count)
 
     heads = materialize(
         lists.groupBy("list").agg(
@@ -71,30 +81,30 @@ def _best_unfollowed(
             F.expr("count(*) AS length"),
         )
     )
-    early = materialize(best(lanes.join(reads, heads).selectExpr("user_id", "inline(head)")))
+    early = materialize(best(lanes.merge(reads, heads).selectExpr("user_id", "inline(head)")))
     bars = early.filter(f"place = {count:d}").selectExpr("user_id", "struct(-score AS loss, channel_id) AS bar")
     further = (
-        lanes.join(reads, heads.dropna(subset="next").drop("head"))
-        .join(materialize(users.join(bars, "user_id", "left")), "user_id")
+        lanes.merge(reads, heads.dropna(subset="next").drop("head"))
+        .join(never_broadcast(materialize(users.join(never_broadcast(bars), "user_id", "left"))), "user_id")
         .selectExpr("*", f"least(length, channels + {count:d}) AS last")
         .filter(f"last > {head:d} AND (bar IS NULL OR next < bar)")
         .selectExpr("*", f"explode(sequence({head + 1:d}, last, {PAGE})) AS first")
         .selectExpr("user_id", "list", f"explode(sequence(first, least(first + {PAGE - 1}, last))) AS rank")
     )
-    late = lanes.join(further, lists, also=["rank"])
+    late = lanes.merge(further, lists, also=["rank"])
     return best(early.select(*pair, "score").union(late.select(*pair, "score")))
 
 
 def _hit_shares(later: DataFrame, users: DataFrame, followed: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """Among known users who later chose a new channel, the share to whom each method had suggested one of them."""
     pair = ["user_id", "channel_id"]
-    chosen = later.select(pair).distinct().join(followed, pair, "left_anti")
+    chosen = later.select(pair).distinct().join(never_broadcast(followed), pair, "left_anti")
     for method, suggested in suggestions.items():
-        chosen = chosen.join(suggested.selectExpr(*pair, f"1 AS {method}"), pair, "left")
+        chosen = chosen.join(never_broadcast(suggested.selectExpr(*pair, f"1 AS {method}")), pair, "left")
     return (
         chosen.groupBy("user_id")
         .agg(*(F.expr(f"coalesce(max({method}), 0) AS {method}") for method in suggestions))
-        .join(users, "user_id", "left_semi")
+        .join(never_broadcast(users), "user_id", "left_semi")
         .selectExpr("count(*) AS test_users", *(f"avg({method}) AS {method}_hit_share" for method in suggestions))
     )
 

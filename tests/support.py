@@ -166,3 +166,19 @@ def largest_shuffle_read(spark, jobs):
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     summaries = (context.statusStore().taskSummary(stage, 0, top) for stage in stages)
     return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
+
+
+@contextmanager
+def recorded_plans(spark):
+    """A list that holds, after the block, the physical plans of the last queries that it ran, as text."""
+    label, plans = uuid.uuid4().hex, []
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store, most = spark._jsparkSession.sharedState().statusStore(), 200
+    newest = store.executionsList(max(store.executionsCount() - most, 0), most)
+    queries = (newest.apply(place) for place in range(newest.size()))
+    plans += [query.physicalPlanDescription() for query in queries if query.description() == label]

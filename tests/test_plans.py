@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from castline.defaults import AS_OF
+from castline.operators import skew
 from castline.operators.builders import SeriesBuilder, VariedBuilder
 from castline.operators.graphs import adjacency
 from castline.operators.ranking import top_per_group
 from castline.operators.sampling import KeyPool
 from castline.operators.skew import join_in_lanes
+from castline.plans.learning.recommendations import recommend_channels
 from castline.plans.quality import rules
 from castline.plans.reports import standard
-from tests.support import bag, executed_plan
+from tests.support import bag, executed_plan, recorded_plans
 
 
 def hot_rows(spark):
@@ -86,3 +88,13 @@ def test_reports_force_no_broadcast_and_multiply_no_rows(spread, small_dir, repo
 def test_rows_for_fresh_parents_are_built_without_a_shuffle(spark, builder):
     chats, users = KeyPool.consecutive(spark, "chat_id", 10**10), KeyPool.consecutive(spark, "user_id", 10**11)
     assert "Exchange" not in executed_plan(builder(spark, 1, AS_OF).messages(100, chats, users))
+
+
+def test_suggestions_broadcast_no_table_for_the_size_of_its_files(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "LEAST_LANE_ROWS", 5)
+    with recorded_plans(spark) as plans:
+        recommend_channels(spark, awkward_dir)
+    joins = [node for plan in plans for node in plan.split("\n\n") if ") BroadcastHashJoin" in node]
+    keys = {node.partition("Right keys")[2].partition(": [")[2].partition("#")[0] for node in joins}
+    # These are the hot keys, the carries between slices and the counted audience sizes.
+    assert "_hot" in keys and all(key in ("_hot", "channel_id") or "_to_" in key for key in keys)
