@@ -1,4 +1,7 @@
-"""Integrity checks over any DataFrame. Each returns what breaks its rule, and no rows for clean data."""
+"""Integrity checks over any DataFrame. Each returns what breaks its rule, and no rows for clean data.
+
+A check that is told the `count` of the rows that it reads keeps the memory of each task bounded.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from castline.functions.text import sql_string
 from castline.model import TABLES, Table
 from castline.operators.combining import union_all
+from castline.operators.skew import aggregate_many_keys
 
 
 def _length_sql(column: str) -> str:
@@ -67,16 +71,16 @@ def disallowed_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) ->
     return _per_failed_column(rows, [], checks).groupBy("column_name", "bad_value").agg(F.expr("count(*) AS n_rows"))
 
 
-def broken_keys(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def broken_keys(rows: DataFrame, key: Sequence[str], within: Sequence[str] = (), count: int = 0) -> DataFrame:
     """`within`, `row_key` and `n_rows` for every key that repeats in its group or holds a null."""
     broken = " OR ".join(["n_rows > 1", *(f"{column} IS NULL" for column in key)])
-    counted = rows.groupBy(*within, *key).agg(F.expr("count(*) AS n_rows"))
+    counted = aggregate_many_keys(rows, count, [*within, *key], "count(*) AS n_rows")
     return counted.filter(broken).selectExpr(*within, f"{key_sql(key)} AS row_key", "n_rows")
 
 
-def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def repeated_values(rows: DataFrame, columns: Sequence[str], count: int = 0) -> DataFrame:
     """`columns` and `n_rows` for every value that several rows hold. Nulls never collide."""
-    return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.expr("count(*) AS n_rows")).filter("n_rows > 1")
+    return aggregate_many_keys(rows.dropna(subset=list(columns)), count, columns, "count(*) AS n_rows").filter("n_rows > 1")
 
 
 def missing_parents(children: DataFrame, column: str, parents: DataFrame, parent_key: str | None = None) -> DataFrame:
@@ -112,11 +116,11 @@ def _table_violations(tables: Mapping[str, DataFrame], table: Table, added: Data
         return whole if added is None else whole.join(added, list(columns), "left_semi")
 
     rows = tables[table.name] if added is None else added
-    faulty = rows.filter(" OR ".join(row_rules(table).values()))
+    faulty, count = rows.filter(" OR ".join(row_rules(table).values())), rows.count()
     yield report(faulty, f"explode({broken_row_rules_sql(table)})", key_sql(table.key), n_rows="1L")
-    yield report(broken_keys(sharing(table.key), table.key), "'primary_key'", "row_key")
+    yield report(broken_keys(sharing(table.key), table.key, count=count), "'primary_key'", "row_key")
     for column in table.unique_columns:
-        yield report(repeated_values(sharing([column]), [column]), f"'unique:{column}'", column)
+        yield report(repeated_values(sharing([column]), [column], count), f"'unique:{column}'", column)
     for link in table.foreign_keys:
         yield report(missing_parents(rows, link.name, tables[link.parent]), f"'foreign_key:{link.name}'", link.name)
 

@@ -27,6 +27,9 @@ _ROW_OVERHEAD = 40
 # How many rows one task groups where nearly each has a key of its own.
 KEYS_PER_TASK = 1_000_000
 
+# A key is taken for hot if it is seen this often in a sample of so many rows for each task.
+_HOT_SIGHTINGS, _SAMPLED_PER_TASK = 10, 200
+
 
 @dataclass(frozen=True)
 class Lanes:
@@ -116,6 +119,27 @@ def _listed(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def aggregate_many_keys(rows: DataFrame, count: int, key: Sequence[str], *aggregates: str) -> DataFrame:
+    """SQL aggregates per `key` over at most `count` rows, with about `KEYS_PER_TASK` keys or fewer in any task.
+
+    Adaptive execution sizes tasks by compressed bytes, which gives one of them ten million ids to hold. So the tasks
+    are numbered by rows here. Hot keys are aggregated apart, before their shuffle, so their rows never meet.
+    """
+
+    def aggregated(some: DataFrame) -> DataFrame:
+        return some.groupBy(*key).agg(*map(F.expr, aggregates))
+
+    if count <= KEYS_PER_TASK:
+        return aggregated(rows)
+    tasks, hashed = ceil(count / KEYS_PER_TASK), F.xxhash64(*key)
+    sighted = rows.select(*key).sample(_SAMPLED_PER_TASK / KEYS_PER_TASK, seed=0).groupBy(hashed).count()
+    hottest = sighted.filter(f"count >= {_HOT_SIGHTINGS}").orderBy(F.desc("count")).take(LANES_PER_TASK * tasks)
+    if not hottest:
+        return aggregated(rows.repartition(tasks, *key))
+    is_hot = hashed.isin([found for found, _ in hottest])
+    return aggregated(rows.filter(~is_hot).repartition(tasks, *key)).union(aggregated(rows.filter(is_hot)))
+
+
 def join_in_lanes(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Count the keys of `rows`, then join them to `lookup` in lanes. The key has the same type on both sides."""
     return Lanes.of(rows, key).join(rows, lookup, how)
