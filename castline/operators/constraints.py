@@ -83,10 +83,14 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], count: int = 0) ->
     return aggregate_many_keys(rows.dropna(subset=list(columns)), count, columns, "count(*) AS n_rows").filter("n_rows > 1")
 
 
-def missing_parents(children: DataFrame, column: str, parents: DataFrame, parent_key: str | None = None) -> DataFrame:
-    """`column` and `n_rows` for every non-null id that no parent has. Counting first keeps hot ids small."""
-    wanted = children.dropna(subset=column).groupBy(column).agg(F.expr("count(*) AS n_rows"))
-    return wanted.join(parents.selectExpr(f"{parent_key or column} AS {column}").distinct(), column, "left_anti")
+def missing_parents(
+    children: DataFrame, column: str, parents: DataFrame, parent_key: str | None = None, count: int = 0
+) -> DataFrame:
+    """`column` and `n_rows` for every non-null id that no parent has. The ids of both tables are grouped together."""
+    present = parents.selectExpr(parent_key or column, "true")
+    ids = children.selectExpr(column, "false AS is_parent").union(present).dropna(subset=column)
+    counted = aggregate_many_keys(ids, count, [column], "count(*) AS n_rows", "max(is_parent) AS has_parent")
+    return counted.filter("NOT has_parent").drop("has_parent")
 
 
 def row_rules(table: Table) -> dict[str, str]:
@@ -122,7 +126,9 @@ def _table_violations(tables: Mapping[str, DataFrame], table: Table, added: Data
     for column in table.unique_columns:
         yield report(repeated_values(sharing([column]), [column], count), f"'unique:{column}'", column)
     for link in table.foreign_keys:
-        yield report(missing_parents(rows, link.name, tables[link.parent]), f"'foreign_key:{link.name}'", link.name)
+        parents = tables[link.parent]
+        missing = missing_parents(rows, link.name, parents, count=count + parents.count())
+        yield report(missing, f"'foreign_key:{link.name}'", link.name)
 
 
 def violations(tables: Mapping[str, DataFrame], names: Iterable[str] = tuple(TABLES)) -> DataFrame:

@@ -34,3 +34,10 @@ def test_keys_are_compared_in_small_tasks_even_if_one_is_hot(spark):
     broken = [("chats", "primary_key", *key) for key in (("0", ROWS // 2), ("1", 2), ("null", 1))]
     assert found == bag([*broken, ("chats", "not_null:chat_id", "null", 1)])
     assert largest < ROWS / 5
+
+
+def test_references_are_looked_up_in_small_tasks_even_if_some_are_hot(spark):
+    channel_id = "CASE WHEN id % 4 = 0 THEN -1 WHEN id % 4 = 1 THEN 7 WHEN id = 2 THEN -2 ELSE id END"
+    found, largest = audited(spark, chats(spark, ROWS, "id", channel_id), channels=ROWS)
+    assert found == bag(("chats", "foreign_key:channel_id", *key) for key in (("-1", ROWS // 4), ("-2", 1)))
+    assert largest < ROWS / 5
