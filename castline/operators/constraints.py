@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from castline.functions.text import sql_string
 from castline.model import TABLES, Table
 from castline.operators.combining import union_all
-from castline.operators.skew import aggregate_many_keys
+from castline.operators.skew import aggregate_many_keys, fits_broadcast, never_broadcast
+
+# The most that a key or a unique value takes: 255 characters of four bytes.
+_VALUE_BYTES = 1_020
 
 
 def _length_sql(column: str) -> str:
@@ -109,22 +112,33 @@ def broken_row_rules_sql(table: Table) -> str:
     return f"array_compact(array({names}))"
 
 
+def _repeated_by(added: DataFrame, count: int, whole: DataFrame, columns: list[str]) -> DataFrame:
+    """The `repeated_values` of a table that one of its `count` added rows holds. A few rows cost it no shuffle."""
+    if fits_broadcast(added, count, _VALUE_BYTES):
+        return repeated_values(whole.join(F.broadcast(added), columns, "left_semi"), columns)
+    return repeated_values(whole, columns, whole.count()).join(never_broadcast(added), columns, "left_semi")
+
+
 def _table_violations(tables: Mapping[str, DataFrame], table: Table, added: DataFrame | None) -> Iterator[DataFrame]:
     def report(found: DataFrame, rule: str, key: str, n_rows: str = "n_rows") -> DataFrame:
         return found.selectExpr(
             f"'{table.name}' AS table_name", f"{rule} AS rule", f"string({key}) AS row_key", f"{n_rows} AS n_rows"
         )
 
-    def sharing(columns: Sequence[str]) -> DataFrame:
-        whole = tables[table.name]
-        return whole if added is None else whole.join(added, list(columns), "left_semi")
+    def repeated(*columns: str) -> DataFrame:
+        if added is None:
+            return repeated_values(rows, columns, count)
+        return _repeated_by(added, count, tables[table.name], list(columns))
 
     rows = tables[table.name] if added is None else added
     faulty, count = rows.filter(" OR ".join(row_rules(table).values())), rows.count()
     yield report(faulty, f"explode({broken_row_rules_sql(table)})", key_sql(table.key), n_rows="1L")
-    yield report(broken_keys(sharing(table.key), table.key, count=count), "'primary_key'", "row_key")
+    if added is None:
+        yield report(broken_keys(rows, table.key, count=count), "'primary_key'", "row_key")
+    else:
+        yield report(repeated(*table.key), "'primary_key'", key_sql(table.key))
     for column in table.unique_columns:
-        yield report(repeated_values(sharing([column]), [column], count), f"'unique:{column}'", column)
+        yield report(repeated(column), f"'unique:{column}'", column)
     for link in table.foreign_keys:
         parents = tables[link.parent]
         missing = missing_parents(rows, link.name, parents, count=count + parents.count())

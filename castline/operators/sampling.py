@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.draws import Draws
 from castline.operators.ordering import ROW_NUMBER, number_and_count, number_rows, running_total, with_running
+from castline.operators.skew import broadcast_only_if_small, never_broadcast
 from castline.session import row_range, shuffle_partitions
 from castline.sources.scratch import materialize, materialize_measured
 
@@ -55,7 +56,7 @@ class KeyPool:
         """Add to each row the key at `position`."""
         if self.first is not None:
             return rows.withColumn(self.key, position + self.first)
-        keys = self.positions.withColumnRenamed("position", "_position")
+        keys = broadcast_only_if_small(self.positions.withColumnRenamed("position", "_position"), self.size, 16)
         return rows.withColumn("_position", position).drop(self.key).join(keys, "_position", "left").drop("_position")
 
 
@@ -122,7 +123,7 @@ def unique_pairs(left: KeyPool, right: KeyPool, count: int, draws: Draws, taken:
         for spare in (lambda: count // 8 + 100, taken.count):
             drawn = _first_pairs(left, right, min(possible, count + spare()), draws)
             numbered, free = number_and_count(
-                drawn.join(taken.select(keys).distinct(), keys, "left_anti"), ["pair_no"], "pair_no"
+                drawn.join(never_broadcast(taken.select(keys).distinct()), keys, "left_anti"), ["pair_no"], "pair_no"
             )
             if free >= count:
                 return numbered.filter(f"pair_no <= {count:d}").select("pair_no", *keys)
@@ -155,9 +156,10 @@ def fan_out(
             {"_size": size, "_taken": F.lit(0)}
         )
     else:
-        taken = materialize(taken.select(keys).distinct().join(members.positions, members.key, "left_semi"))
+        pooled = broadcast_only_if_small(members.positions, members.size)
+        taken = materialize(taken.select(keys).distinct().join(pooled, members.key, "left_semi"))
         counts = taken.groupBy(parents.key).agg(F.expr("count(*) AS _taken"))
-        sized = parents.positions.join(counts, parents.key, "left").fillna(0, "_taken")
+        sized = parents.positions.join(never_broadcast(counts), parents.key, "left").fillna(0, "_taken")
         sized = sized.withColumn("_size", F.least(size, members.size - F.col("_taken"))).filter("_size > 0")
     served, measured = materialize_measured(
         running_total(sized, ["position"], "_size", "_total").filter(f"_total - _size < {budget:d}"),
@@ -172,6 +174,6 @@ def fan_out(
     )
     seated = members.pick(permute(seats, "_seat", members.size, draws.per(parents.key)), F.col("_seat"))
     if taken is not None:
-        free = materialize(seated.join(taken, keys, "left_anti").withColumnRenamed("_turn", "_drawn"))
+        free = materialize(seated.join(never_broadcast(taken), keys, "left_anti").withColumnRenamed("_turn", "_drawn"))
         seated = with_running(free, [parents.key], ["_drawn"], _turn=ROW_NUMBER).filter("_turn <= _size")
     return seated.selectExpr("_total - _size + _turn AS pair_no", *keys), measured["pairs"]

@@ -191,3 +191,8 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     Spark judges a table by its compressed files, and a few megabytes of sorted ids can fill the driver as a hash table.
     """
     return rows.hint("merge")
+
+
+def broadcast_only_if_small(rows: DataFrame, count: int, row_bytes: int = 8) -> DataFrame:
+    """Let the count alone decide whether a table is broadcast, however small its files are."""
+    return F.broadcast(rows) if fits_broadcast(rows, count, row_bytes) else never_broadcast(rows)

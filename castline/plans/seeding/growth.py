@@ -15,6 +15,7 @@ from castline.operators.combining import union_all
 from castline.operators.constraints import added_violations
 from castline.operators.inserts import conform, key_ranges
 from castline.operators.sampling import KeyPool
+from castline.operators.skew import never_broadcast
 from castline.operators.uniqueness import make_columns_unique
 from castline.plans.loading.signups import ACCOUNT_TAGGING
 from castline.plans.seeding.databases import reject_any
@@ -48,7 +49,7 @@ class _Growth:
             if any(side > pool.size for side, pool in zip(self.grid, parents, strict=True)):
                 raise ValueError(f"There are too few broadcasts or games for a grid of {self.grid}.")
             return materialize_counted(
-                self.builder.link_grid(*parents, self.grid).join(stored, list(table.key), "left_anti")
+                self.builder.link_grid(*parents, self.grid).join(never_broadcast(stored), list(table.key), "left_anti")
             )
         if not count:
             return stored.limit(0), 0
@@ -66,7 +67,7 @@ class _Growth:
     def _childless(self, table: Table, tables: Snapshot) -> KeyPool:
         (link,) = table.foreign_keys
         free = tables[link.parent].select(link.name).join(
-            tables[table.name].select(link.name).distinct(), link.name, "left_anti"
+            never_broadcast(tables[table.name].select(link.name).distinct()), link.name, "left_anti"
         )
         pool = KeyPool.of(materialize(free), link.name)
         count = self.sizes.get(table.name, pool.size)

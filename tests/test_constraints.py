@@ -4,7 +4,7 @@ import pytest
 
 from castline.model import TABLES
 from castline.operators import skew
-from castline.operators.constraints import violations
+from castline.operators.constraints import added_violations, violations
 from castline.operators.inserts import conform
 from tests.support import bag, largest_shuffle_read, recorded_jobs
 
@@ -41,3 +41,12 @@ def test_references_are_looked_up_in_small_tasks_even_if_some_are_hot(spark):
     found, largest = audited(spark, chats(spark, ROWS, "id", channel_id), channels=ROWS)
     assert found == bag(("chats", "foreign_key:channel_id", *key) for key in (("-1", ROWS // 4), ("-2", 1)))
     assert largest < ROWS / 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_only_repeats_with_an_added_row_count(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    added = chats(spark, 4, "array(5, -1, -1, -2)[int(id)]", "0")
+    tables = {"chats": chats(spark, ROWS, "id DIV 2", "0").union(added), "channels": spark.range(1).toDF("channel_id")}
+    expected = [("chats", "primary_key", "5", 3), ("chats", "primary_key", "-1", 2)]
+    assert bag(added_violations(tables, {"chats": added})) == bag(expected)

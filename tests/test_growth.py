@@ -6,12 +6,13 @@ import pytest
 
 from castline.defaults import AS_OF, SEED
 from castline.model import TABLES
+from castline.operators import skew
 from castline.operators.builders import VariedBuilder
 from castline.plans.seeding.databases import LoadRejected
 from castline.plans.seeding.growth import grow_database
 from castline.sources.database import Database, read_tables, working_copy
 from tests import row_by_row
-from tests.support import bag, ids, stored, write_tables
+from tests.support import bag, ids, recorded_plans, stored, write_tables
 
 
 def test_every_table_grows_beside_its_faulty_rows(spark, awkward_dir, tmp_path, target):
@@ -82,3 +83,10 @@ def test_new_rows_that_break_a_rule_publish_nothing(spark, awkward_dir, target,
     with pytest.raises(LoadRejected, match="games break primary_key"):
         grow_database(spark, awkward_dir, tables=["games"], target=target)
     assert bag(read_tables(spark, target)["games"]) == bag(stored(awkward_dir, "games"))
+
+
+def test_keys_and_pairs_beyond_the_limit_are_not_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    with recorded_plans(spark) as plans:
+        grow_database(spark, awkward_dir, tables=["chats", "subscriptions", "stream_games"], followers=(30, 60))
+    assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
