@@ -3,7 +3,8 @@
 A step takes two writes: the weight of each label with each member, and then the best label of each set. A set reads
 only the strongest labels of each member, so one that is in every set causes no pairs of sets. It keeps the `margin` by
 which its best label leads whatever the unread ones hold. Only sets without a margin read on, and once few sets move,
-only those whose margin the moves can have used up are asked again. Every label is thus chosen by all votes.
+only those whose margin the moves can have used up are asked again, and only their members are weighed. Every label is
+thus chosen by all votes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from castline.sources.scratch import Workspace, materialize_counted, materialize
 _FIRST_LABELS, _DEEPER = 32, 8
 
 # Finding the sets that must be asked again pays once this many stayed put, in all and for each one that moved.
-_RESTING_SETS, _RESTING_PER_MOVED = 10_000, 10
+_RESTING_SETS, _RESTING_PER_MOVED = 10_000, 2
 
 # Votes are whole numbers on this scale, which makes their sums repeatable.
 _FULL_VOTE = 10**8
@@ -51,15 +52,39 @@ class _Memberships:
         edges = self.to_members.send(sets.select("node")).selectExpr("target AS source", "source AS target")
         return Adjacency(self.to_sets.hubs.deal(edges), self.to_sets.hubs)
 
+    def weights_along(self, edges: Adjacency, sets: DataFrame) -> DataFrame:
+        """The `weights` of just the members from which these edges start."""
+        votes = self.to_sets.send(_members(edges)).selectExpr("source AS member", "target AS node", "vote")
+        labelled = self.to_members.hubs.on("node").join(votes, sets.select("node", "label"))
+        return labelled.groupBy(F.expr("member AS node"), "label").agg(F.expr("sum(vote) AS weight"))
+
     def worn(self, sets: DataFrame) -> DataFrame:
         """The sets with the `margin` that is sure to be left after the last moves. Without one, a set `is_due`."""
         by_target = F.expr("target AS node")
         shifted = self.to_members.send(sets.filter("has_moved").select("node"))
         drifts = shifted.groupBy(by_target).agg(F.expr("sum(vote) AS drift"))
         felt = self.to_sets.send(drifts).groupBy(by_target).agg(F.expr("sum(drift) AS drift"))
-        # A vote that moves can both leave the best label and join a rival.
-        worn = sets.join(felt, "node", "left").withColumn("margin", F.expr("margin - 2 * coalesce(drift, 0)"))
-        return worn.withColumn("is_due", F.expr("drift IS NOT NULL AND margin <= 0"))
+        # A set does not hear its own vote. Any other that moves can both leave the best label and join a rival.
+        return (
+            sets.join(felt, "node", "left")
+            .withColumn("drift", F.expr("coalesce(drift, 0) - if(has_moved, echo, 0)"))
+            .withColumn("margin", F.expr("margin - 2 * drift"))
+            .withColumn("is_due", F.expr("drift > 0 AND margin <= 0"))
+        )
+
+
+def _members(edges: Adjacency) -> DataFrame:
+    """Each `node` from which one of the edges starts."""
+    return edges.edges.selectExpr("source AS node").distinct()
+
+
+def _written(edges: Adjacency, work: Workspace) -> Adjacency:
+    return Adjacency(work.table(edges.edges), edges.hubs)
+
+
+def _are_few(some: int, total: int) -> bool:
+    """Whether it pays to work on so many of all the sets alone."""
+    return total - some >= max(_RESTING_SETS, _RESTING_PER_MOVED * some)
 
 
 def _told(weights: DataFrame, edges: Adjacency, depth: int) -> DataFrame:
@@ -96,12 +121,14 @@ def _first_answers(asking: DataFrame, weights: DataFrame, edges: Adjacency) -> D
     )
 
 
-def _full_answers(asking: DataFrame, weights: DataFrame, graph: _Memberships, depth: int, work: Workspace) -> DataFrame:
+def _full_answers(
+    asking: DataFrame, weights: DataFrame, edges: Adjacency, graph: _Memberships, depth: int, work: Workspace
+) -> DataFrame:
     """The label that is `best` by all its votes, among the first `depth` of any member.
 
     `is_open` tells whether one that no member has named yet could beat it.
     """
-    large, told = graph.to_members.hubs.on("node"), work.table(_told(weights, graph.to_some(asking), depth))
+    large, told = graph.to_members.hubs.on("node"), work.table(_told(weights, edges, depth))
     unread = told.filter(f"place > {depth}").selectExpr("source", "node", "label AS next", "weight AS rest")
     heard = work.table(
         told.filter(f"place <= {depth}")
@@ -138,20 +165,28 @@ def _full_answers(asking: DataFrame, weights: DataFrame, graph: _Memberships, de
 def _answers(sets: DataFrame, graph: _Memberships, most_rest: bool) -> tuple[DataFrame, int]:
     """A written table of the sets with their `best` label, and how many of them have another one."""
     with Workspace() as work:
-        weights = work.table(graph.weights(sets))
         if most_rest:
             worn = work.table(graph.worn(sets))
             due, resting = worn.filter("is_due"), worn.filter("NOT is_due")
-            answers = _first_answers(due, weights, graph.to_some(due)).union(resting.select(_ANSWER))
+            edges = _written(graph.to_some(due), work)
+            weights = work.table(graph.weights_along(edges, sets))
+            answers = _first_answers(due, weights, edges).union(resting.select(_ANSWER))
         else:
+            weights = work.table(graph.weights(sets))
             answers = _first_answers(sets, weights, graph.to_sets)
         depth = _FIRST_LABELS
         while True:
-            answers, found = materialize_measured(answers, open="count_if(is_open)", restless="count_if(best <> label)")
+            answers, found = materialize_measured(
+                answers, total="count(*)", open="count_if(is_open)", restless="count_if(best <> label)"
+            )
             if not found["open"]:
                 return answers, found["restless"]
             settled, asking = work.adopt(answers).filter("NOT is_open"), answers.filter("is_open")
-            answers, depth = settled.union(_full_answers(asking, weights, graph, depth, work)), depth * _DEEPER
+            edges = graph.to_some(asking)
+            if not most_rest and _are_few(found["open"], found["total"]):
+                edges = _written(edges, work)
+                weights = work.table(edges.hubs.on("node").join(weights, _members(edges), "left_semi"))
+            answers, depth = settled.union(_full_answers(asking, weights, edges, graph, depth, work)), depth * _DEEPER
 
 
 def propagate_labels(memberships: DataFrame, max_iterations: int) -> tuple[DataFrame, bool]:
@@ -177,7 +212,7 @@ def propagate_labels(memberships: DataFrame, max_iterations: int) -> tuple[DataF
             for step in range(max_iterations):
                 if not restless:
                     break
-                earlier, most_rest = answers, total - restless >= max(_RESTING_SETS, _RESTING_PER_MOVED * restless)
+                earlier, most_rest = answers, _are_few(restless, total)
                 answers, restless = _answers(sets, _Memberships(to_members, to_sets), most_rest)
                 release(earlier)
                 moves = F.expr(f"best <> label AND pmod(xxhash64({step}, node), 10) < {_MOVING_TENTHS}")

@@ -146,6 +146,20 @@ def test_resting_sets_and_unread_labels_change_no_label(spark, monkeypatch, firs
     assert dict(found.collect()) == labels
 
 
+def test_the_members_of_settled_sets_are_not_weighed_again(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_RESTING_SETS", 1)
+    monkeypatch.setattr(communities, "_RESTING_PER_MOVED", 0)
+    answer, weighed = communities._first_answers, []
+
+    def counting(asking, weights, edges):
+        weighed.append(weights.select("node").distinct().count())
+        return answer(asking, weights, edges)
+
+    monkeypatch.setattr(communities, "_first_answers", counting)
+    communities.propagate_labels(spark.range(200).selectExpr("id AS set_id", "id DIV 2 AS member"), 3)
+    assert weighed[0] == 100 and weighed[-1] < 75
+
+
 def test_the_communities_of_the_sample_settle_in_few_jobs(spark, sample_dir):
     with recorded_jobs(spark) as jobs:
         assert all(row.converged for row in channel_communities(spark, sample_dir).collect())
