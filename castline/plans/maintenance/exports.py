@@ -68,22 +68,30 @@ def _entries(tables: Snapshot, document_bytes: int, work: Workspace) -> DataFram
 
 
 def _documents(entries: DataFrame, document_bytes: int, work: Workspace) -> DataFrame:
+    """The documents of known accounts. Only those with several parts are looked up, so entries are shuffled once."""
     parts = f"ceil(sum({_ROW_BYTES} + coalesce(bulk, 0)) / {document_bytes:d})"
-    accounts = Totals.of(entries, "user_id", "entries", "known > 0", known="count(account.user_id)", parts=parts)
-    work.adopt(accounts.table)
-    part = "if(account IS NULL, pmod(xxhash64(channel, chat, broadcast, message, subscription), parts), 0)"
-    dealt = accounts.attach(entries).withColumn("part", F.expr(part)).repartition("user_id", "part")
+    owned = entries.dropna(subset="user_id")
+    large = Totals.of(owned, "user_id", "entries", "parts > 1", known="count(account.user_id)", parts=parts)
+    work.adopt(large.table)
+    drawn = "pmod(xxhash64(channel, chat, broadcast, message, subscription), parts)"
+    dealt = (
+        large.attach(owned, "left")
+        .filter("known IS NULL OR known > 0")
+        .withColumn("part", F.expr(f"if(account IS NULL AND parts > 1, {drawn}, 0)"))
+        .repartition("user_id", "part")
+    )
     listed = ("chat", "broadcast", "message", "subscription")
     by_channel = dealt.groupBy("user_id", "part", "channel_id").agg(
         *(F.expr(f"first({kind}, true) AS {kind}") for kind in ("account", "channel")),
         *(F.expr(f"sort_array(collect_list({kind})) AS {kind}s") for kind in listed),
     )
     channel = "if(channel_id IS NULL, NULL, struct(channel_id, channel, chats, broadcasts))"
-    return by_channel.groupBy("user_id", "part").agg(
+    documents = by_channel.groupBy("user_id", "part").agg(
         F.expr("first(account, true) AS account"),
         F.expr(f"sort_array(collect_list({channel})) AS channels"),
         *(F.expr(f"flatten(collect_list({kind})) AS {kind}") for kind in ("messages", "subscriptions")),
     )
+    return documents.filter("part > 0 OR account IS NOT NULL")
 
 
 def _contents(documents: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from castline.model import TABLES
+from castline.operators import skew
 from castline.plans.maintenance import merges
 from castline.plans.maintenance.exports import export_account_data
 from castline.sources.database import read_tables
-from tests.support import assert_matches_plain_sql, at, bag, stored, write_tables
+from tests.support import assert_matches_plain_sql, at, bag, recorded_plans, settings, stored, write_tables
 
 
 def exported_rows(documents):
@@ -57,6 +58,15 @@ def test_every_row_of_an_account_is_exported_once_and_unchanged(spark, awkward_d
     assert (len(lines) > len(users)) == (document_bytes == 500)
 
 
+def test_entries_are_shuffled_once_where_the_accounts_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), recorded_plans(spark) as plans:
+        export_account_data(spark, awkward_dir)
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    shuffles = [node.partition("Arguments:")[2] for node in nodes if ") Exchange" in node and "message#" in node]
+    assert shuffles and all("part#" in keys for keys in shuffles)
+
+
 @pytest.fixture(scope="module")
 def duplicates_dir(tmp_path_factory):
     emails = ["Ann@x.org", " ann@x.org ", "ANN@X.ORG", "bo@x.org", "BO@x.org"]
