@@ -83,7 +83,8 @@ def broken_keys(rows: DataFrame, key: Sequence[str], within: Sequence[str] = (),
 
 def repeated_values(rows: DataFrame, columns: Sequence[str], count: int = 0) -> DataFrame:
     """`columns` and `n_rows` for every value that several rows hold. Nulls never collide."""
-    return aggregate_many_keys(rows.dropna(subset=list(columns)), count, columns, "count(*) AS n_rows").filter("n_rows > 1")
+    counted = aggregate_many_keys(rows.dropna(subset=list(columns)), count, columns, "count(*) AS n_rows")
+    return counted.filter("n_rows > 1")
 
 
 def missing_parents(
