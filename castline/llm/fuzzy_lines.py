@@ -39,6 +39,9 @@ _HOT_SIGHTINGS, _SCOUT_EVERY = 4, 128
 # Every word of a line sets one bit in one of these 64-bit columns, and another one each time that it is used again.
 _MASKS = [f"mask_{number}" for number in range(16)]
 
+# A line of this many words sets too many bits for its masks to tell much.
+_LONG_LINE = 32 * len(_MASKS)
+
 # Two lines are compared in a bucket only if they have not met in one of this many before it.
 _RECALLED_BUCKETS = 16
 
@@ -89,11 +92,11 @@ class LineLikeness:
         A bit that only one of them has stands for at least one word that the other lacks.
         """
         longer = "greatest(one.size, other.size)"
-        shared = (
-            " - ".join([f"{own}.size", *(f"bit_count({own}.{mask} & ~{rival}.{mask})" for mask in _MASKS)])
-            for own, rival in (("one", "other"), ("other", "one"))
-        )
-        return F.expr(f"least({', '.join(shared)}) >= {longer} - {self.most_edits(longer)}")
+        needed = f"{longer} - {self.most_edits(longer)}"
+        differing = " + ".join(f"bit_count(one.masks.{mask} ^ other.masks.{mask})" for mask in _MASKS)
+        # Twice the bits that only one line has are the differing bits plus its surplus of marks.
+        doubled = "least(2 * one.size - one.marks + other.marks, 2 * other.size - other.marks + one.marks)"
+        return F.expr(f"least(one.size, other.size) >= {needed} AND {doubled} - ({differing}) >= 2 * ({needed})")
 
 
 def _document() -> Column:
@@ -157,14 +160,28 @@ def _buckets(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     )
 
 
+def _word_counts(lines: DataFrame) -> DataFrame:
+    """The `count` of each hashed `word` in each `item`."""
+    words = lines.selectExpr("item", f"explode({_WORDS}) AS word")
+    return words.groupBy("item", F.expr("xxhash64(word) AS word")).count()
+
+
 def _listed(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """The lines of `items` with their `size` in words and their masks. Their words are not shuffled."""
+    """The lines of `items` with their `size` in words, their `masks` and the number of `marks` in those.
+
+    Long lines also have a `tally` of how often they use each word. No words are shuffled.
+    """
     wanted = lines.join(items, "item", "left_semi").repartition(shuffle_partitions(lines.sparkSession), "item")
-    words = wanted.selectExpr("item", f"explode({_WORDS}) AS word").groupBy("item", F.expr("xxhash64(word) AS word"))
-    uses = words.count().selectExpr("item", "word", "explode(sequence(1, count)) AS use")
+    uses = _word_counts(wanted).selectExpr("item", "word", "explode(sequence(1, count)) AS use")
     bits = with_computed(uses, bit=f"int(pmod(xxhash64(word, use), {64 * len(_MASKS)}))")
     masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
-    return wanted.join(bits.groupBy("item").agg(F.expr("count(*) AS size"), *map(F.expr, masks)), "item")
+    marks = f"{' + '.join(f'bit_count({mask})' for mask in _MASKS)} AS marks"
+    sketches = bits.groupBy("item").agg(F.expr("count(*) AS size"), *map(F.expr, masks))
+    # A join reads every plain column of its condition for each pair, but the fields of a struct only when needed.
+    sketches = sketches.selectExpr("item", "size", marks, f"struct({', '.join(_MASKS)}) AS masks")
+    long = wanted.filter(f"octet_length(line) >= {2 * _LONG_LINE - 1} AND size({_WORDS}) >= {_LONG_LINE}")
+    tally = F.expr("collect_list(struct(word, count)) AS tally")
+    return wanted.join(sketches, "item").join(_word_counts(long).groupBy("item").agg(tally), "item", "left")
 
 
 def _common_words(sign: str, most: str) -> str:
@@ -185,25 +202,30 @@ def _spelling(side: str) -> str:
 def _confirmed(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The pairs of `source` and `target` that are few enough edits apart."""
     one, other = (
-        lines.selectExpr(f"item AS {end}", f"struct(line, size, {', '.join(_MASKS)}) AS {side}")
+        lines.selectExpr(f"item AS {end}", f"struct(line, tally, size, marks, masks) AS {side}")
         for end, side in (("source", "one"), ("target", "other"))
     )
-    most_edits = likeness.most_edits("greatest(one.size, other.size)")
-    # Long lines set most bits of their masks, so their words are compared instead.
-    lacking = "size(array_except(split(one.line, ' '), split(other.line, ' ')))"
-    is_plausible = likeness.plausible() & F.expr(f"one.size < {32 * len(_MASKS)} OR {lacking} <= {most_edits}")
+    longer = "greatest(one.size, other.size)"
+    most_edits = likeness.most_edits(longer)
+    # Long lines set most bits of their masks, so the uses of their words are compared instead.
+    tallies = "map_from_entries(one.tally), map_from_entries(other.tally)"
+    uses = f"map_zip_with({tallies}, (word, own, rival) -> least(coalesce(own, 0), coalesce(rival, 0)))"
+    shared = f"aggregate(map_values({uses}), 0L, (total, count) -> total + count)"
+    shares_enough = f"one.tally IS NULL OR other.tally IS NULL OR {shared} >= {longer} - {most_edits}"
+    is_plausible = likeness.plausible() & F.expr(shares_enough)
     ends = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one).filter(is_plausible)
     # The distance takes quadratic time, and equal words at either end add nothing to it.
     trimmed = with_computed(ends, head=_common_words("+", "least(one.size, other.size)"))
     trimmed = with_computed(trimmed, tail=_common_words("-", "least(one.size, other.size) - head"))
     is_close = f"levenshtein({_spelling('one')}, {_spelling('other')}, int({most_edits})) >= 0"
-    return trimmed.filter(is_close).select("source", "target")
+    is_settled = f"{longer} - head - tail <= {most_edits}"
+    return trimmed.filter(f"{is_settled} OR {is_close}").select("source", "target")
 
 
 def _described(postings: DataFrame, lines: DataFrame) -> DataFrame:
     """The postings with their line's size and masks, and some of its `earlier` buckets."""
     recalled = f"PARTITION BY item ORDER BY bucket ROWS BETWEEN {_RECALLED_BUCKETS} PRECEDING AND 1 PRECEDING"
-    sketches = lines.select("item", "size", *_MASKS)
+    sketches = lines.select("item", "size", "marks", "masks")
     return postings.selectExpr("*", f"collect_list(bucket) OVER ({recalled}) AS earlier").join(sketches, "item")
 
 
