@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from string import ascii_lowercase, digits
 
 import pyarrow as pa
@@ -25,17 +26,21 @@ from pyspark.sql import functions as F
 from castline.llm import simhash
 from castline.llm.expressions import WORD, with_computed
 from castline.llm.grouping import linked_groups
-from castline.operators.skew import LANES_PER_TASK, Lanes, Totals, broadcast_if_small
+from castline.operators.skew import LANES_PER_TASK, Lanes, Totals, broadcast_if_small, fits_broadcast
 from castline.session import shuffle_partitions
 from castline.sources.scratch import Workspace, materialize
 
 _WORDS = "split(line, ' ')"
+_SORTED_WORDS = f"sort_array(transform({_WORDS}, word -> xxhash64(word)))"
 
 _LONGEST_RUN = 4
 
 # A key is hot if it is seen this often in the keys of one line in so many. That decides only which task handles it.
 _HOT_SIGHTINGS, _SCOUT_EVERY = 4, 128
 
+# That sample is so small that one task takes the share of this many.
+_TASKS_PER_SCOUT = 8
+
 # Every word of a line sets one bit in one of these 64-bit columns, and another one each time that it is used again.
 _MASKS = [f"mask_{number}" for number in range(16)]
 
@@ -146,7 +151,10 @@ def _buckets(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     hot key are not brought together, and keep its name.
     """
     spark = lines.sparkSession
-    sighted = line_keys(lines.filter(f"item % {_SCOUT_EVERY} = 0"), likeness).groupBy("bucket").count()
+    # The files are in the order of these hashes, so a range of them is a sample that spares reading the other pages.
+    scouts = lines.filter(F.col("item") < 2**64 // _SCOUT_EVERY - 2**63 - 1)
+    scouts = scouts.coalesce(ceil(shuffle_partitions(spark) / _TASKS_PER_SCOUT))
+    sighted = line_keys(scouts, likeness).groupBy("bucket").count()
     hottest = sighted.filter(f"count >= {_HOT_SIGHTINGS}").orderBy(F.desc("count"))
     hot = pa.array([row.bucket for row in hottest.take(LANES_PER_TASK * shuffle_partitions(spark))], pa.int64())
     return (
@@ -155,15 +163,26 @@ def _buckets(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
         .selectExpr("item", "hot", "if(hot IS NULL, bucket, item) AS meeting")
         .selectExpr("item", "coalesce(hot, bit_xor(item) OVER (PARTITION BY meeting)) AS bucket")
         .filter("bucket <> item")
+        .repartition("item")
         .groupBy("item")
         .agg(F.expr("collect_set(bucket) AS buckets"))
     )
 
 
-def _word_counts(lines: DataFrame) -> DataFrame:
-    """The `count` of each hashed `word` in each `item`."""
-    words = lines.selectExpr("item", f"explode({_WORDS}) AS word")
-    return words.groupBy("item", F.expr("xxhash64(word) AS word")).count()
+def _sketches(lines: DataFrame) -> DataFrame:
+    """The `size` in words of each `item`, its `masks` and the number of `marks` in those."""
+    uses = with_computed(lines, words=_SORTED_WORDS).selectExpr("*", "posexplode_outer(words) AS (place, word)")
+    # Equal words lie side by side, so a binary search numbers their uses. Only long lines run out of numbers.
+    uses = uses.withColumn("start", F.col("place"))
+    for power in reversed(range(_LONG_LINE.bit_length())):
+        back = f"start - {2**power}"
+        uses = uses.withColumn("start", F.expr(f"if(get(words, {back}) = word, {back}, start)"))
+    bits = with_computed(uses, bit=f"int(xxhash64(word, place - start + 1L) & {64 * len(_MASKS) - 1})")
+    masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
+    marks = f"{' + '.join(f'bit_count({mask})' for mask in _MASKS)} AS marks"
+    sketches = bits.groupBy("item").agg(F.expr("count(*) AS size"), *map(F.expr, masks))
+    # A join reads every plain column of its condition for each pair, but the fields of a struct only when needed.
+    return sketches.selectExpr("item", "size", marks, f"struct({', '.join(_MASKS)}) AS masks")
 
 
 def _listed(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -171,17 +190,15 @@ def _listed(lines: DataFrame, items: DataFrame) -> DataFrame:
 
     Long lines also have a `tally` of how often they use each word. No words are shuffled.
     """
-    wanted = lines.join(items, "item", "left_semi").repartition(shuffle_partitions(lines.sparkSession), "item")
-    uses = _word_counts(wanted).selectExpr("item", "word", "explode(sequence(1, count)) AS use")
-    bits = with_computed(uses, bit=f"int(pmod(xxhash64(word, use), {64 * len(_MASKS)}))")
-    masks = (f"bit_or(if(shiftright(bit, 6) = {i}, shiftleft(1L, bit), 0L)) AS {mask}" for i, mask in enumerate(_MASKS))
-    marks = f"{' + '.join(f'bit_count({mask})' for mask in _MASKS)} AS marks"
-    sketches = bits.groupBy("item").agg(F.expr("count(*) AS size"), *map(F.expr, masks))
-    # A join reads every plain column of its condition for each pair, but the fields of a struct only when needed.
-    sketches = sketches.selectExpr("item", "size", marks, f"struct({', '.join(_MASKS)}) AS masks")
-    long = wanted.filter(f"octet_length(line) >= {2 * _LONG_LINE - 1} AND size({_WORDS}) >= {_LONG_LINE}")
-    tally = F.expr("collect_list(struct(word, count)) AS tally")
-    return wanted.join(sketches, "item").join(_word_counts(long).groupBy("item").agg(tally), "item", "left")
+    wanted = lines.join(items, "item", "left_semi")
+    listed = wanted.join(_sketches(wanted), "item")
+    is_last = "place -> place = size(words) OR words[place - 1] <> get(words, place)"
+    entry = "(last, at) -> struct(words[last - 1] AS word, last - coalesce(get(lasts, at - 1), 0) AS count)"
+    return (
+        listed.selectExpr("*", f"if(size >= {_LONG_LINE}, {_SORTED_WORDS}, NULL) AS words")
+        .selectExpr("*", f"if(words IS NULL, NULL, filter(sequence(1, size(words)), {is_last})) AS lasts")
+        .selectExpr(*listed.columns, f"transform(lasts, {entry}) AS tally")
+    )
 
 
 def _common_words(sign: str, most: str) -> str:
@@ -201,11 +218,15 @@ def _spelling(side: str) -> str:
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The pairs of `source` and `target` that are few enough edits apart."""
+    count = pairs.count()
+    # Where few lines are asked for, the others are spared their shuffle.
+    if 4 * count <= lines.count() and fits_broadcast(pairs, 2 * count):
+        lines = lines.join(F.broadcast(pairs.selectExpr("explode(array(source, target)) AS item")), "item", "left_semi")
     one, other = (
         lines.selectExpr(f"item AS {end}", f"struct(line, tally, size, marks, masks) AS {side}")
         for end, side in (("source", "one"), ("target", "other"))
     )
-    longer = "greatest(one.size, other.size)"
+    shorter, longer = "least(one.size, other.size)", "greatest(one.size, other.size)"
     most_edits = likeness.most_edits(longer)
     # Long lines set most bits of their masks, so the uses of their words are compared instead.
     tallies = "map_from_entries(one.tally), map_from_entries(other.tally)"
@@ -214,11 +235,14 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, likeness: LineLikeness) -> Da
     shares_enough = f"one.tally IS NULL OR other.tally IS NULL OR {shared} >= {longer} - {most_edits}"
     is_plausible = likeness.plausible() & F.expr(shares_enough)
     ends = Lanes.of(pairs, "source").join(pairs.join(other, "target"), one).filter(is_plausible)
+    # Lines that differ at few places, word by word, take no more than one edit for each of those.
+    agreements = "zip_with(split(one.line, ' '), split(other.line, ' '), (own, rival) -> own <=> rival)"
+    ends = with_computed(ends, aligned=f"size(array_remove({agreements}, true)) <= {most_edits}")
     # The distance takes quadratic time, and equal words at either end add nothing to it.
-    trimmed = with_computed(ends, head=_common_words("+", "least(one.size, other.size)"))
-    trimmed = with_computed(trimmed, tail=_common_words("-", "least(one.size, other.size) - head"))
+    trimmed = with_computed(ends, head=f"if(aligned, 0, {_common_words('+', shorter)})")
+    trimmed = with_computed(trimmed, tail=f"if(aligned, 0, {_common_words('-', f'{shorter} - head')})")
     is_close = f"levenshtein({_spelling('one')}, {_spelling('other')}, int({most_edits})) >= 0"
-    is_settled = f"{longer} - head - tail <= {most_edits}"
+    is_settled = f"aligned OR {longer} - head - tail <= {most_edits}"
     return trimmed.filter(f"{is_settled} OR {is_close}").select("source", "target")
 
 
@@ -252,7 +276,8 @@ def _staying_lines(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
         place = ["xxhash64(first.document) AS document", "first.number"]
         later = _later_variants(lines, likeness, work).selectExpr(*place, "first.number AS later")
         staying = F.expr("array_except(collect_list(number), collect_list(later)) AS staying")
-        return materialize(later.union(lines.selectExpr(*place, "NULL")).groupBy("document").agg(staying))
+        places = later.union(lines.selectExpr(*place, "NULL")).repartition("document")
+        return materialize(places.groupBy("document").agg(staying))
 
 
 def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
